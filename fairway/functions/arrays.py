@@ -1,0 +1,50 @@
+"""Helpers for working on arrays and structs inside one row."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` or its lambdas use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def first_where(items: Column, test: Callable[[Column], Column]) -> Column:
+    """The first element that passes ``test``, or null."""
+    return F.get(F.filter(items, lambda item: test(item)), 0)
+
+
+def last_where(items: Column, test: Callable[[Column], Column]) -> Column:
+    """The last element that passes ``test``, or null."""
+    return F.try_element_at(F.filter(items, lambda item: test(item)), F.lit(-1))
+
+
+def named_struct(**fields: Column) -> Column:
+    """A struct with these fields, in this order."""
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
+def entry(key: Column, value: Column) -> Column:
+    """One element of an ordered key and value list."""
+    return named_struct(key=key, value=value)
+
+
+def last_value(entries: Column, key: Column | str) -> Column:
+    """The value of the last entry with exactly this key, or null."""
+    return last_where(entries, lambda item: item["key"] == key)["value"]
+
+
+def merge_repeated_keys(entries: Column) -> Column:
+    """One entry per key: in the place where the key first appears, with the value it has last."""
+
+    def merge(items: Column) -> Column:
+        return bind(
+            F.array_distinct(items["key"]),
+            lambda keys: F.when(F.size(keys) == F.size(items), items).otherwise(
+                F.transform(keys, lambda key: entry(key, last_value(items, key)))
+            ),
+        )
+
+    return bind(entries, merge)

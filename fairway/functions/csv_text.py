@@ -1,0 +1,52 @@
+"""Reading and writing CSV that is held in a string column.
+
+Spark's file reader applies one schema to a whole folder. Landed report files each bring their own header, so they
+are split here instead, by regular expressions that run in the JVM and never backtrack.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fairway.functions.text import or_blank
+
+BYTE_ORDER_MARK = "\ufeff"
+
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+# A quote that is never closed runs to the end of the file, which leaves it in the last record.
+_FIELD = f'(?:"{_QUOTED_TEXT}"?+)?+{_PLAIN_TEXT}'
+_UNCLOSED = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
+
+
+def split_records(text: Column) -> Column:
+    """The records of a file, header first, without a leading byte-order mark and without empty lines."""
+    content = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.regexp_extract_all(content, F.lit(rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"), 1)
+    return F.array_remove(lines, "")
+
+
+def has_unclosed_quote(records: Column) -> Column:
+    """Whether the file that ``records`` came from ends inside a quoted field."""
+    return F.try_element_at(records, F.lit(-1)).rlike(_UNCLOSED)
+
+
+def split_fields(record: Column) -> Column:
+    """The fields of one record, unquoted. Text that follows a closing quote is appended to the field."""
+    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(record, ","))
+
+
+def join_fields(fields: Column) -> Column:
+    """One CSV record from an array of fields. Null is written blank, and quotes are used only where needed."""
+    return F.array_join(F.transform(fields, _quote), ",")
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
+
+
+def _quote(field: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(field.rlike('[",\r\n]'), quoted).otherwise(or_blank(field))

@@ -1,0 +1,66 @@
+"""Text, tables and facts of a page outline, the row that :func:`fairway.sources.pages.outline_pages` gives.
+
+An outline stores each text once. Elements are spans, a ``start`` and a ``size``: a table spans ``rows``, a row spans
+``cells`` and a cell spans ``pieces``. Only the text that a job asks for is ever put together.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fairway.functions.arrays import bind, entry, merge_repeated_keys
+from fairway.functions.text import strip
+
+
+def spanned(part: str, span: Column) -> Column:
+    """The elements of the outline's array ``part`` that ``span`` covers; null for a null span."""
+    # Inside a lambda, ``slice`` would copy the whole array for every span.
+    return F.transform(F.array_repeat(span["start"], span["size"]), lambda start, step: F.get(part, start + step))
+
+
+def text_of(span: Column, separator: str = " ") -> Column:
+    """The text of a cell, heading or badge."""
+    return F.when(span["size"] == 1, F.get("pieces", span["start"])).otherwise(
+        F.array_join(spanned("pieces", span), separator)
+    )
+
+
+def page_text(separator: str = " ") -> Column:
+    """All visible text of the page."""
+    return F.array_join("pieces", separator)
+
+
+def table_rows(index: int) -> Column:
+    """The rows of the page's table number ``index``; null if there is no such table."""
+    return spanned("rows", F.get("tables", index))
+
+
+def cell_texts(row: Column) -> Column:
+    """The texts of a row's cells, from left to right."""
+    return F.transform(spanned("cells", row), lambda cell: text_of(cell))
+
+
+def table_facts(index: int) -> Column:
+    """Table number ``index`` read as keys and values, in order of first appearance; a key keeps its last value."""
+    per_row = F.transform(table_rows(index), lambda row: bind(cell_texts(row), _row_facts))
+    return merge_repeated_keys(F.coalesce(F.flatten(per_row), F.array()))
+
+
+def _row_facts(texts: Column) -> Column:
+    """The facts in a row: one ``key | value`` pair, or any number of ``key | : | value`` triples."""
+    inner_separators = F.array_compact(
+        F.transform(texts, lambda text, at: F.when(text.isin(":", "") & at.between(1, F.size(texts) - 2), at))
+    )
+    # Triples do not share cells, so a separator counts only three or more cells after the last one that did.
+    separators = F.aggregate(
+        inner_separators,
+        F.array().cast("array<int>"),
+        lambda taken, at: F.when(at < F.array_max(taken) + 3, taken).otherwise(F.array_append(taken, at)),
+    )
+    triples = F.transform(separators, lambda at: _fact(F.get(texts, at - 1), F.get(texts, at + 1)))
+    return F.when(F.size(texts) == 2, F.array(_fact(texts[0], texts[1]))).otherwise(
+        F.filter(triples, lambda fact: fact["key"] != "")
+    )
+
+
+def _fact(key: Column, value: Column) -> Column:
+    return entry(strip(key, ": "), value)

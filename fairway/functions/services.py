@@ -1,0 +1,79 @@
+"""The service lines of a call's detail page, as expressions over its outline."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fairway import vocabulary as words
+from fairway.functions.arrays import bind, named_struct
+from fairway.functions.outline import spanned, text_of
+from fairway.functions.text import or_blank
+
+# A row describes a service only if it reaches the status column.
+MIN_SERVICE_CELLS = words.SERVICE_FIELDS.index("status") + 1
+
+
+def service_lines() -> Column:
+    """The page's services by table, then row: each one's code (``layanan``), ``phase`` and ``row``.
+
+    Any table after the ship facts that mentions the service header is a service table; its first row is skipped.
+    """
+    later_tables = F.filter("tables", lambda _, index: index > 0)
+    service_tables = F.filter(
+        F.transform(later_tables, lambda table: spanned("rows", table)),
+        lambda rows: F.array_contains(rows["marked"], True),
+    )
+    service_rows = F.transform(
+        service_tables,
+        lambda rows: F.filter(rows, lambda row, index: (index > 0) & (row["size"] >= MIN_SERVICE_CELLS)),
+    )
+    return F.transform(F.flatten(service_rows), _line)
+
+
+def in_phase(lines: Column, *phases: str | Column) -> Column:
+    """The lines of some of the phases ``arrival``, ``departure`` and ``other``, in page order."""
+    return F.filter(lines, lambda line: line["phase"].isin(*phases))
+
+
+def first_in_phase(lines: Column, phase: str) -> Column:
+    """The line that stands for its phase in the report, or null."""
+    return F.get(in_phase(lines, phase), 0)
+
+
+def field(line: Column, name: str) -> Column:
+    """One of a line's nine fields; ``''`` if the row is too short or the line is null."""
+    position = words.SERVICE_FIELDS.index(name)
+    row = line["row"]
+    return or_blank(F.when(row["size"] > position, text_of(F.get("cells", row["start"] + position))))
+
+
+def statuses(lines: Column) -> Column:
+    """The statuses of ``lines`` in one text, repeated and empty ones included."""
+    return F.array_join(F.transform(lines, lambda line: field(line, "status")), "; ")
+
+
+def report_fields(tipe: Column, line: Column) -> Column:
+    """A struct of the report's columns about one service. Only a numbered work order has an order number and time."""
+    code, document = or_blank(line["layanan"]), field(line, "nomor_produk")
+    is_numbered_order = code.contains(words.WORK_ORDER_MARKER) & (document != "")
+    return named_struct(
+        tipe=tipe,
+        layanan=code,
+        verifikator=field(line, "verifikator"),
+        nomor_produk=document,
+        lokasi_sandar=field(line, "lokasi_sandar"),
+        nomor_spk=F.when(is_numbered_order, document).otherwise(""),
+        waktu_spk=F.when(is_numbered_order, field(line, "waktu_permohonan")).otherwise(""),
+    )
+
+
+def _line(row: Column) -> Column:
+    first_cell = text_of(F.get("cells", row["start"]))
+    return bind(first_cell, lambda code: named_struct(layanan=code, phase=_phase(code), row=row))
+
+
+def _phase(code: Column) -> Column:
+    return (
+        F.when(code.isin(*words.ARRIVAL_SERVICES), "arrival")
+        .when(code.isin(*words.DEPARTURE_SERVICES), "departure")
+        .otherwise("other")
+    )

@@ -1,0 +1,73 @@
+"""Cleaning and typing of the portal's text."""
+
+import re
+import string
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fairway.vocabulary import CAPTAIN_LABELS, MISSING_MARKERS
+
+# Unicode white space. Spark's own ``trim`` removes only the plain space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+def strip(text: Column, characters: str = WHITE_SPACE) -> Column:
+    """Remove ``characters`` from both ends."""
+    return F.btrim(text, F.lit(characters))
+
+
+def or_blank(text: Column) -> Column:
+    """``''`` in place of null."""
+    return F.coalesce(text, F.lit(""))
+
+
+def null_if_blank(text: Column) -> Column:
+    """Null in place of ``''``."""
+    return F.when(text != "", text)
+
+
+def null_if_missing(text: Column) -> Column:
+    """Null in place of ``''`` and of words such as ``N/A`` that stand for no value."""
+    return F.when(~text.isin("", *MISSING_MARKERS), text)
+
+
+def ascii_upper(text: Column) -> Column:
+    """Upper-case a to z and leave every other letter alone."""
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
+def contains_any_case(text: Column, *words: str) -> Column:
+    """Whether ``text`` holds one of ``words`` literally, ignoring ASCII case."""
+    return text.rlike("(?i)" + "|".join(map(re.escape, words)))
+
+
+def letters_and_digits(text: Column) -> Column:
+    """The form in which names are compared: ASCII letters and digits only, in upper case."""
+    return ascii_upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+
+
+def whole_number(text: Column) -> Column:
+    """The number that one to nine ASCII digits spell; null for anything else, ``1.234`` and ``980,5`` included."""
+    return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text).cast("bigint")
+
+
+def composite_part(text: Column, position: int) -> Column:
+    """One stripped part, counted from 0, of a value such as ``302 / 486``; null if there are fewer parts."""
+    return strip(F.get(F.split(text, " / "), position))
+
+
+def clean_key(key: Column) -> Column:
+    """A fact's key without padding and trailing colons."""
+    return strip(F.rtrim(strip(key), F.lit(":")))
+
+
+def clean_captain(text: Column) -> Column:
+    """A captain's name without its label and the punctuation around it; ``''`` for null."""
+    name = or_blank(text)
+    for label in CAPTAIN_LABELS:
+        name = F.replace(name, F.lit(label))
+    return strip(strip(name, " :,-"))

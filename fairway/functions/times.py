@@ -1,0 +1,42 @@
+"""Times in UTC, whatever time zone the session has."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_HOUR = 3_600
+SECONDS_PER_DAY = 86_400
+
+_YEAR_FIRST = r"\A(?:19|20)\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_DAY_FIRST = r"\A(\d\d)-(\d\d)-((?:19|20)\d\d) (\d\d:\d\d)\z"
+
+
+def portal_time(text: Column) -> Column:
+    """The UTC time written as ``yyyy-MM-dd HH:mm:ss`` or ``dd-MM-yyyy HH:mm``, in 1900 to 2099.
+
+    Bare dates, words and impossible dates give null.
+    """
+    year_first = F.when(text.rlike(_YEAR_FIRST), text).when(
+        text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1 $4:00")
+    )
+    return F.concat(year_first, F.lit("Z")).try_cast("timestamp")
+
+
+def utc_date(time: Column) -> Column:
+    """The date of ``time`` in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_month(time: Column) -> Column:
+    """The first day of the UTC month of ``time``."""
+    return F.trunc(utc_date(time), "month")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end``; a fraction is dropped."""
+    return F.floor((F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND)
+
+
+def positive_seconds(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` if ``end`` is strictly later, else null."""
+    return F.when(end > start, seconds_between(start, end))

@@ -1,0 +1,5 @@
+"""Runnable jobs: each reads the landed tables, applies a plan and stores what it should.
+
+Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that write files also take
+``output``; without it they write to a fresh path under ``spark.checkpoint.dir`` and log where.
+"""

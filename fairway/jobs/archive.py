@@ -1,0 +1,68 @@
+"""Jobs that publish, combine and check the archive of earlier reports."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fairway.jobs.inputs import read_archive, read_orders
+from fairway.jobs.notices import warn_about
+from fairway.plans import archive_quality, report_files
+from fairway.sources.csv_files import parse_csv_files
+from fairway.sources.csv_io import read_back, write_csv
+from fairway.sources.files import write_table
+from fairway.sources.tables import read_for_parsing
+from fairway.vocabulary import REPORT_COLUMNS, REPORT_HEADERS
+from fairway.workspace import checkpoint, output_folder
+
+
+def export_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> str:
+    """Write the whole archive as CSV files that each start with a byte-order mark, and return their folder."""
+    path = output_folder(spark, output, "report")
+    write_csv(read_archive(spark, data_dir).select(*REPORT_COLUMNS), path, REPORT_HEADERS, byte_order_mark=True)
+    return path
+
+
+def report_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the archive as the CSV that dashboards and spreadsheets load, and read it back."""
+    return read_back(spark, export_archive(spark, data_dir, output), REPORT_COLUMNS)
+
+
+def csv_file_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Read every landed CSV file, under its own header, into cells; write a table of the files that cannot be read."""
+    files = checkpoint(_parsed_files(spark, data_dir))
+    unreadable = files.where(F.col("problem").isNotNull()).select("file_id", "file_name", "problem")
+    warn_about(write_table(unreadable, output_folder(spark, output, "unreadable-files")), "Could not read")
+    return report_files.cells(files)
+
+
+def csv_union_by_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the landed report files and the archive as one table, matching columns by their headers."""
+    rows = report_files.stacked(_parsed_files(spark, data_dir), read_archive(spark, data_dir))
+    return write_table(rows, output_folder(spark, output, "combined-report"))
+
+
+def pilotage_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the table of typed pilotage orders, one per call, on which the share and traffic jobs rest."""
+    return write_table(read_orders(spark, data_dir), output_folder(spark, output, "pilotage-orders"))
+
+
+def report_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the archive's columns, to spot those that extraction leaves blank or fills with junk."""
+    return archive_quality.column_profile(read_archive(spark, data_dir))
+
+
+def report_snapshot_diff(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 7, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Show what someone who holds an older copy of the report is missing."""
+    return archive_quality.changes_since(read_archive(spark, data_dir), since)
+
+
+def order_number_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find order numbers that appear on several calls, a sign of double counting or of a clerical error."""
+    return archive_quality.reused_order_numbers(read_orders(spark, data_dir))
+
+
+def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_csv_files(read_for_parsing(spark, data_dir, "csv_files"))

@@ -1,0 +1,41 @@
+"""Jobs that answer from sketches, filters and samples."""
+
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fairway.jobs.inputs import read_archive, read_orders
+from fairway.plans import estimates
+from fairway.sources.files import write_table
+from fairway.workspace import output_folder
+
+
+def approx_distinct_ships(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a small sketch of the ships in each port and month, and estimate distinct ships from those alone."""
+    sketches = estimates.ship_sketches(read_orders(spark, data_dir))
+    return estimates.distinct_ships(write_table(sketches, output_folder(spark, output, "ship-sketches")))
+
+
+def approx_tonnage_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (10, 25, 50, 90, 99)
+) -> DataFrame:
+    """Estimate the spread of ship sizes that each category pilots in each port."""
+    return estimates.tonnage_quantiles(read_orders(spark, data_dir), percents)
+
+
+def approx_heavy_companies(spark: SparkSession, data_dir: str, share: Fraction = Fraction(1, 100)) -> DataFrame:
+    """Find the companies that hold at least a given share of the archive, give or take a tenth of that share."""
+    return estimates.heavy_companies(read_archive(spark, data_dir), share, error=share / 10)
+
+
+def approx_shared_fleets(
+    spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(2, 5), min_ships: int = 3
+) -> DataFrame:
+    """Find companies that handle largely the same ships, a sign of sister firms or aliases."""
+    return estimates.shared_fleets(read_orders(spark, data_dir), threshold, min_ships)
+
+
+def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 1) -> DataFrame:
+    """Draw a repeatable sample of orders from every port and category, for checking labels by hand."""
+    return estimates.stratified_sample(read_orders(spark, data_dir), size, seed)

@@ -1,0 +1,127 @@
+"""Jobs that turn landed listings and pages into the pilotage report."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fairway.jobs.inputs import read_archive, read_detail_pages, read_listings, read_ports, read_verifiers
+from fairway.jobs.notices import warn_about
+from fairway.plans import extraction, worklist
+from fairway.plans.orders import rows_in_force
+from fairway.plans.worklist import ALL_PORTS, BOTH_KINDS, DEFAULT_YEAR, WHOLE_YEAR
+from fairway.sources.csv_io import write_csv
+from fairway.sources.reports import MergedReport, PortReport
+from fairway.sources.tables import read_table
+from fairway.vocabulary import EXTRACT_LIST, REPORT_COLUMNS, REPORT_HEADERS
+from fairway.workspace import checkpoint, output_folder
+
+log = logging.getLogger(__name__)
+
+
+def pilotage_report(
+    spark: SparkSession,
+    data_dir: str,
+    ports: Sequence[str] = (ALL_PORTS,),
+    year: int = DEFAULT_YEAR,
+    months: Sequence[int] = WHOLE_YEAR,
+    kinds: Sequence[str] = BOTH_KINDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Write the report of the chosen batches as CSV: one row per listed call whose page shows a pilotage order.
+
+    An empty ``months`` means January through the current month. Nothing is written if there are no rows.
+    """
+    batches = worklist.batches(worklist.single_run(spark, ports, year, months, kinds), read_ports(spark, data_dir))
+    report = checkpoint(_extract(spark, data_dir, batches).select(*REPORT_COLUMNS))
+    write_csv(report, output_folder(spark, output, "pilotage-report"), REPORT_HEADERS)
+    return report
+
+
+def pilotage_report_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the report of every stored run to a folder of its own, and count each run's yield by port.
+
+    The runs share one pass over the listings and the pages.
+    """
+    batches = batch_worklist(spark, data_dir)
+    verifiers = read_verifiers(spark, data_dir, EXTRACT_LIST)
+    orders = checkpoint(
+        extraction.listed_orders(batches, read_listings(spark, data_dir), read_detail_pages(spark, data_dir))
+    )
+    reports = extraction.report_of_runs(batches, orders, verifiers).select("run_id", *REPORT_COLUMNS)
+    write_csv(reports, output_folder(spark, output, "run-reports"), REPORT_HEADERS, folder_per="run_id")
+    return extraction.counts_of_runs(batches, orders, verifiers)
+
+
+def pilotage_report_resume(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, instalments: int = 2, output: str | None = None
+) -> DataFrame:
+    """Build a year's report, with the listing entry behind each row, as a table divided by port.
+
+    The ports are taken in ``instalments``. Each instalment starts afresh from what ``output`` records as finished,
+    exactly as a restart after a crash does, so the job can be stopped at any moment and run again.
+    """
+    folder = output_folder(spark, output, "report-by-port")
+    ports_per_instalment = -(-read_ports(spark, data_dir).count() // instalments)
+    while extract_next_ports(spark, data_dir, folder, year, ports_per_instalment):
+        log.info("Stored another instalment of ports in %s", folder)
+    return PortReport(spark, folder).read()
+
+
+def extract_next_ports(spark: SparkSession, data_dir: str, folder: str, year: int, n_ports: int) -> bool:
+    """Store the report rows of the next ``n_ports`` unfinished ports. False if every port is finished already."""
+    report = PortReport(spark, folder)
+    unfinished = read_ports(spark, data_dir).select("port_code").join(report.finished_ports(), "port_code", "left_anti")
+    ports = checkpoint(unfinished.orderBy("port_code").limit(n_ports))
+    if ports.isEmpty():
+        return False
+    batches = worklist.batches(worklist.single_run(spark, [ALL_PORTS], year, WHOLE_YEAR, BOTH_KINDS), ports)
+    report.add(ports, _extract(spark, data_dir, batches))
+    return True
+
+
+def single_call_report(
+    spark: SparkSession, data_dir: str, call_number: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write the report row of ``call_number``, or of every call that a stored run looks up, to a folder named for it.
+
+    The call need not be listed anywhere. For a call without a row, a warning is logged and nothing is written.
+    """
+    pages = read_detail_pages(spark, data_dir)
+    if call_number:
+        lookups = spark.range(1).select(F.col("id").alias("run_id"), F.lit(call_number).alias("nomor_pkk"))
+        pages = pages.where(F.col("nomor_pkk") == call_number)
+    else:
+        lookups = worklist.lookups(read_table(spark, data_dir, "crawl_runs"))
+    orders = checkpoint(extraction.looked_up_orders(lookups, pages))
+    warn_about(orders.where(F.col("order").isNull()).select("nomor_pkk").distinct(), "No data found for")
+
+    rows = extraction.report_rows(orders, read_verifiers(spark, data_dir, EXTRACT_LIST), "run_id", "nomor_pkk")
+    folder = output_folder(spark, output, "call-reports")
+    write_csv(rows.drop("run_id").distinct(), folder, REPORT_HEADERS, folder_per="nomor_pkk")
+    return rows.drop("nomor_pkk")
+
+
+def report_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge freshly extracted rows into the stored report by call number; the newer version of a call wins.
+
+    A report that does not exist yet starts from the archive. The result says what the merge did to each call.
+    """
+    report = MergedReport(spark, output_folder(spark, output, "merged-report"))
+    if not report.exists():
+        archived = rows_in_force(read_archive(spark, data_dir))
+        report.merge(archived.select(*REPORT_COLUMNS, F.col("exported_at").alias("as_of")))
+    verifiers = read_verifiers(spark, data_dir, EXTRACT_LIST)
+    report.merge(extraction.newest_extracted(read_detail_pages(spark, data_dir), verifiers))
+    return report.read()
+
+
+def batch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expand each stored run's options into its batches, with the listing address of each."""
+    return worklist.batches(read_table(spark, data_dir, "crawl_runs"), read_ports(spark, data_dir))
+
+
+def _extract(spark: SparkSession, data_dir: str, batches: DataFrame) -> DataFrame:
+    orders = extraction.listed_orders(batches, read_listings(spark, data_dir), read_detail_pages(spark, data_dir))
+    return extraction.report_of_runs(batches, orders, read_verifiers(spark, data_dir, EXTRACT_LIST))

@@ -1,0 +1,43 @@
+"""Inputs that many jobs share."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fairway.plans.labels import verifiers_on
+from fairway.plans.orders import orders
+from fairway.sources.tables import read_for_parsing, read_table
+from fairway.vocabulary import RELABEL_LIST
+
+
+def read_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known ports."""
+    return read_table(spark, data_dir, "ports")
+
+
+def read_verifiers(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
+    """One list of the listed operator's spellings."""
+    return verifiers_on(read_table(spark, data_dir, "verifier_lists"), list_name)
+
+
+def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses to listing requests."""
+    return read_table(spark, data_dir, "listing_fetches")
+
+
+def read_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed fetches of the calls' pages, ready for parsing."""
+    return read_for_parsing(spark, data_dir, "detail_pages")
+
+
+def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ship exports, ready for parsing."""
+    return read_for_parsing(spark, data_dir, "ship_exports")
+
+
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all earlier reports."""
+    return read_table(spark, data_dir, "report_rows")
+
+
+def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as one typed pilotage order per call."""
+    return orders(read_archive(spark, data_dir), read_verifiers(spark, data_dir, RELABEL_LIST))

@@ -1,0 +1,67 @@
+"""Jobs that feed the market dashboard: the listed operator's share, and the companies behind it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fairway.jobs.inputs import read_archive, read_orders, read_ports
+from fairway.plans import customers, identity, shares
+from fairway.sources.csv_io import write_csv
+from fairway.workspace import checkpoint, output_folder
+
+
+def share_by_port_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the share of orders and of tonnage in each port and month as CSV."""
+    months = checkpoint(shares.by_port_and_month(read_orders(spark, data_dir), read_ports(spark, data_dir)))
+    write_csv(months, output_folder(spark, output, "monthly-share"))
+    return months
+
+
+def share_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute orders, ships and share in advance for every setting of the filters sea area, kind and year."""
+    return shares.cube(read_orders(spark, data_dir), read_ports(spark, data_dir))
+
+
+def share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each port an unbroken monthly series of the share, with rolling and year-on-year figures."""
+    return shares.trend(read_orders(spark, data_dir))
+
+
+def share_by_size_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which ship sizes and route types the listed operator is strong or weak."""
+    return shares.by_size_and_route(read_orders(spark, data_dir))
+
+
+def port_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how contested pilotage is in each port and year, and name the leading operator."""
+    return shares.concentration(read_orders(spark, data_dir))
+
+
+def top_rival_customers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """List for each port the companies that give rivals the most orders."""
+    return customers.top_rival_customers(read_orders(spark, data_dir), count)
+
+
+def operator_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each moment at which a company moves its pilotage in a port to or from the listed operator."""
+    return customers.switches(read_orders(spark, data_dir))
+
+
+def company_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how well the listed operator keeps companies in the months after their first order."""
+    return customers.cohorts(read_orders(spark, data_dir))
+
+
+def company_month_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-tabulate orders by company and month."""
+    return customers.month_table(read_orders(spark, data_dir))
+
+
+def company_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the spellings of each company's name through chains of near matches, and pick one for each group."""
+    return identity.company_groups(read_archive(spark, data_dir))
+
+
+def order_search(
+    spark: SparkSession, data_dir: str, text: str = "lines", page: int = 2, page_size: int = 20
+) -> DataFrame:
+    """Serve one page of the orders whose call number, ship, company or verifier contains a text."""
+    return customers.search(read_orders(spark, data_dir), text, page, page_size)

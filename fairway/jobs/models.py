@@ -1,0 +1,50 @@
+"""Jobs that learn from pilotage orders."""
+
+from datetime import UTC, date, datetime
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fairway.jobs.inputs import read_archive, read_exports, read_orders
+from fairway.models import company_resolution, operator_choice, order_volume, port_stay, segments, unusual_calls
+from fairway.workspace import output_folder
+
+# Models learn from the calls that arrive before this time, and are tried on the later ones.
+TRAINING_END = datetime(2024, 7, 1, tzinfo=UTC)
+
+
+def operator_choice_model(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END, output: str | None = None
+) -> DataFrame:
+    """Learn which calls choose the listed operator, save the model, and score later calls with the saved one."""
+    orders, path = read_orders(spark, data_dir), output_folder(spark, output, "operator-choice-model")
+    operator_choice.train(orders.where(F.col("eta") < training_end)).save(path)
+    return operator_choice.score(PipelineModel.load(path), orders.where(F.col("eta") >= training_end))
+
+
+def port_stay_model(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
+    """Learn how long ships stay, and predict it for later calls, to plan departures and fill in missing times."""
+    orders = read_orders(spark, data_dir)
+    model = port_stay.train(orders.where(F.col("eta") < training_end))
+    return port_stay.score(model, orders.where(F.col("eta") >= training_end))
+
+
+def order_volume_forecast(spark: SparkSession, data_dir: str, first_month: date = date(2024, 10, 1)) -> DataFrame:
+    """Forecast each port's orders for three months, next to a naive baseline and what happened."""
+    return order_volume.forecast(read_orders(spark, data_dir), first_month.replace(day=1))
+
+
+def company_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, seed: int = 1) -> DataFrame:
+    """Cluster companies by order volume, ship size and loyalty to the listed operator."""
+    return segments.company_segments(read_orders(spark, data_dir), n_segments, seed)
+
+
+def unusual_call_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each order by how unusual its tonnage is for the ship, and its stay and timing for the port."""
+    return unusual_calls.unusual_calls(read_orders(spark, data_dir))
+
+
+def company_master_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide which company names belong to one business, so that shares can be reported per customer."""
+    return company_resolution.resolve_companies(read_archive(spark, data_dir), read_exports(spark, data_dir))

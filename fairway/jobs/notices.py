@@ -1,0 +1,18 @@
+"""Telling the person who runs a job about input that it passed over."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+log = logging.getLogger(__name__)
+
+NAMED_IN_LOG = 20
+
+
+def warn_about(cases: DataFrame, message: str) -> None:
+    """Log ``message`` with each of the first few ``cases``, and count the others."""
+    first = cases.take(NAMED_IN_LOG + 1)
+    for case in first[:NAMED_IN_LOG]:
+        log.warning("%s %s", message, ", ".join(str(value) for value in case if value is not None))
+    if len(first) > NAMED_IN_LOG:
+        log.warning("%s %d more", message, cases.count() - NAMED_IN_LOG)

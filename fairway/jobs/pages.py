@@ -1,0 +1,99 @@
+"""Jobs that read the calls' detail pages."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fairway.jobs.inputs import read_detail_pages, read_verifiers
+from fairway.plans import page_quality, pages, services
+from fairway.sources.files import write_table
+from fairway.vocabulary import EXTRACT_LIST
+from fairway.workspace import checkpoint, output_folder
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every page, however broken, as its visible text."""
+    return pages.visible_text(read_detail_pages(spark, data_dir))
+
+
+def page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each page's title and split it into call number and ship name."""
+    return pages.titles(read_detail_pages(spark, data_dir))
+
+
+def captain_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each page's captain from the badge nearest to a captain label."""
+    return pages.captains(read_detail_pages(spark, data_dir))
+
+
+def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break all tables of every page into cells, with their positions."""
+    return pages.table_cells(read_detail_pages(spark, data_dir))
+
+
+def page_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each page's ship table and dates table as keys and values."""
+    return pages.facts(read_detail_pages(spark, data_dir))
+
+
+def ship_particulars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each page's composite ship facts into one column per value."""
+    return pages.particulars(read_detail_pages(spark, data_dir))
+
+
+def call_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each page's estimated arrival and departure, its route type and its next stop."""
+    return pages.schedules(read_detail_pages(spark, data_dir))
+
+
+def call_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each call from its current page: title, captain, estimates and all ship facts."""
+    return pages.call_cards(read_detail_pages(spark, data_dir))
+
+
+def service_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every service line of every page, with its phase."""
+    return pages.service_records(read_detail_pages(spark, data_dir))
+
+
+def phase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each page's arrival and departure services."""
+    return pages.phase_summaries(read_detail_pages(spark, data_dir))
+
+
+def service_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten each titled page into report rows for all its services, not only pilotage."""
+    return pages.unfiltered_report_rows(read_detail_pages(spark, data_dir))
+
+
+def page_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Say for every fetch why it does or does not give a report row, and quarantine the unreadable pages."""
+    outcomes = checkpoint(page_quality.page_outcomes(read_detail_pages(spark, data_dir)))
+    unreadable = outcomes.where(F.col("outcome").isin(*page_quality.UNREADABLE_PAGES))
+    write_table(unreadable.drop("title_matches"), output_folder(spark, output, "page-quarantine"))
+    return outcomes.drop("html")
+
+
+def page_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the portal's page layouts by month, to notice a new one before it fills the report with blanks."""
+    return page_quality.layouts_by_month(read_detail_pages(spark, data_dir))
+
+
+def all_pilotage_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every pilotage service of every call, including those that the report leaves out."""
+    return services.pilotage_services(read_detail_pages(spark, data_dir), read_verifiers(spark, data_dir, EXTRACT_LIST))
+
+
+def service_status_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a table of the statuses that each call's services went through, and when each was seen."""
+    history = services.status_history(read_detail_pages(spark, data_dir))
+    return write_table(history, output_folder(spark, output, "status-history"))
+
+
+def service_approval_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each port takes to approve each kind of service."""
+    return services.approval_times(read_detail_pages(spark, data_dir))
+
+
+def service_sequence_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the orders in which calls go through their services, and mark those that hide pilotage from the report."""
+    return services.sequence_variants(read_detail_pages(spark, data_dir))

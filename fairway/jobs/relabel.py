@@ -1,0 +1,85 @@
+"""Jobs that bring existing reports up to date with the list of the operator's spellings, and that check that list."""
+
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from fairway.jobs.archive import export_archive
+from fairway.jobs.inputs import read_archive, read_verifiers
+from fairway.jobs.notices import warn_about
+from fairway.operators.partitions import spread
+from fairway.plans import relabel, report_files
+from fairway.sources.csv_files import parse_csv_files
+from fairway.sources.csv_io import named, publish, read_back, read_csv, write_csv
+from fairway.sources.tables import read_for_parsing, read_table
+from fairway.vocabulary import LISTED, RELABEL_LIST, REPORT_COLUMNS, RIVAL
+from fairway.workspace import checkpoint, output_folder
+
+log = logging.getLogger(__name__)
+
+
+def relabel_csv(spark: SparkSession, path: str, verifiers: DataFrame) -> dict[str, int]:
+    """Replace the CSV report at ``path`` with its pilotage rows under new labels, and return the row counts.
+
+    A report that lacks a needed column is refused, and a run that fails leaves the report as it was. The previous
+    report is kept beside the new one, because the rows filtered out exist nowhere else.
+    """
+    before, after = Observation(), Observation()
+    report = read_csv(spark, path).observe(before, F.count("*").alias("rows_before"))
+    relabelled = relabel.relabelled(report, verifiers).observe(
+        after,
+        F.count("*").alias("rows_after"),
+        *(F.count_if(named(relabel.LABEL_HEADER) == label).alias(label) for label in (LISTED, RIVAL)),
+    )
+    write_csv(relabelled, path, byte_order_mark=True, replace=True)
+    counts = before.get | after.get
+    log.info("Relabelled %s: %s", path, counts)
+    return counts
+
+
+def report_relabel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the archive as a CSV report, relabel that report in place, and read it back."""
+    path = export_archive(spark, data_dir, output)
+    relabel_csv(spark, path, read_verifiers(spark, data_dir, RELABEL_LIST))
+    return read_back(spark, path, REPORT_COLUMNS)
+
+
+def relabel_files(files: DataFrame, verifiers: DataFrame, output: str) -> DataFrame:
+    """Write each of the landed ``files`` that can be relabelled to ``output``, and return every file's outcome.
+
+    A file keeps its own columns and goes to a folder named for its id. A refused file is logged and not touched.
+    """
+    lines = checkpoint(report_files.relabelled_lines(parse_csv_files(files), verifiers))
+    is_rewritten = F.col("outcome") == report_files.REWRITTEN
+    warn_about(lines.where(~is_rewritten).select("file_name", "outcome", "missing_column"), "Refused")
+
+    def write(rewritten: DataFrame, path: str) -> None:
+        # One task writes each file, which is no more than the one cell that the file came from.
+        ordered = spread(rewritten, "file_id").sortWithinPartitions("file_id", "line_index")
+        ordered.select("file_id", "line").write.partitionBy("file_id").text(path)
+
+    publish(lines.where(is_rewritten), output, write)
+    return report_files.relabel_outcomes(lines)
+
+
+def csv_folder_relabel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Relabel all landed report files, each under its own header; a bad file is refused and stops no other."""
+    files, verifiers = read_for_parsing(spark, data_dir, "csv_files"), read_verifiers(spark, data_dir, RELABEL_LIST)
+    return relabel_files(files, verifiers, output_folder(spark, output, "relabelled-files")).drop("file_name")
+
+
+def relabel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a relabel of the archive without writing anything."""
+    return relabel.label_changes(read_archive(spark, data_dir), read_verifiers(spark, data_dir, RELABEL_LIST))
+
+
+def verifier_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the extraction's list and the relabel's list disagree, and how many rows that touches."""
+    verifier_lists = read_table(spark, data_dir, "verifier_lists")
+    return relabel.verifiers_under_both_lists(read_archive(spark, data_dir), verifier_lists)
+
+
+def verifier_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find verifier spellings that narrowly miss the list and so count as rivals."""
+    return relabel.near_misses(read_archive(spark, data_dir), read_verifiers(spark, data_dir, RELABEL_LIST))

@@ -1,0 +1,65 @@
+"""Jobs that repair the raw ship exports and build on them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fairway.functions.text import null_if_missing
+from fairway.jobs.inputs import read_exports, read_orders
+from fairway.plans import identity, ship_exports
+from fairway.sources.csv_io import named, read_csv, write_csv
+from fairway.sources.files import write_table
+from fairway.workspace import checkpoint, output_folder
+
+# What a raw CSV export calls the column with the packed ship facts.
+PACKED_HEADER = "ShipInfo"
+
+
+def ship_info_expand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the exports as CSV with one column per key found in their packed cells, and return the cells added."""
+    unpacked = checkpoint(ship_exports.unpack(read_exports(spark, data_dir)))
+    _write_widened(unpacked, output_folder(spark, output, "ship-exports"))
+    return ship_exports.filled_cells(unpacked)
+
+
+def expand_csv(spark: SparkSession, source: str, output: str, packed_header: str = PACKED_HEADER) -> int:
+    """Widen a raw CSV export in the same way and return its number of rows. One without packed cells is copied."""
+    raw = read_csv(spark, source)
+    if packed_header not in raw.columns:
+        return write_csv(raw, output, byte_order_mark=True)
+    exports = raw.select(*(null_if_missing(named(header)).alias(header) for header in raw.columns))
+    return _write_widened(checkpoint(ship_exports.unpack(exports, packed_header)), output)
+
+
+def ship_info_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each export whether its packed cell reads as JSON, as requoted JSON, as a literal or not at all."""
+    return ship_exports.readings(ship_exports.unpack(read_exports(spark, data_dir)))
+
+
+def ship_info_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the columns hidden in the packed cells, how often each is present and which types it takes."""
+    return ship_exports.hidden_columns(ship_exports.unpack(read_exports(spark, data_dir)))
+
+
+def ship_export_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean each export into one tidy row of ship particulars."""
+    return ship_exports.tidy(read_exports(spark, data_dir))
+
+
+def ship_register(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a register with the latest known particulars of each ship."""
+    register = ship_exports.register(read_exports(spark, data_dir))
+    return write_table(register, output_folder(spark, output, "ship-register"))
+
+
+def ship_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the exports that may describe one ship, across renamings and changed call signs."""
+    return identity.ship_groups(read_exports(spark, data_dir))
+
+
+def orders_with_particulars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each order the flag and deadweight last known for its ship on arrival, and fill in missing tonnage."""
+    return ship_exports.particulars_on_arrival(read_orders(spark, data_dir), read_exports(spark, data_dir))
+
+
+def _write_widened(unpacked: DataFrame, path: str) -> int:
+    wide, headers = ship_exports.widen(unpacked)
+    return write_csv(wide, path, headers, byte_order_mark=True)

@@ -1,0 +1,93 @@
+"""Jobs that run each streaming job over the stored history, stopping and restarting it on the way.
+
+Each returns the stored result. To follow a live folder instead, see :func:`open_stream`.
+"""
+
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fairway.jobs.inputs import read_verifiers
+from fairway.sources.tables import stream_table
+from fairway.streaming import calls, crawler, shares
+from fairway.streaming.backfill import backfill
+from fairway.streaming.stream import Stream
+from fairway.vocabulary import EXTRACT_LIST, RELABEL_LIST
+from fairway.workspace import output_folder
+
+
+class StreamingJob(NamedTuple):
+    """A streaming job, the tables that it follows and the verifier list that it labels by, if any."""
+
+    build: Callable[..., Stream]
+    tables: tuple[str, ...]
+    verifier_list: str | None = None
+
+    def builder(self, spark: SparkSession, data_dir: str) -> Callable[..., Stream]:
+        if self.verifier_list is None:
+            return self.build
+        return partial(self.build, verifiers=read_verifiers(spark, data_dir, self.verifier_list))
+
+
+STREAMS = {
+    "pilotage_report": StreamingJob(calls.pilotage_report, ("detail_pages",), EXTRACT_LIST),
+    "current_calls": StreamingJob(calls.current_calls, ("detail_pages",)),
+    "new_call_ids": StreamingJob(calls.fetch_queue, ("listing_fetches",)),
+    "listing_page_match": StreamingJob(calls.listing_page_matches, ("listing_fetches", "detail_pages")),
+    "daily_share": StreamingJob(shares.daily_share, ("report_rows",), RELABEL_LIST),
+    "fetch_health": StreamingJob(crawler.fetch_health, ("detail_pages",)),
+    "crawl_sessions": StreamingJob(crawler.crawl_sessions, ("detail_pages",)),
+}
+
+
+def open_stream(spark: SparkSession, data_dir: str, name: str, output: str, max_files: int | None = None) -> Stream:
+    """One of ``STREAMS`` over the files that land in the table folders of ``data_dir``, ready to be started."""
+    job = STREAMS[name]
+    sources = (stream_table(spark, data_dir, table, max_files) for table in job.tables)
+    return job.builder(spark, data_dir)(*sources, folder=output)
+
+
+def run_over_history(
+    spark: SparkSession, data_dir: str, name: str, output: str | None = None, portions: int = 2
+) -> DataFrame:
+    """The result of one of ``STREAMS`` after all stored rows have landed, in this many portions."""
+    job = STREAMS[name]
+    folder = output_folder(spark, output, name)
+    return backfill(spark, data_dir, job.tables, job.builder(spark, data_dir), folder, portions)
+
+
+def stream_pilotage_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append each landed page's pilotage row to the report, exactly once."""
+    return run_over_history(spark, data_dir, "pilotage_report", output)
+
+
+def stream_current_calls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep a table of each call's latest arrival and departure statuses."""
+    return run_over_history(spark, data_dir, "current_calls", output)
+
+
+def stream_new_call_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Queue each call number for fetching the first time that it is listed."""
+    return run_over_history(spark, data_dir, "new_call_ids", output)
+
+
+def stream_listing_page_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep track of which listed calls got a usable page within an hour, and which are overdue."""
+    return run_over_history(spark, data_dir, "listing_page_match", output)
+
+
+def stream_daily_share(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep each port's daily share current, with corrections replacing what they correct."""
+    return run_over_history(spark, data_dir, "daily_share", output)
+
+
+def stream_fetch_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Watch the failure rate of page fetches, and raise an alert when the portal struggles."""
+    return run_over_history(spark, data_dir, "fetch_health", output)
+
+
+def stream_crawl_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Group each port's page fetches into crawl sessions."""
+    return run_over_history(spark, data_dir, "crawl_sessions", output)

@@ -1,0 +1,37 @@
+"""Jobs that save the tables of other portal pages, such as berth plans, tariffs and queues."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fairway.operators.projection import with_columns_once
+from fairway.operators.widen import key_columns
+from fairway.plans import table_records
+from fairway.sources.csv_io import publish, write_csv
+from fairway.sources.tables import read_for_parsing
+from fairway.workspace import checkpoint, output_folder
+
+
+def table_records_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the records of each page's first table as JSON lines and as CSV, and return their fields.
+
+    A JSON record has only its own fields. The CSV is headed by all field names in the order in which they are first
+    seen, and leaves absent fields blank. Without records nothing is written.
+    """
+    records = checkpoint(_records(spark, data_dir))
+    cells = with_columns_once(records, cells=F.map_from_entries("fields"))
+    names = table_records.field_names(records)
+    headers, columns = key_columns(names, "field_name", table_records.FIRST_SEEN, F.col("cells"))
+    if headers:
+        folder = output_folder(spark, output, "table-records")
+        publish(cells.select(F.to_json("cells")), f"{folder}/json", lambda lines, path: lines.write.text(path))
+        write_csv(cells.select(*columns), f"{folder}/csv", headers)
+    return table_records.record_cells(records)
+
+
+def table_key_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the combined header of all table records, and how often each field occurs."""
+    return table_records.combined_header(_records(spark, data_dir))
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_records.records(read_for_parsing(spark, data_dir, "table_pages"))

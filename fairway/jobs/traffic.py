@@ -1,0 +1,36 @@
+"""Jobs on the stays and movements of piloted ships."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fairway.jobs.inputs import read_orders
+from fairway.plans import traffic
+
+
+def port_stay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how long piloted ships stay in each port, with exact percentiles."""
+    return traffic.stay_statistics(read_orders(spark, data_dir))
+
+
+def berth_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each berth the most ships scheduled there at once, and the time for which it is in use."""
+    return traffic.berth_occupancy(read_orders(spark, data_dir))
+
+
+def overlapping_ship_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find calls that put one ship in port twice at once, which points to wrong dates or to namesakes."""
+    return traffic.overlapping_calls(read_orders(spark, data_dir))
+
+
+def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the traffic between ports from each ship's successive calls."""
+    return traffic.flows(traffic.legs(read_orders(spark, data_dir)))
+
+
+def port_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank ports by their importance in the network of ship movements."""
+    return traffic.port_ranks(traffic.legs(read_orders(spark, data_dir)))
+
+
+def port_fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the quickest chain of observed sailings between every two ports."""
+    return traffic.fastest_routes(traffic.legs(read_orders(spark, data_dir)))

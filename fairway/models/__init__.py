@@ -1,0 +1 @@
+"""Models learned from pilotage orders."""

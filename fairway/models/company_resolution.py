@@ -1,0 +1,90 @@
+"""Which company names belong to one business, going by spelling, ships and ports together.
+
+Spelling alone joins namesakes and misses larger slips; shared ships alone join charterers that have nothing else in
+common. Two names are linked when the weighted evidence of all three is strong, and a business is a chain of links.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions.text import letters_and_digits, null_if_blank, null_if_missing
+from fairway.operators.graphs import with_component
+from fairway.operators.joins import skew_join
+from fairway.operators.similarity import one_edit_links, short_key
+from fairway.plans.orders import port_of_call
+from fairway.plans.ship_exports import tidy
+from fairway.workspace import checkpoint
+
+# With these weights a slip of one letter needs some ships in common, and a name that differs in a quarter of its
+# letters needs nearly all.
+WEIGHTS = {"spelling": 0.7, "ship": 0.2, "port": 0.1}
+LINK_SCORE = 0.8
+
+
+def resolve_companies(archive: DataFrame, exports: DataFrame) -> DataFrame:
+    """Each ``company`` spelling with its business: its commonest spelling ``master_company``, and its size."""
+    sightings = checkpoint(_sightings(archive, exports))
+    names = checkpoint(sightings.groupBy("node", "plain").agg(F.sum("n_rows").alias("n_rows")))
+    traits = checkpoint(
+        sightings.unpivot(["node", "n_rows"], ["ship", "port"], "trait", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("node", "trait", "value")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+    links = _scored(_candidates(names, traits), traits).where(F.col("score") >= LINK_SCORE)
+    spellings = sightings.groupBy("company", "node").agg(F.sum("n_rows").alias("n_rows"))
+    grouped = checkpoint(with_component(spellings, "node", links))
+    businesses = grouped.groupBy("component").agg(
+        F.min_by("company", F.struct(-F.col("n_rows"), "company")).alias("master_company"),
+        F.count("*").alias("n_spellings"),
+        F.sum("n_rows").alias("master_rows"),
+    )
+    return skew_join(grouped, businesses, ["component"]).select(
+        "company", "master_company", "n_rows", "n_spellings", "master_rows"
+    )
+
+
+def _sightings(archive: DataFrame, exports: DataFrame) -> DataFrame:
+    """How often each spelling is seen with each ship in each port. Spellings of one plain name share a ``node``."""
+    seen = archive.select(F.col("nama_perusahaan").alias("company"), "nama_kapal", "no_pkk").union(
+        tidy(exports, "nama_kapal", "no_pkk").select("company", "nama_kapal", "no_pkk")
+    )
+    counted = seen.groupBy("company", "nama_kapal", port_of_call().alias("port")).agg(F.count("*").alias("n_rows"))
+    plain, ship = (null_if_blank(letters_and_digits(null_if_missing(F.col(name)))) for name in ("company", "nama_kapal"))
+    named = counted.select("company", plain.alias("plain"), ship.alias("ship"), "port", "n_rows").dropna(subset="plain")
+    return named.withColumn("node", short_key(F.col("plain")))
+
+
+def _candidates(names: DataFrame, traits: DataFrame) -> DataFrame:
+    """Pairs worth weighing, the rarer name as ``source``: one edit apart, or a ship's main company and another of its.
+
+    Their number grows with the names and the ships, not with the square of either.
+    """
+    on_ships = traits.where(F.col("trait") == "ship")
+    owners = on_ships.groupBy("value").agg(F.max_by("node", F.struct("n_rows", "node")).alias("owner"))
+    pairs = one_edit_links(names, "plain").union(skew_join(on_ships, owners, ["value"]).select("node", "owner"))
+    pairs = pairs.where(F.col("source") != F.col("target"))
+    for end in ("source", "target"):
+        described = names.select(F.col("node").alias(end), F.struct("n_rows", "node", "plain").alias(f"{end}_name"))
+        pairs = skew_join(pairs, described, [end])
+    rarer, commoner = F.least("source_name", "target_name"), F.greatest("source_name", "target_name")
+    edits = F.levenshtein("source_name.plain", "target_name.plain")
+    spelling = 1 - edits / F.greatest(F.length("source_name.plain"), F.length("target_name.plain"))
+    compared = pairs.select(
+        rarer["node"].alias("source"),
+        commoner["node"].alias("target"),
+        rarer["n_rows"].alias("source_rows"),
+        spelling.alias("spelling"),
+    )
+    best_score = 1 - WEIGHTS["spelling"] * (1 - F.col("spelling"))
+    return compared.where(best_score >= LINK_SCORE).distinct()
+
+
+def _scored(candidates: DataFrame, traits: DataFrame) -> DataFrame:
+    """Adds up the likeness in spelling and the parts of the rarer name's rows in the other's ships and ports."""
+    of_source = skew_join(candidates, traits.withColumnRenamed("node", "source"), ["source"])
+    of_target = traits.select(F.col("node").alias("target"), "trait", "value")
+    shared = skew_join(of_source, of_target, ["target", "trait", "value"], "left_semi")
+    weight = F.when(F.col("trait") == "ship", WEIGHTS["ship"]).otherwise(WEIGHTS["port"])
+    score = WEIGHTS["spelling"] * F.col("spelling") + F.sum(weight * F.col("n_rows")) / F.col("source_rows")
+    return shared.groupBy(*candidates.columns).agg(F.round(score, 9).alias("score"))

@@ -1,0 +1,48 @@
+"""What the linear models over pilotage orders have in common."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions.text import ascii_upper
+from fairway.plans.shares import size_class
+from fairway.workspace import checkpoint_measured
+
+# Ships and companies grow with the data, so they are hashed into a number of weights that stays within these bounds.
+MIN_WEIGHTS, MAX_WEIGHTS = 2**14, 2**22
+TYPICAL_TONNAGE = 1_500
+
+
+def with_features(orders: DataFrame) -> DataFrame:
+    """``orders`` with the derived features. All of them are known before the ship arrives."""
+    return orders.withColumns(
+        {
+            "size_class": size_class(),
+            "log_size": F.coalesce(F.log(F.col("gt") / TYPICAL_TONNAGE), F.lit(0.0)),
+            "route": ascii_upper(F.col("route_type")),
+            "company_in_port": F.concat("port_code", "company"),
+            "berth_in_port": F.concat("port_code", "berth"),
+        }
+    )
+
+
+def training_set(
+    orders: DataFrame, features: Sequence[str], label: Column, prior_labels: Sequence[float]
+) -> tuple[DataFrame, int]:
+    """The checkpointed examples and their number.
+
+    One example without features is added for each of ``prior_labels``. They weigh nothing next to real data, and they
+    keep the model defined when there are no orders or all have the same label.
+    """
+    examples = with_features(orders).select(*features, label.cast("double").alias("label")).dropna(subset="label")
+    priors = orders.sparkSession.tvf.explode(F.lit(list(prior_labels))).toDF("label")
+    examples, counted = checkpoint_measured(examples.unionByName(priors, allowMissingColumns=True), n=F.count("*"))
+    return examples, counted["n"]
+
+
+def hasher(features: Sequence[str], n_examples: int) -> FeatureHasher:
+    """Maps features to a sparse vector. It needs no vocabulary, so null and unseen values need no special care."""
+    n_weights = min(max(2 ** n_examples.bit_length(), MIN_WEIGHTS), MAX_WEIGHTS)
+    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=n_weights)

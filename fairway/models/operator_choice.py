@@ -1,0 +1,30 @@
+"""The chance that a call orders its pilot from the listed operator."""
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fairway.models.linear import hasher, training_set, with_features
+from fairway.plans.orders import is_listed
+
+FEATURES = ("port_code", "kind", "route", "size_class", "log_size", "company", "company_in_port")
+# How strongly each weight is pulled towards zero, against the summed loss of all examples.
+SHRINKAGE = 4.0
+# No prediction is more certain than this.
+LEAST_CHANCE = 1e-6
+
+
+def train(orders: DataFrame) -> PipelineModel:
+    """A logistic regression on port, company, route and ship size."""
+    examples, n_examples = training_set(orders, FEATURES, is_listed(), prior_labels=(0.0, 1.0))
+    regression = LogisticRegression(regParam=SHRINKAGE / n_examples, standardization=False, maxIter=25)
+    return Pipeline(stages=[hasher(FEATURES, n_examples), regression]).fit(examples)
+
+
+def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
+    """Each order's ``no_pkk``, true ``category`` and predicted ``p_pelindo``."""
+    chance = vector_to_array(F.col("probability"))[1]
+    bounded = F.greatest(F.least(chance, F.lit(1 - LEAST_CHANCE)), F.lit(LEAST_CHANCE))
+    return model.transform(with_features(orders)).select("no_pkk", "category", bounded.alias("p_pelindo"))

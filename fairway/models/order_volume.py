@@ -1,0 +1,64 @@
+"""Each port's pilotage orders in the coming quarter."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.workspace import checkpoint_measured
+
+QUARTER = 3
+YEAR = 12
+# A month counts half as much towards a port's part of the market as one that is this many months newer.
+HALF_LIFE_MONTHS = 6
+# Orders added to both sides of a seasonal ratio, which pulls a ratio from thin data towards 1.
+SEASON_SMOOTHING = 10
+
+
+def forecast(orders: DataFrame, first_month: date) -> DataFrame:
+    """For each port with earlier orders and each of three months: actual orders, a naive baseline and the forecast.
+
+    One port's months are too noisy to show a season, so the whole market is forecast: its last quarter, scaled by how
+    it moved from that quarter to each coming month a year ago. Each port then gets its recent part of the market. The
+    baseline is the port's own mean over the last quarter. Orders from ``first_month`` on affect neither.
+    """
+    ahead, n_orders = F.col("ahead"), F.col("n_orders")
+
+    def total(first: int, last: int) -> Column:
+        return F.coalesce(F.sum(F.when(ahead.between(first, last), n_orders)), F.lit(0))
+
+    recent_weight = F.sum(F.when(ahead < 0, n_orders * F.pow(2, ahead / HALF_LIFE_MONTHS)))
+    months, market = checkpoint_measured(
+        orders.dropna(subset=["port_code", "order_month"])
+        .groupBy("port_code", F.months_between("order_month", F.lit(first_month)).cast("int").alias("ahead"))
+        .agg(F.count("*").alias("n_orders")),
+        weight=recent_weight,
+        earliest=F.coalesce(F.min(ahead), F.lit(0)),
+        last_quarter=total(-QUARTER, -1),
+        quarter_year_ago=total(-QUARTER - YEAR, -1 - YEAR),
+        months_year_ago=F.array(*(total(step - YEAR, step - YEAR) for step in range(QUARTER))),
+    )
+    ports = months.groupBy("port_code").agg(
+        (recent_weight / F.lit(market["weight"])).alias("part"),
+        (total(-QUARTER, -1) / QUARTER).alias("baseline_orders"),
+        F.array(*(total(step, step) for step in range(QUARTER))).alias("actuals"),
+    )
+    return (
+        ports.where(F.col("part").isNotNull())
+        .select("*", F.posexplode("actuals").alias("step", "actual_orders"))
+        .select(
+            "port_code",
+            F.add_months(F.lit(first_month), "step").alias("order_month"),
+            "actual_orders",
+            "baseline_orders",
+            (F.col("part") * F.lit(_market_forecast(market))[F.col("step")]).alias("forecast_orders"),
+        )
+    )
+
+
+def _market_forecast(market: dict) -> list[float]:
+    level = market["last_quarter"] / QUARTER
+    if market["earliest"] > -QUARTER - YEAR or not market["quarter_year_ago"]:
+        return [level] * QUARTER
+    level_year_ago = market["quarter_year_ago"] / QUARTER
+    return [level * (n + SEASON_SMOOTHING) / (level_year_ago + SEASON_SMOOTHING) for n in market["months_year_ago"]]

@@ -1,0 +1,36 @@
+"""How long a ship will stay in port."""
+
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions.times import SECONDS_PER_HOUR, positive_seconds
+from fairway.models.linear import hasher, training_set, with_features
+
+FEATURES = ("port_code", "kind", "route", "size_class", "log_size", "ship", "company", "berth_in_port")
+# How strongly each weight is pulled towards zero, against the summed loss of all examples.
+SHRINKAGE = 10.0
+# With nothing to learn from, the prediction lies midway between these.
+PRIOR_HOURS = (12, 48)
+
+
+def stay_hours() -> Column:
+    """An order's stay; null unless its departure is after its arrival."""
+    return positive_seconds(F.col("eta"), F.col("etd")) / SECONDS_PER_HOUR
+
+
+def train(orders: DataFrame) -> PipelineModel:
+    """A ridge regression on the logarithm of the stay, which aims at the median and shrugs off mistyped dates."""
+    examples, n_examples = training_set(orders, FEATURES, F.log(stay_hours()), tuple(map(math.log, PRIOR_HOURS)))
+    regression = LinearRegression(regParam=SHRINKAGE / n_examples, standardization=False, maxIter=25)
+    return Pipeline(stages=[hasher(FEATURES, n_examples), regression]).fit(examples)
+
+
+def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
+    """Each order's ``no_pkk``, true ``stay_hours``, if it has any, and ``predicted_hours``."""
+    return model.transform(with_features(orders)).select(
+        "no_pkk", stay_hours().alias("stay_hours"), F.exp("prediction").alias("predicted_hours")
+    )

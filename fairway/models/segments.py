@@ -1,0 +1,42 @@
+"""Shipping companies clustered by order volume, ship size and loyalty to the listed operator."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from fairway.functions.arrays import named_struct
+from fairway.plans.orders import is_listed
+from fairway.workspace import checkpoint_measured
+
+
+def company_segments(orders: DataFrame, n_segments: int, seed: int) -> DataFrame:
+    """Each company's orders, listed operator's share and mean tonnage, and its k-means ``segment``, from 0.
+
+    Volume and tonnage enter as logarithms, and all three measures are standardised so that they weigh the same.
+    """
+    axes = {"volume": F.log("n_orders"), "loyalty": F.col("pelindo_share"), "size": F.log1p("mean_gt")}
+    companies, spread = checkpoint_measured(
+        orders.where(F.col("company").isNotNull())
+        .groupBy("company")
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.avg(is_listed().cast("int")).alias("pelindo_share"),
+            F.coalesce(F.avg("gt"), F.lit(0.0)).alias("mean_gt"),
+        ),
+        n_companies=F.count("*"),
+        **{
+            name: named_struct(mean=F.avg(axis), deviation=F.stddev_pop(axis), varies=F.min(axis) < F.max(axis))
+            for name, axis in axes.items()
+        },
+    )
+    if not spread["n_companies"]:
+        return companies.withColumn("segment", F.lit(0))
+    point = F.array(*(_standardised(axis, spread[name]) for name, axis in axes.items()))
+    points = companies.withColumn("features", array_to_vector(point))
+    model = KMeans(k=n_segments, seed=seed, maxIter=60, tol=1e-2, predictionCol="segment").fit(points)
+    return model.transform(points).drop("features")
+
+
+def _standardised(axis: Column, spread: Row) -> Column:
+    return (axis - spread["mean"]) / spread["deviation"] if spread["varies"] else F.lit(0.0)

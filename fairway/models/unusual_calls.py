@@ -1,0 +1,73 @@
+"""Scores for orders whose tonnage, stay or timing is out of line, which usually means a typing error."""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions.times import SECONDS_PER_HOUR, seconds_between
+from fairway.operators.joins import skew_join
+from fairway.workspace import checkpoint_measured
+
+
+class Aspect(NamedTuple):
+    peers: str
+    least_spread: float
+
+
+# Whom an order is compared with on each aspect, and the smallest spread assumed among them, on a logarithmic scale.
+ASPECTS = {"tonnage": Aspect("ship", 0.1), "stay": Aspect("port_code", 0.25), "timing": Aspect("port_code", 0.25)}
+# With fewer values than this, a ship or port is compared with all orders instead.
+MIN_PEERS = 5
+# The usual limit for a robust z-score.
+UNUSUAL_SCORE = 3.5
+# The distance between the quartiles of a normal distribution, in standard deviations.
+QUARTILE_RANGE = 1.349
+
+
+def unusual_calls(orders: DataFrame) -> DataFrame:
+    """Each order with a robust z-score per aspect, the greatest as ``score``, and a ``reason`` if that is unusual.
+
+    Tonnage is compared with the same ship's other calls. The stay, and the timing of the order before departure, are
+    compared with the same port's. Normal is learned as median and quartiles, which the outliers themselves hardly
+    move. An aspect that an order has no value for scores null.
+    """
+    values, overall = checkpoint_measured(
+        orders.select(
+            "no_pkk",
+            "port_code",
+            "ship",
+            F.log1p("gt").alias("tonnage"),
+            _log_hours("eta", "etd").alias("stay"),
+            _log_hours("ordered_at", "etd").alias("timing"),
+        ),
+        **{name: _quartiles(name) for name in ASPECTS},
+    )
+    compared = values
+    for peers in sorted({aspect.peers for aspect in ASPECTS.values()}):
+        normals = (
+            F.when(F.count(name) >= MIN_PEERS, _quartiles(name)).alias(f"{name}_normal")
+            for name, aspect in ASPECTS.items()
+            if aspect.peers == peers
+        )
+        compared = skew_join(compared, values.groupBy(peers).agg(*normals), [peers], "left")
+    scored = compared.select(
+        "no_pkk", "port_code", "ship", *(_score(name, overall[name]).alias(f"{name}_score") for name in ASPECTS)
+    ).withColumn("score", F.greatest(F.lit(0.0), *(f"{name}_score" for name in ASPECTS)))
+    worst = F.coalesce(*(F.when(F.col(f"{name}_score") == F.col("score"), name) for name in ASPECTS))
+    return scored.withColumn("reason", F.when(F.col("score") >= UNUSUAL_SCORE, worst))
+
+
+def _log_hours(start: str, end: str) -> Column:
+    """Hours on a scale that is logarithmic but also takes the negative span of a departure before arrival."""
+    return F.asinh(seconds_between(F.col(start), F.col(end)) / SECONDS_PER_HOUR)
+
+
+def _quartiles(name: str) -> Column:
+    return F.percentile_approx(name, [0.25, 0.5, 0.75])
+
+
+def _score(name: str, overall: list[float] | None) -> Column:
+    normal = F.coalesce(f"{name}_normal", F.lit(overall).cast("array<double>"))
+    spread = F.greatest((normal[2] - normal[0]) / QUARTILE_RANGE, F.lit(ASPECTS[name].least_spread))
+    return F.abs(F.col(name) - normal[1]) / spread

@@ -1,0 +1,143 @@
+"""Graph algorithms as joins and aggregations over an edge table with the columns ``source`` and ``target``.
+
+Each one iterates until its result is settled, and checkpoints between iterations.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.operators.joins import fits_broadcast, skew_join
+from fairway.workspace import checkpoint, checkpoint_measured
+
+# Steps of a walk that run as one plan between two checkpoints.
+WALK_STEPS_PER_CHECKPOINT = 8
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it is connected to, for every node that is not that one itself.
+
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). The edges never grow in number, a chain of any length takes few iterations, and a node's neighbours
+    are only ever aggregated to their minimum, never gathered.
+    """
+    links = checkpoint(_links(edges, F.col("source"), F.col("target")))
+    while not _forms_stars(links):
+        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+
+
+def with_component(frame: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """``frame`` with the ``component`` of its column ``node``. A node without edges is a component of its own."""
+    components = connected_components(edges).withColumnRenamed("node", node)
+    return skew_join(frame, components, [node], "left").withColumn("component", F.coalesce("component", node))
+
+
+def _links(frame: DataFrame, one: Column, other: Column) -> DataFrame:
+    ends = frame.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    return ends.distinct()
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node hands its higher neighbours to its lowest neighbour."""
+    handed = skew_join(links, _lowest_neighbours(links).withColumnRenamed("high", "low"), ["low"], "left")
+    return handed.select("high", F.coalesce("lowest", "low").alias("low"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node keeps only its lowest neighbour, and hands its other lower neighbours to that one."""
+    handed = skew_join(links, _lowest_neighbours(links), ["high"])
+    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return _links(handed, moved, F.col("lowest"))
+
+
+def _forms_stars(links: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other neighbour at all."""
+    ends = links.select(F.posexplode(F.array("high", "low")).alias("side", "node"))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("all"), F.count_if(F.col("side") == 0).alias("lower"))
+    return degrees.where((F.col("lower") > 0) & (F.col("all") > 1)).isEmpty()
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+    """``node`` and its PageRank ``score``, for edges with a positive ``weight``; the scores add up to 1.
+
+    A walker who jumps, by chance or from a node without outgoing edges, passes through one extra node that leads to
+    all others. That leaves the scores' proportions unchanged and makes a step nothing but a join and a sum. Steps are
+    taken until all scores together move by less than ``tolerance``.
+    """
+    moves, size = checkpoint_measured(_moves(edges, damping), **_size_measures())
+    lookup = F.broadcast(moves) if fits_broadcast(**size) else moves
+    visits = moves.where(F.col("source.node").isNull()).select("target", F.col("chance").alias("visits"))
+    while True:
+        walked = visits
+        for _ in range(WALK_STEPS_PER_CHECKPOINT):
+            stepped = skew_join(lookup, walked.withColumnRenamed("target", "source"), ["source"])
+            walked = stepped.groupBy("target").agg(F.sum(F.col("visits") * F.col("chance")).alias("visits"))
+        compared = walked.join(visits.withColumnRenamed("visits", "earlier"), "target", "left")
+        compared, totals = checkpoint_measured(
+            compared,
+            moved=F.sum(F.abs(F.col("visits") - F.coalesce("earlier", F.lit(0.0)))),
+            on_nodes=F.sum(F.when(F.col("target.node").isNotNull(), F.col("visits"))),
+        )
+        visits = compared.drop("earlier")
+        if (totals["moved"] or 0.0) < tolerance:
+            scores = visits.select("target.node", (F.col("visits") / F.lit(totals["on_nodes"])).alias("score"))
+            return scores.where(F.col("node").isNotNull())
+
+
+def _moves(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of every move of the walk. Nodes are wrapped in structs; the extra one holds null."""
+    edges = checkpoint(edges)
+    outgoing = edges.select("source", "weight").unionByName(
+        edges.select(F.col("target").alias("source")), allowMissingColumns=True
+    )
+    nodes, counted = checkpoint_measured(outgoing.groupBy("source").agg(F.sum("weight").alias("out")), n=F.count("*"))
+    source, jump = F.col("source"), F.lit(None).cast(edges.schema["source"].dataType)
+
+    def move(frame: DataFrame, start: Column, end: Column, chance: Column) -> DataFrame:
+        wrapped = F.struct(start.alias("node")).alias("source"), F.struct(end.alias("node")).alias("target")
+        return frame.select(*wrapped, chance.alias("chance"))
+
+    return (
+        move(skew_join(edges, nodes, ["source"]), source, F.col("target"), damping * F.col("weight") / F.col("out"))
+        .union(move(nodes, source, jump, F.when(F.col("out").isNull(), 1.0).otherwise(1 - damping)))
+        .union(move(nodes, jump, source, F.lit(1 / max(counted["n"], 1))))
+    )
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """The least total ``cost`` from each ``source`` to every other ``target`` it reaches, and its fewest ``hops``.
+
+    Edges have a positive ``cost``. Only the paths that have just improved are extended.
+    """
+    edges, size = checkpoint_measured(edges.where(F.col("source") != F.col("target")), **_size_measures())
+    onward = edges.select(F.col("source").alias("via"), "target", F.col("cost").alias("onward_cost"))
+    if fits_broadcast(**size):
+        onward = F.broadcast(onward)
+
+    def extend(paths: DataFrame) -> DataFrame:
+        longer = skew_join(paths.withColumnRenamed("target", "via"), onward, ["via"])
+        return longer.where(F.col("source") != F.col("target")).select(
+            "source", "target", (F.col("cost") + F.col("onward_cost")).alias("cost"), (F.col("hops") + 1).alias("hops")
+        )
+
+    def cheapest(paths: DataFrame) -> DataFrame:
+        least = paths.groupBy("source", "target").agg(F.min(F.struct("cost", "hops")).alias("least"))
+        return least.select("source", "target", "least.*")
+
+    # With all routes of up to ``hops`` edges known, the ones that have just improved are those of exactly that many.
+    best, hops = edges.select("source", "target", "cost", F.lit(1).alias("hops")), 1
+    while True:
+        frontier = best.where(F.col("hops") == hops)
+        hops += 1
+        best, found = checkpoint_measured(cheapest(best.union(extend(frontier))), n=F.count_if(F.col("hops") == hops))
+        if not found["n"]:
+            return best
+
+
+def _size_measures() -> dict[str, Column]:
+    text = F.concat(F.col("source").cast("string"), F.col("target").cast("string"))
+    return {"n_rows": F.count("*"), "text_bytes": F.sum(F.octet_length(text))}

@@ -1,0 +1,88 @@
+"""Sweeps over time intervals that include their start and exclude their end."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions.times import seconds_between
+from fairway.operators.joins import skew_join
+from fairway.operators.partitions import spread
+from fairway.operators.sequences import Sequences, next_row, running_total
+from fairway.workspace import checkpoint
+
+# An interval that overlaps very many others hands its partners to tasks in blocks of this size.
+PARTNERS_PER_BLOCK = 1_024
+
+
+def occupancy(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """How crowded each group's time line is. Every interval must end after it starts.
+
+    Gives ``n_intervals``, the ``peak`` number covering one instant, the earliest such instant ``peak_at``, the length
+    of their union ``busy_seconds`` and the sum of their lengths ``total_seconds``.
+    """
+    changes = (
+        intervals.select(*keys, _boundaries(start, end))
+        .groupBy(*keys, "at")
+        .agg(F.count_if("starts").alias("n_starts"), F.count_if(~F.col("starts")).alias("n_ends"))
+    )
+    levels = (
+        Sequences.of(changes, keys, ["at"])
+        .measure(level=running_total(F.col("n_starts") - F.col("n_ends")), until=next_row("at"))
+        .rows()
+    )
+    level, duration = F.col("level"), seconds_between(F.col("at"), F.col("until.at"))
+    return levels.groupBy(*keys).agg(
+        F.sum("n_starts").alias("n_intervals"),
+        F.max(level).alias("peak"),
+        F.min_by("at", F.struct(-level, "at")).alias("peak_at"),
+        F.sum(F.when(level > 0, duration)).alias("busy_seconds"),
+        F.sum(level * duration).alias("total_seconds"),
+    )
+
+
+def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end: str, identifier: str) -> DataFrame:
+    """``keys`` and the structs ``first`` and ``second`` for every two intervals of a group that overlap.
+
+    ``first`` starts earlier, or at the same time with the smaller ``identifier``. Every interval must end after it
+    starts. With a group's intervals numbered by start, an interval's partners are exactly the next ones up to the last
+    that starts before it ends. They are looked up by number, so no pair is formed that is not part of the result.
+    """
+    row = F.struct(*(name for name in intervals.columns if name not in keys))
+    boundaries = intervals.select(*keys, identifier, row.alias("row"), _boundaries(start, end))
+    boundaries = boundaries.withColumn("row", F.when(F.col("starts"), F.col("row")))
+    counted = (
+        Sequences.of(boundaries, keys, ["at", "starts", identifier])
+        .measure(n_started=running_total(F.col("starts").cast("int")))
+        .rows()
+    )
+    numbered = checkpoint(
+        counted.groupBy(*keys, identifier).agg(
+            F.first("row", ignorenulls=True).alias("row"),
+            F.min("n_started").alias("number"),
+            F.max("n_started").alias("last_partner"),
+        )
+    )
+    number, last_partner, block = F.col("number"), F.col("last_partner"), F.col("block")
+    partners = (
+        numbered.where(last_partner > number)
+        .withColumn("block", F.explode(F.sequence(number + 1, last_partner, F.lit(PARTNERS_PER_BLOCK))))
+        .transform(spread, identifier, "block")
+        .select(
+            *keys,
+            F.col("row").alias("first"),
+            F.explode(F.sequence(block, F.least(block + PARTNERS_PER_BLOCK - 1, last_partner))).alias("number"),
+        )
+    )
+    by_number = numbered.select(*keys, "number", F.col("row").alias("second"))
+    return skew_join(partners, by_number, [*keys, "number"]).drop("number")
+
+
+def _boundaries(start: str, end: str) -> Column:
+    """Two rows per interval: the time ``at`` which it ``starts`` and the one at which it ends."""
+    return F.inline(
+        F.array(
+            F.struct(F.col(start).alias("at"), F.lit(True).alias("starts")),
+            F.struct(F.col(end).alias("at"), F.lit(False).alias("starts")),
+        )
+    )

@@ -1,0 +1,68 @@
+"""Joins that stay balanced when one key holds a large part of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.operators.sequences import Sequences, last_known, next_known
+
+# The most that is sent to every executor on purpose, and what a row costs there besides its text.
+BROADCAST_BYTES = 128 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 64
+
+
+def fits_broadcast(n_rows: int | None, text_bytes: int | None = 0) -> bool:
+    """Whether rows of this measured size may be broadcast. A sum over no rows is null and counts as 0."""
+    return (n_rows or 0) * ROW_OVERHEAD_BYTES + (text_bytes or 0) <= BROADCAST_BYTES
+
+
+def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which adaptive execution can always split a hot key of ``left`` over many tasks.
+
+    Spark splits a skewed partition only if both sides come straight from a shuffle and nothing afterwards relies on
+    the join's partitioning. That fails in the commonest case, a join with an aggregate over the same keys. Joining on
+    one more column, derived from the key, makes both hold. A side that proves small is still broadcast.
+    """
+    route = F.xxhash64(F.col(keys[0]).cast("string"))
+    joined = left.withColumn("_route", route).join(right.withColumn("_route", route), [*keys, "_route"], how)
+    return joined.drop("_route")
+
+
+def as_of_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    *,
+    left_time: str,
+    right_time: str,
+    right_id: str,
+    forward: bool = False,
+) -> DataFrame:
+    """``left`` with a struct ``match``: the ``right`` row of equal keys that is latest at or before its time.
+
+    Among equal times the greatest ``right_id``, a whole number, wins. With ``forward``, the match is instead the
+    earliest row at or after the time, and the smallest id wins. Null keys and null times match nothing.
+
+    Both sides are merged into one sequence per key, so no candidate pairs are formed.
+    """
+
+    def timeline(frame: DataFrame, time: str, turn: int, tie: Column, payload: str) -> DataFrame:
+        return frame.select(
+            *keys,
+            F.col(time).alias("_time"),
+            F.lit(turn).alias("_turn"),
+            tie.alias("_tie"),
+            F.struct(*(name for name in frame.columns if name not in keys)).alias(payload),
+        )
+
+    asking = timeline(left, left_time, 0, F.xxhash64(*left.columns), "_left")
+    offered = right.dropna(subset=[*keys, right_time])
+    merged = asking.unionByName(
+        timeline(offered, right_time, 1 if forward else -1, F.col(right_id), "_right"), allowMissingColumns=True
+    )
+    nearest = next_known("_right") if forward else last_known("_right")
+    matched = Sequences.of(merged, keys, ["_time", "_turn", "_tie"]).measure(match=nearest).rows()
+    return matched.where(F.col("_turn") == 0).select(
+        *keys, "_left.*", F.when(F.col("_time").isNotNull(), F.col("match")).alias("match")
+    )

@@ -1,0 +1,21 @@
+"""Picking a few rows of every group."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 as ``place``.
+
+    Spark applies such a limit in every input partition before it shuffles (a partial ``WindowGroupLimit``, for counts
+    up to ``spark.sql.optimizer.windowGroupLimitThreshold``), so a huge group sends on ``count`` rows per partition.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("place", place).where(F.col("place") <= count)
+
+
+def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key the row that is greatest in ``order``. Columns that nothing uses later are never read."""
+    return top_per_group(frame, keys, [F.desc(name) for name in order], 1).drop("place")

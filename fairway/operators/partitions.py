@@ -1,0 +1,12 @@
+"""Spreading work that is heavier than its bytes suggest."""
+
+from pyspark.sql import Column, DataFrame
+
+
+def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by ``keys`` into the session's full number of partitions.
+
+    Adaptive execution merges partitions by their size, which is wrong for rows that each unfold into many more or
+    each open a file. It leaves a shuffle alone whose number of partitions is given.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -1,0 +1,35 @@
+"""Exact percentiles of groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fairway.operators.sequences import Sequences, remaining_total, running_total
+
+
+def describe_groups(frame: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
+    """Per group: ``n_rows``, then ``n_values``, ``mean``, ``max`` and the named percentiles of the non-null values.
+
+    Percentile ``p`` is the value at ascending rank ``ceil(p * n / 100)``; nothing is interpolated. Spark's own exact
+    percentile holds a group's values in one task. Here equal values are counted first, and the counts are added up
+    slice by slice.
+    """
+    histogram = frame.groupBy(*keys, value).agg(F.count("*").alias("n_rows"), F.count(value).alias("n_values"))
+    n_values = F.col("n_values")
+    ranked = (
+        Sequences.of(histogram, keys, [value])
+        .measure(last_rank=running_total(n_values), from_here=remaining_total(n_values))
+        .rows()
+    )
+    group_size = F.col("last_rank") + F.col("from_here") - n_values
+    return ranked.groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(n_values).alias("n_values"),
+        F.try_divide(F.sum(F.col(value).cast("double") * n_values), F.sum(n_values)).alias("mean"),
+        F.max(value).alias("max"),
+        *(
+            F.min(F.when(F.col("last_rank") * 100 >= group_size * percent, F.col(value))).alias(name)
+            for name, percent in percents.items()
+        ),
+    )

@@ -1,0 +1,15 @@
+"""Adding columns that are expensive to compute."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions.arrays import named_struct
+
+
+def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` so that each is computed once per row.
+
+    After a plain ``withColumns``, Catalyst copies a column's expression into every later filter that uses it, and a
+    document is parsed again for each copy. It does not look into the output of a generator.
+    """
+    return frame.select("*", F.inline(F.array(named_struct(**columns))))

@@ -1,0 +1,136 @@
+"""Window functions for groups of any size.
+
+A plain window sends each group to one task, which fails when one ship, company or call has a third of the rows.
+Here the rows are cut by range into slices of about equal size, so a large group spreads over many slices. Windows run
+inside each slice, and what a group carries from slice to slice is computed from one summary row per slice.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from fairway.workspace import checkpoint
+
+_SLICE = "_slice"
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A value that builds up along a sequence: a sum, or else the nearest value that is not null."""
+
+    value: Column
+    is_sum: bool = False
+    from_end: bool = False
+    includes_own_row: bool = True
+
+    def along(self, value: Column, groups: WindowSpec, order: Sequence[str], includes_own_row: bool) -> Column:
+        """``value`` built up over a window."""
+        ordered = groups.orderBy(*(F.desc(name) if self.from_end else F.asc(name) for name in order))
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, 0 if includes_own_row else -1)
+        return (F.sum(value) if self.is_sum else F.last(value, ignorenulls=True)).over(so_far)
+
+    def summary(self, order: Sequence[str]) -> Column:
+        """The aggregate that stands for all of a group's rows in one slice."""
+        if self.is_sum:
+            return F.sum(self.value)
+        outermost = F.min_by if self.from_end else F.max_by
+        return outermost(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+
+    def combine(self, within_slice: Column, carried: Column) -> Column:
+        """The final value, given what earlier slices carry into this one."""
+        return within_slice + F.coalesce(carried, F.lit(0)) if self.is_sum else F.coalesce(within_slice, carried)
+
+
+def position() -> Measure:
+    """The row's place in its sequence, from 1."""
+    return running_total(F.lit(1))
+
+
+def running_total(value: Column) -> Measure:
+    """The sum of ``value``, which is never null, from the start of the sequence through this row."""
+    return Measure(value, is_sum=True)
+
+
+def remaining_total(value: Column) -> Measure:
+    """The sum of ``value``, which is never null, from this row through the end of the sequence."""
+    return Measure(value, is_sum=True, from_end=True)
+
+
+def last_known(name: str) -> Measure:
+    """The last value of a column, up to this row, that is not null."""
+    return Measure(F.col(name))
+
+
+def next_known(name: str) -> Measure:
+    """The first value of a column, from this row on, that is not null."""
+    return Measure(F.col(name), from_end=True)
+
+
+def previous_row(*names: str) -> Measure:
+    """A struct of these columns of the row before; null for the first row."""
+    return Measure(F.struct(*names), includes_own_row=False)
+
+
+def next_row(*names: str) -> Measure:
+    """A struct of these columns of the row after; null for the last row."""
+    return Measure(F.struct(*names), from_end=True, includes_own_row=False)
+
+
+@dataclass(frozen=True)
+class Sequences:
+    """Rows that form one sequence per value of ``keys``, ascending in ``order``."""
+
+    sliced: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
+        """Cut ``frame`` into slices. Without keys all rows form one sequence. ``order`` should leave no ties."""
+        if not keys:
+            frame, keys = frame.withColumn("_whole", F.lit(0)), ["_whole"]
+        # Range boundaries are sampled anew by every plan; the checkpoint makes all later plans see the same slices.
+        sliced = frame.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        return cls(checkpoint(sliced), keys, order)
+
+    def where(self, condition: Column) -> "Sequences":
+        """The sequences of the rows that pass ``condition``."""
+        return replace(self, sliced=checkpoint(self.sliced.where(condition)))
+
+    def measure(self, **measures: Measure) -> "Sequences":
+        """The same sequences with one more column per measure."""
+        group_in_slice = Window.partitionBy(*self.keys, _SLICE)
+        local = self.sliced.withColumns(
+            {
+                name: measure.along(measure.value, group_in_slice, self.order, measure.includes_own_row)
+                for name, measure in measures.items()
+            }
+        )
+        # Only the first and the last group of a slice reach into other slices: at most two rows per slice.
+        carried = F.broadcast(self._carried(measures))
+        combined = local.join(carried, self._part() == F.col("_part"), "left").withColumns(
+            {name: measure.combine(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
+        )
+        return replace(self, sliced=combined.drop("_part", "_carried"))
+
+    def rows(self) -> DataFrame:
+        """The rows with their measures, in no particular order."""
+        return self.sliced.drop(_SLICE, "_whole")
+
+    def _carried(self, measures: dict[str, Measure]) -> DataFrame:
+        """For each slice of a group that spans several, what the group's other slices add to each measure."""
+        summaries = self.sliced.groupBy(*self.keys, _SLICE).agg(
+            *(measure.summary(self.order).alias(name) for name, measure in measures.items())
+        )
+        group = Window.partitionBy(*self.keys)
+        carried = (measure.along(F.col(name), group, [_SLICE], False).alias(name) for name, measure in measures.items())
+        parts = summaries.select(
+            self._part().alias("_part"), F.struct(*carried).alias("_carried"), F.count("*").over(group).alias("_parts")
+        )
+        return parts.where(F.col("_parts") > 1).drop("_parts")
+
+    def _part(self) -> Column:
+        """A group's rows in one slice. As a struct, it is equal to itself even where a key is null."""
+        return F.struct(*self.keys, _SLICE)

@@ -1,0 +1,115 @@
+"""Finding similar texts and similar sets without comparing all pairs."""
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.operators.joins import skew_join
+from fairway.operators.sequences import Sequences, position, remaining_total
+from fairway.workspace import checkpoint
+
+_DIGEST_LENGTH = 64
+
+
+def short_key(text: Column) -> Column:
+    """A key of bounded length that identifies ``text``: itself, or its SHA-256 digest if that is no longer."""
+    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
+def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
+    """Edges that connect, directly or through one more text, any two texts that are one edit apart.
+
+    The texts consist of ASCII letters and digits, and edges run between their :func:`short_key`. Each text is filed
+    under every pattern with a wildcard in place of one character or between two; texts are one edit apart exactly if
+    they share a pattern. A pattern holds at most one text per character and one without any, and these are linked to
+    the first of them, not to each other.
+    """
+    text, at = F.col(column), F.col("at")
+    pattern = F.concat(F.left(text, at), F.lit("?"), F.substr(text, at + F.col("replaced") + 1))
+    filed = (
+        texts.select(column)
+        .distinct()
+        .withColumn("node", short_key(text))
+        .withColumn("replaced", F.explode(F.array(F.lit(0), F.lit(1))))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.length(text) - F.col("replaced"), F.lit(0)))))
+        .withColumn("pattern", pattern)
+    )
+    shared = filed.groupBy(short_key(F.col("pattern"))).agg(F.collect_list("node").alias("nodes"))
+    return shared.where(F.size("nodes") > 1).select(
+        F.array_min("nodes").alias("source"), F.explode("nodes").alias("target")
+    )
+
+
+def similar_sets(memberships: DataFrame, owner: str, member: str, threshold: Fraction, min_size: int = 1) -> DataFrame:
+    """Every two owners, ``first`` before ``second``, whose sets have a ``jaccard`` of at least ``threshold``.
+
+    Also gives ``n_shared``. This is the prefix and position filtering of Xiao et al., "Efficient Similarity Joins for
+    Near Duplicate Detection" (2008), and misses no pair. With every set ordered from its rarest member to its
+    commonest, two similar sets must share one of their first few members. A member that a great many sets have comes
+    last in them and so brings none of them together. No set is ever gathered into one row.
+    """
+    ranked = _rarest_first(memberships.select(F.col(owner).alias("owner"), F.col(member).alias("member")), min_size)
+    candidates = _candidate_pairs(ranked, threshold)
+
+    # Count what the two share beyond the last match of their prefixes, going through the smaller set only.
+    rest = ranked.select(F.col("owner").alias("small"), "member", "left_over")
+    in_large = ranked.select(F.col("owner").alias("large"), "member")
+    tails = skew_join(candidates, rest, ["small"]).where(F.col("left_over") <= F.col("small_left_over"))
+    pairs = (
+        skew_join(tails, in_large, ["large", "member"], "left_semi")
+        .groupBy("small", "large", "sizes")
+        .agg((F.first("n_matched") - 1 + F.count("*")).alias("n_shared"))
+    )
+    return pairs.where(_reaches(F.col("n_shared"), F.col("sizes"), threshold)).select(
+        F.least("small", "large").alias("first"),
+        F.greatest("small", "large").alias("second"),
+        "n_shared",
+        (F.col("n_shared") / (F.col("sizes") - F.col("n_shared"))).alias("jaccard"),
+    )
+
+
+def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
+    """Each membership with its set's ``size`` and ``left_over``: this member and all commoner ones of the set."""
+    distinct = checkpoint(memberships.dropna().distinct())
+    counted = skew_join(distinct, distinct.groupBy("member").agg(F.count("*").alias("n_owners")), ["member"])
+    ranked = (
+        Sequences.of(counted, ["owner"], ["n_owners", "member"])
+        .measure(rank=position(), left_over=remaining_total(F.lit(1)))
+        .rows()
+        .withColumn("size", F.col("rank") + F.col("left_over") - 1)
+    )
+    shareable = ranked.where((F.col("size") >= min_size) & (F.col("n_owners") > 1))
+    return checkpoint(shareable.select("owner", "member", "size", "left_over"))
+
+
+def _candidate_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of a ``small`` and a ``large`` set that match early enough to still reach the threshold."""
+    size, left_over = F.col("size"), F.col("left_over")
+
+    def prefixes(role: str, best_partner_size: Column) -> DataFrame:
+        return ranked.where(_reaches(left_over, size + best_partner_size, threshold)).select(
+            "member", F.col("owner").alias(role), size.alias(f"{role}_size"), left_over.alias(f"{role}_left_over")
+        )
+
+    sizes = F.col("small_size") + F.col("large_size")
+    matches = skew_join(prefixes("small", size), prefixes("large", left_over), ["member"]).where(
+        (F.struct(F.col("small_size").alias("size"), F.col("small").alias("owner")))
+        < (F.struct(F.col("large_size").alias("size"), F.col("large").alias("owner")))
+    )
+    pairs = (
+        matches.where(_reaches(F.col("small_size"), sizes, threshold))
+        .groupBy("small", "large", sizes.alias("sizes"))
+        .agg(
+            F.count("*").alias("n_matched"),
+            F.min("small_left_over").alias("small_left_over"),
+            F.min("large_left_over").alias("large_left_over"),
+        )
+    )
+    at_best = F.col("n_matched") - 1 + F.least("small_left_over", "large_left_over")
+    return pairs.where(_reaches(at_best, F.col("sizes"), threshold))
+
+
+def _reaches(n_shared: Column, sizes: Column, threshold: Fraction) -> Column:
+    """Whether two sets whose sizes add up to ``sizes`` are similar if they share this many members."""
+    return n_shared * threshold.denominator >= (sizes - n_shared) * threshold.numerator

@@ -1,0 +1,40 @@
+"""Turning keys that are only known from the data into columns."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Spreadsheets open 16,384 columns at most. Keys beyond this many go, with their values, into one JSON column.
+MAX_KEY_COLUMNS = 16_000
+OVERFLOW_HEADER = "other_fields"
+
+
+def key_columns(
+    keys: DataFrame, key: str, order: Sequence[str], cells: Column, max_columns: int = MAX_KEY_COLUMNS
+) -> tuple[list[str], list[Column]]:
+    """Headers and columns that spread the map ``cells`` over the distinct ``keys``, taken in ``order``.
+
+    A plan must know its columns, so the headers are fetched, but never more than ``max_columns`` and one.
+    """
+    found = [row[key] for row in keys.orderBy(*order).limit(max_columns + 1).collect()]
+    headers = found[:max_columns]
+    columns = [cells[header] for header in headers]
+    if len(found) == len(headers):
+        return headers, columns
+    others = F.map_filter(cells, lambda name, _: ~name.isin(headers))
+    return [*headers, OVERFLOW_HEADER], [*columns, F.when(F.size(others) > 0, F.to_json(others))]
+
+
+def distinct_headers(headers: Sequence[str]) -> list[str]:
+    """``headers`` with ``_2``, ``_3`` and so on added to each one that an earlier header equals."""
+    taken, seen, result = set(headers), set(), []
+    for header in headers:
+        name, copy = header, 1
+        while header in seen and name in taken:
+            copy += 1
+            name = f"{header}_{copy}"
+        seen.add(header)
+        taken.add(name)
+        result.append(name)
+    return result

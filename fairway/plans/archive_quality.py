@@ -1,0 +1,74 @@
+"""Checks on the archive of earlier reports."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions.text import or_blank
+from fairway.plans.orders import VERSION_ORDER, is_listed, pilotage_rows
+from fairway.vocabulary import REPORT_COLUMNS
+
+
+def column_profile(archive: DataFrame) -> DataFrame:
+    """For each report column: its nulls, blanks and filled values, and the variety, length and mode of the last."""
+    value, n_rows = F.col("value"), F.col("n_rows")
+    is_filled = value != ""
+    frequencies = (
+        archive.select(F.posexplode(F.array(*REPORT_COLUMNS)).alias("place", "value"))
+        .groupBy("place", "value")
+        .agg(F.count("*").alias("n_rows"))
+    )
+    counts = {
+        "n_null": F.sum(F.when(value.isNull(), n_rows)),
+        "n_empty": F.sum(F.when(value == "", n_rows)),
+        "n_filled": F.sum(F.when(is_filled, n_rows)),
+        "n_distinct": F.count_if(is_filled),
+    }
+    profile = frequencies.groupBy("place").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.max(F.when(is_filled, F.length(value))).alias("max_length"),
+        F.min_by(value, F.when(is_filled, F.struct(-n_rows, value))).alias("top_value"),
+        F.max(F.when(is_filled, n_rows)).alias("top_count"),
+    )
+    columns = archive.sparkSession.tvf.posexplode(F.lit(list(REPORT_COLUMNS))).toDF("place", "column_name")
+    return columns.join(profile, "place", "left").select(
+        "column_name",
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
+        "max_length",
+        "top_value",
+        "top_count",
+    )
+
+
+def changes_since(archive: DataFrame, cutoff: datetime) -> DataFrame:
+    """The pilotage calls that were ``added`` or ``changed`` by exports from ``cutoff`` on, and the changed columns."""
+    compared = [name for name in REPORT_COLUMNS if name != "no_pkk"]
+    version = F.struct(*VERSION_ORDER, *(or_blank(F.col(name)).alias(name) for name in compared))
+    old, new = F.col("old"), F.col("new")
+    snapshots = (
+        pilotage_rows(archive)
+        .groupBy("no_pkk")
+        .agg(F.max(F.when(F.col("exported_at") < cutoff, version)).alias("old"), F.max(version).alias("new"))
+    )
+    changes = snapshots.select(
+        "no_pkk",
+        F.when(old.isNull(), "added").otherwise("changed").alias("change_kind"),
+        F.concat_ws(",", *(F.when(old[name] != new[name], name) for name in compared)).alias("changed_columns"),
+        old["exported_at"].alias("old_exported_at"),
+        new["exported_at"].alias("new_exported_at"),
+    )
+    return changes.where((F.col("change_kind") == "added") | (F.col("changed_columns") != ""))
+
+
+def reused_order_numbers(orders: DataFrame) -> DataFrame:
+    """The order numbers that several calls carry, and how far those calls differ."""
+    uses = orders.where(F.col("order_number").isNotNull()).groupBy("order_number")
+    return uses.agg(
+        F.count("*").alias("n_calls"),
+        F.count_distinct("port_code").alias("n_ports"),
+        F.count_distinct("verifier").alias("n_verifiers"),
+        F.min("no_pkk").alias("first_call"),
+        F.max("no_pkk").alias("last_call"),
+        (F.bool_or(is_listed()) & ~F.bool_and(is_listed())).alias("mixed_category"),
+    ).where(F.col("n_calls") > 1)

@@ -1,0 +1,103 @@
+"""Shipping companies as the listed operator's customers: who orders elsewhere, who switches and who stays."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fairway.functions.text import contains_any_case, or_blank
+from fairway.operators.latest import top_per_group
+from fairway.operators.sequences import Sequences, position, previous_row
+from fairway.plans.orders import is_listed, tonnage
+from fairway.workspace import checkpoint_measured
+
+SEARCHED_COLUMNS = ("no_pkk", "ship", "company", "verifier")
+
+
+def top_rival_customers(orders: DataFrame, count: int) -> DataFrame:
+    """In each port, the ``count`` companies that give rivals the most orders, then the most tonnage."""
+    companies = (
+        orders.dropna(subset=["port_code", "company"])
+        .groupBy("port_code", "company")
+        .agg(
+            F.count_if(~is_listed()).alias("n_rival"),
+            tonnage(~is_listed()).alias("gt_rival"),
+            F.count("*").alias("n_orders"),
+        )
+        .where(F.col("n_rival") > 0)
+    )
+    top = top_per_group(companies, ["port_code"], [F.desc("n_rival"), F.desc("gt_rival"), "company"], count)
+    rival_share = (F.col("n_rival") / F.col("n_orders")).alias("rival_share")
+    return top.select("port_code", "place", "company", "n_rival", "gt_rival", "n_orders", rival_share)
+
+
+def switches(orders: DataFrame) -> DataFrame:
+    """Every order with which a company, in one port, moves to or from the listed operator, and the streak it ends."""
+    placed = orders.select("no_pkk", "company", "port_code", "eta", is_listed().alias("listed")).dropna()
+    streak_starts = (
+        Sequences.of(placed, ["company", "port_code"], ["eta", "no_pkk"])
+        .measure(before=previous_row("listed", "no_pkk"), number=position())
+        .where(F.col("listed") != F.col("before.listed"))
+        .measure(last_switch=previous_row("number"))
+        .rows()
+    )
+    return streak_starts.select(
+        "no_pkk",
+        "company",
+        "port_code",
+        "eta",
+        F.when(F.col("listed"), "won").otherwise("lost").alias("direction"),
+        F.col("before.no_pkk").alias("previous_no_pkk"),
+        (F.col("number") - F.coalesce("last_switch.number", F.lit(1))).alias("streak_before"),
+    )
+
+
+def cohorts(orders: DataFrame) -> DataFrame:
+    """For the companies that first ordered from the listed operator in one month, how many do so in each later one."""
+    # A company's set holds calendar months, not orders, so the largest customer's is as small as anyone's.
+    companies = (
+        orders.where(is_listed())
+        .dropna(subset=["company", "order_month"])
+        .groupBy("company")
+        .agg(F.collect_set("order_month").alias("months"))
+    )
+    active = (
+        companies.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("n_active"))
+    )
+    cohort_size = F.max("n_active").over(Window.partitionBy("cohort_month"))
+    return active.select(
+        "cohort_month",
+        "months_since",
+        cohort_size.alias("cohort_size"),
+        "n_active",
+        (F.col("n_active") / cohort_size).alias("retention"),
+    )
+
+
+def month_table(orders: DataFrame) -> DataFrame:
+    """Orders per company, year and category, with one column for each of the twelve months."""
+    return (
+        orders.where(F.col("order_month").isNotNull())
+        .groupBy(or_blank(F.col("company")).alias("company"), F.year("order_month").alias("order_year"), "category")
+        .agg(
+            *(F.count_if(F.month("order_month") == month).alias(f"m{month:02d}") for month in range(1, 13)),
+            F.count("*").alias("n_orders"),
+            tonnage().alias("gt_total"),
+        )
+    )
+
+
+def search(orders: DataFrame, text: str, page: int, page_size: int) -> DataFrame:
+    """Page number ``page``, from 1, of the orders that contain ``text``, latest arrival first, and their total."""
+    if page < 1 or page_size < 1:
+        raise ValueError("The page number and the page size start at 1")
+    hit = F.greatest(*(contains_any_case(F.col(name), text) for name in SEARCHED_COLUMNS))
+    matches, found = checkpoint_measured(
+        orders.where(hit).select(*SEARCHED_COLUMNS, "eta", "category"), n_matches=F.count("*")
+    )
+    newest_first = [F.desc_nulls_last("eta"), F.asc("no_pkk")]
+    # Each partition keeps only as many rows as reach the page's end; those few are then numbered.
+    leading = matches.orderBy(*newest_first).limit(page * page_size)
+    numbered = leading.select(F.row_number().over(Window.orderBy(*newest_first)).alias("place"), "*")
+    on_page = numbered.where(F.col("place") > (page - 1) * page_size)
+    return on_page.withColumn("n_matches", F.lit(found["n_matches"]).cast("long"))

@@ -1,0 +1,29 @@
+"""Telling the listed operator's orders from its rivals'."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.operators.joins import skew_join
+from fairway.vocabulary import LISTED, RIVAL
+
+
+def verifiers_on(verifier_lists: DataFrame, list_name: str) -> DataFrame:
+    """The distinct ``verifier`` spellings of one list."""
+    return verifier_lists.where(F.col("list_name") == list_name).select("verifier").distinct()
+
+
+def label(is_listed: Column) -> Column:
+    """The label for a test that may be null; null counts as not listed."""
+    return F.when(is_listed, LISTED).otherwise(RIVAL)
+
+
+def with_label(
+    rows: DataFrame, verifiers: DataFrame, verifier: str = "verifikator", into: str = "kategori_spk"
+) -> DataFrame:
+    """``rows`` with the column ``into`` added or replaced: is ``verifier`` exactly one of the distinct ``verifiers``?
+
+    Spark broadcasts the list after checking its size; a list too large for that is joined with hot verifiers split.
+    """
+    listed = verifiers.select(F.col("verifier").alias("_verifier"), F.lit(True).alias("_listed"))
+    joined = skew_join(rows.withColumn("_verifier", F.col(verifier)), listed, ["_verifier"], "left")
+    return joined.withColumn(into, label(F.col("_listed"))).drop("_verifier", "_listed")

@@ -1,0 +1,79 @@
+"""Pilotage orders: the archive reduced to one typed, freshly labelled row per call."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions.text import null_if_blank, null_if_missing, whole_number
+from fairway.functions.times import portal_time, utc_month
+from fairway.operators.latest import latest_per_key
+from fairway.plans.labels import with_label
+from fairway.vocabulary import LISTED, PILOTAGE
+
+# Of a call's archive rows, the one that is greatest in this order is in force.
+VERSION_ORDER = ("exported_at", "row_id")
+
+# The text columns of an order, and the report columns they come from.
+TEXT_COLUMNS = {
+    "ship": "nama_kapal",
+    "company": "nama_perusahaan",
+    "route_type": "jenis_trayek",
+    "berth": "lokasi_sandar",
+    "verifier": "verifikator",
+    "order_number": "nomor_spk",
+}
+
+_CALL_NUMBER = r"\APKK\.(DN|LN)\.([A-Z]{5})\."
+
+
+def pilotage_rows(archive: DataFrame) -> DataFrame:
+    """The archive's pilotage rows that have a call number, in all their versions."""
+    return archive.where((F.col("layanan") == PILOTAGE) & (F.col("no_pkk") != ""))
+
+
+def rows_in_force(archive: DataFrame) -> DataFrame:
+    """Each call's newest pilotage row."""
+    return latest_per_key(pilotage_rows(archive), ["no_pkk"], VERSION_ORDER)
+
+
+def orders(archive: DataFrame, verifiers: DataFrame, *keep: str) -> DataFrame:
+    """One order per call, with its port, kind, times and tonnage typed, and null for whatever does not read."""
+    kind = null_if_blank(F.regexp_extract("no_pkk", _CALL_NUMBER, 1))
+    typed = rows_in_force(archive).withColumn("eta", portal_time(F.col("eta")))
+    typed = typed.select(
+        *keep,
+        "no_pkk",
+        port_of_call().alias("port_code"),
+        F.translate(kind, "DLN", "dln").alias("kind"),
+        *(null_if_missing(F.col(source)).alias(name) for name, source in TEXT_COLUMNS.items()),
+        "eta",
+        portal_time(F.col("etd")).alias("etd"),
+        portal_time(F.col("waktu_spk")).alias("ordered_at"),
+        utc_month(F.col("eta")).alias("order_month"),
+        whole_number(F.col("gt")).alias("gt"),
+    )
+    return with_label(typed, verifiers, "verifier", into="category")
+
+
+def port_of_call() -> Column:
+    """The port code inside a well-formed ``no_pkk``, else null."""
+    return null_if_blank(F.regexp_extract("no_pkk", _CALL_NUMBER, 2))
+
+
+def is_listed() -> Column:
+    """Whether the listed operator handled an order."""
+    return F.col("category") == LISTED
+
+
+def tonnage(where: Column | None = None) -> Column:
+    """The aggregate gross tonnage of all orders, or of those that pass ``where``; unknown tonnage counts as 0."""
+    return F.coalesce(F.sum("gt" if where is None else F.when(where, F.col("gt"))), F.lit(0))
+
+
+def order_counts() -> list[Column]:
+    """The aggregates ``n_orders`` and ``n_pelindo``, the listed operator's part of them."""
+    return [F.count("*").alias("n_orders"), F.count_if(is_listed()).alias("n_pelindo")]
+
+
+def order_share() -> Column:
+    """The listed operator's share, from :func:`order_counts`."""
+    return F.try_divide("n_pelindo", "n_orders").alias("order_share")

@@ -1,0 +1,108 @@
+"""Why pages and listed calls do not reach the report."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fairway.functions import call_page, outline, services
+from fairway.functions.arrays import last_value
+from fairway.functions.text import composite_part, or_blank
+from fairway.functions.times import utc_month
+from fairway.operators.joins import skew_join
+from fairway.operators.latest import latest_per_key
+from fairway.operators.projection import with_columns_once
+from fairway.plans.pages import PAGE_ORDER, read_pages
+from fairway.sources.listings import listed_calls
+from fairway.sources.pages import is_usable, outline_pages
+from fairway.vocabulary import BATCH_KEYS, PILOTAGE, TONNAGES_KEY
+from fairway.workspace import checkpoint
+
+UNREADABLE_PAGES = ("fetch_failed", "empty_page", "no_title", "no_tables")
+
+
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """For every fetch, the first obstacle between it and the report, or ``reported``.
+
+    ``title_matches`` tells whether the page's title names the call that was asked for. Unreadable pages keep their
+    ``html``, which rides along through the parser so that it need not be joined back.
+    """
+    outcome = F.col("outcome")
+    return _assess(pages.withColumn("raw_html", F.col("html")), "raw_html").select(
+        "page_id",
+        "nomor_pkk",
+        outcome,
+        (call_page.call_number(F.col("title.text")) == F.col("nomor_pkk")).alias("title_matches"),
+        F.when(outcome.isin(*UNREADABLE_PAGES), F.col("raw_html")).alias("html"),
+    )
+
+
+def coverage(fetches: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per batch, how many of its distinct calls were listed, fetched, usable, titled and reported."""
+    progress = _assess(pages, "fetched_at").select(
+        "nomor_pkk",
+        *PAGE_ORDER,
+        "usable",
+        F.col("title").isNotNull().alias("titled"),
+        (F.col("outcome") == "reported").alias("reported"),
+    )
+    per_call = latest_per_key(progress, ["nomor_pkk"], ["usable", *PAGE_ORDER])
+    calls = listed_calls(fetches).select(*BATCH_KEYS, "nomor_pkk").distinct()
+    return (
+        skew_join(calls, per_call, ["nomor_pkk"], "left")
+        .groupBy(*BATCH_KEYS)
+        .agg(
+            F.count("*").alias("n_calls"),
+            F.count("page_id").alias("n_fetched"),
+            *(F.count_if(stage).alias(f"n_{stage}") for stage in ("usable", "titled", "reported")),
+        )
+        .withColumn("coverage", F.col("n_usable") / F.col("n_calls"))
+    )
+
+
+def layouts_by_month(pages: DataFrame) -> DataFrame:
+    """Pages per month and layout, where a layout is the place of the title and the set of ship fact keys."""
+    facts = F.col("facts")
+    layouts = read_pages(pages, title=call_page.title(), facts=outline.table_facts(call_page.SHIP_TABLE)).select(
+        utc_month(F.col("fetched_at")).alias("fetch_month"),
+        F.coalesce("title.source", F.lit("none")).alias("title_source"),
+        F.array_join(F.sort_array(facts["key"]), "|").alias("fact_keys"),
+        or_blank(composite_part(last_value(facts, TONNAGES_KEY), 0)).alias("gt"),
+    )
+    counts = checkpoint(
+        layouts.groupBy("fetch_month", "title_source", "fact_keys").agg(
+            F.count("*").alias("n_pages"), F.count_if(F.col("gt") == "").alias("n_blank_gt")
+        )
+    )
+    months = counts.groupBy("fetch_month").agg(F.sum("n_pages").alias("n_in_month"))
+    # A layout has one row per month at most.
+    first_month = F.min("fetch_month").over(Window.partitionBy("title_source", "fact_keys"))
+    return skew_join(counts, months, ["fetch_month"]).select(
+        "fetch_month",
+        "title_source",
+        "fact_keys",
+        "n_pages",
+        (F.col("n_pages") / F.col("n_in_month")).alias("page_share"),
+        "n_blank_gt",
+        (F.col("fetch_month") == first_month).alias("is_new"),
+    )
+
+
+def _assess(pages: DataFrame, *keep: str) -> DataFrame:
+    """Every fetch with ``usable``, ``title`` and ``outcome``. A fetch without a page is read as a blank one."""
+    fetches = pages.withColumns({"usable": is_usable(), "html": F.when(is_usable(), F.col("html")).otherwise(" ")})
+    outlines = outline_pages(fetches, ("page_id", "nomor_pkk", "http_status", "usable", *keep))
+    departures = services.in_phase(services.service_lines(), "departure")["layanan"]
+    read = with_columns_once(outlines, title=call_page.title(), departures=departures, n_tables=F.size("tables"))
+    return read.withColumn("outcome", _outcome())
+
+
+def _outcome() -> Column:
+    return (
+        F.when(~F.col("http_status").eqNullSafe(200), "fetch_failed")
+        .when(~F.col("usable"), "empty_page")
+        .when(F.col("title").isNull(), "no_title")
+        .when(F.col("n_tables") == 0, "no_tables")
+        .when(F.size("departures") == 0, "no_departure")
+        .when(F.get("departures", 0) == PILOTAGE, "reported")
+        .when(F.array_contains("departures", PILOTAGE), "pilotage_not_first")
+        .otherwise("no_pilotage")
+    )

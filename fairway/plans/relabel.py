@@ -1,0 +1,109 @@
+"""Bringing existing reports up to date with the current list of the operator's spellings."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions.text import letters_and_digits, null_if_blank, null_if_missing, or_blank
+from fairway.operators.joins import skew_join
+from fairway.plans.labels import label, with_label
+from fairway.vocabulary import EXTRACT_LIST, PILOTAGE, RELABEL_LIST
+from fairway.workspace import checkpoint_measured
+
+VERIFIER_HEADER, SERVICE_HEADER, LABEL_HEADER = REQUIRED_HEADERS = ("Verifikator", "Layanan", "Kategori SPK")
+DROPPED = "DROPPED"
+
+
+class MissingColumnError(ValueError):
+    """A report lacks a column that relabelling needs."""
+
+
+def require_headers(headers: Sequence[str]) -> None:
+    """Refuse a report that cannot be relabelled."""
+    for header in REQUIRED_HEADERS:
+        if header not in headers:
+            raise MissingColumnError(f"The report has no column {header!r}")
+
+
+def relabelled(report: DataFrame, verifiers: DataFrame) -> DataFrame:
+    """The pilotage rows of a ``report`` whose columns are named by its headers, with new labels.
+
+    Other columns stay where they are. Missing markers become null, and all other text is unchanged.
+    """
+    headers = report.columns
+    require_headers(headers)
+    names = [f"column_{at}" for at in range(len(headers))]
+    verifier, service, old_label = (names[headers.index(header)] for header in REQUIRED_HEADERS)
+    pilotage = report.toDF(*names).where(F.col(service) == PILOTAGE)
+    cleaned = pilotage.select(*(null_if_missing(F.col(name)).alias(name) for name in names))
+    return with_label(cleaned, verifiers, verifier, into=old_label).toDF(*headers)
+
+
+def label_changes(rows: DataFrame, verifiers: DataFrame) -> DataFrame:
+    """How many archive rows a relabel would move from each old label to each new one, or drop."""
+    new_label = F.when(F.col("layanan") == PILOTAGE, F.col("new_label")).otherwise(DROPPED)
+    changes, totals = checkpoint_measured(
+        with_label(rows, verifiers, into="new_label")
+        .groupBy(or_blank(F.col("kategori_spk")).alias("old_label"), new_label.alias("new_label"))
+        .agg(F.count("*").alias("n_rows")),
+        rows_before=F.sum("n_rows"),
+        rows_after=F.sum(F.when(F.col("new_label") != DROPPED, F.col("n_rows")).otherwise(0)),
+    )
+    per_label = changes.groupBy("new_label").agg(F.sum("n_rows").alias("n_new_label"))
+    return skew_join(changes, per_label, ["new_label"]).select(
+        "old_label",
+        "new_label",
+        "n_rows",
+        "n_new_label",
+        *(F.lit(total).cast("long").alias(name) for name, total in totals.items()),
+    )
+
+
+def verifiers_under_both_lists(rows: DataFrame, verifier_lists: DataFrame) -> DataFrame:
+    """Every pilotage verifier and list entry, its label under each list, and the rows and calls it has."""
+    seen = (
+        rows.where(F.col("layanan") == PILOTAGE)
+        .groupBy(or_blank(F.col("verifikator")).alias("verifier"))
+        .agg(F.count("*").alias("n_rows"), F.count_distinct(null_if_blank(F.col("no_pkk"))).alias("n_calls"))
+    )
+    listed = (
+        verifier_lists.where(F.col("list_name").isin(EXTRACT_LIST, RELABEL_LIST))
+        .groupBy("verifier")
+        .agg(F.collect_set("list_name").alias("lists"))
+    )
+    extract_label, relabel_label = (label(F.array_contains("lists", name)) for name in (EXTRACT_LIST, RELABEL_LIST))
+    return seen.join(listed, "verifier", "full").select(
+        "verifier",
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.coalesce("n_calls", F.lit(0)).alias("n_calls"),
+        extract_label.alias("extract_label"),
+        relabel_label.alias("relabel_label"),
+        (extract_label != relabel_label).alias("disagrees"),
+    )
+
+
+def near_misses(rows: DataFrame, verifiers: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Unlisted pilotage verifiers within ``max_distance`` edits of a listed one, case and punctuation aside.
+
+    A spelling is compared only with the entries whose length is within reach, and each comparison gives up as soon as
+    it exceeds the distance.
+    """
+    spellings = rows.where(F.col("layanan") == PILOTAGE).groupBy("verifikator").agg(F.count("*").alias("n_rows"))
+    unlisted = (
+        spellings.join(verifiers, F.col("verifikator") == F.col("verifier"), "left_anti")
+        .withColumn("plain", letters_and_digits(F.col("verifikator")))
+        .withColumn("length", F.length("plain"))
+        .where(F.col("length") > 0)
+    )
+    entries = verifiers.withColumn("entry", letters_and_digits(F.col("verifier"))).withColumn(
+        "length", F.explode(F.sequence(F.length("entry") - max_distance, F.length("entry") + max_distance))
+    )
+    return (
+        skew_join(unlisted, entries, ["length"])
+        .withColumn("distance", F.levenshtein("plain", "entry", max_distance))
+        .where(F.col("distance") >= 0)
+        .groupBy("verifikator", "n_rows")
+        .agg(F.min(F.struct("distance", "verifier")).alias("nearest"))
+        .select("verifikator", F.col("nearest.verifier").alias("suggested"), "nearest.distance", "n_rows")
+    )

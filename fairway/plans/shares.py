@@ -1,0 +1,124 @@
+"""The listed operator's share of the pilotage market."""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from fairway.functions.text import ascii_upper
+from fairway.operators.joins import skew_join
+from fairway.plans.orders import is_listed, order_counts, order_share, tonnage
+from fairway.vocabulary import LISTED
+from fairway.workspace import checkpoint_measured
+
+# The least gross tonnage of each size class.
+SIZE_CLASSES = {"very_large": 10_000, "large": 3_000, "medium": 500, "small": 1}
+
+
+def size_class() -> Column:
+    """An order's size class; ``unknown`` without a tonnage."""
+    return F.coalesce(*(F.when(F.col("gt") >= least, name) for name, least in SIZE_CLASSES.items()), F.lit("unknown"))
+
+
+def by_port_and_month(orders: DataFrame, ports: DataFrame) -> DataFrame:
+    """The share of orders and of tonnage in every port and month that has orders."""
+    months = (
+        orders.groupBy("port_code", "order_month")
+        .agg(*order_counts(), tonnage().alias("gt_total"), tonnage(is_listed()).alias("gt_pelindo"))
+        .dropna(subset=["port_code", "order_month"])
+    )
+    return months.join(ports, "port_code", "left").select(
+        "port_code",
+        "order_month",
+        "port_name",
+        "n_orders",
+        "n_pelindo",
+        "gt_total",
+        "gt_pelindo",
+        order_share(),
+        F.try_divide("gt_pelindo", "gt_total").alias("gt_share"),
+    )
+
+
+def cube(orders: DataFrame, ports: DataFrame) -> DataFrame:
+    """Orders, distinct ships and share for every combination of sea area, kind and year, and for all their totals.
+
+    ``rolled_up`` adds 4 where the sea area is totalled over, 2 for the kind and 1 for the year.
+    """
+    dimensions = ("sea_area", "kind", "order_year")
+    located = skew_join(orders, ports, ["port_code"], "left").withColumn("order_year", F.year("order_month"))
+    # The cube copies each row eight times, so it gets one row per ship and cell instead of one per order.
+    per_ship = located.groupBy(*dimensions, "ship").agg(*order_counts(), tonnage().alias("gt_total"))
+    cells = per_ship.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.count_distinct("ship").alias("n_ships"),
+        *(F.sum(name).alias(name) for name in ("n_orders", "n_pelindo", "gt_total")),
+    )
+    return cells.select("rolled_up", *dimensions, "n_orders", "n_pelindo", "n_ships", "gt_total", order_share())
+
+
+def monthly_series(orders: DataFrame) -> DataFrame:
+    """``n_orders`` and ``n_pelindo`` of each port in every month from its first order to its last."""
+    counts = orders.dropna(subset=["port_code", "order_month"]).groupBy("port_code", "order_month").agg(*order_counts())
+    month = F.col("order_month")
+    next_active = F.lead(month).over(Window.partitionBy("port_code").orderBy(month))
+    until = F.coalesce(F.add_months(next_active, -1), month)
+    spread = counts.withColumn("until", until).select(
+        "port_code",
+        "n_orders",
+        "n_pelindo",
+        F.posexplode(F.sequence(month, "until", F.expr("INTERVAL 1 MONTH"))).alias("later", "order_month"),
+    )
+    own = F.col("later") == 0
+    return spread.select(
+        "port_code", month, *(F.when(own, F.col(name)).otherwise(0).alias(name) for name in ("n_orders", "n_pelindo"))
+    )
+
+
+def trend(orders: DataFrame) -> DataFrame:
+    """Each port's share by month, over the rolling quarter, for the year to date and in the same month a year ago.
+
+    The windows run over one row per calendar month, however many orders a port has.
+    """
+    months = Window.partitionBy("port_code").orderBy("order_month")
+    year_to_date = Window.partitionBy("port_code", F.year("order_month")).orderBy("order_month")
+
+    def share_over(period: WindowSpec) -> Column:
+        return F.try_divide(F.sum("n_pelindo").over(period), F.sum("n_orders").over(period))
+
+    return monthly_series(orders).select(
+        "port_code",
+        "order_month",
+        "n_orders",
+        F.sum("n_orders").over(year_to_date).alias("ytd_orders"),
+        F.try_divide("n_pelindo", "n_orders").alias("month_share"),
+        share_over(months.rowsBetween(-2, 0)).alias("rolling_share"),
+        share_over(year_to_date).alias("ytd_share"),
+        share_over(months.rowsBetween(-12, -12)).alias("year_ago_share"),
+    )
+
+
+def by_size_and_route(orders: DataFrame) -> DataFrame:
+    """The share in each size class and route type, and how much of the market that segment is."""
+    route = F.coalesce(ascii_upper(F.col("route_type")), F.lit("UNKNOWN"))
+    segments, market = checkpoint_measured(
+        orders.groupBy(size_class().alias("size_class"), route.alias("route")).agg(*order_counts()),
+        n_orders=F.sum("n_orders"),
+    )
+    return segments.select("*", order_share(), (F.col("n_orders") / F.lit(market["n_orders"])).alias("segment_weight"))
+
+
+def concentration(orders: DataFrame) -> DataFrame:
+    """The Herfindahl index and the leading operator of each port and year. All listed spellings are one operator."""
+    operator = F.when(is_listed(), LISTED).otherwise(F.col("verifier"))
+    per_operator = (
+        orders.dropna(subset=["port_code", "order_month", "verifier"])
+        .groupBy("port_code", F.year("order_month").alias("order_year"), operator.alias("operator"))
+        .agg(F.count("*").alias("n_own"))
+    )
+    n_own, n_orders = F.col("n_own"), F.sum("n_own")
+    return per_operator.groupBy("port_code", "order_year").agg(
+        n_orders.alias("n_orders"),
+        F.count("*").alias("n_operators"),
+        (F.sum(n_own**2) / n_orders**2).alias("hhi"),
+        F.min_by("operator", F.struct(-n_own, "operator")).alias("leader"),
+        (F.max(n_own) / n_orders).alias("leader_share"),
+    )

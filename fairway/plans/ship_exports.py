@@ -1,0 +1,124 @@
+"""Raw exports whose ship facts are still packed into one loosely written cell."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions.arrays import entry, last_value
+from fairway.functions.text import clean_captain, clean_key, composite_part, null_if_blank, strip, whole_number
+from fairway.operators.joins import as_of_join
+from fairway.operators.projection import with_columns_once
+from fairway.operators.widen import distinct_headers, key_columns
+from fairway.sources.csv_io import named
+from fairway.sources.loose_cells import read_loose_cell
+from fairway.vocabulary import COMPANY_KEY, IDENTIFIERS_KEY, TONNAGES_KEY
+from fairway.workspace import checkpoint
+
+LEAF_TYPES = ("string", "number", "boolean", "list", "null")
+
+
+def unpack(exports: DataFrame, cell: str = "ship_info") -> DataFrame:
+    """``exports`` with the column ``cell`` replaced by ``_cell``, the struct that says how it reads."""
+    return with_columns_once(exports, _cell=read_loose_cell(named(cell))).drop(cell)
+
+
+def readings(unpacked: DataFrame) -> DataFrame:
+    """Which reading each export's cell needed, how many keys it has and which company it names."""
+    company = last_value(_string_leaves(), COMPANY_KEY).alias("nama_perusahaan")
+    return unpacked.select("export_id", "_cell.parsed_as", "_cell.is_object", "_cell.n_keys", company)
+
+
+def filled_cells(unpacked: DataFrame) -> DataFrame:
+    """The values that widening adds, in long form."""
+    leaves = unpacked.select("export_id", F.inline("_cell.leaves").alias("column_name", "type", "cell_value"))
+    return leaves.where(F.col("cell_value").isNotNull()).drop("type")
+
+
+def hidden_columns(unpacked: DataFrame) -> DataFrame:
+    """Every leaf name in the cells, with how many exports have it, by type, and the first that does."""
+    leaves = unpacked.select("export_id", F.inline("_cell.leaves"))
+    return leaves.groupBy(F.col("key").alias("column_name")).agg(
+        F.count("*").alias("n_exports"),
+        *(F.count_if(F.col("type") == name).alias(f"n_{name}") for name in LEAF_TYPES),
+        F.min("export_id").alias("first_export_id"),
+    )
+
+
+def widen(unpacked: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The exports' own columns followed by one per leaf name, commonest first, and the headers for all of them.
+
+    The headers come separately because Spark cannot tell columns apart whose names differ only in case. A leaf named
+    like an own column gets a number. ``unpacked`` is read twice, so it should be checkpointed.
+    """
+    own = [name for name in unpacked.columns if name != "_cell"]
+    keys = unpacked.select(F.explode("_cell.leaves.key").alias("key")).groupBy("key").agg((-F.count("*")).alias("rarity"))
+    cells = F.map_from_arrays("_cell.leaves.key", "_cell.leaves.value")
+    headers, columns = key_columns(keys, "key", ["rarity", "key"], F.col("_cells"))
+    wide = with_columns_once(unpacked, _cells=cells).select(*map(named, own), *columns)
+    return wide, distinct_headers([*own, *headers])
+
+
+def tidy(exports: DataFrame, *keep: str) -> DataFrame:
+    """``export_id``, the columns ``keep`` and each export's cleaned particulars. Placeholders become null."""
+    facts = F.transform(_string_leaves(), lambda leaf: entry(clean_key(leaf["key"]), leaf["value"]))
+    picked = with_columns_once(
+        with_columns_once(unpack(exports), facts=facts),
+        company=last_value(F.col("facts"), COMPANY_KEY),
+        identifiers=last_value(F.col("facts"), IDENTIFIERS_KEY),
+        tonnages=last_value(F.col("facts"), TONNAGES_KEY),
+    )
+    identifiers, tonnages = F.col("identifiers"), F.col("tonnages")
+    return picked.select(
+        "export_id",
+        *keep,
+        _unless_placeholder(strip(F.col("company"))).alias("company"),
+        _unless_placeholder(composite_part(identifiers, 0)).alias("flag"),
+        _unless_placeholder(composite_part(identifiers, 1)).alias("call_sign"),
+        _unless_placeholder(composite_part(identifiers, 2)).alias("imo"),
+        whole_number(_unless_placeholder(composite_part(tonnages, 0))).alias("gt"),
+        whole_number(_unless_placeholder(composite_part(tonnages, 1))).alias("dwt"),
+        clean_captain(F.col("nakhoda")).alias("captain"),
+    )
+
+
+def register(exports: DataFrame) -> DataFrame:
+    """One row per IMO number with the latest known value of each particular; a newer blank erases nothing."""
+    known = tidy(exports, "scraped_at", "nama_kapal").where(F.col("imo").isNotNull())
+    known = known.withColumns({"ship": null_if_blank(F.col("nama_kapal")), "captain": null_if_blank(F.col("captain"))})
+    age = F.struct("scraped_at", "export_id")
+    return known.groupBy("imo").agg(
+        *(
+            F.max_by(name, F.when(F.col(name).isNotNull(), age)).alias(name)
+            for name in ("ship", "company", "flag", "call_sign", "gt", "dwt", "captain")
+        ),
+        F.count("*").alias("n_exports"),
+        F.count_distinct("ship").alias("n_names"),
+        F.min("scraped_at").alias("first_seen"),
+        F.max("scraped_at").alias("last_seen"),
+    )
+
+
+def particulars_on_arrival(orders: DataFrame, exports: DataFrame) -> DataFrame:
+    """Each order with the last export of its ship, among those with a tonnage, that was scraped by its arrival."""
+    known = tidy(exports, "scraped_at", "nama_kapal").where(F.col("gt").isNotNull())
+    # Slicing samples its input before it shuffles it; without this checkpoint every cell would be parsed twice.
+    known = checkpoint(known.select(F.col("nama_kapal").alias("ship"), "scraped_at", "export_id", "flag", "imo", "dwt", "gt"))
+    matched = as_of_join(
+        orders.select("no_pkk", "ship", "eta", "gt"),
+        known,
+        ["ship"],
+        left_time="eta",
+        right_time="scraped_at",
+        right_id="export_id",
+    )
+    return matched.select(
+        "no_pkk", "match.export_id", "match.flag", "match.imo", "match.dwt", F.coalesce("gt", "match.gt").alias("gt")
+    )
+
+
+def _string_leaves() -> Column:
+    return F.filter("_cell.leaves", lambda leaf: leaf["type"] == "string")
+
+
+def _unless_placeholder(text: Column) -> Column:
+    """Null for a text such as ``-`` or ``0000000``, which has no letter and no digit but zero."""
+    return F.when(text.rlike("[A-Za-z1-9]"), text)

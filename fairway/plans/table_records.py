@@ -1,0 +1,65 @@
+"""The first table of arbitrary portal pages as records with inferred field names."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions.arrays import bind, entry, merge_repeated_keys
+from fairway.functions.outline import cell_texts, spanned, table_rows, text_of
+from fairway.operators.projection import with_columns_once
+from fairway.operators.sequences import Sequences, position
+from fairway.sources.pages import outline_pages
+
+FIRST_SEEN = ("first_page_id", "first_record", "first_place")
+
+
+def records(pages: DataFrame) -> DataFrame:
+    """``table_page_id``, ``record_index`` and ``fields``, an ordered list of keys and values, for every record.
+
+    A first row with a header cell names the fields; any other field is called ``col_`` and its position. A record is a
+    row with data cells, and only those count in it. Of two fields with one name, the last value is kept.
+    """
+
+    def data_texts(row: Column) -> Column:
+        return F.transform(F.filter(spanned("cells", row), lambda cell: ~cell["is_header"]), lambda cell: text_of(cell))
+
+    def field(value: Column, at: Column) -> Column:
+        return entry(F.coalesce(F.get("header", at), F.concat(F.lit("col_"), at.cast("string"))), value)
+
+    header = bind(
+        F.get(table_rows(0), 0),
+        lambda row: F.when(F.array_contains(spanned("cells", row)["is_header"], True), cell_texts(row)),
+    )
+    body = F.filter(table_rows(0), lambda _, at: (at > 0) | F.col("header").isNull())
+    filled = F.filter(F.transform(body, data_texts), lambda values: F.size(values) > 0)
+    return (
+        with_columns_once(outline_pages(pages, ["table_page_id"]), header=header)
+        .select("table_page_id", "header", F.posexplode(filled).alias("record_index", "values"))
+        .select("table_page_id", "record_index", merge_repeated_keys(F.transform("values", field)).alias("fields"))
+    )
+
+
+def record_cells(table_records: DataFrame) -> DataFrame:
+    """The records in long form, one row per field."""
+    return table_records.select("table_page_id", "record_index", F.inline("fields").alias("field_name", "field_value"))
+
+
+def field_names(table_records: DataFrame) -> DataFrame:
+    """Each distinct ``field_name``, where it is first seen, and the numbers of records and pages that have it."""
+    uses = table_records.select("table_page_id", "record_index", F.posexplode("fields.key").alias("place", "field_name"))
+    per_page = uses.groupBy("field_name", "table_page_id", "place").agg(
+        F.min("record_index").alias("record_index"), F.count("*").alias("n_records")
+    )
+    first = F.min(F.struct("table_page_id", "record_index", "place"))
+    names = per_page.groupBy("field_name").agg(
+        first.alias("first"), F.sum("n_records").alias("n_records"), F.count_distinct("table_page_id").alias("n_pages")
+    )
+    return names.select("field_name", "first.*", "n_records", "n_pages").toDF(
+        "field_name", *FIRST_SEEN, "n_records", "n_pages"
+    )
+
+
+def combined_header(table_records: DataFrame) -> DataFrame:
+    """:func:`field_names` numbered from 0, as ``column_index``, in the order in which they are first seen."""
+    numbered = Sequences.of(field_names(table_records), [], FIRST_SEEN).measure(number=position()).rows()
+    column_index = (F.col("number") - 1).cast("int").alias("column_index")
+    return numbered.select("field_name", column_index, "first_page_id", "n_records", "n_pages")

@@ -1,0 +1,67 @@
+"""From the options of an extraction run to the batches it covers."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fairway.functions.text import or_blank
+from fairway.functions.times import utc_date
+from fairway.vocabulary import BATCH_KEYS
+
+ALL_PORTS = "all"
+DEFAULT_YEAR = 2025
+WHOLE_YEAR = tuple(range(1, 13))
+# Domestic and foreign calls.
+BOTH_KINDS = ("dn", "ln")
+
+
+def single_run(
+    spark: SparkSession, ports: Sequence[str], year: int | None, months: Sequence[int], kinds: Sequence[str]
+) -> DataFrame:
+    """A run that starts now with these options, as one row shaped like ``crawl_runs``."""
+    return spark.range(0, 1, numPartitions=1).select(
+        F.col("id").alias("run_id"),
+        F.current_timestamp().alias("started_at"),
+        F.lit(list(ports)).cast("array<string>").alias("port_codes"),
+        F.lit(year).cast("int").alias("call_year"),
+        F.lit(list(months)).cast("array<int>").alias("call_months"),
+        F.lit(list(kinds)).cast("array<string>").alias("kinds"),
+        F.lit(None).cast("string").alias("lookup_pkk"),
+    )
+
+
+def lookups(runs: DataFrame) -> DataFrame:
+    """``run_id`` and ``nomor_pkk`` of the runs that ask for one call instead of batches."""
+    return runs.where(F.col("lookup_pkk") != "").select("run_id", F.col("lookup_pkk").alias("nomor_pkk"))
+
+
+def batches(runs: DataFrame, ports: DataFrame) -> DataFrame:
+    """One row per run and combination of its ports, months and kinds, with the ``listing_path`` to request.
+
+    Options left out mean all known ports, the default year, January through the month in which the run started, and
+    both kinds. Options given are taken as they are: unknown values stay, and a repeated value repeats its batches.
+    """
+    # The ports are a short, fixed lookup table; one array of their codes stands in for the word "all".
+    known_ports = ports.agg(F.collect_list("port_code")).scalar()
+    asked_ports = _given_or("port_codes", F.array(F.lit(ALL_PORTS)))
+    months_so_far = F.sequence(F.lit(1), F.month(utc_date(F.col("started_at"))))
+    return (
+        runs.where(or_blank(F.col("lookup_pkk")) == "")
+        .withColumn("port_codes", F.when(F.array_contains(asked_ports, ALL_PORTS), known_ports).otherwise(asked_ports))
+        .withColumn("port_code", F.explode("port_codes"))
+        .withColumn("call_year", F.coalesce("call_year", F.lit(DEFAULT_YEAR)))
+        .withColumn("call_month", F.explode(_given_or("call_months", months_so_far)))
+        .withColumn("kind", F.explode(_given_or("kinds", F.lit(list(BOTH_KINDS)))))
+        .select("run_id", *BATCH_KEYS, listing_path().alias("listing_path"))
+    )
+
+
+def listing_path() -> Column:
+    """The end of the address at which the portal lists a batch, such as ``QXAAA/dn/2025/03``."""
+    return F.format_string("%s/%s/%d/%02d", *BATCH_KEYS)
+
+
+def _given_or(option: str, default: Column) -> Column:
+    given = F.array_compact(option)
+    return F.when(F.size(given) > 0, given).otherwise(default)

@@ -1,0 +1,115 @@
+"""CSV as spreadsheets expect it: UTF-8, a header in every file, doubled quotes, and every value kept as text."""
+
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from fairway.functions.csv_text import BYTE_ORDER_MARK, split_fields, split_records
+from fairway.sources.files import Location
+
+log = logging.getLogger(__name__)
+
+# A file with quoted line breaks cannot be split among tasks when it is read, so no part may grow without bound.
+RECORDS_PER_FILE = 1_000_000
+
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_FULL_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_MISFIT = "_misfit_record"
+
+
+def named(header: str) -> Column:
+    """The column with this header, whatever dots or backticks are in it."""
+    return F.col("`" + header.replace("`", "``") + "`")
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file, or a folder of files with one header, as text columns named by that header; blanks are null.
+
+    Short records are padded. A record longer than the header, or a file with another header, fails the job that
+    reads it, since values would be lost or land in the wrong column.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT)
+    headers = reader.csv(path).columns
+    records = reader.schema(_text_schema([*headers, _MISFIT])).csv(path)
+    too_long = F.size(split_fields(F.get(split_records(F.col(_MISFIT)), 0))) > len(headers)
+    complaint = F.concat(F.lit("CSV record is longer than its header: "), F.col(_MISFIT))
+    first = F.when(too_long, F.raise_error(complaint)).otherwise(named(headers[0])).alias(headers[0])
+    return records.select(first, *map(named, headers[1:]))
+
+
+def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """What :func:`write_csv` wrote, by position, as the text ``columns``; no rows if it wrote no file."""
+    if not Location(spark, path).exists():
+        return spark.createDataFrame([], _text_schema(columns))
+    return spark.read.schema(_text_schema(columns)).csv(path, **_DIALECT, multiLine=True)
+
+
+def write_csv(
+    frame: DataFrame,
+    path: str,
+    headers: Sequence[str] | None = None,
+    *,
+    byte_order_mark: bool = False,
+    folder_per: str | None = None,
+    replace: bool = False,
+) -> int:
+    """Publish ``frame`` as CSV and return the number of rows; see :func:`publish`.
+
+    ``headers`` names the columns in the files. ``folder_per`` is a further column that is not written: each of its
+    values gets a folder of its own. Null and ``''`` are both written blank.
+    """
+    folders = [folder_per] if folder_per else []
+    if folder_per:
+        frame = frame.select(*(named(name) for name in frame.columns if name != folder_per), folder_per)
+    first, *others = headers or [name for name in frame.columns if name != folder_per]
+    # Spark has no encoding with a byte-order mark, but it starts every file with the first header.
+    renamed = frame.toDF(BYTE_ORDER_MARK + first if byte_order_mark else first, *others, *folders)
+
+    def write(rows: DataFrame, draft: str) -> None:
+        writer = rows.write.partitionBy(*folders).option("maxRecordsPerFile", RECORDS_PER_FILE)
+        writer.csv(draft, **_DIALECT, emptyValue="", timestampFormat=_FULL_TIMESTAMP)
+
+    return publish(renamed, path, write, replace)
+
+
+def publish(frame: DataFrame, path: str, write: Callable[[DataFrame, str], None], replace: bool = False) -> int:
+    """Write ``frame`` beside ``path``, move it there once it is complete, and return the number of rows.
+
+    A new path stays absent if there are no rows. With ``replace``, what ``path`` held is kept beside it under a hidden
+    name, and only after the new files are complete, so ``frame`` may be reading it and a failure leaves it intact.
+    """
+    target = Location(frame.sparkSession, path)
+    exists = target.exists()
+    if exists and not replace:
+        raise FileExistsError(f"{target.path} exists already")
+    written = Observation()
+    with target.draft() as draft:
+        write(frame.observe(written, F.count("*").alias("rows")), draft.path)
+        n_rows = written.get["rows"]
+        if exists:
+            _swap(draft, target)
+        elif n_rows:
+            draft.move_to(target)
+    if exists or n_rows:
+        log.info("Saved %d rows to %s", n_rows, target.path)
+    else:
+        log.info("No rows to save to %s", target.path)
+    return n_rows
+
+
+def _swap(draft: Location, target: Location) -> None:
+    previous = target.hidden_sibling("previous")
+    target.move_to(previous)
+    try:
+        draft.move_to(target)
+    except BaseException:
+        previous.move_to(target)
+        raise
+    log.info("The previous version is kept at %s", previous.path)
+
+
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

@@ -1,0 +1,69 @@
+"""Paths on whatever file system the session uses: local disk, HDFS or an object store."""
+
+import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._system.makeQualified(self._path).toString()
+        self.name = self.path.rpartition("/")[2]
+
+    def child(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def hidden_sibling(self, purpose: str) -> "Location":
+        """An unused path beside this one. Spark passes over it when it lists the folder they share."""
+        return Location(self.spark, f"{self.path.removesuffix(self.name)}_{purpose}-{uuid.uuid4().hex}-{self.name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """What this folder holds, sorted; nothing if it does not exist."""
+        statuses = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(status.getPath().getName() for status in statuses)
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def touch(self) -> None:
+        """Create an empty file; fail if there is one already."""
+        self._system.create(self._path, False).close()
+
+    def move_to(self, target: "Location") -> None:
+        """Rename; never replaces anything."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
+    @contextmanager
+    def draft(self) -> Iterator["Location"]:
+        """A new hidden path beside this one to write to. What is still there at the end is discarded."""
+        draft = self.hidden_sibling("draft")
+        try:
+            yield draft
+        finally:
+            draft._system.delete(draft._path, True)
+
+
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Store ``frame`` as a new Parquet table and return the stored table."""
+    frame.write.parquet(path)
+    log.info("Wrote table %s", path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,0 +1,47 @@
+"""Landed JSON listings as the call numbers they name."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions.text import null_if_blank
+from fairway.operators.projection import with_columns_once
+from fairway.vocabulary import BATCH_KEYS
+
+
+def parse_listings(fetches: DataFrame) -> DataFrame:
+    """``fetches`` with ``usable`` and ``items``.
+
+    A response is usable if it has status 200 and its whole payload is a JSON object. ``items`` has one element per
+    element of the payload's ``data`` array: its call number, or null if it has none. It is empty in all other cases.
+    """
+    # JSON lets a member repeat, and the last one counts; Spark rejects such a text unless told otherwise.
+    fetches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    # Spark stops reading after the first JSON value and would accept trailing text. So the payload is read as the
+    # first element of an array whose second is the payload's hash: only a payload that is one value leaves it there.
+    payload = F.when((F.col("http_status") == 200) & F.col("payload").rlike(r"\A\s*\{"), F.col("payload"))
+    seal = F.xxhash64("payload")
+    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    usable = F.try_variant_get("sealed", "$[1]", "bigint").eqNullSafe(seal)
+    data = F.when(F.col("usable"), F.try_variant_get("sealed", "$[0].data", "array<struct<nomor_pkk: variant>>"))
+    items = F.coalesce(F.transform(data["nomor_pkk"], _non_empty_string), F.array())
+    parsed = with_columns_once(fetches, sealed=sealed).withColumn("usable", usable)
+    return with_columns_once(parsed, items=items).drop("sealed")
+
+
+def listing_entries(responses: DataFrame, keep: Sequence[str] = BATCH_KEYS) -> DataFrame:
+    """One row per call number in parsed ``responses``: ``listing_id``, ``item_index``, ``keep`` and ``nomor_pkk``."""
+    entries = responses.select("listing_id", *keep, F.posexplode("items").alias("item_index", "nomor_pkk"))
+    return entries.where(F.col("nomor_pkk").isNotNull()).select("listing_id", "item_index", *keep, "nomor_pkk")
+
+
+def listed_calls(fetches: DataFrame, keep: Sequence[str] = BATCH_KEYS) -> DataFrame:
+    """Every call number of every usable response. Nothing is trimmed, case-folded or deduplicated."""
+    return listing_entries(parse_listings(fetches.where(F.col("http_status") == 200)), keep)
+
+
+def _non_empty_string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", null_if_blank(value.cast("string")))

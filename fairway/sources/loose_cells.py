@@ -1,0 +1,116 @@
+"""Cells that hold an object written loosely: as JSON, as JSON with the wrong quotes, or as a Python literal.
+
+Spark's JSON readers know no Python literals, and they neither keep numbers as written nor members in order. So one
+small helper turns a cell into its leaves, and Spark does everything after that.
+"""
+
+import ast
+import json
+import warnings
+from collections.abc import Iterator
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+_LEAF = pa.struct({"key": pa.string(), "type": pa.string(), "value": pa.string()})
+_READING = pa.struct(
+    {"parsed_as": pa.string(), "is_object": pa.bool_(), "n_keys": pa.int32(), "leaves": pa.list_(_LEAF)}
+)
+
+
+def read_loose_cell(cell: Column) -> Column:
+    """A struct that says how ``cell`` reads. Its text is never run as code, and no text makes this fail.
+
+    ``parsed_as`` is ``missing``, ``json``, ``requoted``, ``literal`` or ``unreadable``. If the value ``is_object``,
+    ``n_keys`` counts its members and ``leaves`` lists those that are not objects themselves, nested ones under
+    dot-joined keys, each with its ``type`` and its ``value`` as text. Any other cell has no keys and no leaves.
+    """
+
+    @F.arrow_udf(from_arrow_type(_READING))
+    def read(cells: pa.Array) -> pa.Array:
+        with warnings.catch_warnings(action="ignore"):
+            return pa.array([_read((text or b"").decode(errors="replace")) for text in cells.to_pylist()], _READING)
+
+    return read(cell.cast("binary"))
+
+
+class _Number(str):
+    """A number, kept as it was written."""
+
+
+def _reject(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _from_json(text: str) -> Any:
+    return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_reject)
+
+
+def _from_requoted(text: str) -> Any:
+    return _from_json(text.replace("''", '"').replace("'", '"'))
+
+
+def _from_literal(text: str) -> Any:
+    lines = text.encode().splitlines()
+
+    def value_of(node: ast.expr) -> Any:
+        if isinstance(node, ast.Dict):
+            return {str(ast.literal_eval(key)): value_of(value) for key, value in zip(node.keys, node.values)}
+        if isinstance(node, ast.List | ast.Tuple | ast.Set):
+            return [value_of(element) for element in node.elts]
+        value = ast.literal_eval(node)
+        if value is None or isinstance(value, str | bool):
+            return value
+        written = lines[node.lineno - 1][node.col_offset : node.end_col_offset].decode()
+        return _Number(written) if isinstance(value, int | float) else written
+
+    return value_of(ast.parse(text, mode="eval").body)
+
+
+_READERS = {"json": _from_json, "requoted": _from_requoted, "literal": _from_literal}
+_TYPE_NAMES = {str: "string", _Number: "number", bool: "boolean", list: "list", type(None): "null"}
+
+
+def _read(cell: str) -> tuple[str, bool, int, list[tuple]]:
+    text = cell.strip()
+    if not text:
+        return "missing", False, 0, []
+    for parsed_as, reader in _READERS.items():
+        try:
+            value = reader(text)
+            if not isinstance(value, dict):
+                return parsed_as, False, 0, []
+            return parsed_as, True, len(value), [_leaf(*leaf) for leaf in dict(_flatten(value)).items()]
+        except (ValueError, SyntaxError, TypeError, OverflowError, RecursionError, MemoryError):
+            continue
+    return "unreadable", False, 0, []
+
+
+def _flatten(members: dict, prefix: str = "") -> Iterator[tuple[str, Any]]:
+    """An object's leaves. Nested ones come last, so that they win over a dotted key of the same name."""
+    for key, value in sorted(members.items(), key=lambda member: isinstance(member[1], dict)):
+        if isinstance(value, dict):
+            yield from _flatten(value, f"{prefix}{key}.")
+        else:
+            yield _storable(prefix + key), value
+
+
+def _leaf(key: str, value: Any) -> tuple[str, str, str | None]:
+    text = None if value is None else _storable(value if isinstance(value, str) else _compact_json(value))
+    return key, _TYPE_NAMES[type(value)], text
+
+
+def _compact_json(value: Any) -> str:
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact_json, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact_json(key)}:{_compact_json(item)}" for key, item in value.items()) + "}"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+
+
+def _storable(text: str) -> str:
+    """``text`` without the lone surrogates that an escape can spell but UTF-8 cannot hold."""
+    return text if text.isascii() else text.encode(errors="replace").decode()

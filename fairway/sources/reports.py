@@ -1,0 +1,70 @@
+"""The two stored forms of the pilotage report: built up port by port, and merged call by call."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fairway.sources.stored import KeyedTable, Steps
+from fairway.vocabulary import REPORT_COLUMNS
+
+_REPORT = ", ".join(f"{name} string" for name in REPORT_COLUMNS)
+_LINEAGE = "listing_id bigint, item_index int, port_code string, kind string, call_year int, call_month int"
+
+
+class PortReport:
+    """Report rows with their lineage, in one folder per port.
+
+    Some ports' rows and the record that these ports are finished take effect in one step. Whatever an interrupted
+    step wrote is never read; the step that does those ports again takes its place.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._steps = spark, Steps(spark, path)
+
+    def finished_ports(self) -> DataFrame:
+        """The ``port_code`` of every finished port, whether or not it has rows."""
+        return self._read("ports", "port_code string")
+
+    def read(self) -> DataFrame:
+        """The rows of the finished ports."""
+        return self._read("rows", f"{_LINEAGE}, {_REPORT}")
+
+    def add(self, ports: DataFrame, rows: DataFrame) -> None:
+        """Store ``rows`` as all that ``ports`` have."""
+        with self._steps.write(self._steps.next_number(), "ports") as folder:
+            by_port = rows.select(*self.read().columns, F.col("port_code").alias("port")).hint("rebalance", "port")
+            by_port.write.partitionBy("port").parquet(f"{folder}/rows")
+            ports.select("port_code").write.parquet(f"{folder}/ports")
+
+    def _read(self, part: str, schema: str) -> DataFrame:
+        folders = (f"{step.path}/{part}" for step in self._steps.finished())
+        return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
+class MergedReport:
+    """One report row per call, ``as_of`` the time when it was exported or fetched."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{_REPORT}, as_of timestamp, merge_action string, merge_number int"
+        self._table = KeyedTable(spark, path, ["no_pkk"], schema)
+
+    def exists(self) -> bool:
+        """Whether any merge has finished."""
+        return bool(self._table.steps.finished())
+
+    def merge(self, changes: DataFrame) -> None:
+        """Take over those ``changes``, one per call, that are new or strictly newer. Only they are written.
+
+        A merge that fails changes nothing, and neither does merging the same changes again.
+        """
+        number, stored_as_of = self._table.steps.next_number(), F.col("stored_as_of")
+        stored = self._table.read().select("no_pkk", F.col("as_of").alias("stored_as_of"))
+        action = F.when(stored_as_of.isNull(), "inserted").when(F.col("as_of") > stored_as_of, "updated")
+        compared = changes.join(stored, "no_pkk", "left")
+        decided = compared.withColumns({"merge_action": action, "merge_number": F.lit(number)})
+        self._table.change(number, decided.where(F.col("merge_action").isNotNull()))
+
+    def read(self) -> DataFrame:
+        """The report, with what the last merge did to each call: ``inserted``, ``updated`` or ``kept``."""
+        in_last_merge = F.col("merge_number") == self._table.steps.next_number() - 1
+        action = F.when(in_last_merge, F.col("merge_action")).otherwise("kept")
+        return self._table.read().withColumn("merge_action", action).drop("merge_number")

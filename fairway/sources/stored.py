@@ -1,0 +1,99 @@
+"""Parquet tables that grow in steps, each of which takes effect completely or not at all.
+
+A step writes to a folder of its own and then creates an empty marker file. Readers follow the markers, so what a
+failed step left behind is never read, nothing is overwritten, and no atomic rename is needed. A table has one writer.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fairway.operators.joins import skew_join
+from fairway.operators.latest import latest_per_key
+from fairway.sources.files import Location
+
+# After this many steps of changes the next one stores the whole table, which bounds what a reader has to merge.
+CHANGES_PER_SNAPSHOT = 32
+
+
+class Step(NamedTuple):
+    number: int
+    kind: str
+    path: str
+
+
+class Steps:
+    """The finished steps of one table."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._root = Location(spark, path)
+        self._markers = self._root.child("_finished")
+
+    def finished(self) -> list[Step]:
+        """The finished steps, oldest first."""
+        return [self._step(name) for name in self._markers.names()]
+
+    def next_number(self) -> int:
+        return max((step.number + 1 for step in self.finished()), default=0)
+
+    @contextmanager
+    def write(self, number: int, kind: str) -> Iterator[str]:
+        """A new folder to write to. The step is finished when the block ends without an error."""
+        name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
+        yield self._step(name).path
+        self._markers.child(name).touch()
+
+    def _step(self, name: str) -> Step:
+        number, kind, _ = name.split("-")
+        return Step(int(number), kind, f"{self._root.path}/{name}")
+
+
+class KeyedTable:
+    """A table with one row per key. A change stores only the rows that it touches; reading picks the newest."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str):
+        self.spark, self.keys, self.steps = spark, list(keys), Steps(spark, path)
+        fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+        self._columns = [field.name for field in fields]
+        self._stored_schema = StructType(list(fields)).add("_step", "long").add("_removed", "boolean")
+
+    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before step number ``before``.
+
+        ``matching`` has some of the key columns and narrows the table to their values before versions are compared.
+        """
+        versions = self._versions(self._live_steps(before))
+        if matching is not None:
+            versions = skew_join(versions, matching, matching.columns, "left_semi")
+        return self._newest(versions).select(*self._columns)
+
+    def change(self, number: int, rows: DataFrame, remove_where: Column | None = None) -> None:
+        """As step ``number``, insert or replace ``rows``, one per key; those passing ``remove_where`` are deleted.
+
+        Repeating a finished step does nothing, so a streaming batch that runs twice counts once.
+        """
+        steps = self._live_steps()
+        if steps and number <= steps[-1].number:
+            return
+        removed = F.lit(False) if remove_where is None else remove_where
+        rows = rows.select(*self._columns, F.lit(number).cast("long").alias("_step"), removed.alias("_removed"))
+        kind = "changes"
+        if len(steps) > CHANGES_PER_SNAPSHOT:
+            rows, kind = self._newest(rows.unionByName(self._versions(steps))), "snapshot"
+        with self.steps.write(number, kind) as folder:
+            rows.write.parquet(folder)
+
+    def _live_steps(self, before: int | None = None) -> list[Step]:
+        steps = [step for step in self.steps.finished() if before is None or step.number < before]
+        return steps[max((at for at, step in enumerate(steps) if step.kind == "snapshot"), default=0) :]
+
+    def _versions(self, steps: list[Step]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(*(step.path for step in steps))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.keys, ["_step"]).where(~F.col("_removed"))

@@ -1,0 +1,61 @@
+"""The landed tables: their schemas, and readers for batch and streaming jobs.
+
+A data folder holds each table as ``<name>.parquet``, which is one file or a folder of files.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fairway.vocabulary import REPORT_COLUMNS
+
+# The first column of a table identifies its rows.
+SCHEMAS = {
+    "ports": "port_code string, port_name string, sea_area string",
+    "verifier_lists": "verifier string, list_name string",
+    "crawl_runs": """
+        run_id bigint, started_at timestamp, port_codes array<string>, call_year int, call_months array<int>,
+        kinds array<string>, lookup_pkk string
+    """,
+    "listing_fetches": """
+        listing_id bigint, request_id bigint, port_code string, kind string, call_year int, call_month int,
+        attempt int, fetched_at timestamp, http_status int, payload string
+    """,
+    "detail_pages": """
+        page_id bigint, nomor_pkk string, port_code string, fetched_at timestamp, http_status int, html string
+    """,
+    "report_rows": "row_id bigint, exported_at timestamp, " + ", ".join(f"{name} string" for name in REPORT_COLUMNS),
+    "csv_files": "file_id bigint, file_name string, landed_at timestamp, csv_text string",
+    "ship_exports": """
+        export_id bigint, scraped_at timestamp, no_pkk string, nama_kapal string, nakhoda string, ship_info string
+    """,
+    "table_pages": "table_page_id bigint, url string, fetched_at timestamp, html string",
+}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table ``name``."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table under its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table of documents, spread over all cores if its files are too few to occupy them.
+
+    Documents compress so well that one input split can hold minutes of parsing. A table with more splits than there
+    are cores is left where it is, so a large one is never shuffled.
+    """
+    table = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() > cores else table.repartition(cores, table.columns[0])
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A landed table's folder as a stream of the files that arrive in it, ``max_files`` at a time."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(table_path(data_dir, name))

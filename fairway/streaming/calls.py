@@ -1,0 +1,100 @@
+"""Following calls as their listings and pages land."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions import call_page, services
+from fairway.functions.arrays import bind, named_struct
+from fairway.functions.times import MICROS_PER_SECOND, seconds_between
+from fairway.operators.joins import as_of_join
+from fairway.plans.extraction import page_rows
+from fairway.plans.pages import PAGE_ORDER, read_pages
+from fairway.sources.listings import listed_calls
+from fairway.sources.pages import is_usable
+from fairway.sources.stored import KeyedTable
+from fairway.streaming.stream import Stream
+from fairway.vocabulary import PHASE_NAMES
+from fairway.workspace import checkpoint
+
+# The repeats of one call number are thinned out in this many places before they meet in one.
+REPEAT_SPREAD = 256
+
+_ENTRY = ("listing_id", "item_index", "nomor_pkk", "listed_at")
+_FETCHES = "nomor_pkk string, page_id bigint, fetched_at timestamp"
+_MATCHES = """
+    listing_id bigint, item_index int, nomor_pkk string, listed_at timestamp, page_id bigint, delay_seconds bigint,
+    overdue boolean
+"""
+
+
+def pilotage_report(pages: DataFrame, verifiers: DataFrame, folder: str) -> Stream:
+    """Append the report row of every landed page that has one."""
+    return Stream.appending(page_rows(pages, verifiers), folder)
+
+
+def current_calls(pages: DataFrame, folder: str) -> Stream:
+    """Keep each call's ship and statuses as its newest usable page shows them, however late older pages land."""
+    statuses = bind(
+        services.service_lines(),
+        lambda lines: named_struct(
+            **{f"{phase}_statuses": services.statuses(services.in_phase(lines, phase)) for phase in PHASE_NAMES}
+        ),
+    )
+    calls = (
+        read_pages(pages, nama_kapal=bind(call_page.title()["text"], call_page.ship_name), statuses=statuses)
+        .groupBy("nomor_pkk")
+        .agg(F.max(F.struct(*PAGE_ORDER, "nama_kapal", "statuses")).alias("page"), F.count("*").alias("n_pages"))
+        .select("nomor_pkk", "page.page_id", "page.fetched_at", "page.nama_kapal", "page.statuses.*", "n_pages")
+    )
+    return Stream.upserting(calls, folder, ["nomor_pkk"])
+
+
+def fetch_queue(listings: DataFrame, folder: str) -> Stream:
+    """Append each call number the first time that any listing names it."""
+    # Streaming deduplication has no map-side step, so a salted pass keeps a much-listed number from swamping a task.
+    salt = F.pmod(F.xxhash64("listing_id", "item_index"), REPEAT_SPREAD)
+    entries = listed_calls(listings).select("nomor_pkk", "listing_id", "port_code", salt.alias("salt"))
+    thinned = entries.dropDuplicates(["nomor_pkk", "salt"]).drop("salt")
+    return Stream.appending(thinned.dropDuplicates(["nomor_pkk"]), folder)
+
+
+def listing_page_matches(listings: DataFrame, pages: DataFrame, folder: str, within_seconds: int = 3_600) -> Stream:
+    """Keep, for every listing entry, the first usable page fetched within an hour of it, or mark it ``overdue``.
+
+    A stream-to-stream outer join needs a watermark and would pair every entry of a call with every page of it. So
+    entries and page times are stored instead, and each batch matches again just the calls that it brings news of. An
+    overdue entry is thus corrected when its page turns out only to have landed late.
+    """
+    spark = listings.sparkSession
+    fetches = KeyedTable(spark, f"{folder}/fetches", ["page_id"], _FETCHES)
+    matches = KeyedTable(spark, f"{folder}/rows", ["listing_id", "item_index"], _MATCHES)
+    entries = listed_calls(listings, keep=["fetched_at"]).withColumnRenamed("fetched_at", "listed_at")
+    usable = pages.where(is_usable()).select("nomor_pkk", "page_id", "fetched_at")
+
+    def update(events: DataFrame, number: int) -> None:
+        events = checkpoint(events)
+        new_entries = events.where(F.col("page_id").isNull()).select(*_ENTRY)
+        new_fetches = events.where(F.col("page_id").isNotNull()).select(*usable.columns)
+        waiting = matches.read(matching=new_fetches.select("nomor_pkk").distinct(), before=number)
+        fetched = fetches.read(matching=events.select("nomor_pkk").distinct(), before=number)
+        matched = _first_page(new_entries.union(waiting.select(*_ENTRY)), new_fetches.union(fetched), within_seconds)
+        matches.change(number, matched)
+        fetches.change(number, new_fetches)
+
+    arrivals = entries.unionByName(usable, allowMissingColumns=True)
+    return Stream(arrivals.writeStream.foreachBatch(update), folder, matches.read)
+
+
+def _first_page(entries: DataFrame, fetches: DataFrame, within_seconds: int) -> DataFrame:
+    nearest = as_of_join(
+        entries, fetches, ["nomor_pkk"], left_time="listed_at", right_time="fetched_at", right_id="page_id", forward=True
+    )
+    listed_at, fetched_at = F.col("listed_at"), F.col("match.fetched_at")
+    deadline = F.unix_micros(listed_at) + within_seconds * MICROS_PER_SECOND
+    in_time = F.coalesce(F.unix_micros(fetched_at) <= deadline, F.lit(False))
+    return nearest.select(
+        *_ENTRY,
+        F.when(in_time, F.col("match.page_id")).alias("page_id"),
+        F.when(in_time, seconds_between(listed_at, fetched_at)).alias("delay_seconds"),
+        (~in_time).alias("overdue"),
+    )

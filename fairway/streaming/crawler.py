@@ -1,0 +1,74 @@
+"""Watching the crawler through the pages that it lands."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fairway.functions.times import MICROS_PER_SECOND
+from fairway.sources.pages import is_usable
+from fairway.sources.stored import KeyedTable
+from fairway.streaming.stream import Stream
+
+# A window raises an alert once it has this many fetches and one in this many has failed.
+ALERT_MIN_FETCHES = 5
+ALERT_ONE_FAILURE_IN = 5
+
+_SESSIONS = "port_code string, started_at timestamp, ended_at timestamp, n_fetches bigint, n_usable bigint"
+
+
+def fetch_health(pages: DataFrame, folder: str, length: str = "1 hour", step: str = "15 minutes") -> Stream:
+    """Keep the failure rate of page fetches in sliding windows, with an ``alert`` where the portal struggles."""
+    n_fetches, n_failed = F.col("n_fetches"), F.col("n_failed")
+    fetches = pages.select("fetched_at", "http_status", is_usable().alias("usable"))
+    windows = fetches.groupBy(F.window("fetched_at", length, step)["start"].alias("window_start")).agg(
+        F.count("*").alias("n_fetches"),
+        F.count_if(~F.col("usable")).alias("n_failed"),
+        F.count_if(F.col("http_status") == 429).alias("n_throttled"),
+    )
+    alert = (n_fetches >= ALERT_MIN_FETCHES) & (n_failed * ALERT_ONE_FAILURE_IN >= n_fetches)
+    rated = windows.withColumns({"failure_rate": n_failed / n_fetches, "alert": alert})
+    return Stream.upserting(rated, folder, ["window_start"])
+
+
+def crawl_sessions(pages: DataFrame, folder: str, gap_seconds: int = 1_800) -> Stream:
+    """Keep each port's crawl sessions: its runs of fetches with no pause longer than the gap.
+
+    A batch is first reduced to time slots as long as the gap, inside which no session can end. The slots are then
+    merged with the stored sessions, so a late fetch can join two of them, and the work per port is bounded by the
+    calendar rather than by its number of fetches.
+    """
+    sessions = KeyedTable(pages.sparkSession, f"{folder}/rows", ["port_code", "started_at"], _SESSIONS)
+
+    def update(fetches: DataFrame, number: int) -> None:
+        slots = fetches.groupBy("port_code", F.window("fetched_at", f"{gap_seconds} seconds")).agg(
+            F.min("fetched_at").alias("started_at"),
+            F.max("fetched_at").alias("ended_at"),
+            F.count("*").alias("n_fetches"),
+            F.count_if("usable").alias("n_usable"),
+        )
+        changes = _merge(slots.drop("window"), sessions.read(before=number), gap_seconds)
+        sessions.change(number, changes, remove_where=F.col("absorbed"))
+
+    crawled = pages.where(F.col("port_code").isNotNull()).select("port_code", "fetched_at", is_usable().alias("usable"))
+    return Stream(crawled.writeStream.foreachBatch(update), folder, sessions.read)
+
+
+def _merge(slots: DataFrame, stored: DataFrame, gap_seconds: int) -> DataFrame:
+    """The sessions that ``slots`` start or extend, and the ``stored`` ones that these have ``absorbed``."""
+    spans = slots.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+    in_order = Window.partitionBy("port_code").orderBy("started_at", "is_new")
+    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.unix_micros("started_at") - F.unix_micros(reach) <= gap_seconds * MICROS_PER_SECOND
+    session = Window.partitionBy("port_code", "session")
+    merged = (
+        spans.withColumn("absorbed", F.coalesce(continues, F.lit(False)))
+        .withColumn("session", F.count_if(~F.col("absorbed")).over(in_order))
+        .withColumns(
+            {
+                "ended_at": F.max("ended_at").over(session),
+                "n_fetches": F.sum("n_fetches").over(session),
+                "n_usable": F.sum("n_usable").over(session),
+                "touched": F.max("is_new").over(session),
+            }
+        )
+    )
+    return merged.where(F.col("touched") & ~(F.col("is_new") & F.col("absorbed")))

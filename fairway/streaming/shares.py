@@ -1,0 +1,65 @@
+"""Keeping the listed operator's daily share current as report rows arrive."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fairway.functions.times import utc_date
+from fairway.plans.orders import VERSION_ORDER, is_listed, order_share, orders, pilotage_rows
+from fairway.sources.stored import KeyedTable
+from fairway.streaming.stream import Stream
+from fairway.workspace import checkpoint
+
+_DAY = ("port_code", "arrival_day")
+_FIGURES = ("n_orders", "n_pelindo", "gt_total")
+_DAY_FIGURES = "port_code string, arrival_day date, n_orders bigint, n_pelindo bigint, gt_total bigint"
+
+
+def daily_share(report_rows: DataFrame, verifiers: DataFrame, folder: str) -> Stream:
+    """Keep orders, tonnage and share per port and day of arrival, with each call counted once, in its newest version.
+
+    What every call contributes is stored. A newer version takes that back and adds its own, which may be on another
+    day; a day whose last order is taken back is removed.
+    """
+    spark = report_rows.sparkSession
+    days = KeyedTable(spark, f"{folder}/rows", _DAY, f"{_DAY_FIGURES}, order_share double")
+    calls = KeyedTable(
+        spark, f"{folder}/calls", ["no_pkk"], f"no_pkk string, exported_at timestamp, row_id bigint, {_DAY_FIGURES}"
+    )
+
+    def update(rows: DataFrame, number: int) -> None:
+        offered = checkpoint(_contributions(orders(rows, verifiers, *VERSION_ORDER)))
+        counted = calls.read(matching=offered.select("no_pkk"), before=number)
+        accepted = checkpoint(_newer(offered, counted))
+        differences = _differences(accepted)
+        so_far = days.read(matching=differences.select(*_DAY).distinct(), before=number).drop("order_share")
+        totals = differences.union(so_far).groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in _FIGURES))
+        days.change(number, totals.select("*", order_share()), remove_where=F.col("n_orders") == 0)
+        calls.change(number, accepted)
+
+    return Stream(pilotage_rows(report_rows).writeStream.foreachBatch(update), folder, days.read)
+
+
+def _contributions(versions: DataFrame) -> DataFrame:
+    return versions.select(
+        "no_pkk",
+        *VERSION_ORDER,
+        "port_code",
+        utc_date(F.col("eta")).alias("arrival_day"),
+        F.lit(1).cast("long").alias("n_orders"),
+        is_listed().cast("long").alias("n_pelindo"),
+        F.coalesce("gt", F.lit(0)).alias("gt_total"),
+    )
+
+
+def _newer(offered: DataFrame, counted: DataFrame) -> DataFrame:
+    """The ``offered`` versions that are newer than the ``counted`` ones, each with the one it ``replaces``, if any."""
+    replaced = counted.select(
+        "no_pkk", F.struct(*VERSION_ORDER).alias("counted_version"), F.struct(*_DAY, *_FIGURES).alias("replaces")
+    )
+    is_newer = F.col("replaces").isNull() | (F.struct(*VERSION_ORDER) > F.col("counted_version"))
+    return offered.join(replaced, "no_pkk", "left").where(is_newer)
+
+
+def _differences(accepted: DataFrame) -> DataFrame:
+    withdrawn = accepted.select("replaces.*").withColumns({name: -F.col(name) for name in _FIGURES})
+    return accepted.select(*_DAY, *_FIGURES).union(withdrawn).dropna(subset=_DAY)

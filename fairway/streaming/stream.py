@@ -1,0 +1,50 @@
+"""A streaming job together with the result it keeps."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from fairway.sources.files import Location
+from fairway.sources.stored import KeyedTable
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A job whose progress and result both live in ``folder``. Every start resumes where the last one stopped.
+
+    None of these jobs sets a watermark: rows land up to weeks late, and a late row must still count.
+    """
+
+    writer: DataStreamWriter
+    folder: str
+    read: Callable[[], DataFrame]
+
+    @classmethod
+    def appending(cls, rows: DataFrame, folder: str) -> "Stream":
+        """Append ``rows`` to a Parquet table, each exactly once."""
+        spark, path = rows.sparkSession, f"{folder}/rows"
+
+        def read() -> DataFrame:
+            return spark.read.schema(rows.schema).parquet(*([path] if Location(spark, path).exists() else []))
+
+        return cls(rows.writeStream.format("parquet").option("path", path), folder, read)
+
+    @classmethod
+    def upserting(cls, aggregates: DataFrame, folder: str, keys: Sequence[str]) -> "Stream":
+        """Keep a table of streaming ``aggregates``; every batch stores only the keys that it changed."""
+        table = KeyedTable(aggregates.sparkSession, f"{folder}/rows", keys, aggregates.schema)
+        writer = aggregates.writeStream.outputMode("update")
+        return cls(writer.foreachBatch(lambda changed, number: table.change(number, changed)), folder, table.read)
+
+    def catch_up(self) -> None:
+        """Process what has landed so far, then stop."""
+        self._start(availableNow=True).awaitTermination()
+
+    def follow(self, interval: str = "1 minute") -> StreamingQuery:
+        """Keep processing what lands until the query that this returns is stopped."""
+        return self._start(processingTime=interval)
+
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        return self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()

@@ -1,0 +1,95 @@
+"""The portal's own words: report headers, service codes, fact keys and labels."""
+
+# Headers of the pilotage report, in file order.
+REPORT_HEADERS = (
+    "No PKK",
+    "Nama Kapal",
+    "ETA",
+    "ETD",
+    "Nama Perusahaan",
+    "GT",
+    "Jenis Trayek",
+    "Singgah",
+    "Tipe",
+    "Layanan",
+    "Verifikator",
+    "Nomor Produk",
+    "Lokasi Sandar",
+    "Nomor SPK",
+    "Waktu SPK",
+    "Kategori SPK",
+)
+REPORT_COLUMNS = tuple(header.lower().replace(" ", "_") for header in REPORT_HEADERS)
+
+# What identifies a batch, the unit in which the portal lists calls.
+BATCH_KEYS = ("port_code", "kind", "call_year", "call_month")
+
+# Every call number starts with this marker.
+CALL_MARKER = "PKK."
+
+# The word that marks a service table, and that table's columns from left to right.
+SERVICE_TABLE_MARKER = "Layanan"
+SERVICE_FIELDS = (
+    "layanan",
+    "waktu_permohonan",
+    "waktu_persetujuan",
+    "proses",
+    "status",
+    "verifikator",
+    "nomor_produk",
+    "lokasi_sandar",
+    "status_integrasi",
+)
+
+# Service codes. Work orders have "SPK" in their code; the pilotage order is one of them.
+WORK_ORDER_MARKER = "SPK"
+PILOTAGE = "SPK PANDU"
+ARRIVAL_SERVICES = ("RPKRO", "PPK", "PKK", "SPM")
+DEPARTURE_SERVICES = ("SPOG", "SPB", PILOTAGE)
+
+# How the report's "Tipe" column names the two phases of a call.
+PHASE_NAMES = {"arrival": "Kedatangan", "departure": "Keberangkatan"}
+
+# Keys of the ship facts. The composite ones hold several values with " / " between them.
+COMPANY_KEY = "Nama Perusahaan"
+IDENTIFIERS_KEY = "Bendera / Call Sign / IMO"
+TONNAGES_KEY = "GT / DWT"
+DRAFTS_KEY = "Draft Depan / Belakang / Max"
+DIMENSIONS_KEY = "Panjang / Lebar"
+
+# Keys of the dates table.
+ROUTE_TYPE_KEY = "Jenis Trayek"
+NEXT_STOP_KEY = "Singgah"
+
+# Words that label a captain's name, in the order in which they are removed from it.
+CAPTAIN_LABELS = ("nakhoda", "NAKHODA", "Nakhoda", "captain", "CAPTAIN", "Captain")
+
+# Labels for orders handled by the listed operator and by anyone else.
+LISTED = "PELINDO"
+RIVAL = "NON PELINDO"
+
+# Names of the two lists of the operator's spellings: one for extraction, one for relabelling.
+EXTRACT_LIST = "extract"
+RELABEL_LIST = "relabel"
+
+# Words that spreadsheets and data-frame tools write into a CSV cell to mean "no value".
+MISSING_MARKERS = (
+    "NA",
+    "N/A",
+    "n/a",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)

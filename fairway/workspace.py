@@ -1,0 +1,43 @@
+"""The shared folder in which jobs keep intermediate results, so that losing an executor loses nothing."""
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``, made ready for checkpoints.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="fairway-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, requested: str | None, label: str) -> str:
+    """The folder the caller asked for, or else an unused path in the shared folder."""
+    return requested or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, into the shared folder, and cut its lineage."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def checkpoint_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``frame`` and take whole-frame aggregates in the same pass."""
+    observation = Observation()
+    observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return checkpoint(observed), observation.get
