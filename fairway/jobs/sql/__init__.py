@@ -1,0 +1,13 @@
+"""What the jobs return, restated as DuckDB SQL over the landed tables, for cross-checking on small data.
+
+Each file is named for what it computes. ``{{name}}`` in a file stands for the statement in the file of that name.
+"""
+
+import re
+from importlib.resources import files
+
+
+def statement(name: str) -> str:
+    """The complete statement ``name``."""
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1])})", text)

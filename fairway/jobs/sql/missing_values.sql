@@ -1,0 +1,5 @@
+-- The texts that mean "no value" in a CSV cell.
+SELECT unnest([
+    '', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
+    'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
+])

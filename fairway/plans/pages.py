@@ -166,13 +166,16 @@ def unfiltered_report_rows(pages: DataFrame) -> DataFrame:
 
 
 def call_cards(pages: DataFrame) -> DataFrame:
-    """Each call at a glance, from its current page: title, captain, estimates, and all ship facts as JSON."""
+    """Each call at a glance, from its current page: title, captain, estimates, and one line per ship fact."""
+    fact_lines = F.transform(
+        outline.table_facts(call_page.SHIP_TABLE), lambda fact: F.concat_ws(": ", fact["key"], fact["value"])
+    )
     cards = with_columns_once(
         outline_usable(pages, ("nomor_pkk", *PAGE_ORDER), with_badges=True),
         title=call_page.title()["text"],
         captain=clean_captain(call_page.captain_badge()),
         schedule=call_page.schedule(),
-        ship_facts=F.to_json(F.map_from_entries(outline.table_facts(call_page.SHIP_TABLE))),
+        ship_facts=F.array_join(fact_lines, "\n"),
     )
     return latest_per_key(cards, ["nomor_pkk"], PAGE_ORDER).select(
         "nomor_pkk",
