@@ -1,5 +1,7 @@
 """What a call's detail page says, as expressions over its outline: title, captain, ship and schedule."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,6 @@ from fairway.functions.text import composite_part, contains_any_case, null_if_bl
 SHIP_TABLE = 0
 DATES_TABLE = 1
 
-# Tags that may hold the title, most trusted first.
-TITLE_TAGS = ("h1", "h2", "h3", "h4", "title")
 TITLE_SEPARATOR = " - "
 # How many characters a title, or an estimate with its label, spans when it is found in running text.
 TITLE_LENGTH = 120
@@ -29,6 +29,7 @@ COMPOSITE_FACTS = {
 _LINE_BREAK = r"[\x0a-\x0d\x1c-\x1e\x85\u2028\u2029]"
 
 
+@cache
 def title() -> Column:
     """The page's title as ``text`` and ``source``, or null if no call number appears on the page.
 
@@ -37,7 +38,7 @@ def title() -> Column:
     headings = F.transform("headings", lambda heading: _sourced(text_of(heading, ""), heading["tag"]))
     from_heading = bind(
         F.filter(headings, lambda heading: heading["text"].contains(words.CALL_MARKER)),
-        lambda marked: F.coalesce(*(_first_from(marked, tag) for tag in TITLE_TAGS)),
+        lambda marked: F.coalesce(*(_first_from(marked, tag) for tag in words.TITLE_TAGS)),
     )
     from_text = bind(
         _starting_at(page_text(), words.CALL_MARKER, TITLE_LENGTH),
@@ -56,6 +57,7 @@ def ship_name(title_text: Column) -> Column:
     return F.substr(title_text, F.length(call_number(title_text)) + len(TITLE_SEPARATOR) + 1)
 
 
+@cache
 def captain_badge() -> Column:
     """The text of the badge beside the first captain label that has one, else of the page's first badge."""
     beside_labels = F.zip_with(
@@ -67,6 +69,7 @@ def captain_badge() -> Column:
     return F.coalesce(beside_label, null_if_blank(text_of(F.get("badges", 0), "")))
 
 
+@cache
 def particulars(*keys: str) -> Column:
     """A struct of the company and the parts of the composite ship facts ``keys``; what is missing is ``''``."""
 
@@ -80,6 +83,7 @@ def particulars(*keys: str) -> Column:
     return bind(table_facts(SHIP_TABLE), split)
 
 
+@cache
 def schedule() -> Column:
     """A struct of ``eta`` and ``etd``, each with its ``text`` and ``source``, the route type and the next stop."""
     return bind(

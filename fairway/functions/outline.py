@@ -4,6 +4,8 @@ An outline stores each text once. Elements are spans, a ``start`` and a ``size``
 ``cells`` and a cell spans ``pieces``. Only the text that a job asks for is ever put together.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ def cell_texts(row: Column) -> Column:
     return F.transform(spanned("cells", row), lambda cell: text_of(cell))
 
 
+@cache
 def table_facts(index: int) -> Column:
     """Table number ``index`` read as keys and values, in order of first appearance; a key keeps its last value."""
     per_row = F.transform(table_rows(index), lambda row: bind(cell_texts(row), _row_facts))

@@ -1,5 +1,7 @@
 """The service lines of a call's detail page, as expressions over its outline."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from fairway.functions.text import or_blank
 MIN_SERVICE_CELLS = words.SERVICE_FIELDS.index("status") + 1
 
 
+@cache
 def service_lines() -> Column:
     """The page's services by table, then row: each one's code (``layanan``), ``phase`` and ``row``.
 

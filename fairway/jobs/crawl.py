@@ -1,0 +1,76 @@
+"""Jobs that fill a data folder: with the built-in lookup tables, and with what the portal answers."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fairway.jobs.inputs import read_ports
+from fairway.plans import worklist
+from fairway.plans.worklist import ALL_PORTS, BOTH_KINDS, DEFAULT_YEAR
+from fairway.sources import lookups
+from fairway.sources.files import Location
+from fairway.sources.listings import listed_calls
+from fairway.sources.pages import is_usable
+from fairway.sources.portal import Portal
+from fairway.sources.tables import read_table, table_path
+
+
+def create_lookups(spark: SparkSession, data_dir: str) -> None:
+    """Start a data folder with the built-in ports and lists of the operator's spellings."""
+    lookups.ports(spark).write.parquet(table_path(data_dir, "ports"))
+    lookups.verifier_lists(spark).write.parquet(table_path(data_dir, "verifier_lists"))
+
+
+def crawl(
+    spark: SparkSession,
+    data_dir: str,
+    listing_url: str,
+    page_url: str,
+    ports: Sequence[str] = (ALL_PORTS,),
+    year: int = DEFAULT_YEAR,
+    months: Sequence[int] = (),
+    kinds: Sequence[str] = BOTH_KINDS,
+    call_number: str | None = None,
+) -> DataFrame:
+    """Fetch the listings of the chosen batches and the pages of their calls, or one call's page, into the data folder.
+
+    Without ``months``, January through the current month is fetched.
+    """
+    run = worklist.single_run(spark, ports, year, months, kinds, call_number)
+    return crawl_runs(run, read_ports(spark, data_dir), Portal(listing_url, page_url), data_dir)
+
+
+def crawl_runs(runs: DataFrame, ports: DataFrame, portal: Portal, landing: str) -> DataFrame:
+    """Fetch all that ``runs`` ask for, append every response to the tables in ``landing``, and count them by port.
+
+    A batch or a call is fetched once, however many runs or listings name it. Failures are landed like any other
+    response. Calls that are only looked up count under a null port.
+    """
+    spark = runs.sparkSession
+    batches = worklist.batches(runs, ports).drop("run_id").distinct()
+    listings = _land(spark, landing, "listing_fetches", lambda first_id: portal.fetch_listings(batches, first_id))
+
+    named = listed_calls(listings).unionByName(worklist.lookups(runs), allowMissingColumns=True)
+    calls = named.groupBy("nomor_pkk").agg(F.min("port_code").alias("port_code"))
+    pages = _land(spark, landing, "detail_pages", lambda first_id: portal.fetch_pages(calls, first_id))
+
+    responses = listings.select("port_code", "attempt").unionByName(
+        pages.select("port_code", is_usable().alias("usable")), allowMissingColumns=True
+    )
+    return responses.groupBy("port_code").agg(
+        F.count_if(F.col("attempt") == 1).alias("n_batches"),
+        F.count("attempt").alias("n_listing_attempts"),
+        F.count("usable").alias("n_pages"),
+        F.count_if("usable").alias("n_usable_pages"),
+    )
+
+
+def _land(spark: SparkSession, landing: str, table: str, fetch: Callable[[int], DataFrame]) -> DataFrame:
+    """Append what ``fetch`` gives, numbered after the table's rows, and read it back so that nothing is asked twice."""
+    Location(spark, table_path(landing, table)).make_folder()
+    earlier = read_table(spark, landing, table)
+    ids = [name for name in earlier.columns if name.endswith("_id")]
+    first_id = earlier.agg(F.greatest(F.lit(0), *map(F.max, ids))).first()[0] + 1
+    fetch(first_id).write.mode("append").parquet(table_path(landing, table))
+    return read_table(spark, landing, table).where(F.col(ids[0]) >= first_id)

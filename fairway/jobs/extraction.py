@@ -6,7 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairway.jobs.inputs import read_archive, read_detail_pages, read_listings, read_ports, read_verifiers
+from fairway.jobs.inputs import (
+    read_archive,
+    read_detail_pages,
+    read_listings,
+    read_page_fetches,
+    read_ports,
+    read_verifiers,
+)
 from fairway.jobs.notices import warn_about
 from fairway.plans import extraction, worklist
 from fairway.plans.orders import rows_in_force
@@ -47,7 +54,7 @@ def pilotage_report_runs(spark: SparkSession, data_dir: str, output: str | None
     batches = batch_worklist(spark, data_dir)
     verifiers = read_verifiers(spark, data_dir, EXTRACT_LIST)
     orders = checkpoint(
-        extraction.listed_orders(batches, read_listings(spark, data_dir), read_detail_pages(spark, data_dir))
+        extraction.listed_orders(batches, read_listings(spark, data_dir), read_page_fetches(spark, data_dir))
     )
     reports = extraction.report_of_runs(batches, orders, verifiers).select("run_id", *REPORT_COLUMNS)
     write_csv(reports, output_folder(spark, output, "run-reports"), REPORT_HEADERS, folder_per="run_id")
@@ -76,7 +83,7 @@ def extract_next_ports(spark: SparkSession, data_dir: str, folder: str, year: in
     ports = checkpoint(unfinished.orderBy("port_code").limit(n_ports))
     if ports.isEmpty():
         return False
-    batches = worklist.batches(worklist.single_run(spark, [ALL_PORTS], year, WHOLE_YEAR, BOTH_KINDS), ports)
+    batches = worklist.batches(worklist.single_run(spark, year=year), ports)
     report.add(ports, _extract(spark, data_dir, batches))
     return True
 
@@ -88,7 +95,7 @@ def single_call_report(
 
     The call need not be listed anywhere. For a call without a row, a warning is logged and nothing is written.
     """
-    pages = read_detail_pages(spark, data_dir)
+    pages = read_page_fetches(spark, data_dir)
     if call_number:
         lookups = spark.range(1).select(F.col("id").alias("run_id"), F.lit(call_number).alias("nomor_pkk"))
         pages = pages.where(F.col("nomor_pkk") == call_number)
@@ -123,5 +130,5 @@ def batch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extract(spark: SparkSession, data_dir: str, batches: DataFrame) -> DataFrame:
-    orders = extraction.listed_orders(batches, read_listings(spark, data_dir), read_detail_pages(spark, data_dir))
+    orders = extraction.listed_orders(batches, read_listings(spark, data_dir), read_page_fetches(spark, data_dir))
     return extraction.report_of_runs(batches, orders, read_verifiers(spark, data_dir, EXTRACT_LIST))

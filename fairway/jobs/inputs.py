@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairway.plans.labels import verifiers_on
 from fairway.plans.orders import orders
+from fairway.sources import lookups
 from fairway.sources.tables import read_for_parsing, read_table
 from fairway.vocabulary import RELABEL_LIST
 
@@ -13,18 +14,24 @@ def read_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ports")
 
 
-def read_verifiers(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
-    """One list of the listed operator's spellings."""
-    return verifiers_on(read_table(spark, data_dir, "verifier_lists"), list_name)
+def read_verifiers(spark: SparkSession, data_dir: str | None, list_name: str) -> DataFrame:
+    """One list of the listed operator's spellings; without a data folder, the built-in one."""
+    lists = read_table(spark, data_dir, "verifier_lists") if data_dir else lookups.verifier_lists(spark)
+    return verifiers_on(lists, list_name)
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed responses to listing requests."""
-    return read_table(spark, data_dir, "listing_fetches")
+    """The landed responses to listing requests, ready for parsing."""
+    return read_for_parsing(spark, data_dir, "listing_fetches")
+
+
+def read_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed fetches of the calls' pages, for jobs that group them by call before any parsing."""
+    return read_table(spark, data_dir, "detail_pages")
 
 
 def read_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed fetches of the calls' pages, ready for parsing."""
+    """The landed fetches of the calls' pages, ready for parsing every one."""
     return read_for_parsing(spark, data_dir, "detail_pages")
 
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairway.jobs.inputs import read_detail_pages, read_listings, read_ports
+from fairway.jobs.inputs import read_listings, read_page_fetches, read_ports
 from fairway.plans import listings, page_quality, worklist
-from fairway.plans.worklist import ALL_PORTS, BOTH_KINDS, DEFAULT_YEAR, WHOLE_YEAR
+from fairway.plans.worklist import DEFAULT_YEAR
 from fairway.sources.files import write_table
 from fairway.sources.listings import listed_calls
-from fairway.sources.tables import read_table
 from fairway.workspace import checkpoint, output_folder
 
 
@@ -27,7 +26,7 @@ def listing_request_outcomes(spark: SparkSession, data_dir: str, output: str | N
 
 def batch_call_counts(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Count the calls in every batch of a year, the empty batches included."""
-    run = worklist.single_run(spark, [ALL_PORTS], year, WHOLE_YEAR, BOTH_KINDS)
+    run = worklist.single_run(spark, year=year)
     return listings.calls_per_batch(worklist.batches(run, read_ports(spark, data_dir)), read_listings(spark, data_dir))
 
 
@@ -38,12 +37,12 @@ def calls_listed_repeatedly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_call_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every listing entry with the newest usable page of its call."""
-    return listings.entries_with_pages(read_listings(spark, data_dir), read_table(spark, data_dir, "detail_pages"))
+    return listings.entries_with_pages(read_listings(spark, data_dir), read_page_fetches(spark, data_dir))
 
 
 def listing_page_reconcile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find pages that nothing lists, and write the listed calls that lack a usable page as a queue to fetch again."""
-    pages = read_table(spark, data_dir, "detail_pages")
+    pages = read_page_fetches(spark, data_dir)
     problems = checkpoint(listings.unreconciled_calls(read_listings(spark, data_dir), pages))
     write_table(problems.where(F.col("n_listed") > 0), output_folder(spark, output, "refetch-queue"))
     return problems
@@ -51,4 +50,4 @@ def listing_page_reconcile(spark: SparkSession, data_dir: str, output: str | Non
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each batch how many listed calls make it through each stage on the way to the report."""
-    return page_quality.coverage(read_listings(spark, data_dir), read_detail_pages(spark, data_dir))
+    return page_quality.coverage(read_listings(spark, data_dir), read_page_fetches(spark, data_dir))

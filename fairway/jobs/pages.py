@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairway.jobs.inputs import read_detail_pages, read_verifiers
+from fairway.jobs.inputs import read_detail_pages, read_page_fetches, read_verifiers
 from fairway.plans import page_quality, pages, services
 from fairway.sources.files import write_table
 from fairway.vocabulary import EXTRACT_LIST
@@ -47,7 +47,7 @@ def call_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each call from its current page: title, captain, estimates and all ship facts."""
-    return pages.call_cards(read_detail_pages(spark, data_dir))
+    return pages.call_cards(read_page_fetches(spark, data_dir))
 
 
 def service_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def page_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_pilotage_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every pilotage service of every call, including those that the report leaves out."""
-    return services.pilotage_services(read_detail_pages(spark, data_dir), read_verifiers(spark, data_dir, EXTRACT_LIST))
+    return services.pilotage_services(read_page_fetches(spark, data_dir), read_verifiers(spark, data_dir, EXTRACT_LIST))
 
 
 def service_status_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -91,9 +91,9 @@ def service_status_history(spark: SparkSession, data_dir: str, output: str | Non
 
 def service_approval_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each port takes to approve each kind of service."""
-    return services.approval_times(read_detail_pages(spark, data_dir))
+    return services.approval_times(read_page_fetches(spark, data_dir))
 
 
 def service_sequence_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders in which calls go through their services, and mark those that hide pilotage from the report."""
-    return services.sequence_variants(read_detail_pages(spark, data_dir))
+    return services.sequence_variants(read_page_fetches(spark, data_dir))

@@ -10,8 +10,9 @@ from fairway.jobs.inputs import read_archive, read_verifiers
 from fairway.jobs.notices import warn_about
 from fairway.operators.partitions import spread
 from fairway.plans import relabel, report_files
-from fairway.sources.csv_files import parse_csv_files
-from fairway.sources.csv_io import named, publish, read_back, read_csv, write_csv
+from fairway.sources.csv_files import land_csv_folder, parse_csv_files
+from fairway.sources.csv_io import named, read_back, read_csv, write_csv
+from fairway.sources.files import Location, publish
 from fairway.sources.tables import read_for_parsing, read_table
 from fairway.vocabulary import LISTED, RELABEL_LIST, REPORT_COLUMNS, RIVAL
 from fairway.workspace import checkpoint, output_folder
@@ -19,12 +20,14 @@ from fairway.workspace import checkpoint, output_folder
 log = logging.getLogger(__name__)
 
 
-def relabel_csv(spark: SparkSession, path: str, verifiers: DataFrame) -> dict[str, int]:
+def relabel_csv(spark: SparkSession, path: str, data_dir: str | None = None) -> dict[str, int]:
     """Replace the CSV report at ``path`` with its pilotage rows under new labels, and return the row counts.
 
     A report that lacks a needed column is refused, and a run that fails leaves the report as it was. The previous
-    report is kept beside the new one, because the rows filtered out exist nowhere else.
+    report is kept beside the new one, because the rows filtered out exist nowhere else. The list of the operator's
+    spellings is the one in ``data_dir``, or else the built-in one.
     """
+    verifiers = read_verifiers(spark, data_dir, RELABEL_LIST)
     before, after = Observation(), Observation()
     report = read_csv(spark, path).observe(before, F.count("*").alias("rows_before"))
     relabelled = relabel.relabelled(report, verifiers).observe(
@@ -41,7 +44,8 @@ def relabel_csv(spark: SparkSession, path: str, verifiers: DataFrame) -> dict[st
 def report_relabel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the archive as a CSV report, relabel that report in place, and read it back."""
     path = export_archive(spark, data_dir, output)
-    relabel_csv(spark, path, read_verifiers(spark, data_dir, RELABEL_LIST))
+    if Location(spark, path).exists():
+        relabel_csv(spark, path, data_dir)
     return read_back(spark, path, REPORT_COLUMNS)
 
 
@@ -63,6 +67,11 @@ def relabel_files(files: DataFrame, verifiers: DataFrame, output: str) -> DataFr
     return report_files.relabel_outcomes(lines)
 
 
+def relabel_folder(spark: SparkSession, folder: str, output: str, data_dir: str | None = None) -> DataFrame:
+    """Relabel the CSV files below a folder, each under its own header, by the list in ``data_dir`` or the built-in one."""
+    return relabel_files(land_csv_folder(spark, folder), read_verifiers(spark, data_dir, RELABEL_LIST), output)
+
+
 def csv_folder_relabel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Relabel all landed report files, each under its own header; a bad file is refused and stops no other."""
     files, verifiers = read_for_parsing(spark, data_dir, "csv_files"), read_verifiers(spark, data_dir, RELABEL_LIST)

@@ -1,6 +1,6 @@
 """Jobs that run each streaming job over the stored history, stopping and restarting it on the way.
 
-Each returns the stored result. To follow a live folder instead, see :func:`open_stream`.
+Each returns the stored result. To follow a live folder instead, see :func:`follow`.
 """
 
 from collections.abc import Callable
@@ -42,17 +42,27 @@ STREAMS = {
 }
 
 
-def open_stream(spark: SparkSession, data_dir: str, name: str, output: str, max_files: int | None = None) -> Stream:
-    """One of ``STREAMS`` over the files that land in the table folders of ``data_dir``, ready to be started."""
+def follow(
+    spark: SparkSession, data_dir: str, name: str, output: str, every: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Run the streaming job ``name`` on the files that land in the data folder, resuming where it last stopped.
+
+    It stops once it has caught up, unless ``every`` gives an interval such as "1 minute" at which to look for more.
+    """
     job = STREAMS[name]
     sources = (stream_table(spark, data_dir, table, max_files) for table in job.tables)
-    return job.builder(spark, data_dir)(*sources, folder=output)
+    stream = job.builder(spark, data_dir)(*sources, folder=output)
+    if every:
+        stream.follow(every).awaitTermination()
+    else:
+        stream.catch_up()
+    return stream.read()
 
 
 def run_over_history(
     spark: SparkSession, data_dir: str, name: str, output: str | None = None, portions: int = 2
 ) -> DataFrame:
-    """The result of one of ``STREAMS`` after all stored rows have landed, in this many portions."""
+    """Run the streaming job ``name`` over all stored rows, which are made to land in several portions."""
     job = STREAMS[name]
     folder = output_folder(spark, output, name)
     return backfill(spark, data_dir, job.tables, job.builder(spark, data_dir), folder, portions)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fairway.operators.projection import with_columns_once
 from fairway.operators.widen import key_columns
 from fairway.plans import table_records
-from fairway.sources.csv_io import publish, write_csv
+from fairway.sources.csv_io import write_csv
+from fairway.sources.files import publish
 from fairway.sources.tables import read_for_parsing
 from fairway.workspace import checkpoint, output_folder
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fairway.functions.text import letters_and_digits, null_if_blank, null_if_missing
 from fairway.operators.graphs import with_component
 from fairway.operators.joins import skew_join
+from fairway.operators.projection import with_columns_once
 from fairway.operators.similarity import one_edit_links, short_key
 from fairway.plans.orders import port_of_call
 from fairway.plans.ship_exports import tidy
@@ -51,7 +52,7 @@ def _sightings(archive: DataFrame, exports: DataFrame) -> DataFrame:
     )
     counted = seen.groupBy("company", "nama_kapal", port_of_call().alias("port")).agg(F.count("*").alias("n_rows"))
     plain, ship = (null_if_blank(letters_and_digits(null_if_missing(F.col(name)))) for name in ("company", "nama_kapal"))
-    named = counted.select("company", plain.alias("plain"), ship.alias("ship"), "port", "n_rows").dropna(subset="plain")
+    named = with_columns_once(counted, plain=plain, ship=ship).drop("nama_kapal").dropna(subset="plain")
     return named.withColumn("node", short_key(F.col("plain")))
 
 

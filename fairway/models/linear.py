@@ -11,7 +11,8 @@ from fairway.plans.shares import size_class
 from fairway.workspace import checkpoint_measured
 
 # Ships and companies grow with the data, so they are hashed into a number of weights that stays within these bounds.
-MIN_WEIGHTS, MAX_WEIGHTS = 2**14, 2**22
+MIN_WEIGHTS, MAX_WEIGHTS = 2**14, 2**20
+EXAMPLES_PER_WEIGHT = 8
 TYPICAL_TONNAGE = 1_500
 
 
@@ -44,5 +45,5 @@ def training_set(
 
 def hasher(features: Sequence[str], n_examples: int) -> FeatureHasher:
     """Maps features to a sparse vector. It needs no vocabulary, so null and unseen values need no special care."""
-    n_weights = min(max(2 ** n_examples.bit_length(), MIN_WEIGHTS), MAX_WEIGHTS)
+    n_weights = min(max(2 ** (n_examples // EXAMPLES_PER_WEIGHT).bit_length(), MIN_WEIGHTS), MAX_WEIGHTS)
     return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=n_weights)

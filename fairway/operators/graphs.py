@@ -3,14 +3,17 @@
 Each one iterates until its result is settled, and checkpoints between iterations.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairway.operators.joins import fits_broadcast, skew_join
 from fairway.workspace import checkpoint, checkpoint_measured
 
-# Steps of a walk that run as one plan between two checkpoints.
-WALK_STEPS_PER_CHECKPOINT = 8
+# A block of this many nodes has at most a million inner edges, and its equations take milliseconds to solve.
+NODES_PER_BLOCK = 1_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,51 +64,55 @@ def _forms_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("lower") > 0) & (F.col("all") > 1)).isEmpty()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
-    """``node`` and its PageRank ``score``, for edges with a positive ``weight``; the scores add up to 1.
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, nodes_per_block: int = NODES_PER_BLOCK
+) -> DataFrame:
+    """``node`` and its PageRank ``score``, for distinct edges with a positive ``weight``; the scores add up to 1.
 
-    A walker who jumps, by chance or from a node without outgoing edges, passes through one extra node that leads to
-    all others. That leaves the scores' proportions unchanged and makes a step nothing but a join and a sum. Steps are
-    taken until all scores together move by less than ``tolerance``.
+    A node without outgoing edges passes its score to all nodes alike, just as the random jump does. So the scores are
+    proportional to the solution of ``visits = 1 + damping * inflow``, which is found by block Jacobi iteration: nodes
+    are hashed into blocks of bounded size, a task solves each block exactly given the inflow from other blocks, and a
+    join passes that inflow on, until all scores together move by less than ``tolerance``.
     """
-    moves, size = checkpoint_measured(_moves(edges, damping), **_size_measures())
-    lookup = F.broadcast(moves) if fits_broadcast(**size) else moves
-    visits = moves.where(F.col("source.node").isNull()).select("target", F.col("chance").alias("visits"))
+    ends = edges.select("weight", F.posexplode(F.array("source", "target")).alias("side", "source"))
+    nodes, counted = checkpoint_measured(
+        ends.groupBy("source").agg(F.sum(F.when(F.col("side") == 0, F.col("weight"))).alias("out")), n=F.count("*")
+    )
+    n_blocks = counted["n"] // nodes_per_block + 1
+    own_block, source_block = (F.pmod(F.xxhash64(end), n_blocks) for end in ("target", "source"))
+    passed = (damping * F.col("weight") / F.col("out")).alias("amount")
+    moves = skew_join(edges, nodes, ["source"]).select("source", "target", passed)
+    inner, outer = moves.where(source_block == own_block), moves.where(source_block != own_block)
+    jumps = nodes.select(F.col("source").alias("target"), F.lit(1.0).alias("amount"))
+
+    inflow, visits = jumps, nodes.withColumn("visits", F.lit(0.0))
     while True:
-        walked = visits
-        for _ in range(WALK_STEPS_PER_CHECKPOINT):
-            stepped = skew_join(lookup, walked.withColumnRenamed("target", "source"), ["source"])
-            walked = stepped.groupBy("target").agg(F.sum(F.col("visits") * F.col("chance")).alias("visits"))
-        compared = walked.join(visits.withColumnRenamed("visits", "earlier"), "target", "left")
+        equations = inner.unionByName(inflow, allowMissingColumns=True).groupBy(own_block)
+        solved = equations.applyInArrow(_solve_block, nodes.select("source", F.lit(0.0).alias("solved")).schema)
         compared, totals = checkpoint_measured(
-            compared,
-            moved=F.sum(F.abs(F.col("visits") - F.coalesce("earlier", F.lit(0.0)))),
-            on_nodes=F.sum(F.when(F.col("target.node").isNotNull(), F.col("visits"))),
+            visits.join(solved, "source"),
+            visits=F.sum("solved"),
+            passed_on=F.sum(F.when(F.col("out").isNotNull(), damping * F.col("solved"))),
+            moved=F.sum(F.abs(F.col("solved") - F.col("visits"))),
         )
-        visits = compared.drop("earlier")
-        if (totals["moved"] or 0.0) < tolerance:
-            scores = visits.select("target.node", (F.col("visits") / F.lit(totals["on_nodes"])).alias("score"))
-            return scores.where(F.col("node").isNotNull())
-
-
-def _moves(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``chance`` of every move of the walk. Nodes are wrapped in structs; the extra one holds null."""
-    edges = checkpoint(edges)
-    outgoing = edges.select("source", "weight").unionByName(
-        edges.select(F.col("target").alias("source")), allowMissingColumns=True
-    )
-    nodes, counted = checkpoint_measured(outgoing.groupBy("source").agg(F.sum("weight").alias("out")), n=F.count("*"))
-    source, jump = F.col("source"), F.lit(None).cast(edges.schema["source"].dataType)
-
-    def move(frame: DataFrame, start: Column, end: Column, chance: Column) -> DataFrame:
-        wrapped = F.struct(start.alias("node")).alias("source"), F.struct(end.alias("node")).alias("target")
-        return frame.select(*wrapped, chance.alias("chance"))
-
-    return (
-        move(skew_join(edges, nodes, ["source"]), source, F.col("target"), damping * F.col("weight") / F.col("out"))
-        .union(move(nodes, source, jump, F.when(F.col("out").isNull(), 1.0).otherwise(1 - damping)))
-        .union(move(nodes, jump, source, F.lit(1 / max(counted["n"], 1))))
-    )
+        if n_blocks == 1 or totals["moved"] < tolerance * totals["visits"]:
+            score = F.col("solved") / F.lit(totals["visits"])
+            return compared.select(F.col("source").alias("node"), score.alias("score"))
+        # In the solution, the visits that are not passed on add up to one per node. Scaling to that saves iterations.
+        scale = counted["n"] / (totals["visits"] - totals["passed_on"])
+        visits = compared.select("source", "out", (F.col("solved") * scale).alias("visits"))
+        arriving = skew_join(outer, visits, ["source"]).select("target", F.col("amount") * F.col("visits"))
+        inflow = jumps.union(arriving).groupBy("target").agg(F.sum("amount").alias("amount"))
+
+
+def _solve_block(rows: pa.Table) -> pa.Table:
+    """The visits of one block's nodes, from its inner edges and one row of inflow, without a source, per node."""
+    inflow, inner = rows.filter(rows["source"].is_null()), rows.filter(rows["source"].is_valid())
+    nodes = inflow["target"]
+    targets, sources = (pc.index_in(inner[end], nodes).to_numpy() for end in ("target", "source"))
+    equations = np.eye(len(nodes))
+    equations[targets, sources] -= inner["amount"].to_numpy()
+    return pa.table({"source": nodes, "solved": np.linalg.solve(equations, inflow["amount"].to_numpy())})
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -113,7 +120,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Edges have a positive ``cost``. Only the paths that have just improved are extended.
     """
-    edges, size = checkpoint_measured(edges.where(F.col("source") != F.col("target")), **_size_measures())
+    edges, size = checkpoint_measured(
+        edges.where(F.col("source") != F.col("target")),
+        n_rows=F.count("*"),
+        text_bytes=F.sum(F.octet_length(F.concat_ws("", "source", "target"))),
+    )
     onward = edges.select(F.col("source").alias("via"), "target", F.col("cost").alias("onward_cost"))
     if fits_broadcast(**size):
         onward = F.broadcast(onward)
@@ -136,8 +147,3 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         best, found = checkpoint_measured(cheapest(best.union(extend(frontier))), n=F.count_if(F.col("hops") == hops))
         if not found["n"]:
             return best
-
-
-def _size_measures() -> dict[str, Column]:
-    text = F.concat(F.col("source").cast("string"), F.col("target").cast("string"))
-    return {"n_rows": F.count("*"), "text_bytes": F.sum(F.octet_length(text))}

@@ -25,7 +25,7 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     one more column, derived from the key, makes both hold. A side that proves small is still broadcast.
     """
     route = F.xxhash64(F.col(keys[0]).cast("string"))
-    joined = left.withColumn("_route", route).join(right.withColumn("_route", route), [*keys, "_route"], how)
+    joined = left.withColumn("_route", route).join(right.withColumn("_route", route), ["_route", *keys], how)
     return joined.drop("_route")
 
 

@@ -85,6 +85,7 @@ class Sequences:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    n_slices: int
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
@@ -92,8 +93,8 @@ class Sequences:
         if not keys:
             frame, keys = frame.withColumn("_whole", F.lit(0)), ["_whole"]
         # Range boundaries are sampled anew by every plan; the checkpoint makes all later plans see the same slices.
-        sliced = frame.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(checkpoint(sliced), keys, order)
+        sliced = checkpoint(frame.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+        return cls(sliced, keys, order, sliced.rdd.getNumPartitions())
 
     def where(self, condition: Column) -> "Sequences":
         """The sequences of the rows that pass ``condition``."""
@@ -108,6 +109,8 @@ class Sequences:
                 for name, measure in measures.items()
             }
         )
+        if self.n_slices <= 1:
+            return replace(self, sliced=local)
         # Only the first and the last group of a slice reach into other slices: at most two rows per slice.
         carried = F.broadcast(self._carried(measures))
         combined = local.join(carried, self._part() == F.col("_part"), "left").withColumns(

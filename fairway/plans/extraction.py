@@ -1,6 +1,7 @@
 """The pilotage report: from batches to listed calls, to their pages, to one labelled row per pilotage order."""
 
 import logging
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from fairway.functions.arrays import bind, named_struct
 from fairway.operators.joins import fits_broadcast, skew_join
 from fairway.operators.latest import latest_per_key
 from fairway.plans.labels import with_label
-from fairway.plans.pages import PAGE_ORDER, read_current_pages, read_pages
+from fairway.plans.pages import PAGE_ORDER, current_pages, read_pages
 from fairway.sources.listings import listing_entries, parse_listings
 from fairway.vocabulary import BATCH_KEYS, LISTED, PHASE_NAMES, PILOTAGE, REPORT_COLUMNS
 from fairway.workspace import checkpoint_measured
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 LINEAGE = ("listing_id", "item_index", *BATCH_KEYS)
 
 
+@cache
 def pilotage_order() -> Column:
     """What a page outline gives the report, as the structs ``call`` and ``service``; null if it gives nothing.
 
@@ -56,9 +58,8 @@ def page_rows(pages: DataFrame, verifiers: DataFrame) -> DataFrame:
 def listed_orders(batches: DataFrame, fetches: DataFrame, pages: DataFrame) -> DataFrame:
     """Every listing entry of ``batches`` with the ``order`` on its call's current page, which may be null.
 
-    Responses that cannot be used are counted in a warning and passed over. If the listed numbers measure small enough
-    to broadcast, only their pages are parsed. Otherwise most pages are wanted anyway, and parsing them all in place
-    costs less than shuffling their markup.
+    Responses that cannot be used are counted in a warning and passed over. Only the current pages of listed calls are
+    parsed, each once. If the listed numbers measure small enough to broadcast, no other page is even shuffled.
     """
     responses = parse_listings(skew_join(fetches, batches.select(*BATCH_KEYS), BATCH_KEYS, "left_semi"))
     responses, seen = checkpoint_measured(
@@ -71,8 +72,10 @@ def listed_orders(batches: DataFrame, fetches: DataFrame, pages: DataFrame) -> D
         log.warning("%d listing responses failed or could not be read; going on without them", seen["n_failed"])
     entries = listing_entries(responses)
     if fits_broadcast(seen["n_items"], seen["item_bytes"]):
-        pages = pages.join(F.broadcast(entries.select("nomor_pkk")), "nomor_pkk", "left_semi")
-    return skew_join(entries, _current_orders(pages), ["nomor_pkk"], "left")
+        wanted = current_pages(pages.join(F.broadcast(entries.select("nomor_pkk")), "nomor_pkk", "left_semi"))
+    else:
+        wanted = current_pages(pages).join(entries.select("nomor_pkk").distinct(), "nomor_pkk")
+    return skew_join(entries, _orders_on(wanted), ["nomor_pkk"], "left")
 
 
 def report_of_runs(batches: DataFrame, orders: DataFrame, verifiers: DataFrame) -> DataFrame:
@@ -106,8 +109,8 @@ def counts_of_runs(batches: DataFrame, orders: DataFrame, verifiers: DataFrame)
 
 def looked_up_orders(lookups: DataFrame, pages: DataFrame) -> DataFrame:
     """``lookups`` with the ``order`` on the current page of their ``nomor_pkk``, or null. No other page is parsed."""
-    wanted = skew_join(pages, lookups.select("nomor_pkk"), ["nomor_pkk"], "left_semi")
-    return skew_join(lookups, _current_orders(wanted), ["nomor_pkk"], "left")
+    wanted = current_pages(skew_join(pages, lookups.select("nomor_pkk"), ["nomor_pkk"], "left_semi"))
+    return skew_join(lookups, _orders_on(wanted), ["nomor_pkk"], "left")
 
 
 def newest_extracted(pages: DataFrame, verifiers: DataFrame) -> DataFrame:
@@ -116,5 +119,5 @@ def newest_extracted(pages: DataFrame, verifiers: DataFrame) -> DataFrame:
     return newest.select(*REPORT_COLUMNS, F.col("fetched_at").alias("as_of"))
 
 
-def _current_orders(pages: DataFrame) -> DataFrame:
-    return read_current_pages(pages, order=pilotage_order()).select("nomor_pkk", "order")
+def _orders_on(pages: DataFrame) -> DataFrame:
+    return read_pages(pages, order=pilotage_order()).select("nomor_pkk", "order")

@@ -1,5 +1,7 @@
 """Pilotage orders: the archive reduced to one typed, freshly labelled row per call."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from fairway.vocabulary import LISTED, PILOTAGE
 # Of a call's archive rows, the one that is greatest in this order is in force.
 VERSION_ORDER = ("exported_at", "row_id")
 
-# The text columns of an order, and the report columns they come from.
+# The texts and times of an order, and the report columns they come from.
 TEXT_COLUMNS = {
     "ship": "nama_kapal",
     "company": "nama_perusahaan",
@@ -21,8 +23,9 @@ TEXT_COLUMNS = {
     "verifier": "verifikator",
     "order_number": "nomor_spk",
 }
+TIME_COLUMNS = {"eta": "eta", "etd": "etd", "ordered_at": "waktu_spk"}
 
-_CALL_NUMBER = r"\APKK\.(DN|LN)\.([A-Z]{5})\."
+_CALL_NUMBER = r"\APKK\.[DL]N\.[A-Z]{5}\."
 
 
 def pilotage_rows(archive: DataFrame) -> DataFrame:
@@ -35,28 +38,36 @@ def rows_in_force(archive: DataFrame) -> DataFrame:
     return latest_per_key(pilotage_rows(archive), ["no_pkk"], VERSION_ORDER)
 
 
-def orders(archive: DataFrame, verifiers: DataFrame, *keep: str) -> DataFrame:
+def orders(archive: DataFrame, verifiers: DataFrame) -> DataFrame:
     """One order per call, with its port, kind, times and tonnage typed, and null for whatever does not read."""
-    kind = null_if_blank(F.regexp_extract("no_pkk", _CALL_NUMBER, 1))
-    typed = rows_in_force(archive).withColumn("eta", portal_time(F.col("eta")))
-    typed = typed.select(
-        *keep,
-        "no_pkk",
+    return versioned_orders(archive, verifiers).drop(*VERSION_ORDER)
+
+
+def versioned_orders(archive: DataFrame, verifiers: DataFrame) -> DataFrame:
+    """:func:`orders` with the ``exported_at`` and ``row_id`` of the archive row that each one comes from."""
+    # Typing comes first: typed rows are smaller to shuffle, and no later filter can make Spark parse a text again.
+    typed = pilotage_rows(archive).select(*VERSION_ORDER, "no_pkk", *_typed_columns())
+    in_force = latest_per_key(typed, ["no_pkk"], VERSION_ORDER)
+    month = utc_month(F.col("eta")).alias("order_month")
+    dated = in_force.select(*VERSION_ORDER, "no_pkk", "port_code", "kind", *TEXT_COLUMNS, *TIME_COLUMNS, month, "gt")
+    return with_label(dated, verifiers, "verifier", into="category")
+
+
+def port_of_call() -> Column:
+    """The port code inside a well-formed ``no_pkk`` such as ``PKK.DN.QXAAA.2503.1``, else null."""
+    return F.when(F.col("no_pkk").rlike(_CALL_NUMBER), F.substring("no_pkk", 8, 5))
+
+
+@cache
+def _typed_columns() -> tuple[Column, ...]:
+    kind = F.when(F.col("no_pkk").startswith("PKK.DN"), "dn").otherwise("ln")
+    return (
         port_of_call().alias("port_code"),
-        F.translate(kind, "DLN", "dln").alias("kind"),
+        F.when(F.col("no_pkk").rlike(_CALL_NUMBER), kind).alias("kind"),
         *(null_if_missing(F.col(source)).alias(name) for name, source in TEXT_COLUMNS.items()),
-        "eta",
-        portal_time(F.col("etd")).alias("etd"),
-        portal_time(F.col("waktu_spk")).alias("ordered_at"),
-        utc_month(F.col("eta")).alias("order_month"),
+        *(portal_time(F.col(source)).alias(name) for name, source in TIME_COLUMNS.items()),
         whole_number(F.col("gt")).alias("gt"),
     )
-    return with_label(typed, verifiers, "verifier", into="category")
-
-
-def port_of_call() -> Column:
-    """The port code inside a well-formed ``no_pkk``, else null."""
-    return null_if_blank(F.regexp_extract("no_pkk", _CALL_NUMBER, 2))
 
 
 def is_listed() -> Column:

@@ -37,14 +37,14 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
 
 def coverage(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     """Per batch, how many of its distinct calls were listed, fetched, usable, titled and reported."""
-    progress = _assess(pages, "fetched_at").select(
+    best_fetches = latest_per_key(pages.withColumn("usable", is_usable()), ["nomor_pkk"], ["usable", *PAGE_ORDER])
+    per_call = _assess(best_fetches).select(
         "nomor_pkk",
-        *PAGE_ORDER,
+        "page_id",
         "usable",
         F.col("title").isNotNull().alias("titled"),
         (F.col("outcome") == "reported").alias("reported"),
     )
-    per_call = latest_per_key(progress, ["nomor_pkk"], ["usable", *PAGE_ORDER])
     calls = listed_calls(fetches).select(*BATCH_KEYS, "nomor_pkk").distinct()
     return (
         skew_join(calls, per_call, ["nomor_pkk"], "left")

@@ -1,4 +1,4 @@
-"""Tables of what the detail pages say. Every usable fetch counts, refetches too, and nothing here shuffles."""
+"""Tables of what the detail pages say. Unless a function says otherwise, every usable fetch counts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from fairway.functions.arrays import bind, named_struct
 from fairway.functions.text import clean_captain
 from fairway.operators.latest import latest_per_key
 from fairway.operators.projection import with_columns_once
-from fairway.sources.pages import outline_usable
+from fairway.sources.pages import BADGE_PARTS, PART_TYPES, TITLE_PARTS, is_usable, outline_usable
 
 PAGE_KEYS = ("page_id", "nomor_pkk", "port_code", "fetched_at")
 PAGE_ORDER = ("fetched_at", "page_id")
@@ -20,17 +20,23 @@ def read_pages(pages: DataFrame, **fields: Column) -> DataFrame:
     return with_columns_once(outline_usable(pages, PAGE_KEYS), **fields).select(*PAGE_KEYS, *fields)
 
 
-def read_current_pages(pages: DataFrame, **fields: Column) -> DataFrame:
-    """:func:`read_pages` for each call's current page: its usable fetch with the latest time, then the greatest id.
+def current_pages(pages: DataFrame) -> DataFrame:
+    """Each call's usable fetch with the latest time, then the greatest id.
 
-    Pages are read where they lie and compared afterwards, so only ``fields`` is shuffled and never the markup.
+    Parsing a page costs many times as much as shuffling it, so superseded copies are dropped first. Each input
+    partition sends on only its own newest copy of a call.
     """
-    return latest_per_key(read_pages(pages, **fields), ["nomor_pkk"], PAGE_ORDER)
+    return latest_per_key(pages.where(is_usable()), ["nomor_pkk"], PAGE_ORDER)
+
+
+def read_current_pages(pages: DataFrame, **fields: Column) -> DataFrame:
+    """:func:`read_pages` for each call's current page."""
+    return read_pages(current_pages(pages), **fields)
 
 
 def visible_text(pages: DataFrame) -> DataFrame:
     """Each page's text without markup, scripts or comments, and how many pieces and tables it has."""
-    return outline_usable(pages).select(
+    return outline_usable(pages, parts=("pieces", "tables")).select(
         "page_id",
         F.size("pieces").alias("n_pieces"),
         F.size("tables").alias("n_tables"),
@@ -42,7 +48,7 @@ def titles(pages: DataFrame) -> DataFrame:
     """The title of each page that has one, where it was found, and the call number and ship that it names."""
     text = F.col("found.text")
     return (
-        with_columns_once(outline_usable(pages), found=call_page.title())
+        with_columns_once(outline_usable(pages, parts=TITLE_PARTS), found=call_page.title())
         .where(text.isNotNull())
         .select(
             "page_id",
@@ -56,7 +62,7 @@ def titles(pages: DataFrame) -> DataFrame:
 
 def captains(pages: DataFrame) -> DataFrame:
     """Each page's captain, as the badge has it and cleaned."""
-    badges = outline_usable(pages, with_badges=True).select("page_id", call_page.captain_badge().alias("badge_text"))
+    badges = outline_usable(pages, parts=BADGE_PARTS).select("page_id", call_page.captain_badge().alias("badge_text"))
     return badges.withColumn("captain", clean_captain(F.col("badge_text")))
 
 
@@ -171,13 +177,13 @@ def call_cards(pages: DataFrame) -> DataFrame:
         outline.table_facts(call_page.SHIP_TABLE), lambda fact: F.concat_ws(": ", fact["key"], fact["value"])
     )
     cards = with_columns_once(
-        outline_usable(pages, ("nomor_pkk", *PAGE_ORDER), with_badges=True),
+        outline_usable(current_pages(pages), ("nomor_pkk", "page_id"), tuple(PART_TYPES)),
         title=call_page.title()["text"],
         captain=clean_captain(call_page.captain_badge()),
         schedule=call_page.schedule(),
         ship_facts=F.array_join(fact_lines, "\n"),
     )
-    return latest_per_key(cards, ["nomor_pkk"], PAGE_ORDER).select(
+    return cards.select(
         "nomor_pkk",
         "page_id",
         "title",

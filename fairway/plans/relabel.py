@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fairway.functions.text import letters_and_digits, null_if_blank, null_if_missing, or_blank
 from fairway.operators.joins import skew_join
+from fairway.operators.projection import with_columns_once
 from fairway.plans.labels import label, with_label
 from fairway.vocabulary import EXTRACT_LIST, PILOTAGE, RELABEL_LIST
 from fairway.workspace import checkpoint_measured
@@ -92,7 +93,7 @@ def near_misses(rows: DataFrame, verifiers: DataFrame, max_distance: int = 2) ->
     spellings = rows.where(F.col("layanan") == PILOTAGE).groupBy("verifikator").agg(F.count("*").alias("n_rows"))
     unlisted = (
         spellings.join(verifiers, F.col("verifikator") == F.col("verifier"), "left_anti")
-        .withColumn("plain", letters_and_digits(F.col("verifikator")))
+        .transform(with_columns_once, plain=letters_and_digits(F.col("verifikator")))
         .withColumn("length", F.length("plain"))
         .where(F.col("length") > 0)
     )

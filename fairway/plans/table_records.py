@@ -7,7 +7,7 @@ from fairway.functions.arrays import bind, entry, merge_repeated_keys
 from fairway.functions.outline import cell_texts, spanned, table_rows, text_of
 from fairway.operators.projection import with_columns_once
 from fairway.operators.sequences import Sequences, position
-from fairway.sources.pages import outline_pages
+from fairway.sources.pages import TABLE_PARTS, outline_pages
 
 FIRST_SEEN = ("first_page_id", "first_record", "first_place")
 
@@ -32,7 +32,7 @@ def records(pages: DataFrame) -> DataFrame:
     body = F.filter(table_rows(0), lambda _, at: (at > 0) | F.col("header").isNull())
     filled = F.filter(F.transform(body, data_texts), lambda values: F.size(values) > 0)
     return (
-        with_columns_once(outline_pages(pages, ["table_page_id"]), header=header)
+        with_columns_once(outline_pages(pages, ["table_page_id"], TABLE_PARTS), header=header)
         .select("table_page_id", "header", F.posexplode(filled).alias("record_index", "values"))
         .select("table_page_id", "record_index", merge_repeated_keys(F.transform("values", field)).alias("fields"))
     )

@@ -17,7 +17,12 @@ BOTH_KINDS = ("dn", "ln")
 
 
 def single_run(
-    spark: SparkSession, ports: Sequence[str], year: int | None, months: Sequence[int], kinds: Sequence[str]
+    spark: SparkSession,
+    ports: Sequence[str] = (ALL_PORTS,),
+    year: int = DEFAULT_YEAR,
+    months: Sequence[int] = WHOLE_YEAR,
+    kinds: Sequence[str] = BOTH_KINDS,
+    lookup: str | None = None,
 ) -> DataFrame:
     """A run that starts now with these options, as one row shaped like ``crawl_runs``."""
     return spark.range(0, 1, numPartitions=1).select(
@@ -27,7 +32,7 @@ def single_run(
         F.lit(year).cast("int").alias("call_year"),
         F.lit(list(months)).cast("array<int>").alias("call_months"),
         F.lit(list(kinds)).cast("array<string>").alias("kinds"),
-        F.lit(None).cast("string").alias("lookup_pkk"),
+        F.lit(lookup).cast("string").alias("lookup_pkk"),
     )
 
 

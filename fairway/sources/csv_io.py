@@ -1,16 +1,13 @@
 """CSV as spreadsheets expect it: UTF-8, a header in every file, doubled quotes, and every value kept as text."""
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fairway.functions.csv_text import BYTE_ORDER_MARK, split_fields, split_records
-from fairway.sources.files import Location
-
-log = logging.getLogger(__name__)
+from fairway.sources.files import Location, publish
 
 # A file with quoted line breaks cannot be split among tasks when it is read, so no part may grow without bound.
 RECORDS_PER_FILE = 1_000_000
@@ -56,7 +53,7 @@ def write_csv(
     folder_per: str | None = None,
     replace: bool = False,
 ) -> int:
-    """Publish ``frame`` as CSV and return the number of rows; see :func:`publish`.
+    """Publish ``frame`` as CSV and return the number of rows; see :func:`fairway.sources.files.publish`.
 
     ``headers`` names the columns in the files. ``folder_per`` is a further column that is not written: each of its
     values gets a folder of its own. Null and ``''`` are both written blank.
@@ -75,41 +72,5 @@ def write_csv(
     return publish(renamed, path, write, replace)
 
 
-def publish(frame: DataFrame, path: str, write: Callable[[DataFrame, str], None], replace: bool = False) -> int:
-    """Write ``frame`` beside ``path``, move it there once it is complete, and return the number of rows.
-
-    A new path stays absent if there are no rows. With ``replace``, what ``path`` held is kept beside it under a hidden
-    name, and only after the new files are complete, so ``frame`` may be reading it and a failure leaves it intact.
-    """
-    target = Location(frame.sparkSession, path)
-    exists = target.exists()
-    if exists and not replace:
-        raise FileExistsError(f"{target.path} exists already")
-    written = Observation()
-    with target.draft() as draft:
-        write(frame.observe(written, F.count("*").alias("rows")), draft.path)
-        n_rows = written.get["rows"]
-        if exists:
-            _swap(draft, target)
-        elif n_rows:
-            draft.move_to(target)
-    if exists or n_rows:
-        log.info("Saved %d rows to %s", n_rows, target.path)
-    else:
-        log.info("No rows to save to %s", target.path)
-    return n_rows
-
-
-def _swap(draft: Location, target: Location) -> None:
-    previous = target.hidden_sibling("previous")
-    target.move_to(previous)
-    try:
-        draft.move_to(target)
-    except BaseException:
-        previous.move_to(target)
-        raise
-    log.info("The previous version is kept at %s", previous.path)
-
-
 def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])

@@ -1,11 +1,11 @@
-"""Paths on whatever file system the session uses: local disk, HDFS or an object store."""
+"""Paths and safe writes on whatever file system the session uses: local disk, HDFS or an object store."""
 
 import logging
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -52,14 +52,57 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    @contextmanager
-    def draft(self) -> Iterator["Location"]:
-        """A new hidden path beside this one to write to. What is still there at the end is discarded."""
-        draft = self.hidden_sibling("draft")
-        try:
-            yield draft
-        finally:
-            draft._system.delete(draft._path, True)
+    def _discard(self) -> None:
+        self._system.delete(self._path, True)
+
+
+def publish(frame: DataFrame, path: str, write: Callable[[DataFrame, str], None], replace: bool = False) -> int:
+    """Write ``frame`` to a draft beside ``path``, move it there once it is complete, and return the number of rows.
+
+    A new path stays absent if there are no rows. With ``replace``, what ``path`` held is kept beside it under a hidden
+    name, and only after the new files are complete, so ``frame`` may be reading it and a failure leaves it intact.
+    Nothing but the draft is ever deleted.
+    """
+    target = Location(frame.sparkSession, path)
+    exists = target.exists()
+    if exists and not replace:
+        raise FileExistsError(f"{target.path} exists already")
+    draft, written = target.hidden_sibling("draft"), Observation()
+    try:
+        write(frame.observe(written, F.count("*").alias("rows")), draft.path)
+        n_rows = written.get["rows"]
+        if exists:
+            _swap(_as_one_file(draft) if target.is_file() else draft, target)
+        elif n_rows:
+            draft.move_to(target)
+        else:
+            log.info("No rows to save to %s", target.path)
+            return 0
+    finally:
+        draft._discard()
+    log.info("Saved %d rows to %s", n_rows, target.path)
+    return n_rows
+
+
+def _as_one_file(draft: Location) -> Location:
+    """The draft's only part file, so that a file is replaced by a file; the draft itself if it has several."""
+    parts = [name for name in draft.names() if name.startswith("part-")]
+    if len(parts) != 1:
+        return draft
+    # On a local disk a checksum file would follow it, and make Spark reject the report once someone has edited it.
+    draft.child(f".{parts[0]}.crc")._discard()
+    return draft.child(parts[0])
+
+
+def _swap(draft: Location, target: Location) -> None:
+    previous = target.hidden_sibling("previous")
+    target.move_to(previous)
+    try:
+        draft.move_to(target)
+    except BaseException:
+        previous.move_to(target)
+        raise
+    log.info("The previous version is kept at %s", previous.path)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:

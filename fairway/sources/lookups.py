@@ -1,0 +1,63 @@
+"""The built-in lookup tables, with which a new data folder starts."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fairway.sources.tables import SCHEMAS
+from fairway.vocabulary import EXTRACT_LIST, RELABEL_LIST
+
+# Codes of the ports that "all" stands for.
+PORT_CODES = """
+    IDGRE IDJKT IDSUB IDPNK IDSRG IDMES IDBPN IDMAK IDPLM IDBJM
+    IDTGR IDBTH IDBLW IDKOE IDAMI IDTRK IDBDO IDPBL IDTTE IDBTJ
+    IDKDI IDKBR IDPDG IDUPG IDMDC IDBJW IDTKG IDBKS IDSWQ IDTIM
+    IDAMQ IDFKQ IDNAH IDMEQ IDWMU IDJBR IDSIQ IDTJQ IDGTO IDKAU
+    IDKBU IDDUM IDBTN IDCXP IDBJU IDCEB IDLBR IDKUM IDSMQ IDSTU
+""".split()
+
+# The spellings under which the listed operator appears as a verifier, as extraction knows them.
+EXTRACT_VERIFIERS = (
+    "PT. PELABUHAN INDONESIA (Persero)",
+    "PT PELABUHAN INDONESIA (PERSERO) REGIONAL 2 PONTIANAK",
+    "PT. PELABUHAN INDONESIA (PERSERO) REGIONAL 2 BANTEN",
+    "PT. PELABUHAN INDONESIA (PERSERO) REGIONAL 3 Tj. Emas",
+    "PT. PELABUHAN INDONESIA (Persero) Cab. Gresik",
+    "PT. PELABUHAN INDONESIA (PERSERO) REGIONAL 4 CAB. MAKASSAR",
+    "PT. PELABUHAN INDONESIA (PERSERO) REGIONAL 4 CAB. BALIKPAPAN",
+    "PT PELINDO JASA MARITIM",
+    "PT. PELABUHAN INDONESIA (Persero) CABANG KUPANG",
+    "PT. PELABUHAN INDONESIA (Persero) Cab. Belawan",
+    "PT. PELABUHAN INDONESIA (Persero) Cab. Palembang",
+    "PT. PELABUHAN INDONESIA (PERSERO) REGIONAL 4 CAB. TERNATE",
+    "PT. PELABUHAN INDONESIA (PERSERO) REGIONAL 4 CAB. KENDARI",
+    "PT. PELABUHAN INDONESIA (Persero) Cab. Pulau Ba'ai",
+    "PT. PELABUHAN INDONESIA (PERSERO) REGIONAL 4 CAB. TARAKAN",
+    "PELABUHAN INDONESIA",
+    "PT. PELABUHAN INDONESIA (Persero) Cab. Tanjung Pandan",
+    "PT. PELABUHAN INDONESIA (PERSERO) REGIONAL 4 CAB. AMBON",
+    "PT. PELABUHAN INDONESIA (PERSERO) REGIONAL 4 CAB. GORONTALO",
+    "KANTOR KESYAHBANDARAN DAN OTORITAS PELABUHAN UTAMA TANJUNG PRIOK",
+    "PT. PELABUHAN INDONESIA (Persero) Batulicin",
+    "PT. Pelabuhan Indonesia (Persero) Regional 1 Cabang Dumai",
+    "PT. PELABUHAN INDONESIA (Persero) CABANG SATUI",
+    "PT. PELABUHAN INDONESIA (Persero) CABANG SAMPIT",
+    "PT Pelabuhan Indonesia",
+    "PT. PELABUHAN INDONESIA (Persero) CABANG LEMBAR",
+    "PT. PELABUHAN INDONESIA (Persero) Cab. Cilacap",
+    "PT. PELABUHAN INDONESIA (Persero) CABANG TANJUNG WANGI",
+    "PT PELABUHAN INDONESIA (PERSERO)",
+)
+
+# Relabelling knows the same spellings, except that it spells the one harbour master's office differently.
+RELABEL_VERIFIERS = tuple(name.replace("KESYAHBANDARAN", "KESYAHBANDAR") for name in EXTRACT_VERIFIERS)
+
+
+def ports(spark: SparkSession) -> DataFrame:
+    """The built-in ports in the shape of the ``ports`` table. Names and sea areas are left for the user to fill in."""
+    return spark.createDataFrame([(code, None, None) for code in PORT_CODES], SCHEMAS["ports"])
+
+
+def verifier_lists(spark: SparkSession) -> DataFrame:
+    """Both built-in lists in the shape of the ``verifier_lists`` table."""
+    lists = {EXTRACT_LIST: EXTRACT_VERIFIERS, RELABEL_LIST: RELABEL_VERIFIERS}
+    rows = [(verifier, name) for name, verifiers in lists.items() for verifier in verifiers]
+    return spark.createDataFrame(rows, SCHEMAS["verifier_lists"])

@@ -1,48 +1,94 @@
 """The one step of page reading that Spark has no expression for: pairing start tags with their end tags.
 
-A batch of pages becomes one run of tokens, each a tag with the text before it. A single loop finds where every
-element ends; the rest is counting over the whole batch. No tag is implied: an end tag closes the nearest open
+A batch of pages becomes one run of tokens, each a tag with the text before it, and is worked on as whole arrays. Only
+the rare tags that need a closer look are handled one by one. No tag is implied: an end tag closes the nearest open
 element of its name with everything inside, or else is ignored, and the end of the page closes all.
 """
 
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Sequence
+from functools import cached_property
 from html import unescape
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from fairway.functions.text import WHITE_SPACE
+
 # Elements that have no content. Scripts and styles are read as one token, so they close at once too.
 CHILDLESS = frozenset("area base br col embed hr img input link meta param source track wbr script style".split())
 
+# Each page is wrapped in an element whose name is a byte that UTF-8 text cannot hold.
+_PAGE_START, _PAGE_END = b"<\xff>", b"</\xff>"
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-_RAW_TEXT = "|".join(
-    rf"(?i:{name})(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\s*(?i:{name})\s*>|\Z)" for name in ("script", "style")
-)
 _MARKUP = re.compile(
-    rf"(<(?:/[^>]*+>?|t[dhr]>|{_RAW_TEXT}|[a-zA-Z]{_ATTRIBUTES}>?"
-    r"|!--.*?(?:--\s*>|\Z)|!\[CDATA\[.*?(?:\]\]>|\Z)|[!?][^>]*+>?))",
-    re.DOTALL,
+    rf"<(?:(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\s*\1\s*>|\Z)|[a-z\xff]{_ATTRIBUTES}>?"
+    r"|!--.*?(?:--\s*>|\Z)|!\[CDATA\[.*?(?:\]\]>|\Z)|[/!?][^>]*+>?)".encode(),
+    re.DOTALL | re.IGNORECASE,
 )
-_TAG = re.compile(rf"<(/\s*)?([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>(.*)", re.DOTALL)
+_TAG = re.compile(rf"<(/\s*)?([a-zA-Z\udcff][^\s/>]*+)({_ATTRIBUTES})>(.*)", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_MORE_TEXT = b"\"'>"
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 
 _CLOSES, _IGNORED, _OPENS, _STANDS_ALONE = range(4)
-# The page itself is the outermost element. No markup can spell these two tokens or their name.
-_PAGE_TOKENS = {"(": (_OPENS, "#page", "", ""), ")": (_CLOSES, "#page", "", "")}
+
+
+def _split(pages: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The texts and the tags of ``pages``, which are UTF-8 bytes; text number ``n`` comes before tag number ``n``."""
+    wrapped = [_PAGE_START + page.decode(errors="replace").encode() + _PAGE_END for page in pages.to_pylist()]
+    data, page_ends = b"".join(wrapped), np.cumsum([len(page) for page in wrapped]) - len(_PAGE_END)
+    characters = np.frombuffer(data, np.uint8)
+    brackets = np.flatnonzero((characters == ord("<")) | (characters == ord(">")))
+    is_closing = characters[brackets] == ord(">")
+    opening = np.flatnonzero(~is_closing)
+    starts, ends = brackets[opening], (brackets + is_closing)[opening + 1]
+
+    # Nearly every tag ends at the next bracket. The others are those that read differently when more text follows
+    # them: scripts, comments, brackets inside quotes, and a "<" that is just text.
+    guesses = _cut(data, starts, ends, tags=True).dictionary_encode()
+    is_doubtful = [_MARKUP.sub(b"", guess + _MORE_TEXT, 1) != _MORE_TEXT for guess in guesses.dictionary.to_pylist()]
+    doubtful = np.flatnonzero(np.take(is_doubtful, guesses.indices))
+    is_tag = np.ones(len(starts), bool)
+    for at, page_end in zip(doubtful.tolist(), page_ends[page_ends.searchsorted(starts[doubtful])].tolist()):
+        if tag := is_tag[at] and _MARKUP.match(data, starts[at], page_end):
+            ends[at] = tag.end()
+            is_tag[at + 1 : at + tag[0].count(b"<")] = False
+        else:
+            is_tag[at] = False
+    starts, ends = starts[is_tag], ends[is_tag]
+    return _cut(data, starts, ends, tags=False).view(pa.large_string()), _cut(data, starts, ends, tags=True)
+
+
+def _cut(data: bytes, starts: np.ndarray, ends: np.ndarray, tags: bool) -> pa.Array:
+    """The stretches of ``data`` from each start to its end, or else those that lead up to each start."""
+    bounds = np.zeros(2 * len(starts) + 1, np.int64)
+    bounds[1::2], bounds[2::2] = starts, ends
+    parts = pa.Array.from_buffers(pa.large_binary(), 2 * len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    return parts.take(np.arange(int(tags), len(parts), 2))
 
 
 def _decode(text: str) -> str:
     return unescape(_OVERLONG_NUMBER.sub("\ufffd", text))
 
 
-def _read_tag(markup: str) -> tuple[int, str, str, str]:
+def _visible(texts: pa.Array) -> pa.Array:
+    """``texts`` with character entities decoded and white space stripped."""
+    has_entity = pc.match_substring(texts, "&")
+    encoded = texts.filter(has_entity).dictionary_encode()
+    decoded = pa.array(map(_decode, encoded.dictionary.to_pylist()), texts.type).take(encoded.indices)
+    return pc.utf8_trim(pc.replace_with_mask(texts, has_entity, decoded), WHITE_SPACE).cast(pa.string())
+
+
+def _read_tag(markup: bytes) -> tuple[int, str, str, str]:
     """What a tag does, its name, its class, and the text hidden in it: attribute values, comment or script."""
-    tag = _TAG.match(markup)
+    text = markup.decode(errors="surrogateescape")
+    tag = _TAG.match(text)
     if not tag:
-        return _PAGE_TOKENS.get(markup, (_IGNORED, "", "", markup))
+        return _IGNORED, "", "", text
     is_end, name, attributes, raw_text = tag[1], tag[2].lower(), tag[3], tag[4]
     if is_end:
         return _CLOSES, name, "", ""
@@ -52,45 +98,52 @@ def _read_tag(markup: str) -> tuple[int, str, str, str]:
     return _STANDS_ALONE if stands_alone else _OPENS, name, values.get("class", ""), hidden
 
 
-def _pair_tags(actions: list[int], names: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For every token, the token that closes it (itself if it opens nothing) and the element it lies in."""
-    ends, parents = list(range(len(actions))), []
-    n_open = dict.fromkeys(names, 0)
-    current = -1
-    for at, (action, name) in enumerate(zip(actions, names)):
-        parents.append(current)
-        if action == _OPENS:
-            current = at
+def _pair_tags(actions: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """For every token the position of the token that closes it, which is its own if it opens nothing."""
+    ends = np.arange(len(actions))
+    left = np.flatnonzero((actions == _OPENS) | (actions == _CLOSES))
+    signed_names = np.where(actions == _OPENS, names, ~names)
+
+    # A start tag followed by its own end tag is a pair wherever it stands; taking those out brings others together.
+    while True:
+        remaining = signed_names[left]
+        pairs = np.flatnonzero((remaining[:-1] >= 0) & (remaining[:-1] == ~remaining[1:]))
+        if len(pairs) * 100 <= len(left):
+            break
+        ends[left[pairs]] = left[pairs + 1]
+        left = np.delete(left, np.append(pairs, pairs + 1))
+
+    stack, n_open = [], Counter()
+    for at, name in zip(left.tolist(), remaining.tolist()):
+        if name >= 0:
+            stack.append((at, name))
             n_open[name] += 1
-        elif action == _CLOSES and n_open[name]:
+        elif n_open[~name]:
             closed = None
-            while closed != name:
-                closed, ends[current] = names[current], at
+            while closed != ~name:
+                start, closed = stack.pop()
+                ends[start] = at
                 n_open[closed] -= 1
-                current = parents[current]
-    return np.array(ends), np.array(parents)
+    return ends
 
 
 class Tokens:
     """The tokens of a batch of pages. Methods take and give boolean masks with one place per token."""
 
-    def __init__(self, pages: Iterable[str]):
-        parts = []
-        for page in pages:
-            parts += ["", "(", *_MARKUP.split(page), ")"]
-        self.texts = pa.array([(_decode(text) if "&" in text else text).strip() for text in parts[::2]], pa.string())
+    def __init__(self, pages: pa.Array):
+        texts, tags = _split(pages)
+        self.texts = _visible(texts)
         self.is_piece = pc.binary_length(self.texts).to_numpy() > 0
 
         # Pages repeat a handful of tags, so each distinct one is read once.
-        tags = pa.array(parts[1::2], pa.string()).dictionary_encode()
-        self._tag_of = tags.indices.to_numpy()
+        tags = tags.dictionary_encode()
+        self._tag_of = tags.indices.to_numpy().astype(np.intp)
         actions, self._names, self._classes, self._hidden = zip(*map(_read_tag, tags.dictionary.to_pylist()))
         actions = self._per_token(actions)
         self.is_element = actions >= _OPENS
-        self.ends, self.parents = _pair_tags(actions.tolist(), self._per_token(self._names, object).tolist())
-
-        self._page_starts = np.flatnonzero(self.parents < 0)
-        self._page_of = np.cumsum(self.parents < 0) - 1
+        numbers = {name: number for number, name in enumerate(self._names)}
+        self.ends = _pair_tags(actions, self._per_token([numbers[name] for name in self._names]))
+        self._page_starts = np.flatnonzero(self._tag_of == self._tag_of[0])
 
     def named(self, *names: str) -> np.ndarray:
         """The elements with one of these tag names."""
@@ -102,7 +155,7 @@ class Tokens:
 
     def names(self, elements: np.ndarray) -> pa.Array:
         """The tag name of each of ``elements``."""
-        return pa.array(self._names, pa.string()).take(self._tag_of[elements])
+        return pa.array(np.array(self._names, object)[self._tag_of[elements]], pa.string())
 
     def mention(self, elements: np.ndarray, word: str) -> np.ndarray:
         """For each of ``elements``, whether ``word`` is in its own attributes or in any text or tag inside it."""
@@ -110,23 +163,33 @@ class Tokens:
         seen = np.cumsum(in_tag | pc.match_substring(self.texts, word).to_numpy(zero_copy_only=False))
         return in_tag[elements] | (seen[self.ends[elements]] > seen[elements])
 
-    def spans(self, elements: np.ndarray, members: np.ndarray) -> dict[str, np.ndarray]:
-        """For each of ``elements``, the ``start`` and ``size`` of the run of its page's ``members`` inside it."""
+    def spans(self, positions: np.ndarray, members: np.ndarray) -> dict[str, np.ndarray]:
+        """The ``start`` and ``size`` of the run of its page's ``members`` inside the element at each position."""
         seen = np.cumsum(members, dtype=np.int32)
-        on_earlier_pages = seen[self._page_starts][self._page_of[elements]]
-        return {"start": seen[elements] - on_earlier_pages, "size": seen[self.ends[elements]] - seen[elements]}
-
-    def next_siblings(self, elements: np.ndarray) -> np.ndarray:
-        """The position of the element that follows each of these positions under the same parent, else its own."""
+        on_earlier_pages = seen[self._page_starts][np.searchsorted(self._page_starts, positions, side="right") - 1]
+        return {"start": seen[positions] - on_earlier_pages, "size": seen[self.ends[positions]] - seen[positions]}
+
+    @cached_property
+    def parents(self) -> np.ndarray:
+        """For every token the position of the innermost element around it; -1 for the start of a page."""
+        n_tokens, everywhere = len(self.ends), np.arange(len(self.ends))
+        opens = self.ends > everywhere
+        depth_after = np.cumsum(opens - np.bincount(self.ends[opens], minlength=n_tokens))
+        by_depth = np.append(0, np.sort((depth_after * n_tokens + everywhere + 1)[opens]))
+        inside = np.append(0, depth_after[:-1]) * n_tokens + everywhere
+        return by_depth[np.searchsorted(by_depth, inside, side="right") - 1] % n_tokens - 1
+
+    def next_siblings(self, positions: np.ndarray) -> np.ndarray:
+        """The position of the element that follows each of these under the same parent, or else its own."""
         starts = np.flatnonzero(self.is_element)
-        following = starts[np.searchsorted(starts, self.ends[elements], side="right").clip(max=len(starts) - 1)]
-        parents = self.parents[elements]
-        return np.where((self.parents[following] == parents) & (parents >= 0), following, elements)
+        following = starts[np.searchsorted(starts, self.ends[positions], side="right").clip(max=len(starts) - 1)]
+        parents = self.parents[positions]
+        return np.where((self.parents[following] == parents) & (parents >= 0), following, positions)
 
     def by_page(self, mask: np.ndarray, values: pa.Array) -> pa.ListArray:
         """``values``, one for each token of ``mask``, as one list per page."""
         offsets = np.searchsorted(np.flatnonzero(mask), np.append(self._page_starts, len(mask)))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
-    def _per_token(self, per_tag: Iterable, dtype: type | None = None) -> np.ndarray:
-        return np.array(per_tag, dtype)[self._tag_of]
+    def _per_token(self, per_tag: Sequence) -> np.ndarray:
+        return np.take(per_tag, self._tag_of)

@@ -8,18 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairway.functions.call_page import TITLE_TAGS
 from fairway.sources.markup import Tokens
-from fairway.vocabulary import SERVICE_TABLE_MARKER
-
-OUTLINE = """
-    pieces array<string>,
-    headings array<struct<start: int, size: int, tag: string>>,
-    cells array<struct<start: int, size: int, is_header: boolean>>,
-    rows array<struct<start: int, size: int, marked: boolean>>,
-    tables array<struct<start: int, size: int>>
-"""
-BADGES = "badges array<struct<start: int, size: int>>, nearby_badges array<int>"
+from fairway.vocabulary import BADGE_CLASS, SERVICE_TABLE_MARKER, TITLE_TAGS
+
+# The parts of an outline. A span is a start and a size within another part of the same page.
+PART_TYPES = {
+    "pieces": "array<string>",
+    "headings": "array<struct<start: int, size: int, tag: string>>",
+    "cells": "array<struct<start: int, size: int, is_header: boolean>>",
+    "rows": "array<struct<start: int, size: int, marked: boolean>>",
+    "tables": "array<struct<start: int, size: int>>",
+    "badges": "array<struct<start: int, size: int>>",
+    "nearby_badges": "array<int>",
+}
+TITLE_PARTS = ("pieces", "headings")
+BADGE_PARTS = ("pieces", "badges", "nearby_badges")
+TABLE_PARTS = ("pieces", "cells", "rows", "tables")
+USUAL_PARTS = (*TABLE_PARTS, "headings")
 
 # Few enough that a batch's tokens stay in the processor's cache.
 PAGES_PER_BATCH = 256
@@ -30,19 +35,17 @@ def is_usable() -> Column:
     return F.col("http_status").eqNullSafe(200) & F.col("html").isNotNull() & (F.col("html") != "")
 
 
-def outline_pages(pages: DataFrame, keep: Sequence[str], with_badges: bool = False) -> DataFrame:
-    """The columns ``keep`` and the outline of every non-empty ``html``, parsed where the page already lies.
+def outline_pages(pages: DataFrame, keep: Sequence[str], parts: Sequence[str] = USUAL_PARTS) -> DataFrame:
+    """The columns ``keep`` and some ``parts`` of the outline of every non-empty ``html``.
 
-    ``pieces`` are the stripped, non-empty texts between tags. ``headings`` and ``cells`` span pieces, ``rows`` span
-    cells and ``tables`` span rows; a row is ``marked`` if its markup mentions the service header. ``with_badges``
-    adds the ``badges``, which span pieces, and for every piece the number of the nearest badge, if it has one.
+    ``pieces`` are the stripped, non-empty texts between tags. ``headings``, ``badges`` and ``cells`` span pieces,
+    ``rows`` span cells and ``tables`` span rows; a row is ``marked`` if its markup mentions the service header.
+    ``nearby_badges`` has, for every piece, the number of the badge next to it, or null.
 
     Spark cannot push a filter through this step, so narrow ``pages`` first.
     """
     source = pages.where(F.col("html") != "").select(*keep, F.col("html").cast("binary"))
-    parts = StructType.fromDDL(f"{OUTLINE}, {BADGES}" if with_badges else OUTLINE)
-    schema = StructType([*source.schema.fields[:-1], *parts.fields])
-    names = schema.names
+    outline = StructType.fromDDL(", ".join(f"{part} {PART_TYPES[part]}" for part in parts))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,42 +53,50 @@ def outline_pages(pages: DataFrame, keep: Sequence[str], with_badges: bool = Fal
                 *kept, html = batch.slice(offset, PAGES_PER_BATCH).columns
                 # A call that is looked up again and again lands as identical copies; those are parsed once.
                 copies = html.dictionary_encode()
-                tokens = Tokens(page.decode(errors="replace") for page in copies.dictionary.to_pylist())
-                outline = _outline(tokens) + (_badges(tokens) if with_badges else [])
-                yield pa.record_batch(kept + [part.take(copies.indices) for part in outline], names)
+                tokens = Tokens(copies.dictionary)
+                columns = [_part(tokens, part).take(copies.indices) for part in parts]
+                yield pa.record_batch(kept + columns, [*keep, *parts])
 
-    return source.mapInArrow(parse, schema)
+    return source.mapInArrow(parse, StructType([*source.schema.fields[:-1], *outline.fields]))
 
 
-def outline_usable(fetches: DataFrame, keep: Sequence[str] = ("page_id",), with_badges: bool = False) -> DataFrame:
+def outline_usable(
+    fetches: DataFrame, keep: Sequence[str] = ("page_id",), parts: Sequence[str] = USUAL_PARTS
+) -> DataFrame:
     """:func:`outline_pages` for the fetches that brought back a page."""
-    return outline_pages(fetches.where(is_usable()), keep, with_badges)
-
-
-def _outline(tokens: Tokens) -> list[pa.Array]:
-    pieces, cells, rows = tokens.is_piece, tokens.named("td", "th"), tokens.named("tr")
-    headings = tokens.named(*TITLE_TAGS)
-    return [
-        tokens.by_page(pieces, tokens.texts.filter(pieces)),
-        _spans(tokens, headings, pieces, tag=tokens.names(headings)),
-        _spans(tokens, cells, pieces, is_header=tokens.named("th")[cells]),
-        _spans(tokens, rows, cells, marked=tokens.mention(rows, SERVICE_TABLE_MARKER)),
-        _spans(tokens, tokens.named("table"), rows),
-    ]
-
-
-def _badges(tokens: Tokens) -> list[pa.Array]:
-    """The badges, and for each piece the first badge inside its parent or else inside the parent's next sibling."""
-    badges = tokens.with_class("badge")
-    parents = tokens.parents[tokens.is_piece]
+    return outline_pages(fetches.where(is_usable()), keep, parts)
+
+
+def _part(tokens: Tokens, name: str) -> pa.Array:
+    pieces = tokens.is_piece
+    match name:
+        case "pieces":
+            return tokens.by_page(pieces, tokens.texts.filter(pieces))
+        case "headings":
+            headings = tokens.named(*TITLE_TAGS)
+            return _spans(tokens, headings, pieces, tag=tokens.names(headings))
+        case "cells":
+            cells = tokens.named("td", "th")
+            return _spans(tokens, cells, pieces, is_header=tokens.named("th")[cells])
+        case "rows":
+            rows = tokens.named("tr")
+            return _spans(tokens, rows, tokens.named("td", "th"), marked=tokens.mention(rows, SERVICE_TABLE_MARKER))
+        case "tables":
+            return _spans(tokens, tokens.named("table"), tokens.named("tr"))
+        case "badges":
+            return _spans(tokens, tokens.with_class(BADGE_CLASS), pieces)
+        case _:
+            return tokens.by_page(pieces, _nearby_badges(tokens))
+
+
+def _nearby_badges(tokens: Tokens) -> pa.Array:
+    """For each piece the first badge inside its parent, or else inside the parent's next sibling."""
+    badges, parents = tokens.with_class(BADGE_CLASS), tokens.parents[tokens.is_piece]
     inside, beside = tokens.spans(parents, badges), tokens.spans(tokens.next_siblings(parents), badges)
     nearest = np.where(inside["size"] > 0, inside["start"], beside["start"])
-    return [
-        _spans(tokens, badges, tokens.is_piece),
-        tokens.by_page(tokens.is_piece, pa.array(nearest, mask=inside["size"] + beside["size"] == 0)),
-    ]
+    return pa.array(nearest, mask=inside["size"] + beside["size"] == 0)
 
 
 def _spans(tokens: Tokens, elements: np.ndarray, members: np.ndarray, **details: np.ndarray | pa.Array) -> pa.Array:
-    fields = tokens.spans(elements, members) | details
+    fields = tokens.spans(np.flatnonzero(elements), members) | details
     return tokens.by_page(elements, pa.StructArray.from_arrays(list(fields.values()), list(fields)))

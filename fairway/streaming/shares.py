@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairway.functions.times import utc_date
-from fairway.plans.orders import VERSION_ORDER, is_listed, order_share, orders, pilotage_rows
+from fairway.plans.orders import VERSION_ORDER, is_listed, order_share, pilotage_rows, versioned_orders
 from fairway.sources.stored import KeyedTable
 from fairway.streaming.stream import Stream
 from fairway.workspace import checkpoint
@@ -27,7 +27,7 @@ def daily_share(report_rows: DataFrame, verifiers: DataFrame, folder: str) -> St
     )
 
     def update(rows: DataFrame, number: int) -> None:
-        offered = checkpoint(_contributions(orders(rows, verifiers, *VERSION_ORDER)))
+        offered = checkpoint(_contributions(versioned_orders(rows, verifiers)))
         counted = calls.read(matching=offered.select("no_pkk"), before=number)
         accepted = checkpoint(_newer(offered, counted))
         differences = _differences(accepted)

@@ -27,6 +27,12 @@ BATCH_KEYS = ("port_code", "kind", "call_year", "call_month")
 # Every call number starts with this marker.
 CALL_MARKER = "PKK."
 
+# Tags that may hold a page's title, most trusted first.
+TITLE_TAGS = ("h1", "h2", "h3", "h4", "title")
+
+# The captain's name stands in an element whose class contains this.
+BADGE_CLASS = "badge"
+
 # The word that marks a service table, and that table's columns from left to right.
 SERVICE_TABLE_MARKER = "Layanan"
 SERVICE_FIELDS = (
