@@ -89,10 +89,12 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         "type": {datetime: _utc_time, date: date.fromisoformat}.get(value_type, value_type),
         "nargs": "*" if get_origin(parameter.annotation) is Sequence else None,
     }
+    flag = "--" + parameter.name.replace("_", "-")
     if parameter.default is inspect.Parameter.empty:
         command.add_argument(parameter.name, **reading)
+    elif value_type is bool:
+        command.add_argument(flag, action="store_true")
     else:
-        flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
 
 

@@ -11,7 +11,7 @@ from fairway.jobs.notices import warn_about
 from fairway.operators.partitions import spread
 from fairway.plans import relabel, report_files
 from fairway.sources.csv_files import land_csv_folder, parse_csv_files
-from fairway.sources.csv_io import named, read_back, read_csv, write_csv
+from fairway.sources.csv_io import read_back, read_csv, write_csv
 from fairway.sources.files import Location, publish
 from fairway.sources.tables import read_for_parsing, read_table
 from fairway.vocabulary import LISTED, RELABEL_LIST, REPORT_COLUMNS, RIVAL
@@ -29,13 +29,13 @@ def relabel_csv(spark: SparkSession, path: str, data_dir: str | None = None) ->
     """
     verifiers = read_verifiers(spark, data_dir, RELABEL_LIST)
     before, after = Observation(), Observation()
-    report = read_csv(spark, path).observe(before, F.count("*").alias("rows_before"))
-    relabelled = relabel.relabelled(report, verifiers).observe(
-        after,
-        F.count("*").alias("rows_after"),
-        *(F.count_if(named(relabel.LABEL_HEADER) == label).alias(label) for label in (LISTED, RIVAL)),
-    )
-    write_csv(relabelled, path, byte_order_mark=True, replace=True)
+    report = read_csv(spark, path)
+    counted = report._replace(rows=report.rows.observe(before, F.count("*").alias("rows_before")))
+    rows = relabel.relabelled(counted, verifiers)
+    new_label = F.col(report.column(relabel.LABEL_HEADER))
+    per_label = (F.count_if(new_label == label).alias(label) for label in (LISTED, RIVAL))
+    rows = rows.observe(after, F.count("*").alias("rows_after"), *per_label)
+    write_csv(rows, path, report.headers, byte_order_mark=True, replace=True)
     counts = before.get | after.get
     log.info("Relabelled %s: %s", path, counts)
     return counts
@@ -49,33 +49,38 @@ def report_relabel(spark: SparkSession, data_dir: str, output: str | None = None
     return read_back(spark, path, REPORT_COLUMNS)
 
 
-def relabel_files(files: DataFrame, verifiers: DataFrame, output: str) -> DataFrame:
+def relabel_files(files: DataFrame, verifiers: DataFrame, output: str, as_table: bool = False) -> DataFrame:
     """Write each of the landed ``files`` that can be relabelled to ``output``, and return every file's outcome.
 
-    A file keeps its own columns and goes to a folder named for its id. A refused file is logged and not touched.
+    A file keeps its own columns and goes to a folder named for its id. Millions of small files are better kept
+    ``as_table``, one per row. A refused file is logged and not touched.
     """
-    lines = checkpoint(report_files.relabelled_lines(parse_csv_files(files), verifiers))
+    outcomes = checkpoint(report_files.relabelled_files(parse_csv_files(files), verifiers))
     is_rewritten = F.col("outcome") == report_files.REWRITTEN
-    warn_about(lines.where(~is_rewritten).select("file_name", "outcome", "missing_column"), "Refused")
-
-    def write(rewritten: DataFrame, path: str) -> None:
-        # One task writes each file, which is no more than the one cell that the file came from.
-        ordered = spread(rewritten, "file_id").sortWithinPartitions("file_id", "line_index")
-        ordered.select("file_id", "line").write.partitionBy("file_id").text(path)
-
-    publish(lines.where(is_rewritten), output, write)
-    return report_files.relabel_outcomes(lines)
+    warn_about(outcomes.where(~is_rewritten).select("file_name", "outcome", "missing_column"), "Refused")
+    rewritten = outcomes.where(is_rewritten)
+    if as_table:
+        write_table(rewritten.select("file_id", "file_name", "csv_text"), output)
+    else:
+        texts = spread(rewritten.select("file_id", "csv_text"), "file_id")
+        publish(texts, output, lambda rows, path: rows.write.partitionBy("file_id").text(path))
+    return outcomes.drop("csv_text")
 
 
 def relabel_folder(spark: SparkSession, folder: str, output: str, data_dir: str | None = None) -> DataFrame:
-    """Relabel the CSV files below a folder, each under its own header, by the list in ``data_dir`` or the built-in one."""
+    """Relabel the CSV files below a folder, each under its own header.
+
+    The list of the operator's spellings is the one in ``data_dir``, or else the built-in one.
+    """
     return relabel_files(land_csv_folder(spark, folder), read_verifiers(spark, data_dir, RELABEL_LIST), output)
 
 
-def csv_folder_relabel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_folder_relabel(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_table: bool = False
+) -> DataFrame:
     """Relabel all landed report files, each under its own header; a bad file is refused and stops no other."""
     files, verifiers = read_for_parsing(spark, data_dir, "csv_files"), read_verifiers(spark, data_dir, RELABEL_LIST)
-    return relabel_files(files, verifiers, output_folder(spark, output, "relabelled-files")).drop("file_name")
+    return relabel_files(files, verifiers, output_folder(spark, output, "relabelled-files"), as_table).drop("file_name")
 
 
 def relabel_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Jobs that repair the raw ship exports and build on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairway.functions.text import null_if_missing
 from fairway.jobs.inputs import read_exports, read_orders
 from fairway.plans import identity, ship_exports
-from fairway.sources.csv_io import named, read_csv, write_csv
+from fairway.sources.csv_io import read_csv, write_csv
 from fairway.sources.files import write_table
 from fairway.workspace import checkpoint, output_folder
 
@@ -16,17 +17,20 @@ PACKED_HEADER = "ShipInfo"
 def ship_info_expand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the exports as CSV with one column per key found in their packed cells, and return the cells added."""
     unpacked = checkpoint(ship_exports.unpack(read_exports(spark, data_dir)))
-    _write_widened(unpacked, output_folder(spark, output, "ship-exports"))
+    wide = ship_exports.widen(unpacked)
+    write_csv(wide.rows, output_folder(spark, output, "ship-exports"), wide.headers, byte_order_mark=True)
     return ship_exports.filled_cells(unpacked)
 
 
 def expand_csv(spark: SparkSession, source: str, output: str, packed_header: str = PACKED_HEADER) -> int:
     """Widen a raw CSV export in the same way and return its number of rows. One without packed cells is copied."""
-    raw = read_csv(spark, source)
-    if packed_header not in raw.columns:
-        return write_csv(raw, output, byte_order_mark=True)
-    exports = raw.select(*(null_if_missing(named(header)).alias(header) for header in raw.columns))
-    return _write_widened(checkpoint(ship_exports.unpack(exports, packed_header)), output)
+    table = read_csv(spark, source)
+    if packed_header in table.headers:
+        exports = table.rows.withColumns({name: null_if_missing(F.col(name)) for name in table.rows.columns})
+        own_headers = list(table.headers)
+        own_headers.remove(packed_header)
+        table = ship_exports.widen(checkpoint(ship_exports.unpack(exports, table.column(packed_header))), own_headers)
+    return write_csv(table.rows, output, table.headers, byte_order_mark=True)
 
 
 def ship_info_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +62,3 @@ def ship_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_particulars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order the flag and deadweight last known for its ship on arrival, and fill in missing tonnage."""
     return ship_exports.particulars_on_arrival(read_orders(spark, data_dir), read_exports(spark, data_dir))
-
-
-def _write_widened(unpacked: DataFrame, path: str) -> int:
-    wide, headers = ship_exports.widen(unpacked)
-    return write_csv(wide, path, headers, byte_order_mark=True)

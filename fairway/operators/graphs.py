@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond" (2014). The edges never grow in number, a chain of any length takes few iterations, and a node's neighbours
     are only ever aggregated to their minimum, never gathered.
     """
-    links = checkpoint(_links(edges, F.col("source"), F.col("target")))
+    links = checkpoint(_links(edges, F.col("source"), F.col("target")), as_table=True)
     while not _forms_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+        links = checkpoint(_small_star(checkpoint(_large_star(links))), as_table=True)
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -91,6 +91,7 @@ def page_rank(
         solved = equations.applyInArrow(_solve_block, nodes.select("source", F.lit(0.0).alias("solved")).schema)
         compared, totals = checkpoint_measured(
             visits.join(solved, "source"),
+            as_table=True,
             visits=F.sum("solved"),
             passed_on=F.sum(F.when(F.col("out").isNotNull(), damping * F.col("solved"))),
             moved=F.sum(F.abs(F.col("solved") - F.col("visits"))),
@@ -144,6 +145,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while True:
         frontier = best.where(F.col("hops") == hops)
         hops += 1
-        best, found = checkpoint_measured(cheapest(best.union(extend(frontier))), n=F.count_if(F.col("hops") == hops))
+        improved = cheapest(best.union(extend(frontier)))
+        best, found = checkpoint_measured(improved, as_table=True, n=F.count_if(F.col("hops") == hops))
         if not found["n"]:
             return best

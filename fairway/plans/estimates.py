@@ -65,10 +65,11 @@ def heavy_companies(archive: DataFrame, share: Fraction, error: Fraction) -> Dat
         F.call_function("approx_top_k_accumulate", F.col("nama_perusahaan"), F.lit(slots)).alias("sketch"),
         F.count("*").alias("n_rows"),
     )
-    whole = partial.agg(
+    # Spark cannot combine an empty set of sketches, and with a grouping key it never tries to.
+    whole = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots)).alias("sketch"),
         F.sum("n_rows").alias("n_total"),
-    ).where(F.col("n_total") > 0)
+    )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
     counted = whole.select(F.inline(top).alias("company", "approx_rows"), "n_total")
     return counted.where(F.col("approx_rows") * share.denominator >= F.col("n_total") * share.numerator)

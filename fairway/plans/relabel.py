@@ -1,7 +1,5 @@
 """Bringing existing reports up to date with the current list of the operator's spellings."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from fairway.functions.text import letters_and_digits, null_if_blank, null_if_mi
 from fairway.operators.joins import skew_join
 from fairway.operators.projection import with_columns_once
 from fairway.plans.labels import label, with_label
+from fairway.sources.csv_io import CsvTable
 from fairway.vocabulary import EXTRACT_LIST, PILOTAGE, RELABEL_LIST
 from fairway.workspace import checkpoint_measured
 
@@ -20,25 +19,18 @@ class MissingColumnError(ValueError):
     """A report lacks a column that relabelling needs."""
 
 
-def require_headers(headers: Sequence[str]) -> None:
-    """Refuse a report that cannot be relabelled."""
-    for header in REQUIRED_HEADERS:
-        if header not in headers:
-            raise MissingColumnError(f"The report has no column {header!r}")
-
+def relabelled(report: CsvTable, verifiers: DataFrame) -> DataFrame:
+    """The pilotage rows of ``report`` with new labels. A report that lacks a needed column is refused.
 
-def relabelled(report: DataFrame, verifiers: DataFrame) -> DataFrame:
-    """The pilotage rows of a ``report`` whose columns are named by its headers, with new labels.
-
-    Other columns stay where they are. Missing markers become null, and all other text is unchanged.
+    All columns stay where they are. Missing markers become null, and all other text is unchanged.
     """
-    headers = report.columns
-    require_headers(headers)
-    names = [f"column_{at}" for at in range(len(headers))]
-    verifier, service, old_label = (names[headers.index(header)] for header in REQUIRED_HEADERS)
-    pilotage = report.toDF(*names).where(F.col(service) == PILOTAGE)
-    cleaned = pilotage.select(*(null_if_missing(F.col(name)).alias(name) for name in names))
-    return with_label(cleaned, verifiers, verifier, into=old_label).toDF(*headers)
+    for header in REQUIRED_HEADERS:
+        if header not in report.headers:
+            raise MissingColumnError(f"The report has no column {header!r}")
+    verifier, service, old_label = map(report.column, REQUIRED_HEADERS)
+    pilotage = report.rows.where(F.col(service) == PILOTAGE)
+    cleaned = pilotage.withColumns({name: null_if_missing(F.col(name)) for name in pilotage.columns})
+    return with_label(cleaned, verifiers, verifier, into=old_label)
 
 
 def label_changes(rows: DataFrame, verifiers: DataFrame) -> DataFrame:

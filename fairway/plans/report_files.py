@@ -42,7 +42,28 @@ def stacked(files: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def relabelled_lines(files: DataFrame, verifiers: DataFrame) -> DataFrame:
+def relabelled_files(files: DataFrame, verifiers: DataFrame) -> DataFrame:
+    """One row per file with its ``outcome`` and, if that is ``rewritten``, its row counts and its new ``csv_text``.
+
+    The new text has the file's pilotage records under their new labels. Gathering a file's lines takes no more room
+    than the one cell that they came from.
+    """
+    lines_in_order = F.sort_array(F.collect_list(F.struct("line_index", "line")))["line"]
+    if_rewritten = {
+        "rows_before": F.max("n_records"),
+        "rows_after": F.count("label"),
+        "n_pelindo": F.count_if(F.col("label") == LISTED),
+        "n_non_pelindo": F.count_if(F.col("label") == RIVAL),
+        "csv_text": F.array_join(lines_in_order, "\n"),
+    }
+    return (
+        _relabelled_lines(files, verifiers)
+        .groupBy("file_id", "file_name", "outcome", "missing_column")
+        .agg(*(F.when(F.col("outcome") == REWRITTEN, value).alias(name) for name, value in if_rewritten.items()))
+    )
+
+
+def _relabelled_lines(files: DataFrame, verifiers: DataFrame) -> DataFrame:
     """Each file's ``outcome`` and, if it can be relabelled, its new lines: ``line_index``, ``line`` and ``label``.
 
     Line 0 is the header, behind a byte-order mark. A refused file has one row without a line.
@@ -81,18 +102,5 @@ def relabelled_lines(files: DataFrame, verifiers: DataFrame) -> DataFrame:
     )
 
 
-def relabel_outcomes(lines: DataFrame) -> DataFrame:
-    """One row per file of :func:`relabelled_lines`: its outcome and, if it is rewritten, its counts."""
-    counts = {
-        "rows_before": F.max("n_records"),
-        "rows_after": F.count("label"),
-        "n_pelindo": F.count_if(F.col("label") == LISTED),
-        "n_non_pelindo": F.count_if(F.col("label") == RIVAL),
-    }
-    return lines.groupBy("file_id", "file_name", "outcome", "missing_column").agg(
-        *(F.when(F.col("outcome") == REWRITTEN, count).alias(name) for name, count in counts.items())
-    )
-
-
 def _value(at: Column) -> Column:
     return null_if_missing(F.get("fields", at))

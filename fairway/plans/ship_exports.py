@@ -1,5 +1,7 @@
 """Raw exports whose ship facts are still packed into one loosely written cell."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from fairway.functions.text import clean_captain, clean_key, composite_part, nul
 from fairway.operators.joins import as_of_join
 from fairway.operators.projection import with_columns_once
 from fairway.operators.widen import distinct_headers, key_columns
-from fairway.sources.csv_io import named
+from fairway.sources.csv_io import CsvTable
 from fairway.sources.loose_cells import read_loose_cell
 from fairway.vocabulary import COMPANY_KEY, IDENTIFIERS_KEY, TONNAGES_KEY
 from fairway.workspace import checkpoint
@@ -18,7 +20,7 @@ LEAF_TYPES = ("string", "number", "boolean", "list", "null")
 
 def unpack(exports: DataFrame, cell: str = "ship_info") -> DataFrame:
     """``exports`` with the column ``cell`` replaced by ``_cell``, the struct that says how it reads."""
-    return with_columns_once(exports, _cell=read_loose_cell(named(cell))).drop(cell)
+    return with_columns_once(exports, _cell=read_loose_cell(F.col(cell))).drop(cell)
 
 
 def readings(unpacked: DataFrame) -> DataFrame:
@@ -43,18 +45,17 @@ def hidden_columns(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def widen(unpacked: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The exports' own columns followed by one per leaf name, commonest first, and the headers for all of them.
+def widen(unpacked: DataFrame, own_headers: Sequence[str] | None = None) -> CsvTable:
+    """The exports' own columns followed by one per leaf name, commonest first.
 
-    The headers come separately because Spark cannot tell columns apart whose names differ only in case. A leaf named
-    like an own column gets a number. ``unpacked`` is read twice, so it should be checkpointed.
+    A leaf that is named like an own column gets a number. ``unpacked`` is read twice, so it should be checkpointed.
     """
-    own = [name for name in unpacked.columns if name != "_cell"]
-    keys = unpacked.select(F.explode("_cell.leaves.key").alias("key")).groupBy("key").agg((-F.count("*")).alias("rarity"))
+    own = unpacked.drop("_cell").columns
+    keys = unpacked.select(F.inline("_cell.leaves")).groupBy("key").agg((-F.count("*")).alias("rarity"))
     cells = F.map_from_arrays("_cell.leaves.key", "_cell.leaves.value")
     headers, columns = key_columns(keys, "key", ["rarity", "key"], F.col("_cells"))
-    wide = with_columns_once(unpacked, _cells=cells).select(*map(named, own), *columns)
-    return wide, distinct_headers([*own, *headers])
+    wide = with_columns_once(unpacked, _cells=cells).select(*own, *columns)
+    return CsvTable(wide, distinct_headers([*(own_headers or own), *headers]))
 
 
 def tidy(exports: DataFrame, *keep: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """CSV as spreadsheets expect it: UTF-8, a header in every file, doubled quotes, and every value kept as text."""
 
+import csv
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -11,37 +13,60 @@ from fairway.sources.files import Location, publish
 
 # A file with quoted line breaks cannot be split among tasks when it is read, so no part may grow without bound.
 RECORDS_PER_FILE = 1_000_000
-
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A header is looked for in this many lines; empty lines may precede it, and its names may hold line breaks.
+HEADER_LINES = 100
+
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _FULL_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _MISFIT = "_misfit_record"
 
 
-def named(header: str) -> Column:
-    """The column with this header, whatever dots or backticks are in it."""
-    return F.col("`" + header.replace("`", "``") + "`")
+class CsvTable(NamedTuple):
+    """Rows and their headers. The two are kept apart because headers may repeat, be empty or differ only in case."""
+
+    rows: DataFrame
+    headers: Sequence[str]
+
+    def column(self, header: str) -> str:
+        """The name of the first column under exactly this header."""
+        return self.rows.columns[self.headers.index(header)]
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or a folder of files with one header, as text columns named by that header; blanks are null.
+def read_csv(spark: SparkSession, path: str) -> CsvTable:
+    """A CSV file, or a folder of files with one header, with every value as text; blanks are null.
 
     Short records are padded. A record longer than the header, or a file with another header, fails the job that
     reads it, since values would be lost or land in the wrong column.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT)
-    headers = reader.csv(path).columns
-    records = reader.schema(_text_schema([*headers, _MISFIT])).csv(path)
+    headers, line_end = _peek(spark, path)
+    names = [f"column_{at}" for at in range(len(headers))]
+    if not headers:
+        return CsvTable(spark.createDataFrame([], _text_schema(names)), headers)
+    # Spark compares each file's header with the schema, which it can do only if the headers are usable as names.
+    comparable = len({header.lower() for header in headers if header}) == len(headers)
+    records = (
+        spark.read.schema(_text_schema([*(headers if comparable else names), _MISFIT]))
+        .options(**_DIALECT, multiLine=True, lineSep=line_end, columnNameOfCorruptRecord=_MISFIT)
+        .csv(path, enforceSchema=not comparable)
+        .toDF(*names, _MISFIT)
+    )
     too_long = F.size(split_fields(F.get(split_records(F.col(_MISFIT)), 0))) > len(headers)
     complaint = F.concat(F.lit("CSV record is longer than its header: "), F.col(_MISFIT))
-    first = F.when(too_long, F.raise_error(complaint)).otherwise(named(headers[0])).alias(headers[0])
-    return records.select(first, *map(named, headers[1:]))
+    checked = F.when(too_long, F.raise_error(complaint)).otherwise(F.col(names[0]))
+    return CsvTable(records.withColumn(names[0], checked).drop(_MISFIT), headers)
 
 
 def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """What :func:`write_csv` wrote, by position, as the text ``columns``; no rows if it wrote no file."""
     if not Location(spark, path).exists():
         return spark.createDataFrame([], _text_schema(columns))
-    return spark.read.schema(_text_schema(columns)).csv(path, **_DIALECT, multiLine=True)
+    return spark.read.schema(_text_schema(columns)).csv(path, **_DIALECT, multiLine=True, lineSep="\n")
 
 
 def write_csv(
@@ -59,18 +84,26 @@ def write_csv(
     values gets a folder of its own. Null and ``''`` are both written blank.
     """
     folders = [folder_per] if folder_per else []
-    if folder_per:
-        frame = frame.select(*(named(name) for name in frame.columns if name != folder_per), folder_per)
-    first, *others = headers or [name for name in frame.columns if name != folder_per]
+    written = [name for name in frame.columns if name != folder_per]
+    first, *others = headers or written
+    ordered = frame.select(*written, folder_per) if folder_per else frame
     # Spark has no encoding with a byte-order mark, but it starts every file with the first header.
-    renamed = frame.toDF(BYTE_ORDER_MARK + first if byte_order_mark else first, *others, *folders)
+    renamed = ordered.toDF(BYTE_ORDER_MARK + first if byte_order_mark else first, *others, *folders)
 
     def write(rows: DataFrame, draft: str) -> None:
         writer = rows.write.partitionBy(*folders).option("maxRecordsPerFile", RECORDS_PER_FILE)
-        writer.csv(draft, **_DIALECT, emptyValue="", timestampFormat=_FULL_TIMESTAMP)
+        writer.csv(draft, **_DIALECT, lineSep="\n", emptyValue="", timestampFormat=_FULL_TIMESTAMP)
 
     return publish(renamed, path, write, replace)
 
 
+def _peek(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The header as it is written, and its line end. Left to guess that, Spark would alter line breaks in values."""
+    lines = [row.value + "\n" for row in spark.read.text(path, lineSep="\n").take(HEADER_LINES)]
+    reader = csv.reader(lines)
+    headers = next(filter(None, reader), [])
+    return headers, "\r\n" if headers and lines[reader.line_num - 1].endswith("\r\n") else "\n"
+
+
 def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])

@@ -30,14 +30,23 @@ def output_folder(spark: SparkSession, requested: str | None, label: str) -> str
     return requested or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into the shared folder, and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def checkpoint(frame: DataFrame, as_table: bool = False) -> DataFrame:
+    """Compute ``frame`` once, into the shared folder, and cut its lineage.
+
+    A plain checkpoint is quicker, but it inherits Spark's estimate of its size, which a loop of joins squares again and
+    again until the number alone stalls planning. Loops ask for a Parquet table instead, whose size is known.
+    """
+    spark = frame.sparkSession
+    folder = shared_folder(spark)
+    if not as_table:
+        return frame.checkpoint()
+    path = f"{folder}/checkpoint-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
-def checkpoint_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``frame`` and take whole-frame aggregates in the same pass."""
+def checkpoint_measured(frame: DataFrame, as_table: bool = False, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`checkpoint`, together with whole-frame aggregates that are taken in the same pass."""
     observation = Observation()
     observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return checkpoint(observed), observation.get
+    return checkpoint(observed, as_table), observation.get

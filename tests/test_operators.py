@@ -1,0 +1,221 @@
+"""The general operators against brute force, on rows of which one key holds a third."""
+
+import random
+from fractions import Fraction
+from itertools import combinations
+
+import numpy as np
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from fairway.operators import graphs, intervals, sequences
+from fairway.operators.joins import as_of_join, fits_broadcast, skew_join
+from fairway.operators.percentiles import describe_groups
+from fairway.operators.sequences import Sequences
+from fairway.operators.similarity import one_edit_links, similar_sets
+from fairway.operators.widen import distinct_headers, key_columns
+from tests.brute_force import grouped
+from tests.support import assert_same_rows, configured, executed_plan
+
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
+
+@pytest.fixture
+def chance() -> random.Random:
+    return random.Random(7)
+
+
+def hot_key(chance: random.Random) -> str | None:
+    return chance.choice(["hot", None, f"cold {chance.randrange(30)}"])
+
+
+def test_sequences_equal_plain_windows(spark, chance):
+    rows = [(hot_key(chance), at, chance.randint(-3, 3), chance.choice([at, *[None] * 80])) for at in range(600)]
+    frame = spark.createDataFrame(rows, "key string, at int, amount int, note int")
+    group = Window.partitionBy("key").orderBy("at")
+    onward = group.rowsBetween(0, Window.unboundedFollowing)
+
+    measured = Sequences.of(frame, ["key"], ["at"]).measure(
+        position=sequences.position(),
+        running=sequences.running_total(F.col("amount")),
+        remaining=sequences.remaining_total(F.col("amount")),
+        last=sequences.last_known("note"),
+        next=sequences.next_known("note"),
+        before=sequences.previous_row("note"),
+        after=sequences.next_row("note"),
+    )
+
+    expected = frame.select(
+        "*",
+        F.row_number().over(group).alias("position"),
+        F.sum("amount").over(group).alias("running"),
+        F.sum("amount").over(onward).alias("remaining"),
+        F.last("note", True).over(group).alias("last"),
+        F.first("note", True).over(onward).alias("next"),
+        F.lag(F.struct("note")).over(group).alias("before"),
+        F.lead(F.struct("note")).over(group).alias("after"),
+    )
+    assert_same_rows(measured.rows(), expected)
+
+
+def test_a_single_huge_group_is_cut_into_even_slices(spark):
+    sliced = Sequences.of(spark.range(8_000).withColumn("key", F.lit("only")), ["key"], ["id"])
+
+    assert sliced.sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] < 2_000
+
+
+def test_skew_join_lets_spark_split_a_hot_key_even_against_an_aggregate(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.sha2(F.col("id").cast("string"), 256))
+    sizes = rows.groupBy("key").count()
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with configured(spark, small_limits):
+        assert "skew=true" not in executed_plan(rows.join(sizes, "key"))
+        assert "skew=true" in executed_plan(skew_join(rows, sizes, ["key"]))
+
+
+def test_skew_join_matches_keys_of_different_width(spark):
+    narrow = spark.range(3).select(F.col("id").cast("int"))
+
+    assert skew_join(narrow, spark.range(3), ["id"]).count() == 3
+
+
+def test_broadcast_limit_counts_rows_and_text():
+    assert fits_broadcast(None, None) and fits_broadcast(1_000_000, 30_000_000)
+    assert not fits_broadcast(10_000_000) and not fits_broadcast(1, 10**9)
+
+
+@pytest.mark.parametrize("forward", [False, True])
+def test_as_of_join_finds_the_nearest_row(spark, chance, forward):
+    left, right = ([(hot_key(chance), chance.choice([None, *range(20)]), n) for n in range(300)] for _ in range(2))
+
+    def nearest(key, time):
+        offers = [(at, n) for other, at, n in right if None not in (key, time, at) and other == key]
+        eligible = [offer for offer in offers if (offer[0] >= time if forward else offer[0] <= time)]
+        return (min if forward else max)(eligible, default=(None, None))[1]
+
+    joined = as_of_join(
+        spark.createDataFrame(left, "key string, asked int, name int"),
+        spark.createDataFrame(right, "key string, seen int, id long"),
+        ["key"],
+        left_time="asked",
+        right_time="seen",
+        right_id="id",
+        forward=forward,
+    )
+    assert_same_rows(joined.select("name", "match.id"), ((name, nearest(key, time)) for key, time, name in left))
+
+
+def test_percentiles_are_exact_nearest_ranks(spark, chance):
+    rows = [(hot_key(chance), chance.choice([None, 5, chance.randint(-99, 99)])) for _ in range(900)] + [("none", None)]
+
+    def described(key, members):
+        values = sorted(value for _, value in members if value is not None)
+        if not values:
+            return key, len(members), 0, *[None] * 5
+        ranked = (values[-(-len(values) * percent // 100) - 1] for percent in (1, 50, 90))
+        return key, len(members), len(values), sum(values) / len(values), values[-1], *ranked
+
+    actual = describe_groups(spark.createDataFrame(rows, "key string, value int"), ["key"], "value", p1=1, p50=50, p90=90)
+    assert_same_rows(actual, (described(*group) for group in grouped(rows, lambda row: row[0]).items()))
+
+
+def test_an_interval_with_more_partners_than_fit_one_block_keeps_them_all(spark):
+    n_short = 2 * intervals.PARTNERS_PER_BLOCK + 5
+    end = F.when(F.col("id") == 0, n_short + 1).otherwise(F.col("id") + 1)
+    stays = spark.range(n_short + 2).select(F.lit("ship").alias("key"), "id", F.col("id").alias("start"), end.alias("end"))
+
+    pairs = intervals.overlapping_pairs(stays, ["key"], "start", "end", "id")
+
+    assert_same_rows(pairs.select(F.col("first.id").alias("long"), "second.id"), ((0, n + 1) for n in range(n_short)))
+
+
+def test_components_follow_long_chains_and_large_stars(spark, chance):
+    chain = chance.sample(range(300), 300)
+    edges = [*zip(chain, chain[1:]), *((2_000, leaf) for leaf in range(1_000, 1_200)), (5_000, 5_000), (7, None)]
+
+    components = graphs.connected_components(spark.createDataFrame(edges * 2, "source long, target long"))
+
+    expected = [(node, 0) for node in range(1, 300)] + [(node, 1_000) for node in [*range(1_001, 1_200), 2_000]]
+    assert_same_rows(components, expected)
+
+
+@pytest.mark.parametrize("nodes_per_block", [1_000, 12])
+def test_page_rank_reaches_the_fixed_point_in_any_number_of_blocks(spark, nodes_per_block):
+    weights = np.random.default_rng(7).integers(0, 4, (30, 30))
+    weights[:3] = weights[:, -2:] = 0
+    edges = [(int(source), int(target), int(weights[source, target])) for source, target in zip(*weights.nonzero())]
+    passed = np.array([row / row.sum() if row.any() else np.full(30, 1 / 30) for row in weights])
+
+    ranks = graphs.page_rank(
+        spark.createDataFrame(edges, "source long, target long, weight long"), nodes_per_block=nodes_per_block
+    )
+
+    assert_same_rows(ranks, enumerate(np.linalg.solve(np.eye(30) - 0.85 * passed.T, np.full(30, 0.15 / 30)).tolist()))
+
+
+def test_shortest_paths_prefer_fewer_hops_and_skip_unreachable_pairs(spark):
+    edges = [("a", "b", 1), ("b", "c", 1), ("a", "c", 2), ("c", "d", 1), ("a", "d", 9), ("d", "c", 5), ("d", "d", 1)]
+
+    paths = graphs.shortest_paths(spark.createDataFrame(edges, "source string, target string, cost long"))
+
+    direct = [("a", "b", 1, 1), ("a", "c", 2, 1), ("b", "c", 1, 1), ("c", "d", 1, 1), ("d", "c", 5, 1)]
+    assert_same_rows(paths, [*direct, ("a", "d", 3, 2), ("b", "d", 2, 2)])
+
+
+def test_one_edit_links_are_true_and_connect_every_close_pair(spark, chance):
+    texts = sorted({"".join(chance.choices("ABC", k=chance.randint(1, 7))) for _ in range(150)})
+
+    def close(one, other):
+        short, long = sorted((one, other), key=len)
+        if len(short) == len(long):
+            return sum(a != b for a, b in zip(short, long)) <= 1
+        return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+    links = one_edit_links(spark.createDataFrame(zip(texts), "text string"), "text").collect()
+    hubs = {text: {source for source, target in links if target == text} for text in texts}
+
+    assert all(close(*link) for link in links)
+    assert all(hubs[one] & hubs[other] for one, other in combinations(texts, 2) if close(one, other))
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(2, 5), Fraction(1)])
+def test_similar_sets_miss_no_pair(spark, chance, threshold):
+    sets = {owner: {int(40 ** chance.random()) for _ in range(chance.randint(1, 14))} for owner in range(150)}
+    sets |= {owner + 150: sets[owner] for owner in range(5)}
+    rows = [(owner, member) for owner, members in sets.items() for member in [*members, *members, None]]
+
+    found = similar_sets(spark.createDataFrame(rows, "who int, what int"), "who", "what", threshold, min_size=2)
+
+    pairs = combinations((owner for owner in sets if len(sets[owner]) >= 2), 2)
+    overlaps = [(one, other, len(sets[one] & sets[other]), len(sets[one] | sets[other])) for one, other in pairs]
+    expected = [(one, other, both, both / either) for one, other, both, either in overlaps if both >= threshold * either]
+    assert expected
+    assert_same_rows(found, expected)
+
+
+def test_a_member_of_every_set_does_not_pair_them_all(spark):
+    members = F.array(F.lit(-1), F.col("id") * 2, F.col("id") * 2 + 1)
+    memberships = spark.range(100_000).select("id", F.explode(members).alias("member"))
+
+    assert similar_sets(memberships, "id", "member", Fraction(2, 5)).isEmpty()
+
+
+def test_keys_beyond_the_column_limit_are_kept_as_json(spark):
+    keys = spark.createDataFrame(zip("abc"), "key string")
+    rows = spark.createDataFrame([({"a": "1", "c": "3"},), ({"b": "2"},)], "cells map<string, string>")
+
+    headers, columns = key_columns(keys, "key", ["key"], F.col("cells"), max_columns=2)
+
+    assert headers == ["a", "b", "other_fields"]
+    assert_same_rows(rows.select(*columns), [("1", None, '{"c":"3"}'), (None, "2", None)])
+
+
+def test_repeated_headers_get_a_number_that_is_still_free():
+    assert distinct_headers(["a", "A", "a", "a_2", "a"]) == ["a", "A", "a_3", "a_2", "a_4"]
