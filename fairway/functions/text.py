@@ -47,7 +47,7 @@ def contains_any_case(text: Column, *words: str) -> Column:
 
 def letters_and_digits(text: Column) -> Column:
     """The form in which names are compared: ASCII letters and digits only, in upper case."""
-    return ascii_upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+    return F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
 
 
 def whole_number(text: Column) -> Column:

@@ -17,7 +17,7 @@ def listing_call_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_request_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Say how each listing request ended, and quarantine the failed ones, which would otherwise look like empty ones."""
+    """Say how each listing request ended, and quarantine the failed ones, which would otherwise pass for empty."""
     outcomes = checkpoint(listings.request_outcomes(read_listings(spark, data_dir)))
     failed = outcomes.where(F.col("outcome").isin(*listings.FAILED_REQUESTS))
     write_table(failed, output_folder(spark, output, "listing-quarantine"))

@@ -12,7 +12,7 @@ from fairway.operators.partitions import spread
 from fairway.plans import relabel, report_files
 from fairway.sources.csv_files import land_csv_folder, parse_csv_files
 from fairway.sources.csv_io import read_back, read_csv, write_csv
-from fairway.sources.files import Location, publish
+from fairway.sources.files import Location, publish, write_table
 from fairway.sources.tables import read_for_parsing, read_table
 from fairway.vocabulary import LISTED, RELABEL_LIST, REPORT_COLUMNS, RIVAL
 from fairway.workspace import checkpoint, output_folder

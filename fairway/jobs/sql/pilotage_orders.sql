@@ -13,7 +13,8 @@ typed AS (
             CASE
                 WHEN regexp_full_match(text, '(19|20)\d\d-\d\d-\d\d \d\d:\d\d:\d\d')
                     THEN try_strptime(text, '%Y-%m-%d %H:%M:%S')
-                WHEN regexp_full_match(text, '\d\d-\d\d-(19|20)\d\d \d\d:\d\d') THEN try_strptime(text, '%d-%m-%Y %H:%M')
+                WHEN regexp_full_match(text, '\d\d-\d\d-(19|20)\d\d \d\d:\d\d')
+                    THEN try_strptime(text, '%d-%m-%Y %H:%M')
             END FOR text IN texts
         ] AS times
     FROM in_force

@@ -6,7 +6,8 @@ WITH successive AS (
     WHERE ship IS NOT NULL AND port_code IS NOT NULL AND eta IS NOT NULL
     WINDOW voyage AS (PARTITION BY ship ORDER BY eta, no_pkk)
 )
-SELECT from_port, to_port, count(*) AS n_legs, count(DISTINCT ship) AS n_ships, count(*) FILTER (transit > 0) AS n_timed,
+SELECT from_port, to_port, count(*) AS n_legs, count(DISTINCT ship) AS n_ships,
+    count(*) FILTER (transit > 0) AS n_timed,
     list_sort(list(transit) FILTER (transit > 0))[(n_timed + 1) // 2] AS median_seconds
 FROM successive
 WHERE from_port <> to_port

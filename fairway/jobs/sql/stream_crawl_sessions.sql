@@ -5,7 +5,9 @@ WITH paused AS (
     FROM {{page_fetches}}
     WHERE port_code IS NOT NULL
 ),
-numbered AS (SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY port_code ORDER BY fetched_at) AS number FROM paused)
+numbered AS (
+    SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY port_code ORDER BY fetched_at) AS number FROM paused
+)
 SELECT port_code, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS n_fetches,
     count(*) FILTER (usable) AS n_usable
 FROM numbered

@@ -6,7 +6,8 @@ WITH companies AS (
     WHERE port_code IS NOT NULL AND company IS NOT NULL
     GROUP BY ALL
 )
-SELECT port_code, (row_number() OVER (PARTITION BY port_code ORDER BY n_rival DESC, gt_rival DESC, company))::INT AS place,
+SELECT port_code,
+    (row_number() OVER (PARTITION BY port_code ORDER BY n_rival DESC, gt_rival DESC, company))::INT AS place,
     company, n_rival, gt_rival, n_orders, n_rival / n_orders AS rival_share
 FROM companies
 WHERE n_rival > 0

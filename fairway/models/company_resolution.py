@@ -4,7 +4,7 @@ Spelling alone joins namesakes and misses larger slips; shared ships alone join
 common. Two names are linked when the weighted evidence of all three is strong, and a business is a chain of links.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairway.functions.text import letters_and_digits, null_if_blank, null_if_missing
@@ -51,9 +51,12 @@ def _sightings(archive: DataFrame, exports: DataFrame) -> DataFrame:
         tidy(exports, "nama_kapal", "no_pkk").select("company", "nama_kapal", "no_pkk")
     )
     counted = seen.groupBy("company", "nama_kapal", port_of_call().alias("port")).agg(F.count("*").alias("n_rows"))
-    plain, ship = (null_if_blank(letters_and_digits(null_if_missing(F.col(name)))) for name in ("company", "nama_kapal"))
-    named = with_columns_once(counted, plain=plain, ship=ship).drop("nama_kapal").dropna(subset="plain")
-    return named.withColumn("node", short_key(F.col("plain")))
+    named = with_columns_once(counted, plain=_plain("company"), ship=_plain("nama_kapal")).dropna(subset="plain")
+    return named.withColumn("node", short_key(F.col("plain"))).drop("nama_kapal")
+
+
+def _plain(name: str) -> Column:
+    return null_if_blank(letters_and_digits(null_if_missing(F.col(name))))
 
 
 def _candidates(names: DataFrame, traits: DataFrame) -> DataFrame:

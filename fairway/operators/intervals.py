@@ -11,8 +11,9 @@ from fairway.operators.partitions import spread
 from fairway.operators.sequences import Sequences, next_row, running_total
 from fairway.workspace import checkpoint
 
-# An interval that overlaps very many others hands its partners to tasks in blocks of this size.
-PARTNERS_PER_BLOCK = 1_024
+# Partners are looked up in blocks. An interval with very many hands its blocks to several tasks, a stretch to each.
+INTERVALS_PER_BLOCK = 32
+BLOCKS_PER_STRETCH = 256
 
 
 def occupancy(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -46,7 +47,8 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end
 
     ``first`` starts earlier, or at the same time with the smaller ``identifier``. Every interval must end after it
     starts. With a group's intervals numbered by start, an interval's partners are exactly the next ones up to the last
-    that starts before it ends. They are looked up by number, so no pair is formed that is not part of the result.
+    that starts before it ends. They are looked up by number, in small blocks, so the work follows the size of the
+    result and not the square of the group.
     """
     row = F.struct(*(name for name in intervals.columns if name not in keys))
     boundaries = intervals.select(*keys, identifier, row.alias("row"), _boundaries(start, end))
@@ -63,19 +65,24 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end
             F.max("n_started").alias("last_partner"),
         )
     )
-    number, last_partner, block = F.col("number"), F.col("last_partner"), F.col("block")
-    partners = (
-        numbered.where(last_partner > number)
-        .withColumn("block", F.explode(F.sequence(number + 1, last_partner, F.lit(PARTNERS_PER_BLOCK))))
-        .transform(spread, identifier, "block")
-        .select(
-            *keys,
-            F.col("row").alias("first"),
-            F.explode(F.sequence(block, F.least(block + PARTNERS_PER_BLOCK - 1, last_partner))).alias("number"),
-        )
+    first_block, last_block = _block_of(F.col("number") + 1), _block_of(F.col("last_partner"))
+    stretch = F.col("stretch")
+    seeking = (
+        numbered.where(F.col("last_partner") > F.col("number"))
+        .withColumn("stretch", F.explode(F.sequence(first_block, last_block, F.lit(BLOCKS_PER_STRETCH))))
+        .transform(spread, identifier, "stretch")
+        .withColumn("block", F.explode(F.sequence(stretch, F.least(stretch + BLOCKS_PER_STRETCH - 1, last_block))))
+        .select(*keys, "block", "number", "last_partner", F.col("row").alias("first"))
+    )
+    sought = numbered.select(
+        *keys, _block_of(F.col("number")).alias("block"), F.col("number").alias("partner"), F.col("row").alias("second")
     )
-    by_number = numbered.select(*keys, "number", F.col("row").alias("second"))
-    return skew_join(partners, by_number, [*keys, "number"]).drop("number")
+    is_partner = F.col("partner").between(F.col("number") + 1, F.col("last_partner"))
+    return skew_join(seeking, sought, [*keys, "block"]).where(is_partner).select(*keys, "first", "second")
+
+
+def _block_of(number: Column) -> Column:
+    return F.floor(number / INTERVALS_PER_BLOCK)
 
 
 def _boundaries(start: str, end: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairway.operators.joins import skew_join
+from fairway.operators.partitions import spread
 from fairway.operators.sequences import Sequences, position, remaining_total
 from fairway.workspace import checkpoint
 
@@ -28,7 +29,7 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     text, at = F.col(column), F.col("at")
     pattern = F.concat(F.left(text, at), F.lit("?"), F.substr(text, at + F.col("replaced") + 1))
     filed = (
-        texts.select(column)
+        spread(texts.select(column), column)
         .distinct()
         .withColumn("node", short_key(text))
         .withColumn("replaced", F.explode(F.array(F.lit(0), F.lit(1))))
@@ -93,12 +94,10 @@ def _candidate_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
         )
 
     sizes = F.col("small_size") + F.col("large_size")
-    matches = skew_join(prefixes("small", size), prefixes("large", left_over), ["member"]).where(
-        (F.struct(F.col("small_size").alias("size"), F.col("small").alias("owner")))
-        < (F.struct(F.col("large_size").alias("size"), F.col("large").alias("owner")))
-    )
     pairs = (
-        matches.where(_reaches(F.col("small_size"), sizes, threshold))
+        skew_join(prefixes("small", size), prefixes("large", left_over), ["member"])
+        .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
+        .where(_reaches(F.col("small_size"), sizes, threshold))
         .groupBy("small", "large", sizes.alias("sizes"))
         .agg(
             F.count("*").alias("n_matched"),

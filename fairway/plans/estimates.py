@@ -30,13 +30,19 @@ def ship_sketches(orders: DataFrame) -> DataFrame:
 
 def distinct_ships(sketches: DataFrame) -> DataFrame:
     """Estimated distinct ships per port and month, per port and overall, from :func:`ship_sketches` alone."""
-    grain = F.lit(["port_month", "port", "all"])[F.grouping("port_code") + F.grouping("order_month")]
-    totals = sketches.rollup("port_code", "order_month").agg(
-        grain.alias("grain"),
-        F.sum("n_orders").alias("n_orders"),
-        F.hll_sketch_estimate(F.hll_union_agg("ships")).alias("approx_ships"),
+
+    def totals(grain: str, *keys: str) -> DataFrame:
+        merged = sketches.groupBy(*keys).agg(
+            F.coalesce(F.sum("n_orders"), F.lit(0)).alias("n_orders"),
+            F.hll_sketch_estimate(F.hll_union_agg("ships")).alias("approx_ships"),
+        )
+        return merged.select(F.lit(grain).alias("grain"), "*")
+
+    return (
+        totals("port_month", "port_code", "order_month")
+        .unionByName(totals("port", "port_code"), allowMissingColumns=True)
+        .unionByName(totals("all"), allowMissingColumns=True)
     )
-    return totals.select("grain", "port_code", "order_month", "n_orders", "approx_ships")
 
 
 def tonnage_quantiles(orders: DataFrame, percents: Sequence[int]) -> DataFrame:

@@ -88,7 +88,7 @@ def report_of_runs(batches: DataFrame, orders: DataFrame, verifiers: DataFrame)
 
 
 def counts_of_runs(batches: DataFrame, orders: DataFrame, verifiers: DataFrame) -> DataFrame:
-    """For each run and port: its batches, the empty ones, the listed calls, the report rows and the listed operator's."""
+    """For each run and port: batches, empty batches, listed calls, report rows and the listed operator's rows."""
     labelled = with_label(orders.select(*BATCH_KEYS, "order.service.verifikator"), verifiers)
     counts = {
         "n_listed": F.count("*"),

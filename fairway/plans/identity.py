@@ -18,11 +18,8 @@ def ship_groups(exports: DataFrame) -> DataFrame:
     """
     imo, call_sign = F.concat(F.lit("imo "), "imo"), F.concat(F.lit("sign "), "call_sign")
     unidentified = F.concat(F.lit("export "), F.col("export_id").cast("string"))
-    identified = checkpoint(
-        tidy(exports).select(
-            "export_id", imo.alias("source"), call_sign.alias("target"), F.coalesce(imo, call_sign, unidentified).alias("node")
-        )
-    )
+    node = F.coalesce(imo, call_sign, unidentified).alias("node")
+    identified = checkpoint(tidy(exports).select("export_id", imo.alias("source"), call_sign.alias("target"), node))
     grouped = checkpoint(with_component(identified, "node", identified).select("export_id", "source", "component"))
     groups = grouped.groupBy("component").agg(
         F.min("export_id").alias("group_id"),

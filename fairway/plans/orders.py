@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairway.functions.text import null_if_blank, null_if_missing, whole_number
+from fairway.functions.text import null_if_missing, whole_number
 from fairway.functions.times import portal_time, utc_month
 from fairway.operators.latest import latest_per_key
 from fairway.plans.labels import with_label

@@ -80,7 +80,8 @@ def approval_times(pages: DataFrame) -> DataFrame:
     """Per port and service, the mean, median and 90th percentile of the seconds from request to approval."""
 
     def timed(line: Column) -> Column:
-        requested, approved = (bind(field(line, name), portal_time) for name in ("waktu_permohonan", "waktu_persetujuan"))
+        requested = bind(field(line, "waktu_permohonan"), portal_time)
+        approved = bind(field(line, "waktu_persetujuan"), portal_time)
         return named_struct(layanan=line["layanan"], wait=seconds_between(requested, approved))
 
     waits = (

@@ -100,9 +100,9 @@ def register(exports: DataFrame) -> DataFrame:
 
 def particulars_on_arrival(orders: DataFrame, exports: DataFrame) -> DataFrame:
     """Each order with the last export of its ship, among those with a tonnage, that was scraped by its arrival."""
-    known = tidy(exports, "scraped_at", "nama_kapal").where(F.col("gt").isNotNull())
+    known = tidy(exports.withColumnRenamed("nama_kapal", "ship"), "scraped_at", "ship").where(F.col("gt").isNotNull())
     # Slicing samples its input before it shuffles it; without this checkpoint every cell would be parsed twice.
-    known = checkpoint(known.select(F.col("nama_kapal").alias("ship"), "scraped_at", "export_id", "flag", "imo", "dwt", "gt"))
+    known = checkpoint(known.select("ship", "scraped_at", "export_id", "flag", "imo", "dwt", "gt"))
     matched = as_of_join(
         orders.select("no_pkk", "ship", "eta", "gt"),
         known,

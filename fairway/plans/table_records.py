@@ -9,7 +9,8 @@ from fairway.operators.projection import with_columns_once
 from fairway.operators.sequences import Sequences, position
 from fairway.sources.pages import TABLE_PARTS, outline_pages
 
-FIRST_SEEN = ("first_page_id", "first_record", "first_place")
+# The order in which fields are met: by page, by record, then from left to right.
+FIRST_SEEN = ("table_page_id", "record_index", "place")
 
 
 def records(pages: DataFrame) -> DataFrame:
@@ -45,21 +46,27 @@ def record_cells(table_records: DataFrame) -> DataFrame:
 
 def field_names(table_records: DataFrame) -> DataFrame:
     """Each distinct ``field_name``, where it is first seen, and the numbers of records and pages that have it."""
-    uses = table_records.select("table_page_id", "record_index", F.posexplode("fields.key").alias("place", "field_name"))
-    per_page = uses.groupBy("field_name", "table_page_id", "place").agg(
-        F.min("record_index").alias("record_index"), F.count("*").alias("n_records")
+    names = F.posexplode("fields.key").alias("place", "field_name")
+    per_page = (
+        table_records.select("table_page_id", "record_index", names)
+        .groupBy("field_name", "table_page_id", "place")
+        .agg(F.min("record_index").alias("record_index"), F.count("*").alias("n_records"))
     )
-    first = F.min(F.struct("table_page_id", "record_index", "place"))
-    names = per_page.groupBy("field_name").agg(
-        first.alias("first"), F.sum("n_records").alias("n_records"), F.count_distinct("table_page_id").alias("n_pages")
-    )
-    return names.select("field_name", "first.*", "n_records", "n_pages").toDF(
-        "field_name", *FIRST_SEEN, "n_records", "n_pages"
+    per_name = per_page.groupBy("field_name").agg(
+        F.min(F.struct(*FIRST_SEEN)).alias("first"),
+        F.sum("n_records").alias("n_records"),
+        F.count_distinct("table_page_id").alias("n_pages"),
     )
+    return per_name.select("field_name", "first.*", "n_records", "n_pages")
 
 
 def combined_header(table_records: DataFrame) -> DataFrame:
     """:func:`field_names` numbered from 0, as ``column_index``, in the order in which they are first seen."""
     numbered = Sequences.of(field_names(table_records), [], FIRST_SEEN).measure(number=position()).rows()
-    column_index = (F.col("number") - 1).cast("int").alias("column_index")
-    return numbered.select("field_name", column_index, "first_page_id", "n_records", "n_pages")
+    return numbered.select(
+        "field_name",
+        (F.col("number") - 1).cast("int").alias("column_index"),
+        F.col("table_page_id").alias("first_page_id"),
+        "n_records",
+        "n_pages",
+    )

@@ -13,7 +13,7 @@ from fairway.workspace import checkpoint
 
 def stay_statistics(orders: DataFrame) -> DataFrame:
     """Per port and category, the mean, exact median, 90th percentile and longest of the stays."""
-    stays = orders.where(F.col("port_code").isNotNull()).withColumn("stay", positive_seconds(F.col("eta"), F.col("etd")))
+    stays = orders.dropna(subset="port_code").withColumn("stay", positive_seconds(F.col("eta"), F.col("etd")))
     return describe_groups(stays, ["port_code", "category"], "stay", median_seconds=50, p90_seconds=90).select(
         "port_code",
         "category",

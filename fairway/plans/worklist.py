@@ -47,14 +47,17 @@ def batches(runs: DataFrame, ports: DataFrame) -> DataFrame:
     Options left out mean all known ports, the default year, January through the month in which the run started, and
     both kinds. Options given are taken as they are: unknown values stay, and a repeated value repeats its batches.
     """
-    # The ports are a short, fixed lookup table; one array of their codes stands in for the word "all".
-    known_ports = ports.agg(F.collect_list("port_code")).scalar()
-    asked_ports = _given_or("port_codes", F.array(F.lit(ALL_PORTS)))
+    all_ports = F.array(F.lit(ALL_PORTS))
+    codes = _given_or("port_codes", all_ports)
+    # A known port answers to its own code and to the word for all ports.
+    known_ports = ports.select("port_code", F.explode(F.array_union(F.array("port_code"), all_ports)).alias("asked"))
     months_so_far = F.sequence(F.lit(1), F.month(utc_date(F.col("started_at"))))
     return (
         runs.where(or_blank(F.col("lookup_pkk")) == "")
-        .withColumn("port_codes", F.when(F.array_contains(asked_ports, ALL_PORTS), known_ports).otherwise(asked_ports))
-        .withColumn("port_code", F.explode("port_codes"))
+        .withColumn("asked", F.explode(F.when(F.array_contains(codes, ALL_PORTS), all_ports).otherwise(codes)))
+        .join(known_ports, "asked", "left")
+        .where(F.col("port_code").isNotNull() | (F.col("asked") != ALL_PORTS))
+        .withColumn("port_code", F.coalesce("port_code", "asked"))
         .withColumn("call_year", F.coalesce("call_year", F.lit(DEFAULT_YEAR)))
         .withColumn("call_month", F.explode(_given_or("call_months", months_so_far)))
         .withColumn("kind", F.explode(_given_or("kinds", F.lit(list(BOTH_KINDS)))))

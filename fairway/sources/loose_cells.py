@@ -6,8 +6,9 @@ small helper turns a cell into its leaves, and Spark does everything after that.
 
 import ast
 import json
+import re
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
@@ -31,8 +32,9 @@ def read_loose_cell(cell: Column) -> Column:
 
     @F.arrow_udf(from_arrow_type(_READING))
     def read(cells: pa.Array) -> pa.Array:
+        texts, readers = ((text or b"").decode(errors="replace") for text in cells.to_pylist()), _readers()
         with warnings.catch_warnings(action="ignore"):
-            return pa.array([_read((text or b"").decode(errors="replace")) for text in cells.to_pylist()], _READING)
+            return pa.array([_read(text, readers) for text in texts], _READING)
 
     return read(cell.cast("binary"))
 
@@ -45,12 +47,10 @@ def _reject(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _from_json(text: str) -> Any:
-    return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_reject)
-
-
-def _from_requoted(text: str) -> Any:
-    return _from_json(text.replace("''", '"').replace("'", '"'))
+def _readers() -> dict[str, Callable[[str], Any]]:
+    """The ways to read a text, strictest first."""
+    from_json = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_reject).decode
+    return {"json": from_json, "requoted": lambda text: from_json(re.sub("''?", '"', text)), "literal": _from_literal}
 
 
 def _from_literal(text: str) -> Any:
@@ -58,49 +58,50 @@ def _from_literal(text: str) -> Any:
 
     def value_of(node: ast.expr) -> Any:
         if isinstance(node, ast.Dict):
-            return {str(ast.literal_eval(key)): value_of(value) for key, value in zip(node.keys, node.values)}
-        if isinstance(node, ast.List | ast.Tuple | ast.Set):
+            return {str(value_of(key)): value_of(value) for key, value in zip(node.keys, node.values)}
+        if isinstance(node, (ast.List, ast.Tuple, ast.Set)):
             return [value_of(element) for element in node.elts]
-        value = ast.literal_eval(node)
-        if value is None or isinstance(value, str | bool):
+        value = node.value if isinstance(node, ast.Constant) else ast.literal_eval(node)
+        if value is None or isinstance(value, (str, bool)):
             return value
         written = lines[node.lineno - 1][node.col_offset : node.end_col_offset].decode()
-        return _Number(written) if isinstance(value, int | float) else written
+        return _Number(written) if isinstance(value, (int, float)) else written
 
     return value_of(ast.parse(text, mode="eval").body)
 
 
-_READERS = {"json": _from_json, "requoted": _from_requoted, "literal": _from_literal}
 _TYPE_NAMES = {str: "string", _Number: "number", bool: "boolean", list: "list", type(None): "null"}
 
 
-def _read(cell: str) -> tuple[str, bool, int, list[tuple]]:
+def _read(cell: str, readers: dict[str, Callable[[str], Any]]) -> tuple[str, bool, int, list[tuple]]:
     text = cell.strip()
     if not text:
         return "missing", False, 0, []
-    for parsed_as, reader in _READERS.items():
+    for parsed_as, reader in readers.items():
         try:
             value = reader(text)
             if not isinstance(value, dict):
                 return parsed_as, False, 0, []
-            return parsed_as, True, len(value), [_leaf(*leaf) for leaf in dict(_flatten(value)).items()]
+            return parsed_as, True, len(value), list(_leaves(value).values())
         except (ValueError, SyntaxError, TypeError, OverflowError, RecursionError, MemoryError):
             continue
     return "unreadable", False, 0, []
 
 
-def _flatten(members: dict, prefix: str = "") -> Iterator[tuple[str, Any]]:
-    """An object's leaves. Nested ones come last, so that they win over a dotted key of the same name."""
-    for key, value in sorted(members.items(), key=lambda member: isinstance(member[1], dict)):
+def _leaves(members: dict, prefix: str = "") -> dict[bytes, tuple]:
+    """An object's leaves by key. A nested one wins over a dotted key of the same name.
+
+    Texts are encoded here because an escape can spell a lone surrogate, which UTF-8 cannot hold.
+    """
+    own, nested = {}, {}
+    for name, value in members.items():
         if isinstance(value, dict):
-            yield from _flatten(value, f"{prefix}{key}.")
+            nested |= _leaves(value, f"{prefix}{name}.")
         else:
-            yield _storable(prefix + key), value
-
-
-def _leaf(key: str, value: Any) -> tuple[str, str, str | None]:
-    text = None if value is None else _storable(value if isinstance(value, str) else _compact_json(value))
-    return key, _TYPE_NAMES[type(value)], text
+            key = (prefix + name).encode(errors="replace")
+            text = value if value is None or isinstance(value, str) else _compact_json(value)
+            own[key] = key, _TYPE_NAMES[type(value)], text and text.encode(errors="replace")
+    return own | nested
 
 
 def _compact_json(value: Any) -> str:
@@ -109,8 +110,3 @@ def _compact_json(value: Any) -> str:
     if isinstance(value, dict):
         return "{" + ",".join(f"{_compact_json(key)}:{_compact_json(item)}" for key, item in value.items()) + "}"
     return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
-
-
-def _storable(text: str) -> str:
-    """``text`` without the lone surrogates that an escape can spell but UTF-8 cannot hold."""
-    return text if text.isascii() else text.encode(errors="replace").decode()

@@ -90,7 +90,8 @@ class Portal:
                         answers = pool.map(ask, batch.slice(offset, RESPONSES_PER_BATCH).to_pylist())
                         yield pa.RecordBatch.from_pylist([row for rows in answers for row in rows], arrow_schema)
 
-        return requests.mapInArrow(fetch, schema).withColumn(schema.names[0], F.monotonically_increasing_id() + first_id)
+        responses = requests.mapInArrow(fetch, schema)
+        return responses.withColumn(schema.names[0], F.monotonically_increasing_id() + first_id)
 
 
 def _is_json(text: str | None) -> bool:

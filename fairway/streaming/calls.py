@@ -87,7 +87,13 @@ def listing_page_matches(listings: DataFrame, pages: DataFrame, folder: str, wit
 
 def _first_page(entries: DataFrame, fetches: DataFrame, within_seconds: int) -> DataFrame:
     nearest = as_of_join(
-        entries, fetches, ["nomor_pkk"], left_time="listed_at", right_time="fetched_at", right_id="page_id", forward=True
+        entries,
+        fetches,
+        ["nomor_pkk"],
+        left_time="listed_at",
+        right_time="fetched_at",
+        right_id="page_id",
+        forward=True,
     )
     listed_at, fetched_at = F.col("listed_at"), F.col("match.fetched_at")
     deadline = F.unix_micros(listed_at) + within_seconds * MICROS_PER_SECOND

@@ -45,7 +45,9 @@ def checkpoint(frame: DataFrame, as_table: bool = False) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def checkpoint_measured(frame: DataFrame, as_table: bool = False, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_measured(
+    frame: DataFrame, as_table: bool = False, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`checkpoint`, together with whole-frame aggregates that are taken in the same pass."""
     observation = Observation()
     observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))

@@ -6,7 +6,10 @@ HEADERS = (
     "No PKK,Nama Kapal,ETA,ETD,Nama Perusahaan,GT,Jenis Trayek,Singgah,"
     "Tipe,Layanan,Verifikator,Nomor Produk,Lokasi Sandar,Nomor SPK,Waktu SPK,Kategori SPK"
 ).split(",")
-MISSING = ",NA,N/A,n/a,<NA>,#NA,#N/A,#N/A N/A,NULL,null,None,NaN,nan,-NaN,-nan,1.#IND,-1.#IND,1.#QNAN,-1.#QNAN".split(",")
+MISSING = [
+    *("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None"),
+    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+]
 
 
 def value(text: str | None) -> str | None:

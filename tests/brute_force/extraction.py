@@ -33,7 +33,8 @@ def reported(tables) -> dict[str, tuple]:
 
 
 def batches(tables, run) -> list[tuple]:
-    ports, months, kinds = ([x for x in run[name] or [] if x is not None] for name in ("port_codes", "call_months", "kinds"))
+    options = run["port_codes"], run["call_months"], run["kinds"]
+    ports, months, kinds = ([value for value in option or [] if value is not None] for option in options)
     if not ports or "all" in ports:
         ports = [port["port_code"] for port in tables["ports"]]
     year = 2025 if run["call_year"] is None else run["call_year"]
@@ -41,7 +42,7 @@ def batches(tables, run) -> list[tuple]:
 
 
 def pilotage_report_resume(tables):
-    whole_year = set(batches(tables, {"port_codes": None, "call_year": 2025, "call_months": range(1, 13), "kinds": None}))
+    whole_year = set(batches(tables, {"port_codes": [], "call_year": 2025, "call_months": range(1, 13), "kinds": []}))
     rows = reported(tables)
     return [(*entry[:6], *rows[entry[6]]) for entry in entries(tables) if entry[2:6] in whole_year and entry[6] in rows]
 

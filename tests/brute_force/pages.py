@@ -10,7 +10,8 @@ from itertools import groupby
 from tests.brute_force import grouped, label
 from tests.brute_force.tree import parse
 
-PHASES = dict.fromkeys(["RPKRO", "PPK", "PKK", "SPM"], "arrival") | dict.fromkeys(["SPOG", "SPB", "SPK PANDU"], "departure")
+PHASES = dict.fromkeys(["RPKRO", "PPK", "PKK", "SPM"], "arrival")
+PHASES |= dict.fromkeys(["SPOG", "SPB", "SPK PANDU"], "departure")
 Service = namedtuple("Service", "phase code requested approved took status verifier document berth integration")
 NO_SERVICE = Service(*[""] * 10)
 
@@ -27,7 +28,8 @@ class Page:
         running = re.search(r"PKK\.[^\n-\r\x1c-\x1e\x85\u2028\u2029]{0,116}", self.root.text())
         candidates = [(node.text(""), tag) for tag in "h1 h2 h3 h4 title".split() for node in self.root.below(tag)]
         candidates.append((running[0] if running else "", "text"))
-        return next(((text, source, *text.partition(" - ")[::2]) for text, source in candidates if "PKK." in text), None)
+        titles = ((text, source, *text.partition(" - ")[::2]) for text, source in candidates if "PKK." in text)
+        return next(titles, None)
 
     def facts(self, index: int) -> dict:
         pairs = []
@@ -165,7 +167,8 @@ def call_cards(tables):
 
 
 def service_records(tables):
-    return ((fetch["page_id"], at, *service) for fetch, page in usable(tables) for at, service in enumerate(page.services))
+    for fetch, page in usable(tables):
+        yield from ((fetch["page_id"], at, *service) for at, service in enumerate(page.services))
 
 
 def phase_summary(tables):
@@ -245,7 +248,8 @@ def service_approval_times(tables):
 
 
 def service_sequence_variants(tables):
-    paths = Counter(tuple(line.code for line in page.services if line.phase != "other") for _, page in current(tables).values())
+    pages = [page for _, page in current(tables).values()]
+    paths = Counter(tuple(line.code for line in page.services if line.phase != "other") for page in pages)
     for path, count in paths.items():
         departures = [code for code in path if PHASES[code] == "departure"]
         rank = 1 + sum(other > count for other in paths.values())

@@ -38,11 +38,13 @@ def leaves(members: dict) -> dict:
 
 def cleaned(export: dict) -> dict:
     facts = {key.strip().rstrip(":").strip(): text for key, text in content(export).items() if isinstance(text, str)}
-    identifiers, tonnages = (facts.get(key, "").split(" / ") + ["", ""] for key in ("Bendera / Call Sign / IMO", "GT / DWT"))
+    identifiers = facts.get("Bendera / Call Sign / IMO", "").split(" / ") + ["", ""]
+    tonnages = facts.get("GT / DWT", "").split(" / ") + [""]
     texts = [facts.get("Nama Perusahaan", ""), *identifiers[:3], *tonnages[:2]]
     texts = [text.strip() if re.search("[A-Za-z1-9]", text) else None for text in texts]
     numbers = [int(text) if re.fullmatch("[0-9]{1,9}", text or "") else None for text in texts[4:]]
-    return dict(zip("company flag call_sign imo gt dwt captain".split(), [*texts[:4], *numbers, captain(export["nakhoda"])]))
+    names = "company flag call_sign imo gt dwt captain".split()
+    return dict(zip(names, [*texts[:4], *numbers, captain(export["nakhoda"])]))
 
 
 def ship_info_parse(tables):
@@ -91,7 +93,8 @@ def ship_identity_groups(tables):
     for export in tables["ship_exports"]:
         clean = cleaned(export)
         own = {("export", export["export_id"])} | {(name, clean[name]) for name in ("imo", "call_sign") if clean[name]}
-        groups = [group for group in groups if not group & own] + [own.union(*(group for group in groups if group & own))]
+        merged = own.union(*(group for group in groups if group & own))
+        groups = [merged, *(group for group in groups if not group & own)]
     for group in groups:
         ids = [value for kind, value in group if kind == "export"]
         yield from ((export_id, min(ids), len(ids), sum(kind == "imo" for kind, _ in group)) for export_id in ids)

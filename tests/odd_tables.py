@@ -5,207 +5,213 @@ Every name, number and corrupted text here is made up for the tests.
 
 import json
 import random
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
+from tests import odd_values as odd
 from tests.brute_force.csv_files import HEADERS
 
+# Both lie so close to the end of a month that another time zone would put them into the next.
 START = datetime(2025, 1, 31, 22, tzinfo=UTC)
+FIRST_ARRIVAL = datetime(2023, 10, 31, 20, tzinfo=UTC)
+
 PORTS = ["QXAAA", "QXBBB", "QXCCC", "QXDDD", "QXEEE"]
-CALLS = [f"PKK.{'DL'[number % 2]}N.{PORTS[number % 5]}.2501.{number:03d}" for number in range(40)]
-VERIFIERS = ["PT LISTED", "PT Listed (Induk)", "ONLY EXTRACT", "ONLY RELABEL", "pt listed", "PT LISTEDXY", "PT RIVAL"]
-VERIFIERS += ["PT LISTED ", "PT LISTEDXYZ", "PELINDO", "NA", "--", ""]
-TIMES = ["2025-01-05 10:00:00", "2025-01-05 10:30:07", "06-01-2025 09:15", "2025-02-30 10:00:00", "2025-01-05", "-", ""]
-TIMES += ["1899-12-31 23:59:59", "2025-01-05 24:00:00", "2025-01-05 10:00:60", "2025-1-5 10:00:00", "29-02-1900 10:00"]
-TEXTS = ["plain", " padded ", "a,b", 'say "hi"', "back\\slash\\", "two\nlines", "two\r\nlines", "cr\ronly", "\xa0", "#1"]
-TEXTS += ["007", "NA", "null", "船😀", "\ufffd", '"', '""', '\\"', "x" * 12_000, "", None]
-
-MARKUP = """
-    <table>~</table>~<TABLE class=x>~<tr>~</tr>~<TR data-part="Layanan">~<tr Layanan>~<td>~</td>~<TD>~</TD >~<th>~</th>~
-    <td/>~<br>~</br>~<h1>~</h1>~<h3>~</h3>~<h5>~<b>~</b>~<p>~</p>~<div>~</div>~</nothing>~<span class="x badge">~</span>~
-    <i class=Badge>~<img class='badge' alt="a>b">~<a href=x/>~</a>~<!-- <td>Layanan -->~<!DOCTYPE html>~<?skip this?>~
-    <script>var t="<td>PKK.0 ETA</p>";</script>~<STYLE>td{}</STYLE>~Layanan~Nakhoda :~CAPTAIN~PKK.~PKK.7 - KM A - B~
-     - ~:~&nbsp;~&amp;lt;~&#80;KK.9~1 < 2~ETA~ETD : soon | late~Detail~KETAPANG~SPK PANDU~SPB~GT / DWT~12 / 3~two\x85lines
-""".replace("\n    ", "").split("~")
-
-PAYLOADS = [
-    None,
-    "",
-    "<html>down</html>",
-    "{}",
-    '{"data": null}',
-    '{"data": []}',
-    '{"data": {"nomor_pkk": "OBJECT"}}',
-    '{"data": "[{\\"nomor_pkk\\": \\"STRING\\"}]"}',
-    '{"Data": [{"nomor_pkk": "WRONG CASE"}]}',
-    '[{"data": [{"nomor_pkk": "IN ARRAY"}]}]',
-    '{"data": [{"nomor_pkk": "CUT OFF"}',
-    '{"data": [{"nomor_pkk": "TRAILING"}]} x',
-    '{"data": [{"nomor_pkk": "TRAILING"}]}]',
-    '{"data": [{"nomor_pkk": "TWO"}]}, {"data": []}',
-    "{'data': [{'nomor_pkk': 'SINGLE QUOTES'}]}",
-    '{"data": [{"nomor_pkk": "OVERRIDDEN"}], "data": 3}',
-    '{"data": 1, "data": [{"nomor_pkk": "FIRST", "nomor_pkk": "LAST"}, {"nomor_pkk": "FIRST", "nomor_pkk": null}]}',
-    ' \n{"data": [7, null, [], "{\\"nomor_pkk\\": \\"ENCODED\\"}", {"nomor_pkk": 12}, {"nomor_pkk": true}, {"NOMOR_PKK": "X"},'
-    ' {"nomor_pkk": ""}, {"nomor_pkk": ["A"]}, {"nomor_pkk": " caf\\u00e9 \\ud83d\\ude00"}, {"nomor_pkk": "12"}]}\t',
-]
-
-CSV_TEXTS = [
-    None,
-    "",
-    "\ufeff",
-    "\n\r\n",
-    "Verifikator,Layanan,Kategori SPK",
-    "No PKK;Layanan\n1;SPK PANDU\n",
-    "Verifikator,Layanan\nPT LISTED,SPK PANDU\n",
-    "Verifikator,Kategori SPK\n",
-    'No PKK,GT\n1,"never closed\n2,3\n',
-    'No PKK,GT\n1,"never closed""',
-    "No PKK,GT\n1,2,3\n",
-    "No PKK,GT\n1,2,\n",
-    '\n\nNo PKK,,No PKK\r\n\r\n"a"b"c,d"e,"f""g"\r\n \n""\n,\n"NA",x\ry,z\r',
-    '\ufeffLayanan,"Kategori SPK",Layanan,Verifikator,Kategori SPK\nSPK PANDU,old,SPB,ONLY RELABEL,NA\nSPK PANDU\nSPB,,SPK PANDU',
-]
-
-CELLS = [
-    None,
-    " \xa0",
-    "junk",
-    "17",
-    "null",
-    "['a']",
-    '{"Nama Perusahaan": "cut',
-    '{"a": 1} trailing',
-    "__import__('os').getcwd()",
-    "{''Nama Perusahaan'': ''DOUBLED''}",
-    "{'Nama Perusahaan': \"D'OR\", 'Laik': True, 'Pemilik': None, 'List': ['é', -1.5, {'k': False}]}",
-    '{"Nama Perusahaan": "first", "Nama Perusahaan": 5, " Nama Perusahaan ::": " padded ", "nama_kapal": "clash"}',
-    '{"Mesin": {"Merek": "nested", "Daya": {"kW": 1}, "None": {}}, "Mesin.Merek": "dotted", "": "", "a`b": [], "A`B": 2}',
-    '{"GT / DWT": "0 / 0012", "Bendera / Call Sign / IMO": "- /  / 0000000", "Note": "' + "long " * 3_000 + '"}',
-]
-
-
-class _Maker(random.Random):
-    def hot(self, choices):
+CALLS = [f"PKK.{'DL'[number % 2]}N.{PORTS[number % 5]}.2501.{number:03d}" for number in range(120)]
+
+
+class Dice(random.Random):
+    def hot(self, choices: Sequence):
         """The first choice a third of the time, else any."""
         return choices[0] if self.random() < 1 / 3 else self.choice(choices)
 
-    def moment(self):
-        return START + timedelta(minutes=30 * self.randrange(40), microseconds=self.choice([0, 0, 0, 1, 999_999]))
-
-    def soup(self):
-        return "".join(self.choices(MARKUP, k=self.randrange(60)))
-
-    def row(self, *cells, tag="td"):
-        return "<tr>" + "".join(f"<{tag}>{cell}</{tag}>" for cell in cells) + "</tr>"
-
-    def fact_rows(self, facts):
-        extras = self.row(*self.choices(["", ":", "GT / DWT", "x :", "Detail", "KETAPANG"], k=self.randrange(9)))
-        kept = self.choices(list(facts.items()), k=len(facts))
-        return "".join(self.row(key, *self.choice([[":"], ["&nbsp;"], []]), value) for key, value in kept) + extras
-
-    def service_table(self):
-        def cells():
-            code = self.hot(["SPK PANDU", "SPB", "SPOG", "PKK", "PPK", "SPK TUNDA", "spk pandu", "", "SPK<br>PANDU"])
-            times = self.hot(TIMES), self.hot(TIMES[1:])
-            rest = self.hot(["OK", "ok", "WAIT", ""]), self.hot(VERIFIERS), self.choice(["", "DOC/1"]), "Berth", "Sent", "x"
-            return [code, *times, "1 menit", *rest][: self.hot([9, 4, 5, 7, 10])]
-
-        header = self.hot([self.row("Layanan", *"abcd", tag="th")] * 3 + ["", "<tr><!-- Layanan --></tr>"])
-        return f"<table>{header}{''.join(self.row(*cells()) for _ in range(self.randrange(5)))}</table>"
-
-    def page(self, call):
-        title = self.hot(["<h2>{} - KM A</h2>", "<title>{}</title><h4><b>{}</b> - KM B</h4>", "<p>{} - KM C\nmore</p>", ""])
-        captain = self.choice(['<p>Nakhoda<b class="badge">Captain: X,</b></p>', '<dt>captain</dt><dd><i class="badge"/></dd>'])
-        ship = {"Nama Perusahaan": "PT A &amp; B", "GT / DWT": self.choice(["10 / 20", "10/20", " / 3"]), "Panjang / Lebar": "1"}
-        dates = {"ETA": self.choice(TIMES), "Rencana etd": self.choice(TIMES), "Jenis Trayek": "Liner", "Singgah": 'A "B",\nC'}
-        parts = [title.replace("{}", call), captain, *(f"<table>{self.fact_rows(facts)}</table>" for facts in (ship, dates))]
-        parts += [self.service_table() for _ in range(self.randrange(4))]
-        parts.insert(self.randrange(len(parts)), self.choice(["", "", "", self.soup()]))
-        return "".join(parts).replace("</td>", self.choice(["</td>"] * 12 + [""]))
-
-    def detail_page(self, page_id):
-        call = self.hot(CALLS[:34])
-        html = self.choice([self.page(call)] * 8 + [self.soup()] * 4 + [" ", "", None])
-        return page_id, call, self.hot([*PORTS[:3], None]), self.moment(), self.choice([200] * 12 + [429, 500, None]), html
-
-    def listing(self, listing_id, payload, status=200):
-        batch = self.hot(PORTS), self.hot(["dn", "ln", "DN"]), self.hot([2025, 2025, 2024]), self.hot([1, 2, 12, 13])
-        return listing_id, self.hot(range(60)), *batch, self.randint(1, 3), self.moment(), status, payload
-
-    def payload(self):
-        return json.dumps({"data": [{"nomor_pkk": self.hot(CALLS[:1] + CALLS[4:])} for _ in range(self.randrange(9))]})
-
-    def report_row(self, row_id):
-        def written(time):
-            return self.choice([f"{time:%Y-%m-%d %H:%M:%S}"] * 9 + [f"{time:%d-%m-%Y %H:%M}", self.choice([*TIMES, None])])
-
-        ordinary = f"PKK.{self.choice('DL')}N.{self.hot(PORTS)}.{self.randrange(300)}"
-        call = self.hot([CALLS[0], self.choice(CALLS), None, "", f"pkk.dn.QXAAA.{row_id}", *[ordinary] * 30])
-        eta = datetime(2023, 10, 31, 20) + timedelta(days=45 * self.hot(range(11)), hours=6 * self.randrange(30))
-        etd = eta + timedelta(hours=self.choice([-6, 0, 3, 3, 6, 6, 12, 48, 5_000]))
-        ship = self.hot(["KM HOT", "km hot", "NA", None, *(f"KM {letter}" for letter in "ABCDEFGHIJKLMNOPQRSTÉ😀\ufffd")])
-        companies = ["PT. Sea Lines", "PT SEA LINES", "PT SEA LINE", "PT SEA LIN", "PT TEA LIN", "N/A", "-", "", None, "é"]
-        company = self.hot([*companies, "Z" * 70, "Z" * 69 + "Y", "Z" * 64, "Z" * 63, "A", "B", "PT ABC", "PT ACB", "LİNES"])
-        exported_at = self.choice([START, *(datetime(2024, month, 1, tzinfo=UTC) for month in (6, 6, 7, 8))])
-        return (
-            *(row_id, exported_at + timedelta(hours=self.choice([0, 0, 19])), call, ship, written(eta), written(etd), company),
-            self.choice(["0", "499", "500", "2999", "3000", "10000", "007", "1.234", "1234567890", "12\n", "١٢", None]),
-            *(self.choice(["Liner", "LINER", "liner ", "é", "unknown", "nan", None]), self.choice(TEXTS), "Keberangkatan"),
-            self.choice(["SPK PANDU"] * 12 + ["SPK PANDU ", "SPB", None]),
-            *(self.hot([*VERIFIERS, None]), self.choice(TEXTS[:5]), self.hot(["Berth 1", "berth 1", "Berth 2", "", None])),
-            *(self.hot(["SPK/1", f"SPK/{self.randrange(400)}", "-", None]), written(eta), self.choice(["OLD", "", None])),
-        )
-
-    def csv_text(self):
-        def field(header):
-            choices = {"Layanan": ["SPK PANDU", "SPB"], "Verifikator": VERIFIERS}.get(header, TEXTS[:-3])
-            return '"' + self.hot(choices).replace('"', '""') + '"'
-
-        headers = self.sample([*HEADERS, "Extra"], self.randint(14, 17))
-        records = [",".join(map(field, headers[: self.hot([17, 9])])) for _ in range(self.randrange(8))]
-        return self.choice(["", "\ufeff"]) + self.choice(["\n", "\r\n"]).join([",".join(headers), *records])
-
-    def cell(self):
-        link = self.hot(range(60))
-        identifiers = f"FLAG / {self.choice([link, link + 1, link + 1, '-'])} / {self.choice([link, link, link, ''])}"
-        facts = {"Nama Perusahaan": self.choice(["PT A", "-"]), "Bendera / Call Sign / IMO :": identifiers}
-        return self.choice([json.dumps, repr])(facts | {"GT / DWT": self.choice(["10 / 20", " 30  /  x", "1.5 / 2", "4/5"])})
-
-    def export(self, export_id, cell):
-        scraped_at = datetime(2023, 10, 31, 20, tzinfo=UTC) + timedelta(days=45 * self.randrange(11), hours=self.choice([0, 60]))
-        captain = self.choice(["Nakhoda : A", "\xa0CAPnakhodaTAIN B -\t", "cApTaIn C", ":", None])
-        return export_id, scraped_at, self.choice(CALLS), self.hot(["KM HOT", "KM A", "KM B", "NA", "", None]), captain, cell
-
-    def table_page(self, page_id):
-        header = self.row(*self.choices(["No", "no", "", "col_3", "a.b", 'x,"y"'], k=self.randrange(5)), tag="th")
-        rows = "".join(self.row(*self.choices(TEXTS[:8], k=self.randrange(6))) for _ in range(self.randrange(5)))
-        html = f"<table>{self.choice([header, header, ''])}{rows.replace('<tr>', self.hot(['<tr>', '<tr><th>r</th>']))}"
-        return page_id, "https://portal.example/board", self.moment(), self.choice([html] * 4 + [self.soup(), "", None])
-
-
-def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
+    def mostly(self, usual, *unusual):
+        return usual if self.random() < 0.8 else self.choice(unusual)
+
+    def moment(self) -> datetime:
+        """One of few times, so that ties and gaps of exactly half an hour are common."""
+        return START + timedelta(minutes=30 * self.randrange(40), microseconds=self.hot([0, 0, 1, 999_999]))
+
+    def tag_soup(self) -> str:
+        return "".join(self.choices(odd.MARKUP, k=self.randrange(60)))
+
+
+def odd_tables(seed: int = 0) -> dict[str, list]:
     """The rows of every table."""
-    make = _Maker(seed)
-    archive = [make.report_row(row_id) for row_id in range(900)]
-    listings = [make.listing(number, payload) for number, payload in enumerate(PAYLOADS)]
-    listings += [make.listing(100 + number, make.payload(), make.choice([200] * 7 + [429, 503, None])) for number in range(90)]
-    shared = [(verifier, name) for verifier in (*VERIFIERS[:2], "NA", "NEVER SEEN") for name in ("extract", "relabel")]
+    dice = Dice(seed)
     return {
-        "ports": [("QXAAA", "Alpha", "North"), ("QXBBB", None, "North"), ("QXCCC", "Gamma", None), ("QXZZZ", "Idle", "South")],
-        "verifier_lists": [*shared, ("ONLY EXTRACT", "extract"), ("ONLY RELABEL", "relabel"), ("PT RIVAL", "other")],
-        "crawl_runs": [
-            (1, START, None, None, None, None, None),
-            (2, START, [None], 2024, [None], [], ""),
-            (3, START, ["QXAAA", "QXAAA", None, "QXDDD", "ALL", " qxaaa"], 2025, [1, 1, 13, -1], ["dn", "DN"], None),
-            (4, START, ["QXEEE", "all"], 2025, [12, 2], ["ln", None], None),
-            *((10 + number, START, ["all"], 2025, None, None, call) for number, call in enumerate(CALLS * 2 + ["a/b"])),
-        ],
-        "listing_fetches": listings,
-        "detail_pages": [make.detail_page(page_id) for page_id in range(400)],
-        "report_rows": archive + make.sample(archive, 60),
-        "csv_files": [
-            (number, "report.csv", START, text) for number, text in enumerate(CSV_TEXTS + [make.csv_text() for _ in range(20)])
-        ],
-        "ship_exports": [make.export(number, cell) for number, cell in enumerate(CELLS + [make.cell() for _ in range(400)])],
-        "table_pages": [make.table_page(page_id) for page_id in range(60)],
+        "ports": [("QXAAA", "A", "North"), ("QXBBB", None, "North"), ("QXCCC", "C", None), ("QXZZZ", "Idle", "South")],
+        "verifier_lists": _verifier_lists(),
+        "crawl_runs": _crawl_runs(),
+        "listing_fetches": _listing_fetches(dice),
+        "detail_pages": [_detail_page(dice, page_id) for page_id in range(400)],
+        "report_rows": _report_rows(dice),
+        "csv_files": _csv_files(dice),
+        "ship_exports": _ship_exports(dice),
+        "table_pages": [_table_page(dice, page_id) for page_id in range(60)],
     }
+
+
+def _verifier_lists() -> list[tuple]:
+    on_both = ("PT LISTED", "PT Listed (Induk)", "NA", "NEVER SEEN")
+    shared = [(verifier, name) for verifier in on_both for name in ("extract", "relabel")]
+    return [*shared, ("ONLY EXTRACT", "extract"), ("ONLY RELABEL", "relabel"), ("PT RIVAL", "other")]
+
+
+def _crawl_runs() -> list[tuple]:
+    calls = [*CALLS[:40] * 2, "a/b"]
+    lookups = [(run_id, START, ["all"], 2025, None, None, call) for run_id, call in enumerate(calls, 10)]
+    return [
+        (1, START, None, None, None, None, None),
+        (2, START, [None], 2024, [None], [], ""),
+        (3, START, ["QXAAA", "QXAAA", None, "QXDDD", "ALL", " qxaaa"], 2025, [1, 1, 13, -1], ["dn", "DN"], None),
+        (4, START, ["QXEEE", "all"], 2025, [12, 2], ["ln", None], None),
+        *lookups,
+    ]
+
+
+def _listing_fetches(dice: Dice) -> list[dict]:
+    def payload() -> str:
+        return json.dumps({"data": [{"nomor_pkk": dice.hot(CALLS[:1] + CALLS[4:])} for _ in range(dice.randrange(9))]})
+
+    responses = [(200, text) for text in odd.PAYLOADS]
+    responses += [(dice.mostly(200, 429, 503, None), payload()) for _ in range(120)]
+    return [
+        {
+            "listing_id": listing_id,
+            "request_id": dice.hot(range(80)),
+            "port_code": dice.hot(PORTS),
+            "kind": dice.hot(["dn", "ln", "DN"]),
+            "call_year": dice.mostly(2025, 2024),
+            "call_month": dice.hot([1, 2, 12, 13]),
+            "attempt": dice.randint(1, 3),
+            "fetched_at": dice.moment(),
+            "http_status": status,
+            "payload": text,
+        }
+        for listing_id, (status, text) in enumerate(responses)
+    ]
+
+
+def _row(*cells: str, tag: str = "td") -> str:
+    return "<tr>" + "".join(f"<{tag}>{cell}</{tag}>" for cell in cells) + "</tr>"
+
+
+def _fact_table(dice: Dice, facts: dict[str, str]) -> str:
+    drawn = dice.choices(list(facts.items()), k=len(facts))
+    rows = [_row(key, *dice.choice([[":"], ["&nbsp;"], []]), value) for key, value in drawn]
+    stray = _row(*dice.choices(["", ":", "GT / DWT", "x :", "Detail", "KETAPANG"], k=dice.randrange(9)))
+    return f"<table>{''.join(rows)}{stray}</table>"
+
+
+def _service_table(dice: Dice) -> str:
+    def line() -> str:
+        cells = [
+            dice.hot(["SPK PANDU", "SPB", "SPOG", "PKK", "PPK", "SPK TUNDA", "spk pandu", "", "SPK<br>PANDU"]),
+            dice.hot(odd.TIMES),
+            dice.hot(odd.TIMES[1:]),
+            "1 menit",
+            dice.hot(["OK", "ok", "WAIT", ""]),
+            dice.hot(odd.VERIFIERS),
+            dice.choice(["", "DOC/1"]),
+            *("Berth", "Sent", "surplus"),
+        ]
+        return _row(*cells[: dice.hot([9, 4, 5, 7, 10])])
+
+    header = dice.mostly(_row("Layanan", *"abcd", tag="th"), "", "<tr><!-- Layanan --></tr>")
+    return f"<table>{header}{''.join(line() for _ in range(dice.randrange(5)))}</table>"
+
+
+def _call_html(dice: Dice, call: str) -> str:
+    titles = [f"<h2>{call} - KM A</h2>", f"<title>{call}</title><h4><b>{call}</b> - B</h4>", f"<p>{call} - C\n.", ""]
+    captains = ['<p>Nakhoda<b class="badge">Captain: X,</b></p>', '<dt>captain</dt><dd><i class="badge"/></dd>']
+    ship = {"Nama Perusahaan": "A &amp; B", "GT / DWT": dice.choice(["1 / 2", "1/2", " / 3"]), "Panjang / Lebar": "1"}
+    dates = {"ETA": dice.choice(odd.TIMES), "Rencana etd": "soon", "Jenis Trayek": "Liner", "Singgah": 'A "B",\nC'}
+    parts = [dice.hot(titles), dice.choice(captains), _fact_table(dice, ship), _fact_table(dice, dates)]
+    parts += [_service_table(dice) for _ in range(dice.mostly(3, 0, 1))]
+    parts.insert(dice.randrange(len(parts)), dice.mostly("", dice.tag_soup()))
+    return "".join(parts).replace("</td>", dice.mostly("</td>", "</TD>", ""))
+
+
+def _detail_page(dice: Dice, page_id: int) -> tuple:
+    call = dice.hot(CALLS[:110])
+    html = dice.mostly(dice.mostly(_call_html(dice, call), dice.tag_soup()), dice.tag_soup(), " ", "", None)
+    return page_id, call, dice.hot([*PORTS[:3], None]), dice.moment(), dice.mostly(200, 429, 500, None), html
+
+
+def _report_row(dice: Dice, row_id: int) -> dict:
+    def written(time: datetime) -> str | None:
+        return dice.mostly(f"{time:%Y-%m-%d %H:%M:%S}", f"{time:%d-%m-%Y %H:%M}", dice.choice([*odd.TIMES, None]))
+
+    call = f"PKK.{dice.choice('DL')}N.{dice.hot(PORTS)}.{dice.randrange(300)}"
+    eta = FIRST_ARRIVAL + timedelta(days=45 * dice.hot(range(11)), hours=6 * dice.randrange(30))
+    export_day = dice.choice([START, *(datetime(2024, month, 1, tzinfo=UTC) for month in (6, 6, 7, 8))])
+    return {
+        "row_id": row_id,
+        "exported_at": export_day + timedelta(hours=dice.choice([0, 0, 19])),
+        "no_pkk": dice.hot([CALLS[0], dice.choice(CALLS), None, "", f"pkk.dn.QXAAA.{row_id}", *[call] * 30]),
+        "nama_kapal": dice.hot(odd.SHIPS),
+        "eta": written(eta),
+        "etd": written(eta + timedelta(hours=dice.choice([-6, 0, 3, 3, 6, 6, 12, 48, 5_000]))),
+        "nama_perusahaan": dice.hot(odd.COMPANIES),
+        "gt": dice.choice(odd.TONNAGES),
+        "jenis_trayek": dice.choice(["Liner", "LINER", "liner ", "é", "unknown", "nan", None]),
+        "singgah": dice.choice([*odd.TEXTS, "x" * 12_000, "", None]),
+        "tipe": "Keberangkatan",
+        "layanan": dice.mostly("SPK PANDU", "SPK PANDU ", "SPB", None),
+        "verifikator": dice.hot([*odd.VERIFIERS, None]),
+        "nomor_produk": dice.choice(["DOC/1", "", None]),
+        "lokasi_sandar": dice.hot(["Berth 1", "berth 1", "Berth 2", "", None]),
+        "nomor_spk": dice.hot(["SPK/1", f"SPK/{dice.randrange(400)}", "-", None]),
+        "waktu_spk": written(eta),
+        "kategori_spk": dice.choice(["OLD", "", None]),
+    }
+
+
+def _report_rows(dice: Dice) -> list[dict]:
+    rows = [_report_row(dice, row_id) for row_id in range(900)]
+    return rows + dice.sample(rows, 60)
+
+
+def _csv_files(dice: Dice) -> list[tuple]:
+    def field(header: str) -> str:
+        choices = {"Layanan": ["SPK PANDU", "SPB"], "Verifikator": odd.VERIFIERS}.get(header, odd.TEXTS)
+        return '"' + dice.hot(choices).replace('"', '""') + '"'
+
+    def text() -> str:
+        headers = dice.sample([*HEADERS, "Extra"], dice.randint(14, 17))
+        records = [",".join(map(field, headers[: dice.mostly(17, 9)])) for _ in range(dice.randrange(8))]
+        return dice.choice(["", "﻿"]) + dice.choice(["\n", "\r\n"]).join([",".join(headers), *records])
+
+    texts = odd.CSV_TEXTS + [text() for _ in range(20)]
+    return [(file_id, "report.csv", START, content) for file_id, content in enumerate(texts)]
+
+
+def _ship_exports(dice: Dice) -> list[dict]:
+    def cell() -> str:
+        link = dice.hot(range(60))
+        call_sign, imo = dice.choice([link, link + 1, link + 1, "-"]), dice.mostly(link, "")
+        facts = {
+            "Nama Perusahaan": dice.choice(["PT A", "-"]),
+            "Bendera / Call Sign / IMO :": f"FLAG / {call_sign} / {imo}",
+            "GT / DWT": dice.choice(["10 / 20", " 30  /  x", "1.5 / 2", "4/5"]),
+        }
+        return dice.choice([json.dumps, repr])(facts)
+
+    return [
+        {
+            "export_id": export_id,
+            "scraped_at": FIRST_ARRIVAL + timedelta(days=45 * dice.randrange(11), hours=dice.choice([0, 60])),
+            "no_pkk": dice.choice(CALLS),
+            "nama_kapal": dice.hot(["KM HOT", "KM A", "KM B", "NA", "", None]),
+            "nakhoda": dice.choice(["Nakhoda : A", "\xa0CAPnakhodaTAIN B -\t", "cApTaIn C", ":", None]),
+            "ship_info": text,
+        }
+        for export_id, text in enumerate(odd.SHIP_CELLS + [cell() for _ in range(400)])
+    ]
+
+
+def _table_page(dice: Dice, page_id: int) -> tuple:
+    header = _row(*dice.choices(["No", "no", "", "col_3", "a.b", 'x,"y"'], k=dice.randrange(5)), tag="th")
+    rows = "".join(_row(*dice.choices(odd.TEXTS, k=dice.randrange(6))) for _ in range(dice.randrange(5)))
+    html = "<table>" + dice.mostly(header, "") + rows.replace("<tr>", dice.mostly("<tr>", "<tr><th>row</th>"))
+    return page_id, "https://portal.example/board", dice.moment(), dice.mostly(html, dice.tag_soup(), "", None)

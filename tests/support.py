@@ -24,7 +24,8 @@ def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, ddl in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
+        given = tables.get(name, [])
+        rows = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in given]
         pq.write_table(pa.Table.from_pylist(rows, schema), table_path(str(folder), name))
     return str(folder)
 
@@ -56,11 +57,11 @@ def read_csv_files(folder: Path) -> list[list[list[str]]]:
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
-    """The same rows equally often, in any order; floating-point values may differ by rounding."""
+    """The same rows equally often, in any order; floating-point values may differ in their last digits."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            assert got == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert got == tuple(map(_tolerant, wanted))
     assert len(actual) == len(expected)
 
 
@@ -89,6 +90,10 @@ def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     return sorted(plain, key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
 
 
+def _tolerant(value: object) -> object:
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+
+
 def _plain(value: object) -> object:
     is_aware = isinstance(value, datetime) and value.tzinfo is not None
     return value.astimezone(UTC).replace(tzinfo=None) if is_aware else value

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows
 
 PAGE = """
     <h1>PKK.1 - KM A</h1><table></table>
-    <table><tr><th>Layanan</th></tr><tr><td>SPK PANDU</td><td/><td/><td/><td/><td>PT PELINDO JASA MARITIM</td></tr></table>
+    <table><tr><th>Layanan</th></tr>
+    <tr><td>SPK PANDU</td><td/><td/><td/><td/><td>PT PELINDO JASA MARITIM</td></tr></table>
 """
 
 

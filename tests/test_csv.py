@@ -166,7 +166,8 @@ def test_a_folder_of_files_is_relabelled_by_the_built_in_list(spark, tmp_path):
         "good.csv": "rewritten",
         "bad.csv": "missing_column",
     }
-    assert [[record[2] for record in file[1:]] for file in read_csv_files(tmp_path / "out")] == [["PELINDO", "NON PELINDO"]]
+    (written,) = read_csv_files(tmp_path / "out")
+    assert [record[2] for record in written] == ["Kategori SPK", "PELINDO", "NON PELINDO"]
     assert (tmp_path / "in/bad.csv").read_text() == "a;b\n"
 
 

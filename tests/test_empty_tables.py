@@ -18,4 +18,4 @@ def needs_only_a_data_folder(job) -> bool:
 def test_a_job_without_input_succeeds(spark, empty_dir, name):
     n_rows = len(commands()[name](spark, empty_dir).collect())
 
-    assert n_rows == (16 if name == "report-column-profile" else 0)
+    assert n_rows == {"report-column-profile": 16, "approx-distinct-ships": 1}.get(name, 0)

@@ -74,11 +74,13 @@ def test_heavy_companies_stay_within_the_error_when_the_sketch_overflows(spark):
 
     found = heavy_companies(archive, Fraction(1, 100), Fraction(1, 1_000)).collect()
 
-    assert {row.company: row.approx_rows for row in found} == pytest.approx({"third": 166_500, "just enough": 5_000}, abs=500)
+    counts = {row.company: row.approx_rows for row in found}
+    assert counts == pytest.approx({"third": 166_500, "just enough": 5_000}, abs=500)
 
 
 def test_the_sample_has_the_right_size_and_weight_and_no_bias(spark, data_dir, located_orders):
-    strata = {key: sorted(order["no_pkk"] for order in orders) for key, orders in grouped(located_orders, stratum).items()}
+    by_stratum = grouped(located_orders, stratum)
+    strata = {key: sorted(order["no_pkk"] for order in orders) for key, orders in by_stratum.items()}
 
     drawn = records(estimates.audit_sample(spark, data_dir))
 

@@ -1,6 +1,7 @@
 """Jobs compared with slow, obvious versions of themselves."""
 
 import math
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -62,7 +63,7 @@ def test_job_returns_what_brute_force_does(spark, data_dir, job):
 
 def test_orders_get_the_last_export_before_their_arrival(spark, data_dir):
     exports = [export | slow_ships.cleaned(export) for export in load_tables(data_dir)["ship_exports"]]
-    exports = sorted((export for export in exports if export["gt"]), key=lambda row: (row["scraped_at"], row["export_id"]))
+    exports = sorted((export for export in exports if export["gt"]), key=itemgetter("scraped_at", "export_id"))
 
     def expected(order):
         own = (export for export in exports if order["ship"] and order["eta"] and export["nama_kapal"] == order["ship"])

@@ -122,14 +122,15 @@ def test_percentiles_are_exact_nearest_ranks(spark, chance):
         ranked = (values[-(-len(values) * percent // 100) - 1] for percent in (1, 50, 90))
         return key, len(members), len(values), sum(values) / len(values), values[-1], *ranked
 
-    actual = describe_groups(spark.createDataFrame(rows, "key string, value int"), ["key"], "value", p1=1, p50=50, p90=90)
+    frame = spark.createDataFrame(rows, "key string, value int")
+    actual = describe_groups(frame, ["key"], "value", p1=1, p50=50, p90=90)
     assert_same_rows(actual, (described(*group) for group in grouped(rows, lambda row: row[0]).items()))
 
 
-def test_an_interval_with_more_partners_than_fit_one_block_keeps_them_all(spark):
-    n_short = 2 * intervals.PARTNERS_PER_BLOCK + 5
+def test_an_interval_with_more_partners_than_fit_one_task_keeps_them_all(spark):
+    n_short = 2 * intervals.INTERVALS_PER_BLOCK * intervals.BLOCKS_PER_STRETCH + 5
     end = F.when(F.col("id") == 0, n_short + 1).otherwise(F.col("id") + 1)
-    stays = spark.range(n_short + 2).select(F.lit("ship").alias("key"), "id", F.col("id").alias("start"), end.alias("end"))
+    stays = spark.range(n_short + 2).withColumns({"key": F.lit("ship"), "start": F.col("id"), "end": end})
 
     pairs = intervals.overlapping_pairs(stays, ["key"], "start", "end", "id")
 
@@ -195,7 +196,7 @@ def test_similar_sets_miss_no_pair(spark, chance, threshold):
 
     pairs = combinations((owner for owner in sets if len(sets[owner]) >= 2), 2)
     overlaps = [(one, other, len(sets[one] & sets[other]), len(sets[one] | sets[other])) for one, other in pairs]
-    expected = [(one, other, both, both / either) for one, other, both, either in overlaps if both >= threshold * either]
+    expected = [(*pair, both, both / either) for *pair, both, either in overlaps if both >= threshold * either]
     assert expected
     assert_same_rows(found, expected)
 

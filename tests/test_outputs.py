@@ -94,8 +94,8 @@ def test_failed_requests_are_quarantined_with_their_payload(spark, odd_dir, tabl
 
     fetches = sorted(tables["listing_fetches"], key=lambda fetch: (fetch["attempt"], fetch["listing_id"]))
     payloads = {fetch["request_id"]: fetch["payload"] for fetch in fetches}
-    failed = [row | {"payload": payloads[row["request_id"]]} for row in outcomes if row["outcome"] not in ("listed", "empty")]
-    assert_same_rows(pq.read_table(out).to_pylist(), failed)
+    failed = [row for row in outcomes if row["outcome"] not in ("listed", "empty")]
+    assert_same_rows(pq.read_table(out).to_pylist(), (row | {"payload": payloads[row["request_id"]]} for row in failed))
 
 
 def test_unreadable_pages_are_quarantined_with_their_markup(spark, odd_dir, tables, out):
@@ -129,10 +129,20 @@ def test_each_good_file_is_rewritten_with_its_own_columns(spark, odd_dir, tables
             assert not written
             continue
         _, header, old_records = slow_files.read(file)
-        new_records = [[cell or "" for cell in row] for row in slow_files.relabelled_records(tables, header, old_records)]
+        relabelled = slow_files.relabelled_records(tables, header, old_records)
+        new_records = [[cell or "" for cell in record] for record in relabelled]
         assert written == [[["\ufeff" + header[0], *header[1:]], *new_records]]
 
 
+def test_rewritten_files_can_be_kept_as_a_table(spark, odd_dir, tmp_path):
+    relabel.csv_folder_relabel(spark, odd_dir, str(tmp_path / "files"))
+    relabel.csv_folder_relabel(spark, odd_dir, str(tmp_path / "table"), as_table=True)
+
+    files = {path.parent.name: path.read_bytes().decode() for path in tmp_path.glob("files/*/part-*")}
+    rows = pq.read_table(tmp_path / "table").to_pylist()
+    assert {f"file_id={row['file_id']}": row["csv_text"] + "\n" for row in rows} == files
+
+
 def test_the_widened_export_has_a_row_per_export_and_a_column_per_key(spark, odd_dir, tables, out):
     ships.ship_info_expand(spark, odd_dir, str(out))
 

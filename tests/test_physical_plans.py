@@ -18,7 +18,9 @@ def test_orders_are_filtered_and_pruned_in_the_scan_and_thinned_before_the_shuff
 
 
 def test_top_companies_are_thinned_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit \[port_code.*Partial", executed_plan(market.top_rival_customers(spark, sample_dir)))
+    plan = executed_plan(market.top_rival_customers(spark, sample_dir))
+
+    assert re.search(r"WindowGroupLimit \[port_code.*Partial", plan)
 
 
 @pytest.mark.parametrize(
