@@ -12,6 +12,8 @@ from fairway.functions.text import or_blank
 
 # A row describes a service only if it reaches the status column.
 MIN_SERVICE_CELLS = words.SERVICE_FIELDS.index("status") + 1
+# The fields that the report shows unchanged.
+REPORTED_FIELDS = ("layanan", "verifikator", "nomor_produk", "lokasi_sandar")
 
 
 @cache
@@ -42,31 +44,40 @@ def first_in_phase(lines: Column, phase: str) -> Column:
     return F.get(in_phase(lines, phase), 0)
 
 
-def field(line: Column, name: str) -> Column:
-    """One of a line's nine fields; ``''`` if the row is too short or the line is null."""
-    position = words.SERVICE_FIELDS.index(name)
-    row = line["row"]
-    return or_blank(F.when(row["size"] > position, text_of(F.get("cells", row["start"] + position))))
+def record(line: Column, *names: str) -> Column:
+    """A struct of some of a line's fields, or of all nine; ``''`` where the row is too short or the line is null."""
+    names, row = names or words.SERVICE_FIELDS, line["row"]
+    positions = F.lit([words.SERVICE_FIELDS.index(name) for name in names])
+    cells = F.transform(positions, lambda at: F.when(at < row["size"], F.get("cells", row["start"] + at)))
+    return bind(
+        F.transform(cells, lambda cell: or_blank(text_of(cell))),
+        lambda texts: named_struct(**{name: texts[at] for at, name in enumerate(names)}),
+    )
+
+
+def status(line: Column) -> Column:
+    """A line's status."""
+    return record(line, "status")["status"]
 
 
 def statuses(lines: Column) -> Column:
     """The statuses of ``lines`` in one text, repeated and empty ones included."""
-    return F.array_join(F.transform(lines, lambda line: field(line, "status")), "; ")
+    return F.array_join(F.transform(lines, status), "; ")
 
 
 def report_fields(tipe: Column, line: Column) -> Column:
     """A struct of the report's columns about one service. Only a numbered work order has an order number and time."""
-    code, document = or_blank(line["layanan"]), field(line, "nomor_produk")
-    is_numbered_order = code.contains(words.WORK_ORDER_MARKER) & (document != "")
-    return named_struct(
-        tipe=tipe,
-        layanan=code,
-        verifikator=field(line, "verifikator"),
-        nomor_produk=document,
-        lokasi_sandar=field(line, "lokasi_sandar"),
-        nomor_spk=F.when(is_numbered_order, document).otherwise(""),
-        waktu_spk=F.when(is_numbered_order, field(line, "waktu_permohonan")).otherwise(""),
-    )
+
+    def columns(service: Column) -> Column:
+        is_numbered_order = service["layanan"].contains(words.WORK_ORDER_MARKER) & (service["nomor_produk"] != "")
+        return named_struct(
+            tipe=tipe,
+            **{name: service[name] for name in REPORTED_FIELDS},
+            nomor_spk=F.when(is_numbered_order, service["nomor_produk"]).otherwise(""),
+            waktu_spk=F.when(is_numbered_order, service["waktu_permohonan"]).otherwise(""),
+        )
+
+    return bind(record(line, *REPORTED_FIELDS, "waktu_permohonan"), columns)
 
 
 def _line(row: Column) -> Column:

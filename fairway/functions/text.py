@@ -2,6 +2,7 @@
 
 import re
 import string
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def null_if_blank(text: Column) -> Column:
 
 def null_if_missing(text: Column) -> Column:
     """Null in place of ``''`` and of words such as ``N/A`` that stand for no value."""
-    return F.when(~text.isin("", *MISSING_MARKERS), text)
+    return F.when(~F.array_contains(_missing_texts(), text), text)
 
 
 def ascii_upper(text: Column) -> Column:
@@ -71,3 +72,8 @@ def clean_captain(text: Column) -> Column:
     for label in CAPTAIN_LABELS:
         name = F.replace(name, F.lit(label))
     return strip(strip(name, " :,-"))
+
+
+@cache
+def _missing_texts() -> Column:
+    return F.lit(["", *MISSING_MARKERS])

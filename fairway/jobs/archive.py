@@ -11,7 +11,7 @@ from fairway.plans import archive_quality, report_files
 from fairway.sources.csv_files import parse_csv_files
 from fairway.sources.csv_io import read_back, write_csv
 from fairway.sources.files import write_table
-from fairway.sources.tables import read_for_parsing
+from fairway.sources.tables import read_spread
 from fairway.vocabulary import REPORT_COLUMNS, REPORT_HEADERS
 from fairway.workspace import checkpoint, output_folder
 
@@ -19,7 +19,8 @@ from fairway.workspace import checkpoint, output_folder
 def export_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> str:
     """Write the whole archive as CSV files that each start with a byte-order mark, and return their folder."""
     path = output_folder(spark, output, "report")
-    write_csv(read_archive(spark, data_dir).select(*REPORT_COLUMNS), path, REPORT_HEADERS, byte_order_mark=True)
+    rows = read_spread(spark, data_dir, "report_rows").select(*REPORT_COLUMNS)
+    write_csv(rows, path, REPORT_HEADERS, byte_order_mark=True)
     return path
 
 
@@ -49,7 +50,7 @@ def pilotage_orders(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def report_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the archive's columns, to spot those that extraction leaves blank or fills with junk."""
-    return archive_quality.column_profile(read_archive(spark, data_dir))
+    return archive_quality.column_profile(read_spread(spark, data_dir, "report_rows"))
 
 
 def report_snapshot_diff(
@@ -65,4 +66,4 @@ def order_number_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_csv_files(read_for_parsing(spark, data_dir, "csv_files"))
+    return parse_csv_files(read_spread(spark, data_dir, "csv_files"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairway.plans.labels import verifiers_on
 from fairway.plans.orders import orders
 from fairway.sources import lookups
-from fairway.sources.tables import read_for_parsing, read_table
+from fairway.sources.tables import read_spread, read_table
 from fairway.vocabulary import RELABEL_LIST
 
 
@@ -22,7 +22,7 @@ def read_verifiers(spark: SparkSession, data_dir: str | None, list_name: str) ->
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed responses to listing requests, ready for parsing."""
-    return read_for_parsing(spark, data_dir, "listing_fetches")
+    return read_spread(spark, data_dir, "listing_fetches")
 
 
 def read_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +32,12 @@ def read_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed fetches of the calls' pages, ready for parsing every one."""
-    return read_for_parsing(spark, data_dir, "detail_pages")
+    return read_spread(spark, data_dir, "detail_pages")
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ship exports, ready for parsing."""
-    return read_for_parsing(spark, data_dir, "ship_exports")
+    return read_spread(spark, data_dir, "ship_exports")
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:

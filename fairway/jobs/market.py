@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairway.jobs.inputs import read_archive, read_orders, read_ports
-from fairway.plans import customers, identity, shares
+from fairway.jobs.inputs import read_archive, read_exports, read_orders, read_ports, read_verifiers
+from fairway.models.company_resolution import resolve_companies
+from fairway.plans import customers, identity, relabel, shares
 from fairway.sources.csv_io import write_csv
+from fairway.vocabulary import RELABEL_LIST
 from fairway.workspace import checkpoint, output_folder
 
 
@@ -30,6 +32,18 @@ def share_by_size_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.by_size_and_route(read_orders(spark, data_dir))
 
 
+def share_with_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each port how far misspelt verifiers make the listed operator's share look smaller than it is."""
+    near_misses = relabel.near_misses(read_archive(spark, data_dir), read_verifiers(spark, data_dir, RELABEL_LIST))
+    return shares.with_misspellings(read_orders(spark, data_dir), near_misses)
+
+
+def share_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the share per business, with all spellings of its name counted together."""
+    businesses = resolve_companies(read_archive(spark, data_dir), read_exports(spark, data_dir))
+    return shares.by_customer(read_orders(spark, data_dir), businesses)
+
+
 def port_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how contested pilotage is in each port and year, and name the leading operator."""
     return shares.concentration(read_orders(spark, data_dir))

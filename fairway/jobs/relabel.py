@@ -13,7 +13,7 @@ from fairway.plans import relabel, report_files
 from fairway.sources.csv_files import land_csv_folder, parse_csv_files
 from fairway.sources.csv_io import read_back, read_csv, write_csv
 from fairway.sources.files import Location, publish, write_table
-from fairway.sources.tables import read_for_parsing, read_table
+from fairway.sources.tables import read_spread, read_table
 from fairway.vocabulary import LISTED, RELABEL_LIST, REPORT_COLUMNS, RIVAL
 from fairway.workspace import checkpoint, output_folder
 
@@ -79,7 +79,7 @@ def csv_folder_relabel(
     spark: SparkSession, data_dir: str, output: str | None = None, as_table: bool = False
 ) -> DataFrame:
     """Relabel all landed report files, each under its own header; a bad file is refused and stops no other."""
-    files, verifiers = read_for_parsing(spark, data_dir, "csv_files"), read_verifiers(spark, data_dir, RELABEL_LIST)
+    files, verifiers = read_spread(spark, data_dir, "csv_files"), read_verifiers(spark, data_dir, RELABEL_LIST)
     return relabel_files(files, verifiers, output_folder(spark, output, "relabelled-files"), as_table).drop("file_name")
 
 

@@ -62,7 +62,7 @@ def follow(
 def run_over_history(
     spark: SparkSession, data_dir: str, name: str, output: str | None = None, portions: int = 2
 ) -> DataFrame:
-    """Run the streaming job ``name`` over all stored rows, which are made to land in several portions."""
+    """Run the streaming job ``name`` over all stored rows, in several portions."""
     job = STREAMS[name]
     folder = output_folder(spark, output, name)
     return backfill(spark, data_dir, job.tables, job.builder(spark, data_dir), folder, portions)

@@ -8,7 +8,7 @@ from fairway.operators.widen import key_columns
 from fairway.plans import table_records
 from fairway.sources.csv_io import write_csv
 from fairway.sources.files import publish
-from fairway.sources.tables import read_for_parsing
+from fairway.sources.tables import read_spread
 from fairway.workspace import checkpoint, output_folder
 
 
@@ -35,4 +35,4 @@ def table_key_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_records.records(read_for_parsing(spark, data_dir, "table_pages"))
+    return table_records.records(read_spread(spark, data_dir, "table_pages"))

@@ -64,7 +64,7 @@ def _log_hours(start: str, end: str) -> Column:
 
 
 def _quartiles(name: str) -> Column:
-    return F.percentile_approx(name, [0.25, 0.5, 0.75])
+    return F.percentile_approx(name, [0.25, 0.5, 0.75], accuracy=1_000)
 
 
 def _score(name: str, overall: list[float] | None) -> Column:

@@ -9,7 +9,7 @@ from fairway.functions.arrays import bind, named_struct
 from fairway.functions.text import clean_captain
 from fairway.operators.latest import latest_per_key
 from fairway.operators.projection import with_columns_once
-from fairway.sources.pages import BADGE_PARTS, PART_TYPES, TITLE_PARTS, is_usable, outline_usable
+from fairway.sources.pages import BADGE_PARTS, PART_TYPES, TABLE_PARTS, TITLE_PARTS, is_usable, outline_usable
 
 PAGE_KEYS = ("page_id", "nomor_pkk", "port_code", "fetched_at")
 PAGE_ORDER = ("fetched_at", "page_id")
@@ -123,20 +123,20 @@ def schedules(pages: DataFrame) -> DataFrame:
 
 def service_records(pages: DataFrame) -> DataFrame:
     """Every line of the pages' service tables, with its phase and its nine fields."""
-
-    def record(line: Column, index: Column) -> Column:
-        fields = {name: services.field(line, name) for name in words.SERVICE_FIELDS}
-        return named_struct(service_index=index, phase=line["phase"], **fields)
-
-    return outline_usable(pages).select("page_id", F.inline(F.transform(services.service_lines(), record)))
+    records = F.transform(
+        services.service_lines(),
+        lambda line, index: named_struct(service_index=index, phase=line["phase"], record=services.record(line)),
+    )
+    lines = outline_usable(pages, parts=TABLE_PARTS).select("page_id", F.inline(records))
+    return lines.select("page_id", "service_index", "phase", "record.*")
 
 
 def phase_summaries(pages: DataFrame) -> DataFrame:
     """For each page's arrival and its departure: all statuses in order, and the fields of the first service."""
 
     def summary(phase: Column, lines: Column) -> Column:
-        first = {name: services.field(F.get(lines, 0), name) for name in words.SERVICE_FIELDS if name != "status"}
-        return named_struct(phase=phase, n_services=F.size(lines), statuses=services.statuses(lines), **first)
+        first = services.record(F.get(lines, 0), *(name for name in words.SERVICE_FIELDS if name != "status"))
+        return named_struct(phase=phase, n_services=F.size(lines), statuses=services.statuses(lines), first=first)
 
     def summaries(lines: Column) -> Column:
         return F.transform(
@@ -144,7 +144,11 @@ def phase_summaries(pages: DataFrame) -> DataFrame:
             lambda phase: bind(services.in_phase(lines, phase), lambda own: summary(phase, own)),
         )
 
-    return outline_usable(pages).select("page_id", F.inline(bind(services.service_lines(), summaries)))
+    return (
+        outline_usable(pages, parts=TABLE_PARTS)
+        .select("page_id", F.inline(bind(services.service_lines(), summaries)))
+        .select("page_id", "phase", "n_services", "statuses", "first.*")
+    )
 
 
 def unfiltered_report_rows(pages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fairway.functions import call_page
 from fairway.functions.arrays import bind, named_struct
-from fairway.functions.services import field, in_phase, report_fields, service_lines
+from fairway.functions.services import in_phase, record, report_fields, service_lines, status
 from fairway.functions.text import or_blank
 from fairway.functions.times import portal_time, seconds_between
 from fairway.operators.joins import skew_join
@@ -23,9 +23,7 @@ def pilotage_services(pages: DataFrame, verifiers: DataFrame) -> DataFrame:
     """Every pilotage line on the titled current pages; ``in_report`` marks the one that the report shows."""
 
     def departure(line: Column, index: Column) -> Column:
-        described = named_struct(
-            service_index=index, status=field(line, "status"), fields=report_fields(line["phase"], line)
-        )
+        described = named_struct(service_index=index, status=status(line), fields=report_fields(line["phase"], line))
         return F.when(line["phase"] == "departure", described)
 
     departures = F.when(call_page.title().isNotNull(), F.array_compact(F.transform(service_lines(), departure)))
@@ -51,7 +49,7 @@ def status_history(pages: DataFrame) -> DataFrame:
     def first_line_per_service(lines: Column) -> Column:
         def observation(code: Column) -> Column:
             line = F.element_at(lines, F.array_position(lines["layanan"], code).cast("int"))
-            return named_struct(layanan=code, status=bind(line, lambda first: field(first, "status")))
+            return named_struct(layanan=code, status=bind(line, status))
 
         return F.transform(F.array_distinct(lines["layanan"]), observation)
 
@@ -79,10 +77,12 @@ def status_history(pages: DataFrame) -> DataFrame:
 def approval_times(pages: DataFrame) -> DataFrame:
     """Per port and service, the mean, median and 90th percentile of the seconds from request to approval."""
 
+    def wait(times: Column) -> Column:
+        return seconds_between(portal_time(times["waktu_permohonan"]), portal_time(times["waktu_persetujuan"]))
+
     def timed(line: Column) -> Column:
-        requested = bind(field(line, "waktu_permohonan"), portal_time)
-        approved = bind(field(line, "waktu_persetujuan"), portal_time)
-        return named_struct(layanan=line["layanan"], wait=seconds_between(requested, approved))
+        times = record(line, "waktu_permohonan", "waktu_persetujuan")
+        return named_struct(layanan=line["layanan"], wait=bind(times, wait))
 
     waits = (
         read_current_pages(pages, services=F.transform(service_lines(), timed))

@@ -122,3 +122,29 @@ def concentration(orders: DataFrame) -> DataFrame:
         F.min_by("operator", F.struct(-n_own, "operator")).alias("leader"),
         (F.max(n_own) / n_orders).alias("leader_share"),
     )
+
+
+def with_misspellings(orders: DataFrame, near_misses: DataFrame) -> DataFrame:
+    """Each port's share as it is labelled, and as it would be if the ``near_misses`` of the list were put on it."""
+    misspelt = near_misses.select(F.col("verifikator").alias("verifier"), "suggested")
+    ports = (
+        skew_join(orders.dropna(subset="port_code"), misspelt, ["verifier"], "left")
+        .groupBy("port_code")
+        .agg(*order_counts(), F.count("suggested").alias("n_misspelt"))
+    )
+    corrected = (F.col("n_pelindo") + F.col("n_misspelt")) / F.col("n_orders")
+    return ports.select("*", order_share(), corrected.alias("corrected_share"))
+
+
+def by_customer(orders: DataFrame, businesses: DataFrame) -> DataFrame:
+    """The share in each customer's orders, where ``businesses`` gives the ``master_company`` of a ``company``.
+
+    A company that it does not know is a customer of its own.
+    """
+    companies = orders.dropna(subset="company").groupBy("company").agg(*order_counts(), tonnage().alias("gt_total"))
+    return (
+        companies.join(businesses.select("company", "master_company"), "company", "left")
+        .groupBy(F.coalesce("master_company", "company").alias("customer"))
+        .agg(F.count("*").alias("n_spellings"), *(F.sum(name).alias(name) for name in companies.columns[1:]))
+        .select("*", order_share())
+    )

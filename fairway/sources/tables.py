@@ -41,15 +41,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table of documents, spread over all cores if its files are too few to occupy them.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table for work that is costly per row, spread over all cores if its files are too few to occupy them.
 
-    Documents compress so well that one input split can hold minutes of parsing. A table with more splits than there
-    are cores is left where it is, so a large one is never shuffled.
+    Documents compress so well that one input split can hold minutes of parsing. A table with a split for every core is
+    left where it is, so a large one is never shuffled.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() > cores else table.repartition(cores, table.columns[0])
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, table.columns[0])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -1,40 +1,34 @@
 """Feeding stored history through a streaming job."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fairway.sources.files import Location
-from fairway.sources.tables import read_for_parsing, stream_table, table_path
+from fairway.sources.tables import read_table, stream_table, table_path
 from fairway.streaming.stream import Stream
 
 
 def backfill(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[str],
-    build: Callable[..., Stream],
-    folder: str,
-    portions: int = 2,
+    spark: SparkSession, data_dir: str, tables: Sequence[str], build: Callable[..., Stream], folder: str, portions: int
 ) -> DataFrame:
-    """Run a streaming job over all rows of the stored ``tables`` and return the result it ends with.
+    """Run a streaming job over all rows of the stored ``tables``, in about ``portions`` batches, and return its result.
 
-    ``build`` gets one stream per table and ``folder``. The rows land in ``<folder>/landing`` in several portions, and
-    the job is started for each portion and stopped after it. Portions are mixed in time, so a job that passes also
-    copes with late rows. It can then go on with whatever else lands there.
+    ``build`` gets one stream per table and ``folder``. The job is stopped after its first batch and started again for
+    the rest, so one that cannot resume fails at once instead of at the first outage.
     """
-    landing = f"{folder}/landing"
-    for name in tables:
-        table = read_for_parsing(spark, data_dir, name)
-        portion = F.pmod(F.xxhash64(table.columns[0]), portions)
-        table.withColumn("portion", portion).write.partitionBy("portion").parquet(f"{folder}/waiting/{name}")
-        Location(spark, table_path(landing, name)).make_folder()
-    stream = build(*(stream_table(spark, landing, name) for name in tables), folder=folder)
-    for number in range(portions):
-        for name in tables:
-            waiting = Location(spark, f"{folder}/waiting/{name}/portion={number}")
-            if waiting.exists():
-                waiting.move_to(Location(spark, table_path(landing, name)).child(f"history-{number}"))
-        stream.catch_up()
+    stream = build(*(_history(spark, data_dir, name, f"{folder}/landing", portions) for name in tables), folder=folder)
+    stream.run_one_batch()
+    stream.catch_up()
     return stream.read()
+
+
+def _history(spark: SparkSession, data_dir: str, name: str, landing: str, portions: int) -> DataFrame:
+    """A stored table as a stream, read in place. Only a table of too few files is first split into ``landing``."""
+    table = read_table(spark, data_dir, name)
+    n_files = len(table.inputFiles())
+    if n_files < portions or Location(spark, table_path(data_dir, name)).is_file():
+        data_dir, n_files = landing, portions * spark.sparkContext.defaultParallelism
+        table.repartition(n_files, table.columns[0]).write.parquet(table_path(landing, name))
+    return stream_table(spark, data_dir, name, max_files=math.ceil(n_files / portions))

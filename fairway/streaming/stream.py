@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fairway.sources.files import Location
 from fairway.sources.stored import KeyedTable
 
+_POLL_SECONDS = 0.05
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -42,6 +44,15 @@ class Stream:
         """Process what has landed so far, then stop."""
         self._start(availableNow=True).awaitTermination()
 
+    def run_one_batch(self) -> None:
+        """Process the next batch, then stop. There must be one."""
+        query = self._start(processingTime="1 day")
+        try:
+            while not query.awaitTermination(_POLL_SECONDS) and query.lastProgress is None:
+                continue
+        finally:
+            query.stop()
+
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing what lands until the query that this returns is stopped."""
         return self._start(processingTime=interval)

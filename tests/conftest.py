@@ -23,7 +23,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # No result may depend on the session's time zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as it does on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
