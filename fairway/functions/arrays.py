@@ -40,11 +40,16 @@ def merge_repeated_keys(entries: Column) -> Column:
     """One entry per key: in the place where the key first appears, with the value it has last."""
 
     def merge(items: Column) -> Column:
-        return bind(
-            F.array_distinct(items["key"]),
-            lambda keys: F.when(F.size(keys) == F.size(items), items).otherwise(
-                F.transform(keys, lambda key: entry(key, last_value(items, key)))
-            ),
-        )
+        numbered = F.transform(items, lambda item, at: named_struct(key=item["key"], at=at, item=item))
+        all_differ = F.size(F.array_distinct(items["key"])) == F.size(items)
+        return F.when(all_differ, items).otherwise(bind(F.sort_array(numbered), _merge_runs))
 
     return bind(entries, merge)
+
+
+def _merge_runs(by_key: Column) -> Column:
+    """From each run of equal keys take the first one's place and the last one's item, and restore their order."""
+    firsts = F.filter(by_key, lambda one, at: ~one["key"].eqNullSafe(F.get(by_key, at - 1)["key"]))
+    lasts = F.filter(by_key, lambda one, at: ~one["key"].eqNullSafe(F.get(by_key, at + 1)["key"]))
+    merged = F.zip_with(firsts, lasts, lambda first, last: named_struct(at=first["at"], item=last["item"]))
+    return F.sort_array(merged)["item"]

@@ -125,7 +125,7 @@ def _estimate(facts: Column, label: str) -> Column:
     readings = {
         "key": last_where(facts, lambda fact: contains_any_case(fact["key"], label))["value"],
         "value": first_where(facts["value"], lambda value: contains_any_case(value, label)),
-        "text": F.when(F.size("tables") > 0, strip(F.substring_index(F.ltrim(after_label, F.lit(" :|-")), "|", 1))),
+        "text": F.when(F.size("tables") > 0, strip(F.regexp_extract(after_label, "[ :|-]*([^|]*)", 1))),
     }
     found = (_sourced_if_found(text, source) for source, text in readings.items())
     return F.coalesce(*found, _sourced(F.lit(""), F.lit("none")))

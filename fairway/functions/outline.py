@@ -44,26 +44,26 @@ def cell_texts(row: Column) -> Column:
 @cache
 def table_facts(index: int) -> Column:
     """Table number ``index`` read as keys and values, in order of first appearance; a key keeps its last value."""
-    per_row = F.transform(table_rows(index), lambda row: bind(cell_texts(row), _row_facts))
+    per_row = F.transform(table_rows(index), lambda row: bind(spanned("cells", row), _row_facts))
     return merge_repeated_keys(F.coalesce(F.flatten(per_row), F.array()))
 
 
-def _row_facts(texts: Column) -> Column:
+def _row_facts(cells: Column) -> Column:
     """The facts in a row: one ``key | value`` pair, or any number of ``key | : | value`` triples."""
-    inner_separators = F.array_compact(
-        F.transform(texts, lambda text, at: F.when(text.isin(":", "") & at.between(1, F.size(texts) - 2), at))
-    )
+
+    def inner_separator(cell: Column, at: Column) -> Column:
+        is_colon = (cell["size"] == 1) & (F.get("pieces", cell["start"]) == ":")
+        return F.when(at.between(1, F.size(cells) - 2) & (is_colon | (cell["size"] == 0)), at)
+
     # Triples do not share cells, so a separator counts only three or more cells after the last one that did.
     separators = F.aggregate(
-        inner_separators,
+        F.array_compact(F.transform(cells, inner_separator)),
         F.array().cast("array<int>"),
         lambda taken, at: F.when(at < F.array_max(taken) + 3, taken).otherwise(F.array_append(taken, at)),
     )
-    triples = F.transform(separators, lambda at: _fact(F.get(texts, at - 1), F.get(texts, at + 1)))
-    return F.when(F.size(texts) == 2, F.array(_fact(texts[0], texts[1]))).otherwise(
-        F.filter(triples, lambda fact: fact["key"] != "")
+    is_pair = F.size(cells) == 2
+    key_and_value_cells = F.when(is_pair, F.array(cells)).otherwise(
+        F.transform(separators, lambda at: F.array(F.get(cells, at - 1), F.get(cells, at + 1)))
     )
-
-
-def _fact(key: Column, value: Column) -> Column:
-    return entry(strip(key, ": "), value)
+    facts = F.transform(key_and_value_cells, lambda two: entry(strip(text_of(two[0]), ": "), text_of(two[1])))
+    return F.filter(facts, lambda fact: is_pair | (fact["key"] != ""))

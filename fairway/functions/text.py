@@ -63,7 +63,7 @@ def composite_part(text: Column, position: int) -> Column:
 
 def clean_key(key: Column) -> Column:
     """A fact's key without padding and trailing colons."""
-    return strip(F.rtrim(strip(key), F.lit(":")))
+    return strip(F.regexp_replace(strip(key), r"(?<!:):++\z", ""))
 
 
 def clean_captain(text: Column) -> Column:

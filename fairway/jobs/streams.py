@@ -49,7 +49,7 @@ def follow(
 
     It stops once it has caught up, unless ``every`` gives an interval such as "1 minute" at which to look for more.
     """
-    job = STREAMS[name]
+    job = _named(name)
     sources = (stream_table(spark, data_dir, table, max_files) for table in job.tables)
     stream = job.builder(spark, data_dir)(*sources, folder=output)
     if every:
@@ -63,7 +63,7 @@ def run_over_history(
     spark: SparkSession, data_dir: str, name: str, output: str | None = None, portions: int = 2
 ) -> DataFrame:
     """Run the streaming job ``name`` over all stored rows, in several portions."""
-    job = STREAMS[name]
+    job = _named(name)
     folder = output_folder(spark, output, name)
     return backfill(spark, data_dir, job.tables, job.builder(spark, data_dir), folder, portions)
 
@@ -101,3 +101,9 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, output: str | None =
 def stream_crawl_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group each port's page fetches into crawl sessions."""
     return run_over_history(spark, data_dir, "crawl_sessions", output)
+
+
+def _named(name: str) -> StreamingJob:
+    if name not in STREAMS:
+        raise ValueError(f"There is no streaming job {name!r}; choose one of {', '.join(STREAMS)}")
+    return STREAMS[name]

@@ -35,8 +35,13 @@ class Location:
 
     def names(self) -> list[str]:
         """What this folder holds, sorted; nothing if it does not exist."""
-        statuses = self._system.listStatus(self._path) if self.exists() else []
-        return sorted(status.getPath().getName() for status in statuses)
+        if not self.exists():
+            return []
+        # One text crosses from the JVM far faster than an object per entry.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

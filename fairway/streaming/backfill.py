@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairway.sources.files import Location
+from fairway.sources.files import Location, publish
 from fairway.sources.tables import read_table, stream_table, table_path
 from fairway.streaming.stream import Stream
 
@@ -30,5 +30,12 @@ def _history(spark: SparkSession, data_dir: str, name: str, landing: str, portio
     n_files = len(table.inputFiles())
     if n_files < portions or Location(spark, table_path(data_dir, name)).is_file():
         data_dir, n_files = landing, portions * spark.sparkContext.defaultParallelism
-        table.repartition(n_files, table.columns[0]).write.parquet(table_path(landing, name))
+        _split(table, n_files, Location(spark, table_path(landing, name)))
     return stream_table(spark, data_dir, name, max_files=math.ceil(n_files / portions))
+
+
+def _split(table: DataFrame, n_files: int, target: Location) -> None:
+    """Copy ``table`` into several files, each a mix of early and late rows, unless an earlier run has."""
+    if not target.exists():
+        publish(table.repartition(n_files, table.columns[0]), target.path, lambda rows, path: rows.write.parquet(path))
+        target.make_folder()

@@ -45,11 +45,12 @@ class Stream:
         self._start(availableNow=True).awaitTermination()
 
     def run_one_batch(self) -> None:
-        """Process the next batch, then stop. There must be one."""
+        """Process the next batch, if there is one, then stop."""
         query = self._start(processingTime="1 day")
         try:
-            while not query.awaitTermination(_POLL_SECONDS) and query.lastProgress is None:
-                continue
+            while not query.awaitTermination(_POLL_SECONDS):
+                if query.lastProgress or query.status["message"].startswith("Waiting"):
+                    break
         finally:
             query.stop()
 
