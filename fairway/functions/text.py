@@ -33,7 +33,7 @@ def null_if_blank(text: Column) -> Column:
 
 def null_if_missing(text: Column) -> Column:
     """Null in place of ``''`` and of words such as ``N/A`` that stand for no value."""
-    return F.when(~F.array_contains(_missing_texts(), text), text)
+    return F.when(~text.isin(*_missing_texts()), text)
 
 
 def ascii_upper(text: Column) -> Column:
@@ -75,5 +75,5 @@ def clean_captain(text: Column) -> Column:
 
 
 @cache
-def _missing_texts() -> Column:
-    return F.lit(["", *MISSING_MARKERS])
+def _missing_texts() -> tuple[Column, ...]:
+    return tuple(F.lit(text) for text in ("", *MISSING_MARKERS))

@@ -1,6 +1,7 @@
 """Jobs that turn landed listings and pages into the pilotage report."""
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +71,7 @@ def pilotage_report_resume(
     exactly as a restart after a crash does, so the job can be stopped at any moment and run again.
     """
     folder = output_folder(spark, output, "report-by-port")
-    ports_per_instalment = -(-read_ports(spark, data_dir).count() // instalments)
+    ports_per_instalment = math.ceil(read_ports(spark, data_dir).count() / instalments)
     while extract_next_ports(spark, data_dir, folder, year, ports_per_instalment):
         log.info("Stored another instalment of ports in %s", folder)
     return PortReport(spark, folder).read()
@@ -79,12 +80,12 @@ def pilotage_report_resume(
 def extract_next_ports(spark: SparkSession, data_dir: str, folder: str, year: int, n_ports: int) -> bool:
     """Store the report rows of the next ``n_ports`` unfinished ports. False if every port is finished already."""
     report = PortReport(spark, folder)
-    unfinished = read_ports(spark, data_dir).select("port_code").join(report.finished_ports(), "port_code", "left_anti")
+    unfinished = read_ports(spark, data_dir).join(report.finished_ports(year), "port_code", "left_anti")
     ports = checkpoint(unfinished.orderBy("port_code").limit(n_ports))
     if ports.isEmpty():
         return False
     batches = worklist.batches(worklist.single_run(spark, year=year), ports)
-    report.add(ports, _extract(spark, data_dir, batches))
+    report.add(year, ports, _extract(spark, data_dir, batches))
     return True
 
 

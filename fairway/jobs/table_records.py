@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairway.operators.projection import with_columns_once
-from fairway.operators.widen import key_columns
+from fairway.operators.widen import widen_map
 from fairway.plans import table_records
 from fairway.sources.csv_io import write_csv
 from fairway.sources.files import publish
@@ -19,13 +18,13 @@ def table_records_export(spark: SparkSession, data_dir: str, output: str | None
     seen, and leaves absent fields blank. Without records nothing is written.
     """
     records = checkpoint(_records(spark, data_dir))
-    cells = with_columns_once(records, cells=F.map_from_entries("fields"))
-    names = table_records.field_names(records)
-    headers, columns = key_columns(names, "field_name", table_records.FIRST_SEEN, F.col("cells"))
+    cells = records.select(F.map_from_entries("fields").alias("cells"))
+    names = table_records.field_names(records).orderBy(*table_records.FIRST_SEEN).select("field_name")
+    wide, headers = widen_map(cells, "cells", names)
     if headers:
         folder = output_folder(spark, output, "table-records")
         publish(cells.select(F.to_json("cells")), f"{folder}/json", lambda lines, path: lines.write.text(path))
-        write_csv(cells.select(*columns), f"{folder}/csv", headers)
+        write_csv(wide, f"{folder}/csv", headers)
     return table_records.record_cells(records)
 
 

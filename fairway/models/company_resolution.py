@@ -7,6 +7,7 @@ common. Two names are linked when the weighted evidence of all three is strong,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairway.functions.arrays import bind
 from fairway.functions.text import letters_and_digits, null_if_blank, null_if_missing
 from fairway.operators.graphs import with_component
 from fairway.operators.joins import skew_join
@@ -56,7 +57,7 @@ def _sightings(archive: DataFrame, exports: DataFrame) -> DataFrame:
 
 
 def _plain(name: str) -> Column:
-    return null_if_blank(letters_and_digits(null_if_missing(F.col(name))))
+    return bind(letters_and_digits(null_if_missing(F.col(name))), null_if_blank)
 
 
 def _candidates(names: DataFrame, traits: DataFrame) -> DataFrame:

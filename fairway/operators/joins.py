@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fairway.operators.sequences import Sequences, last_known, next_known
 
 # The most that is sent to every executor on purpose, and what a row costs there besides its text.
-BROADCAST_BYTES = 128 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
 
 

@@ -1,29 +1,36 @@
 """Turning keys that are only known from the data into columns."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairway.operators.projection import with_columns_once
+
 # Spreadsheets open 16,384 columns at most. Keys beyond this many go, with their values, into one JSON column.
 MAX_KEY_COLUMNS = 16_000
 OVERFLOW_HEADER = "other_fields"
 
 
-def key_columns(
-    keys: DataFrame, key: str, order: Sequence[str], cells: Column, max_columns: int = MAX_KEY_COLUMNS
-) -> tuple[list[str], list[Column]]:
-    """Headers and columns that spread the map ``cells`` over the distinct ``keys``, taken in ``order``.
+def widen_map(
+    frame: DataFrame, cells: str, ordered_keys: DataFrame, max_columns: int = MAX_KEY_COLUMNS
+) -> tuple[DataFrame, list[str]]:
+    """``frame`` with its map of texts ``cells`` replaced by a column per key, and the headers of those columns.
 
-    A plan must know its columns, so the headers are fetched, but never more than ``max_columns`` and one.
+    ``ordered_keys`` has the distinct keys, sorted, as its only column. A plan must know its columns, so the keys are
+    fetched, but never more than ``max_columns`` and one.
     """
-    found = [row[key] for row in keys.orderBy(*order).limit(max_columns + 1).collect()]
+    found = [key for (key,) in ordered_keys.take(max_columns + 1)]
     headers = found[:max_columns]
-    columns = [cells[header] for header in headers]
-    if len(found) == len(headers):
-        return headers, columns
-    others = F.map_filter(cells, lambda name, _: ~name.isin(headers))
-    return [*headers, OVERFLOW_HEADER], [*columns, F.when(F.size(others) > 0, F.to_json(others))]
+    names = F.from_json(F.lit(json.dumps(headers)), "array<string>")
+    values = F.transform(names, lambda name: F.col(cells)[name])
+    if len(found) > max_columns:
+        others = F.map_filter(cells, lambda name, _: ~F.array_contains(names, name))
+        values = F.array_append(values, F.when(F.size(others) > 0, F.to_json(others)))
+        headers.append(OVERFLOW_HEADER)
+    columns = (f"_values[{at}] AS _value_{at}" for at in range(len(headers)))
+    return with_columns_once(frame, _values=values).selectExpr(*frame.drop(cells).columns, *columns), headers
 
 
 def distinct_headers(headers: Sequence[str]) -> list[str]:

@@ -31,15 +31,19 @@ def stacked(files: DataFrame, archive: DataFrame) -> DataFrame:
     """The records of every readable file that has call numbers, and the archive, in the sixteen report columns."""
     places = F.array(*map(header_position, REPORT_HEADERS))
     reports = with_columns_once(files, places=places).where(F.col("places")[0] >= 0)
-    from_files = reports.select("file_id", "places", F.explode("records").alias("record")).select(
+    values = F.transform("places", lambda at: null_if_missing(F.get("record", at)))
+    records = with_columns_once(reports.withColumn("record", F.explode("records")), values=values)
+    from_files = records.select(
         F.lit("file").alias("origin"),
         F.col("file_id").alias("origin_id"),
-        *(F.get("record", F.col("places")[at]).alias(name) for at, name in enumerate(REPORT_COLUMNS)),
+        *(F.get("values", at).alias(name) for at, name in enumerate(REPORT_COLUMNS)),
     )
-    from_archive = archive.select(F.lit("archive").alias("origin"), F.col("row_id").alias("origin_id"), *REPORT_COLUMNS)
-    return from_files.unionByName(from_archive).withColumns(
-        {name: null_if_missing(F.col(name)) for name in REPORT_COLUMNS}
+    from_archive = archive.select(
+        F.lit("archive").alias("origin"),
+        F.col("row_id").alias("origin_id"),
+        *(null_if_missing(F.col(name)).alias(name) for name in REPORT_COLUMNS),
     )
+    return from_files.unionByName(from_archive)
 
 
 def relabelled_files(files: DataFrame, verifiers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from fairway.functions.arrays import entry, last_value
 from fairway.functions.text import clean_captain, clean_key, composite_part, null_if_blank, strip, whole_number
 from fairway.operators.joins import as_of_join
 from fairway.operators.projection import with_columns_once
-from fairway.operators.widen import distinct_headers, key_columns
+from fairway.operators.widen import distinct_headers, widen_map
 from fairway.sources.csv_io import CsvTable
 from fairway.sources.loose_cells import read_loose_cell
 from fairway.vocabulary import COMPANY_KEY, IDENTIFIERS_KEY, TONNAGES_KEY
@@ -51,10 +51,9 @@ def widen(unpacked: DataFrame, own_headers: Sequence[str] | None = None) -> CsvT
     A leaf that is named like an own column gets a number. ``unpacked`` is read twice, so it should be checkpointed.
     """
     own = unpacked.drop("_cell").columns
-    keys = unpacked.select(F.inline("_cell.leaves")).groupBy("key").agg((-F.count("*")).alias("rarity"))
-    cells = F.map_from_arrays("_cell.leaves.key", "_cell.leaves.value")
-    headers, columns = key_columns(keys, "key", ["rarity", "key"], F.col("_cells"))
-    wide = with_columns_once(unpacked, _cells=cells).select(*own, *columns)
+    keys = unpacked.select(F.inline("_cell.leaves")).groupBy("key").count()
+    mapped = unpacked.select(*own, F.map_from_arrays("_cell.leaves.key", "_cell.leaves.value").alias("_leaves"))
+    wide, headers = widen_map(mapped, "_leaves", keys.orderBy(F.desc("count"), "key").select("key"))
     return CsvTable(wide, distinct_headers([*(own_headers or own), *headers]))
 
 

@@ -20,20 +20,20 @@ class PortReport:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._steps = spark, Steps(spark, path)
 
-    def finished_ports(self) -> DataFrame:
-        """The ``port_code`` of every finished port, whether or not it has rows."""
-        return self._read("ports", "port_code string")
+    def finished_ports(self, year: int) -> DataFrame:
+        """The ``port_code`` of every port that is finished for ``year``, whether or not it has rows."""
+        return self._read("ports", "port_code string, year int").where(F.col("year") == year).drop("year")
 
     def read(self) -> DataFrame:
         """The rows of the finished ports."""
         return self._read("rows", f"{_LINEAGE}, {_REPORT}")
 
-    def add(self, ports: DataFrame, rows: DataFrame) -> None:
-        """Store ``rows`` as all that ``ports`` have."""
+    def add(self, year: int, ports: DataFrame, rows: DataFrame) -> None:
+        """Store ``rows`` as all that ``ports`` have in ``year``."""
         with self._steps.write(self._steps.next_number(), "ports") as folder:
             by_port = rows.select(*self.read().columns, F.col("port_code").alias("port")).hint("rebalance", "port")
             by_port.write.partitionBy("port").parquet(f"{folder}/rows")
-            ports.select("port_code").write.parquet(f"{folder}/ports")
+            ports.select("port_code", F.lit(year).alias("year")).write.parquet(f"{folder}/ports")
 
     def _read(self, part: str, schema: str) -> DataFrame:
         folders = (f"{step.path}/{part}" for step in self._steps.finished())

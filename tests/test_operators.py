@@ -10,11 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fairway.operators import graphs, intervals, sequences
-from fairway.operators.joins import as_of_join, fits_broadcast, skew_join
+from fairway.operators.joins import BROADCAST_BYTES, ROW_OVERHEAD_BYTES, as_of_join, fits_broadcast, skew_join
 from fairway.operators.percentiles import describe_groups
 from fairway.operators.sequences import Sequences
 from fairway.operators.similarity import one_edit_links, similar_sets
-from fairway.operators.widen import distinct_headers, key_columns
+from fairway.operators.widen import distinct_headers, widen_map
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, configured, executed_plan
 
@@ -87,8 +87,10 @@ def test_skew_join_matches_keys_of_different_width(spark):
 
 
 def test_broadcast_limit_counts_rows_and_text():
-    assert fits_broadcast(None, None) and fits_broadcast(1_000_000, 30_000_000)
-    assert not fits_broadcast(10_000_000) and not fits_broadcast(1, 10**9)
+    most_rows = BROADCAST_BYTES // ROW_OVERHEAD_BYTES
+
+    assert fits_broadcast(None, None) and fits_broadcast(most_rows)
+    assert not fits_broadcast(most_rows + 1) and not fits_broadcast(most_rows, text_bytes=1)
 
 
 @pytest.mark.parametrize("forward", [False, True])
@@ -212,10 +214,10 @@ def test_keys_beyond_the_column_limit_are_kept_as_json(spark):
     keys = spark.createDataFrame(zip("abc"), "key string")
     rows = spark.createDataFrame([({"a": "1", "c": "3"},), ({"b": "2"},)], "cells map<string, string>")
 
-    headers, columns = key_columns(keys, "key", ["key"], F.col("cells"), max_columns=2)
+    wide, headers = widen_map(rows, "cells", keys.orderBy("key"), max_columns=2)
 
     assert headers == ["a", "b", "other_fields"]
-    assert_same_rows(rows.select(*columns), [("1", None, '{"c":"3"}'), (None, "2", None)])
+    assert_same_rows(wide, [("1", None, '{"c":"3"}'), (None, "2", None)])
 
 
 def test_repeated_headers_get_a_number_that_is_still_free():
