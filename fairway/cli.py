@@ -7,50 +7,67 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from fairway.jobs import (
+from fairway.plans import (
     archive,
-    crawl,
     estimates,
     extraction,
+    identity,
     listings,
     market,
     models,
     pages,
-    relabel,
+    report_files,
+    services,
     ships,
-    streams,
-    table_records,
     traffic,
 )
-from fairway.session import build_session
+from fairway.sources import portal
+from fairway.streaming import live
 
-JOB_MODULES = (
-    crawl,
+JOB_MODULES = [
+    portal,
     extraction,
-    relabel,
+    report_files,
     ships,
-    table_records,
     listings,
     pages,
+    services,
     archive,
     market,
     traffic,
+    identity,
     estimates,
     models,
-    streams,
-)
+    live,
+]
+
+# No result depends on these settings; they suit the jobs' speed and size.
+SPARK_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.checkpoint.compress": "true",
+    # Pages and orders compress well and are costly per row, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams keep state for every call they have seen, which must not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a Python call site for every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def commands() -> dict[str, Callable]:
-    """Every public function of the job modules that starts from a session, by its command name."""
+    """Every job by its command name. A job is a function of a job module that starts from a session."""
     return {
         name.replace("_", "-"): function
         for module in JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-        if next(iter(inspect.signature(function).parameters)) == "spark"
+        if "spark" in inspect.signature(function).parameters
     }
 
 
@@ -75,7 +92,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, master, save = (options.pop(name) for name in ("job", "master", "save"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fairway").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
+
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        builder = SparkSession.builder.appName("fairway").config(map=SPARK_SETTINGS)
+        spark = (builder.master(master) if master else builder).getOrCreate()
+    # Spark's 200 partitions are too many for one machine, and those of streaming state are never merged.
+    if spark.sparkContext.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+
+    result = job(spark, **options)
     if isinstance(result, DataFrame):
         if save:
             result.write.parquet(save)

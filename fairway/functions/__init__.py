@@ -1,5 +1 @@
-"""Column expressions: text, times, arrays, CSV text and the fields of a parsed page.
-
-A column expression is immutable and belongs to no session. The large ones take thousands of calls into the JVM to
-build, so they are cached.
-"""
+"""Column expressions that several jobs share."""

@@ -1,148 +1,253 @@
-"""What a call's detail page says, as expressions over its outline: title, captain, ship and schedule."""
+"""What a call's page says, read from its outline: title, ship facts, schedule, services and the report row.
 
-from functools import cache
+The outline's columns are described in :mod:`fairway.sources.markup`. Everything here stays within a page's own row,
+so it needs no shuffle and works on streams too.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from fairway import vocabulary as words
-from fairway.functions.arrays import bind, first_where, last_value, last_where, named_struct
-from fairway.functions.outline import page_text, table_facts, text_of
-from fairway.functions.text import composite_part, contains_any_case, null_if_blank, or_blank, strip
+import re
 
-SHIP_TABLE = 0
-DATES_TABLE = 1
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from fairway.functions.values import WHITE_SPACE
+from fairway.schema import (
+    ARRIVAL_SERVICES,
+    COMPANY_KEY,
+    DEPARTURE_SERVICES,
+    DEPARTURE_TYPE,
+    DIMENSIONS_KEY,
+    DRAFTS_KEY,
+    EXTRACT_LIST,
+    IDENTIFIERS_KEY,
+    LISTED,
+    PILOTAGE,
+    REPORT_COLUMNS,
+    RIVAL,
+    TONNAGES_KEY,
+)
+from fairway.sources.markup import TITLE_TAGS, outline_pages
+
+# A title is a call number, which starts with the marker, then the separator, then the ship's name.
+CALL_MARKER = "PKK."
 TITLE_SEPARATOR = " - "
-# How many characters a title, or an estimate with its label, spans when it is found in running text.
+
+# How many characters a title, or an estimate with its label, may span when it is found in running text.
 TITLE_LENGTH = 120
 ESTIMATE_LENGTH = 80
+NOT_A_LINE_BREAK = r"[^\x0a-\x0d\x1c-\x1e\x85\u2028\u2029]"
+
+# The positions of the two fact tables on a page.
+SHIP_TABLE = 0
+DATES_TABLE = 1
 
 # The columns that each composite ship fact splits into.
 COMPOSITE_FACTS = {
-    words.IDENTIFIERS_KEY: ("bendera", "call_sign", "imo"),
-    words.TONNAGES_KEY: ("gt", "dwt"),
-    words.DRAFTS_KEY: ("draft_depan", "draft_belakang", "draft_max"),
-    words.DIMENSIONS_KEY: ("panjang", "lebar"),
+    IDENTIFIERS_KEY: ["bendera", "call_sign", "imo"],
+    TONNAGES_KEY: ["gt", "dwt"],
+    DRAFTS_KEY: ["draft_depan", "draft_belakang", "draft_max"],
+    DIMENSIONS_KEY: ["panjang", "lebar"],
 }
 
-_LINE_BREAK = r"[\x0a-\x0d\x1c-\x1e\x85\u2028\u2029]"
+# The columns of a service table from left to right. A row describes a service only if it reaches the status.
+SERVICE_FIELDS = [
+    "layanan",
+    "waktu_permohonan",
+    "waktu_persetujuan",
+    "proses",
+    "status",
+    "verifikator",
+    "nomor_produk",
+    "lokasi_sandar",
+    "status_integrasi",
+]
+MIN_SERVICE_CELLS = SERVICE_FIELDS.index("status") + 1
+
+
+def spanned(part: str, span: Column) -> Column:
+    """The elements of the outline's array ``part`` that ``span`` covers; null for a null span."""
+    # Inside a lambda, ``slice`` would copy the whole array for every span.
+    return F.transform(F.array_repeat(span["start"], span["size"]), lambda start, step: F.get(part, start + step))
+
 
+def text_of(span: Column, separator: str = " ") -> Column:
+    """The text of a cell, heading or badge."""
+    return F.array_join(spanned("pieces", span), separator)
 
-@cache
-def title() -> Column:
-    """The page's title as ``text`` and ``source``, or null if no call number appears on the page.
 
-    The source is the tag of the most trusted heading that holds a call number, or ``text`` if none does.
+def with_title(outlines: DataFrame) -> DataFrame:
+    """Add ``title``, ``title_source``, ``no_pkk`` and ``nama_kapal``; all are null if the page shows no call number.
+
+    The title is the most trusted heading that holds a call number, and its tag is the source. Failing that, it is the
+    rest of the line from the first call number in the page's text.
     """
-    headings = F.transform("headings", lambda heading: _sourced(text_of(heading, ""), heading["tag"]))
-    from_heading = bind(
-        F.filter(headings, lambda heading: heading["text"].contains(words.CALL_MARKER)),
-        lambda marked: F.coalesce(*(_first_from(marked, tag) for tag in words.TITLE_TAGS)),
+    headings = F.transform(
+        "headings",
+        lambda heading, at: F.struct(
+            F.array_position(F.lit(TITLE_TAGS), heading["tag"]).alias("trust"),
+            at.alias("at"),
+            heading["tag"].alias("tag"),
+            text_of(heading, "").alias("text"),
+        ),
     )
-    from_text = bind(
-        _starting_at(page_text(), words.CALL_MARKER, TITLE_LENGTH),
-        lambda text: F.when(text.isNotNull(), _sourced(F.split(text, _LINE_BREAK)[0], F.lit("text"))),
+    best = F.array_min(F.filter(headings, lambda heading: heading["text"].contains(CALL_MARKER)))
+    rest_of_line = f"{re.escape(CALL_MARKER)}{NOT_A_LINE_BREAK}{{0,{TITLE_LENGTH - len(CALL_MARKER)}}}"
+    title = F.coalesce(best["text"], F.regexp_substr(F.array_join("pieces", " "), F.lit(rest_of_line)))
+    call_number = F.substring_index("title", TITLE_SEPARATOR, 1)
+    return outlines.withColumn("title", title).withColumns(
+        {
+            "title_source": F.when(F.col("title").isNotNull(), F.coalesce(best["tag"], F.lit("text"))),
+            "no_pkk": call_number,
+            "nama_kapal": F.substr("title", F.length(call_number) + len(TITLE_SEPARATOR) + 1),
+        }
     )
-    return F.coalesce(from_heading, from_text)
 
 
-def call_number(title_text: Column) -> Column:
-    """The part of a title before its first separator."""
-    return F.substring_index(title_text, TITLE_SEPARATOR, 1)
+def table_facts(index: int) -> Column:
+    """The page's table number ``index`` as an array of ``key`` and ``value``; empty if there is no such table.
 
+    A row holds either one ``key | value`` pair or any number of ``key | : | value`` triples, where a blank cell serves
+    as a colon. Keys stand in the order of their first appearance, each with its last value.
+    """
 
-def ship_name(title_text: Column) -> Column:
-    """The part of a title after its first separator; ``''`` without a separator, null without a title."""
-    return F.substr(title_text, F.length(call_number(title_text)) + len(TITLE_SEPARATOR) + 1)
+    def symbol(cell: Column) -> Column:
+        is_colon = (cell["size"] == 1) & (F.get("pieces", cell["start"]) == ":")
+        return F.when(is_colon | (cell["size"] == 0), ":").otherwise("x")
+
+    def row_facts(cells: Column) -> Column:
+        # With one symbol per cell, a regular expression finds the triples from left to right without overlap.
+        is_pair = F.size(cells) == 2
+        shape = F.array_join(F.transform(cells, symbol), "")
+        roles = F.split(F.when(is_pair, "kv").otherwise(F.regexp_replace(shape, ".:.", "k:v")), "")
+        key_places = F.array_compact(F.transform(roles, lambda role, at: F.when(role == "k", at)))
+        facts = F.transform(
+            key_places,
+            lambda at: F.struct(
+                F.btrim(text_of(cells[at]), F.lit(": ")).alias("key"),
+                text_of(cells[at + F.when(is_pair, 1).otherwise(2)]).alias("value"),
+            ),
+        )
+        return F.filter(facts, lambda fact: is_pair | (fact["key"] != ""))
 
+    def facts_of(table: Column) -> Column:
+        rows = F.transform(spanned("rows", table), lambda row: spanned("cells", row))
+        return F.flatten(F.transform(rows, row_facts))
+
+    return F.flatten(merge_repeated_keys(F.transform(F.slice("tables", index + 1, 1), facts_of)))
 
-@cache
-def captain_badge() -> Column:
-    """The text of the badge beside the first captain label that has one, else of the page's first badge."""
-    beside_labels = F.zip_with(
-        "pieces",
-        "nearby_badges",
-        lambda piece, badge: F.when(badge.isNotNull() & contains_any_case(piece, *words.CAPTAIN_LABELS), badge),
-    )
-    beside_label = bind(F.get("badges", F.get(F.array_compact(beside_labels), 0)), lambda span: text_of(span, ""))
-    return F.coalesce(beside_label, null_if_blank(text_of(F.get("badges", 0), "")))
-
-
-@cache
-def particulars(*keys: str) -> Column:
-    """A struct of the company and the parts of the composite ship facts ``keys``; what is missing is ``''``."""
-
-    def split(facts: Column) -> Column:
-        columns = [or_blank(last_value(facts, words.COMPANY_KEY)).alias("nama_perusahaan")]
-        for key in keys:
-            value = last_value(facts, key)
-            columns += [or_blank(composite_part(value, at)).alias(name) for at, name in enumerate(COMPOSITE_FACTS[key])]
-        return F.struct(*columns)
-
-    return bind(table_facts(SHIP_TABLE), split)
-
-
-@cache
-def schedule() -> Column:
-    """A struct of ``eta`` and ``etd``, each with its ``text`` and ``source``, the route type and the next stop."""
-    return bind(
-        table_facts(DATES_TABLE),
-        lambda facts: named_struct(
-            eta=_estimate(facts, "ETA"),
-            etd=_estimate(facts, "ETD"),
-            jenis_trayek=or_blank(last_value(facts, words.ROUTE_TYPE_KEY)),
-            singgah=or_blank(last_value(facts, words.NEXT_STOP_KEY)),
-        ),
-    )
 
+def merge_repeated_keys(lists: Column) -> Column:
+    """In each of some lists of ``key`` and ``value``, keep a key where it first appears, with the value it has last.
 
-def report_fields(page_title: Column) -> Column:
-    """A struct of the report's columns about the call as a whole, which all rows of one page share."""
-
-    def fields(page: Column) -> Column:
-        ship, dates = page["ship"], page["dates"]
-        return named_struct(
-            no_pkk=call_number(page_title["text"]),
-            nama_kapal=ship_name(page_title["text"]),
-            eta=dates["eta"]["text"],
-            etd=dates["etd"]["text"],
-            nama_perusahaan=ship["nama_perusahaan"],
-            gt=ship["gt"],
-            jenis_trayek=dates["jenis_trayek"],
-            singgah=dates["singgah"],
+    Sorting brings equal keys together, which keeps a list of many thousand keys from taking quadratic time.
+    """
+
+    def sort_by_key(entries: Column) -> Column:
+        return F.sort_array(
+            F.transform(entries, lambda one, at: F.struct(one["key"].alias("key"), at.alias("at"), one.alias("entry")))
         )
 
-    return bind(named_struct(ship=particulars(words.TONNAGES_KEY), dates=schedule()), fields)
+    def merge_runs(by_key: Column) -> Column:
+        firsts = F.filter(by_key, lambda one, at: ~one["key"].eqNullSafe(F.get(by_key, at - 1)["key"]))
+        lasts = F.filter(by_key, lambda one, at: ~one["key"].eqNullSafe(F.get(by_key, at + 1)["key"]))
+        merged = F.zip_with(firsts, lasts, lambda first, last: F.struct(first["at"], last["entry"].alias("entry")))
+        return F.sort_array(merged)["entry"]
+
+    return F.transform(F.transform(lists, sort_by_key), merge_runs)
+
 
+def with_particulars(outlines: DataFrame, *keys: str) -> DataFrame:
+    """Add ``nama_perusahaan`` and the parts of the composite ship facts ``keys``, as text; a missing one is ``''``."""
+    ship = F.col("ship")
+    columns = {"nama_perusahaan": F.coalesce(ship[COMPANY_KEY], F.lit(""))}
+    for key in keys:
+        parts = F.split(ship[key], " / ")
+        for at, name in enumerate(COMPOSITE_FACTS[key]):
+            columns[name] = F.coalesce(F.btrim(F.get(parts, at), F.lit(WHITE_SPACE)), F.lit(""))
+    return outlines.withColumn("ship", F.map_from_entries(table_facts(SHIP_TABLE))).withColumns(columns)
 
-def _estimate(facts: Column, label: str) -> Column:
-    """Look for ``label`` in the dates table's keys, then in its values, then in the text of a page with tables.
 
-    The label matches anywhere in a word: a key ``Detail`` counts as an ``ETA``, as it does in the archived reports.
+def with_schedule(outlines: DataFrame) -> DataFrame:
+    """Add ``eta`` and ``etd``, each with its ``_source``, the route type ``jenis_trayek`` and next stop ``singgah``.
+
+    An estimate is looked for by its label: in the keys of the dates table, then in its values, then in the text of a
+    page with tables. The label matches anywhere in a word, so a key ``Detail`` counts as an ``ETA``, as it does in the
+    archived reports. Whatever is not found is ``''``.
     """
-    after_label = F.substr(_starting_at(page_text(" | "), label, ESTIMATE_LENGTH), F.lit(len(label) + 1))
-    readings = {
-        "key": last_where(facts, lambda fact: contains_any_case(fact["key"], label))["value"],
-        "value": first_where(facts["value"], lambda value: contains_any_case(value, label)),
-        "text": F.when(F.size("tables") > 0, strip(F.regexp_extract(after_label, "[ :|-]*([^|]*)", 1))),
+    text = F.array_join("pieces", " | ")
+    dates = F.map_from_entries("dates")
+    columns = {
+        "jenis_trayek": F.coalesce(dates["Jenis Trayek"], F.lit("")),
+        "singgah": F.coalesce(dates["Singgah"], F.lit("")),
     }
-    found = (_sourced_if_found(text, source) for source, text in readings.items())
-    return F.coalesce(*found, _sourced(F.lit(""), F.lit("none")))
-
+    for label in ("ETA", "ETD"):
+        labelled = F.filter("dates", lambda fact: fact["key"].rlike(f"(?i){label}"))
+        by_key = F.try_element_at(labelled, F.lit(-1))["value"]
+        by_value = F.get(F.filter("dates.value", lambda value: value.rlike(f"(?i){label}")), 0)
+        is_in_text = (F.size("tables") > 0) & text.contains(label)
+        after_label = F.substring(text, F.instr(text, label) + len(label), ESTIMATE_LENGTH - len(label))
+        by_text = F.btrim(F.regexp_extract(after_label, "[ :|-]*([^|]*)", 1), F.lit(WHITE_SPACE))
+        source = F.when(by_key.isNotNull(), "key").when(by_value.isNotNull(), "value").when(is_in_text, "text")
+        columns[label.lower()] = F.coalesce(by_key, by_value, F.when(is_in_text, by_text).otherwise(""))
+        columns[f"{label.lower()}_source"] = source.otherwise("none")
+    return outlines.withColumn("dates", table_facts(DATES_TABLE)).withColumns(columns)
+
+
+def page_services(*phases: str) -> Column:
+    """The page's services by table, then row: ``service_index``, ``phase`` and the nine fields, ``''`` where absent.
+
+    Any table after the ship facts that mentions the service header is a service table; its first row is skipped. The
+    phase is ``arrival``, ``departure`` or ``other``. Given ``phases``, the services of other phases are left out.
+    """
 
-def _starting_at(text: Column, word: str, length: int) -> Column:
-    """``length`` characters from the first occurrence of ``word`` on; null if there is none."""
-    return bind(text, lambda whole: F.when(whole.contains(word), F.substring(whole, F.instr(whole, word), length)))
+    def line(row: Column, index: Column) -> Column:
+        cells = spanned("cells", row.withField("size", F.least(row["size"], F.lit(len(SERVICE_FIELDS)))))
+        code = text_of(F.get("cells", row["start"]))
+        phase = F.when(code.isin(ARRIVAL_SERVICES), "arrival").when(code.isin(DEPARTURE_SERVICES), "departure")
+        return F.struct(index.alias("service_index"), phase.otherwise("other").alias("phase"), cells.alias("cells"))
 
+    def with_texts(line: Column) -> Column:
+        return line.withField("texts", F.transform(line["cells"], lambda cell: text_of(cell)))
 
-def _first_from(candidates: Column, source: str) -> Column:
-    return first_where(candidates, lambda candidate: candidate["source"] == source)
+    def record(line: Column) -> Column:
+        texts, blank = line["texts"], F.lit("")
+        fields = [F.coalesce(F.get(texts, at), blank).alias(name) for at, name in enumerate(SERVICE_FIELDS)]
+        return F.struct(line["service_index"].alias("service_index"), line["phase"].alias("phase"), *fields)
 
+    later_tables = F.transform(F.filter("tables", lambda _, index: index > 0), lambda table: spanned("rows", table))
+    service_rows = F.transform(
+        F.filter(later_tables, lambda rows: F.array_contains(rows["marked"], True)),
+        lambda rows: F.filter(rows, lambda row, index: (index > 0) & (row["size"] >= MIN_SERVICE_CELLS)),
+    )
+    lines = F.transform(F.flatten(service_rows), line)
+    if phases:
+        lines = F.filter(lines, lambda one: one["phase"].isin(*phases))
+    return F.transform(F.transform(lines, with_texts), record)
 
-def _sourced(text: Column, source: Column) -> Column:
-    return named_struct(text=text, source=source)
 
+def pilotage_rows(pages: DataFrame, verifier_lists: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and the sixteen report columns, for those of the usable ``pages`` that are reported.
 
-def _sourced_if_found(text: Column, source: str) -> Column:
-    return bind(text, lambda found: F.when(found.isNotNull(), _sourced(found, F.lit(source))))
+    A page is reported if it has a title and its first departure service is pilotage. Pilotage further down the page is
+    left out, as it is in the archive. The label says whether the verifier is exactly one on the extraction's list.
+    """
+    listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST).select("verifier")
+    first_departure = F.slice(page_services("departure"), 1, 1)
+    return (
+        outline_pages(pages, *keep)
+        .select("*", F.inline(first_departure))
+        .where(F.col("layanan") == PILOTAGE)
+        .transform(with_title)
+        .where(F.col("title").isNotNull())
+        .transform(with_schedule)
+        .transform(with_particulars, TONNAGES_KEY)
+        .join(listed, F.col("verifikator") == F.col("verifier"), "left")
+        .withColumns(
+            {
+                "tipe": F.lit(DEPARTURE_TYPE),
+                "nomor_spk": F.col("nomor_produk"),
+                "waktu_spk": F.when(F.col("nomor_produk") != "", F.col("waktu_permohonan")).otherwise(""),
+                "kategori_spk": F.when(F.col("verifier").isNotNull(), LISTED).otherwise(RIVAL),
+            }
+        )
+        .select(*keep, *REPORT_COLUMNS)
+    )

@@ -1 +1 @@
-"""General DataFrame operators that stay balanced when one key holds a large part of the rows."""
+"""Ordered calculations over groups that are too large for one task."""

@@ -1 +1,5 @@
-"""What each job computes, as functions from DataFrames to DataFrames."""
+"""The batch jobs, each written out from its reads to its writes.
+
+A job is a function of a session and a data folder that returns a DataFrame. A job that also writes files takes
+``output``; without it, it writes to a fresh path under ``spark.checkpoint.dir`` and logs where.
+"""

@@ -1,15 +1,20 @@
-"""Sketches and samples, for figures that are wanted often and need not be exact."""
+"""Jobs that answer from sketches, filters and samples, for figures that are wanted often and must come cheap."""
 
+import logging
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fairway.operators.latest import top_per_group
-from fairway.operators.similarity import similar_sets
-from fairway.workspace import checkpoint
+from fairway.operators.ordered import running_window
+from fairway.plans.archive import build_orders
+from fairway.schema import REPORT_ROWS, VERIFIER_LISTS
+from fairway.sources.storage import ensure_checkpoint_dir
+
+log = logging.getLogger(__name__)
 
 # 2**14 registers, about 8 KB, give a distinct count a standard error of 0.8%.
 SHIP_SKETCH_BITS = 14
@@ -19,82 +24,184 @@ QUANTILE_ACCURACY = 1_000
 MERGE_GROUPS = 256
 
 
-def ship_sketches(orders: DataFrame) -> DataFrame:
-    """Per port and month: ``n_orders`` and ``ships``, a HyperLogLog sketch that can be stored and merged."""
-    return (
-        orders.dropna(subset=["ship", "port_code", "order_month"])
+def approx_distinct_ships(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a small sketch of the ships in each port and month, and estimate distinct ships from those alone.
+
+    The HyperLogLog sketches merge, so the same table gives the figures per port and month, per port and overall.
+    """
+    output = output or f"{ensure_checkpoint_dir(spark)}/ship-sketches-{uuid4()}"
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+
+    sketches = (
+        build_orders(archive, verifier_lists)
+        .dropna(subset=["ship", "port_code", "order_month"])
         .groupBy("port_code", "order_month")
         .agg(F.count("*").alias("n_orders"), F.hll_sketch_agg("ship", SHIP_SKETCH_BITS).alias("ships"))
     )
-
-
-def distinct_ships(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct ships per port and month, per port and overall, from :func:`ship_sketches` alone."""
-
-    def totals(grain: str, *keys: str) -> DataFrame:
-        merged = sketches.groupBy(*keys).agg(
-            F.coalesce(F.sum("n_orders"), F.lit(0)).alias("n_orders"),
-            F.hll_sketch_estimate(F.hll_union_agg("ships")).alias("approx_ships"),
-        )
-        return merged.select(F.lit(grain).alias("grain"), "*")
-
+    sketches.write.parquet(output)
+    log.info("Saved the ship sketches to %s", output)
+
+    stored = spark.read.schema(sketches.schema).parquet(output)
+    figures = [
+        F.coalesce(F.sum("n_orders"), F.lit(0)).alias("n_orders"),
+        F.hll_sketch_estimate(F.hll_union_agg("ships")).alias("approx_ships"),
+    ]
+    per_month = stored.groupBy("port_code", "order_month").agg(*figures).withColumn("grain", F.lit("port_month"))
+    per_port = stored.groupBy("port_code").agg(*figures).withColumn("grain", F.lit("port"))
+    overall = stored.agg(*figures).withColumn("grain", F.lit("all"))
     return (
-        totals("port_month", "port_code", "order_month")
-        .unionByName(totals("port", "port_code"), allowMissingColumns=True)
-        .unionByName(totals("all"), allowMissingColumns=True)
+        per_month.unionByName(per_port, allowMissingColumns=True)
+        .unionByName(overall, allowMissingColumns=True)
+        .select("grain", "port_code", "order_month", "n_orders", "approx_ships")
     )
 
 
-def tonnage_quantiles(orders: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Approximate percentiles of the known gross tonnages, per port and category."""
+def approx_tonnage_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (10, 25, 50, 90, 99)
+) -> DataFrame:
+    """Estimate percentiles of the known gross tonnages that each category pilots in each port."""
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+
     quantiles = F.percentile_approx("gt", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    groups = (
-        orders.where(F.col("port_code").isNotNull() & (F.col("gt") > 0))
+    return (
+        build_orders(archive, verifier_lists)
+        .where(F.col("port_code").isNotNull() & (F.col("gt") > 0))
         .groupBy("port_code", "category")
         .agg(F.count("*").alias("n_orders"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
+        .select("*", F.explode("quantiles").alias("pct", "approx_gt"))
+        .select("port_code", "category", "pct", "n_orders", "approx_gt")
     )
-    spread = groups.select("*", F.explode("quantiles").alias("pct", "approx_gt"))
-    return spread.select("port_code", "category", "pct", "n_orders", "approx_gt")
 
 
-def heavy_companies(archive: DataFrame, share: Fraction, error: Fraction) -> DataFrame:
-    """The companies with at least ``share`` of the archive's named rows, found in one pass with a fixed-size sketch.
+def approx_heavy_companies(spark: SparkSession, data_dir: str, share: Fraction = Fraction(1, 100)) -> DataFrame:
+    """Find the companies with at least ``share`` of the archive's named rows, in one pass with a fixed-size sketch.
 
-    A count is never too low, and too high by at most ``error`` of all rows. So no such company is missed, and none
-    appears that falls short by more than that.
+    A count is never too low, and too high by at most a tenth of that share. So no such company is missed, and none
+    appears that falls short by more.
     """
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+
     # A frequent-items sketch of m slots errs by at most 3.5 / m of all rows.
-    slots = math.ceil(Fraction(7, 2) / error)
-    most = math.ceil(1 / (share - error))
-    named = archive.where(F.col("nama_perusahaan") != "").withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
-    partial = named.groupBy("group").agg(
-        F.call_function("approx_top_k_accumulate", F.col("nama_perusahaan"), F.lit(slots)).alias("sketch"),
-        F.count("*").alias("n_rows"),
+    error = share / 10
+    n_slots = F.lit(math.ceil(Fraction(7, 2) / error))
+    most_companies = F.lit(math.ceil(1 / (share - error)))
+
+    partial = (
+        archive.where(F.col("nama_perusahaan") != "")
+        .withColumn("merge_group", F.pmod(F.spark_partition_id(), MERGE_GROUPS))
+        .groupBy("merge_group")
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("nama_perusahaan"), n_slots).alias("sketch"),
+            F.count("*").alias("n_rows"),
+        )
     )
     # Spark cannot combine an empty set of sketches, and with a grouping key it never tries to.
     whole = partial.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots)).alias("sketch"),
+        F.call_function("approx_top_k_combine", F.col("sketch"), n_slots).alias("sketch"),
         F.sum("n_rows").alias("n_total"),
     )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), most_companies)
     counted = whole.select(F.inline(top).alias("company", "approx_rows"), "n_total")
     return counted.where(F.col("approx_rows") * share.denominator >= F.col("n_total") * share.numerator)
 
 
-def shared_fleets(orders: DataFrame, threshold: Fraction, min_ships: int) -> DataFrame:
-    """Every two companies with ``min_ships`` or more whose sets of ships have at least this Jaccard similarity."""
-    pairs = similar_sets(orders, "company", "ship", threshold, min_ships)
-    return pairs.withColumnsRenamed({"first": "company_a", "second": "company_b"})
+def approx_shared_fleets(
+    spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(2, 5), min_ships: int = 3
+) -> DataFrame:
+    """Find every two companies whose fleets have at least this Jaccard similarity, a sign of sister firms or aliases.
+
+    This is the prefix and position filtering of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
+    (2008), and it misses no pair. With every fleet ordered from its rarest ship to its commonest, two similar fleets
+    must share one of their first few ships. A ship that a great many companies handle comes last in their fleets and so
+    brings none of them together. No fleet is ever gathered into one row.
+    """
+    ensure_checkpoint_dir(spark)
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+
+    def is_enough(n_shared: Column, both_sizes: Column) -> Column:
+        return n_shared * threshold.denominator >= (both_sizes - n_shared) * threshold.numerator
+
+    fleets = build_orders(archive, verifier_lists).select("company", "ship").dropna().distinct().checkpoint()
+    sizes = fleets.groupBy("company").agg(F.count("*").alias("size")).where(F.col("size") >= min_ships)
+    shared_ships = fleets.groupBy("ship").agg(F.count("*").alias("n_companies")).where(F.col("n_companies") > 1)
+
+    # Adaptive execution splits a hot ship or company only if the other side is not already partitioned by that key.
+    shareable = (
+        fleets.join(shared_ships.hint("rebalance"), "ship")
+        .join(sizes.hint("rebalance"), "company")
+        .withColumn("rarity", -F.col("n_companies"))
+    )
+    # ``left_over`` counts a ship and all commoner ones of its fleet.
+    ranked = (
+        running_window(shareable, ["company"], ["rarity", "ship"], totals={"left_over": F.lit(1)})
+        .select("ship", "company", "size", "left_over")
+        .checkpoint()
+    )
+    small = ranked.toDF("ship", "small", "small_size", "small_left_over")
+    large = ranked.toDF("ship", "large", "large_size", "large_left_over")
+
+    # Candidates are a smaller and a larger fleet that match early enough to still reach the threshold.
+    both_sizes = F.col("small_size") + F.col("large_size")
+    small_prefixes = small.where(is_enough(F.col("small_left_over"), 2 * F.col("small_size")))
+    large_prefixes = large.where(is_enough(F.col("large_left_over"), F.col("large_size") + F.col("large_left_over")))
+    candidates = (
+        small_prefixes.join(large_prefixes, "ship")
+        .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
+        .where(is_enough(F.col("small_size"), both_sizes))
+        .groupBy("small", "large", both_sizes.alias("both_sizes"))
+        .agg(
+            (F.count("*") - 1).alias("n_earlier"),
+            F.min("small_left_over").alias("small_tail"),
+            F.min("large_left_over").alias("large_tail"),
+        )
+        .where(is_enough(F.col("n_earlier") + F.least("small_tail", "large_tail"), F.col("both_sizes")))
+    )
+
+    # Count what the two share from the last match of their prefixes on, going through the smaller fleet only.
+    return (
+        candidates.join(small, "small")
+        .where(F.col("small_left_over") <= F.col("small_tail"))
+        .join(large, ["large", "ship"], "left_semi")
+        .groupBy("small", "large", "both_sizes")
+        .agg((F.max("n_earlier") + F.count("*")).alias("n_shared"))
+        .where(is_enough(F.col("n_shared"), F.col("both_sizes")))
+        .select(
+            F.least("small", "large").alias("company_a"),
+            F.greatest("small", "large").alias("company_b"),
+            "n_shared",
+            (F.col("n_shared") / (F.col("both_sizes") - F.col("n_shared"))).alias("jaccard"),
+        )
+    )
 
 
-def stratified_sample(orders: DataFrame, size: int, seed: int) -> DataFrame:
-    """``size`` orders from each port and category, each with the ``weight`` of the orders it stands for.
+def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 1) -> DataFrame:
+    """Draw ``size`` orders from every port and category, for checking labels by hand against the portal.
 
-    The orders with the smallest seeded hash of their call number are drawn, so row order plays no part.
+    The orders with the smallest seeded hash of their call number are drawn, so the sample is repeatable and row order
+    plays no part. Each has the ``weight`` of the orders that it stands for.
     """
+    ensure_checkpoint_dir(spark)
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
     stratum = ["port_code", "category"]
-    located = checkpoint(orders.where(F.col("port_code").isNotNull()).select("no_pkk", *stratum, "verifier"))
-    sizes = located.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    drawn = top_per_group(located, stratum, [F.xxhash64(F.lit(seed), "no_pkk"), "no_pkk"], size)
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return drawn.join(sizes, stratum).select("no_pkk", *stratum, "verifier", "stratum_size", weight.alias("weight"))
+
+    orders = (
+        build_orders(archive, verifier_lists)
+        .where(F.col("port_code").isNotNull())
+        .select("no_pkk", *stratum, "verifier")
+        .checkpoint()
+    )
+    sizes = orders.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
+
+    # Spark applies the limit in every partition before the shuffle, so a stratum never meets in one task.
+    shuffled = Window.partitionBy(stratum).orderBy(F.xxhash64(F.lit(seed), "no_pkk"), "no_pkk")
+    return (
+        orders.withColumn("draw", F.row_number().over(shuffled))
+        .where(F.col("draw") <= size)
+        .join(sizes, stratum)
+        .select("no_pkk", *stratum, "verifier", "stratum_size")
+        .withColumn("weight", F.col("stratum_size") / F.least("stratum_size", F.lit(size)))
+    )

@@ -1,123 +1,332 @@
-"""The pilotage report: from batches to listed calls, to their pages, to one labelled row per pilotage order."""
+"""The pilotage report: from batches to their listed calls, to those calls' pages, to one labelled row per order.
+
+The report is never deduplicated: a call that is listed twice, or whose batch is asked for twice, is reported twice.
+"""
 
 import logging
-from functools import cache
+import math
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fairway.functions import call_page, services
-from fairway.functions.arrays import bind, named_struct
-from fairway.operators.joins import fits_broadcast, skew_join
-from fairway.operators.latest import latest_per_key
-from fairway.plans.labels import with_label
-from fairway.plans.pages import PAGE_ORDER, current_pages, read_pages
-from fairway.sources.listings import listing_entries, parse_listings
-from fairway.vocabulary import BATCH_KEYS, LISTED, PHASE_NAMES, PILOTAGE, REPORT_COLUMNS
-from fairway.workspace import checkpoint_measured
+from fairway.functions.call_page import pilotage_rows
+from fairway.functions.values import utc_date
+from fairway.plans.listings import parse_listings
+from fairway.schema import (
+    ALL_PORTS,
+    BATCH_KEYS,
+    BOTH_KINDS,
+    CRAWL_RUNS,
+    DEFAULT_YEAR,
+    DETAIL_PAGES,
+    LISTED,
+    LISTING_FETCHES,
+    PILOTAGE,
+    PORTS,
+    REPORT,
+    REPORT_COLUMNS,
+    REPORT_HEADERS,
+    REPORT_ROWS,
+    VERIFIER_LISTS,
+    WHOLE_YEAR,
+)
+from fairway.sources.csv_files import CSV_WRITE_OPTIONS
+from fairway.sources.markup import current_pages, usable_pages
+from fairway.sources.storage import ensure_checkpoint_dir, live_versions, read_keyed_table, upsert
 
 log = logging.getLogger(__name__)
 
-# The listing entry that a report row comes from.
-LINEAGE = ("listing_id", "item_index", *BATCH_KEYS)
+# The most that is sent to every executor on purpose, and what a row costs there besides its text.
+BROADCAST_BYTES = 32 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 64
+
+# How many of the calls that were not found are named in the log.
+NAMED_IN_LOG = 20
+
+PORT_REPORT = f"""
+    listing_id bigint, item_index int, port_code string, kind string, call_year int, call_month int, {REPORT},
+    port string, instalment string
+"""
+FINISHED_PORTS = "port_code string, call_year int, instalment string"
+MERGED_REPORT = f"{REPORT}, as_of timestamp, merge_action string, merge_number int"
 
 
-@cache
-def pilotage_order() -> Column:
-    """What a page outline gives the report, as the structs ``call`` and ``service``; null if it gives nothing.
+def pilotage_report(
+    spark: SparkSession,
+    data_dir: str,
+    ports: Sequence[str] = (ALL_PORTS,),
+    year: int = DEFAULT_YEAR,
+    months: Sequence[int] = WHOLE_YEAR,
+    kinds: Sequence[str] = BOTH_KINDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Write the report of the chosen batches as CSV: one row per listed call whose page shows a pilotage order.
 
-    A page is reported if it has a title and its first departure service is pilotage. Pilotage further down the page is
-    left out, as it is in the archive; :func:`fairway.plans.services.pilotage_services` finds those orders too.
+    An empty ``months`` means January through the current month. Nothing is written if there are no rows.
     """
+    shared = ensure_checkpoint_dir(spark)
+    output = output or f"{shared}/pilotage-report-{uuid4()}"
+    fetches = spark.read.schema(LISTING_FETCHES).parquet(f"{data_dir}/listing_fetches.parquet")
+    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    if not ports or ALL_PORTS in ports:
+        chosen_ports = spark.read.schema(PORTS).parquet(f"{data_dir}/ports.parquet")
+    else:
+        chosen_ports = spark.tvf.explode(F.lit(list(ports))).toDF("port_code")
 
-    def order(page: Column) -> Column:
-        title, departure = page["title"], page["departure"]
-        return F.when(
-            title.isNotNull() & (departure["layanan"] == PILOTAGE),
-            named_struct(
-                call=call_page.report_fields(title),
-                service=services.report_fields(F.lit(PHASE_NAMES["departure"]), departure),
-            ),
-        )
+    batches = (
+        chosen_ports.select("port_code", F.lit(year).alias("call_year"))
+        .withColumn("call_month", F.explode(F.lit(list(months or WHOLE_YEAR[: datetime.now(UTC).month]))))
+        .withColumn("kind", F.explode(F.lit(list(kinds or BOTH_KINDS))))
+    )
+    report = (
+        extract_listed_calls(fetches.join(batches, BATCH_KEYS), pages, verifier_lists)
+        .where(F.col("no_pkk").isNotNull())
+        .select(REPORT_COLUMNS)
+        .checkpoint()
+    )
 
-    first_departure = services.first_in_phase(services.service_lines(), "departure")
-    return bind(named_struct(title=call_page.title(), departure=first_departure), order)
+    n_rows = report.count()
+    if n_rows:
+        report.toDF(*REPORT_HEADERS).write.options(**CSV_WRITE_OPTIONS).csv(output)
+        log.info("Saved %d rows to %s", n_rows, output)
+    else:
+        log.info("No rows to save")
+    return report
 
 
-def report_rows(orders: DataFrame, verifiers: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` and the sixteen report columns, for the rows that have an ``order``."""
-    found = orders.where(F.col("order").isNotNull())
-    return with_label(found.select(*keep, "order.call.*", "order.service.*"), verifiers)
+def extract_listed_calls(fetches: DataFrame, pages: DataFrame, verifier_lists: DataFrame) -> DataFrame:
+    """Every entry of the listings ``fetches`` with the report row of its call's current page, null if there is none.
 
+    Listings that cannot be used are counted in a warning and passed over. Only the current pages of listed calls are
+    parsed, each once.
+    """
+    listings = parse_listings(fetches).select("listing_id", *BATCH_KEYS, "usable", "items").checkpoint()
+    n_failed, entry_bytes = listings.agg(
+        F.count_if(~F.col("usable")),
+        F.sum(F.size("items") * ROW_OVERHEAD_BYTES + F.octet_length(F.array_join("items", ""))),
+    ).first()
+    if n_failed:
+        log.warning("%d listing responses failed or could not be read; going on without them", n_failed)
+    entries = listings.select("listing_id", *BATCH_KEYS, F.posexplode("items").alias("item_index", "nomor_pkk"))
+    entries = entries.where(F.col("nomor_pkk").isNotNull())
 
-def page_rows(pages: DataFrame, verifiers: DataFrame) -> DataFrame:
-    """``page_id``, ``fetched_at`` and the report row of every fetch that yields one. ``pages`` may be a stream."""
-    return report_rows(read_pages(pages, order=pilotage_order()), verifiers, "page_id", "fetched_at")
+    # Few enough numbers are broadcast, so that no other call's page is shuffled. Otherwise the pages are first thinned
+    # to one per call, so that a much-fetched call cannot skew the join.
+    numbers = entries.select("nomor_pkk")
+    if (entry_bytes or 0) <= BROADCAST_BYTES:
+        wanted_pages = current_pages(pages.join(F.broadcast(numbers), "nomor_pkk", "left_semi"))
+    else:
+        wanted_pages = current_pages(pages).join(numbers.distinct(), "nomor_pkk")
+    return entries.join(pilotage_rows(wanted_pages, verifier_lists, "nomor_pkk"), "nomor_pkk", "left")
 
 
-def listed_orders(batches: DataFrame, fetches: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every listing entry of ``batches`` with the ``order`` on its call's current page, which may be null.
+def expand_runs(runs: DataFrame, ports: DataFrame) -> DataFrame:
+    """One row per run and combination of its ports, months and kinds, with the ``listing_path`` to request.
 
-    Responses that cannot be used are counted in a warning and passed over. Only the current pages of listed calls are
-    parsed, each once. If the listed numbers measure small enough to broadcast, no other page is even shuffled.
+    Options left out mean all known ports, the default year, January through the month in which the run started, and
+    both kinds. Options given are taken as they are: unknown values stay, and a repeated value repeats its batches. A
+    run that looks up a single call has no batches.
     """
-    responses = parse_listings(skew_join(fetches, batches.select(*BATCH_KEYS), BATCH_KEYS, "left_semi"))
-    responses, seen = checkpoint_measured(
-        responses.select("listing_id", *BATCH_KEYS, "usable", "items"),
-        n_failed=F.count_if(~F.col("usable")),
-        n_items=F.sum(F.size("items")),
-        item_bytes=F.sum(F.octet_length(F.array_join("items", ""))),
+    codes, months, kinds = (F.array_compact(option) for option in ("port_codes", "call_months", "kinds"))
+    all_ports = F.array(F.lit(ALL_PORTS))
+    asked_ports = F.when((F.size(codes) > 0) & ~F.array_contains(codes, ALL_PORTS), codes).otherwise(all_ports)
+    months_so_far = F.sequence(F.lit(1), F.month(utc_date(F.col("started_at"))))
+
+    # A known port answers to its own code and to the word for all ports.
+    known_ports = ports.select("port_code", F.explode(F.array_union(F.array("port_code"), all_ports)).alias("asked"))
+    return (
+        runs.where(F.coalesce("lookup_pkk", F.lit("")) == "")
+        .withColumn("asked", F.explode(asked_ports))
+        .join(known_ports, "asked", "left")
+        .where(F.col("port_code").isNotNull() | (F.col("asked") != ALL_PORTS))
+        .withColumn("port_code", F.coalesce("port_code", "asked"))
+        .withColumn("call_year", F.coalesce("call_year", F.lit(DEFAULT_YEAR)))
+        .withColumn("call_month", F.explode(F.when(F.size(months) > 0, months).otherwise(months_so_far)))
+        .withColumn("kind", F.explode(F.when(F.size(kinds) > 0, kinds).otherwise(F.lit(list(BOTH_KINDS)))))
+        .select("run_id", *BATCH_KEYS, F.format_string("%s/%s/%d/%02d", *BATCH_KEYS).alias("listing_path"))
     )
-    if seen["n_failed"]:
-        log.warning("%d listing responses failed or could not be read; going on without them", seen["n_failed"])
-    entries = listing_entries(responses)
-    if fits_broadcast(seen["n_items"], seen["item_bytes"]):
-        wanted = current_pages(pages.join(F.broadcast(entries.select("nomor_pkk")), "nomor_pkk", "left_semi"))
-    else:
-        wanted = current_pages(pages).join(entries.select("nomor_pkk").distinct(), "nomor_pkk")
-    return skew_join(entries, _orders_on(wanted), ["nomor_pkk"], "left")
 
 
-def report_of_runs(batches: DataFrame, orders: DataFrame, verifiers: DataFrame) -> DataFrame:
-    """Each run's report, with ``run_id`` and lineage, given the :func:`listed_orders` of all their ``batches``.
+def batch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expand each stored run's options into its batches, with the listing address of each."""
+    runs = spark.read.schema(CRAWL_RUNS).parquet(f"{data_dir}/crawl_runs.parquet")
+    ports = spark.read.schema(PORTS).parquet(f"{data_dir}/ports.parquet")
+    return expand_runs(runs, ports)
+
+
+def pilotage_report_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the report of every stored run to a folder of its own, and count each run's yield by port.
 
-    Nothing is deduplicated: a call listed twice, or in a batch that is asked for twice, is reported twice.
+    All runs share one pass over the listings and the pages. A run without rows gets no folder.
     """
-    per_run = skew_join(orders, batches.select("run_id", *BATCH_KEYS), BATCH_KEYS)
-    return report_rows(per_run, verifiers, "run_id", *LINEAGE)
-
-
-def counts_of_runs(batches: DataFrame, orders: DataFrame, verifiers: DataFrame) -> DataFrame:
-    """For each run and port: batches, empty batches, listed calls, report rows and the listed operator's rows."""
-    labelled = with_label(orders.select(*BATCH_KEYS, "order.service.verifikator"), verifiers)
-    counts = {
-        "n_listed": F.count("*"),
-        "n_rows": F.count("verifikator"),
-        "n_pelindo": F.count_if(F.col("kategori_spk") == LISTED),
-    }
-    per_batch = labelled.groupBy(*BATCH_KEYS).agg(*(count.alias(name) for name, count in counts.items()))
+    shared = ensure_checkpoint_dir(spark)
+    output = output or f"{shared}/run-reports-{uuid4()}"
+    runs = spark.read.schema(CRAWL_RUNS).parquet(f"{data_dir}/crawl_runs.parquet")
+    ports = spark.read.schema(PORTS).parquet(f"{data_dir}/ports.parquet")
+    fetches = spark.read.schema(LISTING_FETCHES).parquet(f"{data_dir}/listing_fetches.parquet")
+    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+
+    batches = expand_runs(runs, ports)
+    entries = extract_listed_calls(fetches.join(batches, BATCH_KEYS, "left_semi"), pages, verifier_lists).checkpoint()
+
+    (
+        entries.where(F.col("no_pkk").isNotNull())
+        .join(batches, BATCH_KEYS)
+        .select("run_id", *REPORT_COLUMNS)
+        .toDF("run_id", *REPORT_HEADERS)
+        .write.options(**CSV_WRITE_OPTIONS)
+        .partitionBy("run_id")
+        .csv(output)
+    )
+    log.info("Saved the runs' reports to %s", output)
+
+    per_batch = entries.groupBy(BATCH_KEYS).agg(
+        F.count("*").alias("n_listed"),
+        F.count("no_pkk").alias("n_rows"),
+        F.count_if(F.col("kategori_spk") == LISTED).alias("n_pelindo"),
+    )
     return (
-        batches.join(per_batch, list(BATCH_KEYS), "left")
+        batches.join(per_batch, BATCH_KEYS, "left")
+        .fillna(0)
         .groupBy("run_id", "port_code")
         .agg(
             F.count("*").alias("n_batches"),
-            F.count_if(F.col("n_listed").isNull()).alias("n_empty_batches"),
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+            F.count_if(F.col("n_listed") == 0).alias("n_empty_batches"),
+            F.sum("n_listed").alias("n_listed"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_pelindo").alias("n_pelindo"),
         )
     )
 
 
-def looked_up_orders(lookups: DataFrame, pages: DataFrame) -> DataFrame:
-    """``lookups`` with the ``order`` on the current page of their ``nomor_pkk``, or null. No other page is parsed."""
-    wanted = current_pages(skew_join(pages, lookups.select("nomor_pkk"), ["nomor_pkk"], "left_semi"))
-    return skew_join(lookups, _orders_on(wanted), ["nomor_pkk"], "left")
+def pilotage_report_resume(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, instalments: int = 2, output: str | None = None
+) -> DataFrame:
+    """Build a year's report, with the listing entry behind each row, as a table divided by port.
 
+    The ports are taken in ``instalments``. Each starts from nothing but the ledger of finished ports in ``output``,
+    exactly as a restart after a crash does, so the job can be stopped at any moment and run again. The ledger names the
+    instalment that finished a port, and only that one's rows count: whatever an interrupted instalment left behind is
+    superseded without being deleted.
+    """
+    shared = ensure_checkpoint_dir(spark)
+    output = output or f"{shared}/report-by-port-{uuid4()}"
+    ports = spark.read.schema(PORTS).parquet(f"{data_dir}/ports.parquet").select("port_code")
+    fetches = spark.read.schema(LISTING_FETCHES).parquet(f"{data_dir}/listing_fetches.parquet")
+    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+
+    rows_path, ledger_path = f"{output}/rows", f"{output}/finished_ports"
+    spark.createDataFrame([], PORT_REPORT).write.mode("ignore").partitionBy("port", "instalment").parquet(rows_path)
+    spark.createDataFrame([], FINISHED_PORTS).write.mode("ignore").parquet(ledger_path)
+
+    in_year = F.col("call_year") == year
+    fetches = fetches.where(in_year & F.col("call_month").isin(*WHOLE_YEAR) & F.col("kind").isin(*BOTH_KINDS))
+    ports_per_instalment = math.ceil(ports.count() / instalments)
+    while True:
+        finished = spark.read.schema(FINISHED_PORTS).parquet(ledger_path).where(in_year)
+        unfinished = ports.join(finished, "port_code", "left_anti")
+        next_ports = unfinished.orderBy("port_code").limit(ports_per_instalment).checkpoint()
+        if next_ports.isEmpty():
+            break
+        instalment = F.lit(f"{year}-{uuid4()}").alias("instalment")
+        (
+            extract_listed_calls(fetches.join(next_ports, "port_code", "left_semi"), pages, verifier_lists)
+            .where(F.col("no_pkk").isNotNull())
+            .select("listing_id", "item_index", *BATCH_KEYS, *REPORT_COLUMNS, instalment)
+            .withColumn("port", F.col("port_code"))
+            .hint("rebalance", "port")
+            .write.mode("append")
+            .partitionBy("port", "instalment")
+            .parquet(rows_path)
+        )
+        next_ports.select("port_code", F.lit(year).alias("call_year"), instalment).write.parquet(ledger_path, "append")
+        log.info("Stored another instalment of ports in %s", output)
+
+    stored = spark.read.schema(PORT_REPORT).parquet(rows_path)
+    return stored.join(finished, ["port_code", "instalment"], "left_semi").select(
+        "listing_id", "item_index", *BATCH_KEYS, *REPORT_COLUMNS
+    )
+
+
+def single_call_report(
+    spark: SparkSession, data_dir: str, call_number: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write the report row of ``call_number``, or of every call that a stored run looks up, to a folder named for it.
+
+    The call need not be listed anywhere. For a call without a row, a warning is logged and nothing is written.
+    """
+    shared = ensure_checkpoint_dir(spark)
+    output = output or f"{shared}/call-reports-{uuid4()}"
+    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    if call_number:
+        lookups = spark.createDataFrame([(0, call_number)], "run_id bigint, nomor_pkk string")
+        pages = pages.where(F.col("nomor_pkk") == call_number)
+    else:
+        runs = spark.read.schema(CRAWL_RUNS).parquet(f"{data_dir}/crawl_runs.parquet")
+        lookups = runs.where(F.col("lookup_pkk") != "").select("run_id", F.col("lookup_pkk").alias("nomor_pkk"))
+        pages = pages.join(lookups, "nomor_pkk", "left_semi")
+
+    found = pilotage_rows(current_pages(pages), verifier_lists, "nomor_pkk").checkpoint()
+    if not found.isEmpty():
+        found.toDF("nomor_pkk", *REPORT_HEADERS).write.options(**CSV_WRITE_OPTIONS).partitionBy("nomor_pkk").csv(output)
+        log.info("Saved the calls that were found to %s", output)
+
+    not_found = lookups.join(found, "nomor_pkk", "left_anti")
+    named = not_found.take(NAMED_IN_LOG)
+    for lookup in named:
+        log.warning("No data found for %s", lookup.nomor_pkk)
+    if len(named) == NAMED_IN_LOG:
+        log.warning("No data found for %d lookups in all", not_found.count())
+    return lookups.join(found, "nomor_pkk").drop("nomor_pkk")
+
+
+def report_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge freshly extracted rows into the stored report by call number; the newer version of a call wins.
 
-def newest_extracted(pages: DataFrame, verifiers: DataFrame) -> DataFrame:
-    """For each call number in a title, the report row of its newest page that yields one, ``as_of`` that fetch."""
-    newest = latest_per_key(page_rows(pages, verifiers), ["no_pkk"], PAGE_ORDER)
-    return newest.select(*REPORT_COLUMNS, F.col("fetched_at").alias("as_of"))
+    A report that does not exist yet starts from the archive. Only the rows that change are written. A merge that fails
+    changes nothing, and neither does merging the same pages again. The result gives each call the time ``as_of`` which
+    its row holds, and says whether this merge ``inserted``, ``updated`` or ``kept`` it.
+    """
+    output = output or f"{ensure_checkpoint_dir(spark)}/merged-report-{uuid4()}"
+    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    per_call = Window.partitionBy("no_pkk")
+
+    if not live_versions(spark, output):
+        archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+        archived = (
+            archive.where((F.col("layanan") == PILOTAGE) & (F.col("no_pkk") != ""))
+            .withColumn("age", F.row_number().over(per_call.orderBy(F.desc("exported_at"), F.desc("row_id"))))
+            .where(F.col("age") == 1)
+            .select(*REPORT_COLUMNS, F.col("exported_at").alias("as_of"))
+        )
+        upsert(archived, output, ["no_pkk"], 0)
 
+    merge_number = live_versions(spark, output)[-1].number + 1
+    stored = read_keyed_table(spark, output, MERGED_REPORT, ["no_pkk"]).select("no_pkk", "as_of")
+    changes = (
+        pilotage_rows(usable_pages(pages), verifier_lists, "page_id", "fetched_at")
+        .withColumn("age", F.row_number().over(per_call.orderBy(F.desc("fetched_at"), F.desc("page_id"))))
+        .where(F.col("age") == 1)
+        .join(stored, "no_pkk", "left")
+        .where(F.col("as_of").isNull() | (F.col("fetched_at") > F.col("as_of")))
+        .select(
+            *REPORT_COLUMNS,
+            F.col("fetched_at").alias("as_of"),
+            F.when(stored["as_of"].isNull(), "inserted").otherwise("updated").alias("merge_action"),
+            F.lit(merge_number).alias("merge_number"),
+        )
+    )
+    upsert(changes, output, ["no_pkk"], merge_number)
+    log.info("Merged the pages into %s", output)
 
-def _orders_on(pages: DataFrame) -> DataFrame:
-    return read_pages(pages, order=pilotage_order()).select("nomor_pkk", "order")
+    action = F.when(F.col("merge_number") == merge_number, F.col("merge_action")).otherwise("kept")
+    merged = read_keyed_table(spark, output, MERGED_REPORT, ["no_pkk"])
+    return merged.select(*REPORT_COLUMNS, "as_of", action.alias("merge_action"))

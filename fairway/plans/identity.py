@@ -1,50 +1,241 @@
-"""Which exports describe one ship, and which spellings name one company."""
+"""Jobs that decide which exports describe one ship, and which spellings name one company.
 
-from pyspark.sql import DataFrame
+Each builds links between records without comparing all pairs, and then follows chains of links of any length.
+"""
+
+from itertools import count
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairway.functions.text import letters_and_digits
-from fairway.operators.graphs import with_component
-from fairway.operators.joins import skew_join
-from fairway.operators.similarity import one_edit_links, short_key
-from fairway.plans.ship_exports import tidy
-from fairway.workspace import checkpoint
+from fairway.functions.values import CALL_NUMBER, null_if_missing
+from fairway.plans.ships import clean_exports
+from fairway.schema import REPORT_ROWS, SHIP_EXPORTS
+from fairway.sources.storage import ensure_checkpoint_dir
+
+# Names are compared by their ASCII letters and digits alone, in upper case.
+IGNORED_IN_NAMES = "[^A-Za-z0-9]+"
+DIGEST_LENGTH = 64
 
+# With these weights a slip of one letter needs some ships in common, and a name that differs in a quarter of its
+# letters needs nearly all.
+SPELLING_WEIGHT, SHIP_WEIGHT, PORT_WEIGHT = 0.7, 0.2, 0.1
+LINK_SCORE = 0.8
 
-def ship_groups(exports: DataFrame) -> DataFrame:
-    """Each export with its group: all exports that a chain of shared IMO numbers or call signs connects it to.
 
-    The graph's nodes are the identifiers, not the exports, so a ship exported a million times is still two nodes.
+def ship_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the exports that a chain of shared IMO numbers or call signs connects, across renamings.
+
+    A group is named for its first export; one with several IMO numbers deserves a closer look. The graph's nodes are
+    the identifiers, not the exports, so a ship that is exported a million times is still two nodes.
     """
-    imo, call_sign = F.concat(F.lit("imo "), "imo"), F.concat(F.lit("sign "), "call_sign")
-    unidentified = F.concat(F.lit("export "), F.col("export_id").cast("string"))
-    node = F.coalesce(imo, call_sign, unidentified).alias("node")
-    identified = checkpoint(tidy(exports).select("export_id", imo.alias("source"), call_sign.alias("target"), node))
-    grouped = checkpoint(with_component(identified, "node", identified).select("export_id", "source", "component"))
-    groups = grouped.groupBy("component").agg(
+    ensure_checkpoint_dir(spark)
+    exports = spark.read.schema(SHIP_EXPORTS).parquet(f"{data_dir}/ship_exports.parquet")
+
+    identified = (
+        clean_exports(exports)
+        .select(
+            "export_id",
+            F.concat(F.lit("imo "), "imo").alias("source"),
+            F.concat(F.lit("sign "), "call_sign").alias("target"),
+        )
+        .withColumn("node", F.coalesce("source", "target", F.format_string("export %d", "export_id")))
+        .checkpoint()
+    )
+    members = (
+        identified.join(connected_components(identified), "node", "left")
+        .select("export_id", F.col("source").alias("imo"), F.coalesce("component", "node").alias("component"))
+        .checkpoint()
+    )
+    groups = members.groupBy("component").agg(
         F.min("export_id").alias("group_id"),
         F.count("*").alias("group_size"),
-        F.count_distinct("source").alias("n_imos"),
+        F.count_distinct("imo").alias("n_imos"),
     )
-    return skew_join(grouped, groups, ["component"]).select("export_id", "group_id", "group_size", "n_imos")
+    # Adaptive execution splits a huge group only if the other side is not already partitioned by the join key.
+    return members.join(groups.hint("rebalance"), "component").select("export_id", "group_id", "group_size", "n_imos")
 
 
-def spelling_groups(spellings: DataFrame) -> DataFrame:
-    """``spellings``, one row per ``company``, with the ``component`` that chains of single edits connect it to.
+def company_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the archive's company spellings through chains of single edits; the commonest of a group is ``canonical``.
 
-    Only ASCII letters and digits count, in any case; a spelling without any is left out.
+    A spelling without any ASCII letter or digit is left out.
     """
-    plain = spellings.withColumn("plain", letters_and_digits(F.col("company")))
-    plain = checkpoint(plain.withColumn("node", short_key(F.col("plain")))).where(F.col("plain") != "")
-    return with_component(plain, "node", one_edit_links(plain, "plain")).drop("node", "plain")
-
+    ensure_checkpoint_dir(spark)
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
 
-def company_groups(archive: DataFrame) -> DataFrame:
-    """Each spelling of a company in the archive, with the commonest spelling of its group as ``canonical``."""
-    spellings = archive.groupBy(F.col("nama_perusahaan").alias("company")).agg(F.count("*").alias("n_rows"))
-    grouped = checkpoint(spelling_groups(spellings))
-    groups = grouped.groupBy("component").agg(
+    spellings = (
+        archive.groupBy(F.col("nama_perusahaan").alias("company"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("plain", F.upper(F.regexp_replace("company", IGNORED_IN_NAMES, "")))
+        .withColumn("node", short_key(F.col("plain")))
+        .checkpoint()
+        .where(F.col("plain") != "")
+    )
+    members = (
+        spellings.join(connected_components(one_edit_links(spellings)), "node", "left")
+        .select("company", "n_rows", F.coalesce("component", "node").alias("component"))
+        .checkpoint()
+    )
+    groups = members.groupBy("component").agg(
         F.min_by("company", F.struct(-F.col("n_rows"), "company")).alias("canonical"),
         F.count("*").alias("n_spellings"),
     )
-    return skew_join(grouped, groups, ["component"]).select("company", "canonical", "n_rows", "n_spellings")
+    return members.join(groups.hint("rebalance"), "component").select("company", "canonical", "n_rows", "n_spellings")
+
+
+def company_master_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide which company names belong to one business, so that shares can be reported per customer.
+
+    Spelling alone joins namesakes and misses larger slips; shared ships alone join charterers that have nothing else in
+    common. Two names are linked when spelling, ships and ports together weigh enough, and a business is a chain of
+    links. Each spelling gets its business's commonest one as ``master_company``, and that business's size.
+    """
+    ensure_checkpoint_dir(spark)
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    exports = spark.read.schema(SHIP_EXPORTS).parquet(f"{data_dir}/ship_exports.parquet")
+
+    # How often each spelling is seen with each ship in each port. Spellings of one plain name share a node.
+    port = F.when(F.col("no_pkk").rlike(CALL_NUMBER), F.substring("no_pkk", 8, 5))
+    sightings = (
+        archive.select(F.col("nama_perusahaan").alias("company"), "nama_kapal", "no_pkk")
+        .unionByName(clean_exports(exports).select("company", "nama_kapal", "no_pkk"))
+        .groupBy("company", "nama_kapal", port.alias("port"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("plain", F.upper(F.regexp_replace(null_if_missing(F.col("company")), IGNORED_IN_NAMES, "")))
+        .withColumn("ship", F.upper(F.regexp_replace(null_if_missing(F.col("nama_kapal")), IGNORED_IN_NAMES, "")))
+        .withColumn("node", short_key(F.col("plain")))
+        .checkpoint()
+        .where(F.col("plain") != "")
+    )
+    names = sightings.groupBy("node", "plain").agg(F.sum("n_rows").alias("n_rows")).checkpoint()
+    traits = (
+        sightings.unpivot(["node", "n_rows"], ["ship", "port"], "trait", "value")
+        .where(F.col("value") != "")
+        .groupBy("node", "trait", "value")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .checkpoint()
+    )
+
+    # Pairs worth weighing are one edit apart, or are a ship's main company and another of its companies. Their number
+    # grows with the names and the ships, not with the square of either.
+    on_ships = traits.where(F.col("trait") == "ship")
+    main_companies = on_ships.groupBy("value").agg(F.max_by("node", F.struct("n_rows", "node")).alias("target"))
+    by_ship = on_ships.join(main_companies.hint("rebalance"), "value").select(F.col("node").alias("source"), "target")
+    name = F.struct("n_rows", "node", "plain")
+    rarer, commoner = F.least("one", "other"), F.greatest("one", "other")
+    longer_length = F.greatest(F.length("one.plain"), F.length("other.plain"))
+    candidates = (
+        one_edit_links(names)
+        .unionByName(by_ship)
+        .where(F.col("source") != F.col("target"))
+        .join(names.select(F.col("node").alias("source"), name.alias("one")), "source")
+        .join(names.select(F.col("node").alias("target"), name.alias("other")), "target")
+        .select(
+            rarer["node"].alias("source"),
+            commoner["node"].alias("target"),
+            rarer["n_rows"].alias("source_rows"),
+            (1 - F.levenshtein("one.plain", "other.plain") / longer_length).alias("spelling"),
+        )
+        .where(SPELLING_WEIGHT * F.col("spelling") + SHIP_WEIGHT + PORT_WEIGHT >= LINK_SCORE)
+        .distinct()
+    )
+
+    # The score adds the likeness in spelling to the parts of the rarer name's rows in the other's ships and ports.
+    weight = F.when(F.col("trait") == "ship", SHIP_WEIGHT).otherwise(PORT_WEIGHT)
+    score = SPELLING_WEIGHT * F.col("spelling") + F.sum(weight * F.col("n_rows")) / F.col("source_rows")
+    links = (
+        candidates.join(traits.withColumnRenamed("node", "source"), "source")
+        .join(traits.withColumnRenamed("node", "target"), ["target", "trait", "value"], "left_semi")
+        .groupBy(candidates.columns)
+        .agg(F.round(score, 9).alias("score"))
+        .where(F.col("score") >= LINK_SCORE)
+    )
+
+    members = (
+        sightings.groupBy("company", "node")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .join(connected_components(links), "node", "left")
+        .select("company", "n_rows", F.coalesce("component", "node").alias("component"))
+        .checkpoint()
+    )
+    businesses = members.groupBy("component").agg(
+        F.min_by("company", F.struct(-F.col("n_rows"), "company")).alias("master_company"),
+        F.count("*").alias("n_spellings"),
+        F.sum("n_rows").alias("master_rows"),
+    )
+    return members.join(businesses.hint("rebalance"), "component").select(
+        "company", "master_company", "n_rows", "n_spellings", "master_rows"
+    )
+
+
+def short_key(text: Column) -> Column:
+    """A key of bounded length that identifies ``text``: itself, or its SHA-256 digest if that is no longer."""
+    return F.when(F.length(text) < DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
+def one_edit_links(names: DataFrame) -> DataFrame:
+    """Edges that connect the ``node`` of any two ``plain`` names one edit apart, directly or through one more name.
+
+    Each name is filed under every pattern with a wildcard in place of one character or between two; names are one edit
+    apart exactly if they share a pattern. A pattern holds at most one name per letter or digit and one without any, so
+    37 in all, and these are linked to the first of them, not to each other.
+    """
+    plain, at, n_replaced = F.col("plain"), F.col("at"), F.col("n_replaced")
+    # The number of partitions is given, since adaptive execution would merge these rows before they unfold.
+    return (
+        names.select("node", "plain")
+        .repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+        .distinct()
+        .withColumn("n_replaced", F.explode(F.lit([0, 1])))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(plain) - n_replaced)))
+        .withColumn("pattern", F.concat(F.left(plain, at), F.lit("?"), F.substr(plain, at + n_replaced + 1)))
+        .groupBy(short_key(F.col("pattern")))
+        .agg(F.collect_list("node").alias("nodes"))
+        .where(F.size("nodes") > 1)
+        .select(F.array_min("nodes").alias("source"), F.explode("nodes").alias("target"))
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it is connected to, for every node that is not that one itself.
+
+    Edges run between ``source`` and ``target``. This alternates the large-star and small-star steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014). The links never grow in number, a chain of any length takes
+    few steps, and a node's neighbours are only ever aggregated to their minimum, never gathered.
+    """
+    spark = edges.sparkSession
+    work = f"{ensure_checkpoint_dir(spark)}/components-{uuid4()}"
+    for step in count():
+        links = (
+            edges.where(F.col("source") != F.col("target"))
+            .select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
+            .distinct()
+        )
+        # A written table cuts the lineage, and unlike a checkpoint it tells Spark its true size.
+        links.write.parquet(f"{work}/{step}")
+        links = spark.read.schema(links.schema).parquet(f"{work}/{step}")
+
+        # The links form stars once every node with a lower neighbour has no other neighbour at all.
+        unsettled = (
+            links.withColumn("node", F.explode(F.array("high", "low")))
+            .groupBy("node")
+            .agg(F.count("*").alias("n_neighbours"), F.bool_or(F.col("node") == F.col("high")).alias("has_lower"))
+            .where(F.col("has_lower") & (F.col("n_neighbours") > 1))
+        )
+        if unsettled.isEmpty():
+            break
+
+        # Every node hands its higher neighbours to its lowest one. Rebalancing lets Spark split a hub's links.
+        lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")).hint("rebalance")
+        links = (
+            links.join(lowest, F.col("low") == F.col("node"), "left")
+            .select("high", F.coalesce("lowest", "low").alias("low"))
+            .checkpoint()
+        )
+        # Every node keeps only its lowest neighbour, and hands its other lower neighbours to that one.
+        lowest = links.groupBy("high").agg(F.min("low").alias("target")).hint("rebalance")
+        moved = F.when(F.col("low") == F.col("target"), F.col("high")).otherwise(F.col("low"))
+        edges = links.join(lowest, "high").select(moved.alias("source"), "target")
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -1,20 +1,91 @@
-"""What the landed listings say about requests, batches and calls."""
+"""Jobs that check the crawl: what its listings say, and how they line up with the pages that were fetched.
 
-from pyspark.sql import DataFrame
+A listing is the portal's JSON answer for one batch: a port, a kind of call, a year and a month. Call numbers are always
+compared exactly; nothing is trimmed or case-folded.
+"""
+
+import logging
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairway.operators.joins import skew_join
-from fairway.operators.projection import with_columns_once
-from fairway.sources.listings import listed_calls, parse_listings
-from fairway.sources.pages import is_usable
-from fairway.vocabulary import BATCH_KEYS
+from fairway.functions.call_page import page_services, with_title
+from fairway.schema import (
+    BATCH_KEYS,
+    BOTH_KINDS,
+    DEFAULT_YEAR,
+    DETAIL_PAGES,
+    LISTING_FETCHES,
+    PILOTAGE,
+    PORTS,
+    WHOLE_YEAR,
+)
+from fairway.sources.markup import current_pages, outline_pages
+from fairway.sources.storage import ensure_checkpoint_dir
+
+log = logging.getLogger(__name__)
+
+FAILED_REQUESTS = ["no_answer", "throttled", "http_error", "bad_payload"]
+
+
+def parse_listings(fetches: DataFrame) -> DataFrame:
+    """Add ``usable`` and ``items`` to listing responses. No payload, however broken, makes this fail.
+
+    A response is usable if it has status 200 and its whole payload is a JSON object. ``items`` has one element per
+    element of the payload's ``data`` array: its call number, or null if it has none. It is empty in all other cases.
+    """
+
+    def call_number(value: Column) -> Column:
+        text = value.cast("string")
+        return F.when((F.schema_of_variant(value) == "STRING") & (text != ""), text)
+
+    # JSON lets a member repeat, and the last one counts; Spark rejects such a text unless told otherwise.
+    fetches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    # Spark stops reading after the first JSON value and would accept trailing text. So the payload is read as the
+    # first element of an array whose second is the payload's hash: only a payload that is one value leaves it there.
+    payload = F.when((F.col("http_status") == 200) & F.col("payload").rlike(r"\A\s*\{"), F.col("payload"))
+    seal = F.xxhash64("payload")
+    document = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    usable = F.try_variant_get("document", "$[1]", "bigint").eqNullSafe(seal)
+    data = F.when(F.col("usable"), F.try_variant_get("document", "$[0].data", "array<struct<nomor_pkk: variant>>"))
+    items = F.coalesce(F.transform(data["nomor_pkk"], call_number), F.array())
+    # Both pass through a generator, or Spark would parse the payload again inside every later filter.
+    return (
+        fetches.withColumn("document", F.explode(F.array(document)))
+        .withColumn("usable", usable)
+        .withColumn("items", F.explode(F.array(items)))
+        .drop("document")
+    )
+
+
+def listing_call_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every call number in the usable listings, with its place in the listing and its batch.
 
-FAILED_REQUESTS = ("no_answer", "throttled", "http_error", "bad_payload")
+    Nothing is deduplicated: a number that is listed twice gives two rows.
+    """
+    fetches = spark.read.schema(LISTING_FETCHES).parquet(f"{data_dir}/listing_fetches.parquet")
+    return (
+        parse_listings(fetches.where(F.col("http_status") == 200))
+        .select("listing_id", *BATCH_KEYS, F.posexplode("items").alias("item_index", "nomor_pkk"))
+        .where(F.col("nomor_pkk").isNotNull())
+        .select("listing_id", "item_index", *BATCH_KEYS, "nomor_pkk")
+    )
 
 
-def request_outcomes(fetches: DataFrame) -> DataFrame:
-    """How each listing request ended, going by its last attempt. Failed requests keep their raw ``payload``."""
-    status, n_calls = F.col("http_status"), F.size(F.array_compact("items")).cast("long")
+def listing_request_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Say how each listing request ended, and quarantine the failed ones, which would otherwise pass for empty.
+
+    A request ends with its last attempt. The quarantine in ``output`` keeps that attempt's raw payload.
+    """
+    shared = ensure_checkpoint_dir(spark)
+    output = output or f"{shared}/listing-quarantine-{uuid4()}"
+    fetches = spark.read.schema(LISTING_FETCHES).parquet(f"{data_dir}/listing_fetches.parquet")
+
+    status = F.col("http_status")
+    n_calls = F.size(F.array_compact("items")).cast("bigint")
     outcome = (
         F.when(status.isNull(), "no_answer")
         .when(status == 429, "throttled")
@@ -23,44 +94,60 @@ def request_outcomes(fetches: DataFrame) -> DataFrame:
         .when(n_calls == 0, "empty")
         .otherwise("listed")
     )
-    ending = F.struct(
+    attempt = F.struct(
+        *BATCH_KEYS,
         status.alias("last_status"),
         outcome.alias("outcome"),
         n_calls.alias("n_calls"),
         (F.size("items") - n_calls).alias("n_skipped"),
         F.when(~F.col("usable"), F.col("payload")).alias("payload"),
     )
-    response = F.struct(F.struct(*BATCH_KEYS).alias("batch"), ending.alias("ending"))
     requests = (
         parse_listings(fetches)
         .groupBy("request_id")
-        .agg(F.count("*").alias("n_attempts"), F.max_by(response, F.struct("attempt", "listing_id")).alias("last"))
+        .agg(F.count("*").alias("n_attempts"), F.max_by(attempt, F.struct("attempt", "listing_id")).alias("last"))
+        .select("request_id", "n_attempts", "last.*")
+        .checkpoint()
+        .select("request_id", *BATCH_KEYS, "n_attempts", "last_status", "outcome", "n_calls", "n_skipped", "payload")
     )
-    return requests.select("request_id", "last.batch.*", "n_attempts", "last.ending.*")
+
+    requests.where(F.col("outcome").isin(FAILED_REQUESTS)).write.parquet(output)
+    log.info("Quarantined the failed requests in %s", output)
+    return requests.drop("payload")
 
 
-def calls_per_batch(batches: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Responses and listed calls of each of ``batches``, with zeros where nothing was fetched or found."""
-    wanted = batches.select(*BATCH_KEYS)
-    responses = parse_listings(skew_join(fetches, wanted, BATCH_KEYS, "left_semi"))
-    items = responses.select(*BATCH_KEYS, "usable", F.posexplode_outer("items").alias("item_index", "nomor_pkk"))
+def batch_call_counts(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Count the responses and the listed calls of every batch of a year, with zeros where nothing was found."""
+    ports = spark.read.schema(PORTS).parquet(f"{data_dir}/ports.parquet")
+    fetches = spark.read.schema(LISTING_FETCHES).parquet(f"{data_dir}/listing_fetches.parquet")
+
+    batches = (
+        ports.select("port_code", F.lit(year).alias("call_year"))
+        .withColumn("call_month", F.explode(F.lit(list(WHOLE_YEAR))))
+        .withColumn("kind", F.explode(F.lit(list(BOTH_KINDS))))
+    )
     once_per_response = F.coalesce("item_index", F.lit(0)) == 0
-    counts = {
-        "n_responses": F.count_if(once_per_response),
-        "n_usable": F.count_if(once_per_response & F.col("usable")),
-        "n_listed": F.count("nomor_pkk"),
-        "n_distinct": F.count_distinct("nomor_pkk"),
-    }
-    found = items.groupBy(*BATCH_KEYS).agg(*(count.alias(name) for name, count in counts.items()))
-    return wanted.join(found, list(BATCH_KEYS), "left").select(
-        "port_code", "call_year", "call_month", "kind", *(F.coalesce(name, F.lit(0)).alias(name) for name in counts)
+    found = (
+        parse_listings(fetches.where(F.col("call_year") == year))
+        .select(*BATCH_KEYS, "usable", F.posexplode_outer("items").alias("item_index", "nomor_pkk"))
+        .groupBy(BATCH_KEYS)
+        .agg(
+            F.count_if(once_per_response).alias("n_responses"),
+            F.count_if(once_per_response & F.col("usable")).alias("n_usable"),
+            F.count("nomor_pkk").alias("n_listed"),
+            F.count_distinct("nomor_pkk").alias("n_distinct"),
+        )
     )
+    return batches.join(found, batches.columns, "left").fillna(0)
+
 
+def calls_listed_repeatedly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the calls that are listed more than once, and so are reported more than once."""
+    fetches = spark.read.schema(LISTING_FETCHES).parquet(f"{data_dir}/listing_fetches.parquet")
 
-def repeated_calls(fetches: DataFrame) -> DataFrame:
-    """The call numbers with more than one listing entry, each of which would give the report a row of its own."""
     per_response = (
-        listed_calls(fetches, keep=(*BATCH_KEYS, "fetched_at"))
+        parse_listings(fetches)
+        .withColumn("nomor_pkk", F.explode(F.array_compact("items")))
         .groupBy("nomor_pkk", *BATCH_KEYS, "listing_id", "fetched_at")
         .agg(F.count("*").alias("n_entries"))
     )
@@ -75,49 +162,102 @@ def repeated_calls(fetches: DataFrame) -> DataFrame:
     return per_call.where(F.col("n_entries") > 1)
 
 
-def entries_with_pages(fetches: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every listing entry whose call has a usable page, with the newest such page. No markup is shuffled."""
-    fetched = _fetches_per_call(pages).where(F.col("current").isNotNull())
-    return skew_join(listed_calls(fetches, keep=()), fetched, ["nomor_pkk"]).select(
-        "listing_id",
-        "item_index",
-        "nomor_pkk",
-        "current.page_id",
-        "current.fetched_at",
-        "current.html_chars",
-        "n_fetches",
+def listed_call_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match every listing entry with the newest usable page of its call; an entry without one is dropped."""
+    fetches = spark.read.schema(LISTING_FETCHES).parquet(f"{data_dir}/listing_fetches.parquet")
+    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+
+    entries = parse_listings(fetches).select("listing_id", F.posexplode("items").alias("item_index", "nomor_pkk"))
+
+    # The generator measures each page in a step of its own, or the aggregate would sort whole pages for their lengths.
+    usable = (F.col("http_status") == 200) & (F.col("html") != "")
+    page = F.when(usable, F.struct("fetched_at", "page_id", F.length("html").alias("html_chars")))
+    calls = (
+        pages.select("nomor_pkk", F.explode(F.array(page)).alias("page"))
+        .groupBy("nomor_pkk")
+        .agg(F.count("*").alias("n_fetches"), F.max("page").alias("page"))
+        .where(F.col("page").isNotNull())
     )
+    # Adaptive execution splits a much-listed call only if the other side is not already partitioned by the join key.
+    return entries.join(calls.hint("rebalance"), "nomor_pkk").select(
+        "listing_id", "item_index", "nomor_pkk", "page.page_id", "page.fetched_at", "page.html_chars", "n_fetches"
+    )
+
+
+def listing_page_reconcile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find the calls on which listings and pages disagree, and queue the listed ones for fetching again.
 
+    A call's problem is ``never_fetched``, ``no_usable_page`` or, for a fetched call that nothing lists, ``unlisted``.
+    """
+    shared = ensure_checkpoint_dir(spark)
+    output = output or f"{shared}/refetch-queue-{uuid4()}"
+    fetches = spark.read.schema(LISTING_FETCHES).parquet(f"{data_dir}/listing_fetches.parquet")
+    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
 
-def unreconciled_calls(fetches: DataFrame, pages: DataFrame) -> DataFrame:
-    """Call numbers on which listings and pages disagree: ``never_fetched``, ``no_usable_page`` or ``unlisted``."""
-    listed = listed_calls(fetches, keep=()).groupBy("nomor_pkk").agg(F.count("*").alias("n_listed"))
+    listed = (
+        parse_listings(fetches)
+        .select(F.explode(F.array_compact("items")).alias("nomor_pkk"))
+        .groupBy("nomor_pkk")
+        .agg(F.count("*").alias("n_listed"))
+    )
+    # The generator tests each page in a step of its own, or the aggregate would sort whole pages.
+    usable = F.coalesce((F.col("http_status") == 200) & (F.col("html") != ""), F.lit(False))
+    fetched = (
+        pages.withColumn("usable", F.explode(F.array(usable)))
+        .groupBy("nomor_pkk")
+        .agg(
+            F.count("*").alias("n_fetches"),
+            F.bool_or("usable").alias("has_page"),
+            F.max(F.struct("fetched_at", "page_id", "http_status")).alias("last"),
+        )
+    )
     problem = (
         F.when(F.col("n_listed").isNull(), "unlisted")
         .when(F.col("n_fetches").isNull(), "never_fetched")
-        .when(F.col("current").isNull(), "no_usable_page")
+        .when(~F.col("has_page"), "no_usable_page")
     )
-    compared = listed.join(_fetches_per_call(pages), "nomor_pkk", "full").select(
-        "nomor_pkk",
-        problem.alias("problem"),
-        F.coalesce("n_listed", F.lit(0)).alias("n_listed"),
-        F.coalesce("n_fetches", F.lit(0)).alias("n_fetches"),
-        F.col("last.fetched_at").alias("last_fetched_at"),
-        F.col("last.http_status").alias("last_status"),
+    problems = (
+        listed.join(fetched, "nomor_pkk", "full")
+        .select(
+            "nomor_pkk",
+            problem.alias("problem"),
+            F.coalesce("n_listed", F.lit(0)).alias("n_listed"),
+            F.coalesce("n_fetches", F.lit(0)).alias("n_fetches"),
+            F.col("last.fetched_at").alias("last_fetched_at"),
+            F.col("last.http_status").alias("last_status"),
+        )
+        .where(F.col("problem").isNotNull())
+        .checkpoint()
     )
-    return compared.where(F.col("problem").isNotNull())
+
+    problems.where(F.col("problem") != "unlisted").write.parquet(output)
+    log.info("Queued the listed calls without a page in %s", output)
+    return problems
 
 
-def _fetches_per_call(pages: DataFrame) -> DataFrame:
-    """Per call: ``n_fetches``, its ``last`` fetch and its ``current`` page, the last usable one, which may be null."""
-    # Measured in a step of its own, or the aggregate would sort whole pages to get at their lengths.
-    page = F.when(is_usable(), F.struct("fetched_at", "page_id", F.length("html").alias("html_chars")))
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each batch how many of its distinct calls are fetched, usable, titled and finally reported."""
+    fetches = spark.read.schema(LISTING_FETCHES).parquet(f"{data_dir}/listing_fetches.parquet")
+    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+
+    listed = parse_listings(fetches).select(*BATCH_KEYS, F.explode(F.array_compact("items")).alias("nomor_pkk"))
+    fetched = pages.select("nomor_pkk").distinct().withColumn("fetched", F.lit(True))
+    current = with_title(outline_pages(current_pages(pages), "nomor_pkk")).select(
+        "nomor_pkk",
+        F.col("title").isNotNull().alias("titled"),
+        F.get(page_services("departure"), 0)["layanan"].alias("first_departure"),
+    )
     return (
-        with_columns_once(pages, page=page)
-        .groupBy("nomor_pkk")
+        listed.distinct()
+        .join(fetched, "nomor_pkk", "left")
+        .join(current, "nomor_pkk", "left")
+        .groupBy(BATCH_KEYS)
         .agg(
-            F.count("*").alias("n_fetches"),
-            F.max(F.struct("fetched_at", "page_id", "http_status")).alias("last"),
-            F.max("page").alias("current"),
+            F.count("*").alias("n_calls"),
+            F.count("fetched").alias("n_fetched"),
+            F.count("titled").alias("n_usable"),
+            F.count_if("titled").alias("n_titled"),
+            F.count_if(F.col("titled") & (F.col("first_departure") == PILOTAGE)).alias("n_reported"),
         )
+        .withColumn("coverage", F.col("n_usable") / F.col("n_calls"))
     )

@@ -1,95 +1,112 @@
-"""Tables of what the detail pages say. Unless a function says otherwise, every usable fetch counts."""
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from fairway import vocabulary as words
-from fairway.functions import call_page, outline, services
-from fairway.functions.arrays import bind, named_struct
-from fairway.functions.text import clean_captain
-from fairway.operators.latest import latest_per_key
-from fairway.operators.projection import with_columns_once
-from fairway.sources.pages import BADGE_PARTS, PART_TYPES, TABLE_PARTS, TITLE_PARTS, is_usable, outline_usable
-
-PAGE_KEYS = ("page_id", "nomor_pkk", "port_code", "fetched_at")
-PAGE_ORDER = ("fetched_at", "page_id")
+"""Jobs that read landed HTML pages: the calls' detail pages, and other portal pages with a table worth saving.
 
+A detail page is usable if it was fetched with status 200 and is not empty. Unless a job says otherwise, every usable
+fetch counts, refetches included.
+"""
 
-def read_pages(pages: DataFrame, **fields: Column) -> DataFrame:
-    """The keys of every usable page, with ``fields`` computed from its outline."""
-    return with_columns_once(outline_usable(pages, PAGE_KEYS), **fields).select(*PAGE_KEYS, *fields)
-
-
-def current_pages(pages: DataFrame) -> DataFrame:
-    """Each call's usable fetch with the latest time, then the greatest id.
-
-    Parsing a page costs many times as much as shuffling it, so superseded copies are dropped first. Each input
-    partition sends on only its own newest copy of a call.
-    """
-    return latest_per_key(pages.where(is_usable()), ["nomor_pkk"], PAGE_ORDER)
-
-
-def read_current_pages(pages: DataFrame, **fields: Column) -> DataFrame:
-    """:func:`read_pages` for each call's current page."""
-    return read_pages(current_pages(pages), **fields)
+import logging
+from uuid import uuid4
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-def visible_text(pages: DataFrame) -> DataFrame:
-    """Each page's text without markup, scripts or comments, and how many pieces and tables it has."""
-    return outline_usable(pages, parts=("pieces", "tables")).select(
+from fairway.functions.call_page import (
+    COMPOSITE_FACTS,
+    DATES_TABLE,
+    SHIP_TABLE,
+    merge_repeated_keys,
+    page_services,
+    spanned,
+    table_facts,
+    text_of,
+    with_particulars,
+    with_schedule,
+    with_title,
+)
+from fairway.functions.values import CAPTAIN_LABELS, clean_captain, utc_date
+from fairway.operators.ordered import running_window
+from fairway.schema import DETAIL_PAGES, PILOTAGE, TABLE_PAGES, TONNAGES_KEY
+from fairway.sources.csv_files import CSV_WRITE_OPTIONS, widen_cells
+from fairway.sources.markup import current_pages, outline_pages, usable_pages
+from fairway.sources.storage import ensure_checkpoint_dir
+
+log = logging.getLogger(__name__)
+
+UNREADABLE_PAGES = ["fetch_failed", "empty_page", "no_title", "no_tables"]
+
+# The order in which the fields of table records are met: by page, by record, then from left to right.
+FIELD_ORDER = ["table_page_id", "record_index", "place"]
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every page, however broken, as its visible text, and count its pieces of text and its tables."""
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    return outline_pages(usable_pages(fetches), "page_id").select(
         "page_id",
         F.size("pieces").alias("n_pieces"),
         F.size("tables").alias("n_tables"),
-        outline.page_text().alias("page_text"),
+        F.array_join("pieces", " ").alias("page_text"),
     )
 
 
-def titles(pages: DataFrame) -> DataFrame:
-    """The title of each page that has one, where it was found, and the call number and ship that it names."""
-    text = F.col("found.text")
+def page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each page's title and split it into call number and ship name. A page without a title gives no row."""
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     return (
-        with_columns_once(outline_usable(pages, parts=TITLE_PARTS), found=call_page.title())
-        .where(text.isNotNull())
-        .select(
-            "page_id",
-            text.alias("title"),
-            F.col("found.source").alias("title_source"),
-            call_page.call_number(text).alias("no_pkk"),
-            call_page.ship_name(text).alias("nama_kapal"),
-        )
+        outline_pages(usable_pages(fetches), "page_id")
+        .transform(with_title)
+        .where(F.col("title").isNotNull())
+        .select("page_id", "title", "title_source", "no_pkk", "nama_kapal")
     )
 
 
-def captains(pages: DataFrame) -> DataFrame:
-    """Each page's captain, as the badge has it and cleaned."""
-    badges = outline_usable(pages, parts=BADGE_PARTS).select("page_id", call_page.captain_badge().alias("badge_text"))
-    return badges.withColumn("captain", clean_captain(F.col("badge_text")))
+def captain_badge() -> Column:
+    """The text of the badge beside the first captain label that has one, or else of the page's first badge."""
+    is_label = "(?i)" + "|".join(CAPTAIN_LABELS)
+    beside_labels = F.filter("nearby_badges", lambda near: F.get("pieces", near["piece"]).rlike(is_label))
+    beside_label = text_of(F.get("badges", F.get(beside_labels, 0)["badge"]), "")
+    first_badge = text_of(F.get("badges", 0), "")
+    return F.coalesce(beside_label, F.when(first_badge != "", first_badge))
 
 
-def table_cells(pages: DataFrame) -> DataFrame:
-    """Every cell of every row of every table. A nested table's cells also appear under the rows around it."""
+def captain_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each page's captain from the badge nearest to a captain label, as the badge has it and cleaned."""
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    return (
+        outline_pages(usable_pages(fetches), "page_id")
+        .select("page_id", captain_badge().alias("badge_text"))
+        .withColumn("captain", clean_captain(F.col("badge_text")))
+    )
 
-    def cells(row: Column) -> Column:
-        return F.transform(
-            outline.spanned("cells", row),
-            lambda cell: named_struct(is_header=cell["is_header"], cell_text=outline.text_of(cell)),
-        )
 
-    tables = F.transform("tables", lambda table: F.transform(outline.spanned("rows", table), cells))
+def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break all tables of every page into cells. A nested table's cells also appear under the rows around it."""
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+
+    table, row, cell = F.col("table"), F.col("row"), F.col("cell")
     return (
-        outline_usable(pages)
-        .select("page_id", F.posexplode(tables).alias("table_index", "table"))
-        .select("page_id", "table_index", F.posexplode("table").alias("row_index", "row"))
-        .select("page_id", "table_index", "row_index", F.posexplode("row").alias("cell_index", "cell"))
-        .select("page_id", "table_index", "row_index", "cell_index", "cell.*")
+        outline_pages(usable_pages(fetches), "page_id")
+        .select("*", F.posexplode("tables").alias("table_index", "table"))
+        .select("*", F.posexplode(F.slice("rows", table["start"] + 1, table["size"])).alias("row_index", "row"))
+        .select("*", F.posexplode(F.slice("cells", row["start"] + 1, row["size"])).alias("cell_index", "cell"))
+        .select(
+            "page_id",
+            "table_index",
+            "row_index",
+            "cell_index",
+            cell["is_header"].alias("is_header"),
+            F.array_join(F.slice("pieces", cell["start"] + 1, cell["size"]), " ").alias("cell_text"),
+        )
     )
 
 
-def facts(pages: DataFrame) -> DataFrame:
-    """The keys and values in each page's ship table and dates table."""
-    tables = F.array(outline.table_facts(call_page.SHIP_TABLE), outline.table_facts(call_page.DATES_TABLE))
+def page_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each page's ship table and dates table as keys and values; a key that repeats keeps its last value."""
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+
+    tables = F.array(table_facts(SHIP_TABLE), table_facts(DATES_TABLE))
     return (
-        outline_usable(pages)
+        outline_pages(usable_pages(fetches), "page_id")
         .select("page_id", F.posexplode(tables).alias("table_index", "facts"))
         .select("page_id", "table_index", F.posexplode("facts").alias("fact_index", "fact"))
         .select(
@@ -102,97 +119,208 @@ def facts(pages: DataFrame) -> DataFrame:
     )
 
 
-def particulars(pages: DataFrame) -> DataFrame:
-    """Each page's company, flag, identifiers, tonnages, drafts and dimensions, as text."""
-    ship = call_page.particulars(*call_page.COMPOSITE_FACTS)
-    return with_columns_once(outline_usable(pages), ship=ship).select("page_id", "ship.*")
-
+def ship_particulars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each page's ship facts into company, flag, identifiers, tonnages, drafts and dimensions, all as text."""
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
 
-def schedules(pages: DataFrame) -> DataFrame:
-    """Each page's estimated arrival and departure, how each was found, its route type and its next stop."""
-    return with_columns_once(outline_usable(pages), schedule=call_page.schedule()).select(
-        "page_id",
-        F.col("schedule.eta.text").alias("eta"),
-        F.col("schedule.eta.source").alias("eta_source"),
-        F.col("schedule.etd.text").alias("etd"),
-        F.col("schedule.etd.source").alias("etd_source"),
-        "schedule.jenis_trayek",
-        "schedule.singgah",
+    parts = [name for names in COMPOSITE_FACTS.values() for name in names]
+    return (
+        outline_pages(usable_pages(fetches), "page_id")
+        .transform(with_particulars, *COMPOSITE_FACTS)
+        .select("page_id", "nama_perusahaan", *parts)
     )
 
 
-def service_records(pages: DataFrame) -> DataFrame:
-    """Every line of the pages' service tables, with its phase and its nine fields."""
-    records = F.transform(
-        services.service_lines(),
-        lambda line, index: named_struct(service_index=index, phase=line["phase"], record=services.record(line)),
+def call_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each page's estimated arrival and departure, how each was found, its route type and its next stop."""
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    return (
+        outline_pages(usable_pages(fetches), "page_id")
+        .transform(with_schedule)
+        .select("page_id", "eta", "eta_source", "etd", "etd_source", "jenis_trayek", "singgah")
     )
-    lines = outline_usable(pages, parts=TABLE_PARTS).select("page_id", F.inline(records))
-    return lines.select("page_id", "service_index", "phase", "record.*")
-
 
-def phase_summaries(pages: DataFrame) -> DataFrame:
-    """For each page's arrival and its departure: all statuses in order, and the fields of the first service."""
 
-    def summary(phase: Column, lines: Column) -> Column:
-        first = services.record(F.get(lines, 0), *(name for name in words.SERVICE_FIELDS if name != "status"))
-        return named_struct(phase=phase, n_services=F.size(lines), statuses=services.statuses(lines), first=first)
-
-    def summaries(lines: Column) -> Column:
-        return F.transform(
-            F.lit(list(words.PHASE_NAMES)),
-            lambda phase: bind(services.in_phase(lines, phase), lambda own: summary(phase, own)),
-        )
+def call_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each call from its current page: title, captain, estimates, and one line per ship fact."""
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
 
+    fact_lines = F.transform(table_facts(SHIP_TABLE), lambda fact: F.concat_ws(": ", fact["key"], fact["value"]))
     return (
-        outline_usable(pages, parts=TABLE_PARTS)
-        .select("page_id", F.inline(bind(services.service_lines(), summaries)))
-        .select("page_id", "phase", "n_services", "statuses", "first.*")
+        outline_pages(current_pages(fetches), "nomor_pkk", "page_id")
+        .transform(with_title)
+        .transform(with_schedule)
+        .select(
+            "nomor_pkk",
+            "page_id",
+            "title",
+            clean_captain(captain_badge()).alias("captain"),
+            "eta",
+            "etd",
+            F.array_join(fact_lines, "\n").alias("ship_facts"),
+        )
     )
 
 
-def unfiltered_report_rows(pages: DataFrame) -> DataFrame:
-    """Each titled page as report rows: one for arrival, one for departure, and one for each other service."""
+def page_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Name for every fetch the first obstacle between it and the report, and quarantine the unreadable pages.
 
-    def rows(lines: Column) -> Column:
-        phases = (
-            named_struct(tipe=F.lit(name), line=services.first_in_phase(lines, phase))
-            for phase, name in words.PHASE_NAMES.items()
-        )
-        others = F.transform(
-            services.in_phase(lines, "other"), lambda line: named_struct(tipe=line["layanan"], line=line)
+    ``title_matches`` tells whether the page's title names the call that was asked for. The quarantine in ``output``
+    keeps the raw markup, which rides along through the parser so that it need not be joined back.
+    """
+    shared = ensure_checkpoint_dir(spark)
+    output = output or f"{shared}/page-quarantine-{uuid4()}"
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    if fetches.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        fetches = fetches.repartition(spark.sparkContext.defaultParallelism, "page_id")
+
+    outcome = (
+        F.when(~F.col("http_status").eqNullSafe(200), "fetch_failed")
+        .when(F.coalesce("html", F.lit("")) == "", "empty_page")
+        .when(F.col("title").isNull(), "no_title")
+        .when(F.size("tables") == 0, "no_tables")
+        .when(F.size("departures") == 0, "no_departure")
+        .when(F.get("departures", 0) == PILOTAGE, "reported")
+        .when(F.array_contains("departures", PILOTAGE), "pilotage_not_first")
+        .otherwise("no_pilotage")
+    )
+    is_unreadable = F.col("outcome").isin(UNREADABLE_PAGES)
+    outcomes = (
+        outline_pages(fetches, "page_id", "nomor_pkk", "http_status", "html")
+        .transform(with_title)
+        .withColumn("departures", page_services("departure")["layanan"])
+        .withColumn("outcome", outcome)
+        .select(
+            "page_id",
+            "nomor_pkk",
+            "outcome",
+            F.when(F.col("http_status") == 200, F.col("no_pkk") == F.col("nomor_pkk")).alias("title_matches"),
+            F.when(is_unreadable, F.col("html")).alias("html"),
         )
-        return F.transform(
-            F.concat(F.array(*phases), others), lambda row: services.report_fields(row["tipe"], row["line"])
+        .checkpoint()
+    )
+
+    outcomes.where(is_unreadable).drop("title_matches").write.parquet(output)
+    log.info("Quarantined the unreadable pages in %s", output)
+    return outcomes.drop("html")
+
+
+def page_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the portal's page layouts by month, to notice a new one before it fills the report with blanks.
+
+    A layout is the place of the title together with the set of keys in the ship table.
+    """
+    ensure_checkpoint_dir(spark)
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+
+    layouts = (
+        outline_pages(usable_pages(fetches), "fetched_at")
+        .transform(with_title)
+        .transform(with_particulars, TONNAGES_KEY)
+        .groupBy(
+            F.trunc(utc_date(F.col("fetched_at")), "month").alias("fetch_month"),
+            F.coalesce("title_source", F.lit("none")).alias("title_source"),
+            F.array_join(F.sort_array(F.map_keys("ship")), "|").alias("fact_keys"),
         )
+        .agg(F.count("*").alias("n_pages"), F.count_if(F.col("gt") == "").alias("n_blank_gt"))
+        .checkpoint()
+    )
+    months = layouts.groupBy("fetch_month").agg(F.sum("n_pages").alias("n_in_month"))
+    # A layout has one row per month at most.
+    first_month = F.min("fetch_month").over(Window.partitionBy("title_source", "fact_keys"))
+    return layouts.join(months, "fetch_month").select(
+        "fetch_month",
+        "title_source",
+        "fact_keys",
+        "n_pages",
+        (F.col("n_pages") / F.col("n_in_month")).alias("page_share"),
+        "n_blank_gt",
+        (F.col("fetch_month") == first_month).alias("is_new"),
+    )
+
+
+def first_table_records(pages: DataFrame) -> DataFrame:
+    """``table_page_id``, ``record_index`` and ``fields``, an ordered list of keys and values, for every record.
+
+    A first row with a header cell names the fields; any other field is called ``col_`` and its position. A record is a
+    row with data cells, and only those count in it. Of two fields with one name, the last value is kept.
+    """
 
-    call = bind(call_page.title(), lambda title: F.when(title.isNotNull(), call_page.report_fields(title)))
+    def data_texts(row: Column) -> Column:
+        data_cells = F.filter(spanned("cells", row), lambda cell: ~cell["is_header"])
+        return F.transform(data_cells, lambda cell: text_of(cell))
+
+    def field(value: Column, at: Column) -> Column:
+        name = F.coalesce(F.get("header", at), F.concat(F.lit("col_"), at.cast("string")))
+        return F.struct(name.alias("key"), value.alias("value"))
+
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores, "table_page_id")
+
+    table = F.get("tables", 0)
+    first_cells = spanned("cells", F.get("rows", table["start"]))
+    has_header = F.array_contains(first_cells["is_header"], True)
+    body = F.filter(spanned("rows", table), lambda _, at: (at > 0) | F.col("header").isNull())
+    filled = F.filter(F.transform(body, data_texts), lambda values: F.size(values) > 0)
+    records = merge_repeated_keys(F.transform(filled, lambda values: F.transform(values, field)))
     return (
-        with_columns_once(outline_usable(pages), call=call, services=bind(services.service_lines(), rows))
-        .where(F.col("call").isNotNull())
-        .select("page_id", "call", F.posexplode("services").alias("row_index", "service"))
-        .select("page_id", "row_index", "call.*", "service.*")
+        outline_pages(pages, "table_page_id")
+        .withColumn("header", F.when(has_header, F.transform(first_cells, lambda cell: text_of(cell))))
+        .select("table_page_id", F.posexplode(records).alias("record_index", "fields"))
     )
 
 
-def call_cards(pages: DataFrame) -> DataFrame:
-    """Each call at a glance, from its current page: title, captain, estimates, and one line per ship fact."""
-    fact_lines = F.transform(
-        outline.table_facts(call_page.SHIP_TABLE), lambda fact: F.concat_ws(": ", fact["key"], fact["value"])
+def table_records_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the records of each table page's first table as JSON lines and as CSV, and return their fields.
+
+    A JSON record has only its own fields. The CSV is headed by all field names in the order in which they are first
+    seen, and leaves absent fields blank. Without records nothing is written.
+    """
+    shared = ensure_checkpoint_dir(spark)
+    output = output or f"{shared}/table-records-{uuid4()}"
+    pages = spark.read.schema(TABLE_PAGES).parquet(f"{data_dir}/table_pages.parquet")
+
+    records = first_table_records(pages).checkpoint()
+    names = (
+        records.select("table_page_id", "record_index", F.posexplode("fields.key").alias("place", "field_name"))
+        .groupBy("field_name")
+        .agg(F.min(F.struct(FIELD_ORDER)).alias("first_seen"))
+        .orderBy("first_seen")
+        .select("field_name")
     )
-    cards = with_columns_once(
-        outline_usable(current_pages(pages), ("nomor_pkk", "page_id"), tuple(PART_TYPES)),
-        title=call_page.title()["text"],
-        captain=clean_captain(call_page.captain_badge()),
-        schedule=call_page.schedule(),
-        ship_facts=F.array_join(fact_lines, "\n"),
+    cells = records.select(F.map_from_entries("fields").alias("cells"))
+    wide, headers = widen_cells(cells, names)
+
+    if headers:
+        cells.select(F.to_json("cells")).write.text(f"{output}/json")
+        wide.toDF(*headers).write.options(**CSV_WRITE_OPTIONS).csv(f"{output}/csv")
+        log.info("Saved the table records to %s", output)
+    else:
+        log.info("No table records to save")
+    return records.select("table_page_id", "record_index", F.inline("fields").alias("field_name", "field_value"))
+
+
+def table_key_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the combined header of all table records: every field name, numbered as first seen, and its frequency."""
+    pages = spark.read.schema(TABLE_PAGES).parquet(f"{data_dir}/table_pages.parquet")
+
+    per_page = (
+        first_table_records(pages)
+        .select("table_page_id", "record_index", F.posexplode("fields.key").alias("place", "field_name"))
+        .groupBy("field_name", "table_page_id", "place")
+        .agg(F.min("record_index").alias("record_index"), F.count("*").alias("n_records"))
     )
-    return cards.select(
-        "nomor_pkk",
-        "page_id",
-        "title",
-        "captain",
-        F.col("schedule.eta.text").alias("eta"),
-        F.col("schedule.etd.text").alias("etd"),
-        "ship_facts",
+    names = per_page.groupBy("field_name").agg(
+        F.min(F.struct(FIELD_ORDER)).alias("first_seen"),
+        F.sum("n_records").alias("n_records"),
+        F.count_distinct("table_page_id").alias("n_pages"),
+    )
+    one_header = names.withColumn("header", F.lit(1))
+    return running_window(one_header, ["header"], ["first_seen"], totals={"number": F.lit(1)}).select(
+        "field_name",
+        (F.col("number") - 1).cast("int").alias("column_index"),
+        F.col("first_seen.table_page_id").alias("first_page_id"),
+        "n_records",
+        "n_pages",
     )

@@ -1,110 +1,301 @@
-"""Landed report files with differing headers: reading, stacking and relabelling them.
+"""Jobs that publish, relabel and combine reports in CSV files.
 
-All functions take the files as :func:`fairway.sources.csv_files.parse_csv_files` gives them.
+Relabelling keeps only the pilotage rows of a report and labels each anew: as the listed operator's if its verifier is
+exactly one on the relabel list, else as a rival's. Missing markers such as ``N/A`` become blank; all other text stays
+as it is, and so do the columns.
 """
 
-from pyspark.sql import Column, DataFrame
+import logging
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fairway.functions.csv_text import BYTE_ORDER_MARK, join_fields
-from fairway.functions.text import null_if_missing
-from fairway.operators.projection import with_columns_once
-from fairway.plans.labels import with_label
-from fairway.plans.relabel import LABEL_HEADER, REQUIRED_HEADERS, SERVICE_HEADER, VERIFIER_HEADER
-from fairway.sources.csv_files import header_position
-from fairway.vocabulary import LISTED, PILOTAGE, REPORT_COLUMNS, REPORT_HEADERS, RIVAL
+from fairway.functions.values import null_if_missing
+from fairway.schema import (
+    BUILT_IN_VERIFIERS,
+    CSV_FILES,
+    LISTED,
+    PILOTAGE,
+    RELABEL_LIST,
+    REPORT,
+    REPORT_COLUMNS,
+    REPORT_HEADERS,
+    REPORT_ROWS,
+    RIVAL,
+    VERIFIER_LISTS,
+)
+from fairway.sources.csv_files import (
+    BYTE_ORDER_MARK,
+    CSV_READ_OPTIONS,
+    CSV_WRITE_OPTIONS,
+    parse_csv_files,
+    read_text_csv,
+)
+from fairway.sources.storage import ensure_checkpoint_dir
 
-REWRITTEN = "rewritten"
+log = logging.getLogger(__name__)
 
+# The columns that relabelling needs: verifier, service and label.
+REQUIRED_HEADERS = ["Verifikator", "Layanan", "Kategori SPK"]
 
-def cells(files: DataFrame) -> DataFrame:
-    """One row per readable file, record and header column. Absent, empty and missing values are null."""
-    return (
-        files.select("file_id", "header", F.posexplode("records").alias("record_index", "record"))
-        .select("file_id", "record_index", "record", F.posexplode("header").alias("column_index", "column_name"))
-        .withColumn("cell_value", null_if_missing(F.get("record", "column_index")))
-        .drop("record")
-    )
+# How many of the files that were passed over are named in the log.
+NAMED_IN_LOG = 20
+
+
+class MissingColumnError(ValueError):
+    """A report lacks a column that relabelling needs."""
+
+
+def report_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the archive as the CSV that dashboards and spreadsheets load, and return it as it reads back.
+
+    Every file starts with a byte-order mark and the header. Null and ``''`` are both written blank; every other value
+    survives unchanged. Nothing is written if there are no rows.
+    """
+    output = output or f"{ensure_checkpoint_dir(spark)}/report-{uuid4()}"
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    if archive.isEmpty():
+        log.info("No rows to save")
+        return archive.select(REPORT_COLUMNS)
+
+    # Each file will be read by a single task, so there should be one for every core.
+    if archive.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        archive = archive.repartition(spark.sparkContext.defaultParallelism, "row_id")
+    headers = [BYTE_ORDER_MARK + REPORT_HEADERS[0], *REPORT_HEADERS[1:]]
+    archive.select(REPORT_COLUMNS).toDF(*headers).write.options(**CSV_WRITE_OPTIONS).csv(output)
+    log.info("Published the archive to %s", output)
+    return spark.read.schema(REPORT).options(**CSV_READ_OPTIONS).csv(output)
 
 
-def stacked(files: DataFrame, archive: DataFrame) -> DataFrame:
-    """The records of every readable file that has call numbers, and the archive, in the sixteen report columns."""
-    places = F.array(*map(header_position, REPORT_HEADERS))
-    reports = with_columns_once(files, places=places).where(F.col("places")[0] >= 0)
-    values = F.transform("places", lambda at: null_if_missing(F.get("record", at)))
-    records = with_columns_once(reports.withColumn("record", F.explode("records")), values=values)
-    from_files = records.select(
-        F.lit("file").alias("origin"),
-        F.col("file_id").alias("origin_id"),
-        *(F.get("values", at).alias(name) for at, name in enumerate(REPORT_COLUMNS)),
+def relabel_csv(spark: SparkSession, path: str, data_dir: str | None = None) -> dict[str, int]:
+    """Relabel the CSV report at ``path``, a file or a folder, in place, and return the row counts.
+
+    A report that lacks a needed column is refused, and a run that fails leaves the report as it was. The previous
+    report is kept beside the new one, because the rows filtered out exist nowhere else. The list of the operator's
+    spellings is the one in ``data_dir``, or else the built-in one.
+    """
+    report, headers = read_text_csv(spark, path)
+    for header in REQUIRED_HEADERS:
+        if header not in headers:
+            raise MissingColumnError(f"The report has no column {header!r}")
+    verifier, service, label = (report.columns[headers.index(header)] for header in REQUIRED_HEADERS)
+    if data_dir:
+        verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    else:
+        verifier_lists = F.broadcast(spark.createDataFrame(BUILT_IN_VERIFIERS, VERIFIER_LISTS))
+
+    before, after = Observation(), Observation()
+    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST)
+    relabelled = (
+        report.observe(before, F.count("*").alias("rows_before"))
+        .where(F.col(service) == PILOTAGE)
+        .withColumns({name: null_if_missing(F.col(name)) for name in report.columns})
+        .join(listed, F.col(verifier) == F.col("verifier"), "left")
+        .withColumn(label, F.when(F.col("verifier").isNotNull(), LISTED).otherwise(RIVAL))
+        .select(report.columns)
+        .observe(
+            after,
+            F.count("*").alias("rows_after"),
+            F.count_if(F.col(label) == LISTED).alias(LISTED),
+            F.count_if(F.col(label) == RIVAL).alias(RIVAL),
+        )
+        .toDF(BYTE_ORDER_MARK + headers[0], *headers[1:])
     )
-    from_archive = archive.select(
-        F.lit("archive").alias("origin"),
-        F.col("row_id").alias("origin_id"),
-        *(null_if_missing(F.col(name)).alias(name) for name in REPORT_COLUMNS),
+
+    # The new report is written to a hidden draft and takes the old one's place only once it is complete.
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    target = files.makeQualified(hadoop_path(path))
+    draft = hadoop_path(target.getParent(), f"_draft-{uuid4()}")
+    previous = hadoop_path(target.getParent(), f"_previous-{uuid4()}-{target.getName()}")
+    try:
+        relabelled.write.options(**CSV_WRITE_OPTIONS).csv(draft.toString())
+        replacement = draft
+        if files.isFile(target) and len(parts := files.globStatus(hadoop_path(draft, "part-*"))) == 1:
+            # A file is replaced by a file. A checksum that came along would make Spark reject it after any edit.
+            replacement = parts[0].getPath()
+            files.delete(hadoop_path(draft, f".{replacement.getName()}.crc"), False)
+        if not (files.rename(target, previous) and files.rename(replacement, target)):
+            raise OSError(f"Could not move the relabelled report to {path}")
+    finally:
+        if not files.exists(target):
+            files.rename(previous, target)
+        files.delete(draft, True)
+
+    counts = before.get | after.get
+    log.info("Relabelled %s: %s. The previous report is kept at %s", path, counts, previous.toString())
+    return counts
+
+
+def report_relabel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the archive as a CSV report, relabel that report in place, and read it back."""
+    output = output or f"{ensure_checkpoint_dir(spark)}/report-{uuid4()}"
+    published = report_csv_export(spark, data_dir, output)
+    if published.isEmpty():
+        return published
+    relabel_csv(spark, output, data_dir)
+    return spark.read.schema(REPORT).options(**CSV_READ_OPTIONS).csv(output)
+
+
+def csv_folder_relabel(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_table: bool = False
+) -> DataFrame:
+    """Relabel all landed report files, each under its own header; a bad file is refused and stops no other.
+
+    Each rewritten file goes to a folder in ``output`` that is named for its id. Millions of small files are better kept
+    ``as_table``, one per row.
+    """
+    output = output or f"{ensure_checkpoint_dir(spark)}/relabelled-files-{uuid4()}"
+    files = spark.read.schema(CSV_FILES).parquet(f"{data_dir}/csv_files.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    return relabel_files(files, verifier_lists, output, as_table).drop("file_name")
+
+
+def relabel_folder(spark: SparkSession, folder: str, output: str, data_dir: str | None = None) -> DataFrame:
+    """Relabel the ``*.csv`` files below a folder into ``output``, each under its own header.
+
+    A file's id is the hash of its path. The list of the operator's spellings is the one in ``data_dir``, or else the
+    built-in one.
+    """
+    found = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    if data_dir:
+        verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    else:
+        verifier_lists = F.broadcast(spark.createDataFrame(BUILT_IN_VERIFIERS, VERIFIER_LISTS))
+
+    files = found.select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("file_name"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
-    return from_files.unionByName(from_archive)
+    return relabel_files(files, verifier_lists, output)
 
 
-def relabelled_files(files: DataFrame, verifiers: DataFrame) -> DataFrame:
-    """One row per file with its ``outcome`` and, if that is ``rewritten``, its row counts and its new ``csv_text``.
+def relabel_files(files: DataFrame, verifier_lists: DataFrame, output: str, as_table: bool = False) -> DataFrame:
+    """Write each of ``files`` that can be relabelled to ``output``, and return every file's outcome and row counts.
 
-    The new text has the file's pilotage records under their new labels. Gathering a file's lines takes no more room
-    than the one cell that they came from.
+    The outcome is ``rewritten``, or else why the file is refused: ``empty``, ``malformed`` or ``missing_column``.
     """
+
+    def quote(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[",\r\n]'), quoted).otherwise(field)
+
+    def new_field(at: Column) -> Column:
+        return F.when(at == F.col("label_at"), F.col("label")).otherwise(null_if_missing(F.get("fields", at)))
+
+    ensure_checkpoint_dir(files.sparkSession)
+    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST)
+    file_keys = ["file_id", "file_name", "outcome", "missing_column"]
+    is_rewritten = F.col("outcome") == "rewritten"
+
+    lacking = F.get(F.array_except(F.lit(REQUIRED_HEADERS), "header"), 0)
+    verifier_at, service_at, label_at = (F.array_position("header", name).cast("int") - 1 for name in REQUIRED_HEADERS)
+    checked = parse_csv_files(files).withColumns(
+        {
+            "outcome": F.coalesce("problem", F.when(lacking.isNotNull(), "missing_column").otherwise("rewritten")),
+            "missing_column": F.when(F.col("problem").isNull(), lacking),
+            "n_records": F.size("records").cast("bigint"),
+            "width": F.size("header"),
+            "verifier_at": verifier_at,
+            "service_at": service_at,
+            "label_at": label_at,
+        }
+    )
+
+    # Line 0 of a rewritten file is its header. A refused file keeps one row without a line.
+    pilotage = F.filter("records", lambda record: F.get(record, "service_at") == PILOTAGE)
+    kept = F.when(is_rewritten, F.concat(F.array("header"), pilotage))
+    is_record = F.col("line_index") > 0
+    new_fields = F.transform(F.sequence(F.lit(0), F.col("width") - 1), new_field)
+    lines = (
+        checked.select("*", F.posexplode_outer(kept).alias("line_index", "fields"))
+        .join(listed, null_if_missing(F.get("fields", "verifier_at")) == F.col("verifier"), "left")
+        .withColumn("label", F.when(is_record, F.when(F.col("verifier").isNotNull(), LISTED).otherwise(RIVAL)))
+        .withColumn("fields", F.when(is_record, new_fields).otherwise(F.col("fields")))
+        .withColumn("line", F.array_join(F.transform("fields", quote), ",", null_replacement=""))
+    )
+
+    # Gathering a file's lines takes no more room than the one cell that they came from.
     lines_in_order = F.sort_array(F.collect_list(F.struct("line_index", "line")))["line"]
     if_rewritten = {
         "rows_before": F.max("n_records"),
         "rows_after": F.count("label"),
         "n_pelindo": F.count_if(F.col("label") == LISTED),
         "n_non_pelindo": F.count_if(F.col("label") == RIVAL),
-        "csv_text": F.array_join(lines_in_order, "\n"),
+        "csv_text": F.concat(F.lit(BYTE_ORDER_MARK), F.array_join(lines_in_order, "\n")),
     }
-    return (
-        _relabelled_lines(files, verifiers)
-        .groupBy("file_id", "file_name", "outcome", "missing_column")
-        .agg(*(F.when(F.col("outcome") == REWRITTEN, value).alias(name) for name, value in if_rewritten.items()))
+    outcomes = (
+        lines.groupBy(file_keys)
+        .agg(*(F.when(is_rewritten, value).alias(name) for name, value in if_rewritten.items()))
+        .checkpoint()
     )
 
+    rewritten = outcomes.where(is_rewritten)
+    if as_table:
+        rewritten.select("file_id", "file_name", "csv_text").write.parquet(output)
+    else:
+        # Opening a file costs far more than its bytes suggest, so all cores share that work.
+        spread = rewritten.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+        spread.select("file_id", "csv_text").write.partitionBy("file_id").text(output)
+    log.info("Saved the relabelled files to %s", output)
+    for refused in outcomes.where(~is_rewritten).select("file_name", "outcome").take(NAMED_IN_LOG):
+        log.warning("Refused %s: %s", refused.file_name, refused.outcome)
+    return outcomes.drop("csv_text")
+
 
-def _relabelled_lines(files: DataFrame, verifiers: DataFrame) -> DataFrame:
-    """Each file's ``outcome`` and, if it can be relabelled, its new lines: ``line_index``, ``line`` and ``label``.
+def csv_file_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Read every landed CSV file, under its own header, into cells, and list the unreadable files in ``output``.
 
-    Line 0 is the header, behind a byte-order mark. A refused file has one row without a line.
+    There is one row per record and header column. Values stay text; absent, empty and missing ones are null.
     """
-    lacking = F.coalesce(*(F.when(header_position(header) < 0, header) for header in REQUIRED_HEADERS))
-    checked = with_columns_once(
-        files,
-        outcome=F.coalesce("problem", F.when(lacking.isNotNull(), "missing_column"), F.lit(REWRITTEN)),
-        missing_column=F.when(F.col("problem").isNull(), lacking),
-        n_records=F.size("records").cast("long"),
-        width=F.size("header"),
-        verifier_at=header_position(VERIFIER_HEADER),
-        service_at=header_position(SERVICE_HEADER),
-        label_at=header_position(LABEL_HEADER),
+    shared = ensure_checkpoint_dir(spark)
+    output = output or f"{shared}/unreadable-files-{uuid4()}"
+    landed = spark.read.schema(CSV_FILES).parquet(f"{data_dir}/csv_files.parquet")
+
+    files = parse_csv_files(landed).checkpoint()
+    unreadable = files.where(F.col("problem").isNotNull()).select("file_id", "file_name", "problem")
+    counted = Observation()
+    unreadable.observe(counted, F.count("*").alias("n_files")).write.parquet(output)
+    if counted.get["n_files"]:
+        log.warning("%d files could not be read; they are listed in %s", counted.get["n_files"], output)
+
+    return (
+        files.select("file_id", "header", F.posexplode("records").alias("record_index", "record"))
+        .select("file_id", "record_index", "record", F.posexplode("header").alias("column_index", "column_name"))
+        .withColumn("cell_value", null_if_missing(F.get("record", "column_index")))
+        .drop("record")
     )
-    pilotage = F.filter("records", lambda record: F.get(record, "service_at") == PILOTAGE)
-    kept = F.when(F.col("outcome") == REWRITTEN, F.concat(F.array("header"), pilotage))
-    lines = checked.select("*", F.posexplode_outer(kept).alias("line_index", "fields"))
-    lines = with_label(lines.withColumn("verifikator", _value(F.col("verifier_at"))), verifiers, into="label")
 
-    new_fields = F.transform(
-        F.sequence(F.lit(0), F.col("width") - 1),
-        lambda at: F.when(at == F.col("label_at"), F.col("label")).otherwise(_value(at)),
+
+def csv_union_by_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the landed report files and the archive as one table, matching columns by their headers.
+
+    A file takes part if it is readable and has the column of call numbers. Absent columns are null, extra ones are
+    dropped, and nothing is deduplicated.
+    """
+    output = output or f"{ensure_checkpoint_dir(spark)}/combined-report-{uuid4()}"
+    landed = spark.read.schema(CSV_FILES).parquet(f"{data_dir}/csv_files.parquet")
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+
+    places = F.transform(F.lit(REPORT_HEADERS), lambda name: F.array_position("header", name).cast("int") - 1)
+    from_files = (
+        parse_csv_files(landed)
+        .where(F.array_contains("header", "No PKK"))
+        .withColumn("places", places)
+        .withColumn("record", F.explode("records"))
+        .select(
+            F.lit("file").alias("origin"),
+            F.col("file_id").alias("origin_id"),
+            *(F.get("record", F.col("places")[at]).alias(name) for at, name in enumerate(REPORT_COLUMNS)),
+        )
     )
-    header_line = F.concat(F.lit(BYTE_ORDER_MARK), join_fields(F.col("fields")))
-    is_record = F.col("line_index") > 0
-    return lines.select(
-        "file_id",
-        "file_name",
-        "outcome",
-        "missing_column",
-        "n_records",
-        "line_index",
-        F.when(is_record, join_fields(new_fields)).otherwise(header_line).alias("line"),
-        F.when(is_record, F.col("label")).alias("label"),
+    from_archive = archive.select(F.lit("archive").alias("origin"), F.col("row_id").alias("origin_id"), *REPORT_COLUMNS)
+    combined = from_files.unionByName(from_archive).withColumns(
+        {name: null_if_missing(F.col(name)) for name in REPORT_COLUMNS}
     )
 
-
-def _value(at: Column) -> Column:
-    return null_if_missing(F.get("fields", at))
+    combined.write.parquet(output)
+    log.info("Saved the combined report to %s", output)
+    return spark.read.schema(combined.schema).parquet(output)

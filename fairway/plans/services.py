@@ -1,119 +1,231 @@
-"""How calls move through their services: pilotage orders, status changes, waiting times and usual sequences."""
+"""Jobs on the services that a call goes through: arrival permits, pilotage, towage and departure clearance.
 
-from pyspark.sql import Column, DataFrame
+Services always stand in the order in which the page lists them, never in the order of their times.
+"""
+
+import logging
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fairway.functions import call_page
-from fairway.functions.arrays import bind, named_struct
-from fairway.functions.services import in_phase, record, report_fields, service_lines, status
-from fairway.functions.text import or_blank
-from fairway.functions.times import portal_time, seconds_between
-from fairway.operators.joins import skew_join
-from fairway.operators.percentiles import describe_groups
-from fairway.operators.sequences import Sequences, next_row, position, previous_row, remaining_total
-from fairway.plans.labels import with_label
-from fairway.plans.pages import PAGE_ORDER, read_current_pages, read_pages
-from fairway.vocabulary import DEPARTURE_SERVICES, PILOTAGE
-from fairway.workspace import checkpoint, checkpoint_measured
-
-PATH_SEPARATOR = ">"
-
-
-def pilotage_services(pages: DataFrame, verifiers: DataFrame) -> DataFrame:
-    """Every pilotage line on the titled current pages; ``in_report`` marks the one that the report shows."""
-
-    def departure(line: Column, index: Column) -> Column:
-        described = named_struct(service_index=index, status=status(line), fields=report_fields(line["phase"], line))
-        return F.when(line["phase"] == "departure", described)
-
-    departures = F.when(call_page.title().isNotNull(), F.array_compact(F.transform(service_lines(), departure)))
-    pilotage = (
-        read_current_pages(pages, departures=departures)
-        .select("nomor_pkk", "page_id", F.posexplode("departures").alias("place", "line"))
-        .where(F.col("line.fields.layanan") == PILOTAGE)
+from fairway.functions.call_page import SERVICE_FIELDS, page_services, with_particulars, with_schedule, with_title
+from fairway.functions.values import portal_time
+from fairway.operators.ordered import duration_statistics, running_window
+from fairway.schema import (
+    ARRIVAL_TYPE,
+    DEPARTURE_SERVICES,
+    DEPARTURE_TYPE,
+    DETAIL_PAGES,
+    EXTRACT_LIST,
+    LISTED,
+    PILOTAGE,
+    REPORT_COLUMNS,
+    RIVAL,
+    TONNAGES_KEY,
+    VERIFIER_LISTS,
+)
+from fairway.sources.markup import current_pages, outline_pages, usable_pages
+from fairway.sources.storage import ensure_checkpoint_dir
+
+log = logging.getLogger(__name__)
+
+# Work orders, such as pilotage and towage, have this in their service code.
+WORK_ORDER_MARKER = "SPK"
+
+# The report's columns that all rows of one page share.
+CALL_COLUMNS = REPORT_COLUMNS[: REPORT_COLUMNS.index("tipe")]
+
+
+def service_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every service line of every usable page, with its phase and its nine fields as text."""
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    return outline_pages(usable_pages(fetches), "page_id").select("page_id", F.inline(page_services()))
+
+
+def phase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each usable page's arrival and its departure: all statuses in order, and the first service's fields."""
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+
+    first = F.get("in_phase", 0)
+    return (
+        outline_pages(usable_pages(fetches), "page_id")
+        .select("page_id", page_services("arrival", "departure").alias("services"))
+        .withColumn("phase", F.explode(F.lit(["arrival", "departure"])))
+        .withColumn("in_phase", F.filter("services", lambda service: service["phase"] == F.col("phase")))
+        .select(
+            "page_id",
+            "phase",
+            F.size("in_phase").alias("n_services"),
+            F.array_join("in_phase.status", "; ").alias("statuses"),
+            *(F.coalesce(first[name], F.lit("")).alias(name) for name in SERVICE_FIELDS if name != "status"),
+        )
+    )
+
+
+def service_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten each titled page into report rows for all its services, not only pilotage.
+
+    The arrival and the departure get one row each, which stands for their first service and is blank without one.
+    Every other service gets its own. Only a work order with a document number has an order number and time.
+    """
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+
+    calls = (
+        outline_pages(usable_pages(fetches), "page_id")
+        .transform(with_title)
+        .where(F.col("title").isNotNull())
+        .transform(with_schedule)
+        .transform(with_particulars, TONNAGES_KEY)
+        .select("page_id", *CALL_COLUMNS, page_services().alias("services"))
+    )
+    first_arrival = F.get(F.filter("services", lambda service: service["phase"] == "arrival"), 0)
+    first_departure = F.get(F.filter("services", lambda service: service["phase"] == "departure"), 0)
+    others = F.filter("services", lambda service: service["phase"] == "other")
+    reported = F.concat(F.array(first_arrival, first_departure), others)
+
+    row_type = F.when(F.col("row_index") == 0, ARRIVAL_TYPE).when(F.col("row_index") == 1, DEPARTURE_TYPE)
+    is_numbered_order = F.col("layanan").contains(WORK_ORDER_MARKER) & (F.col("nomor_produk") != "")
+    return (
+        calls.select("page_id", *CALL_COLUMNS, F.posexplode(reported).alias("row_index", "service"))
+        .select("*", "service.*")
+        .fillna("", SERVICE_FIELDS)
+        .select(
+            "page_id",
+            "row_index",
+            *CALL_COLUMNS,
+            row_type.otherwise(F.col("layanan")).alias("tipe"),
+            "layanan",
+            "verifikator",
+            "nomor_produk",
+            "lokasi_sandar",
+            F.when(is_numbered_order, F.col("nomor_produk")).otherwise("").alias("nomor_spk"),
+            F.when(is_numbered_order, F.col("waktu_permohonan")).otherwise("").alias("waktu_spk"),
+        )
+    )
+
+
+def all_pilotage_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every pilotage service on the calls' titled current pages; ``in_report`` marks the one that is reported.
+
+    The report misses the others because another departure service comes before them.
+    """
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+
+    listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST)
+    return (
+        outline_pages(current_pages(fetches), "nomor_pkk", "page_id")
+        .transform(with_title)
+        .where(F.col("title").isNotNull())
+        .select("nomor_pkk", "page_id", F.posexplode(page_services("departure")).alias("place", "service"))
+        .select("nomor_pkk", "page_id", "place", "service.*")
+        .where(F.col("layanan") == PILOTAGE)
+        .join(listed, F.col("verifikator") == F.col("verifier"), "left")
         .select(
             "nomor_pkk",
-            "line.service_index",
+            "service_index",
             "page_id",
-            "line.status",
-            *(f"line.fields.{name}" for name in ("verifikator", "nomor_spk", "waktu_spk")),
-            "place",
+            "status",
+            "verifikator",
+            F.col("nomor_produk").alias("nomor_spk"),
+            F.when(F.col("nomor_produk") != "", F.col("waktu_permohonan")).otherwise("").alias("waktu_spk"),
+            F.when(F.col("verifier").isNotNull(), LISTED).otherwise(RIVAL).alias("kategori_spk"),
+            (F.col("place") == 0).alias("in_report"),
         )
     )
-    return with_label(pilotage, verifiers).withColumn("in_report", F.col("place") == 0).drop("place")
 
 
-def status_history(pages: DataFrame) -> DataFrame:
-    """For each call and service, one row per stretch of successive fetches that show the same status."""
+def service_status_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a table of the statuses that each call's services went through, and from when to when each was seen.
 
-    def first_line_per_service(lines: Column) -> Column:
-        def observation(code: Column) -> Column:
-            line = F.element_at(lines, F.array_position(lines["layanan"], code).cast("int"))
-            return named_struct(layanan=code, status=bind(line, status))
+    A page counts with its first line of each service. A version is a run of successive fetches that show one status; it
+    is valid until the next version begins.
+    """
+    shared = ensure_checkpoint_dir(spark)
+    output = output or f"{shared}/status-history-{uuid4()}"
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    service, fetch_order = ["nomor_pkk", "layanan"], ["fetched_at", "page_id"]
 
-        return F.transform(F.array_distinct(lines["layanan"]), observation)
+    def first_line(code: Column) -> Column:
+        return F.element_at("services", F.array_position("services.layanan", code).cast("int"))
 
-    seen = read_pages(pages, seen=bind(service_lines(), first_line_per_service))
     # Slicing samples its input before it shuffles it; without this checkpoint every page would be parsed twice.
-    observations = checkpoint(seen.select("nomor_pkk", *PAGE_ORDER, F.inline("seen")))
-    changes = (
-        Sequences.of(observations, ["nomor_pkk", "layanan"], PAGE_ORDER)
-        .measure(before=previous_row("status"), n_from_here=remaining_total(F.lit(1)))
-        .where(~F.col("status").eqNullSafe(F.col("before.status")))
-        .measure(version_no=position(), next=next_row("fetched_at", "n_from_here"))
-        .rows()
+    observations = (
+        outline_pages(usable_pages(fetches), "nomor_pkk", *fetch_order)
+        .withColumn("services", page_services())
+        .select("nomor_pkk", *fetch_order, F.inline(F.transform(F.array_distinct("services.layanan"), first_line)))
+        .select(*service, *fetch_order, "status")
+        .checkpoint()
     )
-    return changes.select(
-        "nomor_pkk",
-        "layanan",
-        F.col("version_no").cast("int"),
-        "status",
-        F.col("fetched_at").alias("valid_from"),
-        F.col("next.fetched_at").alias("valid_to"),
-        (F.col("n_from_here") - F.coalesce("next.n_from_here", F.lit(0))).alias("n_observations"),
+    is_change = ~F.col("status").eqNullSafe(F.col("status_before"))
+    compared = running_window(observations, service, fetch_order, previous={"status_before": F.col("status")})
+    numbered = running_window(compared, service, fetch_order, totals={"n_changes": is_change.cast("int")})
+
+    # An observation belongs to its own version, and a change also ends the version before it.
+    ends_version = F.when(is_change & (F.col("n_changes") > 1), F.lit([False, True])).otherwise(F.lit([False]))
+    ends, belongs = F.col("ends"), ~F.col("ends")
+    history = (
+        numbered.withColumn("ends", F.explode(ends_version))
+        .groupBy(*service, (F.col("n_changes") - ends.cast("int")).cast("int").alias("version_no"))
+        .agg(
+            F.max(F.when(belongs, F.col("status"))).alias("status"),
+            F.min(F.when(belongs, F.col("fetched_at"))).alias("valid_from"),
+            F.min(F.when(ends, F.col("fetched_at"))).alias("valid_to"),
+            F.count_if(belongs).alias("n_observations"),
+        )
     )
 
+    history.write.parquet(output)
+    log.info("Saved the status history to %s", output)
+    return spark.read.schema(history.schema).parquet(output)
 
-def approval_times(pages: DataFrame) -> DataFrame:
-    """Per port and service, the mean, median and 90th percentile of the seconds from request to approval."""
 
-    def wait(times: Column) -> Column:
-        return seconds_between(portal_time(times["waktu_permohonan"]), portal_time(times["waktu_persetujuan"]))
+def service_approval_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each port takes to approve each kind of service, going by the calls' current pages.
 
-    def timed(line: Column) -> Column:
-        times = record(line, "waktu_permohonan", "waktu_persetujuan")
-        return named_struct(layanan=line["layanan"], wait=bind(times, wait))
+    A service is timed if both its times can be read and the approval is not before the request.
+    """
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
 
+    requested_at, approved_at = portal_time(F.col("waktu_permohonan")), portal_time(F.col("waktu_persetujuan"))
     waits = (
-        read_current_pages(pages, services=F.transform(service_lines(), timed))
-        .select(or_blank(F.col("port_code")).alias("port_code"), F.inline("services"))
-        .withColumn("wait", F.when(F.col("wait") >= 0, F.col("wait")))
-    )
-    return describe_groups(waits, ["port_code", "layanan"], "wait", median_seconds=50, p90_seconds=90).select(
-        "port_code",
-        "layanan",
-        F.col("n_rows").alias("n_services"),
-        F.col("n_values").alias("n_timed"),
-        F.col("mean").alias("mean_seconds"),
-        "median_seconds",
-        "p90_seconds",
+        outline_pages(current_pages(fetches), "port_code")
+        .select(F.coalesce("port_code", F.lit("")).alias("port_code"), F.inline(page_services()))
+        .withColumn("wait", F.unix_seconds(approved_at) - F.unix_seconds(requested_at))
+        .withColumn("seconds", F.when(F.col("wait") >= 0, F.col("wait")))
     )
+    statistics = duration_statistics(waits, ["port_code", "layanan"])
+    return statistics.withColumnRenamed("n_rows", "n_services").drop("max_seconds")
+
 
+def service_sequence_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the paths that calls take through arrival and departure services, and mark those that hide pilotage.
 
-def sequence_variants(pages: DataFrame) -> DataFrame:
-    """The distinct paths of calls through arrival and departure services, ranked by how many calls take them."""
-    path = F.array_join(in_phase(service_lines(), "arrival", "departure")["layanan"], PATH_SEPARATOR)
-    variants, total = checkpoint_measured(
-        read_current_pages(pages, service_path=path).groupBy("service_path").agg(F.count("*").alias("n_calls")),
-        n_calls=F.sum("n_calls"),
+    A path hides pilotage from the report if it has some, but another departure service comes first.
+    """
+    ensure_checkpoint_dir(spark)
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+
+    variants = (
+        outline_pages(current_pages(fetches))
+        .select(F.array_join(page_services("arrival", "departure")["layanan"], ">").alias("service_path"))
+        .groupBy("service_path")
+        .agg(F.count("*").alias("n_calls"))
+        .checkpoint()
     )
+    n_all_calls = variants.agg(F.sum("n_calls")).first()[0]
+
+    # Paths with equally many calls share a rank, so ranking needs only one row per distinct count.
     ties = variants.groupBy("n_calls").agg(F.count("*").alias("n_tied"))
-    ranks = Sequences.of(ties, [], ["n_calls"]).measure(n_at_least=remaining_total(F.col("n_tied"))).rows()
-    departures = F.filter(F.split("service_path", PATH_SEPARATOR), lambda code: code.isin(*DEPARTURE_SERVICES))
-    return skew_join(variants, ranks, ["n_calls"]).select(
+    ties = ties.withColumns({"ranking": F.lit(1), "rarity": -F.col("n_calls")})
+    ranks = running_window(ties, ["ranking"], ["rarity"], totals={"n_at_least": F.col("n_tied")})
+
+    departures = F.filter(F.split("service_path", ">"), lambda code: code.isin(DEPARTURE_SERVICES))
+    return variants.join(ranks, "n_calls").select(
         "service_path",
         "n_calls",
-        (F.col("n_calls") / F.lit(total["n_calls"])).alias("call_share"),
+        (F.col("n_calls") / F.lit(n_all_calls)).alias("call_share"),
         (F.col("n_at_least") - F.col("n_tied") + 1).cast("int").alias("path_rank"),
         (F.array_position(departures, PILOTAGE) > 1).alias("hides_pilotage"),
     )

@@ -1,100 +1,284 @@
-"""Piloted ships in port and between ports."""
+"""Jobs on piloted ships in port and between ports: stays, berths, overlaps and the network of sailings.
 
-from pyspark.sql import DataFrame
+An order has a stay if its departure is strictly after its arrival. A stay includes its start and excludes its end, so a
+ship that leaves as another arrives does not overlap it.
+"""
+
+from itertools import count
+from uuid import uuid4
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fairway.functions.times import positive_seconds, seconds_between
-from fairway.operators.graphs import page_rank, shortest_paths
-from fairway.operators.intervals import occupancy, overlapping_pairs
-from fairway.operators.percentiles import describe_groups
-from fairway.operators.sequences import Sequences, previous_row
-from fairway.workspace import checkpoint
-
-
-def stay_statistics(orders: DataFrame) -> DataFrame:
-    """Per port and category, the mean, exact median, 90th percentile and longest of the stays."""
-    stays = orders.dropna(subset="port_code").withColumn("stay", positive_seconds(F.col("eta"), F.col("etd")))
-    return describe_groups(stays, ["port_code", "category"], "stay", median_seconds=50, p90_seconds=90).select(
-        "port_code",
-        "category",
-        F.col("n_rows").alias("n_orders"),
-        F.col("n_values").alias("n_stays"),
-        F.col("mean").alias("mean_seconds"),
-        "median_seconds",
-        "p90_seconds",
-        F.col("max").alias("max_seconds"),
+from fairway.functions.values import SECONDS_PER_DAY
+from fairway.operators.ordered import duration_statistics, running_window
+from fairway.plans.archive import build_orders
+from fairway.schema import REPORT_ROWS, VERIFIER_LISTS
+from fairway.sources.storage import ensure_checkpoint_dir
+
+ROUTE = ["from_port", "to_port"]
+
+# Overlapping stays are looked up in blocks. A stay with very many hands its blocks to several tasks, a stretch to each.
+STAYS_PER_BLOCK = 32
+BLOCKS_PER_STRETCH = 256
+
+# A block of this many ports has at most a million inner edges, and its equations take milliseconds to solve.
+PORTS_PER_BLOCK = 1_000
+
+
+def port_stay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how long piloted ships stay in each port, by category: the mean, exact percentiles and the longest."""
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+
+    stays = (
+        build_orders(archive, verifier_lists)
+        .where(F.col("port_code").isNotNull())
+        .withColumn("seconds", F.when(F.col("etd") > F.col("eta"), F.unix_seconds("etd") - F.unix_seconds("eta")))
     )
+    statistics = duration_statistics(stays, ["port_code", "category"])
+    return statistics.withColumnsRenamed({"n_rows": "n_orders", "n_timed": "n_stays"})
+
 
+def berth_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each berth the most ships scheduled there at once, when that first happens, and how long it is in use.
 
-def berth_occupancy(orders: DataFrame) -> DataFrame:
-    """Per berth: the most ships scheduled there at once, when that first happens, and how long it is in use."""
-    return occupancy(_stays(orders, "port_code", "berth"), ["port_code", "berth"], "eta", "etd").withColumnsRenamed(
-        {"n_intervals": "n_stays", "peak": "peak_ships", "total_seconds": "ship_seconds"}
+    The number of ships at a berth is the running total of its arrivals and departures. These are added up per second
+    first. One window then runs over the seconds of a day and another over the days, so neither grows with the orders.
+    """
+    ensure_checkpoint_dir(spark)
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    berth = ["port_code", "berth"]
+    second, change, n_ships = F.col("second"), F.col("change"), F.col("n_ships")
+
+    arrival, departure = F.unix_seconds("eta"), F.unix_seconds("etd")
+    changes = (
+        build_orders(archive, verifier_lists)
+        .dropna(subset=berth)
+        .where(F.col("etd") > F.col("eta"))
+        .withColumn("second", F.explode(F.array(arrival, departure)))
+        .groupBy(*berth, "second")
+        .agg(
+            F.sum(F.when(second == arrival, 1).otherwise(-1)).alias("change"),
+            F.count_if(second == arrival).alias("n_arrivals"),
+            F.sum(departure - second).alias("stay_seconds"),
+        )
+        .withColumn("day", F.floor(second / SECONDS_PER_DAY))
+        .checkpoint()
     )
 
+    mornings = (
+        changes.groupBy(*berth, "day")
+        .agg(F.sum(change).alias("change"))
+        .withColumn("overnight", F.sum(change).over(Window.partitionBy(berth).orderBy("day")) - change)
+        .drop("change")
+    )
+    since_midnight = F.sum(change).over(Window.partitionBy(*berth, "day").orderBy(second))
+    levels = changes.join(mornings, [*berth, "day"]).withColumn("n_ships", F.col("overnight") + since_midnight)
 
-def overlapping_calls(orders: DataFrame) -> DataFrame:
-    """Every two calls that put one ship in port twice at the same time."""
-    stays = _stays(orders, "ship").select("ship", "no_pkk", "port_code", "eta", "etd")
-    return overlapping_pairs(stays, ["ship"], "eta", "etd", "no_pkk").select(
-        F.col("first.no_pkk").alias("first_call"),
-        F.col("second.no_pkk").alias("second_call"),
-        "ship",
-        seconds_between(F.col("second.eta"), F.least("first.etd", "second.etd")).alias("overlap_seconds"),
-        (F.col("first.port_code") == F.col("second.port_code")).alias("same_port"),
+    # The time in use is the sum of the seconds at which the berth falls idle, less those at which it ceases to be.
+    busy = F.when(n_ships == 0, second).when(n_ships == change, -second)
+    return levels.groupBy(berth).agg(
+        F.sum("n_arrivals").alias("n_stays"),
+        F.max(n_ships).alias("peak_ships"),
+        F.timestamp_seconds(F.min_by(second, F.struct(-n_ships, second))).alias("peak_at"),
+        F.sum(busy).alias("busy_seconds"),
+        F.sum("stay_seconds").alias("ship_seconds"),
     )
 
 
-def legs(orders: DataFrame) -> DataFrame:
-    """Each move of a ship between the ports of two successive orders; ``transit`` is null if the times disagree."""
+def overlapping_ship_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every two calls that put one ship in port twice at once, which points to wrong dates or to namesakes.
+
+    With a ship's stays numbered by arrival, a stay overlaps exactly the next ones up to the last that begins before it
+    ends. Those are looked up by number, so the work grows with the result and not with the square of a ship's calls.
+    """
+    ensure_checkpoint_dir(spark)
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+
+    # At equal times departures sort before arrivals, so stays that only touch are no partners.
+    events = (
+        build_orders(archive, verifier_lists)
+        .where(F.col("ship").isNotNull() & (F.col("etd") > F.col("eta")))
+        .select("ship", "no_pkk", "port_code", F.posexplode(F.array("etd", "eta")).alias("arrives", "at"))
+    )
+    stays = (
+        running_window(events, ["ship"], ["at", "arrives", "no_pkk"], totals={"n_arrived": F.col("arrives")})
+        .groupBy("ship", "no_pkk", "port_code")
+        .agg(
+            F.min("at").alias("eta"),
+            F.max("at").alias("etd"),
+            F.min("n_arrived").alias("number"),
+            F.max("n_arrived").alias("last_partner"),
+        )
+        .checkpoint()
+    )
+
+    first_block = F.floor((F.col("number") + 1) / STAYS_PER_BLOCK)
+    last_block = F.floor(F.col("last_partner") / STAYS_PER_BLOCK)
+    end_of_stretch = F.least(F.col("stretch") + BLOCKS_PER_STRETCH - 1, last_block)
+    # The number of partitions is given, since adaptive execution would merge these rows before they unfold.
+    firsts = (
+        stays.where(F.col("last_partner") > F.col("number"))
+        .withColumn("stretch", F.explode(F.sequence(first_block, last_block, F.lit(BLOCKS_PER_STRETCH))))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "no_pkk", "stretch")
+        .withColumn("block", F.explode(F.sequence("stretch", end_of_stretch)))
+        .alias("first")
+    )
+    seconds = stays.withColumn("block", F.floor(F.col("number") / STAYS_PER_BLOCK)).alias("second")
+    overlap = F.unix_seconds(F.least("first.etd", "second.etd")) - F.unix_seconds("second.eta")
+    return (
+        firsts.join(seconds, ["ship", "block"])
+        .where(F.col("second.number").between(F.col("first.number") + 1, F.col("first.last_partner")))
+        .select(
+            F.col("first.no_pkk").alias("first_call"),
+            F.col("second.no_pkk").alias("second_call"),
+            "ship",
+            overlap.alias("overlap_seconds"),
+            (F.col("first.port_code") == F.col("second.port_code")).alias("same_port"),
+        )
+    )
+
+
+def ship_legs(orders: DataFrame) -> DataFrame:
+    """Each move of a ``ship`` between the ports of two successive orders, and its ``seconds`` at sea.
+
+    The time is null unless the ship left the one port before it reached the other.
+    """
     calls = orders.select("ship", "no_pkk", "port_code", "eta", "etd").dropna(subset=["ship", "port_code", "eta"])
-    paired = Sequences.of(calls, ["ship"], ["eta", "no_pkk"]).measure(before=previous_row("port_code", "etd")).rows()
+    paired = running_window(calls, ["ship"], ["eta", "no_pkk"], previous={"before": F.struct("port_code", "etd")})
+    at_sea = F.unix_seconds("eta") - F.unix_seconds("before.etd")
     return paired.where(F.col("before.port_code") != F.col("port_code")).select(
         F.col("before.port_code").alias("from_port"),
         F.col("port_code").alias("to_port"),
         "ship",
-        positive_seconds(F.col("before.etd"), F.col("eta")).alias("transit"),
+        F.when(at_sea > 0, at_sea).alias("seconds"),
     )
 
 
-def flows(ship_legs: DataFrame) -> DataFrame:
-    """For each directed pair of ports: its legs, their distinct ships and their median transit time."""
-    ship_legs = checkpoint(ship_legs)
-    ships = ship_legs.groupBy("from_port", "to_port").agg(F.count_distinct("ship").alias("n_ships"))
+def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the traffic from each port to each other: its legs, their distinct ships and their median time at sea."""
+    ensure_checkpoint_dir(spark)
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+
+    legs = ship_legs(build_orders(archive, verifier_lists)).checkpoint()
+    ships = legs.groupBy(ROUTE).agg(F.count_distinct("ship").alias("n_ships"))
     return (
-        _transit_times(ship_legs)
-        .join(ships, ["from_port", "to_port"])
-        .select("from_port", "to_port", "n_legs", "n_ships", "n_timed", "median_seconds")
+        duration_statistics(legs, ROUTE)
+        .join(ships, ROUTE)
+        .select(*ROUTE, F.col("n_rows").alias("n_legs"), "n_ships", "n_timed", "median_seconds")
     )
 
 
-def port_ranks(ship_legs: DataFrame) -> DataFrame:
-    """Each port's PageRank in the network of legs, and the numbers of legs into and out of it."""
-    edges = checkpoint(
-        ship_legs.groupBy(F.col("from_port").alias("source"), F.col("to_port").alias("target")).agg(
-            F.count("*").alias("weight")
+def port_rank(spark: SparkSession, data_dir: str, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """Rank ports by their PageRank in the network of ship movements, weighted by legs; the scores add up to 1.
+
+    A port that no ship leaves passes its score to all ports alike, just as the random jump does. So the scores are
+    proportional to the solution of ``visits = 1 + damping * inflow``, which is found by block Jacobi iteration: ports
+    are hashed into blocks of bounded size, a task solves each block exactly given the inflow from other blocks, and a
+    join passes that inflow on, until all scores together move by less than ``tolerance``.
+    """
+    work = f"{ensure_checkpoint_dir(spark)}/port-rank-{uuid4()}"
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+
+    def solve_block(rows: pa.Table) -> pa.Table:
+        """The visits of a block's ports, from its inner edges and one row of inflow, without an origin, per port."""
+        inflow, inner = rows.filter(rows["from_port"].is_null()), rows.filter(rows["from_port"].is_valid())
+        origins, destinations = (pc.index_in(inner[end], inflow["to_port"]).to_numpy() for end in ROUTE)
+        equations = np.eye(len(inflow))
+        equations[destinations, origins] -= inner["amount"].to_numpy()
+        solution = np.linalg.solve(equations, inflow["amount"].to_numpy())
+        return pa.table({"port_code": inflow["to_port"], "solved": solution})
+
+    edges = ship_legs(build_orders(archive, verifier_lists)).groupBy(ROUTE).agg(F.count("*").alias("n_legs"))
+    edges = edges.checkpoint()
+    ports = (
+        edges.select("n_legs", F.posexplode(F.array(ROUTE)).alias("inward", "port_code"))
+        .groupBy("port_code")
+        .agg(
+            F.sum(F.col("n_legs") * F.col("inward")).alias("legs_in"),
+            F.sum(F.col("n_legs") * (1 - F.col("inward"))).alias("legs_out"),
         )
+        .checkpoint()
     )
-    ends = edges.select("weight", F.posexplode(F.array("source", "target")).alias("inward", "node"))
-    degrees = ends.groupBy("node").agg(
-        F.sum(F.col("weight") * F.col("inward")).alias("legs_in"),
-        F.sum(F.col("weight") * (1 - F.col("inward"))).alias("legs_out"),
-    )
-    return page_rank(edges).join(degrees, "node").withColumnRenamed("node", "port_code")
+    n_ports = ports.count()
+    n_blocks = n_ports // PORTS_PER_BLOCK + 1
+    from_block, to_block = (F.pmod(F.xxhash64(end), n_blocks) for end in ROUTE)
+    leaves_port = F.col("from_port") == F.col("port_code")
+    amount = damping * F.col("n_legs") / F.col("legs_out")
+    moves = edges.join(ports, leaves_port).select(*ROUTE, amount.alias("amount"))
+    jumps = ports.select(F.col("port_code").alias("to_port"), F.lit(1.0).alias("amount"))
 
+    inflow, visits = jumps, ports.withColumn("visits", F.lit(0.0))
+    for step in count():
+        blocks = moves.where(from_block == to_block).unionByName(inflow, allowMissingColumns=True).groupBy(to_block)
+        solved = visits.join(blocks.applyInArrow(solve_block, "port_code string, solved double"), "port_code")
+        solved.write.parquet(f"{work}/{step}")
+        solved = spark.read.schema(solved.schema).parquet(f"{work}/{step}")
+        total, passed_on, moved = solved.agg(
+            F.sum("solved"),
+            F.sum(F.when(F.col("legs_out") > 0, damping * F.col("solved"))),
+            F.sum(F.abs(F.col("solved") - F.col("visits"))),
+        ).first()
+        if n_blocks == 1 or moved < tolerance * total:
+            break
+        # In the solution, the visits that are not passed on add up to one per port. Scaling to that saves steps.
+        visits = solved.withColumn("visits", F.col("solved") * n_ports / (total - passed_on)).drop("solved")
+        inflow = (
+            moves.where(from_block != to_block)
+            .join(visits, leaves_port)
+            .select("to_port", (F.col("amount") * F.col("visits")).alias("amount"))
+            .unionByName(jumps)
+            .groupBy("to_port")
+            .agg(F.sum("amount").alias("amount"))
+        )
+    return solved.select("port_code", (F.col("solved") / F.lit(total)).alias("score"), "legs_in", "legs_out")
 
-def fastest_routes(ship_legs: DataFrame) -> DataFrame:
-    """The quickest chain of sailings, by median transit time, from each port to every other that it reaches."""
-    timed = _transit_times(ship_legs.where(F.col("transit").isNotNull()))
-    edges = checkpoint(timed.select("from_port", "to_port", "median_seconds").toDF("source", "target", "cost"))
-    routes = shortest_paths(edges).join(edges.withColumnRenamed("cost", "direct"), ["source", "target"], "left")
-    return routes.toDF("from_port", "to_port", "total_seconds", "n_hops", "direct_seconds")
 
+def port_fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the quickest chain of observed sailings from each port to every other that it reaches.
 
-def _stays(orders: DataFrame, *required: str) -> DataFrame:
-    return orders.where(F.col("etd") > F.col("eta")).dropna(subset=required)
+    A sailing takes its median time at sea, and time in the ports between does not count. Among equally quick routes
+    the one with the fewest hops wins. Each step extends only the routes that the step before has improved.
+    """
+    work = f"{ensure_checkpoint_dir(spark)}/fastest-routes-{uuid4()}"
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
 
+    timed_legs = ship_legs(build_orders(archive, verifier_lists)).where(F.col("seconds").isNotNull())
+    direct = duration_statistics(timed_legs, ROUTE).select(
+        *ROUTE, F.col("median_seconds").alias("total_seconds"), F.lit(1).alias("n_hops")
+    )
+    # Written tables cut the lineage, and unlike checkpoints they tell Spark their true size.
+    direct.write.parquet(f"{work}/1")
+    routes = direct = spark.read.schema(direct.schema).parquet(f"{work}/1")
+    onward = direct.select(F.col("from_port").alias("via"), "to_port", F.col("total_seconds").alias("onward_seconds"))
 
-def _transit_times(ship_legs: DataFrame) -> DataFrame:
-    described = describe_groups(ship_legs, ["from_port", "to_port"], "transit", median_seconds=50)
-    return described.withColumnsRenamed({"n_rows": "n_legs", "n_values": "n_timed"})
+    for n_hops in count(2):
+        longer = (
+            routes.where(F.col("n_hops") == n_hops - 1)
+            .withColumnRenamed("to_port", "via")
+            .join(onward, "via")
+            .where(F.col("from_port") != F.col("to_port"))
+            .select(*ROUTE, F.col("total_seconds") + F.col("onward_seconds"), F.lit(n_hops))
+        )
+        improved = Observation()
+        (
+            routes.union(longer)
+            .groupBy(ROUTE)
+            .agg(F.min(F.struct("total_seconds", "n_hops")).alias("best"))
+            .select(*ROUTE, "best.*")
+            .observe(improved, F.count_if(F.col("n_hops") == n_hops).alias("n_routes"))
+            .write.parquet(f"{work}/{n_hops}")
+        )
+        routes = spark.read.schema(direct.schema).parquet(f"{work}/{n_hops}")
+        if not improved.get["n_routes"]:
+            break
+    return routes.join(direct.select(*ROUTE, F.col("total_seconds").alias("direct_seconds")), ROUTE, "left")

@@ -1 +1 @@
-"""Readers and writers: landed tables, pages, listings, loose cells, CSV files, stored tables and the portal."""
+"""The crawl, and the formats that Spark cannot read or keep by itself."""

@@ -1,39 +1,133 @@
-"""Landed CSV files, one per row, each read under its own header."""
+"""CSV as spreadsheets expect it, where the header is only known from the data.
+
+Spark's reader applies one schema to a whole folder and renames headers that repeat, are empty or differ only in case.
+Landed report files each bring their own header, and rewritten files must keep theirs exactly.
+"""
+
+import csv
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from fairway.functions.csv_text import has_unclosed_quote, split_fields, split_records
-from fairway.operators.projection import with_columns_once
+# Spark has no encoding with a byte-order mark, but it starts every file with the first header, so jobs put it there.
+BYTE_ORDER_MARK = "\ufeff"
 
+# A header in every file, doubled quotes, ordinary backslashes, and white space left as it is.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
+}
+CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True}
+# A file with quoted line breaks is read by a single task, so no part may grow without bound.
+CSV_WRITE_OPTIONS = {
+    **CSV_DIALECT,
+    "emptyValue": "",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "maxRecordsPerFile": 1_000_000,
+}
 
-def land_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``*.csv`` files below ``path`` in the shape of the ``csv_files`` table. A file's id is its path's hash."""
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
-    )
+# A header is looked for in this many lines; empty lines may precede it, and its names may hold line breaks.
+HEADER_LINES = 100
+
+# Spreadsheets open 16,384 columns at most. Keys beyond this many go, with their values, into one JSON column.
+MAX_KEY_COLUMNS = 16_000
+OVERFLOW_HEADER = "other_fields"
+
+# None of these patterns backtracks. A quote that is never closed runs to the end of the file.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+RECORD = rf"\G({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
+UNCLOSED_RECORD = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
+QUOTED_FIELD = rf'(?s)\A"({QUOTED_TEXT})"(.*)'
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
-    """One row per file: ``file_id``, ``file_name``, its ``header``, its data ``records`` and its ``problem``.
+    """Split the ``csv_text`` of landed files: ``file_id``, ``file_name``, ``header``, ``records`` and ``problem``.
 
-    The problem is ``empty`` for a file without a header, ``malformed`` for one with an unclosed quote or a record
-    longer than its header, and null for a readable one. Only a readable file has records.
+    A leading byte-order mark and empty lines are dropped. The problem is ``empty`` for a file without a header,
+    ``malformed`` for one with an unclosed quote or a record longer than its header, and null for a readable one. Only
+    a readable file has records.
     """
-    split = with_columns_once(files, lines=split_records(F.col("csv_text")))
-    split = with_columns_once(split, fields=F.transform("lines", split_fields)).withColumn("header", F.get("fields", 0))
-    too_long = F.array_max(F.transform("fields", lambda record: F.size(record))) > F.size("header")
-    problem = F.when(F.col("header").isNull(), "empty").when(has_unclosed_quote(F.col("lines")) | too_long, "malformed")
+
+    def unquote(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+        behind = F.regexp_extract(field, QUOTED_FIELD, 2)
+        return F.when(field.startswith('"'), F.concat(inside, behind)).otherwise(field)
+
+    def split_fields(line: Column) -> Column:
+        raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"))
+        return F.when(line.contains('"'), F.transform(raw_fields, unquote)).otherwise(F.split(line, ","))
+
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_id")
+
+    text = F.col("csv_text")
+    content = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    header = F.get("fields", 0)
+    unclosed = F.try_element_at("lines", F.lit(-1)).rlike(UNCLOSED_RECORD)
+    too_long = F.exists("fields", lambda record: F.size(record) > F.size(header))
+    problem = F.when(header.isNull(), "empty").when(unclosed | too_long, "malformed")
     records = F.when(F.col("problem").isNull(), F.slice("fields", 2, F.size("fields")))
-    return with_columns_once(split, problem=problem).select(
-        "file_id", "file_name", "header", records.alias("records"), "problem"
+    # The problem passes through a generator, or Spark would split the text again inside every later filter.
+    return (
+        files.withColumn("lines", F.array_remove(F.regexp_extract_all(content, F.lit(RECORD)), ""))
+        .withColumn("fields", F.transform("lines", split_fields))
+        .select("file_id", "file_name", F.inline(F.array(F.struct("fields", problem.alias("problem")))))
+        .select("file_id", "file_name", header.alias("header"), records.alias("records"), "problem")
     )
 
 
-def header_position(name: str) -> Column:
-    """Where a parsed file has its first column of this exact name, from 0; -1 if it has none."""
-    return (F.array_position("header", name) - 1).cast("int")
+def read_text_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """A CSV file, or a folder of files with one header, as text columns named by position, and its exact headers.
+
+    Blanks are null and short records are padded. A record longer than the header, or a file with another header, fails
+    the job that reads it, since values would be lost or land in the wrong column.
+    """
+    lines = [row.value + "\n" for row in spark.read.text(path, lineSep="\n").take(HEADER_LINES)]
+    reader = csv.reader(lines)
+    headers = next(filter(None, reader), [])
+    if not headers:
+        return spark.createDataFrame([], StructType()), headers
+    # Left to guess the line end, Spark would alter the line breaks inside values.
+    line_end = "\r\n" if lines[reader.line_num - 1].endswith("\r\n") else "\n"
+
+    # Spark compares each file's header with the schema, which it can do only if the headers are usable as names.
+    names = [f"column_{at}" for at in range(len(headers))]
+    comparable = len({header.lower() for header in headers if header}) == len(headers)
+    schema = StructType([StructField(name, StringType()) for name in [*(headers if comparable else names), "_misfit"]])
+    records = (
+        spark.read.schema(schema)
+        .options(**CSV_READ_OPTIONS)
+        .csv(path, lineSep=line_end, columnNameOfCorruptRecord="_misfit", enforceSchema=not comparable)
+        .toDF(*names, "_misfit")
+    )
+    too_long = F.col("_misfit").rlike(rf"\A[\r\n]*+(?:{FIELD},){{{len(headers)}}}+")
+    complaint = F.concat(F.lit("CSV record is longer than its header: "), "_misfit")
+    checked = F.when(too_long, F.raise_error(complaint)).otherwise(F.col(names[0]))
+    return records.withColumn(names[0], checked).drop("_misfit"), headers
+
+
+def widen_cells(rows: DataFrame, ordered_keys: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``rows`` with their map of texts ``cells`` replaced by a column per key, and the headers of those columns.
+
+    ``ordered_keys`` has the distinct keys, sorted, as its only column. A plan must know its columns, so the keys are
+    fetched, but never more than a spreadsheet can open.
+    """
+    found = [key for (key,) in ordered_keys.take(MAX_KEY_COLUMNS + 1)]
+    headers = found[:MAX_KEY_COLUMNS]
+    # One loop over the keys stays small enough to compile, which a lookup per column does not.
+    keys = F.lit(headers).cast("array<string>")
+    values = F.transform(keys, lambda key: F.col("cells")[key])
+    if len(found) > MAX_KEY_COLUMNS:
+        others = F.map_filter("cells", lambda key, _: ~F.array_contains(keys, key))
+        values = F.array_append(values, F.when(F.size(others) > 0, F.to_json(others)))
+        headers.append(OVERFLOW_HEADER)
+    looked_up = rows.withColumn("values", F.explode(F.array(values)))
+    new_columns = [looked_up["values"][at] for at in range(len(headers))]
+    return looked_up.select(*rows.drop("cells").columns, *new_columns), headers

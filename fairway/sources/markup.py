@@ -1,195 +1,233 @@
-"""The one step of page reading that Spark has no expression for: pairing start tags with their end tags.
-
-A batch of pages becomes one run of tokens, each a tag with the text before it, and is worked on as whole arrays. Only
-the rare tags that need a closer look are handled one by one. No tag is implied: an end tag closes the nearest open
-element of its name with everything inside, or else is ignored, and the end of the page closes all.
+"""Landed HTML pages as outlines, from which column expressions read everything else.
+
+Spark has no expression that pairs start tags with end tags, so that one step runs in Python. No tag is implied: an end
+tag closes the nearest open element of its name with everything inside, or else is ignored, and the end of the page
+closes all. An unclosed cell therefore contains the next one. To stay linear in the size of such a page, an outline
+stores each text once and describes elements as spans, a ``start`` and a ``size``:
+
+``pieces``
+    The stripped, non-empty texts between tags, without comments, scripts and styles.
+``headings``, ``badges``, ``cells``
+    Spans of pieces.
+``rows``
+    Spans of cells. A row is ``marked`` if a text, comment or attribute in it mentions the service header.
+``tables``
+    Spans of rows.
+``nearby_badges``
+    For a ``piece``, the first ``badge`` inside its parent element, or else inside the parent's next sibling.
 """
 
 import re
-from collections import Counter
-from collections.abc import Sequence
-from functools import cached_property
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import cache
 from html import unescape
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from fairway.functions.text import WHITE_SPACE
-
-# Elements that have no content. Scripts and styles are read as one token, so they close at once too.
-CHILDLESS = frozenset("area base br col embed hr img input link meta param source track wbr script style".split())
-
-# Each page is wrapped in an element whose name is a byte that UTF-8 text cannot hold.
-_PAGE_START, _PAGE_END = b"<\xff>", b"</\xff>"
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+OUTLINE = """
+    pieces array<string>,
+    headings array<struct<start: int, size: int, tag: string>>,
+    badges array<struct<start: int, size: int>>,
+    cells array<struct<start: int, size: int, is_header: boolean>>,
+    rows array<struct<start: int, size: int, marked: boolean>>,
+    tables array<struct<start: int, size: int>>,
+    nearby_badges array<struct<piece: int, badge: int>>
+"""
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-_MARKUP = re.compile(
-    rf"<(?:(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\s*\1\s*>|\Z)|[a-z\xff]{_ATTRIBUTES}>?"
-    r"|!--.*?(?:--\s*>|\Z)|!\[CDATA\[.*?(?:\]\]>|\Z)|[/!?][^>]*+>?)".encode(),
-    re.DOTALL | re.IGNORECASE,
+# Tags that may hold a page's title, most trusted first; the class of a badge; the header of a service table.
+TITLE_TAGS = ["h1", "h2", "h3", "h4", "title"]
+BADGE_CLASS = "badge"
+SERVICE_HEADER = "Layanan"
+
+# Elements without content. Scripts and styles are read as a single tag, so they close at once too.
+CHILDLESS_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr script style".split())
+
+# How many outlines a task holds as Python objects at a time.
+PAGES_PER_CHUNK = 64
+
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+MARKUP = re.compile(
+    rf"""(<(?:
+        (t[dh])> [^<&]*+ </\2> (?: <\2> [^<&]*+ </\2> )*+                               # cells with only plain text
+      | (?i: (script|style) (?=[\s/>]) {ATTRIBUTES} (?<!/)> .*? (?:</\s*\3\s*>|\Z) )    # script or style, whole
+      | [a-zA-Z] {ATTRIBUTES} >?                                                        # start tag
+      | !-- .*? (?:--\s*>|\Z) | !\[CDATA\[ .*? (?:\]\]>|\Z)                             # comment
+      | [/!?] [^>]*+ >?                                                                 # end tag or declaration
+    ))""",
+    re.VERBOSE | re.DOTALL | re.ASCII,
 )
-_TAG = re.compile(rf"<(/\s*)?([a-zA-Z\udcff][^\s/>]*+)({_ATTRIBUTES})>(.*)", re.DOTALL | re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_MORE_TEXT = b"\"'>"
-_OVERLONG_NUMBER = re.compile(r"&#[0-9]{1000,};?")
-
-_CLOSES, _IGNORED, _OPENS, _STANDS_ALONE = range(4)
-
-
-def _split(pages: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """The texts and the tags of ``pages``, which are UTF-8 bytes; text number ``n`` comes before tag number ``n``."""
-    wrapped = [_PAGE_START + page.decode(errors="replace").encode() + _PAGE_END for page in pages.to_pylist()]
-    data, page_ends = b"".join(wrapped), np.cumsum([len(page) for page in wrapped]) - len(_PAGE_END)
-    characters = np.frombuffer(data, np.uint8)
-    brackets = np.flatnonzero((characters == ord("<")) | (characters == ord(">")))
-    is_closing = characters[brackets] == ord(">")
-    opening = np.flatnonzero(~is_closing)
-    starts, ends = brackets[opening], (brackets + is_closing)[opening + 1]
-
-    # Nearly every tag ends at the next bracket. The others are those that read differently when more text follows
-    # them: scripts, comments, brackets inside quotes, and a "<" that is just text.
-    guesses = _cut(data, starts, ends, tags=True).dictionary_encode()
-    is_doubtful = [_MARKUP.sub(b"", guess + _MORE_TEXT, 1) != _MORE_TEXT for guess in guesses.dictionary.to_pylist()]
-    doubtful = np.flatnonzero(np.take(is_doubtful, guesses.indices))
-    is_tag = np.ones(len(starts), bool)
-    for at, page_end in zip(doubtful.tolist(), page_ends[page_ends.searchsorted(starts[doubtful])].tolist()):
-        if tag := is_tag[at] and _MARKUP.match(data, starts[at], page_end):
-            ends[at] = tag.end()
-            is_tag[at + 1 : at + tag[0].count(b"<")] = False
-        else:
-            is_tag[at] = False
-    starts, ends = starts[is_tag], ends[is_tag]
-    return _cut(data, starts, ends, tags=False).view(pa.large_string()), _cut(data, starts, ends, tags=True)
-
-
-def _cut(data: bytes, starts: np.ndarray, ends: np.ndarray, tags: bool) -> pa.Array:
-    """The stretches of ``data`` from each start to its end, or else those that lead up to each start."""
-    bounds = np.zeros(2 * len(starts) + 1, np.int64)
-    bounds[1::2], bounds[2::2] = starts, ends
-    parts = pa.Array.from_buffers(pa.large_binary(), 2 * len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-    return parts.take(np.arange(int(tags), len(parts), 2))
+TAG = re.compile(rf"<(/\s*)?([a-zA-Z][^\s/>]*+)({ATTRIBUTES})>(.*)", re.DOTALL | re.ASCII)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to convert a number this long, which would make ``unescape`` fail.
+OVERLONG_ENTITY = re.compile(r"&#[0-9]{1000,};?")
+
+
+def usable_pages(fetches: DataFrame) -> DataFrame:
+    """The stored fetches that brought back a page, spread over all cores if their files are too few to occupy them.
+
+    Pages compress so well that one input split can hold minutes of parsing. A table with a split for every core stays
+    where it is, so a large one is never shuffled.
+    """
+    pages = fetches.where((F.col("http_status") == 200) & (F.col("html") != ""))
+    cores = fetches.sparkSession.sparkContext.defaultParallelism
+    if not fetches.isStreaming and fetches.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores, "page_id")
+    return pages
+
+
+def current_pages(fetches: DataFrame) -> DataFrame:
+    """Each call's newest usable fetch. A later fetch that failed does not displace it.
+
+    Parsing a page costs many times as much as shuffling it, so superseded copies are dropped first. Spark applies the
+    limit in every input partition before the shuffle, so a much-fetched call does not swamp one task.
+    """
+    newest_first = Window.partitionBy("nomor_pkk").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    return (
+        fetches.where((F.col("http_status") == 200) & (F.col("html") != ""))
+        .withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") == 1)
+        .drop("age")
+    )
+
+
+def outline_pages(pages: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and the outline of each row's ``html``. No page, however broken, makes this fail.
+
+    Spark cannot push a filter through this step, so narrow ``pages`` first.
+    """
+    source = pages.select(*keep, F.coalesce("html", F.lit("")).cast("binary").alias("markup"))
+    outline = StructType.fromDDL(OUTLINE)
+    outline_type = to_arrow_type(outline)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Pages repeat a handful of tags, and refetches repeat whole pages; both are read only once.
+            read_tag = cache(_read_tag)
+            for offset in range(0, batch.num_rows, PAGES_PER_CHUNK):
+                *kept, markup = batch.slice(offset, PAGES_PER_CHUNK).columns
+                copies = markup.dictionary_encode()
+                texts = (page.decode(errors="replace") for page in copies.dictionary.to_pylist())
+                outlines = pa.array([PageReader().read(text, read_tag) for text in texts], outline_type)
+                yield pa.record_batch(kept + outlines.take(copies.indices).flatten(), [*keep, *outline.names])
+
+    return source.mapInArrow(parse, StructType(source.schema.fields[:-1] + outline.fields))
+
+
+class Tag(NamedTuple):
+    name: str = ""
+    opens: bool = False
+    closes: bool = False
+    is_badge: bool = False
+    mentions_header: bool = False
+
+
+def _read_tag(markup: str) -> Tag:
+    match = TAG.match(markup)
+    if not match:
+        return Tag(mentions_header=SERVICE_HEADER in markup)
+    is_end, name, attributes, script = match[1], match[2].lower(), match[3], match[4]
+    if is_end:
+        return Tag(name, closes=True)
+    values = {key.lower(): _decode("".join(value)) for key, *value in ATTRIBUTE.findall(attributes)}
+    return Tag(
+        name,
+        opens=True,
+        closes=name in CHILDLESS_TAGS or ATTRIBUTE.sub(" ", attributes).endswith("/"),
+        is_badge=BADGE_CLASS in values.get("class", ""),
+        mentions_header=any(SERVICE_HEADER in text for text in (*values.values(), script)),
+    )
 
 
 def _decode(text: str) -> str:
-    return unescape(_OVERLONG_NUMBER.sub("\ufffd", text))
-
-
-def _visible(texts: pa.Array) -> pa.Array:
-    """``texts`` with character entities decoded and white space stripped."""
-    has_entity = pc.match_substring(texts, "&")
-    encoded = texts.filter(has_entity).dictionary_encode()
-    decoded = pa.array(map(_decode, encoded.dictionary.to_pylist()), texts.type).take(encoded.indices)
-    return pc.utf8_trim(pc.replace_with_mask(texts, has_entity, decoded), WHITE_SPACE).cast(pa.string())
-
-
-def _read_tag(markup: bytes) -> tuple[int, str, str, str]:
-    """What a tag does, its name, its class, and the text hidden in it: attribute values, comment or script."""
-    text = markup.decode(errors="surrogateescape")
-    tag = _TAG.match(text)
-    if not tag:
-        return _IGNORED, "", "", text
-    is_end, name, attributes, raw_text = tag[1], tag[2].lower(), tag[3], tag[4]
-    if is_end:
-        return _CLOSES, name, "", ""
-    values = {key.lower(): _decode("".join(value)) for key, *value in _ATTRIBUTE.findall(attributes)}
-    stands_alone = name in CHILDLESS or _ATTRIBUTE.sub(" ", attributes).endswith("/")
-    hidden = "\n".join([*values.values(), raw_text])
-    return _STANDS_ALONE if stands_alone else _OPENS, name, values.get("class", ""), hidden
-
-
-def _pair_tags(actions: np.ndarray, names: np.ndarray) -> np.ndarray:
-    """For every token the position of the token that closes it, which is its own if it opens nothing."""
-    ends = np.arange(len(actions))
-    left = np.flatnonzero((actions == _OPENS) | (actions == _CLOSES))
-    signed_names = np.where(actions == _OPENS, names, ~names)
-
-    # A start tag followed by its own end tag is a pair wherever it stands; taking those out brings others together.
-    while True:
-        remaining = signed_names[left]
-        pairs = np.flatnonzero((remaining[:-1] >= 0) & (remaining[:-1] == ~remaining[1:]))
-        if len(pairs) * 100 <= len(left):
-            break
-        ends[left[pairs]] = left[pairs + 1]
-        left = np.delete(left, np.append(pairs, pairs + 1))
-
-    stack, n_open = [], Counter()
-    for at, name in zip(left.tolist(), remaining.tolist()):
-        if name >= 0:
-            stack.append((at, name))
-            n_open[name] += 1
-        elif n_open[~name]:
-            closed = None
-            while closed != ~name:
-                start, closed = stack.pop()
-                ends[start] = at
-                n_open[closed] -= 1
-    return ends
-
-
-class Tokens:
-    """The tokens of a batch of pages. Methods take and give boolean masks with one place per token."""
-
-    def __init__(self, pages: pa.Array):
-        texts, tags = _split(pages)
-        self.texts = _visible(texts)
-        self.is_piece = pc.binary_length(self.texts).to_numpy() > 0
-
-        # Pages repeat a handful of tags, so each distinct one is read once.
-        tags = tags.dictionary_encode()
-        self._tag_of = tags.indices.to_numpy().astype(np.intp)
-        actions, self._names, self._classes, self._hidden = zip(*map(_read_tag, tags.dictionary.to_pylist()))
-        actions = self._per_token(actions)
-        self.is_element = actions >= _OPENS
-        numbers = {name: number for number, name in enumerate(self._names)}
-        self.ends = _pair_tags(actions, self._per_token([numbers[name] for name in self._names]))
-        self._page_starts = np.flatnonzero(self._tag_of == self._tag_of[0])
-
-    def named(self, *names: str) -> np.ndarray:
-        """The elements with one of these tag names."""
-        return self.is_element & self._per_token([name in names for name in self._names])
-
-    def with_class(self, word: str) -> np.ndarray:
-        """The elements whose class contains ``word``."""
-        return self._per_token([word in value for value in self._classes])
-
-    def names(self, elements: np.ndarray) -> pa.Array:
-        """The tag name of each of ``elements``."""
-        return pa.array(np.array(self._names, object)[self._tag_of[elements]], pa.string())
-
-    def mention(self, elements: np.ndarray, word: str) -> np.ndarray:
-        """For each of ``elements``, whether ``word`` is in its own attributes or in any text or tag inside it."""
-        in_tag = self._per_token([word in hidden for hidden in self._hidden])
-        seen = np.cumsum(in_tag | pc.match_substring(self.texts, word).to_numpy(zero_copy_only=False))
-        return in_tag[elements] | (seen[self.ends[elements]] > seen[elements])
-
-    def spans(self, positions: np.ndarray, members: np.ndarray) -> dict[str, np.ndarray]:
-        """The ``start`` and ``size`` of the run of its page's ``members`` inside the element at each position."""
-        seen = np.cumsum(members, dtype=np.int32)
-        on_earlier_pages = seen[self._page_starts][np.searchsorted(self._page_starts, positions, side="right") - 1]
-        return {"start": seen[positions] - on_earlier_pages, "size": seen[self.ends[positions]] - seen[positions]}
-
-    @cached_property
-    def parents(self) -> np.ndarray:
-        """For every token the position of the innermost element around it; -1 for the start of a page."""
-        n_tokens, everywhere = len(self.ends), np.arange(len(self.ends))
-        opens = self.ends > everywhere
-        depth_after = np.cumsum(opens - np.bincount(self.ends[opens], minlength=n_tokens))
-        by_depth = np.append(0, np.sort((depth_after * n_tokens + everywhere + 1)[opens]))
-        inside = np.append(0, depth_after[:-1]) * n_tokens + everywhere
-        return by_depth[np.searchsorted(by_depth, inside, side="right") - 1] % n_tokens - 1
-
-    def next_siblings(self, positions: np.ndarray) -> np.ndarray:
-        """The position of the element that follows each of these under the same parent, or else its own."""
-        starts = np.flatnonzero(self.is_element)
-        following = starts[np.searchsorted(starts, self.ends[positions], side="right").clip(max=len(starts) - 1)]
-        parents = self.parents[positions]
-        return np.where((self.parents[following] == parents) & (parents >= 0), following, positions)
-
-    def by_page(self, mask: np.ndarray, values: pa.Array) -> pa.ListArray:
-        """``values``, one for each token of ``mask``, as one list per page."""
-        offsets = np.searchsorted(np.flatnonzero(mask), np.append(self._page_starts, len(mask)))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
-
-    def _per_token(self, per_tag: Sequence) -> np.ndarray:
-        return np.take(per_tag, self._tag_of)
+    return unescape(OVERLONG_ENTITY.sub("\ufffd", text))
+
+
+class PageReader:
+    """Builds the outline of one page in a single pass over its tags."""
+
+    def __init__(self):
+        self.pieces, self.headings, self.badges, self.cells, self.rows, self.tables = [], [], [], [], [], []
+        # For each kind of element: the list that it goes into, and the list that it spans.
+        self.lists = {
+            **dict.fromkeys(TITLE_TAGS, (self.headings, self.pieces)),
+            **dict.fromkeys(("th", "td"), (self.cells, self.pieces)),
+            "tr": (self.rows, self.cells),
+            "table": (self.tables, self.rows),
+        }
+        self.current, self.previous_sibling = {}, {}
+        self.stack, self.n_open = [], defaultdict(int)
+        self.parents = []
+        self.n_mentions = 0
+
+    def read(self, html: str, read_tag: Callable[[str], Tag] = _read_tag) -> tuple:
+        """The parts of the outline, in the order of ``OUTLINE``."""
+        self.open("#page", is_badge=False)
+        parts = MARKUP.split(html)
+        for text, markup, plain_cell_tag in zip(parts[::4], parts[1::4], parts[2::4]):
+            if text:
+                self.add_text(text)
+            if plain_cell_tag:
+                self.add_plain_cells(plain_cell_tag, markup)
+                continue
+            name, opens, closes, is_badge, mentions_header = read_tag(markup)
+            if opens:
+                self.open(name, is_badge)
+            self.n_mentions += mentions_header
+            if closes and self.n_open[name]:
+                while self.close() != name:
+                    pass
+        self.add_text(parts[-1])
+        while self.stack:
+            self.close()
+        nearby_badges = [(at, parent["badge"]) for at, parent in enumerate(self.parents) if "badge" in parent]
+        return self.pieces, self.headings, self.badges, self.cells, self.rows, self.tables, nearby_badges
+
+    def add_text(self, text: str) -> None:
+        if piece := (_decode(text) if "&" in text else text).strip():
+            self.pieces.append(piece)
+            self.parents.append(self.current)
+            self.n_mentions += SERVICE_HEADER in piece
+
+    def add_plain_cells(self, tag: str, markup: str) -> None:
+        """Most of a page is runs of cells with nothing but text in them, and those need not go on the stack."""
+        pieces, is_header = self.pieces, tag == "th"
+        for text in markup[len("<td>") : -len("</td>")].split(f"</{tag}><{tag}>"):
+            piece = text.strip()
+            cell = {"start": len(pieces), "size": 1 if piece else 0, "is_header": is_header}
+            self.cells.append(cell)
+            if piece:
+                pieces.append(piece)
+                self.parents.append(cell)
+        self.previous_sibling = cell
+        self.n_mentions += SERVICE_HEADER in markup
+
+    def open(self, tag: str, is_badge: bool) -> None:
+        own_list, spanned = self.lists.get(tag) or ([], self.pieces)
+        if is_badge:
+            self.badges.append({"start": len(self.pieces)})
+        self.stack.append((self.current, self.previous_sibling, spanned, is_badge, len(self.badges), self.n_mentions))
+        self.current, self.previous_sibling = {"start": len(spanned), "tag": tag, "is_header": tag == "th"}, {}
+        own_list.append(self.current)
+        self.n_open[tag] += 1
+
+    def close(self) -> str:
+        """Close the innermost open element and return its tag."""
+        element = self.current
+        self.current, sibling, spanned, is_badge, badges_before, mentions_before = self.stack.pop()
+        element["size"] = len(spanned) - element["start"]
+        element["marked"] = self.n_mentions > mentions_before
+        if is_badge:
+            badge = self.badges[badges_before - 1]
+            badge["size"] = len(self.pieces) - badge["start"]
+        if len(self.badges) > badges_before:
+            element["badge"] = badges_before
+            sibling.setdefault("badge", badges_before)
+        self.previous_sibling = element
+        self.n_open[element["tag"]] -= 1
+        return element["tag"]

@@ -1,8 +1,8 @@
-"""Fetching listings and pages from the port portal, from inside Spark tasks."""
+"""Jobs that fill a data folder: with the built-in lookup tables, and with what the port portal answers."""
 
 import json
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -12,12 +12,25 @@ from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fairway.sources.tables import SCHEMAS
+from fairway.plans.extraction import expand_runs
+from fairway.plans.listings import parse_listings
+from fairway.schema import (
+    ALL_PORTS,
+    BOTH_KINDS,
+    BUILT_IN_PORTS,
+    BUILT_IN_VERIFIERS,
+    CRAWL_RUNS,
+    DEFAULT_YEAR,
+    DETAIL_PAGES,
+    LISTING_FETCHES,
+    PORTS,
+    VERIFIER_LISTS,
+)
 
 # An HTTP status and a body; both are None if nothing came back.
 Response = tuple[int | None, str | None]
@@ -50,53 +63,124 @@ class Portal:
     longest_pause_seconds: float = 10
     get: Callable[[str, float], Response] = http_get
 
-    def fetch_listings(self, batches: DataFrame, first_id: int) -> DataFrame:
-        """Rows for ``listing_fetches``: every attempt at the ``listing_path`` of each of ``batches``."""
-        requests = batches.repartition(self.tasks, "listing_path")
-        requests = requests.withColumn("request_id", F.monotonically_increasing_id() + first_id)
-        return self._fetch(requests, self._attempts, "listing_fetches", first_id)
-
-    def fetch_pages(self, calls: DataFrame, first_id: int) -> DataFrame:
-        """Rows for ``detail_pages``: one fetch for each of ``calls``, which have ``nomor_pkk`` and ``port_code``."""
-        return self._fetch(calls.repartition(self.tasks, "nomor_pkk"), self._page, "detail_pages", first_id)
-
-    def _attempts(self, batch: dict) -> list[dict]:
-        """Ask until a JSON text comes back, pausing twice as long after each failure."""
+    def ask_for_listing(self, batch: dict) -> list[dict]:
+        """Every attempt at a batch's listing: ask until JSON comes back, pausing twice as long after each failure."""
         url = f"{self.listing_url.rstrip('/')}/{quote(batch['listing_path'])}"
         attempts = []
         for attempt in range(1, self.listing_attempts + 1):
             if attempts:
                 time.sleep(min(2 ** len(attempts), self.longest_pause_seconds))
-            attempts.append(batch | self._request(url, "payload") | {"attempt": attempt})
-            if attempts[-1]["http_status"] == 200 and _is_json(attempts[-1]["payload"]):
+            status, payload = self.get(url, self.timeout_seconds)
+            answer = {"attempt": attempt, "fetched_at": datetime.now(UTC), "http_status": status, "payload": payload}
+            attempts.append(batch | answer)
+            try:
+                json.loads(payload or "")
+            except (ValueError, RecursionError):
+                continue
+            if status == 200:
                 break
         return attempts
 
-    def _page(self, call: dict) -> list[dict]:
-        return [call | self._request(f"{self.page_url}?{urlencode({'nomor_pkk': call['nomor_pkk']})}", "html")]
-
-    def _request(self, url: str, body_column: str) -> dict:
-        status, body = self.get(url, self.timeout_seconds)
-        return {"fetched_at": datetime.now(UTC), "http_status": status, body_column: body}
+    def ask_for_page(self, call: dict) -> list[dict]:
+        """The one attempt at a call's page."""
+        status, html = self.get(f"{self.page_url}?{urlencode({'nomor_pkk': call['nomor_pkk']})}", self.timeout_seconds)
+        return [call | {"fetched_at": datetime.now(UTC), "http_status": status, "html": html}]
 
-    def _fetch(self, requests: DataFrame, ask: Callable[[dict], list[dict]], table: str, first_id: int) -> DataFrame:
-        schema = StructType.fromDDL(SCHEMAS[table])
-        arrow_schema = to_arrow_schema(schema)
+    def fetch(self, requests: DataFrame, key: str, ask: Callable[[dict], list[dict]], schema: str) -> DataFrame:
+        """What ``ask`` gives for each of ``requests``, which are shared out among the tasks by their ``key``."""
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(self.requests_per_task) as pool:
                 for batch in batches:
                     for offset in range(0, batch.num_rows, RESPONSES_PER_BATCH):
                         answers = pool.map(ask, batch.slice(offset, RESPONSES_PER_BATCH).to_pylist())
                         yield pa.RecordBatch.from_pylist([row for rows in answers for row in rows], arrow_schema)
 
-        responses = requests.mapInArrow(fetch, schema)
-        return responses.withColumn(schema.names[0], F.monotonically_increasing_id() + first_id)
-
-
-def _is_json(text: str | None) -> bool:
-    try:
-        json.loads(text or "")
-    except (ValueError, RecursionError):
-        return False
-    return True
+        return requests.repartition(self.tasks, key).mapInArrow(fetch_batches, schema)
+
+
+def create_lookups(spark: SparkSession, data_dir: str) -> None:
+    """Start a data folder with the built-in ports and lists of the operator's spellings.
+
+    The ports' names and sea areas are left for the user to fill in.
+    """
+    ports = spark.createDataFrame([(code, None, None) for code in BUILT_IN_PORTS], PORTS)
+    ports.write.parquet(f"{data_dir}/ports.parquet")
+    spark.createDataFrame(BUILT_IN_VERIFIERS, VERIFIER_LISTS).write.parquet(f"{data_dir}/verifier_lists.parquet")
+
+
+def crawl(
+    spark: SparkSession,
+    data_dir: str,
+    listing_url: str,
+    page_url: str,
+    ports: Sequence[str] = (ALL_PORTS,),
+    year: int = DEFAULT_YEAR,
+    months: Sequence[int] = (),
+    kinds: Sequence[str] = BOTH_KINDS,
+    call_number: str | None = None,
+) -> DataFrame:
+    """Fetch the listings of the chosen batches and the pages of their calls, or one call's page, into the data folder.
+
+    Without ``months``, January through the current month is fetched.
+    """
+    known_ports = spark.read.schema(PORTS).parquet(f"{data_dir}/ports.parquet")
+    options = (0, datetime.now(UTC), list(ports), year, list(months), list(kinds), call_number)
+    run = spark.createDataFrame([options], CRAWL_RUNS)
+    return crawl_runs(run, known_ports, Portal(listing_url, page_url), data_dir)
+
+
+def crawl_runs(runs: DataFrame, ports: DataFrame, portal: Portal, data_dir: str) -> DataFrame:
+    """Fetch all that ``runs`` ask for, append every response to the tables in ``data_dir``, and count them by port.
+
+    A batch or a call is fetched once, however many runs or listings name it. Failures are landed like any other
+    response. Calls that are only looked up count under a null port. New rows are numbered after the stored ones, and
+    are read back once they are written, so that the portal is not asked twice.
+    """
+    spark = runs.sparkSession
+    listings_path, pages_path = f"{data_dir}/listing_fetches.parquet", f"{data_dir}/detail_pages.parquet"
+    spark.createDataFrame([], LISTING_FETCHES).write.mode("ignore").parquet(listings_path)
+    spark.createDataFrame([], DETAIL_PAGES).write.mode("ignore").parquet(pages_path)
+
+    stored = spark.read.schema(LISTING_FETCHES).parquet(listings_path)
+    first_id = stored.agg(F.greatest(F.max("listing_id"), F.max("request_id"), F.lit(0))).first()[0] + 1
+    batches = expand_runs(runs, ports).drop("run_id").distinct()
+    # The attempts of a request follow one another, so the id of its first one can stand for it.
+    (
+        portal.fetch(batches, "listing_path", portal.ask_for_listing, LISTING_FETCHES)
+        .withColumn("listing_id", F.monotonically_increasing_id() + first_id)
+        .withColumn("request_id", F.col("listing_id") - F.col("attempt") + 1)
+        .write.mode("append")
+        .parquet(listings_path)
+    )
+    listings = spark.read.schema(LISTING_FETCHES).parquet(listings_path).where(F.col("listing_id") >= first_id)
+
+    stored = spark.read.schema(DETAIL_PAGES).parquet(pages_path)
+    first_id = stored.agg(F.greatest(F.max("page_id"), F.lit(0))).first()[0] + 1
+    looked_up = runs.where(F.col("lookup_pkk") != "").select(F.col("lookup_pkk").alias("nomor_pkk"))
+    calls = (
+        parse_listings(listings)
+        .select("port_code", F.explode(F.array_compact("items")).alias("nomor_pkk"))
+        .unionByName(looked_up, allowMissingColumns=True)
+        .groupBy("nomor_pkk")
+        .agg(F.min("port_code").alias("port_code"))
+    )
+    (
+        portal.fetch(calls, "nomor_pkk", portal.ask_for_page, DETAIL_PAGES)
+        .withColumn("page_id", F.monotonically_increasing_id() + first_id)
+        .write.mode("append")
+        .parquet(pages_path)
+    )
+    pages = spark.read.schema(DETAIL_PAGES).parquet(pages_path).where(F.col("page_id") >= first_id)
+
+    return (
+        listings.unionByName(pages, allowMissingColumns=True)
+        .groupBy("port_code")
+        .agg(
+            F.count_if(F.col("attempt") == 1).alias("n_batches"),
+            F.count("listing_id").alias("n_listing_attempts"),
+            F.count("page_id").alias("n_pages"),
+            F.count_if((F.col("http_status") == 200) & (F.col("html") != "")).alias("n_usable_pages"),
+        )
+    )

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fairway.session import build_session
+from fairway.cli import SPARK_SETTINGS
 from tests.odd_tables import odd_tables
 from tests.support import configured, write_tables
 
@@ -24,7 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }
     # A task gets a second attempt, as it does on a cluster.
-    session = build_session("local[*, 2]", settings)
+    session = SparkSession.builder.master("local[*, 2]").config(map=SPARK_SETTINGS | settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -15,31 +15,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fairway.jobs.sql import statement
-from fairway.sources.tables import SCHEMAS, table_path
+from fairway import schema
+from fairway.statements import statement
+
+SCHEMAS = {
+    "ports": schema.PORTS,
+    "verifier_lists": schema.VERIFIER_LISTS,
+    "crawl_runs": schema.CRAWL_RUNS,
+    "listing_fetches": schema.LISTING_FETCHES,
+    "detail_pages": schema.DETAIL_PAGES,
+    "table_pages": schema.TABLE_PAGES,
+    "report_rows": schema.REPORT_ROWS,
+    "csv_files": schema.CSV_FILES,
+    "ship_exports": schema.SHIP_EXPORTS,
+}
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
     """A data folder with these rows. Tables that are not given are empty, and so are the fields a dictionary lacks."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
+        columns = to_arrow_schema(StructType.fromDDL(ddl))
         given = tables.get(name, [])
-        rows = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in given]
-        pq.write_table(pa.Table.from_pylist(rows, schema), table_path(str(folder), name))
+        rows = [row if isinstance(row, dict) else dict(zip(columns.names, row, strict=True)) for row in given]
+        pq.write_table(pa.Table.from_pylist(rows, columns), folder / f"{name}.parquet")
     return str(folder)
 
 
 @cache
 def load_tables(data_dir: str) -> dict[str, list[dict]]:
-    return {name: pq.read_table(table_path(data_dir, name)).to_pylist() for name in SCHEMAS}
+    return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
 
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of the DuckDB statement ``name`` over a data folder."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, table)).create_view(table)
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return pa.table(connection.sql(statement(name)))
 
 

@@ -40,7 +40,7 @@ def made_up_portal() -> Portal:
 
 def test_a_crawl_retries_listings_lands_every_response_and_feeds_the_report(spark, tmp_path):
     data_dir = str(tmp_path)
-    crawl.create_lookups(spark, data_dir)
+    portal.create_lookups(spark, data_dir)
     ports = read_ports(spark, data_dir)
 
     summary = crawl.crawl_runs(single_run(spark, ["IDJKT"], 2025, [1, 2, 3], ["dn"]), ports, made_up_portal(), data_dir)

@@ -90,7 +90,7 @@ def test_relabel_replaces_a_file_in_place_and_keeps_the_previous_one(spark, odd_
     path = tmp_path / "report.csv"
     path.write_text(REPORT)
 
-    counts = relabel.relabel_csv(spark, str(path), odd_dir)
+    counts = report_files.relabel_csv(spark, str(path), odd_dir)
 
     assert counts == {"rows_before": 3, "rows_after": 2, "PELINDO": 1, "NON PELINDO": 1}
     assert read_file(path) == [
@@ -101,7 +101,7 @@ def test_relabel_replaces_a_file_in_place_and_keeps_the_previous_one(spark, odd_
     assert [other.read_text() for other in tmp_path.iterdir() if other != path] == [REPORT]
 
     once = path.read_bytes()
-    relabel.relabel_csv(spark, str(path), odd_dir)
+    report_files.relabel_csv(spark, str(path), odd_dir)
     assert path.read_bytes() == once
 
 
@@ -109,7 +109,7 @@ def test_relabel_without_pilotage_rows_leaves_the_header(spark, odd_dir, tmp_pat
     path = tmp_path / "report.csv"
     path.write_text("Verifikator,Layanan,Kategori SPK\nx,SPB,old\n")
 
-    counts = relabel.relabel_csv(spark, str(path), odd_dir)
+    counts = report_files.relabel_csv(spark, str(path), odd_dir)
 
     assert (counts["rows_before"], counts["rows_after"]) == (1, 0)
     assert read_file(path) == [["\ufeffVerifikator", "Layanan", "Kategori SPK"]]
@@ -119,7 +119,7 @@ def test_relabel_keeps_repeated_and_empty_headers(spark, odd_dir, tmp_path):
     path = tmp_path / "report.csv"
     path.write_text(",layanan,Layanan,Verifikator,Kategori SPK,Layanan\n1,2,SPK PANDU,ONLY RELABEL,old,3\n")
 
-    relabel.relabel_csv(spark, str(path), odd_dir)
+    report_files.relabel_csv(spark, str(path), odd_dir)
 
     assert read_file(path) == [
         ["\ufeff", "layanan", "Layanan", "Verifikator", "Kategori SPK", "Layanan"],
@@ -140,7 +140,7 @@ def test_a_refused_report_stays_as_it_was(spark, odd_dir, tmp_path, text, error,
     path.write_text(text)
 
     with pytest.raises(error, match=message):
-        relabel.relabel_csv(spark, str(path), odd_dir)
+        report_files.relabel_csv(spark, str(path), odd_dir)
 
     assert path.read_text() == text
 
@@ -160,7 +160,7 @@ def test_a_folder_of_files_is_relabelled_by_the_built_in_list(spark, tmp_path):
     (tmp_path / "in/good.csv").write_text(f"Verifikator,Layanan,Kategori SPK\n{records}")
     (tmp_path / "in/bad.csv").write_text("a;b\n")
 
-    outcomes = relabel.relabel_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    outcomes = report_files.relabel_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
     assert {Path(row.file_name).name: row.outcome for row in outcomes.collect()} == {
         "good.csv": "rewritten",

@@ -6,7 +6,8 @@ from operator import itemgetter
 import numpy as np
 import pytest
 
-from fairway.jobs import archive, extraction, listings, pages, relabel, ships, streams, table_records, traffic
+from fairway.plans import extraction, identity, listings, pages, report_files, services, ships, traffic
+from fairway.streaming import live
 from tests.brute_force import csv_files as slow_files
 from tests.brute_force import extraction as slow_extraction
 from tests.brute_force import pages as slow_pages
@@ -22,34 +23,34 @@ JOBS = {
     pages.ship_particulars: slow_pages,
     pages.call_schedule: slow_pages,
     pages.call_cards: slow_pages,
-    pages.service_records: slow_pages,
-    pages.phase_summary: slow_pages,
-    pages.service_unpivot: slow_pages,
+    services.service_records: slow_pages,
+    services.phase_summary: slow_pages,
+    services.service_unpivot: slow_pages,
     pages.page_validation: slow_pages,
     pages.page_layout_drift: slow_pages,
-    pages.all_pilotage_services: slow_pages,
-    pages.service_status_history: slow_pages,
-    pages.service_approval_times: slow_pages,
-    pages.service_sequence_variants: slow_pages,
-    streams.stream_current_calls: slow_pages,
-    table_records.table_records_export: slow_pages,
-    table_records.table_key_union: slow_pages,
+    services.all_pilotage_services: slow_pages,
+    services.service_status_history: slow_pages,
+    services.service_approval_times: slow_pages,
+    services.service_sequence_variants: slow_pages,
+    live.stream_current_calls: slow_pages,
+    pages.table_records_export: slow_pages,
+    pages.table_key_union: slow_pages,
     extraction.pilotage_report: slow_extraction,
     extraction.pilotage_report_runs: slow_extraction,
     extraction.pilotage_report_resume: slow_extraction,
     extraction.single_call_report: slow_extraction,
     extraction.report_upsert: slow_extraction,
     listings.crawl_coverage: slow_extraction,
-    streams.stream_pilotage_report: slow_extraction,
-    archive.csv_file_scan: slow_files,
-    archive.csv_union_by_name: slow_files,
-    relabel.csv_folder_relabel: slow_files,
+    live.stream_pilotage_report: slow_extraction,
+    report_files.csv_file_scan: slow_files,
+    report_files.csv_union_by_name: slow_files,
+    report_files.csv_folder_relabel: slow_files,
     ships.ship_info_parse: slow_ships,
     ships.ship_info_expand: slow_ships,
     ships.ship_info_schema: slow_ships,
     ships.ship_export_clean: slow_ships,
     ships.ship_register: slow_ships,
-    ships.ship_identity_groups: slow_ships,
+    identity.ship_identity_groups: slow_ships,
 }
 
 
@@ -106,7 +107,7 @@ def test_fastest_routes_equal_those_through_every_intermediate_port(spark, data_
 
 def test_fetch_queue_has_each_listed_number_once_with_a_response_that_lists_it(spark, data_dir):
     listed = {(entry[6], entry[0], entry[2]) for entry in slow_extraction.entries(load_tables(data_dir))}
-    queued = [tuple(row.values()) for row in records(streams.stream_new_call_ids(spark, data_dir))]
+    queued = [tuple(row.values()) for row in records(live.stream_new_call_ids(spark, data_dir))]
 
     assert sorted(row[0] for row in queued) == sorted({entry[0] for entry in listed})
     assert set(queued) <= listed

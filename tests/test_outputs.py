@@ -114,14 +114,14 @@ def test_the_refetch_queue_holds_the_listed_calls_without_a_page(spark, odd_dir,
 
 
 def test_unreadable_files_are_reported(spark, odd_dir, tables, out):
-    archive.csv_file_scan(spark, odd_dir, str(out))
+    report_files.csv_file_scan(spark, odd_dir, str(out))
 
     problems = [(file["file_id"], file["file_name"], slow_files.read(file)[0]) for file in tables["csv_files"]]
     assert_same_rows(pq.read_table(out).to_pylist(), [problem for problem in problems if problem[2]])
 
 
 def test_each_good_file_is_rewritten_with_its_own_columns(spark, odd_dir, tables, out):
-    relabel.csv_folder_relabel(spark, odd_dir, str(out))
+    report_files.csv_folder_relabel(spark, odd_dir, str(out))
 
     for file, (_, outcome, *_) in zip(tables["csv_files"], slow_files.csv_folder_relabel(tables)):
         written = read_csv_files(out / f"file_id={file['file_id']}")
@@ -135,8 +135,8 @@ def test_each_good_file_is_rewritten_with_its_own_columns(spark, odd_dir, tables
 
 
 def test_rewritten_files_can_be_kept_as_a_table(spark, odd_dir, tmp_path):
-    relabel.csv_folder_relabel(spark, odd_dir, str(tmp_path / "files"))
-    relabel.csv_folder_relabel(spark, odd_dir, str(tmp_path / "table"), as_table=True)
+    report_files.csv_folder_relabel(spark, odd_dir, str(tmp_path / "files"))
+    report_files.csv_folder_relabel(spark, odd_dir, str(tmp_path / "table"), as_table=True)
 
     files = {path.parent.name: path.read_bytes().decode() for path in tmp_path.glob("files/*/part-*")}
     rows = pq.read_table(tmp_path / "table").to_pylist()
@@ -159,7 +159,7 @@ def test_the_widened_export_has_a_row_per_export_and_a_column_per_key(spark, odd
 
 
 def test_table_records_are_saved_as_json_and_as_csv(spark, odd_dir, tables, out):
-    table_records.table_records_export(spark, odd_dir, str(out))
+    pages.table_records_export(spark, odd_dir, str(out))
 
     by_record = grouped(slow_pages.table_records_export(tables), lambda field: field[:2])
     expected = [dict(field[2:] for field in fields) for fields in by_record.values()]
@@ -170,7 +170,7 @@ def test_table_records_are_saved_as_json_and_as_csv(spark, odd_dir, tables, out)
 
 
 def test_no_table_records_leave_no_files(spark, empty_dir, out):
-    table_records.table_records_export(spark, empty_dir, str(out))
+    pages.table_records_export(spark, empty_dir, str(out))
 
     assert not out.exists()
 

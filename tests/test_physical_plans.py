@@ -26,8 +26,8 @@ def test_top_companies_are_thinned_before_the_shuffle(spark, sample_dir):
 @pytest.mark.parametrize(
     ("job", "parser"),
     [
-        (pages.service_unpivot, "MapInArrow"),
-        (pages.all_pilotage_services, "MapInArrow"),
+        (services.service_unpivot, "MapInArrow"),
+        (services.all_pilotage_services, "MapInArrow"),
         (listings.crawl_coverage, "MapInArrow"),
         (listings.listing_call_ids, "parseJson"),
         (ships.ship_export_clean, "ArrowEvalPython"),
