@@ -1,10 +1,12 @@
 """What a call's page says, read from its outline: title, ship facts, schedule, services and the report row.
 
 The outline's columns are described in :mod:`fairway.sources.markup`. Everything here stays within a page's own row,
-so it needs no shuffle and works on streams too.
+so it needs no shuffle and works on streams too. The largest expressions take hundreds of calls into the JVM to build;
+they are immutable and belong to no session, so they are cached.
 """
 
 import re
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,8 +104,9 @@ def with_title(outlines: DataFrame) -> DataFrame:
     )
 
 
-def table_facts(index: int) -> Column:
-    """The page's table number ``index`` as an array of ``key`` and ``value``; empty if there is no such table.
+@cache
+def fact_tables() -> Column:
+    """The page's ship table and dates table, as far as it has them, each as an array of ``key`` and ``value``.
 
     A row holds either one ``key | value`` pair or any number of ``key | : | value`` triples, where a blank cell serves
     as a colon. Keys stand in the order of their first appearance, each with its last value.
@@ -132,7 +135,7 @@ def table_facts(index: int) -> Column:
         rows = F.transform(spanned("rows", table), lambda row: spanned("cells", row))
         return F.flatten(F.transform(rows, row_facts))
 
-    return F.flatten(merge_repeated_keys(F.transform(F.slice("tables", index + 1, 1), facts_of)))
+    return merge_repeated_keys(F.transform(F.slice("tables", 1, 2), facts_of))
 
 
 def merge_repeated_keys(lists: Column) -> Column:
@@ -156,18 +159,18 @@ def merge_repeated_keys(lists: Column) -> Column:
 
 
 def with_particulars(outlines: DataFrame, *keys: str) -> DataFrame:
-    """Add ``nama_perusahaan`` and the parts of the composite ship facts ``keys``, as text; a missing one is ``''``."""
+    """From ``facts``, add ``nama_perusahaan`` and the parts of the composite ship facts ``keys``, or else ``''``."""
     ship = F.col("ship")
     columns = {"nama_perusahaan": F.coalesce(ship[COMPANY_KEY], F.lit(""))}
     for key in keys:
         parts = F.split(ship[key], " / ")
         for at, name in enumerate(COMPOSITE_FACTS[key]):
             columns[name] = F.coalesce(F.btrim(F.get(parts, at), F.lit(WHITE_SPACE)), F.lit(""))
-    return outlines.withColumn("ship", F.map_from_entries(table_facts(SHIP_TABLE))).withColumns(columns)
+    return outlines.withColumn("ship", F.map_from_entries(F.get("facts", SHIP_TABLE))).withColumns(columns)
 
 
 def with_schedule(outlines: DataFrame) -> DataFrame:
-    """Add ``eta`` and ``etd``, each with its ``_source``, the route type ``jenis_trayek`` and next stop ``singgah``.
+    """From ``facts``, add ``eta`` and ``etd`` with their sources, the route ``jenis_trayek`` and stop ``singgah``.
 
     An estimate is looked for by its label: in the keys of the dates table, then in its values, then in the text of a
     page with tables. The label matches anywhere in a word, so a key ``Detail`` counts as an ``ETA``, as it does in the
@@ -189,9 +192,10 @@ def with_schedule(outlines: DataFrame) -> DataFrame:
         source = F.when(by_key.isNotNull(), "key").when(by_value.isNotNull(), "value").when(is_in_text, "text")
         columns[label.lower()] = F.coalesce(by_key, by_value, F.when(is_in_text, by_text).otherwise(""))
         columns[f"{label.lower()}_source"] = source.otherwise("none")
-    return outlines.withColumn("dates", table_facts(DATES_TABLE)).withColumns(columns)
+    return outlines.withColumn("dates", F.get("facts", DATES_TABLE)).withColumns(columns)
 
 
+@cache
 def page_services(*phases: str) -> Column:
     """The page's services by table, then row: ``service_index``, ``phase`` and the nine fields, ``''`` where absent.
 
@@ -230,7 +234,7 @@ def pilotage_rows(pages: DataFrame, verifier_lists: DataFrame, *keep: str) -> Da
     A page is reported if it has a title and its first departure service is pilotage. Pilotage further down the page is
     left out, as it is in the archive. The label says whether the verifier is exactly one on the extraction's list.
     """
-    listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST).select("verifier")
+    listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST).distinct()
     first_departure = F.slice(page_services("departure"), 1, 1)
     return (
         outline_pages(pages, *keep)
@@ -238,6 +242,7 @@ def pilotage_rows(pages: DataFrame, verifier_lists: DataFrame, *keep: str) -> Da
         .where(F.col("layanan") == PILOTAGE)
         .transform(with_title)
         .where(F.col("title").isNotNull())
+        .withColumn("facts", fact_tables())
         .transform(with_schedule)
         .transform(with_particulars, TONNAGES_KEY)
         .join(listed, F.col("verifikator") == F.col("verifier"), "left")

@@ -58,7 +58,7 @@ def build_orders(archive: DataFrame, verifier_lists: DataFrame) -> DataFrame:
 
     # Spark applies the limit in every input partition before the shuffle, so a much-exported call does no harm.
     newest_first = Window.partitionBy("no_pkk").orderBy(F.desc("exported_at"), F.desc("row_id"))
-    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST)
+    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST).distinct()
     return (
         typed.withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") == 1)
@@ -201,7 +201,7 @@ def relabel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
 
-    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST)
+    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST).distinct()
     new_label = (
         F.when(~F.col("layanan").eqNullSafe(PILOTAGE), "DROPPED")
         .when(F.col("verifier").isNotNull(), LISTED)
@@ -262,7 +262,7 @@ def verifier_near_matches(spark: SparkSession, data_dir: str, max_distance: int
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
 
-    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST)
+    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST).distinct()
     entries = listed.withColumn("entry", F.upper(F.regexp_replace("verifier", "[^A-Za-z0-9]+", ""))).withColumn(
         "length", F.explode(F.sequence(F.length("entry") - max_distance, F.length("entry") + max_distance))
     )

@@ -212,7 +212,8 @@ def company_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, se
     stages = [
         VectorAssembler(inputCols=["volume", "pelindo_share", "size"], outputCol="measures"),
         StandardScaler(inputCol="measures", outputCol="features", withMean=True),
-        KMeans(k=n_segments, seed=seed, maxIter=60, tol=1e-2, predictionCol="segment"),
+        # The block solver fails when there are fewer distinct companies than segments.
+        KMeans(k=n_segments, seed=seed, maxIter=60, tol=1e-2, solver="row", predictionCol="segment"),
     ]
     return Pipeline(stages=stages).fit(points).transform(points).select(*companies.columns, "segment")
 

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from fairway.functions.call_page import (
     COMPOSITE_FACTS,
-    DATES_TABLE,
     SHIP_TABLE,
+    fact_tables,
     merge_repeated_keys,
     page_services,
     spanned,
-    table_facts,
     text_of,
     with_particulars,
     with_schedule,
@@ -103,11 +102,9 @@ def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each page's ship table and dates table as keys and values; a key that repeats keeps its last value."""
     fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
-
-    tables = F.array(table_facts(SHIP_TABLE), table_facts(DATES_TABLE))
     return (
         outline_pages(usable_pages(fetches), "page_id")
-        .select("page_id", F.posexplode(tables).alias("table_index", "facts"))
+        .select("page_id", F.posexplode(fact_tables()).alias("table_index", "facts"))
         .select("page_id", "table_index", F.posexplode("facts").alias("fact_index", "fact"))
         .select(
             "page_id",
@@ -126,6 +123,7 @@ def ship_particulars(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [name for names in COMPOSITE_FACTS.values() for name in names]
     return (
         outline_pages(usable_pages(fetches), "page_id")
+        .withColumn("facts", fact_tables())
         .transform(with_particulars, *COMPOSITE_FACTS)
         .select("page_id", "nama_perusahaan", *parts)
     )
@@ -136,6 +134,7 @@ def call_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     return (
         outline_pages(usable_pages(fetches), "page_id")
+        .withColumn("facts", fact_tables())
         .transform(with_schedule)
         .select("page_id", "eta", "eta_source", "etd", "etd_source", "jenis_trayek", "singgah")
     )
@@ -145,10 +144,11 @@ def call_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each call from its current page: title, captain, estimates, and one line per ship fact."""
     fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
 
-    fact_lines = F.transform(table_facts(SHIP_TABLE), lambda fact: F.concat_ws(": ", fact["key"], fact["value"]))
+    fact_lines = F.transform(F.get("facts", SHIP_TABLE), lambda fact: F.concat_ws(": ", fact["key"], fact["value"]))
     return (
         outline_pages(current_pages(fetches), "nomor_pkk", "page_id")
         .transform(with_title)
+        .withColumn("facts", fact_tables())
         .transform(with_schedule)
         .select(
             "nomor_pkk",
@@ -157,7 +157,7 @@ def call_cards(spark: SparkSession, data_dir: str) -> DataFrame:
             clean_captain(captain_badge()).alias("captain"),
             "eta",
             "etd",
-            F.array_join(fact_lines, "\n").alias("ship_facts"),
+            F.concat_ws("\n", fact_lines).alias("ship_facts"),
         )
     )
 
@@ -216,11 +216,12 @@ def page_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     layouts = (
         outline_pages(usable_pages(fetches), "fetched_at")
         .transform(with_title)
+        .withColumn("facts", fact_tables())
         .transform(with_particulars, TONNAGES_KEY)
         .groupBy(
             F.trunc(utc_date(F.col("fetched_at")), "month").alias("fetch_month"),
             F.coalesce("title_source", F.lit("none")).alias("title_source"),
-            F.array_join(F.sort_array(F.map_keys("ship")), "|").alias("fact_keys"),
+            F.concat_ws("|", F.sort_array(F.map_keys("ship"))).alias("fact_keys"),
         )
         .agg(F.count("*").alias("n_pages"), F.count_if(F.col("gt") == "").alias("n_blank_gt"))
         .checkpoint()

@@ -8,7 +8,8 @@ as it is, and so do the columns.
 import logging
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fairway.functions.values import null_if_missing
@@ -86,7 +87,7 @@ def relabel_csv(spark: SparkSession, path: str, data_dir: str | None = None) ->
         verifier_lists = F.broadcast(spark.createDataFrame(BUILT_IN_VERIFIERS, VERIFIER_LISTS))
 
     before, after = Observation(), Observation()
-    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST)
+    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST).distinct()
     relabelled = (
         report.observe(before, F.count("*").alias("rows_before"))
         .where(F.col(service) == PILOTAGE)
@@ -143,7 +144,7 @@ def csv_folder_relabel(
 ) -> DataFrame:
     """Relabel all landed report files, each under its own header; a bad file is refused and stops no other.
 
-    Each rewritten file goes to a folder in ``output`` that is named for its id. Millions of small files are better kept
+    Names may repeat, so each rewritten file goes to ``output`` under its id. Millions of small files are better kept
     ``as_table``, one per row.
     """
     output = output or f"{ensure_checkpoint_dir(spark)}/relabelled-files-{uuid4()}"
@@ -186,7 +187,7 @@ def relabel_files(files: DataFrame, verifier_lists: DataFrame, output: str, as_t
         return F.when(at == F.col("label_at"), F.col("label")).otherwise(null_if_missing(F.get("fields", at)))
 
     ensure_checkpoint_dir(files.sparkSession)
-    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST)
+    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST).distinct()
     file_keys = ["file_id", "file_name", "outcome", "missing_column"]
     is_rewritten = F.col("outcome") == "rewritten"
 
@@ -224,7 +225,7 @@ def relabel_files(files: DataFrame, verifier_lists: DataFrame, output: str, as_t
         "rows_after": F.count("label"),
         "n_pelindo": F.count_if(F.col("label") == LISTED),
         "n_non_pelindo": F.count_if(F.col("label") == RIVAL),
-        "csv_text": F.concat(F.lit(BYTE_ORDER_MARK), F.array_join(lines_in_order, "\n")),
+        "csv_text": F.concat(F.lit(BYTE_ORDER_MARK), F.array_join(lines_in_order, "\n"), F.lit("\n")),
     }
     outcomes = (
         lines.groupBy(file_keys)
@@ -236,15 +237,37 @@ def relabel_files(files: DataFrame, verifier_lists: DataFrame, output: str, as_t
     if as_table:
         rewritten.select("file_id", "file_name", "csv_text").write.parquet(output)
     else:
-        # Opening a file costs far more than its bytes suggest, so all cores share that work.
-        spread = rewritten.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
-        spread.select("file_id", "csv_text").write.partitionBy("file_id").text(output)
+        write_as_files(rewritten, output)
     log.info("Saved the relabelled files to %s", output)
     for refused in outcomes.where(~is_rewritten).select("file_name", "outcome").take(NAMED_IN_LOG):
         log.warning("Refused %s: %s", refused.file_name, refused.outcome)
     return outcomes.drop("csv_text")
 
 
+def write_as_files(texts: DataFrame, output: str) -> None:
+    """Store each ``csv_text`` as ``<file_id>.csv`` in the new folder ``output``, and then mark the folder as complete.
+
+    Spark's own writer would need a folder and a commit for every file, which takes far longer than its few records. So
+    the tasks write the files themselves. A task that runs again writes the same bytes under the same names.
+    """
+    spark = texts.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(output)
+    hadoop_files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if hadoop_files.exists(target):
+        raise FileExistsError(f"{output} already exists")
+    # With its scheme spelt out, the path means the same place on every executor.
+    address = hadoop_files.makeQualified(target).toUri().toASCIIString()
+    files, folder = FileSystem.from_uri(address.replace("s3a://", "s3://"))
+
+    def store(row: Row) -> None:
+        with files.open_output_stream(f"{folder}/{row.file_id}.csv") as file:
+            file.write(row.content)
+
+    hadoop_files.mkdirs(target)
+    texts.select("file_id", F.col("csv_text").cast("binary").alias("content")).foreach(store)
+    hadoop_files.createNewFile(target.suffix("/_SUCCESS"))
+
+
 def csv_file_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read every landed CSV file, under its own header, into cells, and list the unreadable files in ``output``.
 

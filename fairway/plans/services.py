@@ -9,7 +9,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fairway.functions.call_page import SERVICE_FIELDS, page_services, with_particulars, with_schedule, with_title
+from fairway.functions.call_page import (
+    SERVICE_FIELDS,
+    fact_tables,
+    page_services,
+    with_particulars,
+    with_schedule,
+    with_title,
+)
 from fairway.functions.values import portal_time
 from fairway.operators.ordered import duration_statistics, running_window
 from fairway.schema import (
@@ -75,6 +82,7 @@ def service_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
         outline_pages(usable_pages(fetches), "page_id")
         .transform(with_title)
         .where(F.col("title").isNotNull())
+        .withColumn("facts", fact_tables())
         .transform(with_schedule)
         .transform(with_particulars, TONNAGES_KEY)
         .select("page_id", *CALL_COLUMNS, page_services().alias("services"))
@@ -113,7 +121,7 @@ def all_pilotage_services(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
 
-    listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST)
+    listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST).distinct()
     return (
         outline_pages(current_pages(fetches), "nomor_pkk", "page_id")
         .transform(with_title)

@@ -1,8 +1,8 @@
 """Landed HTML pages as outlines, from which column expressions read everything else.
 
-Spark has no expression that pairs start tags with end tags, so that one step runs in Python. No tag is implied: an end
-tag closes the nearest open element of its name with everything inside, or else is ignored, and the end of the page
-closes all. An unclosed cell therefore contains the next one. To stay linear in the size of such a page, an outline
+Spark has no expression that pairs start tags with end tags, so that one step runs on Arrow batches. No tag is implied:
+an end tag closes the nearest open element of its name with everything inside, or else is ignored, and the end of the
+page closes all. An unclosed cell therefore contains the next one. To stay linear in the size of such a page, an outline
 stores each text once and describes elements as spans, a ``start`` and a ``size``:
 
 ``pieces``
@@ -18,16 +18,16 @@ stores each text once and describes elements as spans, a ``start`` and a ``size`
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 OUTLINE = """
@@ -45,31 +45,35 @@ TITLE_TAGS = ["h1", "h2", "h3", "h4", "title"]
 BADGE_CLASS = "badge"
 SERVICE_HEADER = "Layanan"
 
-# Elements without content. Scripts and styles are read as a single tag, so they close at once too.
+# Elements without content. That of a script or style is read as a comment, so these close at once too.
 CHILDLESS_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr script style".split())
 
-# How many outlines a task holds as Python objects at a time.
-PAGES_PER_CHUNK = 64
+# Every page is wrapped in an element of its own, with tags that no markup can be mistaken for.
+PAGE_START, PAGE_END = "#start", "#end"
+
+# Few enough that their tokens stay in the processor's cache.
+PAGES_PER_CHUNK = 512
 
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-MARKUP = re.compile(
-    rf"""(<(?:
-        (t[dh])> [^<&]*+ </\2> (?: <\2> [^<&]*+ </\2> )*+                               # cells with only plain text
-      | (?i: (script|style) (?=[\s/>]) {ATTRIBUTES} (?<!/)> .*? (?:</\s*\3\s*>|\Z) )    # script or style, whole
-      | [a-zA-Z] {ATTRIBUTES} >?                                                        # start tag
-      | !-- .*? (?:--\s*>|\Z) | !\[CDATA\[ .*? (?:\]\]>|\Z)                             # comment
-      | [/!?] [^>]*+ >?                                                                 # end tag or declaration
-    ))""",
+REGULAR_TAG = r"""(?!(?i:script|style))[a-zA-Z/][^<>"']*+(?:(?<==)"[^<>"]*+"[^<>"']*+)*+>"""
+# Markup that may hold further angle brackets, or lack its last one, and a "<" that is only text.
+IRREGULAR_MARKUP = re.compile(
+    rf"""< (?! /t[dhr]> | t[dhr]> | {REGULAR_TAG} ) (?:
+        (?P<start> (?i:(script|style)) (?=[\s/>]) {ATTRIBUTES} ) (?<!/)> (?P<content> .*? ) (?i: </\s*\2\s*> | \Z )
+      | (?P<comment> !-- .*? (?: --\s*> | \Z ) | !\[CDATA\[ .*? (?: \]\]> | \Z ) )
+      | (?P<tag> [a-zA-Z] {ATTRIBUTES} | [/!?] [^>]*+ ) (?P<finished> > )?
+      | (?![a-zA-Z/!?])
+    )""",
     re.VERBOSE | re.DOTALL | re.ASCII,
 )
-TAG = re.compile(rf"<(/\s*)?([a-zA-Z][^\s/>]*+)({ATTRIBUTES})>(.*)", re.DOTALL | re.ASCII)
+TAG = re.compile(r"(/\s*)?([a-zA-Z][^\s/]*)(.*)", re.DOTALL | re.ASCII)
 ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Python refuses to convert a number this long, which would make ``unescape`` fail.
 OVERLONG_ENTITY = re.compile(r"&#[0-9]{1000,};?")
 
 
 def usable_pages(fetches: DataFrame) -> DataFrame:
-    """The stored fetches that brought back a page, spread over all cores if their files are too few to occupy them.
+    """The landed fetches that brought back a page, spread over all cores if their files are too few to occupy them.
 
     Pages compress so well that one input split can hold minutes of parsing. A table with a split for every core stays
     where it is, so a large one is never shuffled.
@@ -102,21 +106,85 @@ def outline_pages(pages: DataFrame, *keep: str) -> DataFrame:
     Spark cannot push a filter through this step, so narrow ``pages`` first.
     """
     source = pages.select(*keep, F.coalesce("html", F.lit("")).cast("binary").alias("markup"))
-    outline = StructType.fromDDL(OUTLINE)
-    outline_type = to_arrow_type(outline)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Pages repeat a handful of tags, and refetches repeat whole pages; both are read only once.
-            read_tag = cache(_read_tag)
             for offset in range(0, batch.num_rows, PAGES_PER_CHUNK):
                 *kept, markup = batch.slice(offset, PAGES_PER_CHUNK).columns
+                # A call that is looked up again and again lands as identical copies; those are parsed once.
                 copies = markup.dictionary_encode()
-                texts = (page.decode(errors="replace") for page in copies.dictionary.to_pylist())
-                outlines = pa.array([PageReader().read(text, read_tag) for text in texts], outline_type)
-                yield pa.record_batch(kept + outlines.take(copies.indices).flatten(), [*keep, *outline.names])
-
-    return source.mapInArrow(parse, StructType(source.schema.fields[:-1] + outline.fields))
+                outline = build_outlines([page.decode(errors="replace") for page in copies.dictionary.to_pylist()])
+                parts = [part.take(copies.indices) for part in outline.values()]
+                yield pa.record_batch(kept + parts, [*keep, *outline])
+
+    return source.mapInArrow(parse, StructType(source.schema.fields[:-1] + StructType.fromDDL(OUTLINE).fields))
+
+
+def build_outlines(pages: list[str]) -> dict[str, pa.Array]:
+    """The outline columns of ``pages``. They become one run of tokens, each a tag with the text before it."""
+    wrapped = [f"{PAGE_START}>{IRREGULAR_MARKUP.sub(_regular_markup, page)}<{PAGE_END}>" for page in pages]
+    tokens = pc.split_pattern(pa.array(wrapped, pa.string()), "<")
+    page_bounds = tokens.offsets.to_numpy()
+    tags_and_texts = pc.split_pattern(tokens.flatten(), ">", max_splits=1).flatten()
+    tag_places = np.arange(0, len(tags_and_texts), 2)
+
+    texts = tags_and_texts.take(np.roll(tag_places + 1, 1))
+    has_entity = pc.match_substring(texts, "&")
+    decoded = pa.array(map(_decode, texts.filter(has_entity).to_pylist()), pa.string())
+    texts = pc.utf8_trim_whitespace(pc.replace_with_mask(texts, has_entity, decoded))
+
+    # Pages repeat a handful of tags, so each distinct one is read once.
+    distinct = tags_and_texts.take(tag_places).dictionary_encode()
+    tag_of = distinct.indices.to_numpy().astype(np.intp)
+    names, *flags = zip(*map(_read_tag, distinct.dictionary.to_pylist()))
+    opens, closes, is_badge, tag_mentions = (np.take(flag, tag_of) for flag in flags)
+    ends = _pair_tags(np.take(pa.array(names).dictionary_encode().indices.to_numpy(), tag_of), opens, closes)
+
+    def named(*wanted: str) -> np.ndarray:
+        return opens & np.take([name in wanted for name in names], tag_of)
+
+    def count_on_page(chosen: np.ndarray) -> np.ndarray:
+        so_far = np.cumsum(chosen, dtype=np.int32)
+        return so_far - np.repeat(so_far[page_bounds[:-1]], np.diff(page_bounds))
+
+    def per_page(chosen: np.ndarray, values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(np.searchsorted(np.flatnonzero(chosen), page_bounds), values)
+
+    def spans(elements: np.ndarray, counts: np.ndarray, **details: np.ndarray | pa.Array) -> pa.Array:
+        starts = counts[elements]
+        fields = pa.record_batch({"start": starts, "size": counts[ends[elements]] - starts, **details})
+        return per_page(elements, fields.to_struct_array())
+
+    is_piece = pc.binary_length(texts).to_numpy() > 0
+    is_heading, is_cell, is_row = named(*TITLE_TAGS), named("td", "th"), named("tr")
+    n_pieces = count_on_page(is_piece)
+    n_mentions = np.cumsum(tag_mentions | pc.match_substring(texts, SERVICE_HEADER).to_numpy(zero_copy_only=False))
+    marked = tag_mentions[is_row] | (n_mentions[ends[is_row]] > n_mentions[is_row])
+    badge = _nearby_badges(np.flatnonzero(opens), ends, count_on_page(is_badge))
+    is_near = is_piece & (badge >= 0)
+    nearby = pa.record_batch({"piece": n_pieces[is_near] - 1, "badge": badge[is_near]})
+    return {
+        "pieces": per_page(is_piece, texts.filter(is_piece)),
+        "headings": spans(is_heading, n_pieces, tag=pa.array(names).take(tag_of[is_heading])),
+        "badges": spans(is_badge, n_pieces),
+        "cells": spans(is_cell, n_pieces, is_header=named("th")[is_cell]),
+        "rows": spans(is_row, count_on_page(is_cell), marked=marked),
+        "tables": spans(named("table"), count_on_page(is_row)),
+        "nearby_badges": per_page(is_near, nearby.to_struct_array()),
+    }
+
+
+def _regular_markup(match: re.Match) -> str:
+    """The same markup with angle brackets only around its tags, so that the page can be split at those."""
+    if match["start"]:
+        tags = [match["start"], "!" + match["content"]]
+    elif match["comment"]:
+        tags = [match["comment"]]
+    elif match["tag"]:
+        tags = [match["tag"]] if match["finished"] else []
+    else:
+        return "&lt;"
+    return "".join(f"<{tag.replace('<', '(').replace('>', ')')}>" for tag in tags)
 
 
 class Tag(NamedTuple):
@@ -128,10 +196,12 @@ class Tag(NamedTuple):
 
 
 def _read_tag(markup: str) -> Tag:
+    if markup in (PAGE_START, PAGE_END):
+        return Tag("#page", opens=markup == PAGE_START, closes=markup == PAGE_END)
     match = TAG.match(markup)
     if not match:
         return Tag(mentions_header=SERVICE_HEADER in markup)
-    is_end, name, attributes, script = match[1], match[2].lower(), match[3], match[4]
+    is_end, name, attributes = match[1], match[2].lower(), match[3]
     if is_end:
         return Tag(name, closes=True)
     values = {key.lower(): _decode("".join(value)) for key, *value in ATTRIBUTE.findall(attributes)}
@@ -140,7 +210,7 @@ def _read_tag(markup: str) -> Tag:
         opens=True,
         closes=name in CHILDLESS_TAGS or ATTRIBUTE.sub(" ", attributes).endswith("/"),
         is_badge=BADGE_CLASS in values.get("class", ""),
-        mentions_header=any(SERVICE_HEADER in text for text in (*values.values(), script)),
+        mentions_header=any(SERVICE_HEADER in value for value in values.values()),
     )
 
 
@@ -148,86 +218,50 @@ def _decode(text: str) -> str:
     return unescape(OVERLONG_ENTITY.sub("\ufffd", text))
 
 
-class PageReader:
-    """Builds the outline of one page in a single pass over its tags."""
-
-    def __init__(self):
-        self.pieces, self.headings, self.badges, self.cells, self.rows, self.tables = [], [], [], [], [], []
-        # For each kind of element: the list that it goes into, and the list that it spans.
-        self.lists = {
-            **dict.fromkeys(TITLE_TAGS, (self.headings, self.pieces)),
-            **dict.fromkeys(("th", "td"), (self.cells, self.pieces)),
-            "tr": (self.rows, self.cells),
-            "table": (self.tables, self.rows),
-        }
-        self.current, self.previous_sibling = {}, {}
-        self.stack, self.n_open = [], defaultdict(int)
-        self.parents = []
-        self.n_mentions = 0
-
-    def read(self, html: str, read_tag: Callable[[str], Tag] = _read_tag) -> tuple:
-        """The parts of the outline, in the order of ``OUTLINE``."""
-        self.open("#page", is_badge=False)
-        parts = MARKUP.split(html)
-        for text, markup, plain_cell_tag in zip(parts[::4], parts[1::4], parts[2::4]):
-            if text:
-                self.add_text(text)
-            if plain_cell_tag:
-                self.add_plain_cells(plain_cell_tag, markup)
-                continue
-            name, opens, closes, is_badge, mentions_header = read_tag(markup)
-            if opens:
-                self.open(name, is_badge)
-            self.n_mentions += mentions_header
-            if closes and self.n_open[name]:
-                while self.close() != name:
-                    pass
-        self.add_text(parts[-1])
-        while self.stack:
-            self.close()
-        nearby_badges = [(at, parent["badge"]) for at, parent in enumerate(self.parents) if "badge" in parent]
-        return self.pieces, self.headings, self.badges, self.cells, self.rows, self.tables, nearby_badges
-
-    def add_text(self, text: str) -> None:
-        if piece := (_decode(text) if "&" in text else text).strip():
-            self.pieces.append(piece)
-            self.parents.append(self.current)
-            self.n_mentions += SERVICE_HEADER in piece
-
-    def add_plain_cells(self, tag: str, markup: str) -> None:
-        """Most of a page is runs of cells with nothing but text in them, and those need not go on the stack."""
-        pieces, is_header = self.pieces, tag == "th"
-        for text in markup[len("<td>") : -len("</td>")].split(f"</{tag}><{tag}>"):
-            piece = text.strip()
-            cell = {"start": len(pieces), "size": 1 if piece else 0, "is_header": is_header}
-            self.cells.append(cell)
-            if piece:
-                pieces.append(piece)
-                self.parents.append(cell)
-        self.previous_sibling = cell
-        self.n_mentions += SERVICE_HEADER in markup
-
-    def open(self, tag: str, is_badge: bool) -> None:
-        own_list, spanned = self.lists.get(tag) or ([], self.pieces)
-        if is_badge:
-            self.badges.append({"start": len(self.pieces)})
-        self.stack.append((self.current, self.previous_sibling, spanned, is_badge, len(self.badges), self.n_mentions))
-        self.current, self.previous_sibling = {"start": len(spanned), "tag": tag, "is_header": tag == "th"}, {}
-        own_list.append(self.current)
-        self.n_open[tag] += 1
-
-    def close(self) -> str:
-        """Close the innermost open element and return its tag."""
-        element = self.current
-        self.current, sibling, spanned, is_badge, badges_before, mentions_before = self.stack.pop()
-        element["size"] = len(spanned) - element["start"]
-        element["marked"] = self.n_mentions > mentions_before
-        if is_badge:
-            badge = self.badges[badges_before - 1]
-            badge["size"] = len(self.pieces) - badge["start"]
-        if len(self.badges) > badges_before:
-            element["badge"] = badges_before
-            sibling.setdefault("badge", badges_before)
-        self.previous_sibling = element
-        self.n_open[element["tag"]] -= 1
-        return element["tag"]
+def _pair_tags(names: np.ndarray, opens: np.ndarray, closes: np.ndarray) -> np.ndarray:
+    """For every token the position of the token that closes it, which is its own if it leaves nothing open."""
+    ends = np.arange(len(names))
+    left = np.flatnonzero(opens != closes)
+
+    # A start tag followed by its own end tag is a pair wherever it stands, and taking those out brings others together.
+    while True:
+        this, following = left[:-1], left[1:]
+        pairs = np.flatnonzero(opens[this] & closes[following] & (names[this] == names[following]))
+        if len(pairs) * 100 <= len(left):
+            break
+        ends[this[pairs]] = following[pairs]
+        left = np.delete(left, np.append(pairs, pairs + 1))
+
+    # What is left is broken or very deep markup, which takes a stack.
+    stack, n_open = [], Counter()
+    for at, name, is_start in zip(left.tolist(), names[left].tolist(), opens[left].tolist()):
+        if is_start:
+            stack.append((at, name))
+            n_open[name] += 1
+        elif n_open[name]:
+            closed = None
+            while closed != name:
+                start, closed = stack.pop()
+                ends[start] = at
+                n_open[closed] -= 1
+    return ends
+
+
+def _nearby_badges(elements: np.ndarray, ends: np.ndarray, n_badges: np.ndarray) -> np.ndarray:
+    """For every token the first badge inside the element around it, or else inside that one's next sibling; or -1."""
+    n_tokens = len(ends)
+    depth = np.cumsum(np.bincount(elements, minlength=n_tokens) - np.bincount(ends[elements], minlength=n_tokens))
+
+    # With the tokens sorted by depth, each follows the start tag of the innermost element that is open after it.
+    by_depth = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")
+    last_start = np.maximum.accumulate(np.where(ends[by_depth] > by_depth, np.arange(n_tokens), 0))
+    innermost = np.empty_like(by_depth)
+    innermost[by_depth] = by_depth[last_start]
+    parents = np.roll(innermost, 1)
+
+    first_inside = np.where(n_badges[ends] > n_badges, n_badges, -1)
+    lacking = elements[(first_inside[elements] < 0) & (depth[elements] > 1)]
+    following = elements[np.searchsorted(elements, ends[lacking], side="right").clip(max=len(elements) - 1)]
+    nearby = first_inside.copy()
+    nearby[lacking] = np.where(parents[following] == parents[lacking], first_inside[following], -1)
+    return nearby[parents]

@@ -53,14 +53,23 @@ def live_versions(spark: SparkSession, folder: str, before: int | None = None) -
 
 
 def read_keyed_table(
-    spark: SparkSession, folder: str, schema: str, keys: Sequence[str], before: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    keys: Sequence[str],
+    before: int | None = None,
+    matching: DataFrame | None = None,
 ) -> DataFrame:
     """The table with one row per key as it is now, or as it was before version number ``before``.
 
-    Spark moves a semi-join on key columns ahead of the window, so looking up a few keys does not shuffle the table.
+    ``matching`` has columns that never change for a key. It narrows the table to their values before the versions are
+    compared, so looking up a few calls does not shuffle all the others.
     """
     paths = [version.path for version in live_versions(spark, folder, before)]
     rows = spark.read.schema(f"{schema}, version bigint, removed boolean").parquet(*paths)
+    if matching is not None:
+        # Adaptive execution splits a hot value only if the other side is not already partitioned by it.
+        rows = rows.join(matching.distinct().hint("rebalance"), matching.columns, "left_semi").select(rows.columns)
     if len(paths) > 1:
         newest_first = Window.partitionBy(*keys).orderBy(F.desc("version"))
         rows = rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)

@@ -134,31 +134,28 @@ def stream_listing_page_match(
     page_source = _portion_backlog(spark, f"{data_dir}/detail_pages.parquet", f"{output}/landed-pages")
     listings = spark.readStream.format("parquet").schema(LISTING_FETCHES).load(**listing_source)
     fetches = spark.readStream.format("parquet").schema(DETAIL_PAGES).load(**page_source)
-    entry_keys, page_keys = ["listing_id", "item_index", "nomor_pkk"], ["nomor_pkk", "page_id"]
+    entry_keys = ["listing_id", "item_index"]
 
     landed = (
         parse_listings(listings)
         .select("listing_id", F.posexplode("items").alias("item_index", "nomor_pkk"), "fetched_at")
         .withColumnRenamed("fetched_at", "listed_at")
         .where(F.col("nomor_pkk").isNotNull())
-        .unionByName(usable_pages(fetches).select(*page_keys, "fetched_at"), allowMissingColumns=True)
+        .unionByName(usable_pages(fetches).select("nomor_pkk", "page_id", "fetched_at"), allowMissingColumns=True)
     )
 
     def match(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint()
-        new_entries = batch.where(F.col("page_id").isNull()).select(*entry_keys, "listed_at")
-        new_pages = batch.where(F.col("page_id").isNotNull()).select(*page_keys, "fetched_at")
-        entries = (
-            read_keyed_table(spark, f"{output}/rows", MATCHES, entry_keys, before=batch_id)
-            .join(new_pages.select("nomor_pkk").distinct().hint("rebalance"), "nomor_pkk", "left_semi")
-            .select(new_entries.columns)
-            .unionByName(new_entries)
+        new_entries = batch.where(F.col("page_id").isNull()).select(*entry_keys, "nomor_pkk", "listed_at")
+        new_pages = batch.where(F.col("page_id").isNotNull()).select("nomor_pkk", "page_id", "fetched_at")
+        old_entries = read_keyed_table(
+            spark, f"{output}/rows", MATCHES, entry_keys, before=batch_id, matching=new_pages.select("nomor_pkk")
         )
-        pages = (
-            read_keyed_table(spark, f"{output}/page-times", PAGE_TIMES, page_keys, before=batch_id)
-            .join(batch.select("nomor_pkk").distinct().hint("rebalance"), "nomor_pkk", "left_semi")
-            .unionByName(new_pages)
+        old_pages = read_keyed_table(
+            spark, f"{output}/page-times", PAGE_TIMES, ["page_id"], before=batch_id, matching=batch.select("nomor_pkk")
         )
+        entries = new_entries.unionByName(old_entries.select(new_entries.columns))
+        pages = new_pages.unionByName(old_pages)
 
         # Going backwards in time, the last page seen before an entry is the first one after it. Nulls sort first, so
         # at equal times the pages come before the entries.
@@ -173,15 +170,14 @@ def stream_listing_page_match(
             running_window(time_line, ["nomor_pkk"], backwards, previous={"next_page": page})
             .where(F.col("listing_id").isNotNull())
             .select(
-                *entry_keys,
-                "listed_at",
+                *new_entries.columns,
                 F.when(in_time, F.col("next_page.page_id")).alias("page_id"),
                 F.when(in_time, F.floor(delay)).alias("delay_seconds"),
                 (~in_time).alias("overdue"),
             )
         )
         upsert(matches, f"{output}/rows", entry_keys, batch_id)
-        upsert(new_pages, f"{output}/page-times", page_keys, batch_id)
+        upsert(new_pages, f"{output}/page-times", ["page_id"], batch_id)
 
     _run_with_restart(landed.writeStream.foreachBatch(match).option("checkpointLocation", f"{output}/progress"), every)
     return read_keyed_table(spark, f"{output}/rows", MATCHES, entry_keys)
@@ -218,11 +214,9 @@ def stream_daily_share(
             .checkpoint()
         )
         version = F.struct("exported_at", "row_id")
-        counted = (
-            read_keyed_table(spark, f"{output}/calls", COUNTED_CALLS, ["no_pkk"], before=batch_id)
-            .join(offered, "no_pkk", "left_semi")
-            .select("no_pkk", version.alias("counted_version"), F.struct(*day, *figures).alias("counted"))
-        )
+        counted = read_keyed_table(
+            spark, f"{output}/calls", COUNTED_CALLS, ["no_pkk"], before=batch_id, matching=offered.select("no_pkk")
+        ).select("no_pkk", version.alias("counted_version"), F.struct(*day, *figures).alias("counted"))
         accepted = (
             offered.join(counted, "no_pkk", "left")
             .where(F.col("counted").isNull() | (version > F.col("counted_version")))

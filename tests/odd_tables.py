@@ -52,7 +52,7 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
 
 
 def _verifier_lists() -> list[tuple]:
-    on_both = ("PT LISTED", "PT Listed (Induk)", "NA", "NEVER SEEN")
+    on_both = ("PT LISTED", "PT LISTED", "PT Listed (Induk)", "NA", "NEVER SEEN")
     shared = [(verifier, name) for verifier in on_both for name in ("extract", "relabel")]
     return [*shared, ("ONLY EXTRACT", "extract"), ("ONLY RELABEL", "relabel"), ("PT RIVAL", "other")]
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,6 +43,20 @@ def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
     return str(folder)
 
 
+def write_archive(folder: Path, rows: DataFrame) -> str:
+    """A data folder whose archive has one pilotage call per ``id`` of ``rows``, with their other columns as given."""
+    defaults = {
+        "row_id": F.col("id"),
+        "exported_at": F.timestamp_seconds(F.lit(0)),
+        "no_pkk": F.format_string("PKK.DN.QXAAA.%07d", "id"),
+        "layanan": F.lit("SPK PANDU"),
+    }
+    archive = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
+    archive.write.parquet(f"{folder}/report_rows.parquet")
+    pq.write_table(pa.table({"verifier": ["PT LISTED"], "list_name": ["relabel"]}), folder / "verifier_lists.parquet")
+    return str(folder)
+
+
 @cache
 def load_tables(data_dir: str) -> dict[str, list[dict]]:
     return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
@@ -59,10 +74,10 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
-def read_csv_files(folder: Path) -> list[list[list[str]]]:
-    """The records of each part file below ``folder``. A byte-order mark stays at the start of the first field."""
+def read_csv_files(folder: Path, pattern: str = "*.csv") -> list[list[list[str]]]:
+    """The records of each CSV file below ``folder``. A byte-order mark stays at the start of the first field."""
     files = []
-    for path in sorted(folder.rglob("part-*")):
+    for path in sorted(folder.rglob(pattern)):
         with path.open(newline="", encoding="utf-8") as file:
             files.append(list(csv.reader(file)))
     return files

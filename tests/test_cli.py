@@ -32,9 +32,7 @@ def test_every_command_has_help():
     assert all(name in text for name in cli.commands())
 
 
-def test_a_result_is_previewed_or_saved(spark, odd_dir, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
-
+def test_a_result_is_previewed_or_saved(spark, odd_dir, tmp_path, capsys):
     cli.main(["relabel-counts", odd_dir])
     cli.main(["--save", str(tmp_path / "result"), "relabel-counts", odd_dir])
 

@@ -7,11 +7,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fairway.jobs import crawl, extraction
-from fairway.jobs.inputs import read_ports
-from fairway.plans.worklist import single_run
-from fairway.sources.portal import Portal, http_get
-from fairway.sources.tables import read_table
+from fairway.plans import extraction
+from fairway.schema import CRAWL_RUNS, DETAIL_PAGES
+from fairway.sources.portal import Portal, crawl, crawl_runs, create_lookups, http_get
+from tests.odd_tables import START
 from tests.support import assert_same_rows
 
 PAGE = """
@@ -40,34 +39,46 @@ def made_up_portal() -> Portal:
 
 def test_a_crawl_retries_listings_lands_every_response_and_feeds_the_report(spark, tmp_path):
     data_dir = str(tmp_path)
-    portal.create_lookups(spark, data_dir)
-    ports = read_ports(spark, data_dir)
+    create_lookups(spark, data_dir)
+    ports = spark.read.parquet(f"{data_dir}/ports.parquet")
+    run = spark.createDataFrame([(1, START, ["IDJKT"], 2025, [1, 2, 3], ["dn"], None)], CRAWL_RUNS)
 
-    summary = crawl.crawl_runs(single_run(spark, ["IDJKT"], 2025, [1, 2, 3], ["dn"]), ports, made_up_portal(), data_dir)
+    summary = crawl_runs(run, ports, made_up_portal(), data_dir)
 
+    listings = spark.read.parquet(f"{data_dir}/listing_fetches.parquet")
     assert_same_rows(summary, [("IDJKT", 3, 7, 2, 1)])
+    assert_same_rows(listings.groupBy("request_id", "call_month").count().drop("request_id"), [(1, 3), (2, 1), (3, 3)])
     assert_same_rows(
-        read_table(spark, data_dir, "listing_fetches").select("call_month", "attempt", "http_status"),
+        listings.select("call_month", "attempt", "http_status"),
         [(1, 1, 429), (1, 2, 200), (1, 3, 200), (2, 1, 200), (3, 1, None), (3, 2, None), (3, 3, None)],
     )
     report = extraction.pilotage_report(spark, data_dir)
     assert_same_rows(report.select("nama_kapal", "kategori_spk"), [("KM A", "PELINDO")] * 2)
 
-    lookup = crawl.crawl_runs(single_run(spark, lookup="PKK.1"), ports, made_up_portal(), data_dir)
+    run = spark.createDataFrame([(2, START, None, None, None, None, "PKK.1")], CRAWL_RUNS)
+    lookup = crawl_runs(run, ports, made_up_portal(), data_dir)
 
     assert_same_rows(lookup, [(None, 0, 0, 1, 1)])
-    landed = read_table(spark, data_dir, "detail_pages").orderBy("page_id").collect()
+    landed = spark.read.parquet(f"{data_dir}/detail_pages.parquet").orderBy("page_id").collect()
     assert len({page.page_id for page in landed}) == 3
     assert [page.port_code for page in landed] == ["IDJKT", "IDJKT", None]
 
 
+def test_a_lookup_that_gets_no_answer_is_landed_as_a_failure(spark, tmp_path):
+    nowhere = (tmp_path / "absent").as_uri()
+    create_lookups(spark, str(tmp_path))
+
+    assert_same_rows(crawl(spark, str(tmp_path), nowhere, nowhere, call_number="PKK.1"), [(None, 0, 0, 1, 0)])
+
+
 def test_a_task_keeps_to_its_number_of_requests_at_once(spark):
     def get(url, timeout):
         time.sleep(0.01)
         return sum(thread.name.startswith("ThreadPool") for thread in threading.enumerate()), None
 
     calls = spark.range(40).select(F.col("id").cast("string").alias("nomor_pkk"))
-    fetched = Portal("list", "page", tasks=1, requests_per_task=3, get=get).fetch_pages(calls, first_id=1)
+    portal = Portal("list", "page", tasks=1, requests_per_task=3, get=get)
+    fetched = portal.fetch(calls, "nomor_pkk", portal.ask_for_page, DETAIL_PAGES)
 
     assert fetched.agg(F.max("http_status")).first()[0] == 3
 

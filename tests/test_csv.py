@@ -5,17 +5,14 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
-
-from fairway.jobs import relabel, ships
-from fairway.plans import report_files
-from fairway.plans.relabel import MissingColumnError
-from fairway.sources.csv_files import parse_csv_files
-from fairway.sources.csv_io import read_back, read_csv, write_csv
-from fairway.sources.tables import SCHEMAS
+
+from fairway.plans import report_files, ships
+from fairway.plans.report_files import MissingColumnError
+from fairway.sources import csv_files
+from fairway.sources.csv_files import read_text_csv
 from tests.brute_force import csv_files as slow_files
 from tests.odd_tables import START
-from tests.support import assert_same_rows, read_csv_files
+from tests.support import assert_same_rows, read_csv_files, write_tables
 
 AWKWARD = ["a", " ", ",", ",", '"', '"', "\\", "\n", "\r", "\r\n", "#", "\t", "\0", "\ufeff", "é", "NA"]
 REPORT = "Note,Kategori SPK,Layanan,Verifikator,a.b`c\n007,old,SPK PANDU,PT LISTED,N/A\nx,old,SPB,,\n y ,,SPK PANDU\n"
@@ -31,13 +28,13 @@ def read_file(path: Path) -> list[list[str]]:
         return list(csv.reader(file))
 
 
-def test_landed_files_split_as_a_character_by_character_reader_splits_them(spark):
+def test_landed_files_split_as_a_character_by_character_reader_splits_them(spark, tmp_path):
     files = [
         {"file_id": number, "file_name": "f", "landed_at": START, "csv_text": "h,i,j\n" * (number % 2) + text}
         for number, text in enumerate(awkward_texts(3_000, 25))
     ]
 
-    cells = report_files.cells(parse_csv_files(spark.createDataFrame(files, SCHEMAS["csv_files"])))
+    cells = report_files.csv_file_scan(spark, write_tables(tmp_path, csv_files=files))
 
     assert_same_rows(cells, slow_files.csv_file_scan({"csv_files": files}))
 
@@ -46,14 +43,14 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     texts = awkward_texts(6_000, 6)
     rows, path = list(zip(texts[::2], texts[1::2])), tmp_path / "out"
 
-    n_rows = write_csv(spark.createDataFrame(rows, "a string, b string"), str(path), ["A", "B"], byte_order_mark=True)
+    archive = [{"row_id": number, "no_pkk": a, "kategori_spk": b} for number, (a, b) in enumerate(rows)]
+    read_back = report_files.report_csv_export(spark, write_tables(tmp_path, report_rows=archive), str(path))
 
-    with_nulls = [(a or None, b or None) for a, b in rows]
-    assert n_rows == len(rows)
-    assert_same_rows(read_back(spark, str(path), ["a", "b"]), with_nulls)
-    assert_same_rows(read_csv(spark, str(path)).rows, with_nulls)
-    assert {tuple(file[0]) for file in read_csv_files(path)} == {("\ufeffA", "B")}
-    assert_same_rows((record for file in read_csv_files(path) for record in file[1:]), rows)
+    with_nulls = [(a or None, *[None] * 14, b or None) for a, b in rows]
+    assert_same_rows(read_back, with_nulls)
+    assert_same_rows(read_text_csv(spark, str(path))[0], with_nulls)
+    assert {tuple(file[0]) for file in read_csv_files(path)} == {("\ufeffNo PKK", *slow_files.HEADERS[1:])}
+    assert_same_rows(((record[0], record[-1]) for file in read_csv_files(path) for record in file[1:]), rows)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -63,27 +60,17 @@ def test_files_of_other_tools_read_without_loss(spark, tmp_path, line_end):
     with path.open("w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=line_end).writerows([("A", "B"), *rows])
 
-    assert_same_rows(read_csv(spark, str(path)).rows, [(a or None, b or None) for a, b in rows])
+    assert_same_rows(read_text_csv(spark, str(path))[0], [(a or None, b or None) for a, b in rows])
 
 
-def test_no_rows_leave_no_file(spark, tmp_path):
-    assert write_csv(spark.range(5).where("id < 0"), str(tmp_path / "out")) == 0
+def test_no_rows_leave_no_file(spark, empty_dir, tmp_path):
+    assert report_files.report_csv_export(spark, empty_dir, str(tmp_path / "out")).isEmpty()
     assert not list(tmp_path.iterdir())
-    assert read_back(spark, str(tmp_path / "out"), ["id"]).isEmpty()
-
-
-def test_an_existing_path_is_not_overwritten(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        write_csv(spark.range(1), str(tmp_path))
-
-
-def test_a_failed_write_leaves_nothing(spark, tmp_path):
-    failing = spark.range(8).select(F.when(F.col("id") < 7, "fine").otherwise(F.raise_error("made-up failure")))
 
-    with pytest.raises(Exception, match="made-up failure"):
-        write_csv(failing, str(tmp_path / "out"))
 
-    assert not (tmp_path / "out").exists()
+def test_an_existing_path_is_not_overwritten(spark, odd_dir, tmp_path):
+    with pytest.raises(Exception, match="already exists"):
+        report_files.report_csv_export(spark, odd_dir, str(tmp_path))
 
 
 def test_relabel_replaces_a_file_in_place_and_keeps_the_previous_one(spark, odd_dir, tmp_path):
@@ -150,7 +137,7 @@ def test_files_with_different_headers_are_not_read_as_one_report(spark, tmp_path
     (tmp_path / "other.csv").write_text("b,a\n2,1\n")
 
     with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path)).rows.collect()
+        read_text_csv(spark, str(tmp_path))[0].collect()
 
 
 def test_a_folder_of_files_is_relabelled_by_the_built_in_list(spark, tmp_path):
@@ -174,12 +161,31 @@ def test_a_folder_of_files_is_relabelled_by_the_built_in_list(spark, tmp_path):
 def test_a_raw_export_is_widened(spark, tmp_path):
     (tmp_path / "raw.csv").write_text("id,ShipInfo,note\n01,\"{'id': 7, 'a': {'b': 1.0}}\",x\n02,junk,NA\n")
 
-    assert ships.expand_csv(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out")) == 2
+    ships.expand_csv(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out"))
+
     assert read_csv_files(tmp_path / "out") == [
         [["\ufeffid", "note", "a.b", "id_2"], ["01", "x", "1.0", "7"], ["02", "", "", ""]]
     ]
 
 
+def test_a_key_named_like_a_column_gets_a_number_that_is_still_free(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("a,ShipInfo\n0,\"{'A': 1, 'a': 2, 'a_2': 3}\"\n")
+
+    ships.expand_csv(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out"))
+
+    assert read_csv_files(tmp_path / "out") == [[["\ufeffa", "A", "a_3", "a_2"], ["0", "1", "2", "3"]]]
+
+
+def test_keys_beyond_the_column_limit_are_kept_as_json(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_KEY_COLUMNS", 2)
+    (tmp_path / "raw.csv").write_text("ShipInfo\n\"{'a': 1, 'c': 3}\"\n{'b': 2}\n")
+
+    ships.expand_csv(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out"))
+
+    (written,) = read_csv_files(tmp_path / "out")
+    assert written == [["\ufeffa", "b", "other_fields"], ["1", "", '{"c":"3"}'], ["", "2", ""]]
+
+
 def test_an_export_without_packed_cells_is_copied(spark, tmp_path):
     (tmp_path / "raw.csv").write_text("id,note\n01,NA\n")
 

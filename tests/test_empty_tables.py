@@ -16,6 +16,9 @@ def needs_only_a_data_folder(job) -> bool:
 
 @pytest.mark.parametrize("name", [name for name, job in commands().items() if needs_only_a_data_folder(job)])
 def test_a_job_without_input_succeeds(spark, empty_dir, name):
+    # Each job has to find the shared folder by itself, whichever job ran before it.
+    spark.sparkContext.setCheckpointDir(None)
+
     n_rows = len(commands()[name](spark, empty_dir).collect())
 
     assert n_rows == {"report-column-profile": 16, "approx-distinct-ships": 1}.get(name, 0)

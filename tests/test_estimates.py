@@ -1,17 +1,17 @@
 """Sketches and samples against the exact figures."""
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from fairway.jobs import estimates
-from fairway.jobs.inputs import read_orders
-from fairway.plans.estimates import distinct_ships, heavy_companies, ship_sketches, stratified_sample
+from fairway.plans import estimates
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, load_tables, records, run_sql
+from tests.support import assert_same_rows, load_tables, records, run_sql, write_archive, write_tables
 
 
 @pytest.fixture
@@ -35,16 +35,17 @@ def test_distinct_ships_are_close_at_every_grain(spark, data_dir, located_orders
         assert row.approx_ships == pytest.approx(len({order["ship"] for order in groups[row[:3]]}), rel=0.03, abs=1)
 
 
-def test_a_sketch_of_many_ships_stays_small_and_close(spark):
-    orders = spark.range(400_000).select(
-        (F.col("id") % 150_000).cast("string").alias("ship"),
-        (F.col("id") % 7).cast("string").alias("port_code"),
-        F.current_date().alias("order_month"),
+def test_a_sketch_of_many_ships_stays_small_and_close(spark, tmp_path):
+    calls = spark.range(400_000).select(
+        "id",
+        (F.col("id") % 150_000).cast("string").alias("nama_kapal"),
+        F.format_string("2024-0%d-01 00:00:00", F.col("id") % 7 + 1).alias("eta"),
     )
-    sketches = ship_sketches(orders)
 
-    assert sketches.agg(F.max(F.length("ships"))).first()[0] < 20_000
-    assert distinct_ships(sketches).where("grain = 'all'").first().approx_ships == pytest.approx(150_000, rel=0.03)
+    ships = estimates.approx_distinct_ships(spark, write_archive(tmp_path, calls), str(tmp_path / "sketches"))
+
+    assert spark.read.parquet(str(tmp_path / "sketches")).agg(F.max(F.length("ships"))).first()[0] < 20_000
+    assert ships.where(F.col("grain") == "all").first().approx_ships == pytest.approx(150_000, rel=0.03)
 
 
 def test_tonnage_quantiles_lie_at_the_right_ranks(spark, data_dir, located_orders):
@@ -67,12 +68,12 @@ def test_heavy_companies_of_a_small_archive_are_exact(spark, data_dir):
     assert_same_rows(estimates.approx_heavy_companies(spark, data_dir), expected)
 
 
-def test_heavy_companies_stay_within_the_error_when_the_sketch_overflows(spark):
+def test_heavy_companies_stay_within_the_error_when_the_sketch_overflows(spark, tmp_path):
     place = F.col("id") % 1_000
     name = F.when(place < 333, "third").when(place < 343, "just enough").when(place < 351, "too few")
-    archive = spark.range(500_000).select(name.otherwise(F.col("id").cast("string")).alias("nama_perusahaan"))
+    archive = spark.range(500_000).withColumn("nama_perusahaan", name.otherwise(F.col("id").cast("string")))
 
-    found = heavy_companies(archive, Fraction(1, 100), Fraction(1, 1_000)).collect()
+    found = estimates.approx_heavy_companies(spark, write_archive(tmp_path, archive)).collect()
 
     counts = {row.company: row.approx_rows for row in found}
     assert counts == pytest.approx({"third": 166_500, "just enough": 5_000}, abs=500)
@@ -92,9 +93,39 @@ def test_the_sample_has_the_right_size_and_weight_and_no_bias(spark, data_dir, l
     assert sum(places) / len(places) == pytest.approx(0.5, abs=1.2 / math.sqrt(len(places)))
 
 
-def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark, sample_dir):
-    orders = read_orders(spark, sample_dir)
-    sample = set(stratified_sample(orders, 20, seed=1).collect())
+def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark, sample_dir, tmp_path):
+    tables = load_tables(sample_dir)
+    reversed_dir = write_tables(tmp_path, **tables | {"report_rows": tables["report_rows"][::-1]})
+
+    sample = set(estimates.audit_sample(spark, sample_dir, seed=1).collect())
+
+    assert set(estimates.audit_sample(spark, reversed_dir, seed=1).collect()) == sample
+    assert set(estimates.audit_sample(spark, sample_dir, seed=2).collect()) != sample
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(2, 5), Fraction(1)])
+def test_no_pair_of_similar_fleets_is_missed(spark, tmp_path, many_partitions, threshold):
+    chance = random.Random(7)
+    fleets = [{int(40 ** chance.random()) for _ in range(chance.randint(1, 14))} for _ in range(150)]
+    fleets = {f"PT {number:03d}": ships for number, ships in enumerate(fleets + fleets[:5])}
+    calls = [(company, ship) for company, ships in fleets.items() for ship in [*ships, *ships, None]]
+    rows = [(number, *call) for number, call in enumerate(calls)]
+    archive = spark.createDataFrame(rows, "id long, nama_perusahaan string, nama_kapal string")
+
+    found = estimates.approx_shared_fleets(spark, write_archive(tmp_path, archive), threshold, min_ships=2)
+
+    pairs = combinations((company for company in fleets if len(fleets[company]) >= 2), 2)
+    overlaps = [(a, b, len(fleets[a] & fleets[b]), len(fleets[a] | fleets[b])) for a, b in pairs]
+    expected = [(*pair, both, both / either) for *pair, both, either in overlaps if both >= threshold * either]
+    assert expected
+    assert_same_rows(found, expected)
+
+
+def test_a_ship_in_every_fleet_does_not_pair_them_all(spark, tmp_path):
+    calls = spark.range(300_000).select(
+        "id",
+        F.floor(F.col("id") / 3).cast("string").alias("nama_perusahaan"),
+        F.when(F.col("id") % 3 == 0, "KM HOT").otherwise(F.col("id").cast("string")).alias("nama_kapal"),
+    )
 
-    assert set(stratified_sample(orders.repartition(5).orderBy("gt"), 20, seed=1).collect()) == sample
-    assert set(stratified_sample(orders, 20, seed=2).collect()) != sample
+    assert estimates.approx_shared_fleets(spark, write_archive(tmp_path, calls)).isEmpty()

@@ -8,8 +8,7 @@ from urllib.parse import unquote
 import pyarrow.parquet as pq
 import pytest
 
-from fairway.jobs import archive, extraction, listings, market, pages, relabel, ships, table_records
-from fairway.operators import joins
+from fairway.plans import extraction, listings, market, pages, report_files, ships
 from tests.brute_force import csv_files as slow_files
 from tests.brute_force import extraction as slow_extraction
 from tests.brute_force import grouped
@@ -47,7 +46,7 @@ def test_the_report_is_written_under_its_headers_and_the_run_says_what_happened(
 
 
 def test_listings_too_large_to_broadcast_give_the_same_report(spark, odd_dir, tables, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(extraction, "BROADCAST_BYTES", 0)
 
     assert_same_rows(extraction.pilotage_report(spark, odd_dir), slow_extraction.pilotage_report(tables))
 
@@ -75,7 +74,9 @@ def test_each_call_found_gets_one_file_and_the_others_a_warning(spark, odd_dir,
     extraction.single_call_report(spark, odd_dir, output=str(out))
 
     written = {unquote(folder.name): read_csv_files(folder) for folder in out.glob("nomor_pkk=*")}
-    rows = slow_extraction.reported(tables)
+    asked = {run["lookup_pkk"] for run in tables["crawl_runs"]}
+    rows = {number: row for number, row in slow_extraction.reported(tables).items() if number in asked}
+    assert rows
     assert written == {f"nomor_pkk={number}": [[HEADERS, list(row)]] for number, row in rows.items()}
     assert "No data found for" in caplog.text
 
@@ -110,7 +111,7 @@ def test_unreadable_pages_are_quarantined_with_their_markup(spark, odd_dir, tabl
 def test_the_refetch_queue_holds_the_listed_calls_without_a_page(spark, odd_dir, out):
     problems = listings.listing_page_reconcile(spark, odd_dir, str(out))
 
-    assert_same_rows(spark.read.parquet(str(out)), problems.where("problem <> 'unlisted'"))
+    assert_same_rows(spark.read.parquet(str(out)), problems.where(problems["problem"] != "unlisted"))
 
 
 def test_unreadable_files_are_reported(spark, odd_dir, tables, out):
@@ -124,7 +125,7 @@ def test_each_good_file_is_rewritten_with_its_own_columns(spark, odd_dir, tables
     report_files.csv_folder_relabel(spark, odd_dir, str(out))
 
     for file, (_, outcome, *_) in zip(tables["csv_files"], slow_files.csv_folder_relabel(tables)):
-        written = read_csv_files(out / f"file_id={file['file_id']}")
+        written = read_csv_files(out, f"{file['file_id']}.csv")
         if outcome != "rewritten":
             assert not written
             continue
@@ -138,9 +139,19 @@ def test_rewritten_files_can_be_kept_as_a_table(spark, odd_dir, tmp_path):
     report_files.csv_folder_relabel(spark, odd_dir, str(tmp_path / "files"))
     report_files.csv_folder_relabel(spark, odd_dir, str(tmp_path / "table"), as_table=True)
 
-    files = {path.parent.name: path.read_bytes().decode() for path in tmp_path.glob("files/*/part-*")}
+    files = {path.name: path.read_bytes().decode() for path in tmp_path.glob("files/*.csv")}
     rows = pq.read_table(tmp_path / "table").to_pylist()
-    assert {f"file_id={row['file_id']}": row["csv_text"] + "\n" for row in rows} == files
+    assert {f"{row['file_id']}.csv": row["csv_text"] for row in rows} == files
+
+
+def test_rewritten_files_go_only_to_a_new_folder_which_is_then_marked_complete(spark, odd_dir, tmp_path):
+    folder = tmp_path / "laporan é 100%"
+
+    report_files.csv_folder_relabel(spark, odd_dir, str(folder))
+
+    assert (folder / "_SUCCESS").exists() and read_csv_files(folder)
+    with pytest.raises(FileExistsError):
+        report_files.csv_folder_relabel(spark, odd_dir, str(folder))
 
 
 def test_the_widened_export_has_a_row_per_export_and_a_column_per_key(spark, odd_dir, tables, out):

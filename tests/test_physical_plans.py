@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from fairway.jobs import listings, market, pages, ships
-from tests.support import executed_plan
+from fairway.plans import listings, market, models, services, ships
+from fairway.sources.storage import read_keyed_table, upsert
+from tests.support import configured, executed_plan, write_archive
 
 
 def test_orders_are_filtered_and_pruned_in_the_scan_and_thinned_before_the_shuffle(spark, sample_dir):
@@ -42,3 +44,25 @@ def test_matching_entries_with_pages_sorts_and_shuffles_no_markup(spark, sample_
     plan = executed_plan(listings.listed_call_pages(spark, sample_dir))
 
     assert all(re.search("Generate|FileScan", line) for line in plan.splitlines() if "html#" in line)
+
+
+def test_a_hot_ship_is_split_in_the_join_with_its_own_aggregate(spark, tmp_path):
+    ship = F.when(F.col("id") % 3 == 0, "KM HOT").otherwise(F.col("id").cast("string"))
+    data_dir = write_archive(tmp_path, spark.range(90_000).withColumn("nama_kapal", ship))
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with configured(spark, small_limits):
+        assert "Join(skew=true) [ship#" in executed_plan(models.unusual_call_scores(spark, data_dir))
+
+
+def test_looking_up_keys_narrows_a_keyed_table_before_its_versions_are_compared(spark, tmp_path):
+    for number in range(2):
+        upsert(spark.range(10), str(tmp_path), ["id"], number)
+
+    plan = executed_plan(read_keyed_table(spark, str(tmp_path), "id bigint", ["id"], matching=spark.range(2)))
+
+    assert plan.index("Partial") < plan.index("BroadcastHashJoin")
