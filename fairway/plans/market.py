@@ -169,15 +169,20 @@ def share_with_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
     misspelt = verifier_near_matches(spark, data_dir)
 
-    return (
+    # Orders are counted before the join, so that a verifier with a great many of them does not skew it.
+    per_verifier = (
         build_orders(archive, verifier_lists)
         .where(F.col("port_code").isNotNull())
-        .join(misspelt, F.col("verifier") == F.col("verifikator"), "left")
+        .groupBy("port_code", "verifier", "category")
+        .agg(F.count("*").alias("n_own"))
+    )
+    return (
+        per_verifier.join(misspelt, F.col("verifier") == F.col("verifikator"), "left")
         .groupBy("port_code")
         .agg(
-            F.count("*").alias("n_orders"),
-            F.count_if(F.col("category") == LISTED).alias("n_pelindo"),
-            F.count("suggested").alias("n_misspelt"),
+            F.sum("n_own").alias("n_orders"),
+            F.sum(F.when(F.col("category") == LISTED, F.col("n_own")).otherwise(0)).alias("n_pelindo"),
+            F.sum(F.when(F.col("suggested").isNotNull(), F.col("n_own")).otherwise(0)).alias("n_misspelt"),
         )
         .withColumn("order_share", F.col("n_pelindo") / F.col("n_orders"))
         .withColumn("corrected_share", (F.col("n_pelindo") + F.col("n_misspelt")) / F.col("n_orders"))

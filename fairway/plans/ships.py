@@ -61,10 +61,15 @@ def ship_info_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ship_info_expand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the exports as CSV with one column per key found in their packed cells, and return the cells added."""
+    """Write the exports as CSV with one column per key found in their packed cells, and return the cells added.
+
+    The exports keep whatever other columns they have, so a table without packed cells is copied unchanged.
+    """
     shared = ensure_checkpoint_dir(spark)
     output = output or f"{shared}/ship-exports-{uuid4()}"
-    exports = spark.read.schema(SHIP_EXPORTS).parquet(f"{data_dir}/ship_exports.parquet")
+    exports = spark.read.parquet(f"{data_dir}/ship_exports.parquet")
+    if "ship_info" not in exports.columns:
+        exports = exports.withColumn("ship_info", F.lit(None).cast("string"))
 
     own_columns = exports.drop("ship_info").columns
     unpacked = unpack_cells(exports).select(*own_columns, "leaves").checkpoint()
@@ -88,7 +93,7 @@ def expand_csv(spark: SparkSession, source: str, output: str, packed_header: str
         packed = rows.columns[headers.index(packed_header)]
         headers.remove(packed_header)
         cleaned = rows.withColumns({name: null_if_missing(F.col(name)) for name in rows.columns})
-        unpacked = unpack_cells(cleaned.withColumnRenamed(packed, "ship_info"))
+        unpacked = unpack_cells(cleaned.withColumnRenamed(packed, "ship_info"), keep_order=True)
         rows, headers = widen_leaves(unpacked.select(*rows.drop(packed).columns, "leaves").checkpoint(), headers)
 
     if not headers:
@@ -229,14 +234,19 @@ def orders_with_particulars(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unpack_cells(exports: DataFrame) -> DataFrame:
+def unpack_cells(exports: DataFrame, keep_order: bool = False) -> DataFrame:
     """Add how each ``ship_info`` cell reads. Its text is never run as code, and no text makes this fail.
 
     ``parsed_as`` is ``missing``, ``json``, ``requoted``, ``literal`` or ``unreadable``. If the value ``is_object``,
     ``n_keys`` counts its members and ``leaves`` lists those that are not objects themselves, nested ones under
     dot-joined keys, each with its ``type`` and its ``value`` as text. Any other cell has no keys and no leaves.
+
+    Exports whose files are too few to occupy all cores are spread over them, unless they have to ``keep_order``.
     """
     reading = StructType.fromDDL(READING)
+    cores = exports.sparkSession.sparkContext.defaultParallelism
+    if not keep_order and exports.rdd.getNumPartitions() < cores:
+        exports = exports.repartition(cores, "export_id")
 
     @F.arrow_udf(reading)
     def read_cells(cells: pa.Array) -> pa.Array:

@@ -128,6 +128,7 @@ def build_outlines(pages: list[str]) -> dict[str, pa.Array]:
     tags_and_texts = pc.split_pattern(tokens.flatten(), ">", max_splits=1).flatten()
     tag_places = np.arange(0, len(tags_and_texts), 2)
 
+    # Each text goes with the tag that follows it.
     texts = tags_and_texts.take(np.roll(tag_places + 1, 1))
     has_entity = pc.match_substring(texts, "&")
     decoded = pa.array(map(_decode, texts.filter(has_entity).to_pylist()), pa.string())
@@ -140,6 +141,7 @@ def build_outlines(pages: list[str]) -> dict[str, pa.Array]:
     opens, closes, is_badge, tag_mentions = (np.take(flag, tag_of) for flag in flags)
     ends = _pair_tags(np.take(pa.array(names).dictionary_encode().indices.to_numpy(), tag_of), opens, closes)
 
+    # From here on, a set of tokens is a boolean mask, and a span is the difference of two running counts.
     def named(*wanted: str) -> np.ndarray:
         return opens & np.take([name in wanted for name in names], tag_of)
 

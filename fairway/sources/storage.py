@@ -90,13 +90,12 @@ def upsert(changes: DataFrame, folder: str, keys: Sequence[str], number: int) ->
     kind = "changes"
     if len(versions) > CHANGES_PER_SNAPSHOT:
         stored = read_keyed_table(spark, folder, changes.drop("removed").schema.toDDL(), keys)
-        changes_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("removed"))
         changes = (
-            changes.unionByName(stored, allowMissingColumns=True)
-            .withColumn("age", F.row_number().over(changes_first))
-            .fillna(False, "removed")
+            changes.withColumn("is_new", F.lit(True))
+            .unionByName(stored.withColumns({"is_new": F.lit(False), "removed": F.lit(False)}))
+            .withColumn("age", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("is_new"))))
             .where((F.col("age") == 1) & ~F.col("removed"))
-            .drop("age")
+            .drop("is_new", "age")
         )
         kind = "snapshot"
     (

@@ -5,6 +5,7 @@ import logging
 from pathlib import Path
 from urllib.parse import unquote
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -169,6 +170,13 @@ def test_the_widened_export_has_a_row_per_export_and_a_column_per_key(spark, odd
     )
 
 
+def test_exports_without_packed_cells_are_copied(spark, tmp_path, out):
+    pq.write_table(pa.table({"export_id": [1], "note": ["NA"]}), tmp_path / "ship_exports.parquet")
+
+    assert ships.ship_info_expand(spark, str(tmp_path), str(out)).isEmpty()
+    assert data_records(out, ["\ufeffexport_id", "note"]) == [["1", "NA"]]
+
+
 def test_table_records_are_saved_as_json_and_as_csv(spark, odd_dir, tables, out):
     pages.table_records_export(spark, odd_dir, str(out))
 
