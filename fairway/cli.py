@@ -47,7 +47,6 @@ JOB_MODULES = [
 SPARK_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.checkpoint.compress": "true",
     # Pages and orders compress well and are costly per row, so even a small shuffle is worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Streams keep state for every call they have seen, which must not have to fit on the heap.

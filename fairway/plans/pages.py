@@ -72,7 +72,7 @@ def captain_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each page's captain from the badge nearest to a captain label, as the badge has it and cleaned."""
     fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     return (
-        outline_pages(usable_pages(fetches), "page_id")
+        outline_pages(usable_pages(fetches), "page_id", with_badges=True)
         .select("page_id", captain_badge().alias("badge_text"))
         .withColumn("captain", clean_captain(F.col("badge_text")))
     )
@@ -146,7 +146,7 @@ def call_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     fact_lines = F.transform(F.get("facts", SHIP_TABLE), lambda fact: F.concat_ws(": ", fact["key"], fact["value"]))
     return (
-        outline_pages(current_pages(fetches), "nomor_pkk", "page_id")
+        outline_pages(current_pages(fetches), "nomor_pkk", "page_id", with_badges=True)
         .transform(with_title)
         .withColumn("facts", fact_tables())
         .transform(with_schedule)

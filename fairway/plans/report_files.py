@@ -279,10 +279,10 @@ def csv_file_scan(spark: SparkSession, data_dir: str, output: str | None = None)
 
     files = parse_csv_files(landed).checkpoint()
     unreadable = files.where(F.col("problem").isNotNull()).select("file_id", "file_name", "problem")
-    counted = Observation()
-    unreadable.observe(counted, F.count("*").alias("n_files")).write.parquet(output)
-    if counted.get["n_files"]:
-        log.warning("%d files could not be read; they are listed in %s", counted.get["n_files"], output)
+    unreadable.write.parquet(output)
+    n_unreadable = spark.read.schema(unreadable.schema).parquet(output).count()
+    if n_unreadable:
+        log.warning("%d files could not be read; they are listed in %s", n_unreadable, output)
 
     return (
         files.select("file_id", "header", F.posexplode("records").alias("record_index", "record"))

@@ -6,7 +6,7 @@ Services always stand in the order in which the page lists them, never in the or
 import logging
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairway.functions.call_page import (
@@ -144,6 +144,36 @@ def all_pilotage_services(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hidden_pilotage_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each port how many piloted calls the report misses, and how that shifts the listed operator's share.
+
+    A call counts once, with the first pilotage service on its titled current page. ``reported_share`` is the share
+    among the calls that reach the report, and ``full_share`` that among all of them.
+    """
+    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+
+    listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST).distinct()
+    first_pilotage = F.slice(F.filter("departures", lambda service: service["layanan"] == PILOTAGE), 1, 1)
+    in_report = F.get("departures", 0)["layanan"] == PILOTAGE
+    n_listed = F.col("verifier").isNotNull().cast("int")
+    return (
+        outline_pages(current_pages(fetches), "port_code")
+        .transform(with_title)
+        .where(F.col("title").isNotNull())
+        .select("port_code", page_services("departure").alias("departures"))
+        .select("port_code", in_report.alias("in_report"), F.inline(first_pilotage))
+        .join(listed, F.col("verifikator") == F.col("verifier"), "left")
+        .groupBy(F.coalesce("port_code", F.lit("")).alias("port_code"))
+        .agg(
+            F.count("*").alias("n_piloted"),
+            F.count_if(~F.col("in_report")).alias("n_hidden"),
+            F.avg(F.when(F.col("in_report"), n_listed)).alias("reported_share"),
+            F.avg(n_listed).alias("full_share"),
+        )
+    )
+
+
 def service_status_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a table of the statuses that each call's services went through, and from when to when each was seen.
 

@@ -10,7 +10,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairway.functions.values import SECONDS_PER_DAY
@@ -43,6 +43,23 @@ def port_stay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.withColumnsRenamed({"n_rows": "n_orders", "n_timed": "n_stays"})
 
 
+def pilotage_notice_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how long before a ship's departure its pilot is ordered, by port and category, to plan pilots' shifts.
+
+    An order is timed if both times are known and it was not placed after the expected departure.
+    """
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+
+    notice = F.unix_seconds("etd") - F.unix_seconds("ordered_at")
+    orders = (
+        build_orders(archive, verifier_lists)
+        .where(F.col("port_code").isNotNull())
+        .withColumn("seconds", F.when(notice >= 0, notice))
+    )
+    return duration_statistics(orders, ["port_code", "category"]).withColumnRenamed("n_rows", "n_orders")
+
+
 def berth_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each berth the most ships scheduled there at once, when that first happens, and how long it is in use.
 
@@ -269,16 +286,14 @@ def port_fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("from_port") != F.col("to_port"))
             .select(*ROUTE, F.col("total_seconds") + F.col("onward_seconds"), F.lit(n_hops))
         )
-        improved = Observation()
         (
             routes.union(longer)
             .groupBy(ROUTE)
             .agg(F.min(F.struct("total_seconds", "n_hops")).alias("best"))
             .select(*ROUTE, "best.*")
-            .observe(improved, F.count_if(F.col("n_hops") == n_hops).alias("n_routes"))
             .write.parquet(f"{work}/{n_hops}")
         )
         routes = spark.read.schema(direct.schema).parquet(f"{work}/{n_hops}")
-        if not improved.get["n_routes"]:
+        if routes.where(F.col("n_hops") == n_hops).isEmpty():
             break
     return routes.join(direct.select(*ROUTE, F.col("total_seconds").alias("direct_seconds")), ROUTE, "left")

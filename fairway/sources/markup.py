@@ -33,12 +33,11 @@ from pyspark.sql.types import StructType
 OUTLINE = """
     pieces array<string>,
     headings array<struct<start: int, size: int, tag: string>>,
-    badges array<struct<start: int, size: int>>,
     cells array<struct<start: int, size: int, is_header: boolean>>,
     rows array<struct<start: int, size: int, marked: boolean>>,
-    tables array<struct<start: int, size: int>>,
-    nearby_badges array<struct<piece: int, badge: int>>
+    tables array<struct<start: int, size: int>>
 """
+BADGES = "badges array<struct<start: int, size: int>>, nearby_badges array<struct<piece: int, badge: int>>"
 
 # Tags that may hold a page's title, most trusted first; the class of a badge; the header of a service table.
 TITLE_TAGS = ["h1", "h2", "h3", "h4", "title"]
@@ -100,12 +99,14 @@ def current_pages(fetches: DataFrame) -> DataFrame:
     )
 
 
-def outline_pages(pages: DataFrame, *keep: str) -> DataFrame:
+def outline_pages(pages: DataFrame, *keep: str, with_badges: bool = False) -> DataFrame:
     """The columns ``keep`` and the outline of each row's ``html``. No page, however broken, makes this fail.
 
-    Spark cannot push a filter through this step, so narrow ``pages`` first.
+    Spark can neither push a filter through this step nor prune what it computes. So narrow ``pages`` first, and ask for
+    the two columns about badges only where they are needed.
     """
     source = pages.select(*keep, F.coalesce("html", F.lit("")).cast("binary").alias("markup"))
+    outline_schema = StructType.fromDDL(f"{OUTLINE}, {BADGES}" if with_badges else OUTLINE)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,14 +114,15 @@ def outline_pages(pages: DataFrame, *keep: str) -> DataFrame:
                 *kept, markup = batch.slice(offset, PAGES_PER_CHUNK).columns
                 # A call that is looked up again and again lands as identical copies; those are parsed once.
                 copies = markup.dictionary_encode()
-                outline = build_outlines([page.decode(errors="replace") for page in copies.dictionary.to_pylist()])
+                texts = [page.decode(errors="replace") for page in copies.dictionary.to_pylist()]
+                outline = build_outlines(texts, with_badges)
                 parts = [part.take(copies.indices) for part in outline.values()]
                 yield pa.record_batch(kept + parts, [*keep, *outline])
 
-    return source.mapInArrow(parse, StructType(source.schema.fields[:-1] + StructType.fromDDL(OUTLINE).fields))
+    return source.mapInArrow(parse, StructType(source.schema.fields[:-1] + outline_schema.fields))
 
 
-def build_outlines(pages: list[str]) -> dict[str, pa.Array]:
+def build_outlines(pages: list[str], with_badges: bool = True) -> dict[str, pa.Array]:
     """The outline columns of ``pages``. They become one run of tokens, each a tag with the text before it."""
     wrapped = [f"{PAGE_START}>{IRREGULAR_MARKUP.sub(_regular_markup, page)}<{PAGE_END}>" for page in pages]
     tokens = pc.split_pattern(pa.array(wrapped, pa.string()), "<")
@@ -162,18 +164,20 @@ def build_outlines(pages: list[str]) -> dict[str, pa.Array]:
     n_pieces = count_on_page(is_piece)
     n_mentions = np.cumsum(tag_mentions | pc.match_substring(texts, SERVICE_HEADER).to_numpy(zero_copy_only=False))
     marked = tag_mentions[is_row] | (n_mentions[ends[is_row]] > n_mentions[is_row])
-    badge = _nearby_badges(np.flatnonzero(opens), ends, count_on_page(is_badge))
-    is_near = is_piece & (badge >= 0)
-    nearby = pa.record_batch({"piece": n_pieces[is_near] - 1, "badge": badge[is_near]})
-    return {
+    outline = {
         "pieces": per_page(is_piece, texts.filter(is_piece)),
         "headings": spans(is_heading, n_pieces, tag=pa.array(names).take(tag_of[is_heading])),
-        "badges": spans(is_badge, n_pieces),
         "cells": spans(is_cell, n_pieces, is_header=named("th")[is_cell]),
         "rows": spans(is_row, count_on_page(is_cell), marked=marked),
         "tables": spans(named("table"), count_on_page(is_row)),
-        "nearby_badges": per_page(is_near, nearby.to_struct_array()),
     }
+    if with_badges:
+        badge = _nearby_badges(np.flatnonzero(opens), ends, count_on_page(is_badge))
+        is_near = is_piece & (badge >= 0)
+        nearby = pa.record_batch({"piece": n_pieces[is_near] - 1, "badge": badge[is_near]})
+        outline["badges"] = spans(is_badge, n_pieces)
+        outline["nearby_badges"] = per_page(is_near, nearby.to_struct_array())
+    return outline
 
 
 def _regular_markup(match: re.Match) -> str:

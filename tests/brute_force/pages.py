@@ -226,6 +226,16 @@ def all_pilotage_services(tables):
                 yield number, at, fetch["page_id"], *order, category, service is page.first("departure")
 
 
+def hidden_pilotage_by_port(tables):
+    ports = {fetch["page_id"]: fetch["port_code"] or "" for fetch in tables["detail_pages"]}
+    firsts = [min(services) for services in grouped(all_pilotage_services(tables), lambda row: row[0]).values()]
+    for port, calls in grouped(firsts, lambda row: ports[row[2]]).items():
+        listed = [category == "PELINDO" for *_, category, _ in calls]
+        reported = [category == "PELINDO" for *_, category, in_report in calls if in_report]
+        reported_share = sum(reported) / len(reported) if reported else None
+        yield port, len(calls), len(calls) - len(reported), reported_share, sum(listed) / len(listed)
+
+
 def service_status_history(tables):
     seen = [
         (fetch["nomor_pkk"], code, lines[0].status, fetch["fetched_at"])

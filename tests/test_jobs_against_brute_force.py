@@ -29,6 +29,7 @@ JOBS = {
     pages.page_validation: slow_pages,
     pages.page_layout_drift: slow_pages,
     services.all_pilotage_services: slow_pages,
+    services.hidden_pilotage_by_port: slow_pages,
     services.service_status_history: slow_pages,
     services.service_approval_times: slow_pages,
     services.service_sequence_variants: slow_pages,
