@@ -17,6 +17,7 @@ from fairway.sources.storage import ensure_checkpoint_dir
 # Names are compared by their ASCII letters and digits alone, in upper case.
 IGNORED_IN_NAMES = "[^A-Za-z0-9]+"
 DIGEST_LENGTH = 64
+SECTION_LENGTH = 128
 
 # With these weights a slip of one letter needs some ships in common, and a name that differs in a quarter of its
 # letters needs nearly all.
@@ -181,17 +182,28 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     Each name is filed under every pattern with a wildcard in place of one character or between two; names are one edit
     apart exactly if they share a pattern. A pattern holds at most one name per letter or digit and one without any, so
     37 in all, and these are linked to the first of them, not to each other.
+
+    A pattern spells out only the section around its wildcard. The rest is a digest that is taken once per section, so
+    a very long name is not copied once for each of its characters.
     """
-    plain, at, n_replaced = F.col("plain"), F.col("at"), F.col("n_replaced")
+    plain, section, at, n_replaced = F.col("plain"), F.col("section"), F.col("at"), F.col("n_replaced")
+
+    def section_from(start: Column) -> Column:
+        length = SECTION_LENGTH - 1 + n_replaced
+        rest = F.concat(F.left(plain, start), F.lit("*"), F.substr(plain, start + length + 1))
+        return F.struct(F.substr(plain, start + 1, length).alias("section"), short_key(rest).alias("rest"))
+
+    section_starts = F.sequence(F.lit(0), F.length(plain) - n_replaced, F.lit(SECTION_LENGTH))
     # The number of partitions is given, since adaptive execution would merge these rows before they unfold.
     return (
         names.select("node", "plain")
         .repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
         .distinct()
         .withColumn("n_replaced", F.explode(F.lit([0, 1])))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(plain) - n_replaced)))
-        .withColumn("pattern", F.concat(F.left(plain, at), F.lit("?"), F.substr(plain, at + n_replaced + 1)))
-        .groupBy(short_key(F.col("pattern")))
+        .select("node", "n_replaced", F.inline(F.transform(section_starts, section_from)))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(section) - n_replaced)))
+        .withColumn("pattern", F.concat(F.left(section, at), F.lit("?"), F.substr(section, at + n_replaced + 1)))
+        .groupBy("rest", "pattern")
         .agg(F.collect_list("node").alias("nodes"))
         .where(F.size("nodes") > 1)
         .select(F.array_min("nodes").alias("source"), F.explode("nodes").alias("target"))

@@ -131,7 +131,9 @@ def test_fastest_routes_prefer_fewer_hops_and_skip_unreachable_ports(spark, tmp_
     assert_same_rows(actual, [*direct, ("AD", 3, 2, 9), ("BD", 2, 2, None)])
 
 
-def test_one_edit_links_are_true_and_connect_every_close_pair(spark, chance):
+@pytest.mark.parametrize("section_length", [identity.SECTION_LENGTH, 3])
+def test_one_edit_links_are_true_and_connect_every_close_pair(spark, chance, monkeypatch, section_length):
+    monkeypatch.setattr(identity, "SECTION_LENGTH", section_length)
     texts = sorted({"".join(chance.choices("ABC", k=chance.randint(1, 7))) for _ in range(150)})
 
     def close(one, other):
@@ -145,3 +147,14 @@ def test_one_edit_links_are_true_and_connect_every_close_pair(spark, chance):
 
     assert all(close(*link) for link in links)
     assert all(hubs[one] & hubs[other] for one, other in combinations(texts, 2) if close(one, other))
+
+
+def test_very_long_names_are_compared_in_full(spark, chance, tmp_path):
+    name = "".join(chance.choices("ABC", k=50_000))
+    spellings = [name, name, name[:-1] + "X", name[1:], name[:-2] + "YY"]
+    archive = spark.createDataFrame(enumerate(spellings), "id long, nama_perusahaan string")
+
+    groups = identity.company_name_groups(spark, write_archive(tmp_path, archive)).collect()
+
+    numbered = {spellings.index(row.company): spellings.index(row.canonical) for row in groups}
+    assert numbered == {0: 0, 2: 0, 3: 0, 4: 4}
