@@ -203,7 +203,7 @@ def page_services(*phases: str) -> Column:
     phase is ``arrival``, ``departure`` or ``other``. Given ``phases``, the services of other phases are left out.
     """
 
-    def line(row: Column, index: Column) -> Column:
+    def line_of(row: Column, index: Column) -> Column:
         cells = spanned("cells", row.withField("size", F.least(row["size"], F.lit(len(SERVICE_FIELDS)))))
         code = text_of(F.get("cells", row["start"]))
         phase = F.when(code.isin(ARRIVAL_SERVICES), "arrival").when(code.isin(DEPARTURE_SERVICES), "departure")
@@ -222,9 +222,9 @@ def page_services(*phases: str) -> Column:
         F.filter(later_tables, lambda rows: F.array_contains(rows["marked"], True)),
         lambda rows: F.filter(rows, lambda row, index: (index > 0) & (row["size"] >= MIN_SERVICE_CELLS)),
     )
-    lines = F.transform(F.flatten(service_rows), line)
+    lines = F.transform(F.flatten(service_rows), line_of)
     if phases:
-        lines = F.filter(lines, lambda one: one["phase"].isin(*phases))
+        lines = F.filter(lines, lambda line: line["phase"].isin(*phases))
     return F.transform(F.transform(lines, with_texts), record)
 
 

@@ -156,7 +156,7 @@ def hidden_pilotage_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST).distinct()
     first_pilotage = F.slice(F.filter("departures", lambda service: service["layanan"] == PILOTAGE), 1, 1)
     in_report = F.get("departures", 0)["layanan"] == PILOTAGE
-    n_listed = F.col("verifier").isNotNull().cast("int")
+    is_listed = F.col("verifier").isNotNull().cast("int")
     return (
         outline_pages(current_pages(fetches), "port_code")
         .transform(with_title)
@@ -168,8 +168,8 @@ def hidden_pilotage_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("n_piloted"),
             F.count_if(~F.col("in_report")).alias("n_hidden"),
-            F.avg(F.when(F.col("in_report"), n_listed)).alias("reported_share"),
-            F.avg(n_listed).alias("full_share"),
+            F.avg(F.when(F.col("in_report"), is_listed)).alias("reported_share"),
+            F.avg(is_listed).alias("full_share"),
         )
     )
 

@@ -140,17 +140,17 @@ def overlapping_ship_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     last_block = F.floor(F.col("last_partner") / STAYS_PER_BLOCK)
     end_of_stretch = F.least(F.col("stretch") + BLOCKS_PER_STRETCH - 1, last_block)
     # The number of partitions is given, since adaptive execution would merge these rows before they unfold.
-    firsts = (
+    first_calls = (
         stays.where(F.col("last_partner") > F.col("number"))
         .withColumn("stretch", F.explode(F.sequence(first_block, last_block, F.lit(BLOCKS_PER_STRETCH))))
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "no_pkk", "stretch")
         .withColumn("block", F.explode(F.sequence("stretch", end_of_stretch)))
         .alias("first")
     )
-    seconds = stays.withColumn("block", F.floor(F.col("number") / STAYS_PER_BLOCK)).alias("second")
+    second_calls = stays.withColumn("block", F.floor(F.col("number") / STAYS_PER_BLOCK)).alias("second")
     overlap = F.unix_seconds(F.least("first.etd", "second.etd")) - F.unix_seconds("second.eta")
     return (
-        firsts.join(seconds, ["ship", "block"])
+        first_calls.join(second_calls, ["ship", "block"])
         .where(F.col("second.number").between(F.col("first.number") + 1, F.col("first.last_partner")))
         .select(
             F.col("first.no_pkk").alias("first_call"),

@@ -327,7 +327,7 @@ def stream_crawl_sessions(
 
 
 def _portion_backlog(spark: SparkSession, table: str, staging: str) -> dict:
-    """The file source options that feed what ``table`` holds so far to a stream in two batches.
+    """The file source options that feed what ``table`` holds so far to a stream in at most two batches.
 
     A folder is streamed in place. A batch cannot be smaller than a file, so a table that is one file is first split
     into ``staging``, unless an earlier start has done so.
