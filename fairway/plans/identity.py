@@ -3,13 +3,11 @@
 Each builds links between records without comparing all pairs, and then follows chains of links of any length.
 """
 
-from itertools import count
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairway.functions.values import CALL_NUMBER, null_if_missing
+from fairway.operators.graph import connected_components
 from fairway.plans.ships import clean_exports
 from fairway.schema import REPORT_ROWS, SHIP_EXPORTS
 from fairway.sources.storage import ensure_checkpoint_dir
@@ -208,46 +206,3 @@ def one_edit_links(names: DataFrame) -> DataFrame:
         .where(F.size("nodes") > 1)
         .select(F.array_min("nodes").alias("source"), F.explode("nodes").alias("target"))
     )
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node it is connected to, for every node that is not that one itself.
-
-    Edges run between ``source`` and ``target``. This alternates the large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014). The links never grow in number, a chain of any length takes
-    few steps, and a node's neighbours are only ever aggregated to their minimum, never gathered.
-    """
-    spark = edges.sparkSession
-    work = f"{ensure_checkpoint_dir(spark)}/components-{uuid4()}"
-    for step in count():
-        links = (
-            edges.where(F.col("source") != F.col("target"))
-            .select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-            .distinct()
-        )
-        # A written table cuts the lineage, and unlike a checkpoint it tells Spark its true size.
-        links.write.parquet(f"{work}/{step}")
-        links = spark.read.schema(links.schema).parquet(f"{work}/{step}")
-
-        # The links form stars once every node with a lower neighbour has no other neighbour at all.
-        unsettled = (
-            links.withColumn("node", F.explode(F.array("high", "low")))
-            .groupBy("node")
-            .agg(F.count("*").alias("n_neighbours"), F.bool_or(F.col("node") == F.col("high")).alias("has_lower"))
-            .where(F.col("has_lower") & (F.col("n_neighbours") > 1))
-        )
-        if unsettled.isEmpty():
-            break
-
-        # Every node hands its higher neighbours to its lowest one. Rebalancing lets Spark split a hub's links.
-        lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")).hint("rebalance")
-        links = (
-            links.join(lowest, F.col("low") == F.col("node"), "left")
-            .select("high", F.coalesce("lowest", "low").alias("low"))
-            .checkpoint()
-        )
-        # Every node keeps only its lowest neighbour, and hands its other lower neighbours to that one.
-        lowest = links.groupBy("high").agg(F.min("low").alias("target")).hint("rebalance")
-        moved = F.when(F.col("low") == F.col("target"), F.col("high")).otherwise(F.col("low"))
-        edges = links.join(lowest, "high").select(moved.alias("source"), "target")
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
