@@ -113,7 +113,9 @@ PROSE = [
 # An n-gram of these words alone says nothing.
 FILLERS = "a all an and any are be by can de for in is it may no not of on or that the this to with you".split()
 
-VARIANTS = 8
+VERSION = r"(?i)(version|v\.)? ?\b[0-9][0-9.]*"
+
+VARIANTS = 6
 DROPPED_PERCENT = 15
 TEMPERATURES = [0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 3.0]
 
@@ -173,10 +175,12 @@ def find_license_statements(
     grams = _with_ngrams(paragraphs.withColumn("text_hash", F.xxhash64("text")))
     statements = _classify(grams, model).where(F.col("probabilities")[model.labels.index(NONE)] < 0.5)
 
-    wordings = [(family, text, text) for table in (NAMES, PASSAGES) for family in table for text in table[family]]
+    # A family is the same in every version, so templates are compared without their version numbers.
+    wordings = [(family, text) for table in (NAMES, PASSAGES) for family in table for text in table[family]]
     templates = (
-        _literal_table(documents.sparkSession, wordings, "predicted string, template string, text string")
+        _literal_table(documents.sparkSession, wordings, "predicted string, template string")
         .where(F.col("predicted") != UNKNOWN)
+        .withColumn("text", F.regexp_replace("template", VERSION, ""))
         .transform(_with_ngrams)
         .groupBy("predicted")
         .agg(F.collect_list(F.struct("template", _telling(F.col("grams")).alias("grams"))).alias("templates"))
@@ -207,8 +211,13 @@ def train_license_model(
     ensure_checkpoint_dir(spark)
     labels = [NONE, *NAMES]
     unseen = NAMES[UNKNOWN][::3]
-    named = [(family, name) for family in NAMES for name in NAMES[family]]
-    rows = [(family, form.format(name), name in unseen) for family, name in named for form in STATEMENTS]
+    rows = [
+        (family, form.format(wording), name in unseen)
+        for family, names in NAMES.items()
+        for name in names
+        for wording in sorted({name, re.sub(VERSION, "", name)})
+        for form in STATEMENTS
+    ]
     rows += [(family, text, False) for family, texts in (PASSAGES | {NONE: PROSE}).items() for text in texts] * 4
     # Most paragraphs with any of these words just happen to have a few of them, apart and in no particular order.
     words = [word for _, text, is_unseen in rows if not is_unseen for word in re.findall(r"\w+", text.lower())]
@@ -222,7 +231,7 @@ def train_license_model(
     if labelled is not None:
         usable = labelled.select("label", "text").where(F.col("label").isin(labels) & F.col("text").isNotNull())
         sample = _with_ngrams(usable.orderBy(F.xxhash64("text", "label")).limit(max_examples))
-        examples = examples.unionByName(sample.withColumns({"unseen": F.lit(False), "row": F.hash("text")}))
+        examples = examples.unionByName(sample.withColumns({"unseen": F.lit(False), "row": F.hash("grams")}))
 
     def stays(gram: Column) -> Column:
         return (F.col("variant") == 0) | (F.pmod(F.xxhash64("row", "variant", gram), 100) >= DROPPED_PERCENT)

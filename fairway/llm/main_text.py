@@ -343,7 +343,7 @@ def compose_page(seed: int) -> str:
     style = draw.choice(["semantic", "semantic", "named", "named", "bare"])
 
     def words(most: int) -> str:
-        return "lorem " * round(most ** draw.uniform(0.25, 1))
+        return "lorem " * round(most ** draw.triangular(0, 1, 0.8))
 
     def some(make, least: int, most: int) -> str:
         return "".join(make() for _ in range(draw.randint(least, most)))
@@ -421,7 +421,9 @@ def compose_page(seed: int) -> str:
 
     brand = draw.choice(["<h1><a>{}</a></h1>", "<h1>{}</h1>", "<a>{}</a>", "<div>{}</div>", "<p>{}</p>"])
     masthead = maybe(box(brand.format(words(5)) + maybe(links()), "header"), 0.7) + maybe(box(links(), "nav"), 0.8)
-    page = notice() + masthead + notice() + middle + maybe(form(), 0.2) + notice() + notice(0.9, "footer")
+    top, bottom = notice() + masthead + notice(), maybe(form(), 0.2) + notice() + notice(0.9, "footer")
+    page = top + middle + bottom
     page = draw.choices([page, box(page, "div", wrappers, ""), f"<form>{page}</form>", article], [11, 7, 1, 1])[0]
-    page = draw.choices([f"<body>{page}", f'<body {LABEL}="content">{title}{body}'], [19, 1])[0]
+    unboxed = title + body if style == "bare" else draw.choice([title + body, top + title + body + bottom])
+    page = draw.choices([f"<body>{page}", f'<body {LABEL}="content">{unboxed}'], [9, 1])[0]
     return f"<html><head><title>{words(9)}</title></head>{page}</body></html>"

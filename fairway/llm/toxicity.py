@@ -125,21 +125,21 @@ def score_toxicity(
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         folding, automaton = Folding(), ahocorasick.Automaton()
         for term, is_exception in [*((term, False) for term in lexicon), *((phrase, True) for phrase in exceptions)]:
-            words = folding.fold(term)
-            key = f" {words}" if term.endswith("*") else f" {words} "
-            automaton.add_word(key, (term, len(key), is_exception))
+            if words := folding.fold(term):
+                key = f" {words}" if term.endswith("*") else f" {words} "
+                automaton.add_word(key, (term, len(key), is_exception))
         automaton.make_automaton()
 
         def scan_text(text: str | None) -> tuple[list[str], float, int]:
             folded = f" {folding.fold(text or '')} "
-            hits, excused = [], set()
+            hits, excused_until = [], {}
             for last, (term, length, is_exception) in automaton.iter(folded) if len(automaton) else ():
                 first = last - length + 1
                 if is_exception:
-                    excused.update(range(first, last))
+                    excused_until |= dict.fromkeys(range(first, last), folded.find(" ", last))
                 else:
-                    hits.append((first, term))
-            matches = [term for first, term in hits if first not in excused]
+                    hits.append((first, last, term))
+            matches = [term for first, last, term in hits if last > excused_until.get(first, -1)]
             return matches, math.fsum(map(lexicon.get, matches)), folded.count(" ") - 1
 
         for texts in batches:
