@@ -27,7 +27,7 @@ from fairway.schema import (
     RIVAL,
     TONNAGES_KEY,
 )
-from fairway.sources.markup import TITLE_TAGS, outline_pages
+from fairway.sources.markup import FETCH_KEYS, TITLE_TAGS, newest_per_call, outline_pages
 
 # A title is a call number, which starts with the marker, then the separator, then the ship's name.
 CALL_MARKER = "PKK."
@@ -228,20 +228,21 @@ def page_services(*phases: str) -> Column:
     return F.transform(F.transform(lines, with_texts), record)
 
 
-def pilotage_rows(pages: DataFrame, verifier_lists: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` and the sixteen report columns, for those of the usable ``pages`` that are reported.
+def pilotage_rows(pages: DataFrame, verifier_lists: DataFrame, current_only: bool = False) -> DataFrame:
+    """The ``FETCH_KEYS`` and the sixteen report columns, for those of the usable ``pages`` that are reported.
 
     A page is reported if it has a title and its first departure service is pilotage. Pilotage further down the page is
     left out, as it is in the archive. The label says whether the verifier is exactly one on the extraction's list.
+    With ``current_only``, a call is reported by its newest page or not at all.
     """
     listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST).distinct()
     first_departure = F.slice(page_services("departure"), 1, 1)
-    return (
-        outline_pages(pages, *keep)
-        .select("*", F.inline(first_departure))
-        .where(F.col("layanan") == PILOTAGE)
+    outlines = outline_pages(pages, *FETCH_KEYS).select("*", F.inline_outer(first_departure))
+    # A page without pilotage is read no further. It keeps a blank row, since it may supersede a page that has some.
+    if_piloted = F.when(F.col("layanan") == PILOTAGE, F.array(F.struct(outlines.drop(*FETCH_KEYS).columns)))
+    rows = (
+        outlines.select(*FETCH_KEYS, F.inline_outer(if_piloted))
         .transform(with_title)
-        .where(F.col("title").isNotNull())
         .withColumn("facts", fact_tables())
         .transform(with_schedule)
         .transform(with_particulars, TONNAGES_KEY)
@@ -254,5 +255,6 @@ def pilotage_rows(pages: DataFrame, verifier_lists: DataFrame, *keep: str) -> Da
                 "kategori_spk": F.when(F.col("verifier").isNotNull(), LISTED).otherwise(RIVAL),
             }
         )
-        .select(*keep, *REPORT_COLUMNS)
+        .select(*FETCH_KEYS, *REPORT_COLUMNS, "title")
     )
+    return (newest_per_call(rows) if current_only else rows).where(F.col("title").isNotNull()).drop("title")

@@ -7,6 +7,7 @@ import logging
 import math
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,23 +35,21 @@ from fairway.schema import (
     WHOLE_YEAR,
 )
 from fairway.sources.csv_files import CSV_WRITE_OPTIONS
-from fairway.sources.markup import current_pages, usable_pages
+from fairway.sources.markup import usable_pages
 from fairway.sources.storage import ensure_checkpoint_dir, live_versions, read_keyed_table, upsert
 
 log = logging.getLogger(__name__)
 
-# The most that is sent to every executor on purpose, and what a row costs there besides its text.
-BROADCAST_BYTES = 32 * 1024 * 1024
-ROW_OVERHEAD_BYTES = 64
-
 # How many of the calls that were not found are named in the log.
 NAMED_IN_LOG = 20
 
+# More ports than this take further instalments, since each one's folder is moved by name.
+MAX_PORTS_PER_INSTALMENT = 10_000
+
 PORT_REPORT = f"""
-    listing_id bigint, item_index int, port_code string, kind string, call_year int, call_month int, {REPORT},
-    port string, instalment string
+    listing_id bigint, item_index int, port_code string, kind string, call_year int, call_month int, {REPORT}
 """
-FINISHED_PORTS = "port_code string, call_year int, instalment string"
+FINISHED_PORTS = "port_code string, call_year int"
 MERGED_REPORT = f"{REPORT}, as_of timestamp, merge_action string, merge_number int"
 
 
@@ -101,27 +100,19 @@ def pilotage_report(
 def extract_listed_calls(fetches: DataFrame, pages: DataFrame, verifier_lists: DataFrame) -> DataFrame:
     """Every entry of the listings ``fetches`` with the report row of its call's current page, null if there is none.
 
-    Listings that cannot be used are counted in a warning and passed over. Only the current pages of listed calls are
-    parsed, each once.
+    Listings that cannot be used are counted in a warning and passed over. The pages of listed calls are parsed where
+    they lie, and only their report rows are shuffled.
     """
     listings = parse_listings(fetches).select("listing_id", *BATCH_KEYS, "usable", "items").checkpoint()
-    n_failed, entry_bytes = listings.agg(
-        F.count_if(~F.col("usable")),
-        F.sum(F.size("items") * ROW_OVERHEAD_BYTES + F.octet_length(F.array_join("items", ""))),
-    ).first()
+    n_failed = listings.where(~F.col("usable")).count()
     if n_failed:
         log.warning("%d listing responses failed or could not be read; going on without them", n_failed)
     entries = listings.select("listing_id", *BATCH_KEYS, F.posexplode("items").alias("item_index", "nomor_pkk"))
     entries = entries.where(F.col("nomor_pkk").isNotNull())
 
-    # Few enough numbers are broadcast, so that no other call's page is shuffled. Otherwise the pages are first thinned
-    # to one per call, so that a much-fetched call cannot skew the join.
-    numbers = entries.select("nomor_pkk")
-    if (entry_bytes or 0) <= BROADCAST_BYTES:
-        wanted_pages = current_pages(pages.join(F.broadcast(numbers), "nomor_pkk", "left_semi"))
-    else:
-        wanted_pages = current_pages(pages).join(numbers.distinct(), "nomor_pkk")
-    return entries.join(pilotage_rows(wanted_pages, verifier_lists, "nomor_pkk"), "nomor_pkk", "left")
+    rows = pilotage_rows(usable_pages(pages, wanted=entries), verifier_lists, current_only=True)
+    # Adaptive execution splits a much-listed call only if the other side is not already partitioned by the join key.
+    return entries.join(rows.drop("fetched_at", "page_id").hint("rebalance"), "nomor_pkk", "left")
 
 
 def expand_runs(runs: DataFrame, ports: DataFrame) -> DataFrame:
@@ -207,12 +198,12 @@ def pilotage_report_runs(spark: SparkSession, data_dir: str, output: str | None
 def pilotage_report_resume(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, instalments: int = 2, output: str | None = None
 ) -> DataFrame:
-    """Build a year's report, with the listing entry behind each row, as a table divided by port.
+    """Build a year's report, with the listing entry behind each row, as a table divided by year and port.
 
     The ports are taken in ``instalments``. Each starts from nothing but the ledger of finished ports in ``output``,
-    exactly as a restart after a crash does, so the job can be stopped at any moment and run again. The ledger names the
-    instalment that finished a port, and only that one's rows count: whatever an interrupted instalment left behind is
-    superseded without being deleted.
+    exactly as a restart after a crash does, so the job can be stopped at any moment and run again. A port's rows enter
+    the table whole, by a rename, and whatever an interrupted run left for that port is first moved out to
+    ``superseded``. So any Parquet reader of ``rows`` sees each row once.
     """
     shared = ensure_checkpoint_dir(spark)
     output = output or f"{shared}/report-by-port-{uuid4()}"
@@ -222,36 +213,42 @@ def pilotage_report_resume(
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
 
     rows_path, ledger_path = f"{output}/rows", f"{output}/finished_ports"
-    spark.createDataFrame([], PORT_REPORT).write.mode("ignore").partitionBy("port", "instalment").parquet(rows_path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop_path(output).getFileSystem(spark._jsc.hadoopConfiguration())
+    year_folder = hadoop_path(f"{rows_path}/year={year}")
+    files.mkdirs(year_folder)
     spark.createDataFrame([], FINISHED_PORTS).write.mode("ignore").parquet(ledger_path)
 
     in_year = F.col("call_year") == year
     fetches = fetches.where(in_year & F.col("call_month").isin(*WHOLE_YEAR) & F.col("kind").isin(*BOTH_KINDS))
-    ports_per_instalment = math.ceil(ports.count() / instalments)
+    ports_per_instalment = min(math.ceil(ports.count() / instalments), MAX_PORTS_PER_INSTALMENT)
     while True:
         finished = spark.read.schema(FINISHED_PORTS).parquet(ledger_path).where(in_year)
         unfinished = ports.join(finished, "port_code", "left_anti")
         next_ports = unfinished.orderBy("port_code").limit(ports_per_instalment).checkpoint()
-        if next_ports.isEmpty():
+        folder_names = {f"port={row.port_code or '__HIVE_DEFAULT_PARTITION__'}" for row in next_ports.collect()}
+        if not folder_names:
             break
-        instalment = F.lit(f"{year}-{uuid4()}").alias("instalment")
+        draft, superseded = (hadoop_path(f"{output}/{place}/{uuid4()}") for place in ("drafts", "superseded"))
         (
             extract_listed_calls(fetches.join(next_ports, "port_code", "left_semi"), pages, verifier_lists)
             .where(F.col("no_pkk").isNotNull())
-            .select("listing_id", "item_index", *BATCH_KEYS, *REPORT_COLUMNS, instalment)
-            .withColumn("port", F.col("port_code"))
+            .select("listing_id", "item_index", *BATCH_KEYS, *REPORT_COLUMNS, F.col("port_code").alias("port"))
             .hint("rebalance", "port")
-            .write.mode("append")
-            .partitionBy("port", "instalment")
-            .parquet(rows_path)
+            .write.partitionBy("port")
+            .parquet(draft.toString())
         )
-        next_ports.select("port_code", F.lit(year).alias("call_year"), instalment).write.parquet(ledger_path, "append")
+        for source, target in (year_folder, superseded), (draft, year_folder):
+            for folder in (status.getPath() for status in files.listStatus(source)):
+                if unquote(folder.getName()) in folder_names:
+                    if not (files.mkdirs(target) and files.rename(folder, hadoop_path(target, folder.getName()))):
+                        raise OSError(f"Could not move {folder.toString()} to {target.toString()}")
+        files.delete(draft, True)
+        next_ports.withColumn("call_year", F.lit(year)).write.parquet(ledger_path, "append")
         log.info("Stored another instalment of ports in %s", output)
 
-    stored = spark.read.schema(PORT_REPORT).parquet(rows_path)
-    return stored.join(finished, ["port_code", "instalment"], "left_semi").select(
-        "listing_id", "item_index", *BATCH_KEYS, *REPORT_COLUMNS
-    )
+    stored = spark.read.schema(f"{PORT_REPORT}, port string").parquet(year_folder.toString())
+    return stored.drop("port")
 
 
 def single_call_report(
@@ -267,13 +264,18 @@ def single_call_report(
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
     if call_number:
         lookups = spark.createDataFrame([(0, call_number)], "run_id bigint, nomor_pkk string")
-        pages = pages.where(F.col("nomor_pkk") == call_number)
+        pages = usable_pages(pages.where(F.col("nomor_pkk") == call_number))
     else:
         runs = spark.read.schema(CRAWL_RUNS).parquet(f"{data_dir}/crawl_runs.parquet")
         lookups = runs.where(F.col("lookup_pkk") != "").select("run_id", F.col("lookup_pkk").alias("nomor_pkk"))
-        pages = pages.join(lookups, "nomor_pkk", "left_semi")
+        pages = usable_pages(pages, wanted=lookups)
 
-    found = pilotage_rows(current_pages(pages), verifier_lists, "nomor_pkk").checkpoint()
+    found = (
+        pilotage_rows(pages, verifier_lists, current_only=True)
+        .join(lookups, "nomor_pkk", "left_semi")
+        .select("nomor_pkk", *REPORT_COLUMNS)
+        .checkpoint()
+    )
     if not found.isEmpty():
         found.toDF("nomor_pkk", *REPORT_HEADERS).write.options(**CSV_WRITE_OPTIONS).partitionBy("nomor_pkk").csv(output)
         log.info("Saved the calls that were found to %s", output)
@@ -312,7 +314,7 @@ def report_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     merge_number = live_versions(spark, output)[-1].number + 1
     stored = read_keyed_table(spark, output, MERGED_REPORT, ["no_pkk"]).select("no_pkk", "as_of")
     changes = (
-        pilotage_rows(usable_pages(pages), verifier_lists, "page_id", "fetched_at")
+        pilotage_rows(usable_pages(pages), verifier_lists)
         .withColumn("age", F.row_number().over(per_call.orderBy(F.desc("fetched_at"), F.desc("page_id"))))
         .where(F.col("age") == 1)
         .join(stored, "no_pkk", "left")

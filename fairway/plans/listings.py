@@ -21,7 +21,7 @@ from fairway.schema import (
     PORTS,
     WHOLE_YEAR,
 )
-from fairway.sources.markup import current_pages, outline_pages
+from fairway.sources.markup import FETCH_KEYS, newest_per_call, outline_pages, usable_pages
 from fairway.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -242,15 +242,15 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     listed = parse_listings(fetches).select(*BATCH_KEYS, F.explode(F.array_compact("items")).alias("nomor_pkk"))
     fetched = pages.select("nomor_pkk").distinct().withColumn("fetched", F.lit(True))
-    current = with_title(outline_pages(current_pages(pages), "nomor_pkk")).select(
-        "nomor_pkk",
+    readings = with_title(outline_pages(usable_pages(pages), *FETCH_KEYS)).select(
+        *FETCH_KEYS,
         F.col("title").isNotNull().alias("titled"),
         F.get(page_services("departure"), 0)["layanan"].alias("first_departure"),
     )
     return (
         listed.distinct()
         .join(fetched, "nomor_pkk", "left")
-        .join(current, "nomor_pkk", "left")
+        .join(newest_per_call(readings), "nomor_pkk", "left")
         .groupBy(BATCH_KEYS)
         .agg(
             F.count("*").alias("n_calls"),

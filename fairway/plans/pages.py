@@ -25,8 +25,8 @@ from fairway.functions.call_page import (
 from fairway.functions.values import CAPTAIN_LABELS, clean_captain, utc_date
 from fairway.operators.ordered import running_window
 from fairway.schema import DETAIL_PAGES, PILOTAGE, TABLE_PAGES, TONNAGES_KEY
-from fairway.sources.csv_files import CSV_WRITE_OPTIONS, widen_cells
-from fairway.sources.markup import current_pages, outline_pages, usable_pages
+from fairway.sources.csv_files import CSV_WRITE_OPTIONS, QUOTED_BLANK, widen_cells
+from fairway.sources.markup import FETCH_KEYS, likely_among, newest_per_call, outline_pages, usable_pages
 from fairway.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -146,19 +146,20 @@ def call_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     fact_lines = F.transform(F.get("facts", SHIP_TABLE), lambda fact: F.concat_ws(": ", fact["key"], fact["value"]))
     return (
-        outline_pages(current_pages(fetches), "nomor_pkk", "page_id", with_badges=True)
+        outline_pages(usable_pages(fetches), *FETCH_KEYS, with_badges=True)
         .transform(with_title)
         .withColumn("facts", fact_tables())
         .transform(with_schedule)
         .select(
-            "nomor_pkk",
-            "page_id",
+            *FETCH_KEYS,
             "title",
             clean_captain(captain_badge()).alias("captain"),
             "eta",
             "etd",
             F.concat_ws("\n", fact_lines).alias("ship_facts"),
         )
+        .transform(newest_per_call)
+        .drop("fetched_at")
     )
 
 
@@ -166,43 +167,38 @@ def page_validation(spark: SparkSession, data_dir: str, output: str | None = Non
     """Name for every fetch the first obstacle between it and the report, and quarantine the unreadable pages.
 
     ``title_matches`` tells whether the page's title names the call that was asked for. The quarantine in ``output``
-    keeps the raw markup, which rides along through the parser so that it need not be joined back.
+    keeps the raw markup. Only usable pages are parsed, and only the markup of unreadable ones is shuffled.
     """
     shared = ensure_checkpoint_dir(spark)
     output = output or f"{shared}/page-quarantine-{uuid4()}"
     fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
-    if fetches.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        fetches = fetches.repartition(spark.sparkContext.defaultParallelism, "page_id")
 
-    outcome = (
-        F.when(~F.col("http_status").eqNullSafe(200), "fetch_failed")
-        .when(F.coalesce("html", F.lit("")) == "", "empty_page")
-        .when(F.col("title").isNull(), "no_title")
+    obstacle = (
+        F.when(F.col("title").isNull(), "no_title")
         .when(F.size("tables") == 0, "no_tables")
         .when(F.size("departures") == 0, "no_departure")
         .when(F.get("departures", 0) == PILOTAGE, "reported")
         .when(F.array_contains("departures", PILOTAGE), "pilotage_not_first")
         .otherwise("no_pilotage")
     )
-    is_unreadable = F.col("outcome").isin(UNREADABLE_PAGES)
+    failure = F.when(~F.col("http_status").eqNullSafe(200), "fetch_failed")
+    failure = failure.when(F.coalesce("html", F.lit("")) == "", "empty_page")
+    unusable = fetches.select("page_id", "nomor_pkk", failure.alias("outcome")).where(F.col("outcome").isNotNull())
     outcomes = (
-        outline_pages(fetches, "page_id", "nomor_pkk", "http_status", "html")
+        outline_pages(usable_pages(fetches), "page_id", "nomor_pkk")
         .transform(with_title)
         .withColumn("departures", page_services("departure")["layanan"])
-        .withColumn("outcome", outcome)
-        .select(
-            "page_id",
-            "nomor_pkk",
-            "outcome",
-            F.when(F.col("http_status") == 200, F.col("no_pkk") == F.col("nomor_pkk")).alias("title_matches"),
-            F.when(is_unreadable, F.col("html")).alias("html"),
-        )
+        .withColumns({"outcome": obstacle, "title_matches": F.col("no_pkk") == F.col("nomor_pkk")})
+        .select("page_id", "nomor_pkk", "outcome", "title_matches")
+        .unionByName(unusable, allowMissingColumns=True)
         .checkpoint()
     )
 
-    outcomes.where(is_unreadable).drop("title_matches").write.parquet(output)
+    unreadable = outcomes.where(F.col("outcome").isin(UNREADABLE_PAGES)).drop("title_matches")
+    markup = likely_among(fetches, unreadable, "page_id").select("page_id", "html")
+    unreadable.join(markup, "page_id").write.parquet(output)
     log.info("Quarantined the unreadable pages in %s", output)
-    return outcomes.drop("html")
+    return outcomes
 
 
 def page_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +291,8 @@ def table_records_export(spark: SparkSession, data_dir: str, output: str | None
 
     if headers:
         cells.select(F.to_json("cells")).write.text(f"{output}/json")
-        wide.toDF(*headers).write.options(**CSV_WRITE_OPTIONS).csv(f"{output}/csv")
+        blank = QUOTED_BLANK if len(headers) == 1 else ""
+        wide.toDF(*headers).write.options(**CSV_WRITE_OPTIONS).csv(f"{output}/csv", emptyValue=blank)
         log.info("Saved the table records to %s", output)
     else:
         log.info("No table records to save")

@@ -8,8 +8,7 @@ as it is, and so do the columns.
 import logging
 from uuid import uuid4
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fairway.functions.values import null_if_missing
@@ -33,7 +32,7 @@ from fairway.sources.csv_files import (
     parse_csv_files,
     read_text_csv,
 )
-from fairway.sources.storage import ensure_checkpoint_dir
+from fairway.sources.storage import ensure_checkpoint_dir, replacing, write_as_files
 
 log = logging.getLogger(__name__)
 
@@ -72,9 +71,9 @@ def report_csv_export(spark: SparkSession, data_dir: str, output: str | None = N
 def relabel_csv(spark: SparkSession, path: str, data_dir: str | None = None) -> dict[str, int]:
     """Relabel the CSV report at ``path``, a file or a folder, in place, and return the row counts.
 
-    A report that lacks a needed column is refused, and a run that fails leaves the report as it was. The previous
-    report is kept beside the new one, because the rows filtered out exist nowhere else. The list of the operator's
-    spellings is the one in ``data_dir``, or else the built-in one.
+    A report that is malformed or lacks a needed column is refused, and a run that fails leaves the report as it was.
+    The previous report is kept beside the new one, because the rows filtered out exist nowhere else. The list of the
+    operator's spellings is the one in ``data_dir``, or else the built-in one.
     """
     report, headers = read_text_csv(spark, path)
     for header in REQUIRED_HEADERS:
@@ -104,28 +103,10 @@ def relabel_csv(spark: SparkSession, path: str, data_dir: str | None = None) ->
         .toDF(BYTE_ORDER_MARK + headers[0], *headers[1:])
     )
 
-    # The new report is written to a hidden draft and takes the old one's place only once it is complete.
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    files = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    target = files.makeQualified(hadoop_path(path))
-    draft = hadoop_path(target.getParent(), f"_draft-{uuid4()}")
-    previous = hadoop_path(target.getParent(), f"_previous-{uuid4()}-{target.getName()}")
-    try:
-        relabelled.write.options(**CSV_WRITE_OPTIONS).csv(draft.toString())
-        replacement = draft
-        if files.isFile(target) and len(parts := files.globStatus(hadoop_path(draft, "part-*"))) == 1:
-            # A file is replaced by a file. A checksum that came along would make Spark reject it after any edit.
-            replacement = parts[0].getPath()
-            files.delete(hadoop_path(draft, f".{replacement.getName()}.crc"), False)
-        if not (files.rename(target, previous) and files.rename(replacement, target)):
-            raise OSError(f"Could not move the relabelled report to {path}")
-    finally:
-        if not files.exists(target):
-            files.rename(previous, target)
-        files.delete(draft, True)
-
+    with replacing(spark, path) as draft:
+        relabelled.write.options(**CSV_WRITE_OPTIONS).csv(draft)
     counts = before.get | after.get
-    log.info("Relabelled %s: %s. The previous report is kept at %s", path, counts, previous.toString())
+    log.info("Relabelled %s: %s", path, counts)
     return counts
 
 
@@ -150,33 +131,41 @@ def csv_folder_relabel(
     output = output or f"{ensure_checkpoint_dir(spark)}/relabelled-files-{uuid4()}"
     files = spark.read.schema(CSV_FILES).parquet(f"{data_dir}/csv_files.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
-    return relabel_files(files, verifier_lists, output, as_table).drop("file_name")
+    new_name = None if as_table else F.format_string("%d.csv", "file_id")
+    return relabel_files(files, verifier_lists, output, new_name).drop("file_name")
 
 
 def relabel_folder(spark: SparkSession, folder: str, output: str, data_dir: str | None = None) -> DataFrame:
     """Relabel the ``*.csv`` files below a folder into ``output``, each under its own header.
 
-    A file's id is the hash of its path. The list of the operator's spellings is the one in ``data_dir``, or else the
-    built-in one.
+    Each keeps its path below the folder, and its id is the hash of that. A file is read whole, so this is for many
+    small ones; ``relabel_csv`` takes a large one. The list of the operator's spellings is the one in ``data_dir``, or
+    else the built-in one.
     """
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    status = root.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(root)
+    if not status.isDirectory():
+        raise NotADirectoryError(folder)
     found = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
     if data_dir:
         verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
     else:
         verifier_lists = F.broadcast(spark.createDataFrame(BUILT_IN_VERIFIERS, VERIFIER_LISTS))
 
+    name = F.substr("path", F.lit(len(status.getPath().toString().rstrip("/")) + 2))
     files = found.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
+        F.xxhash64(name).alias("file_id"),
+        name.alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
-    return relabel_files(files, verifier_lists, output)
+    return relabel_files(files, verifier_lists, output, F.col("file_name"))
 
 
-def relabel_files(files: DataFrame, verifier_lists: DataFrame, output: str, as_table: bool = False) -> DataFrame:
+def relabel_files(files: DataFrame, verifier_lists: DataFrame, output: str, new_name: Column | None) -> DataFrame:
     """Write each of ``files`` that can be relabelled to ``output``, and return every file's outcome and row counts.
 
     The outcome is ``rewritten``, or else why the file is refused: ``empty``, ``malformed`` or ``missing_column``.
+    A file is stored under its ``new_name``; without one, all go into one Parquet table.
     """
 
     def quote(field: Column) -> Column:
@@ -234,40 +223,16 @@ def relabel_files(files: DataFrame, verifier_lists: DataFrame, output: str, as_t
     )
 
     rewritten = outcomes.where(is_rewritten)
-    if as_table:
+    if new_name is None:
         rewritten.select("file_id", "file_name", "csv_text").write.parquet(output)
     else:
-        write_as_files(rewritten, output)
+        write_as_files(rewritten.select(new_name.alias("name"), F.col("csv_text").alias("text")), output)
     log.info("Saved the relabelled files to %s", output)
     for refused in outcomes.where(~is_rewritten).select("file_name", "outcome").take(NAMED_IN_LOG):
         log.warning("Refused %s: %s", refused.file_name, refused.outcome)
     return outcomes.drop("csv_text")
 
 
-def write_as_files(texts: DataFrame, output: str) -> None:
-    """Store each ``csv_text`` as ``<file_id>.csv`` in the new folder ``output``, and then mark the folder as complete.
-
-    Spark's own writer would need a folder and a commit for every file, which takes far longer than its few records. So
-    the tasks write the files themselves. A task that runs again writes the same bytes under the same names.
-    """
-    spark = texts.sparkSession
-    target = spark._jvm.org.apache.hadoop.fs.Path(output)
-    hadoop_files = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    if hadoop_files.exists(target):
-        raise FileExistsError(f"{output} already exists")
-    # With its scheme spelt out, the path means the same place on every executor.
-    address = hadoop_files.makeQualified(target).toUri().toASCIIString()
-    files, folder = FileSystem.from_uri(address.replace("s3a://", "s3://"))
-
-    def store(row: Row) -> None:
-        with files.open_output_stream(f"{folder}/{row.file_id}.csv") as file:
-            file.write(row.content)
-
-    hadoop_files.mkdirs(target)
-    texts.select("file_id", F.col("csv_text").cast("binary").alias("content")).foreach(store)
-    hadoop_files.createNewFile(target.suffix("/_SUCCESS"))
-
-
 def csv_file_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read every landed CSV file, under its own header, into cells, and list the unreadable files in ``output``.
 

@@ -32,7 +32,7 @@ from fairway.schema import (
     TONNAGES_KEY,
     VERIFIER_LISTS,
 )
-from fairway.sources.markup import current_pages, outline_pages, usable_pages
+from fairway.sources.markup import FETCH_KEYS, newest_per_call, outline_pages, usable_pages
 from fairway.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -122,13 +122,14 @@ def all_pilotage_services(spark: SparkSession, data_dir: str) -> DataFrame:
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
 
     listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST).distinct()
+    departures = F.transform(page_services("departure"), lambda service, place: service.withField("place", place))
+    pilotage = F.filter(departures, lambda service: service["layanan"] == PILOTAGE)
     return (
-        outline_pages(current_pages(fetches), "nomor_pkk", "page_id")
+        outline_pages(usable_pages(fetches), *FETCH_KEYS)
         .transform(with_title)
-        .where(F.col("title").isNotNull())
-        .select("nomor_pkk", "page_id", F.posexplode(page_services("departure")).alias("place", "service"))
-        .select("nomor_pkk", "page_id", "place", "service.*")
-        .where(F.col("layanan") == PILOTAGE)
+        .select(*FETCH_KEYS, F.when(F.col("title").isNotNull(), pilotage).alias("pilotage"))
+        .transform(newest_per_call)
+        .select("nomor_pkk", "page_id", F.inline("pilotage"))
         .join(listed, F.col("verifikator") == F.col("verifier"), "left")
         .select(
             "nomor_pkk",
@@ -154,15 +155,16 @@ def hidden_pilotage_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
 
     listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST).distinct()
-    first_pilotage = F.slice(F.filter("departures", lambda service: service["layanan"] == PILOTAGE), 1, 1)
+    first_pilotage = F.get(F.filter("departures", lambda service: service["layanan"] == PILOTAGE), 0)
     in_report = F.get("departures", 0)["layanan"] == PILOTAGE
     is_listed = F.col("verifier").isNotNull().cast("int")
     return (
-        outline_pages(current_pages(fetches), "port_code")
+        outline_pages(usable_pages(fetches), *FETCH_KEYS, "port_code")
         .transform(with_title)
-        .where(F.col("title").isNotNull())
-        .select("port_code", page_services("departure").alias("departures"))
-        .select("port_code", in_report.alias("in_report"), F.inline(first_pilotage))
+        .withColumn("departures", F.when(F.col("title").isNotNull(), page_services("departure")))
+        .withColumns({"in_report": in_report, "verifikator": first_pilotage["verifikator"]})
+        .transform(newest_per_call)
+        .where(F.col("verifikator").isNotNull())
         .join(listed, F.col("verifikator") == F.col("verifier"), "left")
         .groupBy(F.coalesce("port_code", F.lit("")).alias("port_code"))
         .agg(
@@ -226,11 +228,16 @@ def service_approval_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
 
-    requested_at, approved_at = portal_time(F.col("waktu_permohonan")), portal_time(F.col("waktu_persetujuan"))
+    def timed(service: Column) -> Column:
+        requested_at, approved_at = portal_time(service["waktu_permohonan"]), portal_time(service["waktu_persetujuan"])
+        wait = F.unix_seconds(approved_at) - F.unix_seconds(requested_at)
+        return F.struct(service["layanan"].alias("layanan"), wait.alias("wait"))
+
     waits = (
-        outline_pages(current_pages(fetches), "port_code")
-        .select(F.coalesce("port_code", F.lit("")).alias("port_code"), F.inline(page_services()))
-        .withColumn("wait", F.unix_seconds(approved_at) - F.unix_seconds(requested_at))
+        outline_pages(usable_pages(fetches), *FETCH_KEYS, "port_code")
+        .withColumn("services", F.transform(page_services(), timed))
+        .transform(newest_per_call)
+        .select(F.coalesce("port_code", F.lit("")).alias("port_code"), F.inline("services"))
         .withColumn("seconds", F.when(F.col("wait") >= 0, F.col("wait")))
     )
     statistics = duration_statistics(waits, ["port_code", "layanan"])
@@ -246,8 +253,9 @@ def service_sequence_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
 
     variants = (
-        outline_pages(current_pages(fetches))
-        .select(F.array_join(page_services("arrival", "departure")["layanan"], ">").alias("service_path"))
+        outline_pages(usable_pages(fetches), *FETCH_KEYS)
+        .withColumn("service_path", F.array_join(page_services("arrival", "departure")["layanan"], ">"))
+        .transform(newest_per_call)
         .groupBy("service_path")
         .agg(F.count("*").alias("n_calls"))
         .checkpoint()

@@ -1,8 +1,8 @@
 """Jobs that repair the raw ship exports, whose facts are packed into one loosely written cell, and build on them.
 
-A cell holds an object as JSON, as JSON with the wrong quotes, or as a Python literal. Spark's JSON readers know no
-Python literals, and they keep neither numbers as written nor members in order. So one helper, at the end of this
-module, turns a cell into its leaves, and Spark does everything after that.
+A cell holds an object as JSON, as JSON with the wrong quotes, or as a Python literal. Jobs that need only its texts
+read the JSON in the JVM. But Spark knows no Python literals, and keeps neither numbers as written nor members in order.
+For those cases one helper, at the end of this module, turns a cell into its leaves.
 """
 
 import ast
@@ -24,7 +24,7 @@ from fairway.functions.values import WHITE_SPACE, WHOLE_NUMBER, clean_captain, n
 from fairway.operators.ordered import running_window
 from fairway.plans.archive import build_orders
 from fairway.schema import COMPANY_KEY, IDENTIFIERS_KEY, REPORT_ROWS, SHIP_EXPORTS, TONNAGES_KEY, VERIFIER_LISTS
-from fairway.sources.csv_files import BYTE_ORDER_MARK, CSV_WRITE_OPTIONS, read_text_csv, widen_cells
+from fairway.sources.csv_files import BYTE_ORDER_MARK, CSV_WRITE_OPTIONS, QUOTED_BLANK, read_text_csv, widen_cells
 from fairway.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -39,8 +39,8 @@ def ship_info_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each export which reading its packed cell needs, how many keys it has and which company it names."""
     exports = spark.read.schema(SHIP_EXPORTS).parquet(f"{data_dir}/ship_exports.parquet")
 
-    companies = F.filter("leaves", lambda leaf: (leaf["key"] == COMPANY_KEY) & (leaf["type"] == "string"))
-    return unpack_cells(exports).select(
+    companies = F.filter("texts", lambda member: member["key"] == COMPANY_KEY)
+    return read_cell_texts(exports).select(
         "export_id", "parsed_as", "is_object", "n_keys", F.get(companies, 0)["value"].alias("nama_perusahaan")
     )
 
@@ -98,7 +98,11 @@ def expand_csv(spark: SparkSession, source: str, output: str, packed_header: str
 
     if not headers:
         raise ValueError(f"{source} has no columns to write")
-    rows.toDF(BYTE_ORDER_MARK + headers[0], *headers[1:]).write.options(**CSV_WRITE_OPTIONS).csv(output)
+    blank = ""
+    if len(headers) == 1:
+        rows, blank = rows.toDF("only").fillna(""), QUOTED_BLANK
+    named = rows.toDF(BYTE_ORDER_MARK + headers[0], *headers[1:])
+    named.write.options(**CSV_WRITE_OPTIONS).csv(output, emptyValue=blank)
     log.info("Saved the widened export to %s", output)
 
 
@@ -127,17 +131,12 @@ def clean_exports(exports: DataFrame) -> DataFrame:
     Keys are compared without padding and trailing colons, and the last one wins. A placeholder such as ``-`` or
     ``0000000``, which has no letter and no digit but zero, becomes null.
     """
-    white_space = F.lit(WHITE_SPACE)
-
-    def fact(leaf: Column) -> Column:
-        key = F.regexp_replace(F.btrim(leaf["key"], white_space), r"(?<!:):++\z", "")
-        return leaf.withField("key", F.btrim(key, white_space))
 
     def value_of(key: str) -> Column:
         return F.try_element_at(F.filter("facts", lambda one: one["key"] == key), F.lit(-1))["value"]
 
     def unless_placeholder(text: Column) -> Column:
-        return F.when(text.rlike("[A-Za-z1-9]"), F.btrim(text, white_space))
+        return F.when(text.rlike("[A-Za-z1-9]"), F.btrim(text, F.lit(WHITE_SPACE)))
 
     picked = F.struct(
         value_of(COMPANY_KEY).alias("company"),
@@ -147,8 +146,8 @@ def clean_exports(exports: DataFrame) -> DataFrame:
     gt, dwt = unless_placeholder(F.get("tonnages", 0)), unless_placeholder(F.get("tonnages", 1))
     # The values pass through a generator, or Spark would search the keys again inside every later filter.
     return (
-        unpack_cells(exports)
-        .withColumn("facts", F.transform(F.filter("leaves", lambda leaf: leaf["type"] == "string"), fact))
+        read_cell_texts(exports)
+        .withColumn("facts", F.transform("texts", lambda member: member.withField("key", _clean_key(member["key"]))))
         .select("*", F.inline(F.array(picked)))
         .select(
             "export_id",
@@ -234,6 +233,53 @@ def orders_with_particulars(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _clean_key(key: Column) -> Column:
+    white_space = F.lit(WHITE_SPACE)
+    return F.btrim(F.regexp_replace(F.btrim(key, white_space), r"(?<!:):++\z", ""), white_space)
+
+
+def read_cell_texts(exports: DataFrame) -> DataFrame:
+    """Add ``parsed_as``, ``is_object`` and ``n_keys`` as ``unpack_cells`` does, and ``texts``, the string members.
+
+    Objects in JSON, with either kind of quotes, are read in the JVM. Python sees only the residue: literals, junk, and
+    objects with keys so alike that their order decides which one counts.
+    """
+    cores = exports.sparkSession.sparkContext.defaultParallelism
+    if exports.rdd.getNumPartitions() < cores:
+        exports = exports.repartition(cores, "export_id")
+
+    # Spark would accept text behind a JSON value. Only a cell that is exactly one value leaves its hash second in this
+    # array. An escaped surrogate may be a lone one, which the JVM would alter.
+    cell, members, seal = F.col("ship_info"), F.col("members"), F.xxhash64("ship_info")
+    is_requoted = cell.contains("'") & ~cell.contains('"')
+    as_json = F.when(is_requoted, F.regexp_replace(cell, "''?", '"')).otherwise(cell)
+    sealed = F.when(~cell.rlike(r"\\u[dD]"), F.concat(F.lit("["), as_json, F.lit(","), seal.cast("string"), F.lit("]")))
+    is_whole = F.try_variant_get("document", "$[1]", "bigint") == seal
+    is_read = F.size(F.array_distinct(F.transform(F.map_keys(members), _clean_key))) == F.size(members)
+    strings = F.map_filter(members, lambda _, value: F.schema_of_variant(value) == "STRING")
+    reading = F.struct(
+        F.when(is_requoted, "requoted").otherwise("json").alias("parsed_as"),
+        F.lit(True).alias("is_object"),
+        F.size(members).alias("n_keys"),
+        F.map_entries(strings.cast("map<string, string>")).alias("texts"),
+    )
+    # Both pass through a generator, or Spark would parse the cell again inside every later expression.
+    tried = (
+        exports.withColumn("document", F.explode(F.array(F.try_parse_json(sealed))))
+        .withColumn("members", F.when(is_whole, F.try_variant_get("document", "$[0]", "map<string, variant>")))
+        .select(*exports.columns, F.explode(F.array(F.when(is_read, reading))).alias("reading"))
+    )
+
+    residue = tried.withColumn("ship_info", F.when(F.col("reading").isNull(), cell))
+    texts = F.transform(F.filter("leaves", lambda leaf: leaf["type"] == "string"), lambda leaf: leaf.dropFields("type"))
+    by_python = F.struct("parsed_as", "is_object", "n_keys", texts.alias("texts"))
+    return (
+        unpack_cells(residue, keep_order=True)
+        .withColumn("reading", F.coalesce("reading", by_python))
+        .select(*exports.drop("ship_info").columns, "reading.*")
+    )
+
+
 def unpack_cells(exports: DataFrame, keep_order: bool = False) -> DataFrame:
     """Add how each ``ship_info`` cell reads. Its text is never run as code, and no text makes this fail.
 
@@ -256,9 +302,10 @@ def unpack_cells(exports: DataFrame, keep_order: bool = False) -> DataFrame:
             "requoted": lambda text: from_json(re.sub("''?", '"', text)),
             "literal": _from_literal,
         }
-        texts = ((cell or b"").decode(errors="replace").strip() for cell in cells.to_pylist())
+        copies = cells.fill_null(b"").dictionary_encode()
+        texts = (cell.decode(errors="replace").strip() for cell in copies.dictionary.to_pylist())
         with warnings.catch_warnings(action="ignore"):
-            return pa.array([_read_cell(text, readers) for text in texts], to_arrow_type(reading))
+            return pa.array([_read_cell(text, readers) for text in texts], to_arrow_type(reading)).take(copies.indices)
 
     # The reading passes through a generator, or Spark would parse the cell again inside every later filter.
     return exports.select("*", F.inline(F.array(read_cells(F.col("ship_info").cast("binary")))))

@@ -4,11 +4,11 @@ Spark's reader applies one schema to a whole folder and renames headers that rep
 Landed report files each bring their own header, and rewritten files must keep theirs exactly.
 """
 
-import csv
+import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 # Spark has no encoding with a byte-order mark, but it starts every file with the first header, so jobs put it there.
 BYTE_ORDER_MARK = "\ufeff"
@@ -23,7 +23,7 @@ CSV_DIALECT = {
     "lineSep": "\n",
 }
 CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True}
-# A file with quoted line breaks is read by a single task, so no part may grow without bound.
+# A file's records are put together by a single task, so no part may grow without bound.
 CSV_WRITE_OPTIONS = {
     **CSV_DIALECT,
     "emptyValue": "",
@@ -31,12 +31,11 @@ CSV_WRITE_OPTIONS = {
     "maxRecordsPerFile": 1_000_000,
 }
 
-# A header is looked for in this many lines; empty lines may precede it, and its names may hold line breaks.
-HEADER_LINES = 100
+# A blank record of one column is written as this, since readers skip empty lines.
+QUOTED_BLANK = '""'
 
-# Spreadsheets open 16,384 columns at most. Keys beyond this many go, with their values, into one JSON column.
-MAX_KEY_COLUMNS = 16_000
-OVERFLOW_HEADER = "other_fields"
+# A plan holds an expression per column. More keys than this are data, not field names, and are refused.
+MAX_COLUMNS = 100_000
 
 # None of these patterns backtracks. A quote that is never closed runs to the end of the file.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -46,23 +45,25 @@ UNCLOSED_RECORD = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
 QUOTED_FIELD = rf'(?s)\A"({QUOTED_TEXT})"(.*)'
 
 
-def parse_csv_files(files: DataFrame) -> DataFrame:
-    """Split the ``csv_text`` of landed files: ``file_id``, ``file_name``, ``header``, ``records`` and ``problem``.
-
-    A leading byte-order mark and empty lines are dropped. The problem is ``empty`` for a file without a header,
-    ``malformed`` for one with an unclosed quote or a record longer than its header, and null for a readable one. Only
-    a readable file has records.
-    """
+def split_fields(record: Column) -> Column:
+    """The fields of one record. Text behind a closing quote is appended; any other quote is an ordinary character."""
 
     def unquote(field: Column) -> Column:
         inside = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
         behind = F.regexp_extract(field, QUOTED_FIELD, 2)
         return F.when(field.startswith('"'), F.concat(inside, behind)).otherwise(field)
 
-    def split_fields(line: Column) -> Column:
-        raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"))
-        return F.when(line.contains('"'), F.transform(raw_fields, unquote)).otherwise(F.split(line, ","))
+    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({FIELD}),"))
+    return F.when(record.contains('"'), F.transform(raw_fields, unquote)).otherwise(F.split(record, ","))
+
+
+def parse_csv_files(files: DataFrame) -> DataFrame:
+    """Split the ``csv_text`` of landed files: ``file_id``, ``file_name``, ``header``, ``records`` and ``problem``.
 
+    A leading byte-order mark and empty lines are dropped. The problem is ``empty`` for a file without a header,
+    ``malformed`` for one with an unclosed quote or a record longer than its header, and null for a readable one. Only
+    a readable file has records.
+    """
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < cores:
         files = files.repartition(cores, "file_id")
@@ -86,48 +87,77 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 def read_text_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """A CSV file, or a folder of files with one header, as text columns named by position, and its exact headers.
 
-    Blanks are null and short records are padded. A record longer than the header, or a file with another header, fails
-    the job that reads it, since values would be lost or land in the wrong column.
+    Records are read by the rules of ``parse_csv_files``, but line by line, so no file has to fit in a cell. They keep
+    their order within a file. Blanks are null and short records are padded. An unclosed quote, a record longer than the
+    header or a file with another header fails the job that reads it, since values would be lost or misplaced.
     """
-    lines = [row.value + "\n" for row in spark.read.text(path, lineSep="\n").take(HEADER_LINES)]
-    reader = csv.reader(lines)
-    headers = next(filter(None, reader), [])
-    if not headers:
-        return spark.createDataFrame([], StructType()), headers
-    # Left to guess the line end, Spark would alter the line breaks inside values.
-    line_end = "\r\n" if lines[reader.line_num - 1].endswith("\r\n") else "\n"
-
-    # Spark compares each file's header with the schema, which it can do only if the headers are usable as names.
-    names = [f"column_{at}" for at in range(len(headers))]
-    comparable = len({header.lower() for header in headers if header}) == len(headers)
-    schema = StructType([StructField(name, StringType()) for name in [*(headers if comparable else names), "_misfit"]])
+    lines = spark.read.text(path, lineSep="\n")
+
+    n_lines, first_record = 16, None
+    while first_record is None:
+        opening = [row.value + "\n" for row in lines.take(n_lines)]
+        first_record = re.match(rf"(?:\r?\n)*+({FIELD}(?:,{FIELD})*+)\r?\n", "".join(opening))
+        if first_record is None and len(opening) < n_lines:
+            if "".join(opening).strip("\r\n"):
+                raise ValueError(f"The header of {path} has a quote that is never closed")
+            return spark.createDataFrame([], StructType()), []
+        n_lines *= 16
+    headers = spark.range(1, numPartitions=1).select(split_fields(F.lit(first_record[1]))).first()[0]
+
+    # Whether a line ends inside quotes depends on how it starts. A line that ends alike from both starts settles the
+    # matter, and each later one keeps or flips it.
+    line = F.col("value")
+    opens = line.contains('"') & line.rlike(UNCLOSED_RECORD)
+    stays_open = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(UNCLOSED_RECORD)
+    in_order = Window.partitionBy("file").orderBy("split", "place")
+    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opens").cast("int") + F.col("flips"))
     records = (
-        spark.read.schema(schema)
-        .options(**CSV_READ_OPTIONS)
-        .csv(path, lineSep=line_end, columnNameOfCorruptRecord="_misfit", enforceSchema=not comparable)
-        .toDF(*names, "_misfit")
+        lines.select(
+            line,
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            opens.alias("opens"),
+            stays_open.alias("stays_open"),
+        )
+        .withColumn("flips", F.count_if(F.col("opens") & ~F.col("stays_open")).over(before))
+        .withColumn("continues", (F.col("flips") + F.coalesce(F.last(settled, True).over(before), F.lit(0))) % 2 == 1)
+        .where(F.col("continues") | ~line.isin("", "\r"))
+        .withColumn("number", F.count_if(~F.col("continues")).over(so_far))
+        .groupBy("file", "number")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", line)))["value"], "\n").alias("text"))
+        .sortWithinPartitions("file", "number")
+    )
+
+    def refuse(reason: str) -> Column:
+        return F.raise_error(F.format_string(f"Record %d of %s {reason}", "number", "file"))
+
+    # The checks sit in a generator, where no later filter or projection can skip them.
+    text, fields, is_header = F.col("text"), F.col("fields"), F.col("number") == 1
+    checked = (
+        F.when(text.contains('"') & text.rlike(UNCLOSED_RECORD), refuse("has a quote that is never closed"))
+        .when(is_header & (fields != F.lit(headers)), refuse("differs from the header of the other files"))
+        .when(F.size(fields) > len(headers), refuse("is longer than its header"))
+        .when(~is_header, F.array(fields))
     )
-    too_long = F.col("_misfit").rlike(rf"\A[\r\n]*+(?:{FIELD},){{{len(headers)}}}+")
-    complaint = F.concat(F.lit("CSV record is longer than its header: "), "_misfit")
-    checked = F.when(too_long, F.raise_error(complaint)).otherwise(F.col(names[0]))
-    return records.withColumn(names[0], checked).drop("_misfit"), headers
+    unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    columns = (F.nullif(F.get(fields, at), F.lit("")).alias(f"column_{at}") for at in range(len(headers)))
+    rows = records.withColumn("fields", split_fields(unended)).select(F.explode(checked).alias("fields"))
+    return rows.select(*columns), headers
 
 
 def widen_cells(rows: DataFrame, ordered_keys: DataFrame) -> tuple[DataFrame, list[str]]:
     """``rows`` with their map of texts ``cells`` replaced by a column per key, and the headers of those columns.
 
-    ``ordered_keys`` has the distinct keys, sorted, as its only column. A plan must know its columns, so the keys are
-    fetched, but never more than a spreadsheet can open.
+    ``ordered_keys`` has the distinct keys, sorted, as its only column. Every key gets its column, blank where absent.
     """
-    found = [key for (key,) in ordered_keys.take(MAX_KEY_COLUMNS + 1)]
-    headers = found[:MAX_KEY_COLUMNS]
+    headers = [key for (key,) in ordered_keys.take(MAX_COLUMNS + 1)]
+    if len(headers) > MAX_COLUMNS:
+        raise ValueError(f"There are more than {MAX_COLUMNS:,} different keys, too many to give each a column")
     # One loop over the keys stays small enough to compile, which a lookup per column does not.
     keys = F.lit(headers).cast("array<string>")
-    values = F.transform(keys, lambda key: F.col("cells")[key])
-    if len(found) > MAX_KEY_COLUMNS:
-        others = F.map_filter("cells", lambda key, _: ~F.array_contains(keys, key))
-        values = F.array_append(values, F.when(F.size(others) > 0, F.to_json(others)))
-        headers.append(OVERFLOW_HEADER)
+    values = F.transform(keys, lambda key: F.coalesce(F.col("cells")[key], F.lit("")))
     looked_up = rows.withColumn("values", F.explode(F.array(values)))
-    new_columns = [looked_up["values"][at] for at in range(len(headers))]
+    new_columns = map(F.col("values").getItem, range(len(headers)))
     return looked_up.select(*rows.drop("cells").columns, *new_columns), headers

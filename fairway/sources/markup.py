@@ -67,36 +67,52 @@ IRREGULAR_MARKUP = re.compile(
 )
 TAG = re.compile(r"(/\s*)?([a-zA-Z][^\s/]*)(.*)", re.DOTALL | re.ASCII)
 ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# Python refuses to convert a number this long, which would make ``unescape`` fail.
-OVERLONG_ENTITY = re.compile(r"&#[0-9]{1000,};?")
+# Python refuses to convert thousands of digits. Without its leading zeros, eight are already beyond Unicode.
+LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# A call, and what tells its fetches apart.
+FETCH_KEYS = ["nomor_pkk", "page_id", "fetched_at"]
 
-def usable_pages(fetches: DataFrame) -> DataFrame:
+# The most 64-bit words in a Bloom filter. With ten million keys in it, it passes one other key in fifty.
+FILTER_WORDS = 2**21
+
+
+def likely_among(fetches: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The fetches whose ``key`` is among the ``wanted`` ones, and a few others, without moving any of them.
+
+    The keys may be too many to broadcast, so a Bloom filter of bounded size goes in their place. The caller still has
+    to join what it reads with ``wanted``.
+    """
+    word, one = F.pmod(F.xxhash64(key), FILTER_WORDS), F.lit(1).cast("long")
+    first, second = (F.call_function("shiftleft", one, F.hash(key, F.lit(seed))) for seed in (1, 2))
+    bits = first.bitwiseOR(second)
+    words = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    return fetches.join(words, (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits), "left_semi")
+
+
+def usable_pages(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The landed fetches that brought back a page, spread over all cores if their files are too few to occupy them.
 
     Pages compress so well that one input split can hold minutes of parsing. A table with a split for every core stays
-    where it is, so a large one is never shuffled.
+    where it is, so a large one is never shuffled. Given the ``wanted`` calls, nearly all others are dropped first.
     """
     pages = fetches.where((F.col("http_status") == 200) & (F.col("html") != ""))
+    if wanted is not None:
+        pages = likely_among(pages, wanted, "nomor_pkk")
     cores = fetches.sparkSession.sparkContext.defaultParallelism
     if not fetches.isStreaming and fetches.rdd.getNumPartitions() < cores:
         pages = pages.repartition(cores, "page_id")
     return pages
 
 
-def current_pages(fetches: DataFrame) -> DataFrame:
-    """Each call's newest usable fetch. A later fetch that failed does not displace it.
+def newest_per_call(readings: DataFrame) -> DataFrame:
+    """Of one row per usable fetch, with the ``FETCH_KEYS``, those of each call's current page.
 
-    Parsing a page costs many times as much as shuffling it, so superseded copies are dropped first. Spark applies the
-    limit in every input partition before the shuffle, so a much-fetched call does not swamp one task.
+    Jobs read their pages first and choose afterwards, so what is shuffled is a few values and never the markup. Spark
+    applies the limit in every input partition before the shuffle, so a much-fetched call does not swamp one task.
     """
     newest_first = Window.partitionBy("nomor_pkk").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    return (
-        fetches.where((F.col("http_status") == 200) & (F.col("html") != ""))
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") == 1)
-        .drop("age")
-    )
+    return readings.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1).drop("age")
 
 
 def outline_pages(pages: DataFrame, *keep: str, with_badges: bool = False) -> DataFrame:
@@ -221,7 +237,7 @@ def _read_tag(markup: str) -> Tag:
 
 
 def _decode(text: str) -> str:
-    return unescape(OVERLONG_ENTITY.sub("\ufffd", text))
+    return unescape(LONG_ENTITY.sub(r"&#\1", text))
 
 
 def _pair_tags(names: np.ndarray, opens: np.ndarray, closes: np.ndarray) -> np.ndarray:

@@ -1,20 +1,26 @@
-"""Storage that survives failures: the shared folder for intermediate results, and upserts into Parquet tables.
+"""Storage that survives failures: the shared folder for intermediate results, safe replacement, and upserts.
 
 Parquet files cannot be updated, so a keyed table is a folder of versions. Each upsert writes the rows that it changes
 to a new folder, which counts once Spark has marked the write as complete, and reading picks each key's newest row.
 What a failed upsert leaves behind is never read, and nothing is overwritten. A table has one writer.
 """
 
+import logging
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-# After this many versions of changes the next one stores the whole table, which bounds what a reader has to merge.
-CHANGES_PER_SNAPSHOT = 32
+log = logging.getLogger(__name__)
+
+# This many versions of one level are merged into one of the next. So readers meet few versions, and a row is rewritten
+# only once for each such factor by which its table grows.
+VERSIONS_PER_LEVEL = 8
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -33,22 +39,77 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a hidden draft for Spark to write, which takes the place of ``path`` only if the block succeeds.
+
+    What was there is kept beside it as ``_previous-…``. A file is replaced by a file if the draft has only one part.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    target = files.makeQualified(hadoop_path(path))
+    draft = hadoop_path(target.getParent(), f"_draft-{uuid4()}")
+    previous = hadoop_path(target.getParent(), f"_previous-{uuid4()}-{target.getName()}")
+    try:
+        yield draft.toString()
+        replacement = draft
+        if files.isFile(target) and len(parts := files.globStatus(hadoop_path(draft, "part-*"))) == 1:
+            # A checksum that came along would make Spark reject the file after any edit.
+            replacement = parts[0].getPath()
+            files.delete(hadoop_path(draft, f".{replacement.getName()}.crc"), False)
+        if not (files.rename(target, previous) and files.rename(replacement, target)):
+            raise OSError(f"Could not replace {path}")
+    finally:
+        if not files.exists(target) and files.exists(previous):
+            files.rename(previous, target)
+        files.delete(draft, True)
+    log.info("Replaced %s; what was there is kept at %s", path, previous.toString())
+
+
+def write_as_files(texts: DataFrame, output: str) -> None:
+    """Store each ``text`` under its relative ``name`` in the new folder ``output``, and then mark that as complete.
+
+    Spark's own writer would need a folder and a commit for every file, which takes far longer than its few records. So
+    the tasks write the files themselves, each as a draft first, which two attempts at one task never share.
+    """
+    spark = texts.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(output)
+    hadoop_files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if hadoop_files.exists(target):
+        raise FileExistsError(f"{output} already exists")
+    # With its scheme spelt out, the path means the same place on every executor.
+    address = hadoop_files.makeQualified(target).toUri().toASCIIString()
+    files, folder = FileSystem.from_uri(address.replace("s3a://", "s3://"))
+
+    def store(row: Row) -> None:
+        parent = f"{folder}/{row.name}".rpartition("/")[0]
+        draft = f"{parent}/_draft-{uuid4()}"
+        files.create_dir(parent)
+        with files.open_output_stream(draft) as file:
+            file.write(row.content)
+        files.move(draft, f"{folder}/{row.name}")
+
+    hadoop_files.mkdirs(target)
+    texts.select("name", F.col("text").cast("binary").alias("content")).foreach(store)
+    hadoop_files.createNewFile(target.suffix("/_SUCCESS"))
+
+
 class Version(NamedTuple):
     number: int
-    is_snapshot: bool
+    level: int
     path: str
 
 
 def live_versions(spark: SparkSession, folder: str, before: int | None = None) -> list[Version]:
-    """The complete versions that make up a keyed table, oldest first: its last snapshot and the changes since."""
+    """The complete versions that make up a keyed table, oldest first. One includes those of lower levels before it."""
     markers = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
     found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
     versions = []
     for path in sorted(marker.getPath().getParent().toString() for marker in found):
-        number, kind, _ = path.rpartition("/")[2].split("-")
-        version = Version(int(number), kind == "snapshot", path)
+        number, level, _ = path.rpartition("/")[2].split("-")
+        version = Version(int(number), int(level.removeprefix("level")), path)
         if before is None or version.number < before:
-            versions = [version] if version.is_snapshot else [*versions, version]
+            versions = [*(older for older in versions if older.level >= version.level), version]
     return versions
 
 
@@ -58,15 +119,19 @@ def read_keyed_table(
     schema: str,
     keys: Sequence[str],
     before: int | None = None,
+    within: Column | None = None,
     matching: DataFrame | None = None,
 ) -> DataFrame:
     """The table with one row per key as it is now, or as it was before version number ``before``.
 
-    ``matching`` has columns that never change for a key. It narrows the table to their values before the versions are
-    compared, so looking up a few calls does not shuffle all the others.
+    ``within`` goes into the scan, which then skips what the table's order rules out; once it holds for a key, it must
+    hold for that key's later rows. ``matching`` has columns that never change for a key, and narrows the table to their
+    values before the versions are compared. So looking up a few calls neither reads nor shuffles all the others.
     """
     paths = [version.path for version in live_versions(spark, folder, before)]
     rows = spark.read.schema(f"{schema}, version bigint, removed boolean").parquet(*paths)
+    if within is not None:
+        rows = rows.where(within)
     if matching is not None:
         # Adaptive execution splits a hot value only if the other side is not already partitioned by it.
         rows = rows.join(matching.distinct().hint("rebalance"), matching.columns, "left_semi").select(rows.columns)
@@ -76,30 +141,32 @@ def read_keyed_table(
     return rows.where(~F.col("removed")).drop("version", "removed", "age")
 
 
-def upsert(changes: DataFrame, folder: str, keys: Sequence[str], number: int) -> None:
+def upsert(changes: DataFrame, folder: str, keys: Sequence[str], number: int, order: str | None = None) -> None:
     """As version ``number``, insert or replace ``changes``, one per key; a row with a true ``removed`` deletes its key.
 
-    Repeating a version that is complete does nothing, so a streaming batch that runs twice counts once.
+    Files are sorted by the column ``order``, by which readers narrow the table. Repeating a version that is complete
+    does nothing, so a streaming batch that runs twice counts once.
     """
     spark = changes.sparkSession
-    versions = live_versions(spark, folder)
-    if versions and number <= versions[-1].number:
+    older = live_versions(spark, folder)
+    if older and number <= older[-1].number:
         return
     if "removed" not in changes.columns:
         changes = changes.withColumn("removed", F.lit(False))
-    kind = "changes"
-    if len(versions) > CHANGES_PER_SNAPSHOT:
-        stored = read_keyed_table(spark, folder, changes.drop("removed").schema.toDDL(), keys)
-        changes = (
-            changes.withColumn("is_new", F.lit(True))
-            .unionByName(stored.withColumns({"is_new": F.lit(False), "removed": F.lit(False)}))
-            .withColumn("age", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("is_new"))))
-            .where((F.col("age") == 1) & ~F.col("removed"))
-            .drop("is_new", "age")
+    rows = changes.withColumn("version", F.lit(number).cast("bigint"))
+
+    level = 0
+    while sum(version.level == level for version in older) >= VERSIONS_PER_LEVEL - 1:
+        level += 1
+    if merged := [version.path for version in older if version.level < level]:
+        rows = (
+            rows.unionByName(spark.read.schema(rows.schema).parquet(*merged))
+            .withColumn("age", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("version"))))
+            .where((F.col("age") == 1) & ~(F.col("removed") & F.lit(len(merged) == len(older))))
+            .drop("age")
         )
-        kind = "snapshot"
     (
-        changes.withColumn("version", F.lit(number).cast("bigint"))
+        (rows.sortWithinPartitions(order) if order else rows)
         .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .parquet(f"{folder}/{number:012d}-{kind}-{uuid4().hex}")
+        .parquet(f"{folder}/{number:012d}-level{level}-{uuid4().hex}")
     )

@@ -2,18 +2,21 @@
 
 A job keeps its progress and its result in ``output`` and resumes from there whenever it is started again. It stops once
 it has caught up and returns the stored result, unless ``every`` gives an interval, such as "1 minute", at which to look
-for more. None of them sets a watermark: rows land up to weeks late, and a late row must still count.
+for more. A batch takes at most ``batch_files`` files, by default one per core. None of the jobs sets a watermark: rows
+land up to weeks late, and a late row must still count.
+
+A run without ``output`` is a trial in the shared folder. It stops after its first batch and starts again, which shows
+that the job can resume from what it has stored.
 """
 
-import math
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fairway.functions.call_page import page_services, pilotage_rows, with_title
-from fairway.functions.values import utc_date
+from fairway.functions.values import SECONDS_PER_DAY, utc_date
 from fairway.operators.ordered import running_window
 from fairway.plans.archive import build_orders
 from fairway.plans.listings import parse_listings
@@ -23,6 +26,9 @@ from fairway.sources.storage import ensure_checkpoint_dir, read_keyed_table, ups
 
 MICROS_PER_SECOND = 1_000_000
 
+# A table that is one file is split into files of at most about this size.
+STAGED_FILE_BYTES = 64 * 1024 * 1024
+
 # The repeats of one call number are thinned out in this many places before they meet in one.
 REPEAT_SPREAD = 256
 
@@ -36,38 +42,42 @@ SESSION_GAP_SECONDS = 1_800
 ALERT_MIN_FETCHES = 5
 ALERT_ONE_FAILURE_IN = 5
 
-PAGE_TIMES = "nomor_pkk string, page_id bigint, fetched_at timestamp"
+PAGE_TIMES = "nomor_pkk string, page_id bigint, fetched_at timestamp, period int"
 MATCHES = """
     listing_id bigint, item_index int, nomor_pkk string, listed_at timestamp, page_id bigint, delay_seconds bigint,
-    overdue boolean
+    overdue boolean, period int
 """
 DAILY_FIGURES = "port_code string, arrival_day date, n_orders bigint, n_pelindo bigint, gt_total bigint"
-COUNTED_CALLS = f"no_pkk string, exported_at timestamp, row_id bigint, {DAILY_FIGURES}"
-SESSIONS = "port_code string, started_at timestamp, ended_at timestamp, n_fetches bigint, n_usable bigint"
+COUNTED_CALLS = f"no_pkk string, exported_at timestamp, row_id bigint, period int, {DAILY_FIGURES}"
+SESSIONS = """
+    port_code string, started_at timestamp, ended_at timestamp, n_fetches bigint, n_usable bigint, last_day bigint
+"""
 
 
 def stream_pilotage_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None, batch_files: int = 0
 ) -> DataFrame:
     """Append the report row of every landed page that has one, exactly once. Listings play no part."""
+    is_trial = output is None
     output = output or f"{ensure_checkpoint_dir(spark)}/live-report-{uuid4()}"
-    source = _portion_backlog(spark, f"{data_dir}/detail_pages.parquet", f"{output}/landed-pages")
+    source = _file_source(spark, f"{data_dir}/detail_pages.parquet", output, batch_files)
     fetches = spark.readStream.format("parquet").schema(DETAIL_PAGES).load(**source)
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
 
-    rows = pilotage_rows(usable_pages(fetches), verifier_lists, "page_id", "fetched_at")
+    rows = pilotage_rows(usable_pages(fetches), verifier_lists).drop("nomor_pkk")
 
     writer = rows.writeStream.format("parquet").options(path=f"{output}/rows", checkpointLocation=f"{output}/progress")
-    _run_with_restart(writer, every)
+    _run(writer, every, is_trial)
     return spark.read.schema(rows.schema).parquet(f"{output}/rows")
 
 
 def stream_current_calls(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None, batch_files: int = 0
 ) -> DataFrame:
     """Keep each call's ship and statuses as its newest usable page shows them, however late older pages land."""
+    is_trial = output is None
     output = output or f"{ensure_checkpoint_dir(spark)}/current-calls-{uuid4()}"
-    source = _portion_backlog(spark, f"{data_dir}/detail_pages.parquet", f"{output}/landed-pages")
+    source = _file_source(spark, f"{data_dir}/detail_pages.parquet", output, batch_files)
     fetches = spark.readStream.format("parquet").schema(DETAIL_PAGES).load(**source)
 
     arrivals = F.filter("services", lambda service: service["phase"] == "arrival")
@@ -92,16 +102,17 @@ def stream_current_calls(
         upsert(changed_calls, f"{output}/rows", ["nomor_pkk"], batch_id)
 
     writer = calls.writeStream.outputMode("update").foreachBatch(store)
-    _run_with_restart(writer.option("checkpointLocation", f"{output}/progress"), every)
+    _run(writer.option("checkpointLocation", f"{output}/progress"), every, is_trial)
     return read_keyed_table(spark, f"{output}/rows", calls.schema.toDDL(), ["nomor_pkk"])
 
 
 def stream_new_call_ids(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None, batch_files: int = 0
 ) -> DataFrame:
     """Append each call number to the fetch queue the first time that any listing names it."""
+    is_trial = output is None
     output = output or f"{ensure_checkpoint_dir(spark)}/fetch-queue-{uuid4()}"
-    source = _portion_backlog(spark, f"{data_dir}/listing_fetches.parquet", f"{output}/landed-listings")
+    source = _file_source(spark, f"{data_dir}/listing_fetches.parquet", output, batch_files)
     fetches = spark.readStream.format("parquet").schema(LISTING_FETCHES).load(**source)
 
     # Streaming deduplication has no map-side step, so a salted pass keeps a much-listed number from swamping a task.
@@ -115,12 +126,12 @@ def stream_new_call_ids(
     )
 
     writer = queue.writeStream.format("parquet").options(path=f"{output}/rows", checkpointLocation=f"{output}/progress")
-    _run_with_restart(writer, every)
+    _run(writer, every, is_trial)
     return spark.read.schema(queue.schema).parquet(f"{output}/rows")
 
 
 def stream_listing_page_match(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None, batch_files: int = 0
 ) -> DataFrame:
     """Keep, for every listing entry, the first usable page fetched within an hour of it, or mark it ``overdue``.
 
@@ -128,10 +139,11 @@ def stream_listing_page_match(
     entries and page times are stored instead, and each batch matches again just the calls that it brings news of. An
     overdue entry is thus corrected when its page turns out only to have landed late.
     """
+    is_trial = output is None
     shared = ensure_checkpoint_dir(spark)
     output = output or f"{shared}/listing-page-matches-{uuid4()}"
-    listing_source = _portion_backlog(spark, f"{data_dir}/listing_fetches.parquet", f"{output}/landed-listings")
-    page_source = _portion_backlog(spark, f"{data_dir}/detail_pages.parquet", f"{output}/landed-pages")
+    listing_source = _file_source(spark, f"{data_dir}/listing_fetches.parquet", output, batch_files)
+    page_source = _file_source(spark, f"{data_dir}/detail_pages.parquet", output, batch_files)
     listings = spark.readStream.format("parquet").schema(LISTING_FETCHES).load(**listing_source)
     fetches = spark.readStream.format("parquet").schema(DETAIL_PAGES).load(**page_source)
     entry_keys = ["listing_id", "item_index"]
@@ -148,14 +160,12 @@ def stream_listing_page_match(
         batch = batch.checkpoint()
         new_entries = batch.where(F.col("page_id").isNull()).select(*entry_keys, "nomor_pkk", "listed_at")
         new_pages = batch.where(F.col("page_id").isNotNull()).select("nomor_pkk", "page_id", "fetched_at")
-        old_entries = read_keyed_table(
-            spark, f"{output}/rows", MATCHES, entry_keys, before=batch_id, matching=new_pages.select("nomor_pkk")
-        )
-        old_pages = read_keyed_table(
-            spark, f"{output}/page-times", PAGE_TIMES, ["page_id"], before=batch_id, matching=batch.select("nomor_pkk")
-        )
+        news = {"before": batch_id, "within": _in_periods_of(batch, "nomor_pkk")}
+        paged_calls, all_calls = new_pages.select("nomor_pkk"), batch.select("nomor_pkk")
+        old_entries = read_keyed_table(spark, f"{output}/rows", MATCHES, entry_keys, matching=paged_calls, **news)
+        old_pages = read_keyed_table(spark, f"{output}/page-times", PAGE_TIMES, ["page_id"], matching=all_calls, **news)
         entries = new_entries.unionByName(old_entries.select(new_entries.columns))
-        pages = new_pages.unionByName(old_pages)
+        pages = new_pages.unionByName(old_pages.drop("period"))
 
         # Going backwards in time, the last page seen before an entry is the first one after it. Nulls sort first, so
         # at equal times the pages come before the entries.
@@ -176,24 +186,26 @@ def stream_listing_page_match(
                 (~in_time).alias("overdue"),
             )
         )
-        upsert(matches, f"{output}/rows", entry_keys, batch_id)
-        upsert(new_pages, f"{output}/page-times", ["page_id"], batch_id)
+        period = _period("nomor_pkk")
+        upsert(matches.select("*", period), f"{output}/rows", entry_keys, batch_id, order="period")
+        upsert(new_pages.select("*", period), f"{output}/page-times", ["page_id"], batch_id, order="period")
 
-    _run_with_restart(landed.writeStream.foreachBatch(match).option("checkpointLocation", f"{output}/progress"), every)
-    return read_keyed_table(spark, f"{output}/rows", MATCHES, entry_keys)
+    _run(landed.writeStream.foreachBatch(match).option("checkpointLocation", f"{output}/progress"), every, is_trial)
+    return read_keyed_table(spark, f"{output}/rows", MATCHES, entry_keys).drop("period")
 
 
 def stream_daily_share(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None, batch_files: int = 0
 ) -> DataFrame:
     """Keep orders, tonnage and share per port and day of arrival, with each call counted once, in its newest version.
 
     What every call contributes is stored. A newer version takes that back and adds its own, which may be on another
     day; a day whose last order is taken back is removed.
     """
+    is_trial = output is None
     shared = ensure_checkpoint_dir(spark)
     output = output or f"{shared}/daily-share-{uuid4()}"
-    source = _portion_backlog(spark, f"{data_dir}/report_rows.parquet", f"{output}/landed-rows")
+    source = _file_source(spark, f"{data_dir}/report_rows.parquet", output, batch_files)
     archive = spark.readStream.format("parquet").schema(REPORT_ROWS).load(**source)
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
     day, figures = ["port_code", "arrival_day"], ["n_orders", "n_pelindo", "gt_total"]
@@ -205,6 +217,7 @@ def stream_daily_share(
                 "no_pkk",
                 "exported_at",
                 "row_id",
+                _period("no_pkk"),
                 "port_code",
                 utc_date(F.col("eta")).alias("arrival_day"),
                 F.lit(1).cast("bigint").alias("n_orders"),
@@ -214,8 +227,9 @@ def stream_daily_share(
             .checkpoint()
         )
         version = F.struct("exported_at", "row_id")
+        periods, calls = _in_periods_of(offered, "no_pkk"), offered.select("no_pkk")
         counted = read_keyed_table(
-            spark, f"{output}/calls", COUNTED_CALLS, ["no_pkk"], before=batch_id, matching=offered.select("no_pkk")
+            spark, f"{output}/calls", COUNTED_CALLS, ["no_pkk"], before=batch_id, within=periods, matching=calls
         ).select("no_pkk", version.alias("counted_version"), F.struct(*day, *figures).alias("counted"))
         accepted = (
             offered.join(counted, "no_pkk", "left")
@@ -225,29 +239,31 @@ def stream_daily_share(
 
         withdrawn = accepted.select("counted.*").withColumns({name: -F.col(name) for name in figures})
         differences = accepted.select(*day, *figures).unionByName(withdrawn).dropna(subset=day)
+        touched = F.col("arrival_day").between(*differences.agg(F.min("arrival_day"), F.max("arrival_day")).first())
         changed_days = (
-            read_keyed_table(spark, f"{output}/rows", DAILY_FIGURES, day, before=batch_id)
+            read_keyed_table(spark, f"{output}/rows", DAILY_FIGURES, day, before=batch_id, within=touched)
             .unionByName(differences.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
             .groupBy(day)
             .agg(*(F.sum(name).alias(name) for name in figures), F.bool_or("is_new").alias("changed"))
             .where(F.col("changed"))
             .select(*day, *figures, (F.col("n_orders") == 0).alias("removed"))
         )
-        upsert(changed_days, f"{output}/rows", day, batch_id)
-        upsert(accepted.select(offered.columns), f"{output}/calls", ["no_pkk"], batch_id)
+        upsert(changed_days, f"{output}/rows", day, batch_id, order="arrival_day")
+        upsert(accepted.select(offered.columns), f"{output}/calls", ["no_pkk"], batch_id, order="period")
 
     writer = archive.where(F.col("layanan") == PILOTAGE).writeStream.foreachBatch(count_calls)
-    _run_with_restart(writer.option("checkpointLocation", f"{output}/progress"), every)
+    _run(writer.option("checkpointLocation", f"{output}/progress"), every, is_trial)
     days = read_keyed_table(spark, f"{output}/rows", DAILY_FIGURES, day)
     return days.withColumn("order_share", F.col("n_pelindo") / F.col("n_orders"))
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None, batch_files: int = 0
 ) -> DataFrame:
     """Keep the failure rate of page fetches in sliding one-hour windows, with an ``alert`` if the portal struggles."""
+    is_trial = output is None
     output = output or f"{ensure_checkpoint_dir(spark)}/fetch-health-{uuid4()}"
-    source = _portion_backlog(spark, f"{data_dir}/detail_pages.parquet", f"{output}/landed-pages")
+    source = _file_source(spark, f"{data_dir}/detail_pages.parquet", output, batch_files)
     fetches = spark.readStream.format("parquet").schema(DETAIL_PAGES).load(**source)
 
     usable = (F.col("http_status") == 200) & (F.col("html") != "")
@@ -268,21 +284,22 @@ def stream_fetch_health(
         upsert(changed_windows, f"{output}/rows", ["window_start"], batch_id)
 
     writer = windows.writeStream.outputMode("update").foreachBatch(store)
-    _run_with_restart(writer.option("checkpointLocation", f"{output}/progress"), every)
+    _run(writer.option("checkpointLocation", f"{output}/progress"), every, is_trial)
     return read_keyed_table(spark, f"{output}/rows", windows.schema.toDDL(), ["window_start"])
 
 
 def stream_crawl_sessions(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None, batch_files: int = 0
 ) -> DataFrame:
     """Keep each port's crawl sessions: its runs of fetches with no pause longer than half an hour.
 
     A batch is first reduced to time slots as long as that gap, inside which no session can end. The slots are then
-    merged with the stored sessions, so a late fetch can join two of them, and the work per port is bounded by the
-    calendar rather than by its number of fetches.
+    merged with the stored sessions of their ports that reach into the batch's time, so a late fetch can join two of
+    them, and the work per port is bounded by that time rather than by its number of fetches.
     """
+    is_trial = output is None
     output = output or f"{ensure_checkpoint_dir(spark)}/crawl-sessions-{uuid4()}"
-    source = _portion_backlog(spark, f"{data_dir}/detail_pages.parquet", f"{output}/landed-pages")
+    source = _file_source(spark, f"{data_dir}/detail_pages.parquet", output, batch_files)
     fetches = spark.readStream.format("parquet").schema(DETAIL_PAGES).load(**source)
     session_keys = ["port_code", "started_at"]
 
@@ -290,14 +307,24 @@ def stream_crawl_sessions(
     crawled = fetches.where(F.col("port_code").isNotNull()).select("port_code", "fetched_at", usable.alias("usable"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = read_keyed_table(spark, f"{output}/rows", SESSIONS, session_keys, before=batch_id)
-        slots = batch.groupBy("port_code", F.window("fetched_at", f"{SESSION_GAP_SECONDS} seconds")).agg(
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
-            F.count("*").alias("n_fetches"),
-            F.count_if("usable").alias("n_usable"),
-            F.lit(True).alias("is_new"),
+        slots = (
+            batch.groupBy("port_code", F.window("fetched_at", f"{SESSION_GAP_SECONDS} seconds"))
+            .agg(
+                F.min("fetched_at").alias("started_at"),
+                F.max("fetched_at").alias("ended_at"),
+                F.count("*").alias("n_fetches"),
+                F.count_if("usable").alias("n_usable"),
+                F.lit(True).alias("is_new"),
+            )
+            .checkpoint()
         )
+        # A session's end only ever moves on, so once a session is within reach, so are its later versions.
+        earliest = slots.agg(F.min(F.unix_seconds("started_at"))).first()[0] or 0
+        in_reach = F.col("last_day") >= (earliest - SESSION_GAP_SECONDS) // SECONDS_PER_DAY
+        ports = slots.select("port_code")
+        stored = read_keyed_table(
+            spark, f"{output}/rows", SESSIONS, session_keys, before=batch_id, within=in_reach, matching=ports
+        ).drop("last_day")
 
         # A span that starts within the gap after an earlier one is removed, and the session's first span takes it in.
         in_order = Window.partitionBy("port_code").orderBy("started_at", "is_new")
@@ -318,48 +345,61 @@ def stream_crawl_sessions(
                 }
             )
             .where(F.col("touched") & ~(F.col("is_new") & F.col("removed")))
-            .select(*stored.columns, "removed")
+            .select(*stored.columns, F.floor(F.unix_seconds("ended_at") / SECONDS_PER_DAY).alias("last_day"), "removed")
         )
-        upsert(changes, f"{output}/rows", session_keys, batch_id)
+        upsert(changes, f"{output}/rows", session_keys, batch_id, order="last_day")
 
-    _run_with_restart(crawled.writeStream.foreachBatch(merge).option("checkpointLocation", f"{output}/progress"), every)
-    return read_keyed_table(spark, f"{output}/rows", SESSIONS, session_keys)
+    _run(crawled.writeStream.foreachBatch(merge).option("checkpointLocation", f"{output}/progress"), every, is_trial)
+    return read_keyed_table(spark, f"{output}/rows", SESSIONS, session_keys).drop("last_day")
 
 
-def _portion_backlog(spark: SparkSession, table: str, staging: str) -> dict:
-    """The file source options that feed what ``table`` holds so far to a stream in at most two batches.
+def _period(call_number: str) -> Column:
+    """The four digits of year and month in a call number, or -1. Stored calls are sorted by it."""
+    digits = F.regexp_extract(call_number, r"\.([0-9]{4})\.", 1)
+    return F.coalesce(digits.try_cast("int"), F.lit(-1)).alias("period")
+
+
+def _in_periods_of(batch: DataFrame, call_number: str) -> Column:
+    """A filter that keeps a scan to the months of a batch's calls, which are mostly the last one or two."""
+    return F.col("period").isin([row.period for row in batch.select(_period(call_number)).distinct().collect()])
+
+
+def _file_source(spark: SparkSession, table: str, output: str, batch_files: int) -> dict:
+    """The options that stream ``table`` in batches of at most ``batch_files`` files.
 
     A folder is streamed in place. A batch cannot be smaller than a file, so a table that is one file is first split
-    into ``staging``, unless an earlier start has done so.
+    into ``output``. A stream takes each file once, so it refuses to go on if that file has changed since.
     """
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
     configuration = spark._jsc.hadoopConfiguration()
-    files = hadoop_path(table).getFileSystem(configuration)
+    status = hadoop_path(table).getFileSystem(configuration).getFileStatus(hadoop_path(table))
     cores = spark.sparkContext.defaultParallelism
-    files_per_batch = max(cores, math.ceil(files.getContentSummary(hadoop_path(table)).getFileCount() / 2))
-    if files.isFile(hadoop_path(table)):
-        staged = hadoop_path(staging).getFileSystem(configuration)
-        if not staged.exists(hadoop_path(staging)):
-            rows, draft = spark.read.parquet(table), f"{staging}-draft-{uuid4()}"
-            rows.repartition(2 * cores, rows.columns[0]).write.parquet(draft)
-            if not staged.rename(hadoop_path(draft), hadoop_path(staging)):
-                raise OSError(f"Could not move {draft} to {staging}")
-        table = staging
+    if status.isFile():
+        files = hadoop_path(output).getFileSystem(configuration)
+        staging = f"{output}/landed-{status.getPath().getName()}"
+        split, draft = f"{staging}/{status.getLen()}-{status.getModificationTime()}", f"{staging}/_draft-{uuid4()}"
+        if not files.exists(hadoop_path(split)):
+            if files.globStatus(hadoop_path(f"{staging}/[0-9]*")):
+                raise ValueError(f"{table} has changed since the stream began; land new rows as new files of a folder")
+            rows = spark.read.parquet(table)
+            rows.repartition(2 * cores + status.getLen() // STAGED_FILE_BYTES, rows.columns[0]).write.parquet(draft)
+            if not files.rename(hadoop_path(draft), hadoop_path(split)):
+                raise OSError(f"Could not move {draft} to {split}")
+        table = split
     # By default Spark skips a file that is a week older than the newest one it has seen.
-    return {"path": table, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
-
-
-def _run_with_restart(writer: DataStreamWriter, every: str | None) -> None:
-    """Run a stream's next batch, stop it, and start it again for the rest.
-
-    A job that cannot resume from what it has stored thus fails at once, instead of at the first outage.
-    """
-    first = writer.trigger(processingTime="1 day").start()
-    try:
-        while not first.awaitTermination(0.05):
-            if first.lastProgress or first.status["message"].startswith("Waiting"):
-                break
-    finally:
-        first.stop()
+    options = {"maxFilesPerTrigger": batch_files or cores, "maxFileAge": "36500d", "recursiveFileLookup": True}
+    return {"path": table, **options}
+
+
+def _run(writer: DataStreamWriter, every: str | None, is_trial: bool) -> None:
+    """Run a stream until it has caught up, or for good. A trial first runs one batch and stops."""
+    if is_trial:
+        first = writer.trigger(processingTime="1 day").start()
+        try:
+            while not first.awaitTermination(0.05):
+                if first.lastProgress or first.status["message"].startswith("Waiting"):
+                    break
+        finally:
+            first.stop()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()

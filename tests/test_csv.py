@@ -6,13 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from fairway.plans import report_files, ships
+from fairway.plans import pages, report_files, ships
 from fairway.plans.report_files import MissingColumnError
 from fairway.sources import csv_files
 from fairway.sources.csv_files import read_text_csv
 from tests.brute_force import csv_files as slow_files
 from tests.odd_tables import START
-from tests.support import assert_same_rows, read_csv_files, write_tables
+from tests.support import assert_same_rows, configured, read_csv_files, write_tables
 
 AWKWARD = ["a", " ", ",", ",", '"', '"', "\\", "\n", "\r", "\r\n", "#", "\t", "\0", "\ufeff", "é", "NA"]
 REPORT = "Note,Kategori SPK,Layanan,Verifikator,a.b`c\n007,old,SPK PANDU,PT LISTED,N/A\nx,old,SPB,,\n y ,,SPK PANDU\n"
@@ -120,6 +120,8 @@ def test_relabel_keeps_repeated_and_empty_headers(spark, odd_dir, tmp_path):
         ("Layanan,Kategori SPK\nSPK PANDU,old\n", MissingColumnError, "Verifikator"),
         ("", MissingColumnError, "Verifikator"),
         (REPORT + "1,2,SPB,4,5,6\n", Exception, "longer than its header"),
+        (REPORT + '1,"2,SPK PANDU\n3,4,SPK PANDU\n', Exception, "Record 5 of .* never closed"),
+        ('"' + REPORT, ValueError, "never closed"),
     ],
 )
 def test_a_refused_report_stays_as_it_was(spark, odd_dir, tmp_path, text, error, message):
@@ -132,28 +134,61 @@ def test_a_refused_report_stays_as_it_was(spark, odd_dir, tmp_path, text, error,
     assert path.read_text() == text
 
 
-def test_files_with_different_headers_are_not_read_as_one_report(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "other.csv").write_text("b,a\n2,1\n")
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Verifikator,Kategori SPK,Layanan\nKM A,,SPK PANDU\r\nb,,SPK PANDU\r\nc,,SPK PANDU\n",
+        'Verifikator,Kategori SPK,Layanan\n"KM" A,,SPK PANDU\nb,,"SPK" PANDU\nc,,SPK PANDU',
+        "\n" * 300 + "Verifikator,Kategori SPK,Layanan\r\nKM A,,SPK PANDU\n\r\nb,,SPK PANDU\nc,,SPK PANDU\n",
+    ],
+    ids=["mixed line ends", "text behind quotes", "late header"],
+)
+def test_relabel_keeps_every_pilotage_row_of_an_irregular_file(spark, odd_dir, tmp_path, text):
+    path = tmp_path / "report.csv"
+    path.write_bytes(text.encode())
+
+    report_files.relabel_csv(spark, str(path), odd_dir)
+
+    assert read_file(path)[1:] == [[name, "NON PELINDO", "SPK PANDU"] for name in ("KM A", "b", "c")]
+
+
+def test_a_file_read_in_many_splits_gives_the_records_that_it_gives_when_read_whole(spark, tmp_path):
+    # Unquoted, these texts open and close quotes anywhere. The last line closes one that may be left open.
+    text = "," * 200 + "\n" + "\n".join(awkward_texts(3_000, 12)) + '\nend"\n'
+    (tmp_path / "in.csv").write_bytes(text.encode())
+    landed = spark.createDataFrame([(1, "in.csv", text)], "file_id long, file_name string, csv_text string")
+    whole = csv_files.parse_csv_files(landed).first().records
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = read_text_csv(spark, str(tmp_path / "in.csv"))[0].collect()
 
-    with pytest.raises(Exception, match="header"):
-        read_text_csv(spark, str(tmp_path))[0].collect()
+    assert [[value or "" for value in row] for row in rows] == [fields + [""] * (201 - len(fields)) for fields in whole]
+
+
+@pytest.mark.parametrize("first_name", ["c", "", "a"])
+def test_files_with_different_headers_are_not_read_as_one_report(spark, tmp_path, first_name):
+    (tmp_path / "one.csv").write_text(f"{first_name},a,b\n0,1,2\n")
+    (tmp_path / "other.csv").write_text(f"{first_name},b,a\n0,2,1\n")
+
+    with pytest.raises(Exception, match="differs from the header"):
+        read_text_csv(spark, str(tmp_path))[0].count()
 
 
 def test_a_folder_of_files_is_relabelled_by_the_built_in_list(spark, tmp_path):
     office = "KANTOR {} DAN OTORITAS PELABUHAN UTAMA TANJUNG PRIOK"
     records = "".join(f"{office.format(word)},SPK PANDU,\n" for word in ("KESYAHBANDAR", "KESYAHBANDARAN"))
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in/good.csv").write_text(f"Verifikator,Layanan,Kategori SPK\n{records}")
+    (tmp_path / "in/2024 é").mkdir(parents=True)
+    (tmp_path / "in/2024 é/good.csv").write_text(f"Verifikator,Layanan,Kategori SPK\n{records}")
     (tmp_path / "in/bad.csv").write_text("a;b\n")
 
     outcomes = report_files.relabel_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
-    assert {Path(row.file_name).name: row.outcome for row in outcomes.collect()} == {
-        "good.csv": "rewritten",
+    assert {row.file_name: row.outcome for row in outcomes.collect()} == {
+        "2024 é/good.csv": "rewritten",
         "bad.csv": "missing_column",
     }
-    (written,) = read_csv_files(tmp_path / "out")
+    assert sorted(path.name for path in (tmp_path / "out").rglob("[!.]*")) == ["2024 é", "_SUCCESS", "good.csv"]
+    written = read_file(tmp_path / "out/2024 é/good.csv")
     assert [record[2] for record in written] == ["Kategori SPK", "PELINDO", "NON PELINDO"]
     assert (tmp_path / "in/bad.csv").read_text() == "a;b\n"
 
@@ -176,14 +211,36 @@ def test_a_key_named_like_a_column_gets_a_number_that_is_still_free(spark, tmp_p
     assert read_csv_files(tmp_path / "out") == [[["\ufeffa", "A", "a_3", "a_2"], ["0", "1", "2", "3"]]]
 
 
-def test_keys_beyond_the_column_limit_are_kept_as_json(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_KEY_COLUMNS", 2)
+def test_every_one_of_very_many_keys_gets_its_column_in_both_exports(spark, tmp_path):
+    keys = [f"k{number:05d}" for number in range(16_001)]
+    html = "<table>" + "".join(f"<tr>{''.join(f'<{tag}>{key}</{tag}>' for key in keys)}</tr>" for tag in ("th", "td"))
+    export = {"export_id": 1, "ship_info": str(dict(zip(keys, keys)))}
+    data_dir = write_tables(tmp_path, ship_exports=[export], table_pages=[(1, "url", START, html)])
+
+    ships.ship_info_expand(spark, data_dir, str(tmp_path / "ships"))
+    pages.table_records_export(spark, data_dir, str(tmp_path / "tables"))
+
+    assert [record[5:] for record in max(read_csv_files(tmp_path / "ships"), key=len)] == [keys, keys]
+    assert max(read_csv_files(tmp_path / "tables"), key=len) == [keys, keys]
+
+
+def test_more_keys_than_a_plan_can_hold_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_COLUMNS", 2)
     (tmp_path / "raw.csv").write_text("ShipInfo\n\"{'a': 1, 'c': 3}\"\n{'b': 2}\n")
 
-    ships.expand_csv(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="more than 2 different keys"):
+        ships.expand_csv(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("header", ["Berth", ""])
+def test_a_blank_record_of_one_column_is_written(spark, tmp_path, header):
+    html = f"<table><tr><th>{header}</th></tr><tr><td>a</td></tr><tr><td></td></tr><tr><td>b</td></tr></table>"
+    data_dir = write_tables(tmp_path, table_pages=[(1, "url", START, html)])
+
+    pages.table_records_export(spark, data_dir, str(tmp_path / "out"))
 
-    (written,) = read_csv_files(tmp_path / "out")
-    assert written == [["\ufeffa", "b", "other_fields"], ["1", "", '{"c":"3"}'], ["", "2", ""]]
+    assert max(read_csv_files(tmp_path / "out"), key=len) == [[header], ["a"], [""], ["b"]]
 
 
 def test_an_export_without_packed_cells_is_copied(spark, tmp_path):

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fairway.plans import listings, market, models, services, ships
+from fairway.plans import extraction, listings, market, models, pages, services, ships
+from fairway.sources import markup
 from fairway.sources.storage import read_keyed_table, upsert
-from tests.support import configured, executed_plan, write_archive
+from tests.support import assert_same_rows, configured, executed_plan, records, write_archive
 
 
 def test_orders_are_filtered_and_pruned_in_the_scan_and_thinned_before_the_shuffle(spark, sample_dir):
@@ -46,6 +47,32 @@ def test_matching_entries_with_pages_sorts_and_shuffles_no_markup(spark, sample_
     assert all(re.search("Generate|FileScan", line) for line in plan.splitlines() if "html#" in line)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [pages.call_cards, services.all_pilotage_services, services.hidden_pilotage_by_port, listings.crawl_coverage, None],
+    ids=lambda job: job.__name__ if job else "extract_listed_calls",
+)
+def test_the_pages_of_a_large_table_are_parsed_where_they_lie(spark, sample_dir, job):
+    many_splits = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, many_splits):
+        tables = ("listing_fetches", "detail_pages", "verifier_lists")
+        inputs = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in tables)
+        plan = executed_plan(job(spark, sample_dir) if job else extraction.extract_listed_calls(*inputs))
+
+    from_parser_to_scan = re.search(r"(?s)MapInArrow.*?FileScan parquet [^\n]*html#", plan)[0]
+    assert not re.search("Exchange|Sort", from_parser_to_scan)
+
+
+def test_unwanted_pages_are_dropped_before_parsing_and_a_full_filter_changes_no_result(spark, odd_dir, monkeypatch):
+    fetches = spark.range(20_000).select(F.col("id").cast("string").alias("nomor_pkk"))
+    report = records(extraction.pilotage_report(spark, odd_dir, ports=["QXBBB"]))
+
+    assert markup.likely_among(fetches, fetches.limit(5_000), "nomor_pkk").count() == 5_000
+    monkeypatch.setattr(markup, "FILTER_WORDS", 1)
+    assert markup.likely_among(fetches, fetches.limit(5_000), "nomor_pkk").count() == 20_000
+    assert_same_rows(extraction.pilotage_report(spark, odd_dir, ports=["QXBBB"]), report)
+
+
 def test_a_hot_ship_is_split_in_the_join_with_its_own_aggregate(spark, tmp_path):
     ship = F.when(F.col("id") % 3 == 0, "KM HOT").otherwise(F.col("id").cast("string"))
     data_dir = write_archive(tmp_path, spark.range(90_000).withColumn("nama_kapal", ship))
@@ -59,6 +86,18 @@ def test_a_hot_ship_is_split_in_the_join_with_its_own_aggregate(spark, tmp_path)
         assert "Join(skew=true) [ship#" in executed_plan(models.unusual_call_scores(spark, data_dir))
 
 
+def test_a_lookup_reads_only_its_part_of_a_keyed_table(spark, tmp_path):
+    history = spark.range(1_000_000, numPartitions=1).withColumn("period", F.col("id") % 100)
+    upsert(history, str(tmp_path), ["id"], 0, order="period")
+
+    found = read_keyed_table(spark, str(tmp_path), "id long, period long", ["id"], within=F.col("period").isin([7]))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(found.collect()) == 10_000
+
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_looking_up_keys_narrows_a_keyed_table_before_its_versions_are_compared(spark, tmp_path):
     for number in range(2):
         upsert(spark.range(10), str(tmp_path), ["id"], number)
