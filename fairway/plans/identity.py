@@ -12,8 +12,9 @@ from fairway.plans.ships import clean_exports
 from fairway.schema import REPORT_ROWS, SHIP_EXPORTS
 from fairway.sources.storage import ensure_checkpoint_dir
 
-# Names are compared by their ASCII letters and digits alone, in upper case.
-IGNORED_IN_NAMES = "[^A-Za-z0-9]+"
+# Spellings are grouped by their ASCII letters and digits alone, and businesses by those of any script, in upper case.
+IGNORED_IN_SPELLINGS = "[^A-Za-z0-9]+"
+IGNORED_IN_NAMES = r"[^\p{L}\p{M}\p{N}]+"
 DIGEST_LENGTH = 64
 SECTION_LENGTH = 128
 
@@ -67,7 +68,7 @@ def company_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = (
         archive.groupBy(F.col("nama_perusahaan").alias("company"))
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("plain", F.upper(F.regexp_replace("company", IGNORED_IN_NAMES, "")))
+        .withColumn("plain", F.upper(F.regexp_replace("company", IGNORED_IN_SPELLINGS, "")))
         .withColumn("node", short_key(F.col("plain")))
         .checkpoint()
         .where(F.col("plain") != "")
@@ -89,7 +90,8 @@ def company_master_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spelling alone joins namesakes and misses larger slips; shared ships alone join charterers that have nothing else in
     common. Two names are linked when spelling, ships and ports together weigh enough, and a business is a chain of
-    links. Each spelling gets its business's commonest one as ``master_company``, and that business's size.
+    links. Each spelling gets its business's commonest one as ``master_company``, and that business's size. A
+    placeholder without any letter or digit, such as ``-``, names no company.
     """
     ensure_checkpoint_dir(spark)
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
@@ -122,34 +124,32 @@ def company_master_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     on_ships = traits.where(F.col("trait") == "ship")
     main_companies = on_ships.groupBy("value").agg(F.max_by("node", F.struct("n_rows", "node")).alias("target"))
     by_ship = on_ships.join(main_companies.hint("rebalance"), "value").select(F.col("node").alias("source"), "target")
-    name = F.struct("n_rows", "node", "plain")
+    name = F.struct("n_rows", "node")
     rarer, commoner = F.least("one", "other"), F.greatest("one", "other")
-    longer_length = F.greatest(F.length("one.plain"), F.length("other.plain"))
     candidates = (
         one_edit_links(names)
         .unionByName(by_ship)
         .where(F.col("source") != F.col("target"))
         .join(names.select(F.col("node").alias("source"), name.alias("one")), "source")
         .join(names.select(F.col("node").alias("target"), name.alias("other")), "target")
-        .select(
-            rarer["node"].alias("source"),
-            commoner["node"].alias("target"),
-            rarer["n_rows"].alias("source_rows"),
-            (1 - F.levenshtein("one.plain", "other.plain") / longer_length).alias("spelling"),
-        )
-        .where(SPELLING_WEIGHT * F.col("spelling") + SHIP_WEIGHT + PORT_WEIGHT >= LINK_SCORE)
+        .select(rarer["node"].alias("source"), commoner["node"].alias("target"), rarer["n_rows"].alias("source_rows"))
         .distinct()
     )
 
     # The score adds the likeness in spelling to the parts of the rarer name's rows in the other's ships and ports.
+    # Those come first, since they say how many edits a pair can afford, and counting edits stops beyond that.
     weight = F.when(F.col("trait") == "ship", SHIP_WEIGHT).otherwise(PORT_WEIGHT)
-    score = SPELLING_WEIGHT * F.col("spelling") + F.sum(weight * F.col("n_rows")) / F.col("source_rows")
+    spare = 1 - (LINK_SCORE - F.col("shared")) / SPELLING_WEIGHT
+    max_edits = F.floor(F.round(spare * F.greatest(F.length("one"), F.length("other")), 6)).cast("int")
     links = (
         candidates.join(traits.withColumnRenamed("node", "source"), "source")
         .join(traits.withColumnRenamed("node", "target"), ["target", "trait", "value"], "left_semi")
         .groupBy(candidates.columns)
-        .agg(F.round(score, 9).alias("score"))
-        .where(F.col("score") >= LINK_SCORE)
+        .agg((F.sum(weight * F.col("n_rows")) / F.col("source_rows")).alias("shared"))
+        .where(spare > 0)
+        .join(names.select(F.col("node").alias("source"), F.col("plain").alias("one")), "source")
+        .join(names.select(F.col("node").alias("target"), F.col("plain").alias("other")), "target")
+        .where(F.call_function("levenshtein", F.col("one"), F.col("other"), max_edits) >= 0)
     )
 
     members = (
@@ -178,8 +178,8 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     """Edges that connect the ``node`` of any two ``plain`` names one edit apart, directly or through one more name.
 
     Each name is filed under every pattern with a wildcard in place of one character or between two; names are one edit
-    apart exactly if they share a pattern. A pattern holds at most one name per letter or digit and one without any, so
-    37 in all, and these are linked to the first of them, not to each other.
+    apart exactly if they share a pattern. A pattern holds at most one name per letter or digit of the alphabet and one
+    without any, and these are linked to the first of them, not to each other.
 
     A pattern spells out only the section around its wildcard. The rest is a digest that is taken once per section, so
     a very long name is not copied once for each of its characters.

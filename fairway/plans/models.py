@@ -27,9 +27,9 @@ CHOICE_FEATURES = ["port_code", "kind", "route", "size_band", "log_size", "compa
 STAY_FEATURES = ["port_code", "kind", "route", "size_band", "log_size", "ship", "company", "berth_in_port"]
 TYPICAL_TONNAGE = 1_500
 
-# Ships and companies grow with the data, so they are hashed into a number of weights that stays within these bounds.
-MIN_WEIGHTS, MAX_WEIGHTS = 2**14, 2**20
-EXAMPLES_PER_WEIGHT = 8
+# Ships and companies are hashed into this many weights. It should be several times their number, or they share weights.
+NUM_FEATURES = 2**17
+MAX_ITERATIONS, TOLERANCE = 100, 1e-4
 
 # How strongly each weight is pulled towards zero, against the summed loss of all examples.
 CHOICE_SHRINKAGE = 4.0
@@ -67,12 +67,18 @@ def with_features(orders: DataFrame) -> DataFrame:
 
 
 def operator_choice_model(
-    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    training_end: datetime = TRAINING_END,
+    output: str | None = None,
+    num_features: int = NUM_FEATURES,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn which calls choose the listed operator, save the model, and score later calls with the saved one.
 
-    The model is a logistic regression on port, company, route and ship size. Its features are hashed, so it needs no
-    vocabulary, and null or unseen values need no special care.
+    The model is a logistic regression on port, company, route and ship size. They are hashed into ``num_features``
+    weights, so it needs no vocabulary, and null or unseen values need no special care. A fit that has not converged
+    after ``max_iterations`` is used with a warning.
     """
     shared = ensure_checkpoint_dir(spark)
     output = output or f"{shared}/operator-choice-model-{uuid4()}"
@@ -89,10 +95,14 @@ def operator_choice_model(
         .checkpoint()
     )
     n_examples = examples.count()
-    n_weights = min(max(2 ** (n_examples // EXAMPLES_PER_WEIGHT).bit_length(), MIN_WEIGHTS), MAX_WEIGHTS)
-    hasher = FeatureHasher(inputCols=CHOICE_FEATURES, outputCol="features", numFeatures=n_weights)
-    regression = LogisticRegression(regParam=CHOICE_SHRINKAGE / n_examples, standardization=False, maxIter=25)
-    Pipeline(stages=[hasher, regression]).fit(examples).save(output)
+    hasher = FeatureHasher(inputCols=CHOICE_FEATURES, outputCol="features", numFeatures=num_features)
+    regression = LogisticRegression(
+        regParam=CHOICE_SHRINKAGE / n_examples, standardization=False, maxIter=max_iterations, tol=TOLERANCE
+    )
+    model = Pipeline(stages=[hasher, regression]).fit(examples)
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        log.warning("The choice model has not converged after %d iterations", max_iterations)
+    model.save(output)
     log.info("Saved the model to %s", output)
 
     scored = PipelineModel.load(output).transform(orders.where(F.col("eta") >= training_end))
@@ -101,10 +111,17 @@ def operator_choice_model(
     return scored.select("no_pkk", "category", bounded.alias("p_pelindo"))
 
 
-def port_stay_model(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
+def port_stay_model(
+    spark: SparkSession,
+    data_dir: str,
+    training_end: datetime = TRAINING_END,
+    num_features: int = NUM_FEATURES,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Learn how long ships stay, and predict it for later calls, to plan departures and fill in missing times.
 
     The model is a ridge regression on the stay's logarithm, which aims at the median and shrugs off mistyped dates.
+    It has ``num_features`` weights. A fit that has not converged after ``max_iterations`` is used with a warning.
     """
     ensure_checkpoint_dir(spark)
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
@@ -121,10 +138,13 @@ def port_stay_model(spark: SparkSession, data_dir: str, training_end: datetime =
         .checkpoint()
     )
     n_examples = examples.count()
-    n_weights = min(max(2 ** (n_examples // EXAMPLES_PER_WEIGHT).bit_length(), MIN_WEIGHTS), MAX_WEIGHTS)
-    hasher = FeatureHasher(inputCols=STAY_FEATURES, outputCol="features", numFeatures=n_weights)
-    regression = LinearRegression(regParam=STAY_SHRINKAGE / n_examples, standardization=False, maxIter=25)
+    hasher = FeatureHasher(inputCols=STAY_FEATURES, outputCol="features", numFeatures=num_features)
+    regression = LinearRegression(
+        regParam=STAY_SHRINKAGE / n_examples, standardization=False, maxIter=max_iterations, tol=TOLERANCE
+    )
     model = Pipeline(stages=[hasher, regression]).fit(examples)
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        log.warning("The stay model has not converged after %d iterations", max_iterations)
 
     scored = model.transform(orders.where(F.col("eta") >= training_end))
     return scored.select("no_pkk", "stay_hours", F.exp("prediction").alias("predicted_hours"))
@@ -185,10 +205,13 @@ def order_volume_forecast(spark: SparkSession, data_dir: str, first_month: date
     )
 
 
-def company_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, seed: int = 1) -> DataFrame:
+def company_segments(
+    spark: SparkSession, data_dir: str, n_segments: int = 5, seed: int = 1, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Cluster companies by order volume, ship size and loyalty to the listed operator, with k-means.
 
     Volume and tonnage enter as logarithms, and all three measures are standardised so that they weigh the same.
+    Segments that have not settled after ``max_iterations`` are returned with a warning.
     """
     ensure_checkpoint_dir(spark)
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
@@ -213,9 +236,12 @@ def company_segments(spark: SparkSession, data_dir: str, n_segments: int = 5, se
         VectorAssembler(inputCols=["volume", "pelindo_share", "size"], outputCol="measures"),
         StandardScaler(inputCol="measures", outputCol="features", withMean=True),
         # The block solver fails when there are fewer distinct companies than segments.
-        KMeans(k=n_segments, seed=seed, maxIter=60, tol=1e-2, solver="row", predictionCol="segment"),
+        KMeans(k=n_segments, seed=seed, maxIter=max_iterations, tol=1e-2, solver="row", predictionCol="segment"),
     ]
-    return Pipeline(stages=stages).fit(points).transform(points).select(*companies.columns, "segment")
+    model = Pipeline(stages=stages).fit(points)
+    if model.stages[-1].summary.numIter >= max_iterations:
+        log.warning("The segments have not settled after %d iterations", max_iterations)
+    return model.transform(points).select(*companies.columns, "segment")
 
 
 def unusual_call_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,6 @@ ship that leaves as another arrives does not overlap it.
 from itertools import count
 from uuid import uuid4
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +22,8 @@ ROUTE = ["from_port", "to_port"]
 STAYS_PER_BLOCK = 32
 BLOCKS_PER_STRETCH = 256
 
-# A block of this many ports has at most a million inner edges, and its equations take milliseconds to solve.
-PORTS_PER_BLOCK = 1_000
+# PageRank takes this many steps in one plan before it stores the scores and looks at how far they have moved.
+STEPS_PER_PLAN = 8
 
 
 def port_stay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,27 +190,17 @@ def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def port_rank(spark: SparkSession, data_dir: str, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def port_rank(spark: SparkSession, data_dir: str, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """Rank ports by their PageRank in the network of ship movements, weighted by legs; the scores add up to 1.
 
     A port that no ship leaves passes its score to all ports alike, just as the random jump does. So the scores are
-    proportional to the solution of ``visits = 1 + damping * inflow``, which is found by block Jacobi iteration: ports
-    are hashed into blocks of bounded size, a task solves each block exactly given the inflow from other blocks, and a
-    join passes that inflow on, until all scores together move by less than ``tolerance``.
+    proportional to the solution of ``visits = 1 + damping * inflow``, which is found by iteration: a join passes
+    the visits along the edges, again and again, until all scores together move by less than ``tolerance``.
     """
     work = f"{ensure_checkpoint_dir(spark)}/port-rank-{uuid4()}"
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
 
-    def solve_block(rows: pa.Table) -> pa.Table:
-        """The visits of a block's ports, from its inner edges and one row of inflow, without an origin, per port."""
-        inflow, inner = rows.filter(rows["from_port"].is_null()), rows.filter(rows["from_port"].is_valid())
-        origins, destinations = (pc.index_in(inner[end], inflow["to_port"]).to_numpy() for end in ROUTE)
-        equations = np.eye(len(inflow))
-        equations[destinations, origins] -= inner["amount"].to_numpy()
-        solution = np.linalg.solve(equations, inflow["amount"].to_numpy())
-        return pa.table({"port_code": inflow["to_port"], "solved": solution})
-
     edges = ship_legs(build_orders(archive, verifier_lists)).groupBy(ROUTE).agg(F.count("*").alias("n_legs"))
     edges = edges.checkpoint()
     ports = (
@@ -226,37 +213,31 @@ def port_rank(spark: SparkSession, data_dir: str, damping: float = 0.85, toleran
         .checkpoint()
     )
     n_ports = ports.count()
-    n_blocks = n_ports // PORTS_PER_BLOCK + 1
-    from_block, to_block = (F.pmod(F.xxhash64(end), n_blocks) for end in ROUTE)
-    leaves_port = F.col("from_port") == F.col("port_code")
     amount = damping * F.col("n_legs") / F.col("legs_out")
-    moves = edges.join(ports, leaves_port).select(*ROUTE, amount.alias("amount"))
-    jumps = ports.select(F.col("port_code").alias("to_port"), F.lit(1.0).alias("amount"))
-
-    inflow, visits = jumps, ports.withColumn("visits", F.lit(0.0))
-    for step in count():
-        blocks = moves.where(from_block == to_block).unionByName(inflow, allowMissingColumns=True).groupBy(to_block)
-        solved = visits.join(blocks.applyInArrow(solve_block, "port_code string, solved double"), "port_code")
-        solved.write.parquet(f"{work}/{step}")
-        solved = spark.read.schema(solved.schema).parquet(f"{work}/{step}")
-        total, passed_on, moved = solved.agg(
-            F.sum("solved"),
-            F.sum(F.when(F.col("legs_out") > 0, damping * F.col("solved"))),
-            F.sum(F.abs(F.col("solved") - F.col("visits"))),
+    moves = edges.join(ports, F.col("from_port") == F.col("port_code")).select(*ROUTE, amount.alias("amount"))
+    # Written tables cut the lineage, and unlike checkpoints they tell Spark their true size.
+    moves.write.parquet(f"{work}/moves")
+    moves = spark.read.schema(moves.schema).parquet(f"{work}/moves").withColumnRenamed("from_port", "port_code")
+    jumps = ports.select("port_code", F.lit(1.0).alias("visits"))
+
+    start = ports.withColumn("visits", F.lit(1 / (1 - damping)))
+    for number in count():
+        visits = start
+        for _ in range(STEPS_PER_PLAN):
+            inflow = visits.join(moves, "port_code").select("to_port", F.col("amount") * F.col("visits"))
+            visits = jumps.union(inflow).groupBy("port_code").agg(F.sum("visits").alias("visits"))
+        compared = visits.join(start.withColumnRenamed("visits", "before"), "port_code")
+        compared.write.parquet(f"{work}/{number}")
+        compared = spark.read.schema(compared.schema).parquet(f"{work}/{number}")
+        total, passed_on, moved = compared.agg(
+            F.sum("visits"),
+            F.sum(F.when(F.col("legs_out") > 0, damping * F.col("visits"))),
+            F.sum(F.abs(F.col("visits") - F.col("before"))),
         ).first()
-        if n_blocks == 1 or moved < tolerance * total:
-            break
+        if not n_ports or moved < tolerance * total:
+            return compared.select("port_code", (F.col("visits") / F.lit(total)).alias("score"), "legs_in", "legs_out")
         # In the solution, the visits that are not passed on add up to one per port. Scaling to that saves steps.
-        visits = solved.withColumn("visits", F.col("solved") * n_ports / (total - passed_on)).drop("solved")
-        inflow = (
-            moves.where(from_block != to_block)
-            .join(visits, leaves_port)
-            .select("to_port", (F.col("amount") * F.col("visits")).alias("amount"))
-            .unionByName(jumps)
-            .groupBy("to_port")
-            .agg(F.sum("amount").alias("amount"))
-        )
-    return solved.select("port_code", (F.col("solved") / F.lit(total)).alias("score"), "legs_in", "legs_out")
+        start = compared.withColumn("visits", F.col("visits") * n_ports / (total - passed_on)).drop("before")
 
 
 def port_fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fairway.operators.graph import connected_components
 from fairway.operators.ordered import duration_statistics, running_window
 from fairway.plans import identity, traffic
 from tests.brute_force import grouped
@@ -103,22 +104,21 @@ def test_components_follow_long_chains_and_large_stars(spark, chance):
     chain = chance.sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((2_000, leaf) for leaf in range(1_000, 1_200)), (5_000, 5_000), (7, None)]
 
-    components = identity.connected_components(spark.createDataFrame(edges * 2, "source long, target long"))
+    components = connected_components(spark.createDataFrame(edges * 2, "source long, target long"))
 
     expected = [(node, 0) for node in range(1, 300)] + [(node, 1_000) for node in [*range(1_001, 1_200), 2_000]]
     assert_same_rows(components, expected)
 
 
-def test_port_ranks_are_the_same_in_any_number_of_blocks(spark, chance, tmp_path, monkeypatch):
-    ports = [first + second for first in "ABCDE" for second in "ABCDEF"]
-    sailings = [(chance.choice(ports[3:]), chance.choice(ports[:-2]), 1) for _ in range(1_000)]
-    data_dir = write_sailings(spark, tmp_path, sailings)
-    solved_at_once = records(traffic.port_rank(spark, data_dir))
+def test_a_port_that_no_ship_leaves_passes_its_rank_to_all(spark, tmp_path):
+    sailings = [("A", "B", 1)] * 3 + [("A", "C", 1), ("B", "C", 1)]
 
-    monkeypatch.setattr(traffic, "PORTS_PER_BLOCK", 12)
+    ranks = traffic.port_rank(spark, write_sailings(spark, tmp_path, sailings))
 
-    assert len(solved_at_once) == len(ports)
-    assert_same_rows(traffic.port_rank(spark, data_dir), solved_at_once)
+    b = 1 + 0.85 * 0.75
+    c = 1 + 0.85 * (0.25 + b)
+    total = 1 + b + c
+    assert_same_rows(ranks, [("AXXXX", 1 / total, 0, 4), ("BXXXX", b / total, 3, 1), ("CXXXX", c / total, 2, 0)])
 
 
 def test_fastest_routes_prefer_fewer_hops_and_skip_unreachable_ports(spark, tmp_path):
