@@ -22,6 +22,7 @@ from fairway.plans import (
     services,
     ships,
     traffic,
+    upkeep,
 )
 from fairway.sources import portal
 from fairway.streaming import live
@@ -35,6 +36,7 @@ JOB_MODULES = [
     pages,
     services,
     archive,
+    upkeep,
     market,
     traffic,
     identity,

@@ -31,6 +31,11 @@ CRAWL_RUNS = """
     run_id bigint, started_at timestamp, port_codes array<string>, call_year int, call_months array<int>,
     kinds array<string>, lookup_pkk string
 """
+PORTAL_CRAWLS = """
+    crawl_id bigint, started_at timestamp, port_codes array<string>, call_year int, call_months array<int>,
+    kinds array<string>
+"""
+PORTAL_ANSWERS = "answer_id bigint, crawl_id bigint, address string, attempt int, http_status int, body string"
 LISTING_FETCHES = """
     listing_id bigint, request_id bigint, port_code string, kind string, call_year int, call_month int,
     attempt int, fetched_at timestamp, http_status int, payload string

@@ -1,23 +1,26 @@
-"""Jobs that fill a data folder: with the built-in lookup tables, and with what the port portal answers."""
+"""Jobs that fill a data folder: with the built-in lookup tables, the port portal's answers and saved pages."""
 
 import json
+import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from itertools import groupby, islice
 from urllib.error import HTTPError
-from urllib.parse import quote, urlencode
+from urllib.parse import quote, unquote, urlencode, urlsplit
 from urllib.request import Request, urlopen
+from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fairway.plans.extraction import expand_runs
+from fairway.plans.extraction import NAMED_IN_LOG, expand_runs
 from fairway.plans.listings import parse_listings
 from fairway.schema import (
     ALL_PORTS,
@@ -28,9 +31,15 @@ from fairway.schema import (
     DEFAULT_YEAR,
     DETAIL_PAGES,
     LISTING_FETCHES,
+    PORTAL_ANSWERS,
+    PORTAL_CRAWLS,
     PORTS,
+    TABLE_PAGES,
     VERIFIER_LISTS,
 )
+from fairway.sources.storage import ensure_checkpoint_dir
+
+log = logging.getLogger(__name__)
 
 # An HTTP status and a body; both are None if nothing came back.
 Response = tuple[int | None, str | None]
@@ -38,6 +47,9 @@ Response = tuple[int | None, str | None]
 # How many responses a task holds in memory before it hands them on.
 RESPONSES_PER_BATCH = 1_000
 
+LISTING_ATTEMPTS = 3
+PAGE_ADDRESS = "detail?nomor_pkk="
+
 
 def http_get(url: str, timeout: float) -> Response:
     """One GET request. No failure raises."""
@@ -52,19 +64,19 @@ def http_get(url: str, timeout: float) -> Response:
 
 @dataclass(frozen=True)
 class Portal:
-    """Where the portal is and how hard it may be pressed: at most ``tasks * requests_per_task`` requests at once."""
+    """Where the portal is and how hard it may be pressed: ``tasks`` ports at once, with ``requests_per_task`` each."""
 
     listing_url: str
     page_url: str
     tasks: int = 4
     requests_per_task: int = 100
-    listing_attempts: int = 3
+    listing_attempts: int = LISTING_ATTEMPTS
     timeout_seconds: float = 20
     longest_pause_seconds: float = 10
     get: Callable[[str, float], Response] = http_get
 
     def ask_for_listing(self, batch: dict) -> list[dict]:
-        """Every attempt at a batch's listing: ask until JSON comes back, pausing twice as long after each failure."""
+        """Every attempt at a batch's listing: ask until a JSON object comes back, pausing twice as long each time."""
         url = f"{self.listing_url.rstrip('/')}/{quote(batch['listing_path'])}"
         attempts = []
         for attempt in range(1, self.listing_attempts + 1):
@@ -74,11 +86,10 @@ class Portal:
             answer = {"attempt": attempt, "fetched_at": datetime.now(UTC), "http_status": status, "payload": payload}
             attempts.append(batch | answer)
             try:
-                json.loads(payload or "")
+                if status == 200 and isinstance(json.loads(payload or ""), dict):
+                    break
             except (ValueError, RecursionError):
                 continue
-            if status == 200:
-                break
         return attempts
 
     def ask_for_page(self, call: dict) -> list[dict]:
@@ -86,18 +97,20 @@ class Portal:
         status, html = self.get(f"{self.page_url}?{urlencode({'nomor_pkk': call['nomor_pkk']})}", self.timeout_seconds)
         return [call | {"fetched_at": datetime.now(UTC), "http_status": status, "html": html}]
 
-    def fetch(self, requests: DataFrame, key: str, ask: Callable[[dict], list[dict]], schema: str) -> DataFrame:
-        """What ``ask`` gives for each of ``requests``, which are shared out among the tasks by their ``key``."""
+    def fetch(self, requests: DataFrame, ask: Callable[[dict], list[dict]], schema: str) -> DataFrame:
+        """What ``ask`` gives for each of ``requests``. A task works through one ``port_code`` after the other."""
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_pylist())
             with ThreadPoolExecutor(self.requests_per_task) as pool:
-                for batch in batches:
-                    for offset in range(0, batch.num_rows, RESPONSES_PER_BATCH):
-                        answers = pool.map(ask, batch.slice(offset, RESPONSES_PER_BATCH).to_pylist())
-                        yield pa.RecordBatch.from_pylist([row for rows in answers for row in rows], arrow_schema)
+                for _, of_port in groupby(rows, lambda row: row["port_code"]):
+                    while some := list(islice(of_port, RESPONSES_PER_BATCH)):
+                        answers = [answer for attempts in pool.map(ask, some) for answer in attempts]
+                        yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
-        return requests.repartition(self.tasks, key).mapInArrow(fetch_batches, schema)
+        by_port = requests.repartition(self.tasks, "port_code").sortWithinPartitions("port_code")
+        return by_port.mapInArrow(fetch_batches, schema)
 
 
 def create_lookups(spark: SparkSession, data_dir: str) -> None:
@@ -148,7 +161,7 @@ def crawl_runs(runs: DataFrame, ports: DataFrame, portal: Portal, data_dir: str)
     batches = expand_runs(runs, ports).drop("run_id").distinct()
     # The attempts of a request follow one another, so the id of its first one can stand for it.
     (
-        portal.fetch(batches, "listing_path", portal.ask_for_listing, LISTING_FETCHES)
+        portal.fetch(batches, portal.ask_for_listing, LISTING_FETCHES)
         .withColumn("listing_id", F.monotonically_increasing_id() + first_id)
         .withColumn("request_id", F.col("listing_id") - F.col("attempt") + 1)
         .write.mode("append")
@@ -167,7 +180,7 @@ def crawl_runs(runs: DataFrame, ports: DataFrame, portal: Portal, data_dir: str)
         .agg(F.min("port_code").alias("port_code"))
     )
     (
-        portal.fetch(calls, "nomor_pkk", portal.ask_for_page, DETAIL_PAGES)
+        portal.fetch(calls, portal.ask_for_page, DETAIL_PAGES)
         .withColumn("page_id", F.monotonically_increasing_id() + first_id)
         .write.mode("append")
         .parquet(pages_path)
@@ -184,3 +197,132 @@ def crawl_runs(runs: DataFrame, ports: DataFrame, portal: Portal, data_dir: str)
             F.count_if((F.col("http_status") == 200) & (F.col("html") != "")).alias("n_usable_pages"),
         )
     )
+
+
+def live_portal_crawl(
+    spark: SparkSession, data_dir: str, portal_url: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Carry out every stored crawl, land all responses in the new folder ``output``, and count them by crawl and port.
+
+    A batch asks for its listing up to three times, and every number in the first usable answer asks once for its page.
+    Nothing is deduplicated, and no failure stops a crawl. Listings lie below ``portal_url``, and pages at its
+    ``detail``. Without that address no request is sent: the answers recorded in ``portal_answers`` are replayed, the
+    newest for each crawl, address and attempt.
+    """
+    shared = ensure_checkpoint_dir(spark)
+    output = output or f"{shared}/crawl-{uuid4()}"
+    crawls = spark.read.schema(PORTAL_CRAWLS).parquet(f"{data_dir}/portal_crawls.parquet")
+    ports = spark.read.schema(PORTS).parquet(f"{data_dir}/ports.parquet")
+    if portal_url:
+        portal = Portal(portal_url, f"{portal_url.rstrip('/')}/detail")
+    else:
+        answers = spark.read.schema(PORTAL_ANSWERS).parquet(f"{data_dir}/portal_answers.parquet")
+
+    def replayed(requests: DataFrame, recorded: DataFrame, body: str) -> DataFrame:
+        request = ["crawl_id", "address", "attempt"]
+        newest_first = Window.partitionBy(request).orderBy(F.desc("answer_id"))
+        newest = recorded.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
+        # Adaptive execution splits a much-repeated request only if the other side is not already partitioned by it.
+        answered = requests.join(newest.hint("rebalance"), request, "left")
+        return answered.withColumnsRenamed({"body": body, "started_at": "fetched_at"})
+
+    runs = crawls.withColumns({"run_id": F.col("crawl_id"), "lookup_pkk": F.lit("")})
+    batches = (
+        expand_runs(runs, ports)
+        .join(runs.select("run_id", "crawl_id", "started_at"), "run_id")
+        .withColumn("request_id", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    # The checkpoints see to it that the portal is asked once, and that every use of a response sees the same id.
+    is_page = F.col("address").startswith(PAGE_ADDRESS)
+    if portal_url:
+        attempts = portal.fetch(batches, portal.ask_for_listing, f"crawl_id bigint, {LISTING_FETCHES}")
+    else:
+        numbers = F.explode(F.sequence(F.lit(1), F.lit(LISTING_ATTEMPTS)))
+        requests = batches.withColumnRenamed("listing_path", "address").withColumn("attempt", numbers)
+        attempts = replayed(requests, answers.where(F.col("address").contains("/")), "payload")
+    first_usable = F.min(F.when(F.col("usable"), F.col("attempt"))).over(Window.partitionBy("request_id"))
+    listings = (
+        parse_listings(attempts)
+        .withColumn("first_usable", first_usable)
+        .where(F.col("attempt") <= F.coalesce("first_usable", F.lit(LISTING_ATTEMPTS)))
+        .withColumn("listing_id", F.col("request_id") * LISTING_ATTEMPTS + F.col("attempt"))
+        .checkpoint()
+    )
+    listings.select(StructType.fromDDL(LISTING_FETCHES).names).write.parquet(f"{output}/listing_fetches.parquet")
+    has_failed = F.col("first_usable").isNull() & (F.col("attempt") == 1)
+    if n_failed := listings.where(has_failed).count():
+        log.warning("%d batches got no usable listing; going on without them", n_failed)
+
+    numbers = F.explode(F.array_compact("items")).alias("nomor_pkk")
+    calls = listings.select("crawl_id", "port_code", F.col("fetched_at").alias("started_at"), numbers)
+    if portal_url:
+        pages = portal.fetch(calls, portal.ask_for_page, f"crawl_id bigint, {DETAIL_PAGES}")
+    else:
+        requests = calls.withColumns({"address": F.concat(F.lit(PAGE_ADDRESS), "nomor_pkk"), "attempt": F.lit(1)})
+        pages = replayed(requests, answers.where(is_page & (F.col("attempt") == 1)), "html")
+    pages = pages.withColumn("page_id", F.monotonically_increasing_id()).checkpoint()
+    pages.select(StructType.fromDDL(DETAIL_PAGES).names).write.parquet(f"{output}/detail_pages.parquet")
+    log.info("Landed the responses in %s", output)
+
+    usable_chars = F.when((F.col("http_status") == 200) & (F.col("html") != ""), F.length("html"))
+    measured = pages.select("crawl_id", "port_code", "page_id", usable_chars.alias("chars"))
+    return (
+        listings.select("crawl_id", "port_code", "attempt", "first_usable")
+        .unionByName(measured, allowMissingColumns=True)
+        .groupBy("crawl_id", "port_code")
+        .agg(
+            F.count_if(F.col("attempt") == 1).alias("n_batches"),
+            F.count_if(has_failed).alias("n_failed"),
+            F.count("attempt").alias("n_attempts"),
+            F.count("page_id").alias("n_pages"),
+            F.count("chars").alias("n_usable"),
+            F.coalesce(F.sum("chars"), F.lit(0)).alias("html_chars"),
+        )
+    )
+
+
+def import_saved_pages(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
+    """Land the ``.html`` and ``.htm`` files below ``folder`` as ``table_pages``, and return that table.
+
+    A page's ``url`` is its path below the folder, by which a later import knows it, and ``fetched_at`` is the time of
+    the file. The text is read as UTF-8 and kept as it is; bytes that are not UTF-8 become U+FFFD. Empty and unreadable
+    files are named in a warning. Like all of Spark's readers, this takes names that start with "." or "_" as hidden.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    status = root.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(root)
+    if not status.isDirectory():
+        raise NotADirectoryError(folder)
+    root, table = status.getPath(), f"{data_dir}/table_pages.parquet"
+    saved = spark.read.format("binaryFile").load(
+        folder,
+        pathGlobFilter="*.[hH][tT][mM]{,l,L}",
+        recursiveFileLookup=True,
+        ignoreCorruptFiles=True,
+        ignoreMissingFiles=True,
+    )
+    spark.createDataFrame([], TABLE_PAGES).write.mode("ignore").parquet(table)
+    stored = spark.read.schema(TABLE_PAGES).parquet(table)
+
+    first_id = stored.agg(F.greatest(F.max("table_page_id"), F.lit(0))).first()[0] + 1
+    (
+        saved.where(F.col("length") > 0)
+        .withColumn("url", F.substr("path", F.lit(len(root.toString().rstrip("/")) + 2)))
+        .join(stored, "url", "left_anti")
+        .select(
+            (F.monotonically_increasing_id() + first_id).alias("table_page_id"),
+            "url",
+            F.col("modificationTime").alias("fetched_at"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
+        )
+        .write.parquet(table, "append")
+    )
+    landed = spark.read.schema(TABLE_PAGES).parquet(table)
+
+    # Empty and unreadable files give no row at all, so only the listing that Spark planned the scan from knows of them.
+    start = len(root.toUri().getPath().rstrip("/")) + 1
+    listed = pa.array((unquote(urlsplit(address).path)[start:] for address in saved.inputFiles()), pa.string())
+    passed_over = spark.createDataFrame(pa.table({"url": listed})).join(landed, "url", "left_anti")
+    if named := [row.url for row in passed_over.orderBy("url").take(NAMED_IN_LOG)]:
+        log.warning("%d files are empty or unreadable: %s", passed_over.count(), ", ".join(named))
+    return landed

@@ -48,6 +48,8 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
         "csv_files": _csv_files(dice),
         "ship_exports": _ship_exports(dice),
         "table_pages": [_table_page(dice, page_id) for page_id in range(60)],
+        "portal_crawls": [run[:-1] for run in _crawl_runs()[:4]],
+        "portal_answers": _portal_answers(dice),
     }
 
 
@@ -92,6 +94,22 @@ def _listing_fetches(dice: Dice) -> list[dict]:
     ]
 
 
+def _portal_answers(dice: Dice) -> list[tuple]:
+    def listing() -> tuple[str, str | None]:
+        address = f"{dice.hot(PORTS)}/{dice.hot(['dn', 'ln'])}/{dice.mostly(2025, 2024)}/{dice.hot([1, 2, 13]):02d}"
+        numbers = json.dumps({"data": [{"nomor_pkk": dice.hot(CALLS[:12])} for _ in range(dice.randrange(9))]})
+        return address, dice.mostly(numbers, *odd.PAYLOADS)
+
+    def page() -> tuple[str, str | None]:
+        return f"detail?nomor_pkk={dice.hot(CALLS[:10])}", dice.hot(["<p>é🚢", " ", "", None])
+
+    answers = [dice.choice([listing, page])() for _ in range(500)]
+    return [
+        (answer_id, dice.hot([3, 1, 2, 4, 5]), address, dice.hot([1, 2, 3, 4]), dice.mostly(200, 503, None), body)
+        for answer_id, (address, body) in enumerate(answers)
+    ]
+
+
 def _row(*cells: str, tag: str = "td") -> str:
     return "<tr>" + "".join(f"<{tag}>{cell}</{tag}>" for cell in cells) + "</tr>"
 

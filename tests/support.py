@@ -23,6 +23,8 @@ SCHEMAS = {
     "ports": schema.PORTS,
     "verifier_lists": schema.VERIFIER_LISTS,
     "crawl_runs": schema.CRAWL_RUNS,
+    "portal_crawls": schema.PORTAL_CRAWLS,
+    "portal_answers": schema.PORTAL_ANSWERS,
     "listing_fetches": schema.LISTING_FETCHES,
     "detail_pages": schema.DETAIL_PAGES,
     "table_pages": schema.TABLE_PAGES,

@@ -1,4 +1,4 @@
-"""The crawl against a made-up portal that answers from a function."""
+"""Crawls against a made-up portal, which answers from a function or a table, and imports of made-up saved pages."""
 
 import json
 import threading
@@ -6,12 +6,14 @@ import time
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fairway.plans import extraction
-from fairway.schema import CRAWL_RUNS, DETAIL_PAGES
+from fairway.plans import extraction, pages
+from fairway.schema import CRAWL_RUNS, DETAIL_PAGES, LISTING_FETCHES
+from fairway.sources import portal as portal_jobs
 from fairway.sources.portal import Portal, crawl, crawl_runs, create_lookups, http_get
 from tests.odd_tables import START
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 PAGE = """
     <h1>PKK.1 - KM A</h1><table></table>
@@ -64,6 +66,48 @@ def test_a_crawl_retries_listings_lands_every_response_and_feeds_the_report(spar
     assert [page.port_code for page in landed] == ["IDJKT", "IDJKT", None]
 
 
+def test_stored_crawls_repeat_what_is_repeated_against_a_live_portal(spark, tmp_path, monkeypatch):
+    listing = json.dumps({"data": [{"nomor_pkk": number} for number in ("PKK.1", "PKK.1", "gone")]})
+    answers = {"p/IDJKT/dn/2025/01": listing, "p/IDJKT/dn/2025/02": "[]", "p/detail?nomor_pkk=PKK.1": "page"}
+
+    def get(url, timeout):
+        return (200, answers[url]) if url in answers else (None, None)
+
+    monkeypatch.setattr(portal_jobs, "Portal", lambda *urls: Portal(*urls, longest_pause_seconds=0, get=get))
+    data_dir = write_tables(tmp_path, portal_crawls=[(7, START, ["IDJKT"], 2025, [1, 1, 2], ["dn"])])
+
+    assert_same_rows(portal_jobs.live_portal_crawl(spark, data_dir, "p/"), [(7, "IDJKT", 3, 1, 5, 6, 4, 16)])
+
+
+def test_a_replayed_crawl_lands_exactly_the_requests_that_it_counts(spark, odd_dir, tmp_path, caplog):
+    counts = portal_jobs.live_portal_crawl(spark, odd_dir, output=str(tmp_path)).groupBy().sum().first()
+
+    listings, landed = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("listing_fetches", "detail_pages"))
+    assert (listings.schema, landed.schema) == (StructType.fromDDL(LISTING_FETCHES), StructType.fromDDL(DETAIL_PAGES))
+    assert listings.count() == listings.select("listing_id").distinct().count() == counts["sum(n_attempts)"]
+    assert listings.select("request_id").distinct().count() == counts["sum(n_batches)"]
+    assert landed.count() == landed.select("page_id").distinct().count() == counts["sum(n_pages)"] > 0
+    assert f"{counts['sum(n_failed)']} batches got no usable listing" in caplog.text
+
+
+def test_saved_pages_are_landed_once_and_unchanged_for_the_table_export(spark, tmp_path, caplog):
+    table = "\ufeff <table><tr><th>A</th></tr><tr><td>1 &amp; 2</td></tr></table>\r\n"
+    saved = {"a.html": table, "x=1/deep er/a.html": table, "100% é.HTM": " ", "empty.html": "", "notes.txt": table}
+    for name, text in saved.items():
+        (tmp_path / "saved" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "saved" / name).write_bytes(text.encode())
+
+    first = portal_jobs.import_saved_pages(spark, f"{tmp_path}/saved", str(tmp_path)).collect()
+    (tmp_path / "saved/later.Html").write_bytes(b"caf\xe9")
+    second = portal_jobs.import_saved_pages(spark, f"{tmp_path}/saved/", str(tmp_path)).collect()
+
+    assert {row.url: row.html for row in first} == dict(list(saved.items())[:3])
+    assert sorted(second)[:-1] == sorted(first)
+    assert (max(second).url, max(second).html) == ("later.Html", "caf\ufffd")
+    assert "1 files are empty or unreadable: empty.html" in caplog.text
+    assert_same_rows(pages.table_records_export(spark, str(tmp_path)).select("field_value"), [("1 & 2",)] * 2)
+
+
 def test_a_lookup_that_gets_no_answer_is_landed_as_a_failure(spark, tmp_path):
     nowhere = (tmp_path / "absent").as_uri()
     create_lookups(spark, str(tmp_path))
@@ -76,9 +120,9 @@ def test_a_task_keeps_to_its_number_of_requests_at_once(spark):
         time.sleep(0.01)
         return sum(thread.name.startswith("ThreadPool") for thread in threading.enumerate()), None
 
-    calls = spark.range(40).select(F.col("id").cast("string").alias("nomor_pkk"))
+    calls = spark.range(40).select(F.col("id").cast("string").alias("nomor_pkk"), F.lit("IDJKT").alias("port_code"))
     portal = Portal("list", "page", tasks=1, requests_per_task=3, get=get)
-    fetched = portal.fetch(calls, "nomor_pkk", portal.ask_for_page, DETAIL_PAGES)
+    fetched = portal.fetch(calls, portal.ask_for_page, DETAIL_PAGES)
 
     assert fetched.agg(F.max("http_status")).first()[0] == 3
 
