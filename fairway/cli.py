@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
@@ -72,13 +72,13 @@ def commands() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job. Parameters without a default are positional."""
-    parser = argparse.ArgumentParser(prog="fairway", description="Port-call extraction and pilotage analytics.")
+    parser = argparse.ArgumentParser(prog="fairway", description="Run one job on Spark.")
     parser.add_argument("--master", help="Spark master; by default whatever spark-submit was given")
     parser.add_argument("--save", metavar="PATH", help="store the job's result as Parquet instead of previewing it")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in commands().items():
+    for name, job in (jobs or commands()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -87,9 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run one command, out of ``jobs`` or else the library's own."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, save = (options.pop(name) for name in ("job", "master", "save"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fairway").setLevel(logging.INFO)

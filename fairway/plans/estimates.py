@@ -1,4 +1,7 @@
-"""Jobs that answer from sketches, filters and samples, for figures that are wanted often and must come cheap."""
+"""Jobs that answer from sketches, filters and samples, for figures that are wanted often and must come cheap.
+
+A job builds the orders from the archive, unless ``stored_orders`` names a table that ``pilotage_orders`` has written.
+"""
 
 import logging
 import math
@@ -24,7 +27,9 @@ QUANTILE_ACCURACY = 1_000
 MERGE_GROUPS = 256
 
 
-def approx_distinct_ships(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_distinct_ships(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored_orders: str | None = None
+) -> DataFrame:
     """Store a small sketch of the ships in each port and month, and estimate distinct ships from those alone.
 
     The HyperLogLog sketches merge, so the same table gives the figures per port and month, per port and overall.
@@ -32,10 +37,10 @@ def approx_distinct_ships(spark: SparkSession, data_dir: str, output: str | None
     output = output or f"{ensure_checkpoint_dir(spark)}/ship-sketches-{uuid4()}"
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
     sketches = (
-        build_orders(archive, verifier_lists)
-        .dropna(subset=["ship", "port_code", "order_month"])
+        orders.dropna(subset=["ship", "port_code", "order_month"])
         .groupBy("port_code", "order_month")
         .agg(F.count("*").alias("n_orders"), F.hll_sketch_agg("ship", SHIP_SKETCH_BITS).alias("ships"))
     )
@@ -58,16 +63,16 @@ def approx_distinct_ships(spark: SparkSession, data_dir: str, output: str | None
 
 
 def approx_tonnage_quantiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (10, 25, 50, 90, 99)
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (10, 25, 50, 90, 99), stored_orders: str | None = None
 ) -> DataFrame:
     """Estimate percentiles of the known gross tonnages that each category pilots in each port."""
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
     quantiles = F.percentile_approx("gt", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
-        build_orders(archive, verifier_lists)
-        .where(F.col("port_code").isNotNull() & (F.col("gt") > 0))
+        orders.where(F.col("port_code").isNotNull() & (F.col("gt") > 0))
         .groupBy("port_code", "category")
         .agg(F.count("*").alias("n_orders"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
         .select("*", F.explode("quantiles").alias("pct", "approx_gt"))
@@ -108,7 +113,11 @@ def approx_heavy_companies(spark: SparkSession, data_dir: str, share: Fraction =
 
 
 def approx_shared_fleets(
-    spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(2, 5), min_ships: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    threshold: Fraction = Fraction(2, 5),
+    min_ships: int = 3,
+    stored_orders: str | None = None,
 ) -> DataFrame:
     """Find every two companies whose fleets have at least this Jaccard similarity, a sign of sister firms or aliases.
 
@@ -120,11 +129,12 @@ def approx_shared_fleets(
     ensure_checkpoint_dir(spark)
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
     def is_enough(n_shared: Column, both_sizes: Column) -> Column:
         return n_shared * threshold.denominator >= (both_sizes - n_shared) * threshold.numerator
 
-    fleets = build_orders(archive, verifier_lists).select("company", "ship").dropna().distinct().checkpoint()
+    fleets = orders.select("company", "ship").dropna().distinct().checkpoint()
     sizes = fleets.groupBy("company").agg(F.count("*").alias("size")).where(F.col("size") >= min_ships)
     shared_ships = fleets.groupBy("ship").agg(F.count("*").alias("n_companies")).where(F.col("n_companies") > 1)
 
@@ -177,7 +187,9 @@ def approx_shared_fleets(
     )
 
 
-def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 1) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, size: int = 20, seed: int = 1, stored_orders: str | None = None
+) -> DataFrame:
     """Draw ``size`` orders from every port and category, for checking labels by hand against the portal.
 
     The orders with the smallest seeded hash of their call number are drawn, so the sample is repeatable and row order
@@ -186,14 +198,10 @@ def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int =
     ensure_checkpoint_dir(spark)
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
     stratum = ["port_code", "category"]
 
-    orders = (
-        build_orders(archive, verifier_lists)
-        .where(F.col("port_code").isNotNull())
-        .select("no_pkk", *stratum, "verifier")
-        .checkpoint()
-    )
+    orders = orders.where(F.col("port_code").isNotNull()).select("no_pkk", *stratum, "verifier").checkpoint()
     sizes = orders.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
 
     # Spark applies the limit in every partition before the shuffle, so a stratum never meets in one task.

@@ -2,6 +2,8 @@
 
 All of them count orders, one per call, so repeated and superseded archive rows change nothing. Names are compared
 exactly, and an unknown tonnage counts as 0.
+
+A job builds the orders from the archive, unless ``stored_orders`` names a table that ``pilotage_orders`` has written.
 """
 
 import logging
@@ -21,18 +23,20 @@ from fairway.sources.storage import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 
-def share_by_port_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def share_by_port_month(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored_orders: str | None = None
+) -> DataFrame:
     """Write the listed operator's share of orders and of tonnage in each port and month as CSV for the dashboard."""
     shared = ensure_checkpoint_dir(spark)
     output = output or f"{shared}/monthly-share-{uuid4()}"
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
     ports = spark.read.schema(PORTS).parquet(f"{data_dir}/ports.parquet")
 
     is_listed = F.col("category") == LISTED
     shares = (
-        build_orders(archive, verifier_lists)
-        .dropna(subset=["port_code", "order_month"])
+        orders.dropna(subset=["port_code", "order_month"])
         .fillna(0, "gt")
         .groupBy("port_code", "order_month")
         .agg(
@@ -53,7 +57,7 @@ def share_by_port_month(spark: SparkSession, data_dir: str, output: str | None =
     return shares
 
 
-def share_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_cube(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Compute orders, distinct ships and share in advance for every setting of the filters sea area, kind and year.
 
     ``rolled_up`` adds 4 where the sea area is totalled over, 2 for the kind and 1 for the year, which tells a total
@@ -61,12 +65,12 @@ def share_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
     ports = spark.read.schema(PORTS).parquet(f"{data_dir}/ports.parquet")
 
     # The cube copies each row eight times, so it gets one row per ship and cell instead of one per order.
     per_ship = (
-        build_orders(archive, verifier_lists)
-        .join(ports, "port_code", "left")
+        orders.join(ports, "port_code", "left")
         .fillna(0, "gt")
         .groupBy("sea_area", "kind", F.year("order_month").alias("order_year"), "ship")
         .agg(
@@ -89,7 +93,7 @@ def share_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_trend(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Give each port an unbroken monthly series of the share, with the rolling quarter, year to date and year before.
 
     A period's share is taken over its orders, never as a mean of monthly shares, and is null if it has none. The
@@ -97,11 +101,11 @@ def share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
     by_month = Window.partitionBy("port_code").orderBy("order_month")
 
     active_months = (
-        build_orders(archive, verifier_lists)
-        .dropna(subset=["port_code", "order_month"])
+        orders.dropna(subset=["port_code", "order_month"])
         .groupBy("port_code", "order_month")
         .agg(F.count("*").alias("n_orders"), F.count_if(F.col("category") == LISTED).alias("n_pelindo"))
     )
@@ -134,11 +138,12 @@ def share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def share_by_size_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_by_size_and_route(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Show in which ship sizes and route types the listed operator is strong or weak, and how large each segment is."""
     ensure_checkpoint_dir(spark)
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
     size_class = (
         F.when(F.col("gt") >= 10_000, "very_large")
@@ -149,8 +154,7 @@ def share_by_size_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     route = F.coalesce(F.translate("route_type", string.ascii_lowercase, string.ascii_uppercase), F.lit("UNKNOWN"))
     segments = (
-        build_orders(archive, verifier_lists)
-        .groupBy(size_class.alias("size_class"), route.alias("route"))
+        orders.groupBy(size_class.alias("size_class"), route.alias("route"))
         .agg(F.count("*").alias("n_orders"), F.count_if(F.col("category") == LISTED).alias("n_pelindo"))
         .checkpoint()
     )
@@ -163,16 +167,16 @@ def share_by_size_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def share_with_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_with_misspellings(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Show each port's share as it is labelled, and as it would be if the near misses of the list were put on it."""
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
     misspelt = verifier_near_matches(spark, data_dir)
 
     # Orders are counted before the join, so that a verifier with a great many of them does not skew it.
     per_verifier = (
-        build_orders(archive, verifier_lists)
-        .where(F.col("port_code").isNotNull())
+        orders.where(F.col("port_code").isNotNull())
         .groupBy("port_code", "verifier", "category")
         .agg(F.count("*").alias("n_own"))
     )
@@ -189,15 +193,15 @@ def share_with_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def share_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_by_customer(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Report the share per business, with all spellings of its name counted together."""
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
     businesses = company_master_resolution(spark, data_dir).select("company", "master_company")
 
     per_spelling = (
-        build_orders(archive, verifier_lists)
-        .where(F.col("company").isNotNull())
+        orders.where(F.col("company").isNotNull())
         .fillna(0, "gt")
         .groupBy("company")
         .agg(
@@ -219,18 +223,18 @@ def share_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def port_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def port_concentration(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Measure by the Herfindahl index how contested pilotage is in each port and year, and name the leading operator.
 
     All listed spellings are one operator; every other verifier is an operator of its own.
     """
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
     operator = F.when(F.col("category") == LISTED, LISTED).otherwise(F.col("verifier"))
     per_operator = (
-        build_orders(archive, verifier_lists)
-        .dropna(subset=["port_code", "order_month", "verifier"])
+        orders.dropna(subset=["port_code", "order_month", "verifier"])
         .groupBy("port_code", F.year("order_month").alias("order_year"), operator.alias("operator"))
         .agg(F.count("*").alias("n_own"))
     )
@@ -244,15 +248,17 @@ def port_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_rival_customers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_rival_customers(
+    spark: SparkSession, data_dir: str, count: int = 10, stored_orders: str | None = None
+) -> DataFrame:
     """List for each port the companies that give rivals the most orders, then the most tonnage."""
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
     is_rival = F.col("category") == RIVAL
     companies = (
-        build_orders(archive, verifier_lists)
-        .dropna(subset=["port_code", "company"])
+        orders.dropna(subset=["port_code", "company"])
         .fillna(0, "gt")
         .groupBy("port_code", "company")
         .agg(
@@ -272,20 +278,17 @@ def top_rival_customers(spark: SparkSession, data_dir: str, count: int = 10) ->
     )
 
 
-def operator_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_switches(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Find each order with which a company, in one port, moves to or from the listed operator.
 
     Such an order is ``won`` or ``lost``, and ``streak_before`` counts the run of orders that it ends.
     """
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
     customer = ["company", "port_code"]
 
-    orders = (
-        build_orders(archive, verifier_lists)
-        .select("no_pkk", *customer, "eta", (F.col("category") == LISTED).alias("listed"))
-        .dropna()
-    )
+    orders = orders.select("no_pkk", *customer, "eta", (F.col("category") == LISTED).alias("listed")).dropna()
     in_sequence = running_window(
         orders,
         customer,
@@ -304,15 +307,15 @@ def operator_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def company_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_cohorts(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Show how many companies still order from the listed operator in each month after their first order with it."""
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
     # A company's set holds calendar months, not orders, so the largest customer's is as small as anyone's.
     active = (
-        build_orders(archive, verifier_lists)
-        .where(F.col("category") == LISTED)
+        orders.where(F.col("category") == LISTED)
         .dropna(subset=["company", "order_month"])
         .groupBy("company")
         .agg(F.collect_set("order_month").alias("months"))
@@ -330,14 +333,14 @@ def company_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def company_month_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_month_table(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Cross-tabulate orders by company, year and category, with one column for each of the twelve months."""
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
     return (
-        build_orders(archive, verifier_lists)
-        .where(F.col("order_month").isNotNull())
+        orders.where(F.col("order_month").isNotNull())
         .fillna({"company": "", "gt": 0})
         .groupBy("company", F.year("order_month").alias("order_year"), "category")
         .agg(

@@ -1,4 +1,7 @@
-"""Jobs that learn from pilotage orders: operator choice, length of stay, order volume, segments and outliers."""
+"""Jobs that learn from pilotage orders: operator choice, length of stay, order volume, segments and outliers.
+
+A job builds the orders from the archive, unless ``stored_orders`` names a table that ``pilotage_orders`` has written.
+"""
 
 import logging
 import math
@@ -73,6 +76,7 @@ def operator_choice_model(
     output: str | None = None,
     num_features: int = NUM_FEATURES,
     max_iterations: int = MAX_ITERATIONS,
+    stored_orders: str | None = None,
 ) -> DataFrame:
     """Learn which calls choose the listed operator, save the model, and score later calls with the saved one.
 
@@ -84,7 +88,8 @@ def operator_choice_model(
     output = output or f"{shared}/operator-choice-model-{uuid4()}"
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
-    orders = with_features(build_orders(archive, verifier_lists))
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
+    orders = with_features(orders)
 
     # Two examples without features weigh nothing next to real data, and keep the model defined without any.
     priors = spark.tvf.explode(F.lit([0.0, 1.0])).toDF("label")
@@ -117,6 +122,7 @@ def port_stay_model(
     training_end: datetime = TRAINING_END,
     num_features: int = NUM_FEATURES,
     max_iterations: int = MAX_ITERATIONS,
+    stored_orders: str | None = None,
 ) -> DataFrame:
     """Learn how long ships stay, and predict it for later calls, to plan departures and fill in missing times.
 
@@ -126,8 +132,9 @@ def port_stay_model(
     ensure_checkpoint_dir(spark)
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
     hours = (F.unix_seconds("etd") - F.unix_seconds("eta")) / SECONDS_PER_HOUR
-    orders = with_features(build_orders(archive, verifier_lists)).withColumn("stay_hours", F.when(hours > 0, hours))
+    orders = with_features(orders).withColumn("stay_hours", F.when(hours > 0, hours))
 
     # Two examples without features weigh nothing next to real data; without any, the model predicts one day.
     priors = spark.tvf.explode(F.lit([math.log(12), math.log(48)])).toDF("label")
@@ -150,7 +157,9 @@ def port_stay_model(
     return scored.select("no_pkk", "stay_hours", F.exp("prediction").alias("predicted_hours"))
 
 
-def order_volume_forecast(spark: SparkSession, data_dir: str, first_month: date = date(2024, 10, 1)) -> DataFrame:
+def order_volume_forecast(
+    spark: SparkSession, data_dir: str, first_month: date = date(2024, 10, 1), stored_orders: str | None = None
+) -> DataFrame:
     """Forecast each port's orders for three months, next to a naive baseline and what happened.
 
     One port's months are too noisy to show a season, so the whole market is forecast: its last quarter, scaled by how
@@ -160,6 +169,7 @@ def order_volume_forecast(spark: SparkSession, data_dir: str, first_month: date
     ensure_checkpoint_dir(spark)
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
     start = F.lit(first_month.replace(day=1))
     ahead, n_orders = F.col("ahead"), F.col("n_orders")
 
@@ -167,8 +177,7 @@ def order_volume_forecast(spark: SparkSession, data_dir: str, first_month: date
         return F.coalesce(F.sum(F.when(ahead.between(first, last), n_orders)), F.lit(0))
 
     months = (
-        build_orders(archive, verifier_lists)
-        .dropna(subset=["port_code", "order_month"])
+        orders.dropna(subset=["port_code", "order_month"])
         .groupBy("port_code", F.months_between("order_month", start).cast("int").alias("ahead"))
         .agg(F.count("*").alias("n_orders"))
         .checkpoint()
@@ -206,7 +215,12 @@ def order_volume_forecast(spark: SparkSession, data_dir: str, first_month: date
 
 
 def company_segments(
-    spark: SparkSession, data_dir: str, n_segments: int = 5, seed: int = 1, max_iterations: int = MAX_ITERATIONS
+    spark: SparkSession,
+    data_dir: str,
+    n_segments: int = 5,
+    seed: int = 1,
+    max_iterations: int = MAX_ITERATIONS,
+    stored_orders: str | None = None,
 ) -> DataFrame:
     """Cluster companies by order volume, ship size and loyalty to the listed operator, with k-means.
 
@@ -216,10 +230,10 @@ def company_segments(
     ensure_checkpoint_dir(spark)
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
     companies = (
-        build_orders(archive, verifier_lists)
-        .where(F.col("company").isNotNull())
+        orders.where(F.col("company").isNotNull())
         .groupBy("company")
         .agg(
             F.count("*").alias("n_orders"),
@@ -244,7 +258,7 @@ def company_segments(
     return model.transform(points).select(*companies.columns, "segment")
 
 
-def unusual_call_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_call_scores(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Score each order by how unusual its tonnage, stay and timing are, which mostly turns up typing errors.
 
     Tonnage is compared with the same ship's other calls. The stay, and the timing of the order before departure, are
@@ -255,11 +269,11 @@ def unusual_call_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
     # The inverse hyperbolic sine is like a logarithm, but also takes the negative span of a departure before arrival.
     orders = (
-        build_orders(archive, verifier_lists)
-        .select(
+        orders.select(
             "no_pkk",
             "port_code",
             "ship",

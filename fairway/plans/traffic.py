@@ -2,6 +2,8 @@
 
 An order has a stay if its departure is strictly after its arrival. A stay includes its start and excludes its end, so a
 ship that leaves as another arrives does not overlap it.
+
+A job builds the orders from the archive, unless ``stored_orders`` names a table that ``pilotage_orders`` has written.
 """
 
 from itertools import count
@@ -26,38 +28,35 @@ BLOCKS_PER_STRETCH = 256
 STEPS_PER_PLAN = 8
 
 
-def port_stay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def port_stay_stats(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Report how long piloted ships stay in each port, by category: the mean, exact percentiles and the longest."""
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
     stays = (
-        build_orders(archive, verifier_lists)
-        .where(F.col("port_code").isNotNull())
+        orders.where(F.col("port_code").isNotNull())
         .withColumn("seconds", F.when(F.col("etd") > F.col("eta"), F.unix_seconds("etd") - F.unix_seconds("eta")))
     )
     statistics = duration_statistics(stays, ["port_code", "category"])
     return statistics.withColumnsRenamed({"n_rows": "n_orders", "n_timed": "n_stays"})
 
 
-def pilotage_notice_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def pilotage_notice_times(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Report how long before a ship's departure its pilot is ordered, by port and category, to plan pilots' shifts.
 
     An order is timed if both times are known and it was not placed after the expected departure.
     """
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
     notice = F.unix_seconds("etd") - F.unix_seconds("ordered_at")
-    orders = (
-        build_orders(archive, verifier_lists)
-        .where(F.col("port_code").isNotNull())
-        .withColumn("seconds", F.when(notice >= 0, notice))
-    )
+    orders = orders.where(F.col("port_code").isNotNull()).withColumn("seconds", F.when(notice >= 0, notice))
     return duration_statistics(orders, ["port_code", "category"]).withColumnRenamed("n_rows", "n_orders")
 
 
-def berth_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def berth_peak_occupancy(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Find for each berth the most ships scheduled there at once, when that first happens, and how long it is in use.
 
     The number of ships at a berth is the running total of its arrivals and departures. These are added up per second
@@ -66,13 +65,13 @@ def berth_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
     berth = ["port_code", "berth"]
     second, change, n_ships = F.col("second"), F.col("change"), F.col("n_ships")
 
     arrival, departure = F.unix_seconds("eta"), F.unix_seconds("etd")
     changes = (
-        build_orders(archive, verifier_lists)
-        .dropna(subset=berth)
+        orders.dropna(subset=berth)
         .where(F.col("etd") > F.col("eta"))
         .withColumn("second", F.explode(F.array(arrival, departure)))
         .groupBy(*berth, "second")
@@ -105,7 +104,7 @@ def berth_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def overlapping_ship_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_ship_calls(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Find every two calls that put one ship in port twice at once, which points to wrong dates or to namesakes.
 
     With a ship's stays numbered by arrival, a stay overlaps exactly the next ones up to the last that begins before it
@@ -114,11 +113,11 @@ def overlapping_ship_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
     # At equal times departures sort before arrivals, so stays that only touch are no partners.
     events = (
-        build_orders(archive, verifier_lists)
-        .where(F.col("ship").isNotNull() & (F.col("etd") > F.col("eta")))
+        orders.where(F.col("ship").isNotNull() & (F.col("etd") > F.col("eta")))
         .select("ship", "no_pkk", "port_code", F.posexplode(F.array("etd", "eta")).alias("arrives", "at"))
     )
     stays = (
@@ -175,13 +174,14 @@ def ship_legs(orders: DataFrame) -> DataFrame:
     )
 
 
-def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def port_flows(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Derive the traffic from each port to each other: its legs, their distinct ships and their median time at sea."""
     ensure_checkpoint_dir(spark)
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
-    legs = ship_legs(build_orders(archive, verifier_lists)).checkpoint()
+    legs = ship_legs(orders).checkpoint()
     ships = legs.groupBy(ROUTE).agg(F.count_distinct("ship").alias("n_ships"))
     return (
         duration_statistics(legs, ROUTE)
@@ -190,7 +190,13 @@ def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def port_rank(spark: SparkSession, data_dir: str, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def port_rank(
+    spark: SparkSession,
+    data_dir: str,
+    damping: float = 0.85,
+    tolerance: float = 1e-11,
+    stored_orders: str | None = None,
+) -> DataFrame:
     """Rank ports by their PageRank in the network of ship movements, weighted by legs; the scores add up to 1.
 
     A port that no ship leaves passes its score to all ports alike, just as the random jump does. So the scores are
@@ -200,8 +206,9 @@ def port_rank(spark: SparkSession, data_dir: str, damping: float = 0.85, toleran
     work = f"{ensure_checkpoint_dir(spark)}/port-rank-{uuid4()}"
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
-    edges = ship_legs(build_orders(archive, verifier_lists)).groupBy(ROUTE).agg(F.count("*").alias("n_legs"))
+    edges = ship_legs(orders).groupBy(ROUTE).agg(F.count("*").alias("n_legs"))
     edges = edges.checkpoint()
     ports = (
         edges.select("n_legs", F.posexplode(F.array(ROUTE)).alias("inward", "port_code"))
@@ -240,7 +247,7 @@ def port_rank(spark: SparkSession, data_dir: str, damping: float = 0.85, toleran
         start = compared.withColumn("visits", F.col("visits") * n_ports / (total - passed_on)).drop("before")
 
 
-def port_fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def port_fastest_routes(spark: SparkSession, data_dir: str, stored_orders: str | None = None) -> DataFrame:
     """Find the quickest chain of observed sailings from each port to every other that it reaches.
 
     A sailing takes its median time at sea, and time in the ports between does not count. Among equally quick routes
@@ -249,8 +256,9 @@ def port_fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     work = f"{ensure_checkpoint_dir(spark)}/fastest-routes-{uuid4()}"
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    orders = spark.read.parquet(stored_orders) if stored_orders else build_orders(archive, verifier_lists)
 
-    timed_legs = ship_legs(build_orders(archive, verifier_lists)).where(F.col("seconds").isNotNull())
+    timed_legs = ship_legs(orders).where(F.col("seconds").isNotNull())
     direct = duration_statistics(timed_legs, ROUTE).select(
         *ROUTE, F.col("median_seconds").alias("total_seconds"), F.lit(1).alias("n_hops")
     )

@@ -82,7 +82,8 @@ def test_stored_crawls_repeat_what_is_repeated_against_a_live_portal(spark, tmp_
 def test_a_replayed_crawl_lands_exactly_the_requests_that_it_counts(spark, odd_dir, tmp_path, caplog):
     counts = portal_jobs.live_portal_crawl(spark, odd_dir, output=str(tmp_path)).groupBy().sum().first()
 
-    listings, landed = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("listing_fetches", "detail_pages"))
+    listings = spark.read.parquet(f"{tmp_path}/listing_fetches.parquet")
+    landed = spark.read.parquet(f"{tmp_path}/detail_pages.parquet")
     assert (listings.schema, landed.schema) == (StructType.fromDDL(LISTING_FETCHES), StructType.fromDDL(DETAIL_PAGES))
     assert listings.count() == listings.select("listing_id").distinct().count() == counts["sum(n_attempts)"]
     assert listings.select("request_id").distinct().count() == counts["sum(n_batches)"]
