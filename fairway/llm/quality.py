@@ -209,7 +209,7 @@ def classify_by_perplexity(
 
 def document_key() -> Column:
     """What a perplexity belongs to: the ``doc_id``, or the text of a row without one."""
-    return F.coalesce("doc_id", F.xxhash64("text"))
+    return F.coalesce("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
 def train_language_model(

@@ -6,7 +6,9 @@ import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
-from fairway.llm import licenses, main_text, mixing, near_duplicates, quality, tokens, toxicity
+from fairway import cli
+from fairway.llm import tokens
+from fairway.llm.__main__ import COMMANDS
 from tests.llm.conftest import DOCUMENTS, Document, prose, with_clashing_columns
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -22,7 +24,8 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, odd_rows, chance
     ]
     documents = with_clashing_columns(spark.createDataFrame(odd_rows + clean + planted, DOCUMENTS))
     documents.write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([(row.doc_id, 1, 0) for row in clean[80:]], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.createDataFrame([(row.doc_id, 1, 0) for row in clean[80:]], LABELS)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
 
     # Every task that packs is lost once.
     pack_lengths = tokens.pack_lengths
@@ -40,23 +43,13 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, odd_rows, chance
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == mixed
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        mixing.source_mix,
-        licenses.license_scan,
-        near_duplicates.text_near_duplicates,
-        near_duplicates.embedding_near_duplicates,
-        quality.quality_rules,
-        quality.quality_classifier,
-        tokens.token_counts,
-        tokens.packed_pieces,
-        toxicity.toxicity_scores,
-        main_text.main_texts,
-        corpus_pipeline.run,
-    ],
-    ids=lambda job: job.__name__,
-)
+def test_jobs_run_from_the_command_line(spark, sample_root, tmp_path):
+    cli.main(["--save", f"{tmp_path}/verdicts", "quality-rules", f"{sample_root}/sf0.001"], COMMANDS)
+
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == 200
+
+
+@pytest.mark.parametrize("job", [*COMMANDS.values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_a_job_without_input_gives_no_rows(spark, sample_dir, tmp_path, job):
     for table in "documents", "labels", "embeddings", "pages":
         spark.read.parquet(f"{sample_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")

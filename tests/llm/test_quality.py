@@ -140,7 +140,8 @@ def test_documents_whose_labels_were_never_seen_are_judged_right(spark, sample_r
     kept = dict(verdicts.join(unseen, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99
     assert kept[0] < 0.05
-    assert verdicts.select("lang", "threshold").distinct().count() == verdicts.select("threshold").distinct().count() == 4
+    thresholds = verdicts.select("lang", "threshold").distinct().collect()
+    assert len(thresholds) == len({row.threshold for row in thresholds}) == 4
 
 
 def test_odd_rows_each_get_a_verdict(spark, odd_documents, odd_rows, chance, monkeypatch):
@@ -155,6 +156,7 @@ def test_odd_rows_each_get_a_verdict(spark, odd_documents, odd_rows, chance, mon
     assert not {0, 1, 2, 8, 9, 10, 15} & {row.doc_id for row in verdicts if row.kept}
     assert all(row.kept for row in verdicts if row.doc_id in (12, 13, 14, 50, 51, -(2**63), 2**63 - 1))
     assert sorted(row.kept for row in verdicts if row.doc_id is None) == [False, True, True, True]
+    assert all(abs(row.key) > 2**32 for row in verdicts if row.doc_id is None)
 
 
 def test_without_trusted_text_every_document_with_a_word_stays(spark, odd_documents):

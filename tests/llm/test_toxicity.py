@@ -18,7 +18,7 @@ LABELS = "doc_id long, toxic int"
 def test_disguises_are_seen_through_and_harmless_uses_are_not_counted(spark):
     expected = {
         "You IDIOT!!": ["idiot"],
-        "1d10t, id!ot, ídíót, ｉｄｉｏｔ, іdіоt, id​iot": ["idiot"] * 6,
+        "1d10t, id!ot, ídíót, ｉｄｉｏｔ, іdіоt, id\u200biot": ["idiot"] * 6,
         "$tup1d l0$er, 1oser, scum$$$ a$$holes": ["stupid", "loser", "loser", "scum", "asshole*"],
         "just SHUT\n\tup": ["shut up"],
         "an idiom about a scumble, closer to an oxymoron": [],
