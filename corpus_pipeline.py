@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-documents with the columns that they came with. The two filters learn from the labelled documents of the data folder.
+documents with the columns that they came with, whatever those are named, and no documents give no rows. Texts of any
+length are read whole. The two filters learn from the labelled documents of the data folder.
+
+To run it: ``spark-submit corpus_pipeline.py run DATA_DIR --output FOLDER``.
 """
 
 from uuid import uuid4
@@ -9,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairway import cli
 from fairway.llm import WORD
 from fairway.llm.mixing import mix_sources
 from fairway.llm.near_duplicates import drop_near_duplicates
@@ -19,7 +23,11 @@ from fairway.sources.storage import ensure_checkpoint_dir
 
 
 def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a language model of the trusted documents finds too surprising, or wordless."""
+    """Drop the documents that a language model of the trusted documents finds too surprising for their language.
+
+    Null and wordless texts go. A null language is one of its own, a document on the threshold stays, and rows that
+    share an id and a language stay or go together.
+    """
     corpus = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
 
@@ -33,7 +41,10 @@ def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the toxic documents. The labels that ``toxicity_scores`` holds out stay out here too."""
+    """Drop the toxic documents. The labels that ``toxicity_scores`` holds out stay out here too.
+
+    Each row is judged by its text alone. Null and empty texts stay, and a score on the threshold goes.
+    """
     corpus = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
 
@@ -43,12 +54,19 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints over four-word shingles lie within four bits."""
+    """Keep the first document of each group whose fingerprints over four-word shingles lie within four bits.
+
+    First is the smallest id, a null one last. Repeated rows stay once, and null and wordless texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that the sources share 150% of the words at weights of 5, 2 and 1 in turn."""
+    """Take each document up to twice, so that the sources share 150% of the words at weights of 5, 2 and 1 in turn.
+
+    A document comes back once for each time it is taken. A null source is one of its own, a null text has no words, and
+    rows that share an id and a source are taken equally often.
+    """
     mixed = mix_sources(
         docs.select(F.struct("*").alias("document"), "doc_id"),
         sources=F.array("document.source"),
@@ -58,7 +76,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every copy of every document, piece by piece, with their places in sequences of 1,024 tokens."""
+    """The token ids of every copy of every document, piece by piece, with their places in sequences of 1,024 tokens.
+
+    A null or empty text is one end token. Repeated rows and null ids are packed like any other row.
+    """
     return pack_documents(docs, capacity=1024).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -79,3 +100,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
