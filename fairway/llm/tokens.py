@@ -6,9 +6,9 @@ import os
 import re
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
-from itertools import combinations, count
+from itertools import combinations, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -26,9 +26,11 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 500_000
 
-# Whatever precedes it, such a space starts a new token in a byte-level BPE. Special tokens begin with "<".
-BEFORE_WORD = re.compile(r" (?=[^\s<])")
+# In a byte-level BPE, a space starts a new token whatever precedes it, unless white space or a special token follows.
+# These are the UTF-8 bytes that neither can begin with.
+STARTS_WORD = np.array([byte > 0x20 and byte not in b"<\xc2\xe1\xe2\xe3" for byte in range(256)])
 WORDS_PER_CALL = 200
+PIECES_PER_BATCH = 1_000
 
 
 def token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
@@ -149,19 +151,21 @@ def pack_documents(
         encode = _text_encoder(definition.value)
         names = ["doc_id", "piece", "start", "length", "ids", "row_hash", "copy"]
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-        copies = Counter()
+        copies, pieces = Counter(), []
         for batch in batches:
-            pieces = []
-            encoded = encode(text.as_py() for text in batch["text"])
-            for doc_id, row_hash, ids in zip(batch["doc_id"].to_pylist(), batch["row_hash"].to_pylist(), encoded):
+            rows = zip(batch["doc_id"].to_pylist(), batch["row_hash"].to_pylist(), encode(batch["text"]), strict=True)
+            for doc_id, row_hash, ids in rows:
                 ids = np.append(ids, end_id).astype("<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
-                for piece, (start, end) in enumerate(zip([0, *ends], ends)):
+                for piece, (start, end) in enumerate(pairwise([0, *ends])):
                     payload = ids[start:end].tobytes()
                     pieces.append((doc_id, piece, start, end - start, payload, row_hash, copies[row_hash]))
                 copies[row_hash] += 1
-            if pieces:
-                yield pa.record_batch(list(map(pa.array, zip(*pieces), types)), names)
+                if len(pieces) >= PIECES_PER_BATCH:
+                    yield pa.record_batch(list(map(pa.array, zip(*pieces), types)), names)
+                    pieces = []
+        if pieces:
+            yield pa.record_batch(list(map(pa.array, zip(*pieces), types)), names)
 
     def pack(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         lengths = pool["length"].to_pylist()
@@ -193,7 +197,7 @@ def pack_documents(
     )
 
 
-def _text_encoder(definition: str) -> Callable[[Iterable[str]], Iterator[np.ndarray]]:
+def _text_encoder(definition: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
     """A function from texts to their ids. For a plain byte-level BPE, it encodes each distinct word only once."""
     # A task has one core, so a pool of threads would only spin.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -212,26 +216,40 @@ def _text_encoder(definition: str) -> Callable[[Iterable[str]], Iterator[np.ndar
         and not splitter.add_prefix_space
         and all(re.fullmatch("<[!-~]+", token.content) and not token.rstrip for token in added)
     ):
-        return lambda texts: map(encode, texts)
+        return lambda texts: (encode(text.as_py()) for text in texts)
     bytes_of_token = np.array([len(tokenizer.id_to_token(token)) for token in range(tokenizer.get_vocab_size())])
 
-    def encode_by_word(texts: Iterable[str]) -> Iterator[np.ndarray]:
-        numbers = defaultdict(count().__next__)
-        numbered = [
-            (opening, np.fromiter(map(numbers.__getitem__, words), np.int32))
-            for opening, *words in map(BEFORE_WORD.split, texts)
-        ]
-        words = list(numbers)
-        calls = (" ".join(["", *words[at : at + WORDS_PER_CALL]]) for at in range(0, len(words) + 1, WORDS_PER_CALL))
-        ids = np.concatenate(list(map(encode, calls)))
-        token_ends, word_ends = np.cumsum(bytes_of_token[ids]), np.cumsum([0] + [len(w.encode()) + 1 for w in words])
-        ids_of_word = pa.LargeListArray.from_arrays(token_ends.searchsorted(word_ends, side="right"), ids)
-        for opening, word_numbers in numbered:
-            yield np.concatenate([encode(opening), ids_of_word.take(word_numbers).values.to_numpy()])
+    def encode_by_word(texts: pa.Array) -> Iterator[np.ndarray]:
+        words, first_words = _split_words(texts)
+        distinct = words.dictionary
+        _, bounds, data = distinct.buffers()
+        bounds, data = np.frombuffer(bounds, np.int64, len(distinct) + 1), data.to_pybytes() + b"  "
+
+        # The distinct words are encoded as running text. One that opened a text has to open a call as well.
+        first, second = (np.frombuffer(data, np.uint8)[bounds + at] for at in (0, 1))
+        opens_call = (first != ord(" ")) | ~STARTS_WORD[second]
+        opens_call[::WORDS_PER_CALL] = opens_call[-1] = True
+        ids = np.concatenate([encode(data[start:end].decode()) for start, end in pairwise([0, *bounds[opens_call]])])
+        ids_of_word = pa.LargeListArray.from_arrays(np.cumsum(bytes_of_token[ids]).searchsorted(bounds, "right"), ids)
+        for start, end in pairwise(first_words):
+            yield ids_of_word.take(words.indices[start:end]).values.to_numpy()
 
     return encode_by_word
 
 
+def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all ``texts``, each with the space before it, and where each text's words start and the last end."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("", texts.type))[0].as_buffer()
+    data, starts = np.frombuffer(joined, np.uint8), np.cumsum([0, *pc.binary_length(texts).to_pylist()])
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = STARTS_WORD[data[1:][spaces]]
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), joined)
+    return words.dictionary_encode(), cuts.searchsorted(starts)
+
+
 def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
     """Deal ``lengths`` into bins: best fit in decreasing order, then a local search among the bins that are not full.
 

@@ -8,6 +8,7 @@ from itertools import combinations, permutations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -111,13 +112,13 @@ def test_copies_of_one_row_spread_over_the_pools(spark, no_documents):
 
 
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(chance):
-    parts = [" ", " ", " ", "\n", "\t", "\xa0", " ", "\x1c", "a", "the", "'s", "'", "7", "é", "!", "<", "<|endoftext|>"]
+    parts = [*"   \n\t\xa0\u2003\x1ca'7é!<", "the", "'s", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(5_000)]
     definition = Path(tokenizer_path("byte_bpe_50k.json")).read_text(encoding="utf-8")
     tokenizer, encode = Tokenizer.from_str(definition), tokens._text_encoder(definition)
 
-    assert [ids.tolist() for ids in encode(texts)] == [tokenizer.encode(text).ids for text in texts]
-    assert [ids.tolist() for ids in encode(["", "a"])] == [[], tokenizer.encode("a").ids]
+    for batch in pa.array(texts), pa.array(texts)[7:9], pa.array(["", "a ", "b"]), pa.array([""]):
+        assert [ids.tolist() for ids in encode(batch)] == [tokenizer.encode(text).ids for text in batch.to_pylist()]
 
 
 def test_exchanges_empty_a_bin_that_best_fit_leaves():
