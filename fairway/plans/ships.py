@@ -1,8 +1,8 @@
 """Jobs that repair the raw ship exports, whose facts are packed into one loosely written cell, and build on them.
 
-A cell holds an object as JSON, as JSON with the wrong quotes, or as a Python literal. Jobs that need only its texts
-read the JSON in the JVM. But Spark knows no Python literals, and keeps neither numbers as written nor members in order.
-For those cases one helper, at the end of this module, turns a cell into its leaves.
+A cell holds an object as JSON, as JSON with the wrong quotes, or as a Python literal. The JSON is read in the JVM. But
+Spark knows no Python literals, and keeps neither numbers as written nor members in order. The cells where that matters
+go to one helper, at the end of this module.
 """
 
 import ast
@@ -34,13 +34,17 @@ READING = """
 """
 LEAF_TYPES = ["string", "number", "boolean", "list", "null"]
 
+# What Spark would not give back as it was written: escaped surrogates and controls, and numbers with a trailing zero,
+# an exponent, very many digits or a minus before zero.
+ALTERED_BY_SPARK = r"\\u(?:[dD]|00[01])|[:\[,]\s*+(?:-0\b|-?+(?:\d++\.\d*0\b|[\d.]++[eE]|[\d.]{16}))"
+
 
 def ship_info_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each export which reading its packed cell needs, how many keys it has and which company it names."""
     exports = spark.read.schema(SHIP_EXPORTS).parquet(f"{data_dir}/ship_exports.parquet")
 
-    companies = F.filter("texts", lambda member: member["key"] == COMPANY_KEY)
-    return read_cell_texts(exports).select(
+    companies = F.filter("leaves", lambda leaf: (leaf["key"] == COMPANY_KEY) & (leaf["type"] == "string"))
+    return unpack_cells(exports).select(
         "export_id", "parsed_as", "is_object", "n_keys", F.get(companies, 0)["value"].alias("nama_perusahaan")
     )
 
@@ -138,6 +142,7 @@ def clean_exports(exports: DataFrame) -> DataFrame:
     def unless_placeholder(text: Column) -> Column:
         return F.when(text.rlike("[A-Za-z1-9]"), F.btrim(text, F.lit(WHITE_SPACE)))
 
+    texts = F.filter("leaves", lambda leaf: leaf["type"] == "string")
     picked = F.struct(
         value_of(COMPANY_KEY).alias("company"),
         F.split(value_of(IDENTIFIERS_KEY), " / ").alias("identifiers"),
@@ -146,8 +151,8 @@ def clean_exports(exports: DataFrame) -> DataFrame:
     gt, dwt = unless_placeholder(F.get("tonnages", 0)), unless_placeholder(F.get("tonnages", 1))
     # The values pass through a generator, or Spark would search the keys again inside every later filter.
     return (
-        read_cell_texts(exports)
-        .withColumn("facts", F.transform("texts", lambda member: member.withField("key", _clean_key(member["key"]))))
+        unpack_cells(exports)
+        .withColumn("facts", F.transform(texts, lambda leaf: leaf.withField("key", _clean_key(leaf["key"]))))
         .select("*", F.inline(F.array(picked)))
         .select(
             "export_id",
@@ -238,48 +243,6 @@ def _clean_key(key: Column) -> Column:
     return F.btrim(F.regexp_replace(F.btrim(key, white_space), r"(?<!:):++\z", ""), white_space)
 
 
-def read_cell_texts(exports: DataFrame) -> DataFrame:
-    """Add ``parsed_as``, ``is_object`` and ``n_keys`` as ``unpack_cells`` does, and ``texts``, the string members.
-
-    Objects in JSON, with either kind of quotes, are read in the JVM. Python sees only the residue: literals, junk, and
-    objects with keys so alike that their order decides which one counts.
-    """
-    cores = exports.sparkSession.sparkContext.defaultParallelism
-    if exports.rdd.getNumPartitions() < cores:
-        exports = exports.repartition(cores, "export_id")
-
-    # Spark would accept text behind a JSON value. Only a cell that is exactly one value leaves its hash second in this
-    # array. An escaped surrogate may be a lone one, which the JVM would alter.
-    cell, members, seal = F.col("ship_info"), F.col("members"), F.xxhash64("ship_info")
-    is_requoted = cell.contains("'") & ~cell.contains('"')
-    as_json = F.when(is_requoted, F.regexp_replace(cell, "''?", '"')).otherwise(cell)
-    sealed = F.when(~cell.rlike(r"\\u[dD]"), F.concat(F.lit("["), as_json, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get("document", "$[1]", "bigint") == seal
-    is_read = F.size(F.array_distinct(F.transform(F.map_keys(members), _clean_key))) == F.size(members)
-    strings = F.map_filter(members, lambda _, value: F.schema_of_variant(value) == "STRING")
-    reading = F.struct(
-        F.when(is_requoted, "requoted").otherwise("json").alias("parsed_as"),
-        F.lit(True).alias("is_object"),
-        F.size(members).alias("n_keys"),
-        F.map_entries(strings.cast("map<string, string>")).alias("texts"),
-    )
-    # Both pass through a generator, or Spark would parse the cell again inside every later expression.
-    tried = (
-        exports.withColumn("document", F.explode(F.array(F.try_parse_json(sealed))))
-        .withColumn("members", F.when(is_whole, F.try_variant_get("document", "$[0]", "map<string, variant>")))
-        .select(*exports.columns, F.explode(F.array(F.when(is_read, reading))).alias("reading"))
-    )
-
-    residue = tried.withColumn("ship_info", F.when(F.col("reading").isNull(), cell))
-    texts = F.transform(F.filter("leaves", lambda leaf: leaf["type"] == "string"), lambda leaf: leaf.dropFields("type"))
-    by_python = F.struct("parsed_as", "is_object", "n_keys", texts.alias("texts"))
-    return (
-        unpack_cells(residue, keep_order=True)
-        .withColumn("reading", F.coalesce("reading", by_python))
-        .select(*exports.drop("ship_info").columns, "reading.*")
-    )
-
-
 def unpack_cells(exports: DataFrame, keep_order: bool = False) -> DataFrame:
     """Add how each ``ship_info`` cell reads. Its text is never run as code, and no text makes this fail.
 
@@ -287,6 +250,9 @@ def unpack_cells(exports: DataFrame, keep_order: bool = False) -> DataFrame:
     ``n_keys`` counts its members and ``leaves`` lists those that are not objects themselves, nested ones under
     dot-joined keys, each with its ``type`` and its ``value`` as text. Any other cell has no keys and no leaves.
 
+    Objects in JSON, with either kind of quotes, are read in the JVM. Python sees only the residue: literals, junk, deep
+    nesting, values that Spark would alter, and keys so alike that their order decides which one counts.
+
     Exports whose files are too few to occupy all cores are spread over them, unless they have to ``keep_order``.
     """
     reading = StructType.fromDDL(READING)
@@ -294,6 +260,24 @@ def unpack_cells(exports: DataFrame, keep_order: bool = False) -> DataFrame:
     if not keep_order and exports.rdd.getNumPartitions() < cores:
         exports = exports.repartition(cores, "export_id")
 
+    def members_of(value: Column, path: str = "$") -> Column:
+        return F.map_entries(F.try_variant_get(value, path, "map<string, variant>"))
+
+    def unnested(member: Column) -> Column:
+        prefix = F.concat(member["key"], F.lit("."))
+        inner = F.transform(members_of(member["value"]), lambda one: one.withField("key", F.concat(prefix, one["key"])))
+        return F.coalesce(inner, F.array(member))
+
+    def as_leaf(member: Column) -> Column:
+        kind, text = F.schema_of_variant(member["value"]), member["value"].cast("string")
+        leaf_type = (
+            F.when(kind == "STRING", "string")
+            .when(kind == "BOOLEAN", "boolean")
+            .when(text.isNull(), "null")
+            .when(~text.contains("{"), F.when(text.startswith("["), "list").otherwise("number"))
+        )
+        return F.struct(member["key"].alias("key"), leaf_type.alias("type"), text.alias("value"))
+
     @F.arrow_udf(reading)
     def read_cells(cells: pa.Array) -> pa.Array:
         from_json = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_reject_constant).decode
@@ -307,8 +291,26 @@ def unpack_cells(exports: DataFrame, keep_order: bool = False) -> DataFrame:
         with warnings.catch_warnings(action="ignore"):
             return pa.array([_read_cell(text, readers) for text in texts], to_arrow_type(reading)).take(copies.indices)
 
-    # The reading passes through a generator, or Spark would parse the cell again inside every later filter.
-    return exports.select("*", F.inline(F.array(read_cells(F.col("ship_info").cast("binary")))))
+    # Spark would accept text behind a JSON value. Only a cell that is exactly one value leaves its hash second in this
+    # array.
+    cell, seal = F.col("ship_info"), F.xxhash64("ship_info")
+    is_requoted = cell.contains("'") & ~cell.contains('"')
+    as_json = F.when(is_requoted, F.regexp_replace(cell, "''?", '"')).otherwise(cell)
+    sealed = F.concat(F.lit("["), as_json, F.lit(","), seal.cast("string"), F.lit("]"))
+    is_whole = F.try_variant_get("document", "$[1]", "bigint") == seal
+    n_distinct_keys = F.size(F.array_distinct(F.transform("leaves.key", _clean_key)))
+    is_read = (n_distinct_keys == F.size("leaves")) & F.forall("leaves.type", F.isnotnull)
+    in_jvm = F.struct(F.when(is_requoted, "requoted").otherwise("json"), F.lit(True), F.size("members"), "leaves")
+    in_python = read_cells(F.when(F.col("reading").isNull(), cell).cast("binary"))
+    # Each step passes through a generator, or Spark would parse the cell again inside every later expression.
+    return (
+        exports.select(F.struct("*").alias("export"), cell)
+        .withColumn("document", F.explode(F.array(F.try_parse_json(F.when(~cell.rlike(ALTERED_BY_SPARK), sealed)))))
+        .withColumn("members", F.when(is_whole, members_of(F.col("document"), "$[0]")))
+        .withColumn("leaves", F.transform(F.flatten(F.transform("members", unnested)), as_leaf))
+        .withColumn("reading", F.explode(F.array(F.when(is_read, in_jvm.cast(reading)))))
+        .select("export.*", F.inline(F.array(F.coalesce("reading", in_python))))
+    )
 
 
 class Number(str):
