@@ -6,6 +6,7 @@ is touched by built-in functions only.
 """
 
 import json
+import logging
 import random
 import re
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from fairway.sources.storage import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 NONE, UNKNOWN = "none", "unknown"
 
 # The names that the licences of each family go by. Those under "unknown" show what other licences look like.
@@ -133,17 +136,24 @@ class LicenseModel(NamedTuple):
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ``license``, all the ``families`` that it states, and its number of licence paragraphs.
 
-    The licence is the likeliest confirmed family, else ``unknown``, or ``none`` for a document without a statement.
-    Rows that share a ``doc_id``, null ids too, get the findings of them all.
+    The licence is the family that is stated most often, or ``none``. Reserved rights count only where nothing grants
+    any, and ``unknown`` only where there is nothing else. Rows that share a ``doc_id``, null ids too, get the findings
+    of them all.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     statements = find_license_statements(documents, train_license_model(spark))
 
-    best_last = F.struct(F.col("family") != UNKNOWN, "probability", "family", "similarity")
-    findings = statements.groupBy(F.col("doc_id").alias("id")).agg(
-        F.max(best_last).alias("best"),
-        F.array_sort(F.collect_set("family")).alias("families"),
-        F.count("*").alias("n_statements"),
+    family = F.col("family")
+    best_last = F.struct(family != UNKNOWN, family != "proprietary", "n", "probability", "family", "similarity")
+    findings = (
+        statements.groupBy(F.col("doc_id").alias("id"), family)
+        .agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in ("probability", "similarity")))
+        .groupBy("id")
+        .agg(
+            F.max(best_last).alias("best"),
+            F.array_sort(F.collect_list(family)).alias("families"),
+            F.sum("n").alias("n_statements"),
+        )
     )
     return (
         documents.select("doc_id")
@@ -200,13 +210,18 @@ def find_license_statements(
 
 
 def train_license_model(
-    spark: SparkSession, labelled: DataFrame | None = None, max_examples: int = 20_000, unknown_error: float = 0.05
+    spark: SparkSession,
+    labelled: DataFrame | None = None,
+    max_examples: int = 20_000,
+    unknown_error: float = 0.05,
+    max_iterations: int = 100,
 ) -> LicenseModel:
     """Fit the classifier on the statements and prose above, and on at most ``max_examples`` rows of ``labelled``.
 
     Those have a paragraph's ``text`` and its ``label``: a family, ``unknown`` or ``none``. Every example is varied by
     dropping some of its n-grams. Some variants, and a third of the unknown licences altogether, are held out. They set
     the temperature, and the confidence that no more than ``unknown_error`` of unknown licences reach for a family.
+    A fit that has not converged after ``max_iterations`` is used with a warning.
     """
     ensure_checkpoint_dir(spark)
     labels = [NONE, *NAMES]
@@ -250,8 +265,10 @@ def train_license_model(
     training = variants.where(~F.col("held_out"))
     vocabulary = sorted(row[0] for row in training.select(F.explode("grams")).distinct().collect())
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-    regression = LogisticRegression(regParam=1e-3, elasticNetParam=0.1, maxIter=40, family="multinomial")
+    regression = LogisticRegression(regParam=1e-3, elasticNetParam=0.1, maxIter=max_iterations, tol=1e-3)
     fitted = regression.fit(vectorizer.transform(training))
+    if fitted.summary.totalIterations >= max_iterations:
+        log.warning("The licence model has not converged after %d iterations", max_iterations)
 
     matrix = fitted.coefficientMatrix.toArray()
     weights = _literal_table(spark, list(zip(vocabulary, matrix.T.tolist())), "gram string, weights array<double>")
@@ -271,6 +288,7 @@ def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     keys = [name for name in paragraphs.columns if name != "grams"]
     logits = [intercept + F.sum(F.col("weights")[label]) for label, intercept in enumerate(model.intercepts)]
     licences = F.slice(F.arrays_zip("probabilities", F.lit(model.labels).alias("label")), 2, len(model.labels))
+    # Only the few n-grams that the model knows are shuffled, each once per paragraph; their weights are added after.
     return (
         paragraphs.select(*keys, F.explode("grams").alias("gram"))
         .join(F.broadcast(model.weights), "gram", "left_semi")

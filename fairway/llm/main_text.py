@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -39,20 +40,24 @@ ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td t
 
 # Words that tags, classes, ids and roles use for the furniture of a page, and for its content.
 FURNITURE = """
-    ad ads advert advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright dialog disclaimer discussion foot footer form gdpr header legal login masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond search share side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget
+    ad ads adsbygoogle adslot advert alert aside banner bottom breadcrumb comment complementary consent contentinfo
+    cookie copyright dialog disclaimer discussion disqus feedback foot footer form gdpr header legal login masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popular popup promo rail recommended related replies
+    reply respond responses search share side sidebar signup skip social sponsor subscribe tags teaser toolbar topbar
+    trending widget
 """.split()
 SUBSTANCE = "article content entry main post story text".split()
 HINTS = dict.fromkeys(FURNITURE, "furniture") | dict.fromkeys(SUBSTANCE, "substance")
-NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# These count at the start of longer words too, as in "commentlist".
+STEMS = "advert|breadcrumb|comment|cookie|footer|promo|sidebar|sponsor|widget"
+NAME_PART = re.compile(f"(?i:{STEMS})|[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+CAPTION_CHARS = 25
 
 PAGES_AT_ONCE = 500
-TRAINING_STEPS = 60
-LEARNING_RATE = 0.5
-PENALTY = 1.0
+# Training goes through the pages in small batches, at a rate that falls to nothing, so that the weights come to rest.
+PAGES_PER_STEP, TRAINING_STEPS = 100, 500
+LEARNING_RATE, PENALTY = 0.2, 0.5
 
 
 class TreeModel(NamedTuple):
@@ -100,7 +105,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel, min_marginal: float =
     )
 
 
-def labelled_pages(pages: DataFrame, n_found: int = 100, n_composed: int = 700) -> DataFrame:
+def labelled_pages(pages: DataFrame, n_found: int = 100, n_composed: int = 1_100) -> DataFrame:
     """Training pages for a corpus that nobody has labelled, as ``html``.
 
     A page whose only ``<article>`` holds nothing but running text labels itself; a seeded sample of ``n_found`` of
@@ -132,26 +137,29 @@ def train_tree_model(labelled: DataFrame, max_pages: int = 2_000) -> TreeModel:
         raise ValueError("There is no labelled page to learn from")
     names = sorted({name for tree in trees["features"] for node in tree for name in node})
     features = {name: number for number, name in enumerate(names, start=1)}
-    forest = Forest(list(zip(trees["parents"], trees["features"])), features)
 
-    states = np.concatenate(trees["states"])
-    observed = np.zeros((len(states), 3, 3))
-    observed[np.arange(len(states)), np.where(forest.parents < 0, FRAME, states[forest.parents]), states] = 1
+    batches, n_batches = [], math.ceil(len(trees["states"]) / PAGES_PER_STEP)
+    for first in range(n_batches):
+        parents, described, labels = (trees[name][first::n_batches] for name in ("parents", "features", "states"))
+        forest, states = Forest(list(zip(parents, described)), features), np.concatenate(labels)
+        observed = np.zeros((len(states), 3, 3))
+        observed[np.arange(len(states)), np.where(forest.parents < 0, FRAME, states[forest.parents]), states] = 1
+        batches.append((forest, observed))
 
-    # The gradient is what the labels show less what the model expects. Each weight gets its own step size (AdaGrad).
+    # The gradient is what the labels show less what the model expects. Each weight scales it by its recent size.
     model = TreeModel(features, np.zeros((len(features) + 1, 3)), np.zeros((2, 3, 3)))
     squares = [np.ones_like(model.unary), np.ones_like(model.pairwise)]
-    for _ in range(TRAINING_STEPS):
+    for rate, (forest, observed) in zip(np.linspace(LEARNING_RATE, 0, TRAINING_STEPS), cycle(batches)):
         surprise = observed - forest.pair_marginals(model)
-        by_state = np.repeat(surprise.sum(axis=1), forest.features.shape[1], axis=0).T
+        by_state = np.repeat(surprise.sum(axis=1).T, forest.features.shape[1], axis=1)
         gradients = [
             np.column_stack([np.bincount(forest.features.ravel(), row, len(model.unary)) for row in by_state]),
             np.stack([surprise[forest.is_text == kind].sum(axis=0) for kind in (0, 1)]),
         ]
         for weights, gradient, square in zip([model.unary, model.pairwise], gradients, squares):
-            gradient -= PENALTY * weights
-            square += gradient**2 - 0.1 * square
-            weights += LEARNING_RATE * gradient / np.sqrt(square)
+            gradient -= PENALTY / n_batches * weights
+            square += 0.05 * (gradient**2 - square)
+            weights += rate * gradient / np.sqrt(square + 1e-4)
     return model
 
 
@@ -279,12 +287,16 @@ def parse_tree(html: str | None) -> list[Node]:
     return nodes
 
 
+def _hint_of(name: str) -> str | None:
+    """What a name or caption suggests. Furniture wins, as in "sponsored-content"."""
+    return min((HINTS[word] for word in map(str.lower, NAME_PART.findall(name)) if word in HINTS), default=None)
+
+
 def describe_nodes(nodes: list[Node]) -> tuple[list[int], list[list[str]]]:
-    """Each node's parent and features. They tell of markup, links, length and place, never of the words themselves."""
+    """Each node's parent and features. They tell of markup, links, length, place and captions, never of the prose."""
     hints, standing, own_prose, kinds = [], [], [0] * len(nodes), Counter()
     for node in nodes:
-        words = [node.tag, *map(str.lower, NAME_PART.findall(node.names))]
-        hint = " ".join(sorted({HINTS[word] for word in words if word in HINTS}))
+        hint = " ".join(sorted({HINTS.get(node.tag), *map(_hint_of, node.names.split())} - {None}))
         hints.append(hint)
         step = -2 if "furniture" in hint else int(hint == "substance")
         standing.append(max(-8, min(standing[node.parent] + step, 1)) if node.parent >= 0 else 0)
@@ -299,26 +311,34 @@ def describe_nodes(nodes: list[Node]) -> tuple[list[int], list[list[str]]]:
 
     # Two landmarks: the likeliest headline, and the core, the element with the most running text of its own.
     headings = [at for at, node in enumerate(nodes) if node.tag == "h1" and node.chars > node.link_chars]
-    headline = max(headings, key=standing.__getitem__, default=-1)
+    headline = max((at for at in headings if standing[at] > -2), key=standing.__getitem__, default=-1)
     above_headline = set(lineage(headline))
     core = max(range(len(nodes)), key=lambda at: own_prose[at] * 3.0 ** (standing[at] + 2 * (at in above_headline)))
     above_core = set(lineage(core))
+    # The core may be only one part of the article, whose other parts then stand beside it.
+    core_tag = nodes[core].tag
+    is_part = core_tag == "section" or (core_tag not in ("article", "main") and core not in above_headline)
 
-    places, features = [], []
+    places, in_furniture, features = [], [], []
     for at, node in enumerate(nodes):
         if at in above_core:
-            place = "core" if at == core else "around"
+            place = "core" if at == core else "whole" if is_part and at == nodes[core].parent else "around"
         elif places[node.parent] in ("core", "inside"):
             place = "inside"
-        elif node.parent == nodes[core].parent:
-            place = "twin" if (node.tag, node.names) == (nodes[core].tag, nodes[core].names) else "beside"
+        elif is_part and node.parent == nodes[core].parent:
+            place = "twin" if (node.tag, node.names) == (core_tag, nodes[core].names) else "beside"
         else:
             place = "before" if at < core else "after"
         places.append(place)
+        is_landmark = at in above_core or at in above_headline
+        in_furniture.append(not is_landmark and ("furniture" in hints[at] or in_furniture[node.parent]))
         size, links = node.chars.bit_length() // 2, min(4 * node.link_chars // (node.chars + 1), 3)
         heading = "none" if headline < 0 else "holds" if at in above_headline else "below" if at > headline else "above"
         role = "run" if node.text else "paragraph" if node.tag in PARAGRAPHS else "box"
         near = place in ("core", "inside")
+        # A box may open with a caption such as "Comments", by itself or inside a heading.
+        opening = nodes[at + 1].text or nodes[at + 2].text if role == "box" and node.chars else ""
+        caption = _hint_of(opening) if len(opening) <= CAPTION_CHARS else None
         features.append(
             [
                 f"tag {node.tag}",
@@ -326,7 +346,10 @@ def describe_nodes(nodes: list[Node]) -> tuple[list[int], list[list[str]]]:
                 f"hint {hints[at]}",
                 f"hint {hints[at]} {place}",
                 f"place {place} {role}",
+                f"place {place} {heading}",
+                f"caption {caption}",
                 f"standing {max(standing[at], -2)} {near}",
+                f"furniture {in_furniture[at]}",
                 f"links {links} {role}",
                 f"size {min(size, 6)} {role}",
                 f"share {int(4 * math.sqrt(node.chars / (nodes[0].chars + 1)))} {role}",
@@ -340,7 +363,7 @@ def describe_nodes(nodes: list[Node]) -> tuple[list[int], list[list[str]]]:
 def compose_page(seed: int) -> str:
     """A labelled page of filler text, in a layout drawn from common ways to mark up an article and its furniture."""
     draw = random.Random(seed)
-    style = draw.choice(["semantic", "semantic", "named", "named", "bare"])
+    style = draw.choice(["semantic", "named", "bare"])
 
     def words(most: int) -> str:
         return "lorem " * round(most ** draw.triangular(0, 1, 0.8))
@@ -352,11 +375,14 @@ def compose_page(seed: int) -> str:
         return html if draw.random() < chance else ""
 
     def box(inner: str, tag: str = "div", hints: list[str] = FURNITURE, label: str = "boilerplate") -> str:
-        tag = tag if style == "semantic" else "div"
-        named = style != "bare" and (tag in ("div", "section") or draw.random() < 0.3)
-        name = draw.choice(hints) if named else maybe(f"x{draw.randrange(99)}", 0.7)
+        tag = tag if style == "semantic" or (style == "named" and tag in ("ol", "p")) else "div"
+        named = style != "bare" and (tag not in HINTS or draw.random() < 0.3)
+        name = draw.choice(hints) if named else maybe(f"x{draw.randrange(99)}", 0.5)
         return f'<{tag} class="{name}" {LABEL}="{label}">{inner}</{tag}>'
 
+    def caption() -> str:
+        return maybe(f"<h3>{draw.choice([words(3), draw.choice(FURNITURE)])}</h3>")
+
     def links() -> str:
         item = draw.choice(["<li><a>{}</a></li>", "<li><a>{}</a></li>", "<a>{}</a> | ", "<p><a>{}</a></p>"])
         items = some(lambda: item.format(words(8)), 2, 5)
@@ -373,10 +399,12 @@ def compose_page(seed: int) -> str:
         return box(inner, draw.choice(["div", "article"]), ["comment", "item", "text"])
 
     def comments() -> str:
-        return box(maybe(f"<h3>{words(3)}</h3>") + some(comment, 1, 5) + maybe(form(), 0.3), "section")
+        thread = some(draw.choice([comment, comment, paragraph]), 1, 5)
+        as_list = box(some(lambda: f"<li>{paragraph()}</li>", 1, 3), "ol")
+        return draw.choices([box(caption() + thread + maybe(form(), 0.3), "section"), as_list], [4, 1])[0]
 
     def notice(chance: float = 0.4, tag: str = "div") -> str:
-        inner = draw.choice([words(40), f"<p>{words(60)}</p>"]) + draw.choice(["", "", "<button></button>", links()])
+        inner = draw.choice([words(120), paragraph()]) + draw.choice(["", "", "<button></button>", links()])
         return maybe(box(inner, tag), chance)
 
     def passage() -> str:
@@ -390,8 +418,9 @@ def compose_page(seed: int) -> str:
             f"<section><h2>{words(8)}</h2>{some(paragraph, 1, 3)}</section>",
             f"<figure><figcaption>{words(20)}</figcaption></figure>",
             f"<table>{some(lambda: f'<tr><th>{words(3)}</th><td>{words(9)}</td></tr>', 1, 2)}</table>",
-            form() if style == "bare" else box(draw.choice([words(25), paragraph()]), draw.choice(["div", "aside"])),
-            box(maybe(f"<h3>{words(3)}</h3>") + links(), draw.choice(["nav", "footer", "div"])),
+            form() if style == "bare" else box(draw.choice([words(90), paragraph()]), draw.choice(["div", "aside"])),
+            paragraph() if style == "bare" else box(words(90), "p"),
+            box(caption() + links(), draw.choice(["nav", "footer", "div"])),
         ]
         return draw.choice(shapes) if draw.random() < 0.35 else paragraph()
 
@@ -401,17 +430,19 @@ def compose_page(seed: int) -> str:
             paragraph() + some(passage, 0, 9),
             box(paragraph() + some(passage, 0, 9), "div", SUBSTANCE, "content"),
             some(lambda: f"<section>{paragraph()}{some(passage, 0, 2)}</section>", 2, 4),
+            some(lambda: f"<div>{paragraph()}{some(passage, 0, 2)}</div>", 1, 3),
             some(lambda: f"<div>{words(250)}</div>", 1, 8),
             some(lambda: f"{words(250)}<br>", 1, 8),
         ],
-        [6, 2, 1, 1, 1],
+        [6, 2, 1, 1, 1, 1],
     )[0]
     title = draw.choice([title, title, box(title, "header", ["entry-header", "title"], "content")])
     inner_comments = maybe(comments(), 0 if style == "bare" else 0.15)
-    article = box(title + body + inner_comments, draw.choice(["article", "article", "main"]), SUBSTANCE, "content")
+    article_tag, article_names = draw.choice(["article", "article", "main"]), [*SUBSTANCE, "post has-comments"]
+    article = box(title + body + inner_comments, article_tag, article_names, "content")
 
     wrappers = [*SUBSTANCE, "wrapper", "container", "page", "has-sidebar"]
-    sidebar = box(maybe(f"<h3>{words(3)}</h3>") + maybe(links(), 0.7) + some(paragraph, 0, 2), "aside")
+    sidebar = box(caption() + maybe(links(), 0.7) + some(paragraph, 0, 2), "aside")
     columns = [article + maybe(box(links()), 0.3) + maybe(comments()), maybe(sidebar)]
     columns[0] = draw.choice([columns[0], box(columns[0], "main", wrappers, "")])
     draw.shuffle(columns)

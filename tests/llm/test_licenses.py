@@ -6,8 +6,8 @@ import pytest
 
 from fairway.llm import licenses
 from fairway.llm.licenses import find_license_statements, train_license_model
-from tests.llm.conftest import prose
-from tests.support import executed_plan, records
+from tests.llm.conftest import prose, with_clashing_columns
+from tests.support import assert_same_rows, executed_plan, records
 
 TEXTS = "doc_id long, text string"
 
@@ -87,6 +87,16 @@ def test_the_sample_is_scanned_right_without_python(spark, sample_dir, model, mo
     assert {row.doc_id: row.license for row in scan.collect()} == expected
 
 
+def test_a_grant_outranks_reserved_rights_and_every_row_gets_a_verdict(spark, model, tmp_path, monkeypatch):
+    monkeypatch.setattr(licenses, "train_license_model", lambda _: model)
+    rows = [*[(1, "All rights reserved.\nAll rights reserved.\nLicense: BSD-2-Clause")] * 2, (2, ""), (None, None)]
+    with_clashing_columns(spark.createDataFrame(rows, TEXTS)).write.parquet(f"{tmp_path}/documents.parquet")
+
+    scan = licenses.license_scan(spark, str(tmp_path)).select("doc_id", "license", "families", "n_statements")
+
+    assert_same_rows(scan, [*[(1, "BSD", ["BSD", "proprietary"], 3)] * 2, (2, "none", [], 0), (None, "none", [], 0)])
+
+
 def test_odd_rows_and_empty_tables_state_no_licence(odd_documents, no_documents, model):
     assert find_license_statements(odd_documents, model).isEmpty()
     assert find_license_statements(no_documents, model).isEmpty()
