@@ -228,7 +228,7 @@ def page_services(*phases: str) -> Column:
     return F.transform(F.transform(lines, with_texts), record)
 
 
-def pilotage_rows(pages: DataFrame, verifier_lists: DataFrame, current_only: bool = False) -> DataFrame:
+def pilotage_rows(pages: DataFrame, verifier_lists: DataFrame, *, current_only: bool = False) -> DataFrame:
     """The ``FETCH_KEYS`` and the sixteen report columns, for those of the usable ``pages`` that are reported.
 
     A page is reported if it has a title and its first departure service is pilotage. Pilotage further down the page is

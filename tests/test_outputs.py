@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fairway.plans import extraction, listings, market, pages, report_files, ships
+from fairway.sources import markup
 from tests.brute_force import csv_files as slow_files
 from tests.brute_force import extraction as slow_extraction
 from tests.brute_force import grouped
@@ -46,8 +47,8 @@ def test_the_report_is_written_under_its_headers_and_the_run_says_what_happened(
     assert "listing responses failed" in caplog.text
 
 
-def test_listings_too_large_to_broadcast_give_the_same_report(spark, odd_dir, tables, monkeypatch):
-    monkeypatch.setattr(extraction, "BROADCAST_BYTES", 0)
+def test_listings_that_overfill_the_bloom_filter_give_the_same_report(spark, odd_dir, tables, monkeypatch):
+    monkeypatch.setattr(markup, "FILTER_WORDS", 1)
 
     assert_same_rows(extraction.pilotage_report(spark, odd_dir), slow_extraction.pilotage_report(tables))
 

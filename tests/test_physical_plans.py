@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fairway.plans import extraction, listings, market, models, pages, services, ships
 from fairway.sources import markup
 from fairway.sources.storage import read_keyed_table, upsert
-from tests.support import assert_same_rows, configured, executed_plan, records, write_archive
+from tests.support import configured, executed_plan, write_archive
 
 
 def test_orders_are_filtered_and_pruned_in_the_scan_and_thinned_before_the_shuffle(spark, sample_dir):
@@ -63,14 +63,12 @@ def test_the_pages_of_a_large_table_are_parsed_where_they_lie(spark, sample_dir,
     assert not re.search("Exchange|Sort", from_parser_to_scan)
 
 
-def test_unwanted_pages_are_dropped_before_parsing_and_a_full_filter_changes_no_result(spark, odd_dir, monkeypatch):
+def test_unwanted_pages_are_dropped_by_a_filter_of_bounded_size(spark, monkeypatch):
     fetches = spark.range(20_000).select(F.col("id").cast("string").alias("nomor_pkk"))
-    report = records(extraction.pilotage_report(spark, odd_dir, ports=["QXBBB"]))
 
     assert markup.likely_among(fetches, fetches.limit(5_000), "nomor_pkk").count() == 5_000
     monkeypatch.setattr(markup, "FILTER_WORDS", 1)
     assert markup.likely_among(fetches, fetches.limit(5_000), "nomor_pkk").count() == 20_000
-    assert_same_rows(extraction.pilotage_report(spark, odd_dir, ports=["QXBBB"]), report)
 
 
 def test_a_hot_ship_is_split_in_the_join_with_its_own_aggregate(spark, tmp_path):
