@@ -198,10 +198,11 @@ def learn_lexicon(
         return F.array_compact(F.array(word, *stems))
 
     # The evidence for a term is the log-likelihood ratio of its own rate of toxic documents against the general one.
+    # A stem counts once for each different word that it starts, so a family of insults shows up in few documents.
     toxic, harmless, base_rate = F.col("n_toxic"), F.col("n") - F.col("n_toxic"), n_toxic / n_examples
     rate = toxic / F.col("n")
     evidence = toxic * F.log(rate / base_rate) + F.coalesce(harmless * F.log((1 - rate) / (1 - base_rate)), F.lit(0))
-    terms = F.array_distinct(F.flatten(F.transform(F.array_distinct(F.split("text", " ")), with_stems)))
+    terms = F.flatten(F.transform(F.array_distinct(F.split("text", " ")), with_stems))
     candidates = (
         examples.select("toxic", F.explode(terms).alias("term"))
         .groupBy("term")

@@ -70,10 +70,11 @@ def test_new_insults_are_learned_and_bystanders_are_not(spark, chance):
     assert all(term.startswith("zork") for term in lexicon.keys() - LEXICON.keys())
 
 
-def test_held_out_documents_of_the_sample_are_judged_well(spark, sample_root):
-    labels = spark.read.parquet(f"{sample_root}/sf0.1/labels.parquet")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_documents_of_the_sample_are_judged_well(spark, sample_root, scale):
+    labels = spark.read.parquet(f"{sample_root}/{scale}/labels.parquet")
 
-    scores = toxicity.toxicity_scores(spark, f"{sample_root}/sf0.1")
+    scores = toxicity.toxicity_scores(spark, f"{sample_root}/{scale}")
 
     flagged = dict(scores.where(F.col("held_out")).join(labels, "doc_id").groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.88
