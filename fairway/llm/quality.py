@@ -53,7 +53,8 @@ N_SHAPES = 1000
 FIRST_WORD = FIRST_SHAPE + N_SHAPES
 # An n-gram model finds a common word likely however often it has just come, so this repeat and later ones are STUTTER.
 STUTTER_FROM = 5
-TOKENS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 100_000
+CACHED_WORDS = 300_000
 
 MAX_BROADCAST_IDS = 5_000_000
 # Quantiles are read from a histogram of log perplexity with this many bins per unit, so they are good to 0.1%.
@@ -365,7 +366,7 @@ def _gram_chunks(
     batches: Iterator[pa.RecordBatch], vocabulary: dict[str, int], order: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
     """For some texts at a time: their keys, each token's text, and by length the n-gram that ends at each token."""
-    token_of = lru_cache(300_000)(lambda word: word_token(word.decode(errors="replace"), vocabulary))
+    token_of = lru_cache(CACHED_WORDS)(lambda word: word_token(word.decode(errors="replace"), vocabulary))
 
     def chunk(keys: list[int], sizes: list[int], tokens: list[int], hashes: list[int]) -> tuple:
         tokens, hashes, places = np.array(tokens), np.array(hashes), np.arange(len(tokens))

@@ -29,6 +29,7 @@ CACHED_WORDS = 500_000
 # In a byte-level BPE, a space starts a new token whatever precedes it, unless white space or a special token follows.
 # These are the UTF-8 bytes that neither can begin with.
 STARTS_WORD = np.array([byte > 0x20 and byte not in b"<\xc2\xe1\xe2\xe3" for byte in range(256)])
+TEXTS_AT_ONCE = 256
 WORDS_PER_CALL = 200
 PIECES_PER_BATCH = 1_000
 
@@ -220,10 +221,15 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], Iterator[np.ndarray]]
     bytes_of_token = np.array([len(tokenizer.id_to_token(token)) for token in range(tokenizer.get_vocab_size())])
 
     def encode_by_word(texts: pa.Array) -> Iterator[np.ndarray]:
-        words, first_words = _split_words(texts)
+        split = [_split_words(texts.slice(start, TEXTS_AT_ONCE)) for start in range(0, len(texts), TEXTS_AT_ONCE)]
+        first_words = np.cumsum([0, *(n_words for some in split for n_words in some.value_lengths().to_pylist())])
+        words = pa.chunked_array([some.values for some in split], pa.string()).dictionary_encode().combine_chunks()
+        # Python workers outlive this job, so they should not keep the memory of its largest step.
+        del split
+        pa.default_memory_pool().release_unused()
         distinct = words.dictionary
         _, bounds, data = distinct.buffers()
-        bounds, data = np.frombuffer(bounds, np.int64, len(distinct) + 1), data.to_pybytes() + b"  "
+        bounds, data = np.frombuffer(bounds, np.int32, len(distinct) + 1), data.to_pybytes() + b"  "
 
         # The distinct words are encoded as running text. One that opened a text has to open a call as well.
         first, second = (np.frombuffer(data, np.uint8)[bounds + at] for at in (0, 1))
@@ -237,17 +243,17 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], Iterator[np.ndarray]]
     return encode_by_word
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all ``texts``, each with the space before it, and where each text's words start and the last end."""
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, each with the space before it."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("", texts.type))[0].as_buffer()
     data, starts = np.frombuffer(joined, np.uint8), np.cumsum([0, *pc.binary_length(texts).to_pylist()])
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = STARTS_WORD[data[1:][spaces]]
     is_cut[starts] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), joined)
-    return words.dictionary_encode(), cuts.searchsorted(starts)
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), joined)
+    return pa.ListArray.from_arrays(cuts.searchsorted(starts), words)
 
 
 def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:

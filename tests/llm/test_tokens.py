@@ -112,7 +112,7 @@ def test_copies_of_one_row_spread_over_the_pools(spark, no_documents):
 
 
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(chance):
-    parts = [*"   \n\t\xa0\u2003\x1ca'7é!<", "the", "'s", "<|endoftext|>"]
+    parts = [*"   \n\t\xa0\u2003\x85\x1c\0a'7éà×я!<.,", "the", "'s", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(5_000)]
     definition = Path(tokenizer_path("byte_bpe_50k.json")).read_text(encoding="utf-8")
     tokenizer, encode = Tokenizer.from_str(definition), tokens._text_encoder(definition)
