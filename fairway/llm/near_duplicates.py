@@ -185,7 +185,7 @@ def _link_fingerprints(shard: pa.Table, min_tally: int, max_distance: int) -> pa
     return pa.table({"source": nodes[linked], "target": nodes[roots[linked]]})
 
 
-def cosine_groups(embeddings: DataFrame, threshold: float = 0.9, tile_size: int = 2048) -> DataFrame:
+def cosine_groups(embeddings: DataFrame, threshold: float = 0.9, tile_size: int = 8192) -> DataFrame:
     """Group the vectors that are joined by cosines of at least ``threshold``, in double precision.
 
     Gives one row for each row of ``embeddings``: ``vec_id``, ``n_links``, the other rows that it links with directly,
@@ -194,7 +194,8 @@ def cosine_groups(embeddings: DataFrame, threshold: float = 0.9, tile_size: int
     The vectors are turned onto their principal axes and cut into tiles along the first one. Tiles further apart than
     two linked vectors can be never meet. In those that do, products are summed from the leading dimension on, and a
     pair is given up once the norms of what remains cannot lift it to the threshold. Vectors that spread evenly over
-    all dimensions leave few tiles apart; the work then grows with the square of their number.
+    all dimensions leave few tiles apart; the work then grows with the square of their number. A task holds two tiles,
+    and the larger they are, the less is shuffled.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing, and vectors of
     different lengths do not link. Equal vectors link, those of repeated rows too. A null ``vec_id`` takes part, and
@@ -309,7 +310,7 @@ def _link_vectors(tiles: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tab
     n_leading = max(1, int(np.argmax((suffix_norms**2).mean(axis=0) <= max(threshold - 0.3, 0))))
     heads = np.column_stack([turned[:, :n_leading], suffix_norms[:, n_leading]])
     n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    n_rows = max(1, PAIRS_AT_ONCE // len(nodes))
+    n_rows = max(1, PAIRS_AT_ONCE // (len(nodes) - n_first or n_first))
     for top in range(0, n_first, n_rows):
         first_partner = n_first if len(tiles) == 2 else top
         bounds = heads[top : min(top + n_rows, n_first)] @ heads[first_partner:].T
