@@ -4,13 +4,15 @@ import math
 import re
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, reduce
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,10 +53,11 @@ STOP_WORDS = """
 START, END, STUTTER, FIRST_SHAPE = 1, 2, 3, 4
 N_SHAPES = 1000
 FIRST_WORD = FIRST_SHAPE + N_SHAPES
+# In a word's shape, each run of capitals, of other letters or of digits is one sign.
+SHAPE_SIGNS = {"A": r"\p{Lu}+", "a": r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}\p{M}]+", "0": r"\p{N}+"}
 # An n-gram model finds a common word likely however often it has just come, so this repeat and later ones are STUTTER.
 STUTTER_FROM = 5
-TOKENS_AT_ONCE = 100_000
-CACHED_WORDS = 300_000
+BYTES_AT_ONCE = 2_000_000
 
 MAX_BROADCAST_IDS = 5_000_000
 # Quantiles are read from a histogram of log perplexity with this many bins per unit, so they are good to 0.1%.
@@ -145,7 +148,7 @@ class LanguageModel(NamedTuple):
     """
 
     order: int
-    vocabulary: dict[str, int]
+    vocabulary: list[str]
     floor: float
     weights: DataFrame
     head: Broadcast
@@ -230,8 +233,7 @@ def train_language_model(
     words.groupBy("word").agg(F.count("*").alias("n")).write.parquet(f"{work}/words")
     words = spark.read.parquet(f"{work}/words")
     n_words = words.agg(F.sum("n")).first()[0] or 0
-    common = words.where(F.col("n") >= max(3, n_words * min_word_share)).collect()
-    vocabulary = {word: token for token, word in enumerate(sorted(row.word for row in common), start=FIRST_WORD)}
+    vocabulary = sorted(row.word for row in words.where(F.col("n") >= max(3, n_words * min_word_share)).collect())
     bits = _bits_per_token(vocabulary)
     if order * bits > 63:
         raise ValueError(f"{order} tokens of {bits} bits do not fit in one key; lower order or raise min_word_share")
@@ -247,7 +249,7 @@ def train_language_model(
 
     # The longest n-grams count occurrences. Shorter ones count the different tokens that they follow.
     counts = (
-        trusted.select(F.lit(0).alias("key"), F.col("text").cast("binary"))
+        trusted.select(F.lit(0).alias("key"), "text")
         .mapInArrow(count_grams, "gram long, n long")
         .groupBy("gram")
         .agg(F.sum(n).alias("n"), F.sum(n).alias("seen"))
@@ -317,7 +319,8 @@ def kneser_ney_discounts(times: Sequence[int]) -> list[float]:
 def perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """``n_tokens`` and ``perplexity`` of each ``key`` whose ``text`` has a word. The end of a text counts as a token.
 
-    Common n-grams, which would be the hot keys of a join, are looked up in place. All others go to their shard.
+    Common n-grams, which would be the hot keys of a join, are looked up in place. All others are counted by text
+    and go to their shard.
     """
     order, vocabulary, floor, weights, head = model
 
@@ -333,60 +336,65 @@ def perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
                 places = known.index.get_indexer(level)
                 found, missed = wanted & (places >= 0), wanted & (places < 0)
                 partial += np.bincount(text_of[found], known.to_numpy()[places[found]], len(keys))
-                none = np.zeros(missed.sum(), np.int64)
-                yield pa.record_batch([keys[text_of[missed]], level[missed], none, none * 0.0], columns)
-            yield pa.record_batch([keys, -np.abs(keys >> 1) - 1, n_tokens, partial], columns)
+                codes, distinct = pd.factorize(level[missed])
+                pairs, times = np.unique(codes * len(keys) + text_of[missed], return_counts=True)
+                code, text = np.divmod(pairs, len(keys))
+                yield pa.record_batch([keys[text], distinct[code], times, np.zeros(len(times))], names)
+            yield pa.record_batch([keys, -np.abs(keys >> 1) - 1, n_tokens, partial], names)
 
     # A text's own sums ride along under a negative n-gram, which matches nothing.
-    columns = ["key", "gram", "n_tokens", "partial"]
-    log_probability = F.sum(F.col("partial") + F.coalesce("weight", F.lit(0.0)))
+    names = ["key", "gram", "n", "partial"]
+    n_tokens = F.sum(F.when(F.col("gram") < 0, F.col("n")))
+    log_probability = F.sum(F.col("partial") + F.col("n") * F.coalesce("weight", F.lit(0.0)))
     return (
-        texts.select("key", F.col("text").cast("binary"))
-        .mapInArrow(look_up, "key long, gram long, n_tokens long, partial double")
+        texts.select("key", "text")
+        .mapInArrow(look_up, "key long, gram long, n long, partial double")
         .join(weights.hint("shuffle_hash"), "gram", "left")
         .groupBy("key")
-        .agg(F.sum("n_tokens").alias("n_tokens"), F.exp(-log_probability / F.sum("n_tokens")).alias("perplexity"))
+        .agg(n_tokens.alias("n_tokens"), F.exp(-log_probability / n_tokens).alias("perplexity"))
     )
 
 
-def word_token(word: str, vocabulary: dict[str, int]) -> int:
-    """A word's own token, or that of its shape, in which a run of capitals, small letters or digits is one sign."""
-    if word in vocabulary:
-        return vocabulary[word]
-    signs = ("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
-    shape = "a" if word.isalpha() and word.islower() else re.sub(r"(.)\1+", r"\1", "".join(signs))
-    return FIRST_SHAPE + zlib.crc32(shape.encode()) % N_SHAPES
+def _bits_per_token(vocabulary: list[str]) -> int:
+    return (FIRST_WORD + len(vocabulary)).bit_length()
 
 
-def _bits_per_token(vocabulary: dict[str, int]) -> int:
-    return (FIRST_WORD + len(vocabulary)).bit_length()
+def _word_tokens(words: pa.Array, vocabulary: list[str]) -> np.ndarray:
+    """Each word's own token, or that of its shape."""
+    is_plain = pc.and_(pc.utf8_is_alpha(words), pc.utf8_is_lower(words))
+    shapes = pc.if_else(is_plain, None, words)
+    for sign, run in SHAPE_SIGNS.items():
+        shapes = pc.replace_substring_regex(shapes, run, sign)
+    shapes = shapes.fill_null("a").dictionary_encode()
+    hashes = [zlib.crc32(re.sub(r"(.)\1+", r"\1", shape).encode()) for shape in shapes.dictionary.to_pylist()]
+    own = pc.index_in(words, pa.array(vocabulary, words.type)).fill_null(-1).to_numpy()
+    return np.where(own >= 0, FIRST_WORD + own, FIRST_SHAPE + np.array(hashes)[shapes.indices.to_numpy()] % N_SHAPES)
 
 
 def _gram_chunks(
-    batches: Iterator[pa.RecordBatch], vocabulary: dict[str, int], order: int
+    batches: Iterator[pa.RecordBatch], vocabulary: list[str], order: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
     """For some texts at a time: their keys, each token's text, and by length the n-gram that ends at each token."""
-    token_of = lru_cache(CACHED_WORDS)(lambda word: word_token(word.decode(errors="replace"), vocabulary))
-
-    def chunk(keys: list[int], sizes: list[int], tokens: list[int], hashes: list[int]) -> tuple:
-        tokens, hashes, places = np.array(tokens), np.array(hashes), np.arange(len(tokens))
-        run_starts = np.maximum.accumulate(np.where((hashes != np.roll(hashes, 1)) | (tokens <= END), places, 0))
-        grams = [np.where(places - run_starts >= STUTTER_FROM, STUTTER, tokens)]
-        for distance in range(1, order):
-            grams.append(grams[-1] | np.roll(grams[0], distance) << distance * _bits_per_token(vocabulary))
-        return np.array(keys), np.repeat(np.arange(len(keys)), sizes), grams
-
-    keys, sizes, tokens, hashes = [], [], [], []
-    padding = [START] * (order - 1)
     for batch in batches:
-        for key, text in zip(batch["key"].to_pylist(), batch["text"]):
-            if words := (text.as_py() or b"").split():
-                keys.append(key)
-                sizes.append(len(words) + order)
-                tokens += [*padding, *map(token_of, words), END]
-                hashes += [*padding, *map(hash, words), END]
-            if len(tokens) >= TOKENS_AT_ONCE:
-                yield chunk(keys, sizes, tokens, hashes)
-                keys, sizes, tokens, hashes = [], [], [], []
-    if keys:
-        yield chunk(keys, sizes, tokens, hashes)
+        chunk_of = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // BYTES_AT_ONCE
+        for start, end in pairwise([*np.unique(chunk_of, return_index=True)[1], len(batch)]):
+            split = pc.ascii_split_whitespace(batch["text"][start:end])
+            is_word = pc.not_equal(split.flatten(), "")
+            rows, n_words = np.unique(split.value_parent_indices().filter(is_word), return_counts=True)
+            if not len(rows):
+                continue
+            words = split.flatten().filter(is_word).dictionary_encode()
+            numbers, texts = words.indices.to_numpy(), np.arange(len(rows))
+
+            # Each text is padded with enough START to give its first word a full context, and closed by END.
+            places = np.arange(len(numbers)) + np.repeat(texts * order + order - 1, n_words)
+            starts_run = (numbers != np.roll(numbers, 1)) | (places != np.roll(places, 1) + 1)
+            stutters = places - np.maximum.accumulate(places * starts_run) >= STUTTER_FROM
+            tokens = np.full(len(numbers) + len(rows) * order, START)
+            tokens[places] = np.where(stutters, STUTTER, _word_tokens(words.dictionary, vocabulary)[numbers])
+            tokens[np.cumsum(n_words + order) - 1] = END
+
+            grams = [tokens]
+            for distance in range(1, order):
+                grams.append(grams[-1] | np.roll(tokens, distance) << distance * _bits_per_token(vocabulary))
+            yield batch["key"].to_numpy()[start + rows], np.repeat(texts, n_words + order), grams

@@ -2,7 +2,10 @@
 
 import math
 import re
+import unicodedata
+import zlib
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pyarrow as pa
 import pytest
@@ -87,10 +90,17 @@ class SlowModel:
                 self.following[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
 
+    def token(self, word):
+        if word in self.vocabulary:
+            return quality.FIRST_WORD + self.vocabulary.index(word)
+        kinds = zip(word, map(unicodedata.category, word))
+        signs = ("A" if kind == "Lu" else {"L": "a", "M": "a", "N": "0"}.get(kind[0], own) for own, kind in kinds)
+        return quality.FIRST_SHAPE + zlib.crc32("".join(sign for sign, _ in groupby(signs)).encode()) % quality.N_SHAPES
+
     def grams(self, text):
         words = re.findall(WORD, text or "")
         tokens = [
-            quality.STUTTER if words[max(at - 5, 0) : at] == [word] * 5 else quality.word_token(word, self.vocabulary)
+            quality.STUTTER if words[max(at - 5, 0) : at] == [word] * 5 else self.token(word)
             for at, word in enumerate(words)
         ]
         padded = [quality.START] * (self.order - 1) + tokens + [quality.END]
