@@ -78,10 +78,12 @@ def test_any_table_of_rules_becomes_one_plan_without_python_or_a_shuffle(odd_doc
 class SlowModel:
     """Interpolated modified Kneser-Ney, straight from its recursive definition."""
 
-    def __init__(self, texts, vocabulary, order):
-        self.vocabulary, self.order = vocabulary, order
-        self.tokens = range(quality.END, quality.FIRST_WORD + len(vocabulary))
+    def __init__(self, texts, order):
+        self.order = order
         counts = Counter(gram for text in texts for gram in self.grams(text))
+        self.tokens = {gram[-1] for gram in counts}
+        self.shapes = range(quality.END, quality.FIRST_SHAPE + quality.N_SHAPES)
+        self.n_known = Counter(map(self.shape, self.tokens))
         self.following, self.discounts = defaultdict(dict), {}
         for length in range(order, 0, -1):
             n = Counter(counts.values())
@@ -90,9 +92,10 @@ class SlowModel:
                 self.following[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
 
-    def token(self, word):
-        if word in self.vocabulary:
-            return quality.FIRST_WORD + self.vocabulary.index(word)
+    def shape(self, word):
+        """A marker is its own shape, and a negative number stands for an unseen word of that shape."""
+        if isinstance(word, int):
+            return abs(word)
         kinds = zip(word, map(unicodedata.category, word))
         signs = ("A" if kind == "Lu" else {"L": "a", "M": "a", "N": "0"}.get(kind[0], own) for own, kind in kinds)
         return quality.FIRST_SHAPE + zlib.crc32("".join(sign for sign, _ in groupby(signs)).encode()) % quality.N_SHAPES
@@ -100,16 +103,18 @@ class SlowModel:
     def grams(self, text):
         words = re.findall(WORD, text or "")
         tokens = [
-            quality.STUTTER if words[max(at - 5, 0) : at] == [word] * 5 else self.token(word)
-            for at, word in enumerate(words)
+            quality.STUTTER if words[max(at - 5, 0) : at] == [word] * 5 else word for at, word in enumerate(words)
         ]
         padded = [quality.START] * (self.order - 1) + tokens + [quality.END]
         return [tuple(padded[at : at + self.order]) for at in range(len(tokens) + 1)] if words else []
 
     def probability(self, gram):
-        if not gram:
-            return 1 / len(self.tokens)
-        seen, discounts, lower = self.following[gram[:-1]], self.discounts[len(gram)], self.probability(gram[1:])
+        if len(gram) > 1:
+            lower = self.probability(gram[1:])
+        else:
+            share = (self.n_known[self.shape(gram[0])] + 1) / (len(self.tokens) + len(self.shapes))
+            lower = share / (len(self.tokens) + 1)
+        seen, discounts = self.following[gram[:-1]], self.discounts[len(gram)]
         if not seen:
             return lower
         count, freed = seen.get(gram[-1], 0), sum(discounts[min(count, 3)] for count in seen.values())
@@ -133,11 +138,27 @@ def test_perplexities_equal_those_of_the_recursive_definition(spark, odd_rows, c
     model = train_language_model(spark.createDataFrame(pa.table({"text": trusted})), order, head_size=head_size)
     scored = perplexities(spark.createDataFrame(pa.table({"key": range(len(texts)), "text": texts})), model)
 
-    slow = SlowModel(trusted, model.vocabulary, order)
+    slow = SlowModel(trusted, order)
     expected = {key: pytest.approx(slow.perplexity(text), 1e-5) for key, text in enumerate(texts) if slow.grams(text)}
     assert {row.key: row.perplexity for row in scored.collect()} == expected
+    unseen = {-shape: len(slow.tokens) + 1 - slow.n_known[shape] for shape in slow.shapes}
+    spellings = dict.fromkeys(slow.tokens, 1) | unseen
     for gram in slow.grams(trusted[0])[:3]:
-        assert sum(slow.probability((*gram[:-1], token)) for token in slow.tokens) == pytest.approx(1)
+        assert sum(n * slow.probability((*gram[:-1], token)) for token, n in spellings.items()) == pytest.approx(1)
+
+
+def test_rare_words_and_their_order_count(spark, chance):
+    # Random letters, made up for the test. The phrase has three in 40,000 words, the remark one.
+    phrase, remark, noise = (["".join(chance.choices("cdfghjlpq", k=9)) for _ in range(20)] for _ in range(3))
+    trusted = [*(prose(chance, 200) for _ in range(200)), *[" ".join(phrase)] * 3, " ".join(remark)]
+    texts = [" ".join(words) for words in (phrase, phrase[::-1], remark, remark[::-1], noise)]
+
+    model = train_language_model(spark.createDataFrame(pa.table({"text": trusted})))
+    scored = perplexities(spark.createDataFrame(pa.table({"key": range(len(texts)), "text": texts})), model)
+
+    thrice, thrice_reversed, once, once_reversed, never = (row.perplexity for row in scored.orderBy("key").collect())
+    assert 10 * thrice < thrice_reversed < never
+    assert 10 * once < once_reversed < never
 
 
 def test_documents_whose_labels_were_never_seen_are_judged_right(spark, sample_root):
