@@ -3,7 +3,7 @@
 Each builds links between records without comparing all pairs, and then follows chains of links of any length.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairway.functions.values import CALL_NUMBER, null_if_missing
@@ -22,6 +22,10 @@ SECTION_LENGTH = 128
 # letters needs nearly all.
 SPELLING_WEIGHT, SHIP_WEIGHT, PORT_WEIGHT = 0.7, 0.2, 0.1
 LINK_SCORE = 0.8
+# The part of the longer name that may differ when two names have all ships and ports in common.
+MAX_EDIT_SHARE = 1 - (LINK_SCORE - SHIP_WEIGHT - PORT_WEIGHT) / SPELLING_WEIGHT
+# The names of a busy ship are paired in blocks of about this many, so that several tasks share them.
+NAMES_PER_BLOCK = 200
 
 
 def ship_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,19 +123,54 @@ def company_master_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         .checkpoint()
     )
 
-    # Pairs worth weighing are one edit apart, or are a ship's main company and another of its companies. Their number
-    # grows with the names and the ships, not with the square of either.
-    on_ships = traits.where(F.col("trait") == "ship")
-    main_companies = on_ships.groupBy("value").agg(F.max_by("node", F.struct("n_rows", "node")).alias("target"))
-    by_ship = on_ships.join(main_companies.hint("rebalance"), "value").select(F.col("node").alias("source"), "target")
-    name = F.struct("n_rows", "node")
-    rarer, commoner = F.least("one", "other"), F.greatest("one", "other")
+    # An edit spoils at most two of a name's bigrams, which bounds how many of them a linked name can lack. So with
+    # bigrams ordered rarest first, the first that two linked names have in common lies in a prefix of both.
+    letters, length = F.split("plain", ""), F.col("length")
+    padded = F.zip_with(F.array_prepend(letters, "^"), F.array_append(letters, "$"), lambda a, b: F.concat(a, b))
+    bigrams = names.select(
+        "node", "n_rows", F.length("plain").alias("length"), F.explode(F.array_distinct(padded)).alias("bigram")
+    )
+    frequencies = bigrams.groupBy("bigram").agg(F.count("*").alias("n_names"))
+    prefixes = (
+        bigrams.join(frequencies.hint("rebalance"), "bigram")
+        .withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("n_names", "bigram")))
+        .where(F.col("place") <= F.floor(F.round(2 * MAX_EDIT_SHARE * length, 6)) + 1)
+    )
+
+    # Spelling and ports alone never link two names, so the pairs worth weighing share a ship and such a bigram.
+    postings = (
+        traits.where(F.col("trait") == "ship")
+        .select("node", F.col("value").alias("ship"))
+        .join(prefixes.hint("rebalance"), "node")
+        .select("ship", "bigram", F.struct("n_rows", "node", "length").alias("name"))
+        .checkpoint()
+    )
+    block_counts = (
+        postings.groupBy("ship", "bigram")
+        .agg(F.count("*").alias("n_names"))
+        .where(F.col("n_names") > 1)
+        .select("ship", "bigram", F.ceil(F.col("n_names") / NAMES_PER_BLOCK).alias("n_blocks"))
+    )
+    postings = postings.join(block_counts.hint("rebalance"), ["ship", "bigram"])
+
+    # A name lies in one block as the rarer of a pair, and visits every block as the commoner. The number of partitions
+    # is given, since adaptive execution would merge these rows before they unfold into pairs.
+    block, n_partitions = ["ship", "bigram", "salt"], int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rarer_names = (
+        postings.withColumn("salt", F.pmod(F.xxhash64("name.node"), F.col("n_blocks")))
+        .select(*block, F.col("name").alias("rarer"))
+        .repartition(n_partitions, *block)
+    )
+    commoner_names = (
+        postings.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .select(*block, F.col("name").alias("commoner"))
+        .repartition(n_partitions, *block)
+    )
+    rarer, commoner = F.col("rarer"), F.col("commoner")
+    max_gap = F.round(MAX_EDIT_SHARE * F.greatest(rarer["length"], commoner["length"]), 6)
     candidates = (
-        one_edit_links(names)
-        .unionByName(by_ship)
-        .where(F.col("source") != F.col("target"))
-        .join(names.select(F.col("node").alias("source"), name.alias("one")), "source")
-        .join(names.select(F.col("node").alias("target"), name.alias("other")), "target")
+        rarer_names.join(commoner_names, block)
+        .where((rarer < commoner) & (F.abs(rarer["length"] - commoner["length"]) <= max_gap))
         .select(rarer["node"].alias("source"), commoner["node"].alias("target"), rarer["n_rows"].alias("source_rows"))
         .distinct()
     )
