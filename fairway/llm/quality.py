@@ -171,8 +171,9 @@ def classify_by_perplexity(
     Trusted are all rows of ``corpus`` whose id has a ``quality`` of 1 in ``labels``. Three quarters of them train the
     model. The others set the thresholds, since a model flatters what it has seen; copies of a text stay on one side.
     A document counts by its tokens, so a few erratic one-liners move no threshold. A language without trusted text gets
-    the quantile of its own documents. Gives one row for each row of ``documents``: ``doc_id``, its ``document_key`` as
-    ``key``, ``lang``, ``perplexity``, ``threshold`` and ``kept``.
+    ``margin`` times the median of its own documents, which is that of a good one while junk has under half the tokens.
+    Gives one row for each row of ``documents``: ``doc_id``, its ``document_key`` as ``key``, ``lang``, ``perplexity``,
+    ``threshold`` and ``kept``.
 
     A null or wordless text has no perplexity and is rejected. A null language is one of its own, a null label trusts
     nothing, and a perplexity on the threshold passes. Rows that share an id are scored together, which changes nothing
@@ -200,7 +201,7 @@ def classify_by_perplexity(
         .groupBy("lang", "is_yardstick", (F.floor(F.log("perplexity") * BINS_PER_NAT) + 1).alias("bin"))
         .agg(F.sum("n_tokens").alias("n"))
         .withColumn("share", F.sum(n).over(population.orderBy("bin")) / F.sum(n).over(population))
-        .where(F.col("share") >= quantile)
+        .where(F.col("share") >= F.when(F.col("is_yardstick"), quantile).otherwise(0.5))
         .groupBy(F.col("lang").alias("language"))
         .agg(F.min_by("bin", F.struct(~F.col("is_yardstick"), "bin")).alias("bin"))
         .select("language", (margin * F.exp(F.col("bin") / BINS_PER_NAT)).alias("threshold"))

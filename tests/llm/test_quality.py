@@ -190,6 +190,18 @@ def test_odd_rows_each_get_a_verdict(spark, odd_documents, odd_rows, chance, mon
     assert all(abs(row.key) > 2**32 for row in verdicts if row.doc_id is None)
 
 
+def test_junk_does_not_set_the_threshold_of_a_language_without_trusted_text(spark, chance):
+    corpus = spark.createDataFrame([Document(at, prose(chance, 100)) for at in range(200)], DOCUMENTS)
+    labels = spark.createDataFrame([(at, 1) for at in range(200)], LABELS)
+    # Two in five documents are shouted, which is junk made up for the test.
+    texts = [prose(chance, 100) for _ in range(60)] + [prose(chance, 100).upper() for _ in range(40)]
+    rows = [Document(at, text, "xx" if at % 2 else None) for at, text in enumerate(texts)]
+
+    verdicts = classify_by_perplexity(spark.createDataFrame(rows, DOCUMENTS), corpus, labels).collect()
+
+    assert {row.doc_id for row in verdicts if row.kept} == set(range(60))
+
+
 def test_without_trusted_text_every_document_with_a_word_stays(spark, odd_documents):
     verdicts = records(classify_by_perplexity(odd_documents, odd_documents, spark.createDataFrame([], LABELS)))
 
