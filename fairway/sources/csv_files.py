@@ -23,7 +23,7 @@ CSV_DIALECT = {
     "lineSep": "\n",
 }
 CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True}
-# A file's records are put together by a single task, so no part may grow without bound.
+# Spark's own reader gives a multi-line file to a single task, so no part may grow without bound.
 CSV_WRITE_OPTIONS = {
     **CSV_DIALECT,
     "emptyValue": "",
@@ -90,6 +90,8 @@ def read_text_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]
     Records are read by the rules of ``parse_csv_files``, but line by line, so no file has to fit in a cell. They keep
     their order within a file. Blanks are null and short records are padded. An unclosed quote, a record longer than the
     header or a file with another header fails the job that reads it, since values would be lost or misplaced.
+
+    A large file is spread over tasks in runs of as many records as a written part holds; a smaller one stays together.
     """
     lines = spark.read.text(path, lineSep="\n")
 
@@ -105,27 +107,59 @@ def read_text_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]
     headers = spark.range(1, numPartitions=1).select(split_fields(F.lit(first_record[1]))).first()[0]
 
     # Whether a line ends inside quotes depends on how it starts. A line that ends alike from both starts settles the
-    # matter, and each later one keeps or flips it.
-    line = F.col("value")
-    opens = line.contains('"') & line.rlike(UNCLOSED_RECORD)
-    stays_open = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(UNCLOSED_RECORD)
-    in_order = Window.partitionBy("file").orderBy("split", "place")
-    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
-    settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opens").cast("int") + F.col("flips"))
-    records = (
+    # matter, and each later one keeps or flips it. The same holds for the splits of a file.
+    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
+    settled = F.when(opens == stays_open, opens.cast("int") + flips)
+    in_split = Window.partitionBy("file", "split").orderBy("place")
+    earlier_lines, lines_so_far = (in_split.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+
+    # Each split is read both ways: does a line continue a record if the split starts outside quotes, and if inside?
+    line, if_outside, if_inside = F.col("value"), F.col("if_outside"), F.col("if_inside")
+    both_ways = (
         lines.select(
             line,
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
-            opens.alias("opens"),
-            stays_open.alias("stays_open"),
+            (~line.isin("", "\r")).alias("has_text"),
+            (line.contains('"') & line.rlike(UNCLOSED_RECORD)).alias("opens"),
+            (~line.contains('"') | F.concat(F.lit('"'), line).rlike(UNCLOSED_RECORD)).alias("stays_open"),
+        )
+        .withColumn("flips", F.count_if(opens & ~stays_open).over(earlier_lines))
+        .withColumn("settled", F.last(settled, True).over(earlier_lines))
+        .withColumn("if_outside", (flips + F.coalesce("settled", F.lit(0))) % 2 == 1)
+        .withColumn("if_inside", (flips + F.coalesce("settled", F.lit(1))) % 2 == 1)
+    )
+
+    # One summary row per split then tells how each really starts, and how many records come before it.
+    starts_inside, continues = F.col("starts_inside"), F.col("continues")
+    n_records = F.when(starts_inside, F.col("n_if_inside")).otherwise(F.col("n_if_outside"))
+    splits = (
+        both_ways.groupBy("file", "split")
+        .agg(
+            F.max_by(F.when(if_outside, stays_open).otherwise(opens), "place").alias("opens"),
+            F.max_by(F.when(if_inside, stays_open).otherwise(opens), "place").alias("stays_open"),
+            F.count_if(F.col("has_text") & ~if_outside).alias("n_if_outside"),
+            F.count_if(F.col("has_text") & ~if_inside).alias("n_if_inside"),
         )
-        .withColumn("flips", F.count_if(F.col("opens") & ~F.col("stays_open")).over(before))
-        .withColumn("continues", (F.col("flips") + F.coalesce(F.last(settled, True).over(before), F.lit(0))) % 2 == 1)
-        .where(F.col("continues") | ~line.isin("", "\r"))
-        .withColumn("number", F.count_if(~F.col("continues")).over(so_far))
-        .groupBy("file", "number")
+        .withColumn("flips", F.count_if(opens & ~stays_open).over(earlier_splits))
+        .withColumn("settled", F.last(settled, True).over(earlier_splits))
+        .withColumn("starts_inside", (flips + F.coalesce("settled", F.lit(0))) % 2 == 1)
+        .withColumn("n_before", F.coalesce(F.sum(n_records).over(earlier_splits), F.lit(0)))
+        .select("file", "split", "starts_inside", "n_before")
+    )
+
+    # The header is record 1 and goes with the first run. Ranges keep the runs in order from task to task.
+    run = F.floor(F.greatest(F.col("number") - 2, F.lit(0)) / CSV_WRITE_OPTIONS["maxRecordsPerFile"])
+    records = (
+        both_ways.join(splits, ["file", "split"])
+        .withColumn("continues", F.when(starts_inside, if_inside).otherwise(if_outside))
+        .where(continues | F.col("has_text"))
+        .withColumn("number", F.col("n_before") + F.count_if(~continues).over(lines_so_far))
+        .withColumn("run", run)
+        .repartitionByRange("file", "run")
+        .groupBy("file", "run", "number")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", line)))["value"], "\n").alias("text"))
         .sortWithinPartitions("file", "number")
     )

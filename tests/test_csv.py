@@ -165,6 +165,20 @@ def test_a_file_read_in_many_splits_gives_the_records_that_it_gives_when_read_wh
     assert [[value or "" for value in row] for row in rows] == [fields + [""] * (201 - len(fields)) for fields in whole]
 
 
+def test_one_large_file_is_spread_over_tasks_in_order(spark, tmp_path, many_partitions, monkeypatch):
+    monkeypatch.setitem(csv_files.CSV_WRITE_OPTIONS, "maxRecordsPerFile", 50)
+    # Every hundredth value is longer than several splits.
+    rows = [(str(at), 'a "b",\n\n' * (1_000 if at % 100 == 0 else at % 3) + "c") for at in range(1_000)]
+    with (tmp_path / "in.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("number", "note"), *rows])
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        tasks = read_text_csv(spark, str(tmp_path / "in.csv"))[0].rdd.glom().collect()
+
+    assert [tuple(row) for task in tasks for row in task] == rows
+    assert max(map(len, tasks)) <= len(rows) / 3
+
+
 @pytest.mark.parametrize("first_name", ["c", "", "a"])
 def test_files_with_different_headers_are_not_read_as_one_report(spark, tmp_path, first_name):
     (tmp_path / "one.csv").write_text(f"{first_name},a,b\n0,1,2\n")
