@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 # only once for each such factor by which its table grows.
 VERSIONS_PER_LEVEL = 8
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Send checkpoints to the shared folder that the cluster names in ``spark.checkpoint.dir``, and return it.
@@ -39,6 +41,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def work_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result to the new folder ``path``, and read it back.
+
+    That cuts the lineage like a checkpoint, in a fraction of the space, and tells Spark the result's true size. Nothing
+    needs the shuffles that led to it any more, so they are freed at once instead of at some later garbage collection.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, True)
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a hidden draft for Spark to write, which takes the place of ``path`` only if the block succeeds.
