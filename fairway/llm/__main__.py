@@ -1,7 +1,18 @@
 """The command line of this package: ``python -m fairway.llm [--save PATH] COMMAND DATA_DIR``."""
 
 from fairway import cli
-from fairway.llm import licenses, main_text, mixing, near_duplicates, quality, tokens, toxicity
+from fairway.llm import (
+    chat,
+    licenses,
+    main_text,
+    mixing,
+    near_duplicates,
+    quality,
+    spelling,
+    tokens,
+    toxicity,
+    vector_codes,
+)
 
 COMMANDS = {
     "main-texts": main_text.main_texts,
@@ -14,6 +25,9 @@ COMMANDS = {
     "source-mix": mixing.source_mix,
     "token-counts": tokens.token_counts,
     "packed-pieces": tokens.packed_pieces,
+    "chat-texts": chat.chat_texts,
+    "spelling-groups": spelling.spelling_groups,
+    "vector-codes": vector_codes.vector_codes,
 }
 
 if __name__ == "__main__":

@@ -51,7 +51,7 @@ def test_jobs_run_from_the_command_line(spark, sample_root, tmp_path):
 
 @pytest.mark.parametrize("job", [*COMMANDS.values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_a_job_without_input_gives_no_rows(spark, sample_dir, tmp_path, job):
-    for table in "documents", "labels", "embeddings", "pages":
+    for table in "documents", "labels", "embeddings", "pages", "conversations":
         spark.read.parquet(f"{sample_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
 
     assert job(spark, str(tmp_path)).collect() == []
