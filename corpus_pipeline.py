@@ -26,7 +26,7 @@ def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that a language model of the trusted documents finds too surprising for their language.
 
     Null and wordless texts go. A null language is one of its own, a document on the threshold stays, and rows that
-    share an id and a language stay or go together.
+    share an id are each judged by their own text.
     """
     corpus = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")

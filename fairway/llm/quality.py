@@ -1,23 +1,14 @@
 """Two judges of a document's quality: a table of rules, and the perplexity under a language model of trusted text."""
 
 import math
-import re
-import zlib
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import pairwise
+from collections.abc import Sequence
 from typing import NamedTuple
-from uuid import uuid4
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairway.llm import WORD
+from fairway.llm.language_model import perplexities, train_language_model
 from fairway.sources.storage import ensure_checkpoint_dir
 
 
@@ -49,19 +40,6 @@ STOP_WORDS = """
     el y los se del las por con no una su para al lo como
 """.split()
 
-# A token of the language model is the 64-bit hash of a word or of a marker. Markers hold a space, as no word does, and
-# each has a shape of its own.
-MARKERS = [" start", " end", " stutter"]
-START, END, STUTTER, FIRST_SHAPE = range(4)
-N_SHAPES = 1000
-# An n-gram's key is its context's key, rotated by this many bits, XOR its last token. The empty context's key is 0.
-ROTATION = 21
-# In a word's shape, each run of capitals, of other letters or of digits is one sign.
-SHAPE_SIGNS = {"A": r"\p{Lu}+", "a": r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}\p{M}]+", "0": r"\p{N}+"}
-# An n-gram model finds a common word likely however often it has just come, so this repeat and later ones are STUTTER.
-STUTTER_FROM = 5
-BYTES_AT_ONCE = 2_000_000
-
 MAX_BROADCAST_IDS = 5_000_000
 # Quantiles are read from a histogram of log perplexity with this many bins per unit, so they are good to 0.1%.
 BINS_PER_NAT = 1000
@@ -144,18 +122,6 @@ def apply_rules(
     )
 
 
-class LanguageModel(NamedTuple):
-    """A text's log probability is the ``floor`` of each token's shape plus the ``weight`` of each ``gram`` that it has.
-
-    ``weights`` is the whole model. ``head`` repeats its commonest n-grams for every task to look up by itself.
-    """
-
-    order: int
-    floor: np.ndarray
-    weights: DataFrame
-    head: Broadcast
-
-
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the documents labelled as good, and whether that is low enough."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -176,9 +142,9 @@ def classify_by_perplexity(
     ``threshold`` and ``kept``.
 
     A null or wordless text has no perplexity and is rejected. A null language is one of its own, a null label trusts
-    nothing, and a perplexity on the threshold passes. Rows that share an id are scored together, which changes nothing
-    for repeated rows; a row without an id is scored by itself. With no trusted text all texts score alike and stay. An
-    empty table gives no rows, and other columns are ignored.
+    nothing, and a perplexity on the threshold passes. Every row is scored by its own whole text, however long, also
+    where ids repeat or are null. With no trusted text all texts score alike and stay. An empty table gives no rows,
+    and other columns are ignored.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     trusted_ids = labels.where(F.col("quality") == 1).select("doc_id")
@@ -191,7 +157,7 @@ def classify_by_perplexity(
     texts = (
         documents.select("doc_id", "lang", "text", F.lit(False).alias("is_yardstick"))
         .unionByName(trusted.where(held_out).withColumn("is_yardstick", F.lit(True)))
-        .withColumn("key", F.when(F.col("is_yardstick"), F.xxhash64("doc_id", "text")).otherwise(document_key()))
+        .withColumn("key", F.when(F.col("is_yardstick"), F.xxhash64(document_key())).otherwise(document_key()))
     )
     scored = texts.drop("text").join(perplexities(texts, model).hint("rebalance"), "key", "left").checkpoint()
 
@@ -215,196 +181,5 @@ def classify_by_perplexity(
 
 
 def document_key() -> Column:
-    """What a perplexity belongs to: the ``doc_id``, or the text of a row without one."""
-    return F.coalesce("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
-
-
-def train_language_model(trusted: DataFrame, order: int = 3, head_size: int = 1_000_000) -> LanguageModel:
-    """An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) of every ``text`` in ``trusted``.
-
-    Every word and every n-gram counts, however rare. They are known by their hashes, so no vocabulary is gathered and
-    the counts stay sharded. A word that was never seen is judged by its shape, such as ``Aa,``, and is less likely than
-    any known word of that shape.
-    """
-    spark = trusted.sparkSession
-    work = f"{ensure_checkpoint_dir(spark)}/language-model-{uuid4()}"
-    tokens = [f"token_{at}" for at in range(order)]
-
-    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, hashes, shapes in _token_chunks(batches, order):
-            ends = np.flatnonzero(shapes != START)
-            columns = [hashes[ends - distance] for distance in reversed(range(order))]
-            yield pa.record_batch([*columns, shapes[ends]], [*tokens, "shape"])
-
-    def extend_key(key: Column, token: str) -> Column:
-        return F.shiftleft(key, ROTATION).bitwiseOR(F.shiftrightunsigned(key, 64 - ROTATION)).bitwiseXOR(F.col(token))
-
-    # The longest n-grams count occurrences. Shorter ones count the different tokens that they follow.
-    # Written tables cut the lineage here, since Parquet stores these counts in a fraction of a checkpoint's space.
-    counts = (
-        trusted.select(F.lit(0).alias("key"), "text")
-        .mapInArrow(list_grams, ", ".join(f"{name} long" for name in [*tokens, "shape"]))
-        .groupBy(*tokens, "shape")
-        .agg(F.count("*").alias("n"), F.count("*").alias("seen"))
-    )
-    n, tables = F.col("n"), {}
-    for length in range(order, 0, -1):
-        counts.write.parquet(f"{work}/counts-{length}")
-        counts = spark.read.parquet(f"{work}/counts-{length}")
-        own = tokens[-length:]
-        parts = {"gram": own, "context": own[:-1], "suffix": own[1:]}
-        keys = [reduce(extend_key, part, F.lit(0).cast("long")).alias(name) for name, part in parts.items()]
-        tables[length] = counts.select(*keys, "shape", "n", "seen", F.lit(length).alias("length"))
-        counts = counts.groupBy(*own[1:], "shape").agg(F.count("*").alias("n"), F.sum("seen").alias("seen"))
-    spectrum = (
-        reduce(DataFrame.unionByName, tables.values())
-        .groupBy("length", F.least(n, F.lit(5)).alias("n"), F.floor(F.log2("seen")).alias("magnitude"))
-        .agg(F.count("*").alias("n_grams"))
-        .collect()
-    )
-
-    # Below the single words, a shape is as likely as its share of the vocabulary. It spreads that evenly over as many
-    # spellings as the vocabulary has words, plus one, so there is always room for an unseen one.
-    n_words = np.zeros(FIRST_SHAPE + N_SHAPES)
-    for shape, count in tables[1].groupBy("shape").count().collect():
-        n_words[shape] = count
-    base = (n_words + 1) / (n_words[END:] + 1).sum() / (n_words.sum() + 1)
-
-    # An n-gram's weight is what it gains over backing off, plus the cost of backing off from it at the next token. So
-    # scoring needs no cascade of lookups: the weights of a text's n-grams just add up, and unseen ones add nothing.
-    gains, costs, lower = [], [], None
-    for length in range(1, order + 1):
-        times = [sum(row.n_grams for row in spectrum if (row.length, row.n) == (length, k)) for k in (1, 2, 3, 4)]
-        discount = F.element_at(F.lit(kneser_ney_discounts(times)), F.least(n, F.lit(3)).cast("int"))
-        # The whole vocabulary may follow one context. Spark can split that in a join, but not in a window.
-        contexts = tables[length].groupBy("context").agg(F.sum(n).alias("total"), F.sum(discount).alias("freed"))
-        contexts.write.parquet(f"{work}/contexts-{length}")
-        contexts = spark.read.parquet(f"{work}/contexts-{length}")
-        if lower is None:
-            grams = tables[length].crossJoin(F.broadcast(contexts)).withColumn("lower", F.lit(base)[F.col("shape")])
-        else:
-            grams = tables[length].join(lower, "suffix").join(contexts, "context")
-
-        backoff = F.col("freed") / F.col("total")
-        probability = (n - discount) / F.col("total") + backoff * F.col("lower")
-        gain = F.log(probability / (backoff * F.col("lower"))).cast("float")
-        estimates = grams.select("gram", gain.alias("weight"), "seen", probability.alias("probability"))
-        if length == order:
-            estimates = estimates.drop("probability")
-        estimates.write.parquet(f"{work}/estimates-{length}")
-        estimates = spark.read.parquet(f"{work}/estimates-{length}")
-        if length < order:
-            lower = estimates.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-        gains.append(estimates.select("gram", "weight", "seen"))
-        costs.append(contexts.select("context", F.log(backoff), F.lit(0)).toDF("gram", "weight", "seen"))
-
-    # The longest n-grams are the context of nothing, so their gains are their weights already.
-    shorter = (
-        reduce(DataFrame.unionByName, gains[:-1] + costs)
-        .groupBy("gram")
-        .agg(F.sum("weight").cast("float").alias("weight"), F.max("seen").alias("seen"))
-    )
-    shorter.write.parquet(f"{work}/weights")
-    weights = spark.read.parquet(f"{work}/weights").unionByName(gains[-1])
-
-    magnitude = next(m for m in range(64) if sum(row.n_grams for row in spectrum if row.magnitude >= m) <= head_size)
-    head = weights.where((F.col("seen") >= 2**magnitude) | (F.col("seen") == 0)).select("gram", "weight").toArrow()
-    head = pd.Series(head["weight"].to_numpy(), head["gram"].to_numpy())
-    # The empty context comes before every token.
-    floor = np.log(base) + float(head.get(0, 0.0))
-    return LanguageModel(order, floor, weights.drop("seen"), spark.sparkContext.broadcast(head))
-
-
-def kneser_ney_discounts(times: Sequence[int]) -> list[float]:
-    """The discounts for counts of 1, 2 and more, from the numbers of n-grams that were counted 1 to 4 ``times``.
-
-    Counts too few or too irregular to give valid discounts get the customary 0.5, 1 and 1.5.
-    """
-    if all(times):
-        y = times[0] / (times[0] + 2 * times[1])
-        discounts = [k - (k + 1) * y * times[k] / times[k - 1] for k in (1, 2, 3)]
-        if min(discounts) > 0:
-            return discounts
-    return [0.5, 1.0, 1.5]
-
-
-def perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """``n_tokens`` and ``perplexity`` of each ``key`` whose ``text`` has a word. The end of a text counts as a token.
-
-    Common n-grams, which would be the hot keys of a join, are looked up in place. All others are counted by text
-    and go to their shard.
-    """
-    order, floor, weights, head = model
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = head.value
-        for keys, text_of, tokens, shapes in _token_chunks(batches, order):
-            # The padding before a text is not predicted, but its last n-grams are the first token's contexts.
-            predicted = shapes != START
-            is_context = predicted | np.roll(predicted, -1)
-            n_tokens = np.bincount(text_of[predicted])
-            partial = np.bincount(text_of[predicted], floor[shapes[predicted]])
-            grams = np.zeros_like(tokens)
-            for wanted in [is_context] * (order - 1) + [predicted]:
-                contexts = np.roll(grams, 1).view(np.uint64)
-                grams = (contexts << ROTATION | contexts >> (64 - ROTATION)).view(np.int64) ^ tokens
-                places = known.index.get_indexer(grams)
-                found, missed = wanted & (places >= 0), wanted & (places < 0)
-                partial += np.bincount(text_of[found], known.to_numpy()[places[found]], len(keys))
-                codes, distinct = pd.factorize(grams[missed])
-                pairs, times = np.unique(codes * len(keys) + text_of[missed], return_counts=True)
-                code, text = np.divmod(pairs, len(keys))
-                yield pa.record_batch([keys[text], distinct[code], times, pa.nulls(len(times), pa.float64())], names)
-            yield pa.record_batch([keys, keys, n_tokens, partial], names)
-
-    # A text's own sums ride along in the row that has a partial sum. Its key stands in for an n-gram, to spread them.
-    names = ["key", "gram", "n", "partial"]
-    n_tokens = F.sum(F.when(F.col("partial").isNotNull(), F.col("n")))
-    log_probability = F.sum(F.coalesce("partial", F.col("n") * F.col("weight").cast("double")))
-    return (
-        texts.select("key", "text")
-        .mapInArrow(look_up, "key long, gram long, n long, partial double")
-        .join(weights, "gram", "left")
-        .groupBy("key")
-        .agg(n_tokens.alias("n_tokens"), F.exp(-log_probability / n_tokens).alias("perplexity"))
-    )
-
-
-def _word_shapes(words: pa.Array) -> np.ndarray:
-    """The number of each word's shape."""
-    is_plain = pc.and_(pc.utf8_is_alpha(words), pc.utf8_is_lower(words))
-    shapes = pc.if_else(is_plain, None, words)
-    for sign, run in SHAPE_SIGNS.items():
-        shapes = pc.replace_substring_regex(shapes, run, sign)
-    shapes = shapes.fill_null("a").dictionary_encode()
-    hashes = [zlib.crc32(re.sub(r"(.)\1+", r"\1", shape).encode()) for shape in shapes.dictionary.to_pylist()]
-    return FIRST_SHAPE + np.array(hashes)[shapes.indices.to_numpy()] % N_SHAPES
-
-
-def _token_chunks(
-    batches: Iterator[pa.RecordBatch], order: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For some texts at a time: their keys, and each token's text, hash and shape."""
-    for batch in batches:
-        chunk_of = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // BYTES_AT_ONCE
-        for start, end in pairwise([*np.unique(chunk_of, return_index=True)[1], len(batch)]):
-            split = pc.ascii_split_whitespace(batch["text"][start:end])
-            is_word = pc.not_equal(split.flatten(), "")
-            rows, n_words = np.unique(split.value_parent_indices().filter(is_word), return_counts=True)
-            if not len(rows):
-                continue
-            words = split.flatten().filter(is_word).dictionary_encode()
-            numbers, texts = words.indices.to_numpy(), np.arange(len(rows))
-            spellings = np.concatenate([MARKERS, words.dictionary.to_numpy(zero_copy_only=False)], dtype=object)
-            hashes = pd.util.hash_array(spellings, categorize=False).view(np.int64)
-            shapes = np.concatenate([[START, END, STUTTER], _word_shapes(words.dictionary)])
-
-            # Each text is padded with enough START to give its first word a full context, and closed by END.
-            places = np.arange(len(numbers)) + np.repeat(texts * order + order - 1, n_words)
-            starts_run = (numbers != np.roll(numbers, 1)) | (places != np.roll(places, 1) + 1)
-            stutters = places - np.maximum.accumulate(places * starts_run) >= STUTTER_FROM
-            entries = np.full(len(numbers) + len(rows) * order, START)
-            entries[places] = np.where(stutters, STUTTER, len(MARKERS) + numbers)
-            entries[np.cumsum(n_words + order) - 1] = END
-            keys = batch["key"].to_numpy()[start + rows]
-            yield keys, np.repeat(texts, n_words + order), hashes[entries], shapes[entries]
+    """What a perplexity belongs to: a ``doc_id`` with its text, since different texts may share an id."""
+    return F.xxhash64("doc_id", "text")

@@ -12,7 +12,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairway.llm import WORD, quality
-from fairway.llm.quality import Rule, apply_rules, classify_by_perplexity, perplexities, train_language_model
+from fairway.llm.language_model import (
+    END,
+    FIRST_SHAPE,
+    N_SHAPES,
+    START,
+    STUTTER,
+    kneser_ney_discounts,
+    perplexities,
+    train_language_model,
+)
+from fairway.llm.quality import Rule, apply_rules, classify_by_perplexity
 from tests.llm.conftest import DOCUMENTS, Document, prose, with_clashing_columns
 from tests.support import assert_same_rows, executed_plan, records
 
@@ -82,12 +92,12 @@ class SlowModel:
         self.order = order
         counts = Counter(gram for text in texts for gram in self.grams(text))
         self.tokens = {gram[-1] for gram in counts}
-        self.shapes = range(quality.END, quality.FIRST_SHAPE + quality.N_SHAPES)
+        self.shapes = range(END, FIRST_SHAPE + N_SHAPES)
         self.n_known = Counter(map(self.shape, self.tokens))
         self.following, self.discounts = defaultdict(dict), {}
         for length in range(order, 0, -1):
             n = Counter(counts.values())
-            self.discounts[length] = [0, *quality.kneser_ney_discounts([n[1], n[2], n[3], n[4]])]
+            self.discounts[length] = [0, *kneser_ney_discounts([n[1], n[2], n[3], n[4]])]
             for gram, count in counts.items():
                 self.following[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
@@ -98,14 +108,14 @@ class SlowModel:
             return abs(word)
         kinds = zip(word, map(unicodedata.category, word))
         signs = ("A" if kind == "Lu" else {"L": "a", "M": "a", "N": "0"}.get(kind[0], own) for own, kind in kinds)
-        return quality.FIRST_SHAPE + zlib.crc32("".join(sign for sign, _ in groupby(signs)).encode()) % quality.N_SHAPES
+        return FIRST_SHAPE + zlib.crc32("".join(sign for sign, _ in groupby(signs)).encode()) % N_SHAPES
 
     def grams(self, text):
         words = re.findall(WORD, text or "")
         tokens = [
-            quality.STUTTER if words[max(at - 5, 0) : at] == [word] * 5 else word for at, word in enumerate(words)
+            STUTTER if words[max(at - 5, 0) : at] == [word] * 5 else word for at, word in enumerate(words)
         ]
-        padded = [quality.START] * (self.order - 1) + tokens + [quality.END]
+        padded = [START] * (self.order - 1) + tokens + [END]
         return [tuple(padded[at : at + self.order]) for at in range(len(tokens) + 1)] if words else []
 
     def probability(self, gram):
@@ -126,8 +136,8 @@ class SlowModel:
 
 
 def test_discounts_follow_the_counts_of_counts():
-    assert quality.kneser_ney_discounts([100, 50, 20, 10]) == pytest.approx([0.5, 1.4, 2.0])
-    assert quality.kneser_ney_discounts([5, 0, 1, 1]) == quality.kneser_ney_discounts([1, 1, 50, 1]) == [0.5, 1, 1.5]
+    assert kneser_ney_discounts([100, 50, 20, 10]) == pytest.approx([0.5, 1.4, 2.0])
+    assert kneser_ney_discounts([5, 0, 1, 1]) == kneser_ney_discounts([1, 1, 50, 1]) == [0.5, 1, 1.5]
 
 
 @pytest.mark.parametrize(("order", "head_size"), [(2, 10**6), (3, 300), (4, 0)])
