@@ -13,7 +13,8 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -28,22 +29,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fairway.llm.blocks import pack_block, unpack_block
-from fairway.sources.storage import ensure_checkpoint_dir, work_table
+from fairway.sources.storage import ensure_checkpoint_dir, hadoop_file, work_table
 
 # A marker is its own token, shape and rank. A word's token is its hash, with its shape in the lowest bits and a high
 # bit that sets it apart from any rank.
 START, END, STUTTER, FIRST_SHAPE = range(4)
-N_SHAPES, SHAPE_MASK, WORD_BIT = 1000, 2**10 - 1, 2**62
+N_SHAPES, SHAPE_MASK, WORD_BIT, KEY_MASK = 1000, 2**10 - 1, 2**62, 2**63 - 1
 # In a word's shape, each run of capitals, of other letters or of digits is one sign.
 SHAPE_SIGNS = {"A": r"\p{Lu}+", "a": r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}\p{M}]+", "0": r"\p{N}+"}
 # An n-gram model finds a common word likely however often it has just come, so this repeat and later ones are STUTTER.
 STUTTER_FROM = 5
 
 # What a task holds at a time, and for how much text it answers before its shard is worth another copy.
-BYTES_PER_CHUNK = 4_000_000
+BYTES_PER_CHUNK, ANSWERS_PER_BATCH = 4_000_000, 200
 TOKENS_PER_SHARD, FEWEST_SHARDS = 600_000, 8
 BYTES_PER_COPY = 100_000_000
 
+# For a word, how many different ones it follows. For a context, the count of all that follows it, and what the discounts
+# have freed of that, in whole units so that it adds up alike in any order.
+SUM_FIELDS, FREED_UNIT = ["key", "n", "total", "freed"], 2.0**-26
+
 # What a scoring task receives, in this order: its shard's sums and counts, then lookups, and totals to pass on.
 SUMS, COUNTS, LOOKUPS, TOTALS = range(4)
 
@@ -145,28 +150,31 @@ def train_language_model(trusted: DataFrame, order: int = 3, head_size: int = 1_
         for shard, block in (row for batch in batches for row in zip(*batch.columns)):
             for grams, n in _levels(unpack_block(block.as_py())):
                 if len(grams) == 1:
-                    part = pd.DataFrame({"key": grams[0], "n": n, "total": 0.0, "freed": 0.0})
+                    table = np.vstack([grams[0], n, np.zeros((2, len(n)), np.int64)])
                 else:
                     spans_shards = ranking.is_split(grams[-2])
-                    grams, part = _context_sums(grams[:, spans_shards], n[spans_shards], discounts)
-                part["shard"], part["home"] = shard.as_py(), ranking.shards(grams[-2:][0], grams[-1])
-                part["shape"] = ranking.shapes(grams[-1])
-                yield pa.RecordBatch.from_pandas(part, preserve_index=False).replace_schema_metadata()
-
-    partial = counts.select("shard", "block").mapInArrow(
-        sum_in_shard, "key long, n long, total double, freed double, shard long, home long, shape long"
-    )
-    summed = ["n", "total", "freed"]
-    totals = work_table(
-        partial.groupBy("key", "home", "shape").agg(*(F.sum(name).alias(name) for name in summed)), f"{work}/totals"
-    )
-    is_ranked = F.col("key").between(0, len(ranked_tokens) - 1)
-    ranked_sums = totals.where(is_ranked).select("key", *summed).toArrow()
+                    grams, table = _context_sums(grams[:, spans_shards], n[spans_shards], discounts)
+                # A word is at home where it is the pivot, and a context where it is looked up as an n-gram.
+                places = [pa.repeat(shard, table.shape[1]), ranking.shards(grams[-2:][0], grams[-1])]
+                yield pa.record_batch([*table, *places, ranking.shapes(grams[-1])], partial_columns)
+
+    def pack_sums(rows: pa.Table) -> pa.Table:
+        table = np.vstack([column.to_numpy() for column in rows.sort_by("key").select(SUM_FIELDS).columns])
+        return pa.table({"shard": rows["shard"][:1], "block": [pack_block(table)]})
+
+    partial_columns = [*SUM_FIELDS, "shard", "home", "shape"]
+    partial = counts.select("shard", "block").mapInArrow(sum_in_shard, ", ".join(f"{c} long" for c in partial_columns))
+    totals = partial.groupBy("key", "home", "shape").agg(*(F.sum(name).alias(name) for name in SUM_FIELDS[1:]))
+    totals = work_table(totals, f"{work}/totals")
+    is_ranked = F.col("key") < len(ranked_tokens)
+    ranked_sums = np.vstack([own.to_numpy() for own in totals.where(is_ranked).select(SUM_FIELDS).toArrow().columns])
     visitors = partial.where(~is_ranked).select("key", "shard").join(totals.where(~is_ranked), "key")
     sums = work_table(
         visitors.where(F.col("shard") != F.col("home"))
         .unionByName(totals.where(~is_ranked).withColumn("shard", F.col("home")))
-        .select("shard", "key", *summed),
+        .select("shard", *SUM_FIELDS)
+        .groupBy("shard")
+        .applyInArrow(pack_sums, "shard long, block binary"),
         f"{work}/sums",
     )
 
@@ -182,6 +190,11 @@ def train_language_model(trusted: DataFrame, order: int = 3, head_size: int = 1_
     shares = n_words.sum(axis=1) + 1
     floor = backoff * shares / shares[END:].sum() / (n_words.sum() + 1)
     ranked_sums = spark.sparkContext.broadcast(ranked_sums)
+
+    # The model no longer needs these two of the tables that were written above.
+    files, folder = hadoop_file(spark, work)
+    for table in "words", "totals":
+        files.delete(folder.suffix(f"/{table}"), True)
     return LanguageModel(order, counts, sums, head, ranked_sums, discounts, floor, max(n_pairs, 1), loads)
 
 
@@ -230,19 +243,20 @@ def perplexities(texts: DataFrame, model: LanguageModel, waves: int = 3) -> Data
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranking = Ranking(*head.value)
-        for _, runs in groupby(_runs(batches), lambda rows: rows["task"][0]):
-            shared, counted, shard = [ranked_sums.value], np.zeros((order + 1, 0), np.int64), None
-            for rows in runs:
-                kind, blocks = rows["kind"][0].as_py(), (block.as_py() for block in rows["block"])
-                if kind == SUMS:
-                    shared.append(rows.select(shared[0].column_names))
-                elif kind == COUNTS:
-                    counted = unpack_block(next(blocks))
-                else:
-                    shard = shard or Shard(counted, shared, ranking, discounts, floor, n_pairs)
-                    found = map(shard.score if kind == LOOKUPS else _read_totals, blocks)
-                    named = [{"chunk": chunk, **columns} for chunk, columns in zip(rows["chunk"].to_pylist(), found)]
-                    yield pa.RecordBatch.from_pylist(named, to_arrow_schema(answer_schema))
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for _, of_task in groupby(rows, itemgetter("task")):
+            known = {SUMS: ranked_sums.value[:, :0], COUNTS: np.zeros((order + 1, 0), np.int64)}
+            for kind, of_kind in groupby(of_task, itemgetter("kind")):
+                if kind in known:
+                    known[kind] = unpack_block(next(of_kind)["block"])
+                    continue
+                read = _read_totals
+                if kind == LOOKUPS:
+                    shared = np.hstack([ranked_sums.value, known[SUMS]])
+                    read = Shard(known[COUNTS], shared, ranking, discounts, floor, n_pairs).score
+                found = ({"chunk": row["chunk"], **read(row["block"])} for row in of_kind)
+                while some := list(islice(found, ANSWERS_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(some, to_arrow_schema(answer_schema))
 
     answer_schema = StructType.fromDDL(
         "chunk long, text array<int>, gain array<float>, key array<long>, n_tokens array<long>, floor array<double>"
@@ -250,12 +264,8 @@ def perplexities(texts: DataFrame, model: LanguageModel, waves: int = 3) -> Data
     # There is one such row per task.
     shard_of_task = np.repeat(np.arange(len(copies)), copies)
     tasks = spark.createDataFrame(pa.table({"shard": shard_of_task, "task": np.arange(n_tasks)}))
-    knowledge = (
-        counts.select("shard", "block", F.lit(COUNTS).alias("kind"))
-        .unionByName(sums.withColumn("kind", F.lit(SUMS)), allowMissingColumns=True)
-        .join(F.broadcast(tasks), "shard")
-        .drop("shard")
-    )
+    blocks = counts.drop("load", "times").withColumn("kind", F.lit(COUNTS)).union(sums.withColumn("kind", F.lit(SUMS)))
+    knowledge = blocks.join(F.broadcast(tasks), "shard").drop("shard")
     by_text = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in answer_schema.names[1:]))
     perplexity = F.exp(-(F.sum("floor") + F.sum("gain")) / F.sum("n_tokens"))
     for wave in range(waves):
@@ -286,23 +296,22 @@ class Shard:
     def __init__(
         self,
         counted: np.ndarray,
-        shared: list[pa.Table | pa.RecordBatch],
+        shared: np.ndarray,
         ranking: Ranking,
         discounts: dict[int, np.ndarray],
         floor: np.ndarray,
         n_pairs: int,
     ):
         self.ranking, self.floor = ranking, floor
-        key, n, total, freed = (np.concatenate([part[at].to_numpy() for part in shared]) for at in range(4))
-        self.words = Lookup(key[n > 0], (n - discounts[1].take(n, mode="clip"))[n > 0] / n_pairs, missing=0)
-        self.grams, contexts = {}, [(key[total > 0], total[total > 0], freed[total > 0])]
-        for grams, n in _levels(counted):
-            if len(grams) > 1:
-                self.grams[len(grams)] = Lookup(_keys(grams), n - discounts[len(grams)].take(n, mode="clip"), missing=0)
-                is_whole = ~ranking.is_split(grams[-2])
-                _, own = _context_sums(grams[:, is_whole], n[is_whole], discounts)
-                contexts.append((own["key"], own["total"], own["freed"]))
-        self.contexts = Lookup(*map(np.concatenate, zip(*contexts)), missing=1)
+        words, n = shared[:2, shared[1] > 0]
+        self.words = Lookup(words, (n - discounts[1].take(n, mode="clip")) / n_pairs, missing=0)
+        self.grams, contexts = {}, [shared[:, shared[2] > 0]]
+        for grams, n in islice(_levels(counted), len(discounts) - 1):
+            self.grams[len(grams)] = Lookup(_keys(grams), n - discounts[len(grams)].take(n, mode="clip"), missing=0)
+            is_whole = ~ranking.is_split(grams[-2])
+            contexts.append(_context_sums(grams[:, is_whole], n[is_whole], discounts)[1])
+        keys, _, total, freed = np.hstack(contexts)
+        self.contexts = Lookup(keys, total, freed * FREED_UNIT, missing=1)
 
     def score(self, block: bytes) -> dict[str, np.ndarray]:
         """For each ``text`` with lookups in ``block``, the log probability that they ``gain`` over the floor."""
@@ -377,6 +386,8 @@ def _chunks(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Chunk]:
             entries[np.cumsum(n_words + order) - order] = END
             keys, tokens = batch["key"].to_numpy()[start + rows], np.append([START, END, STUTTER], tokens)
             yield Chunk(keys, np.repeat(texts, n_words + order), tokens, entries)
+        # Python workers outlive this job, so they should not keep the memory of its largest step.
+        pa.default_memory_pool().release_unused()
 
 
 def _word_shapes(words: pa.Array) -> np.ndarray:
@@ -419,8 +430,8 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:
-    """A 64-bit key for each column of ids. That of a single word is its id."""
-    return reduce(lambda key, ids: _mix(key) ^ ids, grams)
+    """A 63-bit key for each column of ids. That of a single word is its id."""
+    return reduce(lambda key, ids: (_mix(key) & KEY_MASK) ^ ids, grams)
 
 
 def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -448,11 +459,12 @@ def _levels(counted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield grams, np.bincount(group_of)
 
 
-def _context_sums(grams: np.ndarray, n: np.ndarray, discounts: dict) -> tuple[np.ndarray, pd.DataFrame]:
-    """The contexts of ``grams``, and the ``total`` count of each with what the discounts have ``freed`` of it."""
+def _context_sums(grams: np.ndarray, n: np.ndarray, discounts: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of ``grams``, and their ``SUM_FIELDS``."""
     contexts, group_of = _distinct(grams[:-1])
-    total, freed = (np.bincount(group_of, w).astype(float) for w in (n, discounts[len(grams)].take(n, mode="clip")))
-    return contexts, pd.DataFrame({"key": _keys(contexts), "n": 0, "total": total, "freed": freed})
+    total, freed = np.bincount(group_of, n), np.bincount(group_of, discounts[len(grams)].take(n, mode="clip"))
+    sums = np.rint([np.zeros_like(total), total, freed / FREED_UNIT]).astype(np.int64)
+    return contexts, np.vstack([_keys(contexts), sums])
 
 
 def _deal(columns: np.ndarray, shards: np.ndarray) -> list:
@@ -462,14 +474,6 @@ def _deal(columns: np.ndarray, shards: np.ndarray) -> list:
     return [shards[by_shard[starts]], [pack_block(columns[:, own]) for own in np.split(by_shard, starts[1:])]]
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices that have one ``task`` and one ``kind``."""
-    for batch in batches:
-        run_of = batch["task"].to_numpy() * (TOTALS + 1) + batch["kind"].to_numpy()
-        for start, end in pairwise([*np.flatnonzero(np.diff(run_of, prepend=-1)), len(batch)]):
-            yield batch[start:end]
-
-
 def _read_totals(block: bytes) -> dict[str, np.ndarray]:
     key, n_tokens, floor = np.frombuffer(block, np.int64).reshape(3, -1)
     return {"text": np.arange(len(key), dtype=np.int32), "key": key, "n_tokens": n_tokens, "floor": floor.view(float)}
