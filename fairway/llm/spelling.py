@@ -19,6 +19,7 @@ LETTER_RUN = r"[A-Za-zÀ-ÿ]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 MAX_HAMMING = 2
+MAX_BROADCAST_SIGNATURES = 1_000_000
 
 
 def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +87,8 @@ def near_words(words: DataFrame, n_groups: int = 1, n_parts: int = 7, block_size
 
     The dimensions are hashed into ``n_groups`` groups of ``n_parts`` parts. Some group holds no more than its share of
     the differences, so its parts but for that many are equal in both words, and every such choice is a signature. More
-    parts mean more signatures and fewer candidates. The words of a signature with over ``block_size`` of them are dealt
-    into blocks, every two of which meet under a key of their own. None of the three changes the result.
+    parts mean more signatures and fewer candidates. The words of a crowded signature are dealt into blocks of
+    ``block_size``, every two of which meet under a key of their own. None of the three changes the result.
     """
     n_left_out = math.ceil((MAX_HAMMING + 1) / n_groups) - 1
     if n_parts <= n_left_out:
@@ -104,31 +105,42 @@ def near_words(words: DataFrame, n_groups: int = 1, n_parts: int = 7, block_size
     def projection(part: Column) -> Column:
         return xor_of(F.filter("dimensions", lambda dimension: F.pmod(dimension, n_groups * n_parts) == part))
 
-    def bit_of(dimension: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(dimension))
+    def bit_of(letter: Column, following: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(letter, following))
 
-    groups = [range(start, start + n_parts) for start in range(0, n_groups * n_parts, n_parts)]
-    choices = [parts for group in groups for parts in combinations(group, n_parts - n_left_out)]
-    signatures = [F.xxhash64(F.lit(at), *map(F.col("parts").getItem, parts)) for at, parts in enumerate(choices)]
-    signed = (
+    spark = words.sparkSession
+    work = f"{ensure_checkpoint_dir(spark)}/near-words-{uuid4()}"
+    vectors = work_table(
         words.select(F.struct("*").alias("row"), word)
-        .repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), word)
-        .withColumn("dimensions", F.flatten(F.transform(F.array_distinct(F.split(word, "")), dimensions_of)))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), word)
+        .withColumn("letters", F.split(word, ""))
+        # The generator keeps Spark from working out the dimensions again for every part.
+        .withColumn("dimensions", F.explode(F.array(F.flatten(F.transform(F.array_distinct("letters"), dimensions_of)))))
         .withColumn("parts", F.transform(F.lit(list(range(n_groups * n_parts))), projection))
-        # The vector folded into 64 bits. Folding can only bring two vectors closer.
-        .withColumn("bits", xor_of(F.transform("dimensions", bit_of)))
-        .select("row", "bits", F.explode(F.array(*signatures)).alias("signature"))
+        .withColumn("sketch", xor_of(F.zip_with(F.array_prepend("letters", "^"), "letters", bit_of)))
+        .select("row", "parts", "sketch"),
+        f"{work}/vectors",
     )
+    groups = [range(start, start + n_parts) for start in range(0, n_groups * n_parts, n_parts)]
+    choices = [parts for group in groups for parts in combinations(group, n_parts - n_left_out)]
+    signatures = [F.xxhash64(F.lit(at), *map(F.col("parts").getItem, parts)) for at, parts in enumerate(choices)]
+    signed = vectors.select(F.explode(F.array(*signatures)).alias("signature"), "row", "sketch")
 
-    crowded = signed.groupBy("signature").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    blocks = signed.groupBy("signature").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    crowded = work_table(blocks.where(F.col("n_blocks") > 2), f"{work}/crowded")
+    crowded = F.broadcast(crowded) if crowded.count() <= MAX_BROADCAST_SIGNATURES else crowded
+    n_blocks, other = F.coalesce("n_blocks", F.lit(1)), F.col("other")
+    block = F.pmod(F.xxhash64("row.word"), n_blocks)
     tiled = (
-        signed.join(crowded.where(F.col("n_blocks") > 1).hint("rebalance"), "signature", "left")
-        .withColumn("block", F.pmod(F.xxhash64("row.word"), n_blocks))
-        .select("signature", "block", F.explode(F.sequence(F.lit(0), n_blocks - 1)), "row", "bits")
+        signed.join(crowded, "signature", "left")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .where((other != block) | (n_blocks == 1))
+        .select(F.xxhash64("signature", F.least(block, other), F.greatest(block, other)), "row", "sketch")
     )
-    first = tiled.toDF("signature", "a_block", "b_block", "a", "a_bits")
-    second = tiled.toDF("signature", "b_block", "a_block", "b", "b_bits")
-    is_close = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= MAX_HAMMING
-    is_near = F.when(is_close & (F.col("a.word") < F.col("b.word")), F.levenshtein("a.word", "b.word", 1)) == 1
-    return first.join(second, ["signature", "a_block", "b_block"]).where(is_near).select("a", "b").distinct()
+
+    # A word's sketch has a bit flipped for each two neighbouring letters, and an edit changes at most four of those.
+    # That tells most anagrams apart before the edit distance is worked out.
+    may_be_near = F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch"))) <= 4
+    distance = F.when(may_be_near & (F.col("a.word") < F.col("b.word")), F.levenshtein("a.word", "b.word", 1))
+    candidates = tiled.toDF("key", "a", "a_sketch").join(tiled.toDF("key", "b", "b_sketch").hint("merge"), "key")
+    return work_table(candidates.where(distance == 1).select("a", "b").distinct(), f"{work}/pairs")
