@@ -8,6 +8,7 @@ import math
 import re
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -49,24 +50,24 @@ EXCEPTIONS = (
     "freak accident*",
 )
 
-# Cyrillic and Greek letters that look like Latin ones, and the digits and signs that are typed for letters. Since "1"
-# and "|" stand for "i" as well as for "l", those two fold together.
+# Cyrillic and Greek letters that look like Latin ones, and the digits that are typed for letters. Since "1" stands for
+# "i" as well as for "l", those two fold together.
 LOOK_ALIKES = {
-    "a": "аα4@",
+    "a": "аα4",
     "b": "вβ8",
     "c": "сϲ",
     "d": "ԁ",
     "e": "еε3",
     "g": "ɡ9",
     "h": "нһ",
-    "i": "lіıιӏ1!|",
+    "i": "lіıιӏ1",
     "j": "ј",
     "k": "кκ",
     "m": "мμ",
     "n": "пη",
     "o": "оο0",
     "p": "рρ",
-    "s": "ѕ5$",
+    "s": "ѕ5",
     "t": "тτ7",
     "u": "υ",
     "v": "ν",
@@ -75,9 +76,12 @@ LOOK_ALIKES = {
     "y": "уγ",
 }
 LATIN = {other: letter for letter, others in LOOK_ALIKES.items() for other in others}
+# Each of these signs is read both ways: as this letter, and as the edge of a word.
+SIGNS = {"@": "a", "!": "i", "|": "i", "$": "s"}
+WORD_EDGE = re.compile(r"[ @!|$]")
 
 # Signs at the end of a word are punctuation, and digits by themselves are a number.
-PUNCTUATION = re.compile(r"[!|$@](?![$@]?\w)")
+PUNCTUATION = re.compile(r"[!|$@](?![$@]{0,2}\w)")
 NUMBER = re.compile(r"[0-9](?<!\w.)[0-9]*+(?!\w)")
 
 # A term has its full weight in a text of up to this many words; beyond, it fades with the square root of the length.
@@ -92,7 +96,7 @@ FITTING_STEPS, LEARNING_RATE = 400, 2.0
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict. The labels of a ``held_out`` quarter are not learned from."""
+    """Each document's toxicity score, and whether it reaches 0.3. The labels of a ``held_out`` quarter go unused."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
 
@@ -116,30 +120,41 @@ def score_toxicity(
     Terms match whole words, or the start of a word if they end in a star, and never inside one of ``exceptions``.
 
     A null or empty text has no match and so the lowest score, about 0.01. Every row is scored by its text alone,
-    repeated rows and null ids too. An empty table gives no rows. Other columns pass through, but for earlier ones with
-    these three names.
+    repeated rows and null ids too. Of terms that fold alike, the last one counts. An empty table gives no rows. Other
+    columns pass through, but for earlier ones with these three names.
     """
     lexicon = dict(lexicon)
 
     @F.pandas_udf("matches array<string>, weight double, n_words long")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        folding, automaton = Folding(), ahocorasick.Automaton()
+        # Most texts have only spaces between their words, and then terms between spaces give the fewest false starts.
+        folding, spaced, bare = Folding(), ahocorasick.Automaton(), ahocorasick.Automaton()
         for term, is_exception in [*((term, False) for term in lexicon), *((phrase, True) for phrase in exceptions)]:
             if words := folding.fold(term):
-                key = f" {words}" if term.endswith("*") else f" {words} "
-                automaton.add_word(key, (term, len(key), is_exception))
-        automaton.make_automaton()
+                behind = "" if term.endswith("*") else " "
+                spaced.add_word(f" {words}{behind}", (term, len(words), len(behind), is_exception))
+                bare.add_word(words, bare.get(words, {}) | {behind: (term, len(words), 0, is_exception)})
+        spaced.make_automaton()
+        bare.make_automaton()
+
+        def occurrences(text: str) -> Iterator[tuple[int, tuple]]:
+            if not any(sign in text for sign in SIGNS):
+                return spaced.iter(text)
+            return ((last, entry) for last, entries in bare.iter(_signs_as_letters(text)) for entry in entries.values())
 
         def scan_text(text: str | None) -> tuple[list[str], float, int]:
-            folded = f" {folding.fold(text or '')} "
+            folded = f" {folding.fold_but_signs(text or '')} "
             hits, excused_until = [], {}
-            for last, (term, length, is_exception) in automaton.iter(folded) if len(automaton) else ():
-                first = last - length + 1
+            for last, (term, length, n_behind, is_exception) in occurrences(folded) if len(bare) else ():
+                end = last + 1 - n_behind
+                starts_word, ends_word = (WORD_EDGE.match(folded, at) for at in (end - length - 1, end))
+                if not (starts_word and (ends_word or term.endswith("*"))):
+                    continue
                 if is_exception:
-                    excused_until |= dict.fromkeys(range(first, last), folded.find(" ", last))
+                    excused_until |= dict.fromkeys(range(end - length, end), WORD_EDGE.search(folded, end).start())
                 else:
-                    hits.append((first, last, term))
-            matches = [term for first, last, term in hits if last > excused_until.get(first, -1)]
+                    hits.append((end - length, end, term))
+            matches = [term for start, end, term in hits if end > excused_until.get(start, -1)]
             return matches, math.fsum(map(lexicon.get, matches)), folded.count(" ") - 1
 
         for texts in batches:
@@ -159,13 +174,13 @@ def learn_lexicon(
     lexicon: Mapping[str, float] = LEXICON,
     exceptions: Sequence[str] = EXCEPTIONS,
     max_examples: int = 50_000,
-    max_terms: int = 5_000,
 ) -> dict[str, float]:
     """``lexicon`` reweighed, and extended by the words and stems that mark the documents which ``labels`` call toxic.
 
-    Learns from a seeded sample of at most ``max_examples`` labelled documents, and weighs the ``max_terms`` strongest
-    candidates. Equal texts count once, as toxic if any label says so. Null labels, ids and texts teach nothing, and
-    without both toxic and harmless examples the lexicon stays as it is.
+    Learns from a seeded sample of at most ``max_examples`` labelled documents, and weighs every term that is telling
+    in there. Equal texts count once, as toxic if any label says so. Of new terms that match the very same examples, the
+    narrowest stays. Null labels, ids and texts teach nothing, and without both toxic and harmless examples the lexicon
+    stays as it is.
     """
     ensure_checkpoint_dir(documents.sparkSession)
 
@@ -208,8 +223,7 @@ def learn_lexicon(
         .groupBy("term")
         .agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
         .where((rate >= (1 + base_rate) / 2) & (evidence >= math.log(ODDS_AGAINST_CHANCE)) & (F.col("term") != ""))
-        .orderBy(evidence.desc(), "term")
-        .limit(max_terms)
+        .select("term")
         .collect()
     )
     listed = {Folding().fold(term) + "*" * term.endswith("*") for term in lexicon}
@@ -257,9 +271,16 @@ class Folding(dict):
     def __missing__(self, code: int) -> str:
         parts = unicodedata.normalize("NFKD", chr(code)).casefold()
         visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Cf"))
-        self[code] = "".join(LATIN.get(part, part if part.isalnum() else " ") for part in visible)
+        self[code] = "".join(LATIN.get(part, part if part.isalnum() or part in SIGNS else " ") for part in visible)
         return self[code]
 
     def fold(self, text: str) -> str:
         """The words of ``text`` in plain small letters, one space apart."""
+        return _signs_as_letters(self.fold_but_signs(text))
+
+    def fold_but_signs(self, text: str) -> str:
         return " ".join(NUMBER.sub(" ", PUNCTUATION.sub(" ", text)).translate(self).split())
+
+
+def _signs_as_letters(text: str) -> str:
+    return reduce(lambda so_far, sign: so_far.replace(sign, SIGNS[sign]), SIGNS, text)

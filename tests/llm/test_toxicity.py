@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from itertools import islice, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ def test_disguises_are_seen_through_and_harmless_uses_are_not_counted(spark):
         "an idiom about a scumble, closer to an oxymoron": [],
         "Empty the trash cans; the garbage-collector is idiot-proof.": [],
         "trash can trash": ["trash"],
+        "You idiot!Go away": ["idiot"],
+        "@asshole go away, @$$hole|id!ot!Now": ["asshole*", "asshole*", "idiot"],
+        "@you trash can!trash, an idiom!oxymoron": ["trash"],
         "Call 5417 or 1d107": ["idiot"],
     }
 
@@ -70,6 +74,25 @@ def test_new_insults_are_learned_and_bystanders_are_not(spark, chance):
     assert all(term.startswith("zork") for term in lexicon.keys() - LEXICON.keys())
 
 
+def test_every_one_of_thousands_of_telling_terms_is_learned(spark):
+    stems = list(map("".join, islice(product("bcdfghjkm", repeat=4), 5_200)))
+    texts = [" ".join(stem + ending for ending in "nopqrstuvw") for stem in stems] + [f"well{stem}" for stem in stems]
+    documents = spark.createDataFrame(enumerate(texts), TEXTS)
+
+    lexicon = learn_lexicon(documents, documents.withColumn("toxic", (F.col("doc_id") < len(stems)).cast("int")))
+
+    assert lexicon.keys() - LEXICON.keys() == {f"{stem}*" for stem in stems}
+
+
+def test_a_score_on_the_threshold_is_toxic_and_of_terms_that_fold_alike_the_last_counts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(toxicity, "learn_lexicon", lambda *_: {"z0rk": 1.0, "zork": -toxicity.CLEAN_LOG_ODDS})
+    monkeypatch.setattr(toxicity, "TOXIC_FROM", 0.5)
+    for table in "documents", "labels":
+        spark.createDataFrame([(1, "zork")], TEXTS).write.parquet(f"{tmp_path}/{table}.parquet")
+
+    assert toxicity.toxicity_scores(spark, str(tmp_path)).select("score", "predicted").collect() == [(0.5, 1)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_held_out_documents_of_the_sample_are_judged_well(spark, sample_root, scale):
     labels = spark.read.parquet(f"{sample_root}/{scale}/labels.parquet")
