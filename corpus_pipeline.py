@@ -65,7 +65,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to twice, so that the sources share 150% of the words at weights of 5, 2 and 1 in turn.
 
     A document comes back once for each time it is taken. A null source is one of its own, a null text has no words, and
-    rows that share an id and a source are taken equally often.
+    rows that share an id are each drawn by themselves.
     """
     mixed = mix_sources(
         docs.select(F.struct("*").alias("document"), "doc_id"),

@@ -2,12 +2,12 @@
 
 Documents are summed up by membership pattern, the set of sources they belong to. A min-cost flow over that small table
 decides how many words each pattern gives to each source, and a seeded order decides which documents those are. The
-texts themselves are never shuffled.
+texts themselves are not shuffled, unless their ids repeat.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import cycle
+from itertools import cycle, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,8 @@ Pattern = tuple[Source, ...]
 # Repeating a pattern costs the square of its epochs, taken as this many straight segments per epoch.
 STEPS_PER_EPOCH = 16
 
+MAX_BROADCAST_LOTS = 500_000
+
 
 class Mix(NamedTuple):
     """``documents`` with the column ``drawn_for``, and ``quotas``: each source's size, target and routed words."""
@@ -71,23 +73,30 @@ def mix_sources(
     is met to within one document. Where overlapping sources want more than they hold together, ``routed`` in the
     quotas falls short of ``target``. The draw depends on ``seed`` and ``doc_id``, not on the order of the rows.
 
-    A null name is a source like any other; a null or empty array is never drawn. A null size counts as 0. Rows that
-    share a ``doc_id`` and a pattern, null ids too, all count and are drawn together. An empty table gives an empty
-    mix. Other columns pass through, but for an earlier ``drawn_for``. The flow is solved in memory, so patterns that
-    name more than ``max_memberships`` sources in all are refused.
+    A null name is a source like any other; a null or empty array is never drawn. A null size counts as 0. A document
+    of any size is taken whole or not at all, and not if exactly half of it would fit. Rows that share a ``doc_id``,
+    null ids and repeated rows too, are each drawn by themselves. An empty table gives an empty mix. Other columns pass
+    through, but for an earlier ``drawn_for``. The flow is solved in memory, so patterns that name more than
+    ``max_memberships`` sources in all are refused.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    pattern = F.array_sort(F.array_distinct(sources))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 2)
-
-    lots = (
-        documents.select(pattern.alias("pattern"), draw.alias("draw"), F.coalesce(size, F.lit(0)).alias("size"))
-        .where(F.size("pattern") > 0)
-        .groupBy("pattern", "draw")
-        .agg(F.sum("size").alias("size"))
-        .checkpoint()
+    rows = documents.select(
+        F.struct("*").alias("document"),
+        F.array_sort(F.array_distinct(sources)).alias("pattern"),
+        _draw(F.lit(seed), F.col("doc_id")).alias("draw"),
+        F.coalesce(size, F.lit(0)).alias("size"),
     )
+
+    def lots_of(rows: DataFrame) -> DataFrame:
+        by_draw = rows.where(F.size("pattern") > 0).groupBy("pattern", "draw")
+        return by_draw.agg(F.sum("size").alias("size"), F.count("*").alias("n_rows")).checkpoint()
+
+    lots = lots_of(rows)
+    shared = lots.where(F.col("n_rows") > 1).select("pattern", "draw")
+    if n_shared := shared.count():
+        rows = _draw_apart(rows, F.broadcast(shared) if n_shared <= MAX_BROADCAST_LOTS else shared)
+        lots = lots_of(rows)
     patterns = lots.groupBy("pattern").agg(F.sum("size").alias("size")).checkpoint()
     n_memberships = patterns.agg(F.sum(F.size("pattern"))).first()[0] or 0
     if n_memberships > max_memberships:
@@ -134,14 +143,27 @@ def mix_sources(
 
     drawn_for = F.array_compact(F.transform(F.lit(list(range(max_epochs))), stretch_at))["source"]
     mixed = (
-        documents.select(F.struct("*").alias("document"), pattern.alias("pattern"), draw.alias("draw"))
-        .join(F.broadcast(cuts), "pattern", "left")
+        rows.join(F.broadcast(cuts), "pattern", "left")
         .select(F.col("document").withField("drawn_for", drawn_for).alias("document"))
         .select("document.*")
     )
     return Mix(mixed, quotas)
 
 
+def _draw(*values: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*values), 2)
+
+
+def _draw_apart(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """Give each row whose pattern and draw are ``shared`` a draw of its own, by its number among those rows."""
+    # Equal rows can stand in any order, but they must differ to be spread over tasks.
+    order = {"row_hash": F.xxhash64(F.to_json("document")), "tie": F.monotonically_increasing_id()}
+    copies = rows.join(shared, shared.columns, "left_semi").withColumns(order)
+    numbered = running_window(copies, shared.columns, list(order), totals={"number": F.lit(1)})
+    redrawn = numbered.withColumn("draw", _draw(F.col("draw"), F.col("number"))).select(rows.columns)
+    return rows.join(shared, shared.columns, "left_anti").unionByName(redrawn)
+
+
 def share_budget(budget: float, weights: Mapping[Source, float], limits: Mapping[Source, int]) -> dict[Source, float]:
     """Share ``budget`` by weight. A target stops at its limit, and the excess is shared by weight among the others."""
     targets = dict.fromkeys(limits, 0.0)
@@ -159,35 +181,45 @@ def route_words(supply: Mapping[Pattern, int], quotas: Mapping[Source, int], max
 
     This is the successive shortest path algorithm. Only the arcs that feed a pattern cost anything, and each further
     step of an epoch costs more than the one before, so the shortest paths are those that start on the lowest open step.
+    The search runs over the sources alone, and again only when a way that it found has run dry.
     """
-    flow = {name: Counter() for name in quotas}
-    unmet, used, closed = dict(quotas), Counter(), set()
-
-    def augmenting_path(start: Pattern) -> list[tuple[Pattern, Source]]:
-        """Arcs that lead to an unmet quota. Each pattern after the first moves words away from the source before it."""
-        paths = [[(start, name)] for name in start if name not in closed]
-        reached = set(start)
-        for path in paths:
-            _, last = path[-1]
-            if unmet[last] > 0:
-                return path
-            for members in +flow[last]:
-                paths += [[*path, (members, name)] for name in members if name not in reached and name not in closed]
-                reached.update(members)
-        closed.update(reached)
-        return []
-
+    flow, unmet, used = {name: Counter() for name in quotas}, dict(quotas), dict.fromkeys(supply, 0)
+    # By taker and giver: the patterns whose words go to the one source and could go to the other.
+    movable = {name: defaultdict(dict) for name in quotas}
+
+    def send(members: Pattern, name: Source, amount: int) -> None:
+        before = flow[name][members]
+        flow[name][members] = after = before + amount
+        for taker in members if not (before and after) else ():
+            if after:
+                movable[taker][name][members] = True
+            else:
+                del movable[taker][name][members]
+
+    def shortest_ways() -> dict[Source, tuple[Source, ...]]:
+        """For each source that has one, the sources through which its words can be passed on to an unmet quota."""
+        queue = [name for name in unmet if unmet[name] > 0]
+        ways = {name: (name,) for name in queue}
+        for taker in queue:
+            givers = [giver for giver, patterns in movable[taker].items() if patterns and giver not in ways]
+            ways |= {giver: (giver, *ways[taker]) for giver in givers}
+            queue += givers
+        return ways
+
+    ways = shortest_ways()
     for step in range(1, max_epochs * STEPS_PER_EPOCH + 1):
         for start, words in supply.items():
             capacity = words * step // STEPS_PER_EPOCH
-            while used[start] < capacity and (path := augmenting_path(start)):
-                undone = [(members, name) for (_, name), (members, _) in zip(path, path[1:])]
-                _, last = path[-1]
-                amount = min(capacity - used[start], unmet[last], *(flow[name][members] for members, name in undone))
-                for members, name in path:
-                    flow[name][members] += amount
-                for members, name in undone:
-                    flow[name][members] -= amount
+            while used[start] < capacity and (way := min(filter(None, map(ways.get, start)), key=len, default=None)):
+                if not unmet[way[-1]] or not all(movable[taker][giver] for giver, taker in pairwise(way)):
+                    ways = shortest_ways()
+                    continue
+                moves = [(next(reversed(movable[taker][giver])), giver, taker) for giver, taker in pairwise(way)]
+                amount = min(capacity - used[start], unmet[way[-1]], *(flow[giver][own] for own, giver, _ in moves))
+                send(start, way[0], amount)
+                for members, giver, taker in moves:
+                    send(members, taker, amount)
+                    send(members, giver, -amount)
                 used[start] += amount
-                unmet[last] -= amount
+                unmet[way[-1]] -= amount
     return flow

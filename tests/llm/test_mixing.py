@@ -1,6 +1,7 @@
 """Mixing sources to target weights."""
 
 import re
+import time
 from collections import Counter
 from itertools import product
 
@@ -48,6 +49,21 @@ def test_the_flow_is_as_large_and_as_cheap_as_the_best_of_all_flows(chance, monk
         assert worth(found, supply) == max(worth(amounts, supply) for amounts in allowed)
 
 
+def test_fifty_thousand_overlapping_patterns_are_routed_within_a_minute(chance):
+    names, supply = [f"s{at}" for at in range(30)], {}
+    while len(supply) < 50_000:
+        supply[tuple(sorted(chance.sample(names, chance.randint(1, 5))))] = chance.randint(1, 10_000)
+    weights = dict(zip(names, [5, 2, 1] * 10))
+    quotas = {name: round(1.9 * sum(supply.values()) * weights[name] / 80) for name in names}
+
+    start = time.process_time()
+    flow = route_words(supply, quotas, max_epochs=2)
+
+    assert time.process_time() - start < 60
+    assert {name: flow[name].total() for name in names} == quotas
+    assert all(n <= 2 * supply[members] for members, n in sum(flow.values(), Counter()).items())
+
+
 def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark, many_partitions):
     memberships = F.lit([["code"], ["code", "web", "code"], ["web"], ["web"]])
     documents = spark.range(4_000).select(
@@ -118,7 +134,15 @@ def test_odd_rows_all_come_back_with_their_columns(odd_documents, odd_rows):
     assert {row["size"] for row in rows} == {"extra"}
     assert [row.drawn_for for row in rows if row.doc_id == 3] == [[]]
     assert [row.drawn_for for row in rows if row.source is None] == [[None, None]] * 2
-    assert len({tuple(row.drawn_for) for row in rows if row.doc_id == 50}) == 1
+
+
+@pytest.mark.parametrize(("n_copies", "n_taken"), [(1_000, 1_500), (1, 1)])
+def test_copies_of_one_row_are_drawn_one_by_one_and_half_a_document_is_left_out(spark, n_copies, n_taken):
+    documents = spark.range(n_copies).select(F.lit(7).alias("doc_id"))
+
+    mix = mix_sources(documents, F.lit(["a"]), F.lit(4))
+
+    assert mix.documents.agg(F.count("*"), F.sum(F.size("drawn_for"))).first() == (n_copies, n_taken)
 
 
 def test_tables_without_rows_or_words_give_a_mix_without_copies(odd_documents, no_documents):
