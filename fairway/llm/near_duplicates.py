@@ -23,6 +23,7 @@ SHINGLE_SEED = 42
 # What one task holds at a time.
 POSTINGS_PER_SHARD = 100_000
 PAIRS_AT_ONCE = 250_000
+COMPONENTS_PER_TILE = 2_000_000
 
 # Posting lists are keyed by as many bytes as it takes to bring their expected length below this.
 EXPECTED_LIST_LENGTH = 64
@@ -194,8 +195,8 @@ def cosine_groups(embeddings: DataFrame, threshold: float = 0.9, tile_size: int
     The vectors are turned onto their principal axes and cut into tiles along the first one. Tiles further apart than
     two linked vectors can be never meet. In those that do, products are summed from the leading dimension on, and a
     pair is given up once the norms of what remains cannot lift it to the threshold. Vectors that spread evenly over
-    all dimensions leave few tiles apart; the work then grows with the square of their number. A task holds two tiles,
-    and the larger they are, the less is shuffled.
+    all dimensions leave few tiles apart; the work then grows with the square of their number. A task holds two tiles
+    of ``tile_size`` vectors, or of fewer if they are wide; the larger the tiles are, the less is shuffled.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing, and vectors of
     different lengths do not link. Equal vectors link, those of repeated rows too. A null ``vec_id`` takes part, and
@@ -206,9 +207,9 @@ def cosine_groups(embeddings: DataFrame, threshold: float = 0.9, tile_size: int
         raise ValueError("threshold must be above 0 and at most 1")
     ensure_checkpoint_dir(embeddings.sparkSession)
     rows = embeddings.select("vec_id", "embedding")
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    has_direction = F.forall("embedding", lambda x: F.abs(x) < math.inf) & F.exists("embedding", lambda x: x != 0)
     nodes = (
-        rows.where(is_finite & F.exists("embedding", lambda value: value != 0))
+        rows.where(has_direction)
         .groupBy("embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumns({"node": F.monotonically_increasing_id(), "width": F.size("embedding")})
@@ -245,9 +246,10 @@ def cosine_groups(embeddings: DataFrame, threshold: float = 0.9, tile_size: int
     placed = usual.withColumn("lead", first_coordinate("embedding")).unionByName(
         nodes.where(F.col("width") != width).withColumn("lead", F.lit(0.0))
     )
+    n_members = F.least(F.lit(tile_size), F.ceil(COMPONENTS_PER_TILE / F.col("width")))
     tiles = (
         running_window(placed, ["width"], ["lead", "node"], totals={"rank": F.lit(1)})
-        .groupBy("width", F.ceil(F.col("rank") / tile_size).alias("tile"))
+        .groupBy("width", F.ceil(F.col("rank") / n_members).alias("tile"))
         .agg(
             F.min("lead").alias("low"),
             F.max("lead").alias("high"),
@@ -276,12 +278,16 @@ def cosine_groups(embeddings: DataFrame, threshold: float = 0.9, tile_size: int
     )
 
     degrees = found.groupBy(F.col("source").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    # Rows find their groups by 128 bits of hashes, so the vectors are not shuffled again.
+    digest = F.when(has_direction, F.array(*(F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2)))).alias("digest")
     groups = (
-        nodes.join(_name_components(nodes, found), "node")
+        nodes.select("node", "copies", digest)
+        .join(_name_components(nodes, found), "node")
         .join(degrees, "node", "left")
-        .select("embedding", "component_id", (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"))
+        .select("digest", "component_id", (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"))
     )
-    return rows.join(groups, "embedding", "left").select(
+    members = rows.select("vec_id", digest)
+    return members.join(groups, "digest", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
@@ -303,12 +309,15 @@ def _link_vectors(tiles: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tab
     nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
     vectors, norms = _scaled_vectors(members.field("embedding"), width)
     turned = (vectors @ axes if width == len(axes) else vectors) / norms[:, None]
-    suffix_norms = np.sqrt(np.cumsum(np.pad(turned**2, ((0, 0), (0, 1)))[:, ::-1], axis=1)[:, ::-1])
 
     # The first step takes enough dimensions to rule out nearly all unrelated pairs, and bounds all pairs in one matrix
     # product. The later steps touch only the pairs that are left.
-    n_leading = max(1, int(np.argmax((suffix_norms**2).mean(axis=0) <= max(threshold - 0.3, 0))))
-    heads = np.column_stack([turned[:, :n_leading], suffix_norms[:, n_leading]])
+    mean_rest = np.cumsum(np.append(np.einsum("ij,ij->j", turned, turned), 0)[::-1])[::-1] / len(nodes)
+    n_leading = max(1, int(np.argmax(mean_rest <= max(threshold - 0.3, 0))))
+    steps = [turned[:, start : start + DIMENSIONS_PER_STEP] for start in range(n_leading, width, DIMENSIONS_PER_STEP)]
+    squares = [*(np.einsum("ij,ij->i", step, step) for step in steps), np.zeros(len(nodes))]
+    suffix_norms = np.sqrt(np.cumsum(squares[::-1], axis=0)[::-1])
+    heads = np.column_stack([turned[:, :n_leading], suffix_norms[0]])
     n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     n_rows = max(1, PAIRS_AT_ONCE // (len(nodes) - n_first or n_first))
     for top in range(0, n_first, n_rows):
@@ -318,16 +327,16 @@ def _link_vectors(tiles: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tab
         left, right = np.divmod(alive, bounds.shape[1]) + np.array([[top], [first_partner]])
         sums = bounds.ravel()[alive] - heads[left, -1] * heads[right, -1]
         left, right, sums = left[left < right], right[left < right], sums[left < right]
-        for start in range(n_leading, width, DIMENSIONS_PER_STEP):
-            stop = min(start + DIMENSIONS_PER_STEP, width)
-            sums += np.einsum("ij,ij->i", turned[left, start:stop], turned[right, start:stop])
-            alive = sums + suffix_norms[left, stop] * suffix_norms[right, stop] >= threshold - SLACK
+        for step, rest in zip(steps, suffix_norms[1:]):
+            sums += np.einsum("ij,ij->i", step[left], step[right])
+            alive = sums + rest[left] * rest[right] >= threshold - SLACK
             left, right, sums = left[alive], right[alive], sums[alive]
 
         # A pair on the very threshold is decided by the vectors as they were given.
-        near = np.flatnonzero(sums < threshold + SLACK)
-        products = np.einsum("ij,ij->i", vectors[left[near]], vectors[right[near]])
-        sums[near] = products / (norms[left[near]] * norms[right[near]])
+        doubtful = np.flatnonzero(sums < threshold + SLACK)
+        for near in np.array_split(doubtful, len(doubtful) * width // COMPONENTS_PER_TILE + 1):
+            products = np.einsum("ij,ij->i", vectors[left[near]], vectors[right[near]])
+            sums[near] = products / (norms[left[near]] * norms[right[near]])
         left, right = left[sums >= threshold], right[sums >= threshold]
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])

@@ -1,6 +1,7 @@
 """Near-duplicate texts and vectors, against a comparison of all pairs."""
 
 import math
+import tracemalloc
 import re
 import string
 from itertools import combinations
@@ -130,6 +131,27 @@ def test_vectors_are_grouped_as_by_comparing_all_pairs(spark, threshold, tile_si
     assert_same_rows(groups, vector_groups(rows, threshold))
 
 
+def test_a_task_on_wide_vectors_needs_little_memory(spark, monkeypatch):
+    link_vectors = near_duplicates._link_vectors
+
+    def measured(*arguments):
+        tracemalloc.start()
+        links = link_vectors(*arguments)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < 150_000_000
+        return links
+
+    monkeypatch.setattr(near_duplicates, "_link_vectors", measured)
+    vectors = np.random.default_rng(1).standard_normal((5_000, 1_536), np.float32)
+    vectors[-10:] += 4 * vectors[:10]
+    column = pa.ListArray.from_arrays(np.arange(0, vectors.size + 1, 1_536), vectors.ravel())
+
+    groups = cosine_groups(spark.createDataFrame(pa.table({"vec_id": range(5_000), "embedding": column})))
+
+    assert_same_rows(groups.where("n_links > 0"), ((at + far, 1, at) for at in range(10) for far in (0, 4_990)))
+
+
 def test_odd_vectors_link_only_where_a_cosine_is_defined(spark):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     sound = [[3.0, 4.0], [3e200, 4e200], [3e-300, 4e-300], [-3.0, -4.0], [3.0, 4.0, 0.0], [3.0, 4.0, 0.1], [2.0], [5.0]]
