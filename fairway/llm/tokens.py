@@ -1,13 +1,15 @@
 """Counting tokens, and packing tokenised documents into training sequences."""
 
+import heapq
+import io
 import json
 import math
 import os
 import re
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
 from itertools import combinations, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -21,10 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+Splitter = Callable[[str], list[str]]
+
 # Unigram tokenizers write a space as this mark, and score an unknown character this far below their rarest piece.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 500_000
+# In single precision, SentencePiece counts scores from a new origin whenever they have grown beyond this.
+SCORE_LIMIT = 100_000
+CACHED_WORDS, CACHED_LENGTH = 1_000_000, 32
+
+# In a SentencePiece model: the numbers of three fields, and the kinds of pieces and of algorithms.
+PIECE_FIELD, TRAINER_FIELD, KIND_FIELD = 1, 2, 3
+NORMAL, USER_DEFINED, BYTE = 1, 4, 6
+UNIGRAM, BPE = 1, 2
 
 # In a byte-level BPE, a space starts a new token whatever precedes it, unless white space or a special token follows.
 # These are the UTF-8 bytes that neither can begin with.
@@ -35,86 +46,164 @@ PIECES_PER_BATCH = 1_000
 
 
 def token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """Each document's number of tokens under a unigram tokenizer with the pieces and scores of ``model_file``.
+    """Each document's number of tokens under the tokenizer in ``model_file``; special tokens in a text are just text.
 
     That is a SentencePiece ``.model`` or the ``.json`` of a unigram tokenizer, by default ``piece_bpe_32k.model`` in
-    ``TOKENIZER_DIR``. A BPE model such as that one stores ranks in place of log probabilities. Its pieces are scored by
-    Zipf's law, so the counts come close to those of its merges but are not the same.
+    ``TOKENIZER_DIR``. A unigram tokenizer's counts are exact: its own normaliser, splitter and arithmetic are applied.
+    A BPE model such as the default stores ranks in place of log probabilities. Its pieces are scored by Zipf's law, so
+    the counts come close to those of its merges but are not the same. Any other tokenizer is refused.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-
-    if model_file.endswith(".json"):
-        model = json.loads(Path(model_file).read_text(encoding="utf-8"))["model"]
-        if model.get("type") != "Unigram":
-            raise ValueError(f"{model_file} has no scores for its pieces")
-        return count_tokens(documents, dict(model["vocab"]), model.get("byte_fallback", False))
-
-    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    is_special = (model.is_unknown, model.is_control, model.is_byte, model.is_unused)
-    ordinary = [piece for piece in range(len(model)) if not any(test(piece) for test in is_special)]
-    vocabulary = {model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}
-    if all(score.is_integer() for score in vocabulary.values()):
-        harmonic = sum(1 / rank for rank in range(1, len(vocabulary) + 1))
-        vocabulary = {piece: -math.log(rank * harmonic) for rank, piece in enumerate(vocabulary, start=1)}
-    return count_tokens(documents, vocabulary, byte_fallback=any(map(model.is_byte, range(len(model)))))
+    model_file = Path(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    read = _read_tokenizer_json if model_file.suffix == ".json" else _read_sentencepiece
+    return count_tokens(documents, *read(model_file.read_bytes()))
 
 
-def count_tokens(documents: DataFrame, vocabulary: Mapping[str, float], byte_fallback: bool = False) -> DataFrame:
+def count_tokens(
+    documents: DataFrame,
+    vocabulary: Mapping[str, float],
+    byte_fallback: bool = False,
+    make_splitter: Callable[[], Splitter] | None = None,
+    single_precision: bool = False,
+) -> DataFrame:
     """``doc_id`` and ``n_tokens`` for each row: the pieces in the best-scoring segmentation of its whole text.
 
-    The count is that of the ``tokenizers`` library's unigram model behind its Metaspace splitter, but no token is ever
-    built. Unknown characters count by their UTF-8 bytes with ``byte_fallback``, and else as one token for each run.
+    No token is ever built. ``make_splitter`` gives each task the function that normalises a text and cuts it into the
+    words that are segmented one by one; by default that is the Metaspace splitter of the ``tokenizers`` library.
+    Unknown characters count by their UTF-8 bytes with ``byte_fallback``, and else as one token for each run. Of paths
+    that tie, the one with the longest last piece wins; with ``single_precision`` their scores are rounded on the way.
 
-    A null or empty text has no tokens. Null ids and repeated rows are counted like any other row, an empty table gives
-    no rows, and other columns are ignored.
+    A null or empty text has no tokens, and a text or a word of any length takes memory in proportion to it. Null ids
+    and repeated rows are counted like any other row, an empty table gives no rows, and other columns are ignored.
     """
     pieces = documents.sparkSession.sparkContext.broadcast(dict(vocabulary))
 
     @F.arrow_udf("bigint")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count_word = lru_cache(CACHED_WORDS)(_viterbi_counter(pieces.value, byte_fallback))
-
-        def count_text(text: str | None) -> int:
-            return sum(map(count_word, text.replace(SPACE_MARK, " ").removeprefix(" ").split(" "))) if text else 0
-
+        counts = WordCounts(_viterbi_counter(pieces.value, byte_fallback, single_precision))
+        split = make_splitter() if make_splitter else _split_before_spaces
         for texts in batches:
-            yield pa.array([count_text(text.as_py()) for text in texts], pa.int64())
+            words = (split(text.as_py() or "") for text in texts)
+            yield pa.array([sum(map(counts.__getitem__, own)) for own in words], pa.int64())
 
     return documents.select("doc_id", n_tokens("text").alias("n_tokens"))
 
 
-def _viterbi_counter(vocabulary: Mapping[str, float], byte_fallback: bool) -> Callable[[str], int]:
+class WordCounts(dict):
+    """Works out each word's count when it first comes by, and remembers a bounded number of short words."""
+
+    def __init__(self, count_word: Callable[[str], int]):
+        self.count_word = count_word
+
+    def __missing__(self, word: str) -> int:
+        count = self.count_word(word)
+        if len(word) <= CACHED_LENGTH:
+            if len(self) == CACHED_WORDS:
+                self.clear()
+            self[word] = count
+        return count
+
+
+def _split_before_spaces(text: str) -> list[str]:
+    spaced = " " + text.replace(SPACE_MARK, " ").removeprefix(" ") if text else ""
+    return spaced.replace(" ", " " + SPACE_MARK).split(" ")[1:]
+
+
+def _viterbi_counter(
+    vocabulary: Mapping[str, float], byte_fallback: bool, single_precision: bool
+) -> Callable[[str], int]:
     automaton = ahocorasick.Automaton()
     for piece, score in vocabulary.items():
         automaton.add_word(piece, (len(piece), score, False))
     automaton.make_automaton()
-    alphabet = {piece for piece in vocabulary if len(piece) == 1}
-    unknown_piece = (1, min(vocabulary.values()) - UNKNOWN_PENALTY, True)
+    alphabet, precision = {piece for piece in vocabulary if len(piece) == 1}, "f" if single_precision else "d"
+    unreached, rounded = array(precision, [-math.inf]), array(precision, [min(vocabulary.values()) - UNKNOWN_PENALTY])
+    unknown_piece = (1, rounded[0], True)
 
     def count_word(word: str) -> int:
-        word = SPACE_MARK + word
         matches = automaton.iter(word)
         if not alphabet.issuperset(word):
-            unknown = [(at, unknown_piece) for at, character in enumerate(word) if character not in alphabet]
-            matches = sorted([*matches, *unknown], key=itemgetter(0))
-
-        # For each prefix: its best score, the tokens on that path, and whether the last one is unknown. Matches come by
-        # their end and longest first, and only a higher score replaces a path, so the longest last piece wins a tie.
-        best = [(0.0, 0, False)] + [(-math.inf, 0, False)] * len(word)
+            unknown = ((at, unknown_piece) for at, character in enumerate(word) if character not in alphabet)
+            matches = heapq.merge(matches, unknown, key=itemgetter(0))
+
+        # For the prefix that ends at each place, with the empty one at -1: its best score, the tokens on that path, and
+        # whether the last one is unknown. Matches come by their end and longest first, and only a higher score
+        # replaces a path, so the longest last piece wins a tie.
+        scores, counts, ends_unknown = unreached * (len(word) + 1), [0] * (len(word) + 1), set()
+        scores[-1], origin, shift, is_before_origin = 0, -1, 0, False
         for last, (length, score, is_unknown) in matches:
-            score_before, tokens, after_unknown = best[last + 1 - length]
-            if score_before + score > best[last + 1][0]:
-                if is_unknown and byte_fallback:
-                    tokens += len(word[last].encode())
-                elif not (is_unknown and after_unknown):
-                    tokens += 1
-                best[last + 1] = (score_before + score, tokens, is_unknown)
-        return best[-1][1]
+            score += scores[last - length]
+            if single_precision:
+                if is_before_origin and last - length >= origin:
+                    scores[last] -= shift
+                rounded[0], is_before_origin = score, last - length < origin
+                score = rounded[0]
+            if score > scores[last]:
+                scores[last], counts[last] = score, counts[last - length] + 1
+                if is_unknown:
+                    counts[last] += len(word[last].encode()) - 1 if byte_fallback else -(last - 1 in ends_unknown)
+                    ends_unknown.add(last)
+            if single_precision and length == 1 and abs(scores[last]) > SCORE_LIMIT:
+                origin, shift, scores[last] = last, scores[last], 0
+        return counts[len(word) - 1]
 
     return count_word
 
 
+def _read_tokenizer_json(definition: bytes) -> tuple:
+    """The arguments of ``count_tokens`` for a tokenizer of the ``tokenizers`` library."""
+    described = json.loads(definition)
+    if described["model"].get("type") != "Unigram":
+        raise ValueError("The tokenizer has no scores for its pieces")
+    if not all(token["special"] for token in described.get("added_tokens", [])):
+        raise ValueError("The tokenizer has added tokens, which are matched outside its unigram model")
+
+    def make_splitter() -> Splitter:
+        tokenizer = Tokenizer.from_buffer(definition)
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+        def split(text: str) -> list[str]:
+            text = text if normalizer is None else normalizer.normalize_str(text)
+            return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
+
+        return split
+
+    return dict(described["model"]["vocab"]), described["model"].get("byte_fallback", False), make_splitter
+
+
+def _read_sentencepiece(definition: bytes) -> tuple:
+    """The arguments of ``count_tokens`` for a SentencePiece model, which segments a whole text as one word."""
+    model = sentencepiece.SentencePieceProcessor(model_proto=definition)
+    fields = list(_protobuf_fields(definition))
+    kinds = [dict(_protobuf_fields(value)).get(KIND_FIELD, NORMAL) for number, value in fields if number == PIECE_FIELD]
+    algorithm = dict(_protobuf_fields(dict(fields).get(TRAINER_FIELD, b""))).get(KIND_FIELD, UNIGRAM)
+    vocabulary = {model.id_to_piece(at): model.get_score(at) for at, kind in enumerate(kinds) if kind == NORMAL}
+    if algorithm == BPE:
+        harmonic = sum(1 / rank for rank in range(1, len(vocabulary) + 1))
+        return {piece: -math.log(rank * harmonic) for rank, piece in enumerate(vocabulary, start=1)}, BYTE in kinds
+    if algorithm != UNIGRAM or USER_DEFINED in kinds:
+        raise ValueError("The model is no unigram model, or has user-defined pieces, whose scores it does not state")
+
+    def make_splitter() -> Splitter:
+        normalize = sentencepiece.SentencePieceProcessor(model_proto=definition).normalize
+        return lambda text: [normalize(text)]
+
+    return vocabulary, BYTE in kinds, make_splitter, True
+
+
+def _protobuf_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The numbers and values of a message's fields. SentencePiece's own interface does not tell these."""
+    stream = io.BytesIO(message)
+
+    def number() -> int:
+        (byte,) = stream.read(1)
+        return byte if byte < 128 else byte - 128 + 128 * number()
+
+    while stream.tell() < len(message):
+        field, wire_type = divmod(number(), 8)
+        yield field, number() if wire_type == 0 else stream.read({1: 8, 5: 4}.get(wire_type) or number())
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -2,6 +2,7 @@
 
 import math
 import os
+import struct
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
@@ -14,7 +15,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from fairway.llm import tokens
 from fairway.llm.tokens import count_tokens, pack_documents, pack_lengths
@@ -58,6 +59,64 @@ def test_odd_rows_are_counted_as_the_library_counts_them(odd_documents, odd_rows
     assert count_tokens(no_documents, vocabulary).isEmpty()
 
 
+def sentencepiece_model(byte_fallback, algorithm=tokens.UNIGRAM, more_pieces=()):
+    """A model file with the public vocabulary, scores that are made up for the test, and the usual normalisation."""
+
+    def field(number, content):
+        return bytes([8 * number + 2, len(content)]) + content
+
+    public = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))
+    pieces = [("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, tokens.BYTE) for byte in range(256 * byte_fallback))]
+    pieces += [(public.id_to_piece(at), -round(math.log(at), 1), tokens.NORMAL) for at in range(259, 30_000)]
+    pieces += more_pieces
+    normalizer = sentencepiece.SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+    )
+    stored = (field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for text, score, kind in pieces)
+    trainer = field(2, bytes([24, algorithm, 0x98, 2, byte_fallback]))
+    return b"".join(field(1, piece) for piece in stored) + normalizer.serialized_model_proto() + trainer
+
+
+@pytest.mark.parametrize("kind", ["model", "model with byte fallback", "json"])
+def test_counts_follow_the_file_s_own_normaliser_and_splitter(spark, sample_root, odd_rows, tmp_path, kind):
+    path = tmp_path / f"unigram.{kind.split()[0]}"
+    if kind == "json":
+        tokenizer = unigram_tokenizer({"▁": -2.0, "e": -3.0, "▁the": -1.0, "n": -3.0, "en": -4.0}, byte_fallback=True)
+        tokenizer.normalizer = normalizers.Sequence([normalizers.NFKD(), normalizers.Lowercase()])
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Whitespace(), pre_tokenizers.Metaspace()])
+        tokenizer.save(str(path))
+    else:
+        path.write_bytes(sentencepiece_model(byte_fallback=kind != "model"))
+        tokenizer = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    texts = [row["text"] for row in records(spark.read.parquet(f"{sample_root}/sf0.001/documents.parquet"))]
+    texts += [" ".join(texts * 2), *(row.text for row in odd_rows)]
+    spark.createDataFrame(enumerate(texts), TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
+
+    counts = tokens.token_counts(spark, str(tmp_path), str(path))
+
+    assert_same_rows(counts, enumerate(len(tokenizer.encode(text or "")) for text in texts))
+
+
+def test_tokenizers_that_cannot_be_followed_exactly_are_refused(spark, sample_dir, tmp_path):
+    (tmp_path / "words.model").write_bytes(sentencepiece_model(False, algorithm=3))
+    (tmp_path / "own.model").write_bytes(sentencepiece_model(False, more_pieces=[("<sep>", 0, tokens.USER_DEFINED)]))
+    tokenizer = unigram_tokenizer({"a": -1.0}, byte_fallback=False)
+    tokenizer.add_tokens(["ab"])
+    tokenizer.save(f"{tmp_path}/added.json")
+
+    for path in [*tmp_path.iterdir(), tokenizer_path("byte_bpe_50k.json")]:
+        with pytest.raises(ValueError, match="unigram model|no scores"):
+            tokens.token_counts(spark, sample_dir, str(path))
+
+
+def test_only_short_words_are_remembered_and_only_so_many(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 2)
+    counts = tokens.WordCounts(len)
+
+    assert [counts[word] for word in ("a", "bb", "ccc", "y" * 1_000)] == [1, 2, 3, 1_000]
+    assert counts == {"ccc": 3}
+
+
 def test_counts_from_a_bpe_vocabulary_come_close_to_those_of_its_merges(spark, sample_root):
     model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))
     documents = records(spark.read.parquet(f"{sample_root}/sf0.001/documents.parquet"))
