@@ -9,7 +9,7 @@ section, and a plain container learns that it holds an article. The runs that ar
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BOILERPLATE, FRAME, CONTENT = range(3)
@@ -31,6 +31,7 @@ INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+EMPTY_INLINE = {"img", "wbr"}
 VOID = set("area base col embed hr input link meta param source track".split())
 UNSEEN = set("button canvas iframe noscript object option script select style svg template textarea title".split())
 PARAGRAPHS = set("#text blockquote h1 h2 h3 h4 h5 h6 p pre".split())
@@ -51,6 +52,18 @@ HINTS = dict.fromkeys(FURNITURE, "furniture") | dict.fromkeys(SUBSTANCE, "substa
 # These count at the start of longer words too, as in "commentlist".
 STEMS = "advert|breadcrumb|comment|cookie|footer|promo|sidebar|sponsor|widget"
 NAME_PART = re.compile(f"(?i:{STEMS})|[A-Z]?[a-z]+|[A-Z]+")
+# Only these make an inline element a node of its own: adverts and notices. A "comment" there is a line of code.
+INTRUSIONS = "ad ads adsbygoogle adslot advert banner consent cookie gdpr newsletter notice popup promo sponsor".split()
+# A section's id and a caption may name a topic, such as "related-work" or "discussion". They name furniture if they are
+# one of the first words by itself, or consist of furniture, substance and the second words only.
+NEVER_TOPICS = set("ad ads adsbygoogle adslot advert aside breadcrumb comment disqus footer header nav navbar".split())
+NEVER_TOPICS |= set("cookie login newsletter notice pagination promo replies respond sidebar signup subscribe".split())
+LAYOUT_WORDS = """
+    a area articles bar block box buttons container inner leave left links list our page panel posts reader right
+    section site stories this thread top us user wrap wrapper
+""".split()
+WHOLE_PART = re.compile(f"(?i:({STEMS})(?:s|ed|isements?)?)|([A-Z]?[a-z]+|[A-Z]+)")
+SECTIONS = set("h1 h2 h3 h4 h5 h6 section".split())
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 CAPTION_CHARS = 25
 
@@ -80,28 +93,36 @@ def extract_main_text(pages: DataFrame, model: TreeModel, min_marginal: float =
     """Add ``blocks``, each run of text in ``html`` with its ``marginal`` of being content, and ``text``.
 
     That is the blocks from ``min_marginal`` up, in page order and one space apart. Character references are decoded,
-    and white space inside a block becomes one space. Scripts, styles, controls and hidden elements have no text.
+    and white space inside a block becomes one space. Scripts, styles, controls and hidden elements have no text. An
+    advert or a notice inside a line is a block of its own; blocks that touch share a ``stretch`` and get no space.
 
     A null or empty page has no blocks and the text ''. Broken markup is mended, and pages of any length or depth are
     read whole. Every row is handled by its ``html`` alone, repeated rows and null ids too. An empty table gives no
     rows. Other columns pass through, but for earlier ones with these two names.
     """
 
-    @F.pandas_udf("text array<string>, marginal array<double>")
+    @F.pandas_udf("text array<string>, marginal array<double>, stretch array<int>")
     def weigh_blocks(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for htmls in batches:
             for start in range(0, len(htmls), PAGES_AT_ONCE):
                 trees = [parse_tree(html) for html in htmls.iloc[start : start + PAGES_AT_ONCE]]
                 forest = Forest([describe_nodes(tree) for tree in trees], model.features)
                 content = iter(forest.pair_marginals(model)[:, :, CONTENT].sum(axis=1).tolist())
-                blocks = [[(node.text, chance) for node, chance in zip(tree, content) if node.text] for tree in trees]
-                yield pd.DataFrame([list(zip(*page)) or ([], []) for page in blocks], columns=["text", "marginal"])
+                runs = [[(run.text, p, run.stretch) for run, p in zip(tree, content) if run.text] for tree in trees]
+                columns = [list(zip(*page)) or ([], [], []) for page in runs]
+                yield pd.DataFrame(columns, columns=["text", "marginal", "stretch"])
+
+    def joined(blocks: Column) -> Column:
+        def spaced(block: Column, at: Column) -> Column:
+            return F.concat(F.when(block.stretch != F.get(blocks, at - 1).stretch, " ").otherwise(""), block.text)
+
+        return F.array_join(F.transform(blocks, spaced), "")
 
     main_blocks = F.filter("blocks", lambda block: block.marginal >= min_marginal)
     return (
         pages.withColumn("blocks", weigh_blocks("html"))
-        .withColumn("blocks", F.arrays_zip("blocks.text", "blocks.marginal"))
-        .withColumn("text", F.array_join(main_blocks["text"], " "))
+        .withColumn("blocks", F.arrays_zip("blocks.text", "blocks.marginal", "blocks.stretch"))
+        .withColumn("text", F.transform(F.array(main_blocks), joined)[0])
     )
 
 
@@ -201,7 +222,7 @@ class Forest:
 
 @dataclass(slots=True)
 class Node:
-    """A block element or a run of text. The counts are those of all the text below it."""
+    """An element or a run of text. The counts are those of all the text below it."""
 
     parent: int
     tag: str
@@ -213,6 +234,9 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     controls: int = 0
+    id: str = ""
+    block_tag: str = ""
+    stretch: int = 0
 
 
 class TreeBuilder(HTMLParser):
@@ -220,49 +244,78 @@ class TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.nodes, self.open, self.open_tags = [Node(-1, "#page")], [0], Counter()
-        self.run, self.in_link = None, False
+        self.nodes, self.open = [Node(-1, "#page")], [0]
+        # For each open node, by its tag: how many inline elements of that name, which are no nodes, are open inside.
+        self.namesakes = defaultdict(list)
+        self.run, self.in_link, self.stretch = None, False, 0
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.handle_data(" ")
-        elif tag in INLINE:
+            return
+        given = {name: value or "" for name, value in attrs}
+        hidden = tag in UNSEEN or "hidden" in given or bool("style" in given and HIDING_STYLE.search(given["style"]))
+        if tag in INLINE:
             self.in_link |= tag == "a"
-        else:
-            ended = [] if tag in UNSEEN or tag in VOID else ["p", *ENDED_BY.get(tag, "").split()]
-            while self.nodes[self.open[-1]].tag in ended:
-                self.handle_endtag(self.nodes[self.open[-1]].tag)
-            given, parent = {name: value or "" for name, value in attrs}, self.nodes[self.open[-1]]
-            names = " ".join(given[name] for name in ("class", "id", "role", "itemprop") if name in given)
-            state = {"content": CONTENT, "boilerplate": BOILERPLATE}.get(given.get(LABEL), parent.state)
-            hidden = tag in UNSEEN or "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
-            self.nodes.append(Node(self.open[-1], tag, names, state, parent.unseen or hidden, controls=tag in CONTROLS))
-            if not self.nodes[-1].unseen:
-                self.run = None
-            if tag not in VOID:
-                self.open.append(len(self.nodes) - 1)
-                self.open_tags[tag] += 1
+            if tag in EMPTY_INLINE:
+                return
+            if not (hidden or _intrudes(given.get("class", "")) or _intrudes(given.get("id", ""), is_id=True)):
+                if self.namesakes[tag]:
+                    self.namesakes[tag][-1] += 1
+                return
+        elif tag not in UNSEEN and tag not in VOID:
+            ended = ["p", *ENDED_BY.get(tag, "").split()]
+            while self.nodes[self.open[-1]].block_tag in ended:
+                self.handle_endtag(self.nodes[self.open[-1]].block_tag)
+
+        parent = self.nodes[self.open[-1]]
+        names = " ".join(given[name] for name in ("class", "role", "itemprop") if name in given)
+        state = {"content": CONTENT, "boilerplate": BOILERPLATE}.get(given.get(LABEL), parent.state)
+        node = Node(self.open[-1], tag, names, state, parent.unseen or hidden, controls=tag in CONTROLS)
+        node.id, node.block_tag = given.get("id", ""), parent.block_tag if tag in INLINE else tag
+        self.nodes.append(node)
+        self._cross_edge(node)
+        if tag not in VOID:
+            self.open.append(len(self.nodes) - 1)
+            self.namesakes[tag].append(0)
 
     def handle_endtag(self, tag):
         self.in_link &= tag in INLINE and tag != "a"
-        while self.open_tags[tag]:
+        if self.namesakes[tag] and self.namesakes[tag][-1]:
+            self.namesakes[tag][-1] -= 1
+            return
+        while self.namesakes[tag]:
             closed = self.nodes[self.open.pop()]
-            self.open_tags[closed.tag] -= 1
-            if not closed.unseen:
-                self.run = None
+            self.namesakes[closed.tag].pop()
+            self._cross_edge(closed)
             if closed.tag == tag:
                 break
 
     def handle_data(self, data):
         parent = self.nodes[self.open[-1]]
-        if parent.unseen or (self.run is None and not data.strip()):
+        if parent.unseen:
             return
         if self.run is None:
-            self.run = Node(self.open[-1], "#text", state=parent.state)
+            self.stretch += data[:1].isspace()
+            if not data.strip():
+                return
+            self.run = Node(self.open[-1], "#text", state=parent.state, stretch=self.stretch)
             self.nodes.append(self.run)
         self.run.pieces.append(data)
         self.run.link_chars += len(data.strip()) if self.in_link else 0
 
+    def _cross_edge(self, node: Node):
+        """A visible element ends the run of text at both its edges. Only an inline one lets the next run touch it."""
+        if not node.unseen:
+            self.stretch += node.tag not in INLINE or (self.run is not None and self.run.pieces[-1][-1:].isspace())
+            self.run = None
+
+
+def _intrudes(name: str, is_id: bool = False) -> bool:
+    """Whether an inline element's class or id names an advert or a notice. An id may also be that of a heading."""
+    is_named = bool(name) and any(word in INTRUSIONS for word in _words_of(name))
+    return is_named and not (is_id and _hint_of_title(name) == "topic")
+
 
 def parse_tree(html: str | None) -> list[Node]:
     """The nodes of a page, with their texts, their counts and the states that its labels give them."""
@@ -292,11 +345,32 @@ def _hint_of(name: str) -> str | None:
     return min((HINTS[word] for word in map(str.lower, NAME_PART.findall(name)) if word in HINTS), default=None)
 
 
+def _words_of(name: str) -> list[str]:
+    return [(stem or word).lower() for stem, word in WHOLE_PART.findall(name)]
+
+
+def _hint_of_title(title: str) -> str | None:
+    """What a name suggests that may as well be the topic of a section."""
+    if (hint := _hint_of(title)) != "furniture":
+        return hint
+    words = _words_of(title)
+    is_furniture = words[0] in NEVER_TOPICS if len(words) == 1 else set(words) <= {*HINTS, *LAYOUT_WORDS}
+    return "furniture" if is_furniture else "topic"
+
+
 def describe_nodes(nodes: list[Node]) -> tuple[list[int], list[list[str]]]:
     """Each node's parent and features. They tell of markup, links, length, place and captions, never of the prose."""
     hints, standing, own_prose, kinds = [], [], [0] * len(nodes), Counter()
-    for node in nodes:
-        hint = " ".join(sorted({HINTS.get(node.tag), *map(_hint_of, node.names.split())} - {None}))
+
+    def caption_of(at: int) -> str:
+        """A box may open with a caption such as "Comments", by itself or inside a heading."""
+        return nodes[at + 1].text or nodes[at + 2].text if nodes[at].chars and not nodes[at].text else ""
+
+    for at, node in enumerate(nodes):
+        by_id = _hint_of(node.id) if node.id else None
+        if by_id == "furniture" and (node.tag in SECTIONS or _words_of(node.id) == _words_of(caption_of(at))):
+            by_id = _hint_of_title(node.id)
+        hint = " ".join(sorted({HINTS.get(node.tag), by_id, *map(_hint_of, node.names.split())} - {None}))
         hints.append(hint)
         step = -2 if "furniture" in hint else int(hint == "substance")
         standing.append(max(-8, min(standing[node.parent] + step, 1)) if node.parent >= 0 else 0)
@@ -336,9 +410,9 @@ def describe_nodes(nodes: list[Node]) -> tuple[list[int], list[list[str]]]:
         heading = "none" if headline < 0 else "holds" if at in above_headline else "below" if at > headline else "above"
         role = "run" if node.text else "paragraph" if node.tag in PARAGRAPHS else "box"
         near = place in ("core", "inside")
-        # A box may open with a caption such as "Comments", by itself or inside a heading.
-        opening = nodes[at + 1].text or nodes[at + 2].text if role == "box" and node.chars else ""
-        caption = _hint_of(opening) if len(opening) <= CAPTION_CHARS else None
+        opening = caption_of(at) if role == "box" else ""
+        caption = _hint_of_title(opening) if 0 < len(opening) <= CAPTION_CHARS else None
+        caption = "copyright" if opening.startswith("©") else caption
         features.append(
             [
                 f"tag {node.tag}",
@@ -389,7 +463,17 @@ def compose_page(seed: int) -> str:
         return f"<ul>{items}</ul>" if "<li>" in item else items
 
     def paragraph() -> str:
-        return f"<p>{words(250)}{maybe(f'<a>{words(5)}</a>', 0.2)}</p>"
+        return f"<p>{words(250)}{maybe(f'<a>{words(5)}</a>', 0.2)}{maybe(intrusion() + maybe(words(60)), 0.06)}</p>"
+
+    def intrusion() -> str:
+        tag = draw.choice(["span", "span", "ins", "small", "a", "em", "b"])
+        return f'<{tag} class="{draw.choice(INTRUSIONS)}" {LABEL}="boilerplate">{words(40)}</{tag}>'
+
+    def section(inner: str, label: str = "") -> str:
+        topic = f"{draw.choice(FURNITURE)} lorem" if draw.random() < 0.5 or label else words(8)
+        name, tag = topic.replace(" ", "-"), draw.choice(["section", "section", "section", "div"])
+        heading = f"<h2>{topic}</h2>" if tag == "div" else maybe(f"<h2>{draw.choice([topic, words(8)])}</h2>", 0.8)
+        return f'<{tag} id="{name}" {LABEL}="{label}">{heading}{inner}</{tag}>'
 
     def form() -> str:
         return f'<form {LABEL}="boilerplate">{maybe(paragraph())}<label>{words(6)}</label><input></form>'
@@ -404,18 +488,20 @@ def compose_page(seed: int) -> str:
         return draw.choices([box(caption() + thread + maybe(form(), 0.3), "section"), as_list], [4, 1])[0]
 
     def notice(chance: float = 0.4, tag: str = "div") -> str:
-        inner = draw.choice([words(120), paragraph()]) + draw.choice(["", "", "<button></button>", links()])
+        inner = draw.choice([maybe("© ", 0.5 * (tag == "footer")) + words(120), paragraph()])
+        inner += draw.choice(["", "", "<button></button>", links()])
         return maybe(box(inner, tag), chance)
 
     def passage() -> str:
         shapes = [
-            f"<h{(level := draw.randint(2, 4))}>{words(10)}</h{level}>",
+            f"<h{(level := draw.randint(2, 4))} id='{maybe(draw.choice(FURNITURE))}-x'>{words(10)}</h{level}>",
             f"<{(kind := draw.choice(['ul', 'ol']))}>{some(lambda: f'<li>{words(30)}</li>', 2, 4)}</{kind}>",
             f"<blockquote>{draw.choice([paragraph(), words(60)])}</blockquote>",
             f"<pre>{words(60)}</pre>",
             f"<div>{words(250)}</div>",
             f"<p><a>{words(8)}</a></p>",
-            f"<section><h2>{words(8)}</h2>{some(paragraph, 1, 3)}</section>",
+            section(some(paragraph, 1, 3)),
+            draw.choice([section(links(), "boilerplate"), intrusion()]),
             f"<figure><figcaption>{words(20)}</figcaption></figure>",
             f"<table>{some(lambda: f'<tr><th>{words(3)}</th><td>{words(9)}</td></tr>', 1, 2)}</table>",
             form() if style == "bare" else box(draw.choice([words(90), paragraph()]), draw.choice(["div", "aside"])),
@@ -429,7 +515,7 @@ def compose_page(seed: int) -> str:
         [
             paragraph() + some(passage, 0, 9),
             box(paragraph() + some(passage, 0, 9), "div", SUBSTANCE, "content"),
-            some(lambda: f"<section>{paragraph()}{some(passage, 0, 2)}</section>", 2, 4),
+            some(lambda: section(paragraph() + some(passage, 0, 2)), 2, 4),
             some(lambda: f"<div>{paragraph()}{some(passage, 0, 2)}</div>", 1, 3),
             some(lambda: f"<div>{words(250)}</div>", 1, 8),
             some(lambda: f"{words(250)}<br>", 1, 8),
@@ -439,7 +525,10 @@ def compose_page(seed: int) -> str:
     title = draw.choice([title, title, box(title, "header", ["entry-header", "title"], "content")])
     inner_comments = maybe(comments(), 0 if style == "bare" else 0.15)
     article_tag, article_names = draw.choice(["article", "article", "main"]), [*SUBSTANCE, "post has-comments"]
-    article = box(title + body + inner_comments, article_tag, article_names, "content")
+    # Now and then an article holds more furniture than text.
+    trimmings = some(lambda: draw.choice([form(), notice(1, draw.choice(["div", "aside", "footer"]))]), 2, 5)
+    furniture = maybe(trimmings, 0 if style == "bare" else 0.15) + inner_comments
+    article = box(title + body + furniture, article_tag, article_names, "content")
 
     wrappers = [*SUBSTANCE, "wrapper", "container", "page", "has-sidebar"]
     sidebar = box(caption() + maybe(links(), 0.7) + some(paragraph, 0, 2), "aside")

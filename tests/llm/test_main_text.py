@@ -84,6 +84,57 @@ def test_articles_are_cut_out_of_layouts_written_by_hand(spark, model, chance):
     assert [at for at in range(len(pages)) if texts[at] != expected[at]] == []
 
 
+def article_with(chance, inside):
+    """A page with ``inside`` between two paragraphs of its article, and the text before and after that."""
+    first, last = prose(chance, 60), prose(chance, 60)
+    page = f"<nav>{MENU}</nav><article><h1>Title</h1><p>{first}</p>{inside}<p>{last}</p></article><footer>End</footer>"
+    return page, f"Title {first}", last
+
+
+def test_adverts_notices_and_hidden_text_inside_a_line_go_and_leave_no_gap(spark, model, chance):
+    cases = {
+        '<ins class="adsbygoogle">Cheap flights to the islands</ins><p>Still here.</p>': "Still here.",
+        '<p>The ship <span class="advert">Buy <span>two</span> now</span> sailed.</p>': "The ship sailed.",
+        '<p>The ship sailed<small class="cookie-notice">We use cookies.</small>.</p>': "The ship sailed.",
+        '<p>The sh<span hidden>v<span>w</span> x</span>ip <b style="display:none">y</b>sank.</p>': "The ship sank.",
+        '<p>It left <a class="sponsored-link">Win a boat<p>It came back.</p></a>': "It left It came back.",
+        '<p>A <img class="ad" hidden>call of <span class="hljs-comment">note</span>s.</p>': "A call of notes.",
+        '<h2><span id="Cookie_recipes">Cookie recipes</span></h2>': "Cookie recipes",
+    }
+    pages = [article_with(chance, inside) for inside in cases]
+
+    texts = extracted(spark, model, [page for page, _, _ in pages])
+
+    assert texts == [f"{before} {kept} {after}" for kept, (_, before, after) in zip(cases.values(), pages)]
+
+
+def test_a_section_stays_whatever_its_topic_but_comments_and_link_lists_go(spark, model, chance):
+    topics = ["History", "Related work", "Social impact", "Discussion", "Search", "Legal", "Comments on the method"]
+    topics += [f"The {word} question" for word in main_text.FURNITURE]
+    forms = ['<section id="{}"><h2>{}</h2><p>{}</p></section>', '<h2 id="{}">{}</h2><p>{}</p>']
+    cases = {}
+    for topic, form in [*product(topics, forms), ("Related work", '<div id="{}"><h2>{}</h2><p>{}</p></div>')]:
+        text = prose(chance, chance.choice([15, 40, 200]))
+        cases[form.format(topic.lower().replace(" ", "-"), topic, text)] = f" {topic} {text} "
+    for name in "comments", "reader-comments", "related-posts", "advertisement", "cookie-notice":
+        cases[f'<section id="{name}"><h2>{name}</h2><p>{prose(chance, 30)}</p></section>'] = " "
+    cases[f'<section id="related"><h2>Related</h2>{MENU}</section>'] = " "
+    pages = [article_with(chance, inside) for inside in cases]
+
+    texts = extracted(spark, model, [page for page, _, _ in pages])
+
+    expected = [before + kept + after for kept, (_, before, after) in zip(cases.values(), pages)]
+    assert [inside[:60] for inside, text, wanted in zip(cases, texts, expected) if text != wanted] == []
+
+
+def test_a_block_on_the_threshold_is_kept(spark, model):
+    pages = spark.createDataFrame([(1, "<footer>Only this.</footer>")], PAGES)
+    (block,) = extract_main_text(pages, model).first().blocks
+
+    assert extract_main_text(pages, model, block.marginal).first().text == "Only this."
+    assert extract_main_text(pages, model, float(np.nextafter(block.marginal, 2))).first().text == ""
+
+
 def test_composed_pages_that_were_held_out_are_extracted_almost_word_for_word(spark, model):
     pages = [compose_page(seed) for seed in range(10_000, 10_300)]
     unlabelled = [re.sub(f' {main_text.LABEL}="[a-z]*"', "", page) for page in pages]
