@@ -1,7 +1,7 @@
 """Finding licence statements in documents.
 
 A sparse logistic regression over word n-grams names each paragraph's licence family. A calibrated threshold turns what
-is not clearly one family into ``unknown``, and a comparison with the family's templates confirms the rest. The corpus
+is not clearly one family into ``unknown``, and a comparison with all families' templates confirms the rest. The corpus
 is touched by built-in functions only.
 """
 
@@ -27,14 +27,34 @@ NAMES = {
     "MIT": ["MIT", "the MIT License", "the MIT/Expat License"],
     "Apache": ["Apache-2.0", "the Apache License, Version 2.0", "the Apache Software License"],
     "BSD": ["BSD-3-Clause", "BSD-2-Clause", "the BSD License", "a BSD-style license"],
-    "GPL": ["GPL-3.0-or-later", "GPLv2", "GPLv3", "the GNU GPL", "the GNU General Public License, version 3"],
+    "GPL": [
+        "GPL-3.0-or-later",
+        "GPLv2",
+        "GPLv3",
+        "GPL license",
+        "the GNU GPL",
+        "the GNU General Public License, version 3",
+    ],
     "LGPL": ["LGPL-2.1", "the GNU LGPL", "the GNU Lesser General Public License, version 3"],
     "AGPL": ["AGPL-3.0", "the GNU AGPL", "the GNU Affero General Public License, version 3"],
     "MPL": ["MPL-2.0", "the Mozilla Public License, v. 2.0"],
-    "CC-BY": ["CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA": ["CC BY-SA 4.0", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike License"],
-    "CC-BY-NC": ["CC BY-NC 4.0", "CC BY-NC-SA 3.0", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"],
-    "CC-BY-ND": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives License"],
+    "CC-BY": ["CC BY", "Creative Commons Attribution"],
+    "CC-BY-SA": ["CC BY-SA", "Creative Commons Attribution-ShareAlike", "Creative Commons Attribution-Share Alike"],
+    "CC-BY-NC": [
+        "CC BY-NC",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
+        "Creative Commons Attribution-NonCommercial",
+        "Creative Commons Attribution-Non-Commercial",
+        "Creative Commons Attribution-NonCommercial-ShareAlike",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives",
+    ],
+    "CC-BY-ND": [
+        "CC BY-ND",
+        "Creative Commons Attribution-NoDerivatives",
+        "Creative Commons Attribution-NoDerivs",
+        "Creative Commons Attribution-No Derivative Works",
+    ],
     "public-domain": ["CC0 1.0", "the Unlicense", "the Creative Commons Public Domain Dedication"],
     "proprietary": ["a proprietary license"],
     UNKNOWN: [
@@ -55,6 +75,9 @@ NAMES = {
     ],
 }
 
+# What may stand around the name of any Creative Commons licence, and so says nothing about its family.
+EDITIONS = ["{} 4.0", "a {} License", "a {} 3.0 Unported License", "the {} 4.0 International", "the {} 2.0 Generic"]
+
 # The sentences that such a name stands in.
 STATEMENTS = [
     "Licensed under {}.",
@@ -118,6 +141,23 @@ FILLERS = "a all an and any are be by can de for in is it may no not of on or th
 
 VERSION = r"(?i)(version|v\.)? ?\b[0-9][0-9.]*"
 
+# A line ends a paragraph if it ends a sentence or borders on an empty line. Any other is wrapped.
+PARAGRAPH_END = r"\n(?:(?<=[.!?\n]\r?\n)(?<!\bv\.\n)|(?=\r?\n))"
+
+# A denial, up to the end of its clause, states no licence. A second name in a sentence on licences starts a statement.
+NAME_START = r"(?:(?:the|an?)\s+)?(?-i:(?=MIT|Apache|BSD|GNU|[AL]?GPL|Mozilla|MPL|CC|Creative|Unlicense|proprietary))"
+GRANTED = r"(?:(?:re)?licen[sc]ed|released|distributed|published|offered|provided|available|covered|governed|falls?)"
+DENIAL = (
+    rf"(?is)(?:\b(?:not|never|neither|no\s+longer)|n['’]t)\s+(?:(?:be|been|yet|\w+ly)\s+(?<!only\s))?"
+    rf"(?:{GRANTED}\s+(?:under|by)\b|(?:under\s+)?{NAME_START}).*?(?=;|[.!?](?:\s|\z)|\b(?:but|instead|it)\b|\z)"
+)
+SECOND_NAME = (
+    r"(?is)(?:\b(?:or|and)\s|[,;]|\n(?=[\w-]*licen))\s*(?:\(?at\s+your\s+option[,)]?\s+)?"
+    r"(?:under\s+)?(?:the\s+terms\s+of\s+)?(?:[\w-]*licen[\w-]*(?::|\s+under)\s+)?"
+    rf"(?={NAME_START})(?<=(?:licen|{GRANTED}\sunder).{{0,200}})"
+)
+CLAUSE_BREAK = "\u2029"
+
 VARIANTS = 6
 DROPPED_PERCENT = 15
 TEMPERATURES = [0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 3.0]
@@ -134,7 +174,7 @@ class LicenseModel(NamedTuple):
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's ``license``, all the ``families`` that it states, and its number of licence paragraphs.
+    """Each document's ``license``, all the ``families`` that it states, and its number of licence statements.
 
     The licence is the family that is stated most often, or ``none``. Reserved rights count only where nothing grants
     any, and ``unknown`` only where there is nothing else. Rows that share a ``doc_id``, null ids too, get the findings
@@ -170,42 +210,63 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_license_statements(
-    documents: DataFrame, model: LicenseModel, min_similarity: float = 0.6, separator: str = "\n"
+    documents: DataFrame, model: LicenseModel, min_similarity: float = 0.6, separator: str = PARAGRAPH_END
 ) -> DataFrame:
-    """Classify every paragraph of every ``text``, and give one row for each that states a licence.
+    """Classify every paragraph of every ``text``, and give one row for each statement of a licence.
 
-    Its columns are ``doc_id``, the ``paragraph``'s number from 0, the ``predicted`` class and its ``probability``, the
-    nearest ``template`` of that class, ``similarity``, the share of that template's n-grams in the paragraph, and
-    ``family``. That is ``unknown`` unless the model is confident and the similarity reaches ``min_similarity``.
+    A paragraph is one statement, or one per name where it offers a choice of licences; what it denies is left out. The
+    columns are ``doc_id``, the numbers from 0 of the ``paragraph`` and of the ``statement`` in it, the ``predicted``
+    class and its ``probability``, the nearest ``template`` of that class, ``similarity``, the share of that template's
+    n-grams in the statement, and ``family``. That is ``unknown`` unless the model is confident, the similarity reaches
+    ``min_similarity``, and no other family has a template that fits as well and explains more of the statement.
 
-    A null or empty text has no statement. Repeated rows give theirs once, and a null id is reported as it is. Ties go
-    to the last name. An empty table gives no rows, and other columns are ignored.
+    A null or empty text has no statement, and one of any length is read whole. Repeated rows give theirs once, and a
+    null id is reported as it is. A value on a threshold passes, and ties go to the last name. An empty table gives no
+    rows, and other columns are ignored.
     """
-    paragraphs = documents.select("doc_id", F.posexplode(F.split("text", separator)).alias("paragraph", "text"))
-    grams = _with_ngrams(paragraphs.withColumn("text_hash", F.xxhash64("text")))
+    text = F.col("text")
+    may_grant = text.contains("icen") | text.contains("ICEN") | text.contains("under") | text.contains("covered")
+    affirmed = F.regexp_replace(text, DENIAL, ";")
+    clauses = F.split(F.regexp_replace(affirmed, SECOND_NAME, f"{CLAUSE_BREAK}licensed under "), CLAUSE_BREAK)
+    grams = (
+        documents.select("doc_id", F.posexplode(F.split(text, separator)).alias("paragraph", "text"))
+        .select("doc_id", "paragraph", F.posexplode(F.when(may_grant, clauses).otherwise(F.array(text))))
+        .toDF("doc_id", "paragraph", "statement", "text")
+        .withColumn("text_hash", F.xxhash64(text))
+        .transform(_with_ngrams)
+    )
     statements = _classify(grams, model).where(F.col("probabilities")[model.labels.index(NONE)] < 0.5)
 
     # A family is the same in every version, so templates are compared without their version numbers.
     wordings = [(family, text) for table in (NAMES, PASSAGES) for family in table for text in table[family]]
     templates = (
-        _literal_table(documents.sparkSession, wordings, "predicted string, template string")
-        .where(F.col("predicted") != UNKNOWN)
+        _literal_table(documents.sparkSession, wordings, "family string, template string")
+        .where(F.col("family") != UNKNOWN)
         .withColumn("text", F.regexp_replace("template", VERSION, ""))
         .transform(_with_ngrams)
-        .groupBy("predicted")
-        .agg(F.collect_list(F.struct("template", _telling(F.col("grams")).alias("grams"))).alias("templates"))
+        .agg(F.collect_list(F.struct("family", "template", _telling(F.col("grams")).alias("grams"))).alias("templates"))
+        .withColumn("predicted", F.explode(F.lit(model.labels)))
     )
 
     def compared(template: Column) -> Column:
-        similarity = F.size(F.array_intersect(template.grams, "grams")) / F.size(template.grams)
-        return F.struct(similarity.alias("similarity"), F.size(template.grams), template.template.alias("template"))
-
-    confirmed = (F.col("probability") >= model.confidence) & (F.col("similarity") >= min_similarity)
+        found = F.array_intersect(template.grams, "grams")
+        similarity = (F.size(found) / F.size(template.grams)).alias("similarity")
+        named = (template[name].alias(name) for name in ("template", "family"))
+        return F.struct(similarity, F.size(template.grams), *named, found.alias("found"))
+
+    def explains_more(other: Column) -> Column:
+        has_all = F.size(F.array_except("nearest.found", other.found)) == 0
+        is_rival = (other.family != F.col("predicted")) & (other.similarity >= F.col("nearest.similarity"))
+        return is_rival & has_all & (F.size(other.found) > F.size("nearest.found"))
+
+    fits = (F.col("probability") >= model.confidence) & (F.col("nearest.similarity") >= min_similarity)
+    family = F.when(fits & ~F.exists("compared", explains_more), F.col("predicted")).otherwise(UNKNOWN)
+    place = ["doc_id", "paragraph", "statement"]
     return (
-        statements.join(F.broadcast(templates), "predicted", "left")
-        .withColumn("nearest", F.array_max(F.transform("templates", compared)))
-        .select("doc_id", "paragraph", "predicted", "probability", "nearest.template", "nearest.similarity")
-        .withColumn("family", F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN))
+        statements.join(F.broadcast(templates), "predicted")
+        .withColumn("compared", F.transform("templates", compared))
+        .withColumn("nearest", F.array_max(F.filter("compared", lambda one: one.family == F.col("predicted"))))
+        .select(*place, "predicted", "probability", "nearest.template", "nearest.similarity", family.alias("family"))
     )
 
 
@@ -230,7 +291,7 @@ def train_license_model(
         (family, form.format(wording), name in unseen)
         for family, names in NAMES.items()
         for name in names
-        for wording in sorted({name, re.sub(VERSION, "", name)})
+        for wording in _wordings(family, name)
         for form in STATEMENTS
     ]
     rows += [(family, text, False) for family, texts in (PASSAGES | {NONE: PROSE}).items() for text in texts] * 4
@@ -283,6 +344,11 @@ def train_license_model(
     return model._replace(temperature=temperature, confidence=confidence)
 
 
+def _wordings(family: str, name: str) -> list[str]:
+    editions = [edition.format(name) for edition in EDITIONS] if family.startswith("CC-") else []
+    return sorted({name, re.sub(VERSION, "", name), *editions})
+
+
 def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     """Score the paragraphs that have any of the model's n-grams. Their columns other than ``grams`` identify them."""
     keys = [name for name in paragraphs.columns if name != "grams"]
@@ -311,7 +377,7 @@ def _softmax(temperature: float) -> Column:
 
 def _with_ngrams(paragraphs: DataFrame) -> DataFrame:
     """Replace ``text`` by ``grams``: its words and pairs of words, in lower case and with "license" spelt one way."""
-    plain = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
+    plain = F.replace(F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens")), F.lit("licenses"), F.lit("license"))
     words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
     return paragraphs.withColumn("words", words).withColumn("grams", F.concat("words", pairs)).drop("text", "words")

@@ -1,7 +1,9 @@
 """Licence scans. The notices are made up for the tests, in wordings that the model was not trained on."""
 
 import re
+import textwrap
 
+import numpy as np
 import pytest
 
 from fairway.llm import licenses
@@ -34,6 +36,30 @@ NOTICES = {
     "Connect to 10.0.2.1 on port 4.": None,
 }
 
+OFFICIAL = {
+    f"This work is licensed under a Creative Commons Attribution{elements} 4.0 International License.": family
+    for elements, family in [
+        ("", "CC-BY"),
+        ("-ShareAlike", "CC-BY-SA"),
+        ("-NoDerivatives", "CC-BY-ND"),
+        ("-NonCommercial", "CC-BY-NC"),
+        ("-NonCommercial-ShareAlike", "CC-BY-NC"),
+        ("-NonCommercial-NoDerivatives", "CC-BY-NC"),
+    ]
+}
+CHOICES_AND_DENIALS = {
+    "You may use this under the MIT License or the GNU General Public License.": ["MIT", "GPL"],
+    "// SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache", "MIT"],
+    "Dual licensed under the MIT and GPL licenses.": ["MIT", "GPL"],
+    "Offered under the Mozilla Public License or, at your option, the GNU LGPL.": ["MPL", "LGPL"],
+    "License: BSD-3-Clause\nLicense: CC BY-NC 4.0": ["BSD", "CC-BY-NC"],
+    "This file is not licensed under the MIT License.": [],
+    "The data isn't available under CC BY 4.0 or the Apache License.": [],
+    "It is no longer released under the GNU GPL but under the Apache License 2.0.": ["Apache"],
+    "The tool is licensed under the BSD License, not the GPL.": ["BSD"],
+    "She worked under a professor at Harvard and MIT.": [],
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -47,6 +73,62 @@ def test_unseen_wordings_get_their_family_and_prose_gets_none(spark, model):
     assert {text: families.get(at) for at, text in enumerate(NOTICES)} == NOTICES
 
 
+def families_in(spark, model, texts):
+    found = find_license_statements(spark.createDataFrame(enumerate(texts), TEXTS), model)
+    found = found.orderBy("statement").collect()
+    return {text: [row.family for row in found if row.doc_id == at] for at, text in enumerate(texts)}
+
+
+def test_every_official_notice_gets_its_family_wrapped_or_not(spark, model):
+    expected = {textwrap.fill(text, width): [family] for text, family in OFFICIAL.items() for width in (20, 60, 200)}
+
+    assert families_in(spark, model, expected) == expected
+
+
+def test_a_choice_states_every_licence_and_a_denial_none(spark, model):
+    assert families_in(spark, model, CHOICES_AND_DENIALS) == CHOICES_AND_DENIALS
+
+
+def test_a_prediction_that_a_more_specific_template_contradicts_is_unknown(spark, model):
+    biased = model._replace(intercepts=[100.0 * (label == "CC-BY") for label in model.labels])
+
+    assert list(families_in(spark, biased, OFFICIAL).values()) == [["CC-BY"]] + [["unknown"]] * 5
+
+
+def test_every_verdict_equals_that_of_scoring_in_plain_python(spark, model, chance):
+    weights = {row.gram: np.array(row.weights) for row in model.weights.collect()}
+    wordings = [(name, text) for table in (licenses.NAMES, licenses.PASSAGES) for name in table for text in table[name]]
+
+    def grams_of(text):
+        words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+        return {*words, *map(" ".join, zip(words, words[1:]))}
+
+    def compared(grams):
+        for family, text in wordings:
+            own = grams_of(re.sub(licenses.VERSION, "", text))
+            own = {gram for gram in own if set(gram.split()) - set(licenses.FILLERS)}
+            if family != "unknown":
+                yield len(own & grams) / len(own), len(own), text, family, own & grams
+
+    def verdicts(at, text):
+        grams = grams_of(text) & weights.keys()
+        odds = np.exp(sum(map(weights.get, grams), np.array(model.intercepts)) / model.temperature)
+        probability, predicted = max(zip((odds[1:] / odds.sum()).tolist(), model.labels[1:]))
+        similarity, *_, found = max((one for one in compared(grams) if one[3] == predicted), default=(0, set()))
+        rivals = [one for one in compared(grams) if one[3] != predicted and one[0] >= similarity and one[4] > found]
+        is_confirmed = probability >= model.confidence and similarity >= 0.6 and not rivals
+        if grams and odds[0] / odds.sum() < 0.5:
+            yield at, predicted, probability, predicted if is_confirmed else "unknown"
+
+    words = re.findall(r"\w+", " ".join([*NOTICES, *OFFICIAL]).lower())
+    texts = [*NOTICES, *OFFICIAL, *(" ".join(words[at : at + chance.randint(2, 20)]) for at in range(len(words)))]
+
+    found = find_license_statements(spark.createDataFrame(enumerate(texts), TEXTS), model)
+
+    expected = [verdict for at, text in enumerate(texts) for verdict in verdicts(at, text)]
+    assert_same_rows(found.select("doc_id", "predicted", "probability", "family"), expected)
+
+
 def test_a_prediction_needs_both_confidence_and_a_template(spark, model):
     documents = spark.createDataFrame([(1, "Released under the Apache License.")], TEXTS)
 
@@ -56,6 +138,8 @@ def test_a_prediction_needs_both_confidence_and_a_template(spark, model):
 
     assert 0 < model.confidence < 0.9
     assert verdict(model, 0.3) == ("Apache", "Apache")
+    found = find_license_statements(documents, model).first()
+    assert verdict(model._replace(confidence=found.probability), found.similarity) == ("Apache", "Apache")
     assert verdict(model, 1.01) == verdict(model._replace(confidence=1.01), 0.3) == ("Apache", "unknown")
 
 
