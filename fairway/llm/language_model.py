@@ -45,8 +45,8 @@ BYTES_PER_CHUNK, ANSWERS_PER_BATCH = 4_000_000, 200
 TOKENS_PER_SHARD, FEWEST_SHARDS = 600_000, 8
 BYTES_PER_COPY = 100_000_000
 
-# For a word, how many different ones it follows. For a context, the count of all that follows it, and what the discounts
-# have freed of that, in whole units so that it adds up alike in any order.
+# For a word, how many different ones it follows. For a context, the count of all that follows it, and what the
+# discounts have freed of that, in whole units so that it adds up alike in any order.
 SUM_FIELDS, FREED_UNIT = ["key", "n", "total", "freed"], 2.0**-26
 
 # What a scoring task receives, in this order: its shard's sums and counts, then lookups, and totals to pass on.

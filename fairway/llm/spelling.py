@@ -110,12 +110,13 @@ def near_words(words: DataFrame, n_groups: int = 1, n_parts: int = 7, block_size
 
     spark = words.sparkSession
     work = f"{ensure_checkpoint_dir(spark)}/near-words-{uuid4()}"
+    dimensions = F.flatten(F.transform(F.array_distinct("letters"), dimensions_of))
     vectors = work_table(
         words.select(F.struct("*").alias("row"), word)
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), word)
         .withColumn("letters", F.split(word, ""))
         # The generator keeps Spark from working out the dimensions again for every part.
-        .withColumn("dimensions", F.explode(F.array(F.flatten(F.transform(F.array_distinct("letters"), dimensions_of)))))
+        .withColumn("dimensions", F.explode(F.array(dimensions)))
         .withColumn("parts", F.transform(F.lit(list(range(n_groups * n_parts))), projection))
         .withColumn("sketch", xor_of(F.zip_with(F.array_prepend("letters", "^"), "letters", bit_of)))
         .select("row", "parts", "sketch"),

@@ -33,7 +33,7 @@ def test_each_layout_is_chosen_by_its_fields_and_gives_the_same_turns(spark):
         ({"prompt": "ignored", "messages": messages, "system": "S"}, "messages", [("system", "S"), *EXCHANGE]),
         ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", EXCHANGE),
         ({"instruction": "Q", "input": "", "output": "A", "system": None}, "instruction", EXCHANGE),
-        ('{"instruction": "Add", "input": true, "output": 1.50}', "instruction", [("user", "Add\n\ntrue"), ("assistant", "1.50")]),
+        ('{"instruction": 1.50, "input": true}', "instruction", [("user", "1.50\n\ntrue"), ("assistant", "")]),
         ({"prompt": "Q", "completion": "A"}, "prompt", EXCHANGE),
         ({"prompt": messages[:1], "completion": messages[1:]}, "prompt messages", EXCHANGE),
         ({"question": "Q", "answer": "A"}, "question", EXCHANGE),
@@ -90,7 +90,8 @@ def test_any_turns_survive_the_round_trip(spark, chance, many_partitions, templa
         own = [part for part in parts if part.conv_id == conv_id]
         expected = [(role or "", text or "") for other, _, role, text in rows if other == conv_id]
         assert [tuple(turn) for part in own for turn in part.turns] == expected
-        assert "".join(part.loss_text for part in own) == "".join(text for role, text in expected if role == "assistant")
+        answers = [text for role, text in expected if role == "assistant"]
+        assert "".join(part.loss_text for part in own) == "".join(answers)
         assert [part.text.count(template.begin) for part in own] == [1] + [0] * (len(own) - 1)
     assert max(len(part.turns) for part in parts) <= part_bytes / 20
 

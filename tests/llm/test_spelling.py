@@ -37,7 +37,8 @@ def slow_groups(occurrences: list[str]) -> list[tuple]:
     def root(word):
         return root(forms[word]) if word in forms else word
 
-    return [(word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word))) for word, n in counts.items()]
+    described = ((word, forms.get(word), n) for word, n in counts.items())
+    return [(word, form, root(word), n, len(near[word]), counts.get(form)) for word, form, n in described]
 
 
 @pytest.mark.parametrize(("n_groups", "n_parts", "block_size"), [(1, 7, 2_000), (1, 3, 40), (2, 4, 100), (3, 1, 2_000)])
