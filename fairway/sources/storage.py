@@ -6,12 +6,14 @@ What a failed upsert leaves behind is never read, and nothing is overwritten. A
 """
 
 import logging
+import os
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ log = logging.getLogger(__name__)
 # only once for each such factor by which its table grows.
 VERSIONS_PER_LEVEL = 8
 
+# How the names of unfinished and of replaced files start. Spark's readers pass over both.
+DRAFT, PREVIOUS = "_draft-", "_previous-"
+
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -57,31 +62,69 @@ def work_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def hadoop_file(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system on which Spark would look for ``path``, and the full path on it."""
+    relative = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = relative.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(relative)
+
+
+def task_address(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI for pyarrow. With its scheme spelt out, it means the same place on every executor."""
+    return hadoop_file(spark, path)[1].toUri().toASCIIString().replace("s3a://", "s3://")
+
+
+def task_file(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """A file system that Python code in tasks can use, and ``path`` on it."""
+    return FileSystem.from_uri(task_address(spark, path))
+
+
+def write_small_file(files: JavaObject, path: JavaObject, text: str) -> None:
+    with closing(files.create(path)) as file:
+        file.write(text.encode())
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a hidden draft for Spark to write, which takes the place of ``path`` only if the block succeeds.
+    """Give a hidden path for a file or a folder, which takes the place of ``path`` only if the block succeeds.
 
-    What was there is kept beside it as ``_previous-…``. A file is replaced by a file if the draft has only one part.
+    What was there is kept beside it as ``_previous-…``. If the block writes nothing, ``path`` stays as it is. Whatever
+    the block puts next to its draft is scratch, and goes with the block.
     """
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    files = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    target = files.makeQualified(hadoop_path(path))
-    draft = hadoop_path(target.getParent(), f"_draft-{uuid4()}")
-    previous = hadoop_path(target.getParent(), f"_previous-{uuid4()}-{target.getName()}")
+    files, target = hadoop_file(spark, path)
+    scratch = target.getParent().suffix(f"/{DRAFT}{uuid4()}")
+    previous = target.getParent().suffix(f"/{PREVIOUS}{uuid4()}-{target.getName()}")
+    draft = scratch.suffix("/new")
     try:
         yield draft.toString()
-        replacement = draft
-        if files.isFile(target) and len(parts := files.globStatus(hadoop_path(draft, "part-*"))) == 1:
-            # A checksum that came along would make Spark reject the file after any edit.
-            replacement = parts[0].getPath()
-            files.delete(hadoop_path(draft, f".{replacement.getName()}.crc"), False)
-        if not (files.rename(target, previous) and files.rename(replacement, target)):
+        if not files.exists(draft):
+            return
+        # A local file gets its second name first, so that it is replaced in one step and no reader ever misses it.
+        if files.isFile(draft) and _link(target, previous):
+            # Hadoop's checksum of the old file, if it has one, would make Spark reject the new one.
+            checksum, kept = (name.getParent().suffix(f"/.{name.getName()}.crc") for name in (target, previous))
+            if files.exists(checksum):
+                files.rename(checksum, kept)
+            os.replace(draft.toUri().getPath(), target.toUri().getPath())
+        elif (files.exists(target) and not files.rename(target, previous)) or not files.rename(draft, target):
             raise OSError(f"Could not replace {path}")
     finally:
         if not files.exists(target) and files.exists(previous):
             files.rename(previous, target)
-        files.delete(draft, True)
-    log.info("Replaced %s; what was there is kept at %s", path, previous.toString())
+        files.delete(scratch, True)
+    if files.exists(previous):
+        log.info("Replaced %s; what was there is kept at %s", path, previous.toString())
+
+
+def _link(path: JavaObject, second_name: JavaObject) -> bool:
+    """Give a local file a second name, if there is such a file and its disk allows that."""
+    if path.toUri().getScheme() != "file":
+        return False
+    try:
+        os.link(path.toUri().getPath(), second_name.toUri().getPath())
+    except OSError:
+        return False
+    return True
 
 
 def write_as_files(texts: DataFrame, output: str) -> None:
@@ -91,17 +134,14 @@ def write_as_files(texts: DataFrame, output: str) -> None:
     the tasks write the files themselves, each as a draft first, which two attempts at one task never share.
     """
     spark = texts.sparkSession
-    target = spark._jvm.org.apache.hadoop.fs.Path(output)
-    hadoop_files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    hadoop_files, target = hadoop_file(spark, output)
     if hadoop_files.exists(target):
         raise FileExistsError(f"{output} already exists")
-    # With its scheme spelt out, the path means the same place on every executor.
-    address = hadoop_files.makeQualified(target).toUri().toASCIIString()
-    files, folder = FileSystem.from_uri(address.replace("s3a://", "s3://"))
+    files, folder = task_file(spark, output)
 
     def store(row: Row) -> None:
         parent = f"{folder}/{row.name}".rpartition("/")[0]
-        draft = f"{parent}/_draft-{uuid4()}"
+        draft = f"{parent}/{DRAFT}{uuid4()}"
         files.create_dir(parent)
         with files.open_output_stream(draft) as file:
             file.write(row.content)
