@@ -1,4 +1,4 @@
-"""Jobs that fill a data folder: with the built-in lookup tables, the port portal's answers and saved pages."""
+"""Jobs that fill a data folder: with the built-in lookup tables, and with the port portal's answers."""
 
 import json
 import logging
@@ -10,17 +10,17 @@ from datetime import UTC, datetime
 from http.client import HTTPException
 from itertools import groupby, islice
 from urllib.error import HTTPError
-from urllib.parse import quote, unquote, urlencode, urlsplit
+from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fairway.plans.extraction import NAMED_IN_LOG, expand_runs
+from fairway.plans.extraction import expand_runs
 from fairway.plans.listings import parse_listings
 from fairway.schema import (
     ALL_PORTS,
@@ -34,9 +34,9 @@ from fairway.schema import (
     PORTAL_ANSWERS,
     PORTAL_CRAWLS,
     PORTS,
-    TABLE_PAGES,
     VERIFIER_LISTS,
 )
+from fairway.sources.markup import likely_among
 from fairway.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -218,13 +218,23 @@ def live_portal_crawl(
     else:
         answers = spark.read.schema(PORTAL_ANSWERS).parquet(f"{data_dir}/portal_answers.parquet")
 
-    def replayed(requests: DataFrame, recorded: DataFrame, body: str) -> DataFrame:
+    def replayed(requests: DataFrame, recorded: DataFrame) -> DataFrame:
         request = ["crawl_id", "address", "attempt"]
         newest_first = Window.partitionBy(request).orderBy(F.desc("answer_id"))
         newest = recorded.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
         # Adaptive execution splits a much-repeated request only if the other side is not already partitioned by it.
-        answered = requests.join(newest.hint("rebalance"), request, "left")
-        return answered.withColumnsRenamed({"body": body, "started_at": "fetched_at"})
+        return requests.join(newest.hint("rebalance"), request, "left").withColumnRenamed("started_at", "fetched_at")
+
+    def land(responses: DataFrame, table: str, schema: str) -> None:
+        *columns, body = StructType.fromDDL(schema).names
+        # A replay chooses its answers without their bodies, which move only here, on their way into the table.
+        if not portal_url:
+            bodies = likely_among(answers, responses, "answer_id").select("answer_id", F.col("body").alias(body))
+            responses = responses.join(bodies, "answer_id", "left")
+        responses.select(*columns, body).write.parquet(f"{output}/{table}.parquet")
+
+    def usable_chars(body: str) -> Column:
+        return F.when((F.col("http_status") == 200) & (F.col(body) != ""), F.length(body))
 
     runs = crawls.withColumns({"run_id": F.col("crawl_id"), "lookup_pkk": F.lit("")})
     batches = (
@@ -236,20 +246,20 @@ def live_portal_crawl(
     # The checkpoints see to it that the portal is asked once, and that every use of a response sees the same id.
     is_page = F.col("address").startswith(PAGE_ADDRESS)
     if portal_url:
-        attempts = portal.fetch(batches, portal.ask_for_listing, f"crawl_id bigint, {LISTING_FETCHES}")
+        attempts = parse_listings(portal.fetch(batches, portal.ask_for_listing, f"crawl_id bigint, {LISTING_FETCHES}"))
     else:
         numbers = F.explode(F.sequence(F.lit(1), F.lit(LISTING_ATTEMPTS)))
         requests = batches.withColumnRenamed("listing_path", "address").withColumn("attempt", numbers)
-        attempts = replayed(requests, answers.where(F.col("address").contains("/")), "payload")
+        recorded = answers.where(F.col("address").contains("/")).withColumnRenamed("body", "payload")
+        attempts = replayed(requests, parse_listings(recorded).select(*answers.drop("body").columns, "usable", "items"))
     first_usable = F.min(F.when(F.col("usable"), F.col("attempt"))).over(Window.partitionBy("request_id"))
     listings = (
-        parse_listings(attempts)
-        .withColumn("first_usable", first_usable)
+        attempts.withColumn("first_usable", first_usable)
         .where(F.col("attempt") <= F.coalesce("first_usable", F.lit(LISTING_ATTEMPTS)))
         .withColumn("listing_id", F.col("request_id") * LISTING_ATTEMPTS + F.col("attempt"))
         .checkpoint()
     )
-    listings.select(StructType.fromDDL(LISTING_FETCHES).names).write.parquet(f"{output}/listing_fetches.parquet")
+    land(listings, "listing_fetches", LISTING_FETCHES)
     has_failed = F.col("first_usable").isNull() & (F.col("attempt") == 1)
     if n_failed := listings.where(has_failed).count():
         log.warning("%d batches got no usable listing; going on without them", n_failed)
@@ -258,15 +268,16 @@ def live_portal_crawl(
     calls = listings.select("crawl_id", "port_code", F.col("fetched_at").alias("started_at"), numbers)
     if portal_url:
         pages = portal.fetch(calls, portal.ask_for_page, f"crawl_id bigint, {DETAIL_PAGES}")
+        pages = pages.withColumn("chars", usable_chars("html"))
     else:
         requests = calls.withColumns({"address": F.concat(F.lit(PAGE_ADDRESS), "nomor_pkk"), "attempt": F.lit(1)})
-        pages = replayed(requests, answers.where(is_page & (F.col("attempt") == 1)), "html")
+        recorded = answers.where(is_page & (F.col("attempt") == 1)).withColumn("chars", usable_chars("body"))
+        pages = replayed(requests, recorded.drop("body"))
     pages = pages.withColumn("page_id", F.monotonically_increasing_id()).checkpoint()
-    pages.select(StructType.fromDDL(DETAIL_PAGES).names).write.parquet(f"{output}/detail_pages.parquet")
+    land(pages, "detail_pages", DETAIL_PAGES)
     log.info("Landed the responses in %s", output)
 
-    usable_chars = F.when((F.col("http_status") == 200) & (F.col("html") != ""), F.length("html"))
-    measured = pages.select("crawl_id", "port_code", "page_id", usable_chars.alias("chars"))
+    measured = pages.select("crawl_id", "port_code", "page_id", "chars")
     return (
         listings.select("crawl_id", "port_code", "attempt", "first_usable")
         .unionByName(measured, allowMissingColumns=True)
@@ -280,49 +291,3 @@ def live_portal_crawl(
             F.coalesce(F.sum("chars"), F.lit(0)).alias("html_chars"),
         )
     )
-
-
-def import_saved_pages(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
-    """Land the ``.html`` and ``.htm`` files below ``folder`` as ``table_pages``, and return that table.
-
-    A page's ``url`` is its path below the folder, by which a later import knows it, and ``fetched_at`` is the time of
-    the file. The text is read as UTF-8 and kept as it is; bytes that are not UTF-8 become U+FFFD. Empty and unreadable
-    files are named in a warning. Like all of Spark's readers, this takes names that start with "." or "_" as hidden.
-    """
-    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    status = root.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(root)
-    if not status.isDirectory():
-        raise NotADirectoryError(folder)
-    root, table = status.getPath(), f"{data_dir}/table_pages.parquet"
-    saved = spark.read.format("binaryFile").load(
-        folder,
-        pathGlobFilter="*.[hH][tT][mM]{,l,L}",
-        recursiveFileLookup=True,
-        ignoreCorruptFiles=True,
-        ignoreMissingFiles=True,
-    )
-    spark.createDataFrame([], TABLE_PAGES).write.mode("ignore").parquet(table)
-    stored = spark.read.schema(TABLE_PAGES).parquet(table)
-
-    first_id = stored.agg(F.greatest(F.max("table_page_id"), F.lit(0))).first()[0] + 1
-    (
-        saved.where(F.col("length") > 0)
-        .withColumn("url", F.substr("path", F.lit(len(root.toString().rstrip("/")) + 2)))
-        .join(stored, "url", "left_anti")
-        .select(
-            (F.monotonically_increasing_id() + first_id).alias("table_page_id"),
-            "url",
-            F.col("modificationTime").alias("fetched_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
-        )
-        .write.parquet(table, "append")
-    )
-    landed = spark.read.schema(TABLE_PAGES).parquet(table)
-
-    # Empty and unreadable files give no row at all, so only the listing that Spark planned the scan from knows of them.
-    start = len(root.toUri().getPath().rstrip("/")) + 1
-    listed = pa.array((unquote(urlsplit(address).path)[start:] for address in saved.inputFiles()), pa.string())
-    passed_over = spark.createDataFrame(pa.table({"url": listed})).join(landed, "url", "left_anti")
-    if named := [row.url for row in passed_over.orderBy("url").take(NAMED_IN_LOG)]:
-        log.warning("%d files are empty or unreadable: %s", passed_over.count(), ", ".join(named))
-    return landed

@@ -1,6 +1,7 @@
-"""Crawls against a made-up portal, which answers from a function or a table, and imports of made-up saved pages."""
+"""Crawls against a made-up portal, which answers from a function or a table."""
 
 import json
+import re
 import threading
 import time
 from collections import Counter
@@ -8,12 +9,12 @@ from collections import Counter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairway.plans import extraction, pages
+from fairway.plans import extraction
 from fairway.schema import CRAWL_RUNS, DETAIL_PAGES, LISTING_FETCHES
 from fairway.sources import portal as portal_jobs
 from fairway.sources.portal import Portal, crawl, crawl_runs, create_lookups, http_get
 from tests.odd_tables import START
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, configured, write_tables
 
 PAGE = """
     <h1>PKK.1 - KM A</h1><table></table>
@@ -91,22 +92,20 @@ def test_a_replayed_crawl_lands_exactly_the_requests_that_it_counts(spark, odd_d
     assert f"{counts['sum(n_failed)']} batches got no usable listing" in caplog.text
 
 
-def test_saved_pages_are_landed_once_and_unchanged_for_the_table_export(spark, tmp_path, caplog):
-    table = "\ufeff <table><tr><th>A</th></tr><tr><td>1 &amp; 2</td></tr></table>\r\n"
-    saved = {"a.html": table, "x=1/deep er/a.html": table, "100% é.HTM": " ", "empty.html": "", "notes.txt": table}
-    for name, text in saved.items():
-        (tmp_path / "saved" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "saved" / name).write_bytes(text.encode())
+def test_a_replay_shuffles_each_body_at_most_once_and_checkpoints_none(spark, odd_dir, monkeypatch):
+    plans, frame = [], type(spark.range(0))
 
-    first = portal_jobs.import_saved_pages(spark, f"{tmp_path}/saved", str(tmp_path)).collect()
-    (tmp_path / "saved/later.Html").write_bytes(b"caf\xe9")
-    second = portal_jobs.import_saved_pages(spark, f"{tmp_path}/saved/", str(tmp_path)).collect()
+    def noting(action):
+        return lambda rows: plans.append(rows._jdf.queryExecution().explainString(formatted)) or action(rows)
 
-    assert {row.url: row.html for row in first} == dict(list(saved.items())[:3])
-    assert sorted(second)[:-1] == sorted(first)
-    assert (max(second).url, max(second).html) == ("later.Html", "caf\ufffd")
-    assert "1 files are empty or unreadable: empty.html" in caplog.text
-    assert_same_rows(pages.table_records_export(spark, str(tmp_path)).select("field_value"), [("1 & 2",)] * 2)
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        portal_jobs.live_portal_crawl(spark, odd_dir)
+
+    moves = [len(re.findall(r"Exchange\nInput .*(?:body|payload|html)#", plan)) for plan in plans]
+    assert moves == [0, 0, 1, 0, 1]
 
 
 def test_a_lookup_that_gets_no_answer_is_landed_as_a_failure(spark, tmp_path):
