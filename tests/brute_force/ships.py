@@ -6,6 +6,7 @@ import re
 
 from tests.brute_force import grouped
 from tests.brute_force.pages import captain
+from tests.brute_force.pages import read as read_page
 
 TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "list", type(None): "null"}
 
@@ -98,3 +99,15 @@ def ship_identity_groups(tables):
     for group in groups:
         ids = [value for kind, value in group if kind == "export"]
         yield from ((export_id, min(ids), len(ids), sum(kind == "imo" for kind, _ in group)) for export_id in ids)
+
+
+def board_ship_sightings(tables):
+    sightings = {}
+    for page in sorted(tables["table_pages"], key=lambda page: (page["fetched_at"], page["table_page_id"])):
+        rows = [cells for table in read_page(page["html"] or "").texts for cells in table]
+        for text, cells in {text: cells for cells in reversed(rows) for text in cells}.items():
+            sightings.setdefault(text, []).append((page["fetched_at"], page["url"], " | ".join(cells)))
+    for imo, ship, *_ in ship_register(tables):
+        own = sightings.get(ship, [])
+        seen = (own[0][0], *own[-1]) if own else [None] * 4
+        yield imo, ship, len(own), len({url for _, url, _ in own}), *seen
