@@ -235,9 +235,14 @@ def pilotage_rows(pages: DataFrame, verifier_lists: DataFrame, *, current_only:
     left out, as it is in the archive. The label says whether the verifier is exactly one on the extraction's list.
     With ``current_only``, a call is reported by its newest page or not at all.
     """
+    return outlined_pilotage_rows(outline_pages(pages, *FETCH_KEYS), verifier_lists, current_only=current_only)
+
+
+def outlined_pilotage_rows(outlines: DataFrame, verifier_lists: DataFrame, *, current_only: bool = False) -> DataFrame:
+    """``pilotage_rows`` of pages that are parsed already."""
     listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST).distinct()
     first_departure = F.slice(page_services("departure"), 1, 1)
-    outlines = outline_pages(pages, *FETCH_KEYS).select("*", F.inline_outer(first_departure))
+    outlines = outlines.select("*", F.inline_outer(first_departure))
     # A page without pilotage is read no further. It keeps a blank row, since it may supersede a page that has some.
     if_piloted = F.when(F.col("layanan") == PILOTAGE, F.array(F.struct(outlines.drop(*FETCH_KEYS).columns)))
     rows = (

@@ -1,6 +1,7 @@
 """Jobs on the services that a call goes through: arrival permits, pilotage, towage and departure clearance.
 
-Services always stand in the order in which the page lists them, never in the order of their times.
+Services always stand in the order in which the page lists them, never in the order of their times. A job that is given
+a ``store`` of parsed pages reads that in place of the markup.
 """
 
 import logging
@@ -23,7 +24,6 @@ from fairway.schema import (
     ARRIVAL_TYPE,
     DEPARTURE_SERVICES,
     DEPARTURE_TYPE,
-    DETAIL_PAGES,
     EXTRACT_LIST,
     LISTED,
     PILOTAGE,
@@ -32,7 +32,8 @@ from fairway.schema import (
     TONNAGES_KEY,
     VERIFIER_LISTS,
 )
-from fairway.sources.markup import FETCH_KEYS, newest_per_call, outline_pages, usable_pages
+from fairway.sources.markup import FETCH_KEYS, newest_per_call
+from fairway.sources.page_store import read_outlines
 from fairway.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -44,19 +45,16 @@ WORK_ORDER_MARKER = "SPK"
 CALL_COLUMNS = REPORT_COLUMNS[: REPORT_COLUMNS.index("tipe")]
 
 
-def service_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_records(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """List every service line of every usable page, with its phase and its nine fields as text."""
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
-    return outline_pages(usable_pages(fetches), "page_id").select("page_id", F.inline(page_services()))
+    return read_outlines(spark, data_dir, store, "page_id").select("page_id", F.inline(page_services()))
 
 
-def phase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def phase_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Sum up each usable page's arrival and its departure: all statuses in order, and the first service's fields."""
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
-
     first = F.get("in_phase", 0)
     return (
-        outline_pages(usable_pages(fetches), "page_id")
+        read_outlines(spark, data_dir, store, "page_id")
         .select("page_id", page_services("arrival", "departure").alias("services"))
         .withColumn("phase", F.explode(F.lit(["arrival", "departure"])))
         .withColumn("in_phase", F.filter("services", lambda service: service["phase"] == F.col("phase")))
@@ -70,16 +68,14 @@ def phase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def service_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_unpivot(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Flatten each titled page into report rows for all its services, not only pilotage.
 
     The arrival and the departure get one row each, which stands for their first service and is blank without one.
     Every other service gets its own. Only a work order with a document number has an order number and time.
     """
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
-
     calls = (
-        outline_pages(usable_pages(fetches), "page_id")
+        read_outlines(spark, data_dir, store, "page_id")
         .transform(with_title)
         .where(F.col("title").isNotNull())
         .withColumn("facts", fact_tables())
@@ -113,19 +109,18 @@ def service_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def all_pilotage_services(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_pilotage_services(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """List every pilotage service on the calls' titled current pages; ``in_report`` marks the one that is reported.
 
     The report misses the others because another departure service comes before them.
     """
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
 
     listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST).distinct()
     departures = F.transform(page_services("departure"), lambda service, place: service.withField("place", place))
     pilotage = F.filter(departures, lambda service: service["layanan"] == PILOTAGE)
     return (
-        outline_pages(usable_pages(fetches), *FETCH_KEYS)
+        read_outlines(spark, data_dir, store, *FETCH_KEYS)
         .transform(with_title)
         .select(*FETCH_KEYS, F.when(F.col("title").isNotNull(), pilotage).alias("pilotage"))
         .transform(newest_per_call)
@@ -145,13 +140,12 @@ def all_pilotage_services(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hidden_pilotage_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+def hidden_pilotage_by_port(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Show for each port how many piloted calls the report misses, and how that shifts the listed operator's share.
 
     A call counts once, with the first pilotage service on its titled current page. ``reported_share`` is the share
     among the calls that reach the report, and ``full_share`` that among all of them.
     """
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
 
     listed = verifier_lists.where(F.col("list_name") == EXTRACT_LIST).distinct()
@@ -159,7 +153,7 @@ def hidden_pilotage_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     in_report = F.get("departures", 0)["layanan"] == PILOTAGE
     is_listed = F.col("verifier").isNotNull().cast("int")
     return (
-        outline_pages(usable_pages(fetches), *FETCH_KEYS, "port_code")
+        read_outlines(spark, data_dir, store, *FETCH_KEYS, "port_code")
         .transform(with_title)
         .withColumn("departures", F.when(F.col("title").isNotNull(), page_services("departure")))
         .withColumns({"in_report": in_report, "verifikator": first_pilotage["verifikator"]})
@@ -176,7 +170,9 @@ def hidden_pilotage_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def service_status_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def service_status_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None
+) -> DataFrame:
     """Write a table of the statuses that each call's services went through, and from when to when each was seen.
 
     A page counts with its first line of each service. A version is a run of successive fetches that show one status; it
@@ -184,7 +180,6 @@ def service_status_history(spark: SparkSession, data_dir: str, output: str | Non
     """
     shared = ensure_checkpoint_dir(spark)
     output = output or f"{shared}/status-history-{uuid4()}"
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     service, fetch_order = ["nomor_pkk", "layanan"], ["fetched_at", "page_id"]
 
     def first_line(code: Column) -> Column:
@@ -192,7 +187,7 @@ def service_status_history(spark: SparkSession, data_dir: str, output: str | Non
 
     # Slicing samples its input before it shuffles it; without this checkpoint every page would be parsed twice.
     observations = (
-        outline_pages(usable_pages(fetches), "nomor_pkk", *fetch_order)
+        read_outlines(spark, data_dir, store, "nomor_pkk", *fetch_order)
         .withColumn("services", page_services())
         .select("nomor_pkk", *fetch_order, F.inline(F.transform(F.array_distinct("services.layanan"), first_line)))
         .select(*service, *fetch_order, "status")
@@ -221,12 +216,11 @@ def service_status_history(spark: SparkSession, data_dir: str, output: str | Non
     return spark.read.schema(history.schema).parquet(output)
 
 
-def service_approval_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_approval_times(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Measure how long each port takes to approve each kind of service, going by the calls' current pages.
 
     A service is timed if both its times can be read and the approval is not before the request.
     """
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
 
     def timed(service: Column) -> Column:
         requested_at, approved_at = portal_time(service["waktu_permohonan"]), portal_time(service["waktu_persetujuan"])
@@ -234,7 +228,7 @@ def service_approval_times(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(service["layanan"].alias("layanan"), wait.alias("wait"))
 
     waits = (
-        outline_pages(usable_pages(fetches), *FETCH_KEYS, "port_code")
+        read_outlines(spark, data_dir, store, *FETCH_KEYS, "port_code")
         .withColumn("services", F.transform(page_services(), timed))
         .transform(newest_per_call)
         .select(F.coalesce("port_code", F.lit("")).alias("port_code"), F.inline("services"))
@@ -244,16 +238,15 @@ def service_approval_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.withColumnRenamed("n_rows", "n_services").drop("max_seconds")
 
 
-def service_sequence_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_sequence_variants(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count the paths that calls take through arrival and departure services, and mark those that hide pilotage.
 
     A path hides pilotage from the report if it has some, but another departure service comes first.
     """
     ensure_checkpoint_dir(spark)
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
 
     variants = (
-        outline_pages(usable_pages(fetches), *FETCH_KEYS)
+        read_outlines(spark, data_dir, store, *FETCH_KEYS)
         .withColumn("service_path", F.array_join(page_services("arrival", "departure")["layanan"], ">"))
         .transform(newest_per_call)
         .groupBy("service_path")

@@ -72,6 +72,7 @@ LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # A call, and what tells its fetches apart.
 FETCH_KEYS = ["nomor_pkk", "page_id", "fetched_at"]
+IS_USABLE = "http_status = 200 AND html != ''"
 
 # The most 64-bit words in a Bloom filter. With ten million keys in it, it passes one other key in fifty.
 FILTER_WORDS = 2**21
@@ -96,7 +97,7 @@ def usable_pages(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFra
     Pages compress so well that one input split can hold minutes of parsing. A table with a split for every core stays
     where it is, so a large one is never shuffled. Given the ``wanted`` calls, nearly all others are dropped first.
     """
-    pages = fetches.where((F.col("http_status") == 200) & (F.col("html") != ""))
+    pages = fetches.where(IS_USABLE)
     if wanted is not None:
         pages = likely_among(pages, wanted, "nomor_pkk")
     cores = fetches.sparkSession.sparkContext.defaultParallelism

@@ -8,6 +8,7 @@ from functools import cache, cached_property
 from itertools import groupby
 
 from tests.brute_force import grouped, label
+from tests.brute_force.csv_files import HEADERS
 from tests.brute_force.tree import parse
 
 PHASES = dict.fromkeys(["RPKRO", "PPK", "PKK", "SPM"], "arrival")
@@ -287,3 +288,28 @@ def table_records_export(tables):
 def table_key_union(tables):
     for at, (name, uses) in enumerate(grouped(table_records_export(tables), lambda field: field[2]).items()):
         yield name, at, uses[0][0], len(uses), len({use[0] for use in uses})
+
+
+def table_records(tables) -> list[dict]:
+    by_record = grouped(table_records_export(tables), lambda field: field[:2])
+    return [dict(field[2:] for field in fields) for fields in by_record.values()]
+
+
+def named_files_publish(tables):
+    for at, row in enumerate(sorted(tables["report_rows"], key=lambda row: row["row_id"])):
+        yield "report.csv", at, "|".join(HEADERS), "|".join(value or "" for value in list(row.values())[2:])
+    for at, record in enumerate(table_records(tables)):
+        yield "records.json", at, "|".join(record), "|".join(record.values())
+
+
+def parsed_page_store(tables):
+    fetches = [fetch for fetch in tables["detail_pages"] if fetch["http_status"] == 200 and fetch["html"]]
+    fetches.sort(key=lambda fetch: (fetch["fetched_at"], fetch["page_id"]))
+    newest = {fetch["nomor_pkk"]: fetch for fetch in fetches}
+    for html, copies in grouped(fetches, lambda fetch: fetch["html"]).items():
+        page, parsed_in = read(html), 1 if f"{copies[0]['fetched_at']:%Y-%m}" < "2025-07" else 2
+        n_cells = sum(len(cells) for rows in page.texts for cells in rows)
+        counts = len(page.root.below("#piece")), n_cells, len(page.facts(0)) + len(page.facts(1)), len(page.services)
+        for fetch in copies:
+            own = fetch["page_id"], fetch["nomor_pkk"], parsed_in, len(copies), newest[fetch["nomor_pkk"]] is fetch
+            yield *own, page.title and page.title[0], *counts
