@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fairway.functions.call_page import pilotage_rows
+from fairway.functions.call_page import outlined_pilotage_rows, pilotage_rows
 from fairway.functions.values import utc_date
 from fairway.plans.listings import parse_listings
 from fairway.schema import (
@@ -34,8 +34,9 @@ from fairway.schema import (
     VERIFIER_LISTS,
     WHOLE_YEAR,
 )
-from fairway.sources.csv_files import CSV_WRITE_OPTIONS
+from fairway.sources.csv_files import CSV_WRITE_OPTIONS, is_file_name, write_csv
 from fairway.sources.markup import usable_pages
+from fairway.sources.page_store import PageStore, open_store
 from fairway.sources.storage import ensure_checkpoint_dir, live_versions, read_keyed_table, upsert
 
 log = logging.getLogger(__name__)
@@ -61,15 +62,17 @@ def pilotage_report(
     months: Sequence[int] = WHOLE_YEAR,
     kinds: Sequence[str] = BOTH_KINDS,
     output: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Write the report of the chosen batches as CSV: one row per listed call whose page shows a pilotage order.
 
-    An empty ``months`` means January through the current month. Nothing is written if there are no rows.
+    An empty ``months`` means January through the current month. An ``output`` that ends in ".csv" is one file, in the
+    order of the call numbers. Nothing is written if there are no rows. With a ``store``, no page is parsed.
     """
     shared = ensure_checkpoint_dir(spark)
     output = output or f"{shared}/pilotage-report-{uuid4()}"
     fetches = spark.read.schema(LISTING_FETCHES).parquet(f"{data_dir}/listing_fetches.parquet")
-    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    pages = _pages(spark, data_dir, store)
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
     if not ports or ALL_PORTS in ports:
         chosen_ports = spark.read.schema(PORTS).parquet(f"{data_dir}/ports.parquet")
@@ -90,14 +93,27 @@ def pilotage_report(
 
     n_rows = report.count()
     if n_rows:
-        report.toDF(*REPORT_HEADERS).write.options(**CSV_WRITE_OPTIONS).csv(output)
+        write_csv(report.orderBy(REPORT_COLUMNS) if is_file_name(output) else report, REPORT_HEADERS, output)
         log.info("Saved %d rows to %s", n_rows, output)
     else:
         log.info("No rows to save")
     return report
 
 
-def extract_listed_calls(fetches: DataFrame, pages: DataFrame, verifier_lists: DataFrame) -> DataFrame:
+def _pages(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame | PageStore:
+    if store:
+        return open_store(spark, store)
+    return spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+
+
+def _current_rows(pages: DataFrame | PageStore, calls: DataFrame, verifier_lists: DataFrame) -> DataFrame:
+    """The report rows of the current pages of ``calls``, and perhaps of a few others."""
+    if isinstance(pages, PageStore):
+        return outlined_pilotage_rows(pages.current_outlines(calls), verifier_lists)
+    return pilotage_rows(usable_pages(pages, wanted=calls), verifier_lists, current_only=True)
+
+
+def extract_listed_calls(fetches: DataFrame, pages: DataFrame | PageStore, verifier_lists: DataFrame) -> DataFrame:
     """Every entry of the listings ``fetches`` with the report row of its call's current page, null if there is none.
 
     Listings that cannot be used are counted in a warning and passed over. The pages of listed calls are parsed where
@@ -110,7 +126,7 @@ def extract_listed_calls(fetches: DataFrame, pages: DataFrame, verifier_lists: D
     entries = listings.select("listing_id", *BATCH_KEYS, F.posexplode("items").alias("item_index", "nomor_pkk"))
     entries = entries.where(F.col("nomor_pkk").isNotNull())
 
-    rows = pilotage_rows(usable_pages(pages, wanted=entries), verifier_lists, current_only=True)
+    rows = _current_rows(pages, entries, verifier_lists)
     # Adaptive execution splits a much-listed call only if the other side is not already partitioned by the join key.
     return entries.join(rows.drop("fetched_at", "page_id").hint("rebalance"), "nomor_pkk", "left")
 
@@ -252,32 +268,40 @@ def pilotage_report_resume(
 
 
 def single_call_report(
-    spark: SparkSession, data_dir: str, call_number: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    call_number: str | None = None,
+    output: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Write the report row of ``call_number``, or of every call that a stored run looks up, to a folder named for it.
 
-    The call need not be listed anywhere. For a call without a row, a warning is logged and nothing is written.
+    The call need not be listed anywhere. For a call without a row, a warning is logged and nothing is written. An
+    ``output`` that ends in ".csv" is one file for all. With a ``store``, only the calls' buckets are read.
     """
     shared = ensure_checkpoint_dir(spark)
     output = output or f"{shared}/call-reports-{uuid4()}"
-    pages = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
+    pages = _pages(spark, data_dir, store)
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
     if call_number:
-        lookups = spark.createDataFrame([(0, call_number)], "run_id bigint, nomor_pkk string")
-        pages = usable_pages(pages.where(F.col("nomor_pkk") == call_number))
+        lookups = spark.range(1, numPartitions=1).select("id", F.lit(call_number)).toDF("run_id", "nomor_pkk")
+        pages = pages if store else pages.where(F.col("nomor_pkk") == call_number)
     else:
         runs = spark.read.schema(CRAWL_RUNS).parquet(f"{data_dir}/crawl_runs.parquet")
         lookups = runs.where(F.col("lookup_pkk") != "").select("run_id", F.col("lookup_pkk").alias("nomor_pkk"))
-        pages = usable_pages(pages, wanted=lookups)
 
     found = (
-        pilotage_rows(pages, verifier_lists, current_only=True)
+        _current_rows(pages, lookups, verifier_lists)
         .join(lookups, "nomor_pkk", "left_semi")
         .select("nomor_pkk", *REPORT_COLUMNS)
         .checkpoint()
     )
     if not found.isEmpty():
-        found.toDF("nomor_pkk", *REPORT_HEADERS).write.options(**CSV_WRITE_OPTIONS).partitionBy("nomor_pkk").csv(output)
+        if is_file_name(output):
+            write_csv(found.orderBy("nomor_pkk").drop("nomor_pkk"), REPORT_HEADERS, output)
+        else:
+            named = found.toDF("nomor_pkk", *REPORT_HEADERS)
+            named.write.options(**CSV_WRITE_OPTIONS).partitionBy("nomor_pkk").csv(output)
         log.info("Saved the calls that were found to %s", output)
 
     not_found = lookups.join(found, "nomor_pkk", "left_anti")

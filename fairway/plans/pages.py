@@ -1,7 +1,7 @@
 """Jobs that read landed HTML pages: the calls' detail pages, and other portal pages with a table worth saving.
 
 A detail page is usable if it was fetched with status 200 and is not empty. Unless a job says otherwise, every usable
-fetch counts, refetches included.
+fetch counts, refetches included. A job that is given a ``store`` of parsed pages reads that in place of the markup.
 """
 
 import logging
@@ -25,8 +25,10 @@ from fairway.functions.call_page import (
 from fairway.functions.values import CAPTAIN_LABELS, clean_captain, utc_date
 from fairway.operators.ordered import running_window
 from fairway.schema import DETAIL_PAGES, PILOTAGE, TABLE_PAGES, TONNAGES_KEY
-from fairway.sources.csv_files import CSV_WRITE_OPTIONS, QUOTED_BLANK, widen_cells
+from fairway.sources.csv_files import sparse_csv_lines, write_csv_lines
 from fairway.sources.markup import FETCH_KEYS, likely_among, newest_per_call, outline_pages, usable_pages
+from fairway.sources.page_store import read_outlines
+from fairway.sources.single_file import write_json_array
 from fairway.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -37,10 +39,9 @@ UNREADABLE_PAGES = ["fetch_failed", "empty_page", "no_title", "no_tables"]
 FIELD_ORDER = ["table_page_id", "record_index", "place"]
 
 
-def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_text(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Read every page, however broken, as its visible text, and count its pieces of text and its tables."""
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
-    return outline_pages(usable_pages(fetches), "page_id").select(
+    return read_outlines(spark, data_dir, store, "page_id").select(
         "page_id",
         F.size("pieces").alias("n_pieces"),
         F.size("tables").alias("n_tables"),
@@ -48,11 +49,10 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_titles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find each page's title and split it into call number and ship name. A page without a title gives no row."""
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     return (
-        outline_pages(usable_pages(fetches), "page_id")
+        read_outlines(spark, data_dir, store, "page_id")
         .transform(with_title)
         .where(F.col("title").isNotNull())
         .select("page_id", "title", "title_source", "no_pkk", "nama_kapal")
@@ -68,23 +68,20 @@ def captain_badge() -> Column:
     return F.coalesce(beside_label, F.when(first_badge != "", first_badge))
 
 
-def captain_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def captain_names(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Take each page's captain from the badge nearest to a captain label, as the badge has it and cleaned."""
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     return (
-        outline_pages(usable_pages(fetches), "page_id", with_badges=True)
+        read_outlines(spark, data_dir, store, "page_id", with_badges=True)
         .select("page_id", captain_badge().alias("badge_text"))
         .withColumn("captain", clean_captain(F.col("badge_text")))
     )
 
 
-def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_table_cells(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Break all tables of every page into cells. A nested table's cells also appear under the rows around it."""
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
-
     table, row, cell = F.col("table"), F.col("row"), F.col("cell")
     return (
-        outline_pages(usable_pages(fetches), "page_id")
+        read_outlines(spark, data_dir, store, "page_id")
         .select("*", F.posexplode("tables").alias("table_index", "table"))
         .select("*", F.posexplode(F.slice("rows", table["start"] + 1, table["size"])).alias("row_index", "row"))
         .select("*", F.posexplode(F.slice("cells", row["start"] + 1, row["size"])).alias("cell_index", "cell"))
@@ -99,11 +96,10 @@ def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_facts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Read each page's ship table and dates table as keys and values; a key that repeats keeps its last value."""
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     return (
-        outline_pages(usable_pages(fetches), "page_id")
+        read_outlines(spark, data_dir, store, "page_id")
         .select("page_id", F.posexplode(fact_tables()).alias("table_index", "facts"))
         .select("page_id", "table_index", F.posexplode("facts").alias("fact_index", "fact"))
         .select(
@@ -116,37 +112,32 @@ def page_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ship_particulars(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_particulars(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Split each page's ship facts into company, flag, identifiers, tonnages, drafts and dimensions, all as text."""
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
-
     parts = [name for names in COMPOSITE_FACTS.values() for name in names]
     return (
-        outline_pages(usable_pages(fetches), "page_id")
+        read_outlines(spark, data_dir, store, "page_id")
         .withColumn("facts", fact_tables())
         .transform(with_particulars, *COMPOSITE_FACTS)
         .select("page_id", "nama_perusahaan", *parts)
     )
 
 
-def call_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_schedule(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find each page's estimated arrival and departure, how each was found, its route type and its next stop."""
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     return (
-        outline_pages(usable_pages(fetches), "page_id")
+        read_outlines(spark, data_dir, store, "page_id")
         .withColumn("facts", fact_tables())
         .transform(with_schedule)
         .select("page_id", "eta", "eta_source", "etd", "etd_source", "jenis_trayek", "singgah")
     )
 
 
-def call_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_cards(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Sum up each call from its current page: title, captain, estimates, and one line per ship fact."""
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
-
     fact_lines = F.transform(F.get("facts", SHIP_TABLE), lambda fact: F.concat_ws(": ", fact["key"], fact["value"]))
     return (
-        outline_pages(usable_pages(fetches), *FETCH_KEYS, with_badges=True)
+        read_outlines(spark, data_dir, store, *FETCH_KEYS, with_badges=True)
         .transform(with_title)
         .withColumn("facts", fact_tables())
         .transform(with_schedule)
@@ -201,16 +192,15 @@ def page_validation(spark: SparkSession, data_dir: str, output: str | None = Non
     return outcomes
 
 
-def page_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_layout_drift(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Track the portal's page layouts by month, to notice a new one before it fills the report with blanks.
 
     A layout is the place of the title together with the set of keys in the ship table.
     """
     ensure_checkpoint_dir(spark)
-    fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
 
     layouts = (
-        outline_pages(usable_pages(fetches), "fetched_at")
+        read_outlines(spark, data_dir, store, "fetched_at")
         .transform(with_title)
         .withColumn("facts", fact_tables())
         .transform(with_particulars, TONNAGES_KEY)
@@ -268,11 +258,14 @@ def first_table_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def table_records_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def table_records_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_files: bool = False
+) -> DataFrame:
     """Save the records of each table page's first table as JSON lines and as CSV, and return their fields.
 
     A JSON record has only its own fields. The CSV is headed by all field names in the order in which they are first
-    seen, and leaves absent fields blank. Without records nothing is written.
+    seen, and leaves absent fields blank. Both are folders of parts, or ``as_files`` the plain, ordered files
+    ``records.json``, which is one array, and ``records.csv``. Without records nothing is written.
     """
     shared = ensure_checkpoint_dir(spark)
     output = output or f"{shared}/table-records-{uuid4()}"
@@ -286,13 +279,16 @@ def table_records_export(spark: SparkSession, data_dir: str, output: str | None
         .orderBy("first_seen")
         .select("field_name")
     )
-    cells = records.select(F.map_from_entries("fields").alias("cells"))
-    wide, headers = widen_cells(cells, names)
+    cells = records.orderBy("table_page_id", "record_index") if as_files else records
+    cells = cells.select(F.col("fields").alias("cells"))
+    lines, headers = sparse_csv_lines(cells, names)
 
     if headers:
-        cells.select(F.to_json("cells")).write.text(f"{output}/json")
-        blank = QUOTED_BLANK if len(headers) == 1 else ""
-        wide.toDF(*headers).write.options(**CSV_WRITE_OPTIONS).csv(f"{output}/csv", emptyValue=blank)
+        if as_files:
+            write_json_array(cells, f"{output}/records.json")
+        else:
+            cells.select(F.to_json(F.map_from_entries("cells"))).write.text(f"{output}/json")
+        write_csv_lines(lines, headers, f"{output}/records.csv" if as_files else f"{output}/csv", byte_order_mark=False)
         log.info("Saved the table records to %s", output)
     else:
         log.info("No table records to save")

@@ -28,17 +28,25 @@ from fairway.schema import (
 from fairway.sources.csv_files import (
     BYTE_ORDER_MARK,
     CSV_READ_OPTIONS,
-    CSV_WRITE_OPTIONS,
+    csv_lines,
+    is_file_name,
     parse_csv_files,
+    quote_field,
     read_text_csv,
+    write_csv,
+    write_csv_lines,
 )
-from fairway.sources.storage import ensure_checkpoint_dir, replacing, write_as_files
+from fairway.sources.file_tree import list_files, read_files
+from fairway.sources.storage import ensure_checkpoint_dir, hadoop_file, replacing, write_as_files
 
 log = logging.getLogger(__name__)
 
 # The columns that relabelling needs: verifier, service and label.
 REQUIRED_HEADERS = ["Verifikator", "Layanan", "Kategori SPK"]
 
+# One operator has a few dozen spellings. A list this long is a mistake.
+MAX_SPELLINGS = 100_000
+
 # How many of the files that were passed over are named in the log.
 NAMED_IN_LOG = 20
 
@@ -51,7 +59,7 @@ def report_csv_export(spark: SparkSession, data_dir: str, output: str | None = N
     """Publish the archive as the CSV that dashboards and spreadsheets load, and return it as it reads back.
 
     Every file starts with a byte-order mark and the header. Null and ``''`` are both written blank; every other value
-    survives unchanged. Nothing is written if there are no rows.
+    survives unchanged. An ``output`` that ends in ".csv" is one file. Nothing is written if there are no rows.
     """
     output = output or f"{ensure_checkpoint_dir(spark)}/report-{uuid4()}"
     archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
@@ -62,49 +70,55 @@ def report_csv_export(spark: SparkSession, data_dir: str, output: str | None = N
     # Each file will be read by a single task, so there should be one for every core.
     if archive.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
         archive = archive.repartition(spark.sparkContext.defaultParallelism, "row_id")
-    headers = [BYTE_ORDER_MARK + REPORT_HEADERS[0], *REPORT_HEADERS[1:]]
-    archive.select(REPORT_COLUMNS).toDF(*headers).write.options(**CSV_WRITE_OPTIONS).csv(output)
+    write_csv(archive.select(REPORT_COLUMNS), REPORT_HEADERS, output, byte_order_mark=True)
     log.info("Published the archive to %s", output)
-    return spark.read.schema(REPORT).options(**CSV_READ_OPTIONS).csv(output)
+    return _read_report(spark, output)
+
+
+def _read_report(spark: SparkSession, path: str) -> DataFrame:
+    if is_file_name(path):
+        return read_text_csv(spark, path)[0].toDF(*REPORT_COLUMNS)
+    return spark.read.schema(REPORT).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def relabel_csv(spark: SparkSession, path: str, data_dir: str | None = None) -> dict[str, int]:
     """Relabel the CSV report at ``path``, a file or a folder, in place, and return the row counts.
 
-    A report that is malformed or lacks a needed column is refused, and a run that fails leaves the report as it was.
-    The previous report is kept beside the new one, because the rows filtered out exist nowhere else. The list of the
-    operator's spellings is the one in ``data_dir``, or else the built-in one.
+    A file of any size stays one file, and rows keep their order. A report that is malformed, is not UTF-8 or lacks a
+    needed column is refused, and a run that fails leaves the report as it was. The previous report is kept beside the
+    new one, because the rows filtered out exist nowhere else. The list of the operator's spellings is the one in
+    ``data_dir``, or else the built-in one.
     """
     report, headers = read_text_csv(spark, path)
     for header in REQUIRED_HEADERS:
         if header not in headers:
             raise MissingColumnError(f"The report has no column {header!r}")
     verifier, service, label = (report.columns[headers.index(header)] for header in REQUIRED_HEADERS)
-    if data_dir:
-        verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
-    else:
-        verifier_lists = F.broadcast(spark.createDataFrame(BUILT_IN_VERIFIERS, VERIFIER_LISTS))
+    # As part of the plan, the list cannot upset the order of the rows, which a join could.
+    spellings = _verifier_lists(spark, data_dir).where(F.col("list_name") == RELABEL_LIST).take(MAX_SPELLINGS + 1)
+    if len(spellings) > MAX_SPELLINGS:
+        raise ValueError(f"The list of the operator's spellings has more than {MAX_SPELLINGS:,} entries")
 
     before, after = Observation(), Observation()
-    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST).distinct()
     relabelled = (
         report.observe(before, F.count("*").alias("rows_before"))
         .where(F.col(service) == PILOTAGE)
         .withColumns({name: null_if_missing(F.col(name)) for name in report.columns})
-        .join(listed, F.col(verifier) == F.col("verifier"), "left")
-        .withColumn(label, F.when(F.col("verifier").isNotNull(), LISTED).otherwise(RIVAL))
-        .select(report.columns)
+        .withColumn(label, F.when(F.col(verifier).isin([row.verifier for row in spellings]), LISTED).otherwise(RIVAL))
         .observe(
             after,
             F.count("*").alias("rows_after"),
             F.count_if(F.col(label) == LISTED).alias(LISTED),
             F.count_if(F.col(label) == RIVAL).alias(RIVAL),
         )
-        .toDF(BYTE_ORDER_MARK + headers[0], *headers[1:])
     )
 
-    with replacing(spark, path) as draft:
-        relabelled.write.options(**CSV_WRITE_OPTIONS).csv(draft)
+    files, target = hadoop_file(spark, path)
+    if files.isFile(target):
+        write_csv_lines(csv_lines(relabelled), headers, path, as_file=True)
+    else:
+        with replacing(spark, path) as draft:
+            write_csv_lines(csv_lines(relabelled), headers, draft, as_file=False)
     counts = before.get | after.get
     log.info("Relabelled %s: %s", path, counts)
     return counts
@@ -117,7 +131,7 @@ def report_relabel(spark: SparkSession, data_dir: str, output: str | None = None
     if published.isEmpty():
         return published
     relabel_csv(spark, output, data_dir)
-    return spark.read.schema(REPORT).options(**CSV_READ_OPTIONS).csv(output)
+    return _read_report(spark, output)
 
 
 def csv_folder_relabel(
@@ -136,42 +150,33 @@ def csv_folder_relabel(
 
 
 def relabel_folder(spark: SparkSession, folder: str, output: str, data_dir: str | None = None) -> DataFrame:
-    """Relabel the ``*.csv`` files below a folder into ``output``, each under its own header.
+    """Relabel the ``.csv`` files below a folder, whatever their names, into ``output``, each under its own header.
 
     Each keeps its path below the folder, and its id is the hash of that. A file is read whole, so this is for many
     small ones; ``relabel_csv`` takes a large one. The list of the operator's spellings is the one in ``data_dir``, or
     else the built-in one.
     """
-    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    status = root.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(root)
-    if not status.isDirectory():
-        raise NotADirectoryError(folder)
-    found = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    if data_dir:
-        verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
-    else:
-        verifier_lists = F.broadcast(spark.createDataFrame(BUILT_IN_VERIFIERS, VERIFIER_LISTS))
+    found = read_files(list_files(spark, folder, [".csv"]), folder)
 
-    name = F.substr("path", F.lit(len(status.getPath().toString().rstrip("/")) + 2))
-    files = found.select(
-        F.xxhash64(name).alias("file_id"),
-        name.alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
-    )
-    return relabel_files(files, verifier_lists, output, F.col("file_name"))
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    refusal = F.coalesce("problem", F.when(text.isNull(), "not_utf8"))
+    files = found.select(F.xxhash64("name"), "name", text, refusal).toDF("file_id", "file_name", "csv_text", "problem")
+    return relabel_files(files, _verifier_lists(spark, data_dir), output, F.col("file_name"))
+
+
+def _verifier_lists(spark: SparkSession, data_dir: str | None) -> DataFrame:
+    if data_dir:
+        return spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    return F.broadcast(spark.createDataFrame(BUILT_IN_VERIFIERS, VERIFIER_LISTS))
 
 
 def relabel_files(files: DataFrame, verifier_lists: DataFrame, output: str, new_name: Column | None) -> DataFrame:
     """Write each of ``files`` that can be relabelled to ``output``, and return every file's outcome and row counts.
 
-    The outcome is ``rewritten``, or else why the file is refused: ``empty``, ``malformed`` or ``missing_column``.
-    A file is stored under its ``new_name``; without one, all go into one Parquet table.
+    The outcome is ``rewritten``, or else why the file is refused: ``empty``, ``malformed``, ``missing_column`` or the
+    ``problem`` that it came with. A file is stored under its ``new_name``; without one, all go into one Parquet table.
     """
 
-    def quote(field: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike('[",\r\n]'), quoted).otherwise(field)
-
     def new_field(at: Column) -> Column:
         return F.when(at == F.col("label_at"), F.col("label")).otherwise(null_if_missing(F.get("fields", at)))
 
@@ -204,7 +209,7 @@ def relabel_files(files: DataFrame, verifier_lists: DataFrame, output: str, new_
         .join(listed, null_if_missing(F.get("fields", "verifier_at")) == F.col("verifier"), "left")
         .withColumn("label", F.when(is_record, F.when(F.col("verifier").isNotNull(), LISTED).otherwise(RIVAL)))
         .withColumn("fields", F.when(is_record, new_fields).otherwise(F.col("fields")))
-        .withColumn("line", F.array_join(F.transform("fields", quote), ",", null_replacement=""))
+        .withColumn("line", F.array_join(F.transform("fields", quote_field), ",", null_replacement=""))
     )
 
     # Gathering a file's lines takes no more room than the one cell that they came from.

@@ -24,7 +24,7 @@ from fairway.functions.values import WHITE_SPACE, WHOLE_NUMBER, clean_captain, n
 from fairway.operators.ordered import running_window
 from fairway.plans.archive import build_orders
 from fairway.schema import COMPANY_KEY, IDENTIFIERS_KEY, REPORT_ROWS, SHIP_EXPORTS, TONNAGES_KEY, VERIFIER_LISTS
-from fairway.sources.csv_files import BYTE_ORDER_MARK, CSV_WRITE_OPTIONS, QUOTED_BLANK, read_text_csv, widen_cells
+from fairway.sources.csv_files import csv_lines, read_text_csv, sparse_csv_lines, write_csv_lines
 from fairway.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,8 @@ def ship_info_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def ship_info_expand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the exports as CSV with one column per key found in their packed cells, and return the cells added.
 
-    The exports keep whatever other columns they have, so a table without packed cells is copied unchanged.
+    The exports keep whatever other columns they have, so a table without packed cells is copied unchanged. An
+    ``output`` that ends in ".csv" is one file.
     """
     shared = ensure_checkpoint_dir(spark)
     output = output or f"{shared}/ship-exports-{uuid4()}"
@@ -77,9 +78,7 @@ def ship_info_expand(spark: SparkSession, data_dir: str, output: str | None = No
 
     own_columns = exports.drop("ship_info").columns
     unpacked = unpack_cells(exports).select(*own_columns, "leaves").checkpoint()
-    wide, headers = widen_leaves(unpacked, own_columns)
-
-    wide.toDF(BYTE_ORDER_MARK + headers[0], *headers[1:]).write.options(**CSV_WRITE_OPTIONS).csv(output)
+    write_csv_lines(*widen_leaves(unpacked, own_columns), output)
     log.info("Saved the widened exports to %s", output)
     return (
         unpacked.select("export_id", F.inline("leaves"))
@@ -89,7 +88,10 @@ def ship_info_expand(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def expand_csv(spark: SparkSession, source: str, output: str, packed_header: str = "ShipInfo") -> None:
-    """Widen a raw CSV export by the keys in its packed cells. An export without such a column is copied unchanged."""
+    """Widen a raw CSV export by the keys in its packed cells. An export without such a column is copied unchanged.
+
+    Rows keep their order. An ``output`` that ends in ".csv" is one file, and may be ``source`` itself.
+    """
     ensure_checkpoint_dir(spark)
     rows, headers = read_text_csv(spark, source)
 
@@ -98,26 +100,24 @@ def expand_csv(spark: SparkSession, source: str, output: str, packed_header: str
         headers.remove(packed_header)
         cleaned = rows.withColumns({name: null_if_missing(F.col(name)) for name in rows.columns})
         unpacked = unpack_cells(cleaned.withColumnRenamed(packed, "ship_info"), keep_order=True)
-        rows, headers = widen_leaves(unpacked.select(*rows.drop(packed).columns, "leaves").checkpoint(), headers)
+        lines, headers = widen_leaves(unpacked.select(*rows.drop(packed).columns, "leaves").checkpoint(), headers)
+    else:
+        lines = csv_lines(rows)
 
     if not headers:
         raise ValueError(f"{source} has no columns to write")
-    blank = ""
-    if len(headers) == 1:
-        rows, blank = rows.toDF("only").fillna(""), QUOTED_BLANK
-    named = rows.toDF(BYTE_ORDER_MARK + headers[0], *headers[1:])
-    named.write.options(**CSV_WRITE_OPTIONS).csv(output, emptyValue=blank)
+    write_csv_lines(lines, headers, output)
     log.info("Saved the widened export to %s", output)
 
 
 def widen_leaves(unpacked: DataFrame, own_headers: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The exports' own columns followed by one per key in their ``leaves``, commonest first, and all the headers.
+    """CSV lines of the exports' own columns and one per key in their ``leaves``, commonest first; and the headers.
 
     A key that is named like an own column gets the first number that makes its header unique.
     """
     keys = unpacked.select(F.explode("leaves.key").alias("key")).groupBy("key").count()
-    cells = unpacked.withColumn("cells", F.map_from_arrays("leaves.key", "leaves.value")).drop("leaves")
-    wide, new_headers = widen_cells(cells, keys.orderBy(F.desc("count"), "key").select("key"))
+    cells = unpacked.withColumnRenamed("leaves", "cells")
+    lines, new_headers = sparse_csv_lines(cells, keys.orderBy(F.desc("count"), "key").select("key"))
 
     headers = [*own_headers, *new_headers]
     for at, header in enumerate(new_headers, len(own_headers)):
@@ -126,7 +126,7 @@ def widen_leaves(unpacked: DataFrame, own_headers: Sequence[str]) -> tuple[DataF
             while f"{header}_{number}" in headers:
                 number += 1
             headers[at] = f"{header}_{number}"
-    return wide, headers
+    return lines, headers
 
 
 def clean_exports(exports: DataFrame) -> DataFrame:

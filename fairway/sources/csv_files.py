@@ -4,11 +4,16 @@ Spark's reader applies one schema to a whole folder and renames headers that rep
 Landed report files each bring their own header, and rewritten files must keep theirs exactly.
 """
 
-import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from fairway.sources.csv_records import read_records
+from fairway.sources.single_file import write_one_file
+from fairway.sources.storage import hadoop_file, write_small_file
 
 # Spark has no encoding with a byte-order mark, but it starts every file with the first header, so jobs put it there.
 BYTE_ORDER_MARK = "\ufeff"
@@ -34,8 +39,8 @@ CSV_WRITE_OPTIONS = {
 # A blank record of one column is written as this, since readers skip empty lines.
 QUOTED_BLANK = '""'
 
-# A plan holds an expression per column. More keys than this are data, not field names, and are refused.
-MAX_COLUMNS = 100_000
+# A header is one line of the file, and every task that writes needs it. Keys beyond this size are data, not names.
+MAX_HEADER_BYTES = 2**28
 
 # None of these patterns backtracks. A quote that is never closed runs to the end of the file.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -62,7 +67,7 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
     A leading byte-order mark and empty lines are dropped. The problem is ``empty`` for a file without a header,
     ``malformed`` for one with an unclosed quote or a record longer than its header, and null for a readable one. Only
-    a readable file has records.
+    a readable file has records. A file that comes with a ``problem`` keeps that.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < cores:
@@ -74,6 +79,8 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     unclosed = F.try_element_at("lines", F.lit(-1)).rlike(UNCLOSED_RECORD)
     too_long = F.exists("fields", lambda record: F.size(record) > F.size(header))
     problem = F.when(header.isNull(), "empty").when(unclosed | too_long, "malformed")
+    if "problem" in files.columns:
+        problem = F.coalesce("problem", problem)
     records = F.when(F.col("problem").isNull(), F.slice("fields", 2, F.size("fields")))
     # The problem passes through a generator, or Spark would split the text again inside every later filter.
     return (
@@ -84,114 +91,125 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     )
 
 
-def read_text_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-    """A CSV file, or a folder of files with one header, as text columns named by position, and its exact headers.
-
-    Records are read by the rules of ``parse_csv_files``, but line by line, so no file has to fit in a cell. They keep
-    their order within a file. Blanks are null and short records are padded. An unclosed quote, a record longer than the
-    header or a file with another header fails the job that reads it, since values would be lost or misplaced.
+def read_csv_fields(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """The data records of a CSV file, or of a folder of files with one header, in order, and the exact headers.
 
-    A large file is spread over tasks in runs of as many records as a written part holds; a smaller one stays together.
+    A record has its ``fields`` and its ``number`` in its file, where the header is 1. The rules are those of
+    ``parse_csv_files``, but a file may have any size. One that is not UTF-8 or has an unclosed quote raises at once. A
+    record longer than the header, or a file with another header, fails the job that reads it.
     """
-    lines = spark.read.text(path, lineSep="\n")
-
-    n_lines, first_record = 16, None
-    while first_record is None:
-        opening = [row.value + "\n" for row in lines.take(n_lines)]
-        first_record = re.match(rf"(?:\r?\n)*+({FIELD}(?:,{FIELD})*+)\r?\n", "".join(opening))
-        if first_record is None and len(opening) < n_lines:
-            if "".join(opening).strip("\r\n"):
-                raise ValueError(f"The header of {path} has a quote that is never closed")
-            return spark.createDataFrame([], StructType()), []
-        n_lines *= 16
-    headers = spark.range(1, numPartitions=1).select(split_fields(F.lit(first_record[1]))).first()[0]
-
-    # Whether a line ends inside quotes depends on how it starts. A line that ends alike from both starts settles the
-    # matter, and each later one keeps or flips it. The same holds for the splits of a file.
-    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
-    settled = F.when(opens == stays_open, opens.cast("int") + flips)
-    in_split = Window.partitionBy("file", "split").orderBy("place")
-    earlier_lines, lines_so_far = (in_split.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
-    earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-
-    # Each split is read both ways: does a line continue a record if the split starts outside quotes, and if inside?
-    line, if_outside, if_inside = F.col("value"), F.col("if_outside"), F.col("if_inside")
-    both_ways = (
-        lines.select(
-            line,
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            (~line.isin("", "\r")).alias("has_text"),
-            (line.contains('"') & line.rlike(UNCLOSED_RECORD)).alias("opens"),
-            (~line.contains('"') | F.concat(F.lit('"'), line).rlike(UNCLOSED_RECORD)).alias("stays_open"),
-        )
-        .withColumn("flips", F.count_if(opens & ~stays_open).over(earlier_lines))
-        .withColumn("settled", F.last(settled, True).over(earlier_lines))
-        .withColumn("if_outside", (flips + F.coalesce("settled", F.lit(0))) % 2 == 1)
-        .withColumn("if_inside", (flips + F.coalesce("settled", F.lit(1))) % 2 == 1)
-    )
-
-    # One summary row per split then tells how each really starts, and how many records come before it.
-    starts_inside, continues = F.col("starts_inside"), F.col("continues")
-    n_records = F.when(starts_inside, F.col("n_if_inside")).otherwise(F.col("n_if_outside"))
-    splits = (
-        both_ways.groupBy("file", "split")
-        .agg(
-            F.max_by(F.when(if_outside, stays_open).otherwise(opens), "place").alias("opens"),
-            F.max_by(F.when(if_inside, stays_open).otherwise(opens), "place").alias("stays_open"),
-            F.count_if(F.col("has_text") & ~if_outside).alias("n_if_outside"),
-            F.count_if(F.col("has_text") & ~if_inside).alias("n_if_inside"),
-        )
-        .withColumn("flips", F.count_if(opens & ~stays_open).over(earlier_splits))
-        .withColumn("settled", F.last(settled, True).over(earlier_splits))
-        .withColumn("starts_inside", (flips + F.coalesce("settled", F.lit(0))) % 2 == 1)
-        .withColumn("n_before", F.coalesce(F.sum(n_records).over(earlier_splits), F.lit(0)))
-        .select("file", "split", "starts_inside", "n_before")
-    )
-
-    # The header is record 1 and goes with the first run. Ranges keep the runs in order from task to task.
-    run = F.floor(F.greatest(F.col("number") - 2, F.lit(0)) / CSV_WRITE_OPTIONS["maxRecordsPerFile"])
-    records = (
-        both_ways.join(splits, ["file", "split"])
-        .withColumn("continues", F.when(starts_inside, if_inside).otherwise(if_outside))
-        .where(continues | F.col("has_text"))
-        .withColumn("number", F.col("n_before") + F.count_if(~continues).over(lines_so_far))
-        .withColumn("run", run)
-        .repartitionByRange("file", "run")
-        .groupBy("file", "run", "number")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", line)))["value"], "\n").alias("text"))
-        .sortWithinPartitions("file", "number")
-    )
+    records, first = read_records(spark, path)
+    header = split_fields(F.lit(first or ""))
+    headers = spark.range(1, numPartitions=1).select(header).first()[0] if first else []
 
     def refuse(reason: str) -> Column:
         return F.raise_error(F.format_string(f"Record %d of %s {reason}", "number", "file"))
 
     # The checks sit in a generator, where no later filter or projection can skip them.
-    text, fields, is_header = F.col("text"), F.col("fields"), F.col("number") == 1
+    fields, is_header = F.col("fields"), F.col("number") == 1
     checked = (
-        F.when(text.contains('"') & text.rlike(UNCLOSED_RECORD), refuse("has a quote that is never closed"))
-        .when(is_header & (fields != F.lit(headers)), refuse("differs from the header of the other files"))
+        F.when(is_header & (fields != header), refuse("differs from the header of the other files"))
         .when(F.size(fields) > len(headers), refuse("is longer than its header"))
         .when(~is_header, F.array(fields))
     )
-    unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    columns = (F.nullif(F.get(fields, at), F.lit("")).alias(f"column_{at}") for at in range(len(headers)))
-    rows = records.withColumn("fields", split_fields(unended)).select(F.explode(checked).alias("fields"))
-    return rows.select(*columns), headers
+    split = records.withColumn("fields", split_fields(F.col("text")))
+    return split.select("number", F.explode(checked).alias("fields")), headers
 
 
-def widen_cells(rows: DataFrame, ordered_keys: DataFrame) -> tuple[DataFrame, list[str]]:
-    """``rows`` with their map of texts ``cells`` replaced by a column per key, and the headers of those columns.
+def read_text_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """What ``read_csv_fields`` reads, as text columns named by position. Blanks are null; short records are padded."""
+    records, headers = read_csv_fields(spark, path)
+    columns = (F.nullif(F.get("fields", at), F.lit("")).alias(f"column_{at}") for at in range(len(headers)))
+    return records.select(*columns), headers
+
+
+def quote_field(text: Column) -> Column:
+    """A text as a CSV field: in quotes, with its own doubled, if it holds a comma, a quote or a line break."""
+    needs_quotes = text.contains(",") | text.contains('"') | text.contains("\n") | text.contains("\r")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(needs_quotes, quoted).otherwise(text)
+
 
-    ``ordered_keys`` has the distinct keys, sorted, as its only column. Every key gets its column, blank where absent.
+def csv_lines(rows: DataFrame) -> DataFrame:
+    """Each row as one CSV ``line``, with a blank for null."""
+    return rows.select(_joined_fields(rows).alias("line"))
+
+
+def sparse_csv_lines(rows: DataFrame, ordered_keys: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each row as one CSV ``line``, in which its ``cells`` give way to a field per key; and those fields' headers.
+
+    ``cells`` lists a row's values by ``key`` and ``value``, and ``ordered_keys`` has all keys, each once, as its only
+    column. A row is written from its own cells and the runs of commas between them, so there may be any number of keys:
+    neither the plan nor a row's lookups grow with them.
+    """
+    keys = ordered_keys.toArrow().column(0)
+    if keys.nbytes > MAX_HEADER_BYTES:
+        raise ValueError(f"The {len(keys):,} different keys are too long for one header line")
+    known = rows.sparkSession.sparkContext.broadcast(keys)
+
+    @F.arrow_udf("array<int>")
+    def places_of(own_keys: pa.Array) -> pa.Array:
+        bounds = pc.subtract(own_keys.offsets, own_keys.offsets[0])
+        return pa.ListArray.from_arrays(bounds, pc.index_in(own_keys.flatten(), known.value))
+
+    def after_its_commas(cell: Column, at: Column) -> Column:
+        n_commas = cell["place"] - F.coalesce(F.get("placed", at - 1)["place"], F.lit(-1))
+        return F.concat(F.repeat(F.lit(","), n_commas), F.coalesce(quote_field(cell["value"]), F.lit("")))
+
+    own = rows.drop("cells")
+    placed = F.sort_array(F.arrays_zip(places_of("cells.key").alias("place"), F.col("cells.value").alias("value")))
+    n_left = len(keys) - 1 - F.coalesce(F.try_element_at("placed", F.lit(-1))["place"], F.lit(-1))
+    added = F.concat(F.array_join(F.transform("placed", after_its_commas), ""), F.repeat(F.lit(","), n_left))
+    line = F.concat("own", added) if own.columns else F.substr(added, F.lit(2))
+    lines = rows.select(_joined_fields(own).alias("own"), placed.alias("placed")).select(line.alias("line"))
+    return lines, keys.to_pylist()
+
+
+def write_csv_lines(
+    lines: DataFrame, headers: Sequence[str], output: str, as_file: bool | None = None, byte_order_mark: bool = True
+) -> int:
+    """Write the column ``line`` under ``headers``, in order, and return the number of records.
+
+    They go ``as_file`` into one plain file, which replaces an earlier one, or else into a new folder of parts that each
+    have the header. By default, an ``output`` that ends in ".csv" is a file.
     """
-    headers = [key for (key,) in ordered_keys.take(MAX_COLUMNS + 1)]
-    if len(headers) > MAX_COLUMNS:
-        raise ValueError(f"There are more than {MAX_COLUMNS:,} different keys, too many to give each a column")
-    # One loop over the keys stays small enough to compile, which a lookup per column does not.
-    keys = F.lit(headers).cast("array<string>")
-    values = F.transform(keys, lambda key: F.coalesce(F.col("cells")[key], F.lit("")))
-    looked_up = rows.withColumn("values", F.explode(F.array(values)))
-    new_columns = map(F.col("values").getItem, range(len(headers)))
-    return looked_up.select(*rows.drop("cells").columns, *new_columns), headers
+    names = ('"{}"'.format(name.replace('"', '""')) if set(name) & set(',"\r\n') else name for name in headers)
+    header = BYTE_ORDER_MARK * byte_order_mark + (",".join(names) or QUOTED_BLANK) + "\n"
+    line = F.when(F.col("line") == "", QUOTED_BLANK).otherwise(F.col("line")) if len(headers) == 1 else F.col("line")
+    if is_file_name(output) if as_file is None else as_file:
+        return write_one_file(lines.select(line), output, header, "\n", "\n", if_empty=header)
+
+    # The low 33 bits of this id count the rows of a partition.
+    per_part, written = CSV_WRITE_OPTIONS["maxRecordsPerFile"], Observation()
+    opens_part = F.monotonically_increasing_id() % 2**33 % per_part == 0
+    headed = lines.select(F.concat(F.when(opens_part, header).otherwise(""), line).alias("line"))
+    headed.observe(written, F.count("*").alias("n")).write.option("maxRecordsPerFile", per_part).text(output, "none")
+    files, folder = hadoop_file(lines.sparkSession, output)
+    for part in files.listStatus(folder):
+        if (name := part.getPath().getName()).startswith("part-"):
+            if not part.getLen():
+                write_small_file(files, part.getPath(), header)
+            files.rename(part.getPath(), folder.suffix(f"/{name.removesuffix('.txt')}.csv"))
+    return written.get["n"]
+
+
+def write_csv(rows: DataFrame, headers: Sequence[str], output: str, byte_order_mark: bool = False) -> None:
+    """Write ``rows`` under plain ``headers``: as one file if ``output`` ends in ".csv", else as a folder of parts."""
+    if is_file_name(output):
+        write_csv_lines(csv_lines(rows), headers, output, byte_order_mark=byte_order_mark)
+    else:
+        named = rows.toDF(BYTE_ORDER_MARK * byte_order_mark + headers[0], *headers[1:])
+        named.write.options(**CSV_WRITE_OPTIONS).csv(output)
+
+
+def is_file_name(output: str) -> bool:
+    return output.lower().endswith(".csv")
+
+
+def _joined_fields(rows: DataFrame) -> Column:
+    def as_text(column: Column, kind: str) -> Column:
+        is_time = kind == "timestamp"
+        return F.date_format(column, CSV_WRITE_OPTIONS["timestampFormat"]) if is_time else column.cast("string")
+
+    texts = (as_text(F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes)
+    return F.concat_ws(",", *(F.coalesce(quote_field(text), F.lit("")) for text in texts))

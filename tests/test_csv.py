@@ -2,17 +2,19 @@
 
 import csv
 import random
+import re
 from pathlib import Path
 
 import pytest
 
 from fairway.plans import pages, report_files, ships
 from fairway.plans.report_files import MissingColumnError
-from fairway.sources import csv_files
-from fairway.sources.csv_files import read_text_csv
+from fairway.sources import csv_files, csv_records
+from fairway.sources.csv_files import read_csv_fields, read_text_csv
+from fairway.sources.csv_records import MalformedCsvError
 from tests.brute_force import csv_files as slow_files
 from tests.odd_tables import START
-from tests.support import assert_same_rows, configured, read_csv_files, write_tables
+from tests.support import assert_same_rows, configured, executed_plan, read_csv_files, write_tables
 
 AWKWARD = ["a", " ", ",", ",", '"', '"', "\\", "\n", "\r", "\r\n", "#", "\t", "\0", "\ufeff", "é", "NA"]
 REPORT = "Note,Kategori SPK,Layanan,Verifikator,a.b`c\n007,old,SPK PANDU,PT LISTED,N/A\nx,old,SPB,,\n y ,,SPK PANDU\n"
@@ -165,8 +167,7 @@ def test_a_file_read_in_many_splits_gives_the_records_that_it_gives_when_read_wh
     assert [[value or "" for value in row] for row in rows] == [fields + [""] * (201 - len(fields)) for fields in whole]
 
 
-def test_one_large_file_is_spread_over_tasks_in_order(spark, tmp_path, many_partitions, monkeypatch):
-    monkeypatch.setitem(csv_files.CSV_WRITE_OPTIONS, "maxRecordsPerFile", 50)
+def test_one_large_file_is_spread_over_tasks_in_order(spark, tmp_path):
     # Every hundredth value is longer than several splits.
     rows = [(str(at), 'a "b",\n\n' * (1_000 if at % 100 == 0 else at % 3) + "c") for at in range(1_000)]
     with (tmp_path / "in.csv").open("w", newline="") as file:
@@ -179,6 +180,44 @@ def test_one_large_file_is_spread_over_tasks_in_order(spark, tmp_path, many_part
     assert max(map(len, tasks)) <= len(rows) / 3
 
 
+@pytest.mark.parametrize("split_bytes", [2, 7, 100])
+def test_splits_may_fall_anywhere_and_no_text_is_shuffled(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(csv_records, "BYTES_AT_ONCE", 3)
+    text = '"a\n",b\r\n\n"é""\n\n,"x"\n1"2,"\n"\n"""",\r'
+    (tmp_path / "_in.csv").write_text(text, "utf-8-sig", newline="")
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        records, headers = read_csv_fields(spark, str(tmp_path))
+
+    assert [(1, headers), *records.collect()] == list(enumerate(slow_files.split(text), start=1))
+    assert not re.search("Exchange|Sort|Window", executed_plan(records))
+
+
+@pytest.mark.parametrize(
+    ("line", "message"), [(b"Jos\xe9,SPK PANDU,\n", "not UTF-8 from byte 13036"), (b'a,"b\n', "Record 1002 .* never")]
+)
+def test_bad_bytes_and_open_quotes_deep_in_a_file_are_refused_before_any_write(
+    spark, tmp_path, monkeypatch, line, message
+):
+    monkeypatch.delattr(report_files, "write_csv_lines")
+    content = b"Verifikator,Layanan,Kategori SPK\n" + line.join([b"a,SPK PANDU,\n" * 1_000] * 2)
+    (tmp_path / "report.csv").write_bytes(content)
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        with pytest.raises(MalformedCsvError, match=message):
+            report_files.relabel_csv(spark, str(tmp_path / "report.csv"))
+
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [content]
+
+
+def test_every_part_of_a_long_partition_has_the_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(csv_files.CSV_WRITE_OPTIONS, "maxRecordsPerFile", 2)
+    numbers = spark.range(-3, 3, numPartitions=2).where("id >= 0")
+
+    assert csv_files.write_csv_lines(csv_files.csv_lines(numbers), ["a,b"], f"{tmp_path}/out", False, False) == 3
+    assert read_csv_files(tmp_path) == [[["a,b"]], [["a,b"], ["0"], ["1"]], [["a,b"], ["2"]]]
+
+
 @pytest.mark.parametrize("first_name", ["c", "", "a"])
 def test_files_with_different_headers_are_not_read_as_one_report(spark, tmp_path, first_name):
     (tmp_path / "one.csv").write_text(f"{first_name},a,b\n0,1,2\n")
@@ -194,12 +233,16 @@ def test_a_folder_of_files_is_relabelled_by_the_built_in_list(spark, tmp_path):
     (tmp_path / "in/2024 é").mkdir(parents=True)
     (tmp_path / "in/2024 é/good.csv").write_text(f"Verifikator,Layanan,Kategori SPK\n{records}")
     (tmp_path / "in/bad.csv").write_text("a;b\n")
+    (tmp_path / "in/_b.csv").write_bytes(b"Verifikator,Layanan,Kategori SPK\nJos\xe9,SPK PANDU,\n")
+    (tmp_path / "in/.c.CSV").touch()
 
     outcomes = report_files.relabel_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
     assert {row.file_name: row.outcome for row in outcomes.collect()} == {
         "2024 é/good.csv": "rewritten",
         "bad.csv": "missing_column",
+        "_b.csv": "not_utf8",
+        ".c.CSV": "empty",
     }
     assert sorted(path.name for path in (tmp_path / "out").rglob("[!.]*")) == ["2024 é", "_SUCCESS", "good.csv"]
     written = read_file(tmp_path / "out/2024 é/good.csv")
@@ -226,7 +269,7 @@ def test_a_key_named_like_a_column_gets_a_number_that_is_still_free(spark, tmp_p
 
 
 def test_every_one_of_very_many_keys_gets_its_column_in_both_exports(spark, tmp_path):
-    keys = [f"k{number:05d}" for number in range(16_001)]
+    keys = [f"k{number:06d}" for number in range(100_001)]
     html = "<table>" + "".join(f"<tr>{''.join(f'<{tag}>{key}</{tag}>' for key in keys)}</tr>" for tag in ("th", "td"))
     export = {"export_id": 1, "ship_info": str(dict(zip(keys, keys)))}
     data_dir = write_tables(tmp_path, ship_exports=[export], table_pages=[(1, "url", START, html)])
@@ -238,11 +281,11 @@ def test_every_one_of_very_many_keys_gets_its_column_in_both_exports(spark, tmp_
     assert max(read_csv_files(tmp_path / "tables"), key=len) == [keys, keys]
 
 
-def test_more_keys_than_a_plan_can_hold_are_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_COLUMNS", 2)
+def test_keys_that_no_header_line_could_hold_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_HEADER_BYTES", 2)
     (tmp_path / "raw.csv").write_text("ShipInfo\n\"{'a': 1, 'c': 3}\"\n{'b': 2}\n")
 
-    with pytest.raises(ValueError, match="more than 2 different keys"):
+    with pytest.raises(ValueError, match="3 different keys"):
         ships.expand_csv(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
