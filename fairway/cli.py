@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairway.plans import (
     archive,
+    boards,
     estimates,
     extraction,
     identity,
+    intake,
     listings,
     market,
     models,
     pages,
+    parsed_pages,
+    publishing,
     report_files,
     services,
     ships,
@@ -29,11 +33,15 @@ from fairway.streaming import live
 
 JOB_MODULES = [
     portal,
+    intake,
     extraction,
     report_files,
+    publishing,
     ships,
     listings,
     pages,
+    parsed_pages,
+    boards,
     services,
     archive,
     upkeep,

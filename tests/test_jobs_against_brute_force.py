@@ -6,7 +6,19 @@ from operator import itemgetter
 import numpy as np
 import pytest
 
-from fairway.plans import extraction, identity, listings, pages, report_files, services, ships, traffic
+from fairway.plans import (
+    boards,
+    extraction,
+    identity,
+    listings,
+    pages,
+    parsed_pages,
+    publishing,
+    report_files,
+    services,
+    ships,
+    traffic,
+)
 from fairway.streaming import live
 from tests.brute_force import csv_files as slow_files
 from tests.brute_force import extraction as slow_extraction
@@ -36,6 +48,9 @@ JOBS = {
     live.stream_current_calls: slow_pages,
     pages.table_records_export: slow_pages,
     pages.table_key_union: slow_pages,
+    publishing.named_files_publish: slow_pages,
+    parsed_pages.parsed_page_store: slow_pages,
+    boards.board_ship_sightings: slow_ships,
     extraction.pilotage_report: slow_extraction,
     extraction.pilotage_report_runs: slow_extraction,
     extraction.pilotage_report_resume: slow_extraction,
