@@ -25,8 +25,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from fairway.llm.blocks import pack_block, unpack_block
 from fairway.sources.storage import ensure_checkpoint_dir, hadoop_file, work_table
@@ -51,6 +49,9 @@ SUM_FIELDS, FREED_UNIT = ["key", "n", "total", "freed"], 2.0**-26
 
 # What a scoring task receives, in this order: its shard's sums and counts, then lookups, and totals to pass on.
 SUMS, COUNTS, LOOKUPS, TOTALS = range(4)
+# A text's log probability is the floor that its tokens would get if they were unseen, plus the gains from all shards.
+TOTAL = np.dtype([("key", "<i8"), ("n_tokens", "<i8"), ("floor", "<f8")])
+GAIN = np.dtype([("text", "<i4"), ("gain", "<f4")])
 
 
 class Ranking:
@@ -235,10 +236,10 @@ def perplexities(texts: DataFrame, model: LanguageModel, waves: int = 3) -> Data
 
             predicted = grams[-1] != START
             text_of, shapes = chunk.text_of[predicted], ranking.shapes(grams[-1, predicted])
-            totals = [chunk.keys, np.bincount(text_of), np.bincount(text_of, np.log(floor)[shapes]).view(np.int64)]
+            totals = [chunk.keys, np.bincount(text_of), np.bincount(text_of, np.log(floor)[shapes])]
             name = _keys(np.vstack([np.arange(len(chunk.keys)), chunk.keys, chunk.keys])).sum()
             tasks = np.append(first_task[shards] + name % copies[shards], name % n_tasks)
-            kinds, blocks = [LOOKUPS] * len(shards) + [TOTALS], [*blocks, np.vstack(totals).tobytes()]
+            kinds, blocks = [LOOKUPS] * len(shards) + [TOTALS], [*blocks, np.rec.fromarrays(totals, TOTAL).tobytes()]
             yield pa.record_batch([tasks, kinds, [name] * len(tasks), blocks], ["task", "kind", "chunk", "block"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,24 +251,25 @@ def perplexities(texts: DataFrame, model: LanguageModel, waves: int = 3) -> Data
                 if kind in known:
                     known[kind] = unpack_block(next(of_kind)["block"])
                     continue
-                read = _read_totals
                 if kind == LOOKUPS:
                     shared = np.hstack([ranked_sums.value, known[SUMS]])
-                    read = Shard(known[COUNTS], shared, ranking, discounts, floor, n_pairs).score
-                found = ({"chunk": row["chunk"], **read(row["block"])} for row in of_kind)
-                while some := list(islice(found, ANSWERS_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist(some, to_arrow_schema(answer_schema))
+                    shard = Shard(known[COUNTS], shared, ranking, discounts, floor, n_pairs)
+                    of_kind = (row | {"block": shard.score(row["block"]).tobytes()} for row in of_kind)
+                while some := list(islice(of_kind, ANSWERS_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(some).select(["chunk", "kind", "block"])
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        *gains, totals = answers.sort_by("kind")["block"].to_pylist()
+        gains, totals = np.frombuffer(b"".join(sorted(gains)), GAIN), np.frombuffer(totals, TOTAL)
+        log_probability = totals["floor"] + np.bincount(gains["text"], gains["gain"])
+        perplexity = np.exp(-log_probability / totals["n_tokens"])
+        return pa.table({"key": totals["key"], "n_tokens": totals["n_tokens"], "perplexity": perplexity})
 
-    answer_schema = StructType.fromDDL(
-        "chunk long, text array<int>, gain array<float>, key array<long>, n_tokens array<long>, floor array<double>"
-    )
     # There is one such row per task.
     shard_of_task = np.repeat(np.arange(len(copies)), copies)
     tasks = spark.createDataFrame(pa.table({"shard": shard_of_task, "task": np.arange(n_tasks)}))
     blocks = counts.drop("load", "times").withColumn("kind", F.lit(COUNTS)).union(sums.withColumn("kind", F.lit(SUMS)))
     knowledge = blocks.join(F.broadcast(tasks), "shard").drop("shard")
-    by_text = F.arrays_zip(*(F.coalesce(name, F.array()).alias(name) for name in answer_schema.names[1:]))
-    perplexity = F.exp(-(F.sum("floor") + F.sum("gain")) / F.sum("n_tokens"))
     for wave in range(waves):
         # Answers name a text by its place in its chunk. Sorted, a task that runs again cuts the very same chunks.
         asked = texts.select("key", "text").where(F.pmod(F.xxhash64("key"), waves) == wave).sortWithinPartitions("key")
@@ -277,15 +279,10 @@ def perplexities(texts: DataFrame, model: LanguageModel, waves: int = 3) -> Data
             .withColumn("task", F.col("task").cast("int"))
             .repartitionById(n_tasks, "task")
             .sortWithinPartitions("task", "kind")
-            .mapInArrow(answer, answer_schema)
-        )
-        scored = (
-            answers.repartition("chunk")
-            .select("chunk", F.inline(by_text))
-            .groupBy("chunk", "text")
-            .agg(F.max("key").alias("key"), F.max("n_tokens").alias("n_tokens"), perplexity.alias("perplexity"))
+            .mapInArrow(answer, "chunk long, kind long, block binary")
         )
-        work_table(scored.drop("chunk", "text"), f"{work}/wave={wave}")
+        scored = answers.groupBy("chunk").applyInArrow(add_up, "key long, n_tokens long, perplexity double")
+        work_table(scored, f"{work}/wave={wave}")
     once_each = (F.max(name).alias(name) for name in ("n_tokens", "perplexity"))
     return spark.read.parquet(work).groupBy("key").agg(*once_each)
 
@@ -313,8 +310,8 @@ class Shard:
         keys, _, total, freed = np.hstack(contexts)
         self.contexts = Lookup(keys, total, freed * FREED_UNIT, missing=1)
 
-    def score(self, block: bytes) -> dict[str, np.ndarray]:
-        """For each ``text`` with lookups in ``block``, the log probability that they ``gain`` over the floor."""
+    def score(self, block: bytes) -> np.ndarray:
+        """The ``GAIN`` of each text that has lookups in ``block``."""
         lookups = unpack_block(block)
         text_of, grams = lookups[1], np.roll(np.delete(lookups, 1, axis=0), -2, axis=0)
         pivot, last = grams[-2:]
@@ -335,7 +332,7 @@ class Shard:
             total, freed = self.contexts(_keys(grams[1 - length :, pays_ahead]))
             gains[pays_ahead] += np.log(freed / total)
         texts = np.flatnonzero(np.bincount(text_of))
-        return {"text": texts.astype(np.int32), "gain": np.bincount(text_of, gains)[texts].astype(np.float32)}
+        return np.rec.fromarrays([texts, np.bincount(text_of, gains)[texts]], GAIN)
 
 
 class Lookup:
@@ -472,8 +469,3 @@ def _deal(columns: np.ndarray, shards: np.ndarray) -> list:
     by_shard = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
     starts = np.flatnonzero(np.diff(shards[by_shard], prepend=-1))
     return [shards[by_shard[starts]], [pack_block(columns[:, own]) for own in np.split(by_shard, starts[1:])]]
-
-
-def _read_totals(block: bytes) -> dict[str, np.ndarray]:
-    key, n_tokens, floor = np.frombuffer(block, np.int64).reshape(3, -1)
-    return {"text": np.arange(len(key), dtype=np.int32), "key": key, "n_tokens": n_tokens, "floor": floor.view(float)}
