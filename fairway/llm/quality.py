@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairway.llm import WORD
@@ -161,16 +161,14 @@ def classify_by_perplexity(
     )
     scored = texts.drop("text").join(perplexities(texts, model).hint("rebalance"), "key", "left").checkpoint()
 
-    n, population = F.col("n"), Window.partitionBy("lang", "is_yardstick")
+    # Each task counts its own bins, so a hot language costs one more histogram to merge and nothing else.
+    upper_edge = F.floor(F.log("perplexity") * BINS_PER_NAT) + 1
+    of_trusted = F.percentile(F.when(F.col("is_yardstick"), upper_edge), quantile, F.col("n_tokens"))
+    of_all = F.percentile(upper_edge, 0.5, F.col("n_tokens"))
     thresholds = (
         scored.where(F.col("perplexity").isNotNull())
-        .groupBy("lang", "is_yardstick", (F.floor(F.log("perplexity") * BINS_PER_NAT) + 1).alias("bin"))
-        .agg(F.sum("n_tokens").alias("n"))
-        .withColumn("share", F.sum(n).over(population.orderBy("bin")) / F.sum(n).over(population))
-        .where(F.col("share") >= F.when(F.col("is_yardstick"), quantile).otherwise(0.5))
         .groupBy(F.col("lang").alias("language"))
-        .agg(F.min_by("bin", F.struct(~F.col("is_yardstick"), "bin")).alias("bin"))
-        .select("language", (margin * F.exp(F.col("bin") / BINS_PER_NAT)).alias("threshold"))
+        .agg((margin * F.exp(F.coalesce(of_trusted, of_all) / BINS_PER_NAT)).alias("threshold"))
     )
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
     return (
