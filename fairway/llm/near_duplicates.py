@@ -90,9 +90,9 @@ def simhash_groups(
     byte alone would give lists that hold a 256th of the corpus, so the lists of a pair's first ``key_bytes`` shared
     positions are intersected ahead, as the shuffle key. That and ``block_size`` change the plan, never the result.
 
-    A null or wordless text has fingerprint zero and links like any other. Repeated rows each get a row. A null
-    ``doc_id`` takes part, and ``component_id`` is null only if no row of the group has an id. An empty table gives no
-    rows, and other columns are ignored.
+    A null or wordless text has fingerprint zero and links like any other, and a long one is hashed whole. Repeated rows
+    each get a row. A null ``doc_id`` takes part, and ``component_id`` is null only if no row of the group has an id. An
+    empty table gives no rows, and other columns are ignored.
     """
     min_matches = 8 - max_distance
     if not 2 <= min_matches <= 8:

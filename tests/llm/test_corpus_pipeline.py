@@ -43,6 +43,33 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, odd_rows, chance
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == mixed
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_by_itself_gives_odd_rows_their_defined_result(
+    spark, odd_documents, odd_rows, chance, tmp_path, name, stage
+):
+    corpus = spark.createDataFrame([Document(at, prose(chance, 100)) for at in range(200)], DOCUMENTS)
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    corpus.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+
+    result = stage(spark, odd_documents, str(tmp_path))
+
+    rows, wordless = result.collect(), [row for row in odd_rows if not (row.text or "").strip()]
+    if name == "best_fit_packing":
+        assert Counter(row.doc_id for row in rows if row.piece == 0) == Counter(row.doc_id for row in odd_rows)
+        assert [row.length for row in rows if row.doc_id in (0, 1)] == [1, 1]
+        return
+    kept, given = Counter(Document(*row[:4]) for row in rows), Counter(odd_rows)
+    assert result.dtypes == odd_documents.dtypes
+    if name == "quality_classifier":
+        assert not kept.keys() & wordless and kept[odd_rows[12]] == 1 and kept[odd_rows[18]] == 3
+    elif name == "toxicity":
+        assert kept == given
+    elif name == "simhash_near_dedup":
+        assert kept.keys() & wordless == {odd_rows[0]} and set(kept.values()) == {1}
+    else:
+        assert kept <= given + given and kept[odd_rows[16]] == 2
+
+
 def test_jobs_run_from_the_command_line(spark, sample_root, tmp_path):
     cli.main(["--save", f"{tmp_path}/verdicts", "quality-rules", f"{sample_root}/sf0.001"], COMMANDS)
 

@@ -7,11 +7,16 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from fairway.llm import WORD, quality
+from fairway.llm import WORD, language_model, quality
+from fairway.llm.blocks import pack_block, unpack_block
 from fairway.llm.language_model import (
     END,
     FIRST_SHAPE,
@@ -157,6 +162,29 @@ def test_perplexities_equal_those_of_the_recursive_definition(spark, odd_rows, c
         assert sum(n * slow.probability((*gram[:-1], token)) for token, n in spellings.items()) == pytest.approx(1)
 
 
+@given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**63 - 1)] * 3)))
+def test_any_block_survives_packing(rows):
+    table = np.array(sorted(rows), np.int64).reshape(-1, 3).T
+
+    assert unpack_block(pack_block(table)).tolist() == table.tolist()
+
+
+def test_a_hot_word_is_split_over_shards_and_lost_tasks_change_no_score(spark, chance, monkeypatch):
+    texts = [" hot ".join(prose(chance, 60).split()) for _ in range(60)]
+    table = spark.createDataFrame(pa.table({"key": range(60), "text": texts}))
+    model = train_language_model(table.where("key < 40"), head_size=20)
+
+    chunks = language_model._chunks
+    monkeypatch.setattr(language_model, "_chunks", lambda *a: chunks(*a) if TaskContext.get().attemptNumber() else 0)
+    monkeypatch.setattr(language_model, "BYTES_PER_CHUNK", 2_000)
+    monkeypatch.setattr(language_model, "BYTES_PER_COPY", 3_000)
+    scored = perplexities(table, model, waves=1).orderBy("key").collect()
+
+    slow = SlowModel(texts[:40], 3)
+    assert [row.perplexity for row in scored] == pytest.approx(list(map(slow.perplexity, texts)), 1e-5)
+    assert model.loads.max() < model.loads.sum() / 4
+
+
 def test_rare_words_and_their_order_count(spark, chance):
     # Random letters, made up for the test. The phrase has three in 40,000 words, the remark one.
     phrase, remark, noise = (["".join(chance.choices("cdfghjlpq", k=9)) for _ in range(20)] for _ in range(3))
@@ -200,6 +228,39 @@ def test_odd_rows_each_get_a_verdict(spark, odd_documents, odd_rows, chance, mon
     assert all(abs(row.key) > 2**32 for row in verdicts if row.doc_id is None)
 
 
+def test_thresholds_are_the_exact_quantiles_and_rows_that_share_an_id_are_judged_apart(spark, chance):
+    trusted = [Document(at, prose(chance, chance.randint(20, 200)), "xy"[at % 2]) for at in range(200)]
+    corpus = spark.createDataFrame(trusted, DOCUMENTS)
+    namesakes = [Document(1, text, lang) for text in (trusted[1].text, trusted[1].text.upper(), None) for lang in "xy"]
+
+    verdicts = classify_by_perplexity(
+        spark.createDataFrame(namesakes, DOCUMENTS), corpus, corpus.withColumn("quality", F.lit(1)), 0.8, margin=2
+    ).collect()
+
+    held_out = {row.doc_id for row in corpus.where(F.pmod(F.xxhash64("text"), 4) == 0).collect()}
+    slow = SlowModel([row.text for row in trusted if row.doc_id not in held_out], 3)
+    for lang in "xy":
+        texts = [row.text for row in trusted if row.doc_id in held_out and row.lang == lang]
+        by_token = np.repeat(list(map(slow.perplexity, texts)), [len(slow.grams(text)) for text in texts])
+        exact = 2 * np.quantile(by_token, 0.8, method="inverted_cdf")
+        own = sorted((row for row in verdicts if row.lang == lang), key=lambda row: row.perplexity or math.inf)
+        assert all(0.9999 * exact < row.threshold < 1.0011 * exact for row in own)
+        assert [row.kept for row in own] == [True, False, False]
+
+
+def test_a_perplexity_on_the_threshold_passes(spark, monkeypatch):
+    def as_written(texts, model):
+        return texts.select("key", F.lit(1).alias("n_tokens"), F.col("text").cast("double").alias("perplexity"))
+
+    monkeypatch.setattr(quality, "train_language_model", lambda _: None)
+    monkeypatch.setattr(quality, "perplexities", as_written)
+    documents = spark.createDataFrame(map(Document, range(5), ["0.9999"] * 3 + ["2", "2.000001"]), DOCUMENTS)
+
+    verdicts = classify_by_perplexity(documents, documents, spark.createDataFrame([], LABELS), margin=2)
+
+    assert verdicts.orderBy("doc_id").select("threshold", "kept").collect() == [(2, True)] * 4 + [(2, False)]
+
+
 def test_junk_does_not_set_the_threshold_of_a_language_without_trusted_text(spark, chance):
     corpus = spark.createDataFrame([Document(at, prose(chance, 100)) for at in range(200)], DOCUMENTS)
     labels = spark.createDataFrame([(at, 1) for at in range(200)], LABELS)

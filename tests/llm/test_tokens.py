@@ -5,6 +5,7 @@ import os
 import struct
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations, permutations
 from pathlib import Path
 
@@ -197,3 +198,18 @@ def test_a_packing_is_valid_and_either_as_small_as_can_be_or_beyond_any_exchange
             for n_taken, n_given in (1, 0), (1, 1), (2, 1), (1, 2):
                 gains = {sum(a) - sum(b) for a in combinations(giver, n_taken) for b in combinations(taker, n_given)}
                 assert not any(gain > 0 and sum(giver) < sum(taker) + gain <= 40 for gain in gains)
+
+
+def test_small_cases_are_nearly_always_packed_into_as_few_bins_as_is_possible(chance):
+    @cache
+    def fewest(lengths):
+        """The least number of bins, and the least fill of the last one, over every order of the items."""
+        before = ((fewest(lengths[:at] + lengths[at + 1 :]), last) for at, last in enumerate(lengths))
+        ways = ((n, fill + last) if fill + last <= 100 else (n + 1, last) for (n, fill), last in before)
+        return min(ways, default=(1, 0))
+
+    cases = [sorted(chance.randint(15, 60) for _ in range(9)) for _ in range(300)]
+
+    excess = Counter(len(pack_lengths(lengths, 100)) - fewest(tuple(lengths))[0] for lengths in cases)
+
+    assert excess.keys() <= {0, 1} and excess[0] >= 0.98 * len(cases)
