@@ -4,12 +4,14 @@ import hashlib
 import math
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fairway.llm import vector_codes
 from fairway.llm.vector_codes import compress_vectors, decompress_vectors
+from fairway.statements import statement
 from tests.llm.conftest import with_clashing_columns
 from tests.support import assert_same_rows, configured
 
@@ -30,7 +32,7 @@ def slow_lloyd(vectors: list[list[float]], n_parts: int, n_entries: int, n_round
     return list(map(bytes, codes.tolist())), distances.min(axis=2).sum(axis=1).tolist(), books, changes[:-1]
 
 
-def test_the_sample_gets_the_codes_of_plain_lloyd(spark, sample_dir, tmp_path):
+def test_the_sample_gets_the_codes_of_plain_lloyd_and_of_its_statement(spark, sample_dir, tmp_path):
     sample = spark.read.parquet(f"{sample_dir}/embeddings.parquet").withColumn("label", F.nullif("label", F.lit(3)))
     sample.write.parquet(f"{tmp_path}/embeddings.parquet")
     rows = sample.orderBy("vec_id").collect()
@@ -40,10 +42,14 @@ def test_the_sample_gets_the_codes_of_plain_lloyd(spark, sample_dir, tmp_path):
         by_label[row.label] += error
     digest = hashlib.sha256(",".join(str(x) for book in books for entry in book for x in entry).encode()).hexdigest()
 
+    coded = vector_codes.vector_codes(spark, str(tmp_path)).collect()
+
     assert_same_rows(
-        vector_codes.vector_codes(spark, str(tmp_path)),
+        coded,
         ((row.vec_id, code.hex(), error, by_label[row.label], digest) for row, code, error in zip(rows, codes, errors)),
     )
+    by_statement = duckdb.from_arrow(sample.toArrow()).query("embeddings", statement("vector_codes"))
+    assert_same_rows(coded, by_statement.fetchall())
 
 
 @pytest.mark.parametrize("n_rounds", [0, 3])
