@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairway.functions.call_page import fact_tables, page_services, spanned, with_title
+from fairway.plans.extraction import single_call_report
 from fairway.schema import DETAIL_PAGES
 from fairway.sources.markup import newest_per_call
 from fairway.sources.page_store import DEFAULT_BUCKETS, PageStore, Refresh, open_store
@@ -81,3 +82,12 @@ def parsed_page_store(
     for before in first_before, None, None:
         refresh_page_store(spark, data_dir, store, before=before)
     return stored_pages(spark, store)
+
+
+def stored_call_reports(
+    spark: SparkSession, data_dir: str, store: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Bring ``store`` up to date, then write the report of every call that a stored run looks up from its buckets."""
+    store = store or f"{ensure_checkpoint_dir(spark)}/page-store-{uuid4()}"
+    refresh_page_store(spark, data_dir, store)
+    return single_call_report(spark, data_dir, output=output, store=store)

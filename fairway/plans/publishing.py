@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairway.plans.pages import first_table_records
-from fairway.schema import REPORT_COLUMNS, REPORT_HEADERS, REPORT_ROWS, TABLE_PAGES
+from fairway.plans.report_files import relabel_csv
+from fairway.schema import REPORT, REPORT_COLUMNS, REPORT_HEADERS, REPORT_ROWS, TABLE_PAGES
 from fairway.sources.csv_files import csv_lines, read_csv_fields, write_csv_lines
 from fairway.sources.single_file import read_json_array, write_json_array
 from fairway.sources.storage import ensure_checkpoint_dir
@@ -19,6 +20,8 @@ from fairway.sources.storage import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 READ_BACK = "file_name string, position bigint, field_names string, field_values string"
+# The header is record 1 of a CSV file.
+FIRST_RECORD = 2
 
 
 def publish_report(spark: SparkSession, data_dir: str, path: str) -> int:
@@ -58,10 +61,22 @@ def named_files_publish(
     read_back = spark.createDataFrame([], READ_BACK).limit(0)
     if publish_report(spark, data_dir, report_file):
         records, headers = read_csv_fields(spark, report_file)
-        columns = [F.col("number") - 2, F.lit("|".join(headers)), F.array_join("fields", "|")]
+        columns = [F.col("number") - FIRST_RECORD, F.lit("|".join(headers)), F.array_join("fields", "|")]
         read_back = read_back.union(records.select(F.lit(report_file.rpartition("/")[2]), *columns))
     if publish_table_records(spark, data_dir, records_file):
         objects = read_json_array(spark, records_file)
         columns = ["position", F.array_join(F.map_keys("members"), "|"), F.array_join(F.map_values("members"), "|")]
         read_back = read_back.union(objects.select(F.lit(records_file.rpartition("/")[2]), *columns))
     return read_back
+
+
+def report_file_relabel(spark: SparkSession, data_dir: str, report_file: str | None = None) -> DataFrame:
+    """Publish the archive as one file, relabel that file in place, and read its records back with their positions."""
+    report_file = report_file or f"{ensure_checkpoint_dir(spark)}/published-{uuid4()}/report.csv"
+    if not publish_report(spark, data_dir, report_file):
+        return spark.createDataFrame([], f"position bigint, {REPORT}")
+    relabel_csv(spark, report_file, data_dir)
+
+    records, _ = read_csv_fields(spark, report_file)
+    columns = (F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(REPORT_COLUMNS))
+    return records.select((F.col("number") - FIRST_RECORD).alias("position"), *columns)

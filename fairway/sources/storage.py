@@ -7,6 +7,7 @@ What a failed upsert leaves behind is never read, and nothing is overwritten. A
 
 import logging
 import os
+import shutil
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -105,6 +106,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
             checksum, kept = (name.getParent().suffix(f"/.{name.getName()}.crc") for name in (target, previous))
             if files.exists(checksum):
                 files.rename(checksum, kept)
+            shutil.copymode(target.toUri().getPath(), draft.toUri().getPath())
             os.replace(draft.toUri().getPath(), target.toUri().getPath())
         elif (files.exists(target) and not files.rename(target, previous)) or not files.rename(draft, target):
             raise OSError(f"Could not replace {path}")

@@ -90,3 +90,6 @@ def crawl_coverage(tables):
     for batch, members in grouped(entries(tables), lambda entry: entry[2:6]).items():
         calls = {entry[6] for entry in members}
         yield *batch, len(calls), *(len(calls & stage) for stage in stages), len(calls & stages[1]) / len(calls)
+
+
+stored_call_reports = single_call_report

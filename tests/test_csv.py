@@ -78,6 +78,7 @@ def test_an_existing_path_is_not_overwritten(spark, odd_dir, tmp_path):
 def test_relabel_replaces_a_file_in_place_and_keeps_the_previous_one(spark, odd_dir, tmp_path):
     path = tmp_path / "report.csv"
     path.write_text(REPORT)
+    path.chmod(0o640)
 
     counts = report_files.relabel_csv(spark, str(path), odd_dir)
 
@@ -89,6 +90,7 @@ def test_relabel_replaces_a_file_in_place_and_keeps_the_previous_one(spark, odd_
     ]
     assert [other.read_text() for other in tmp_path.iterdir() if other != path] == [REPORT]
 
+    assert path.stat().st_mode & 0o777 == 0o640
     once = path.read_bytes()
     report_files.relabel_csv(spark, str(path), odd_dir)
     assert path.read_bytes() == once

@@ -55,6 +55,7 @@ JOBS = {
     extraction.pilotage_report_runs: slow_extraction,
     extraction.pilotage_report_resume: slow_extraction,
     extraction.single_call_report: slow_extraction,
+    parsed_pages.stored_call_reports: slow_extraction,
     extraction.report_upsert: slow_extraction,
     listings.crawl_coverage: slow_extraction,
     live.stream_pilotage_report: slow_extraction,
