@@ -81,22 +81,30 @@ class Ranking:
         return np.where(pivots < WORD_BIT, on_line, pivots // (SHAPE_MASK + 1) % self.n_shards)
 
 
+class Smoothing(NamedTuple):
+    """``discounts`` by length and count, an unseen word's probability by its shape, and the different word pairs."""
+
+    discounts: dict[int, np.ndarray]
+    floor: np.ndarray
+    n_pairs: int
+
+    def discounted(self, n: np.ndarray, length: int) -> np.ndarray:
+        return n - self.discounts[length].take(n, mode="clip")
+
+
 class LanguageModel(NamedTuple):
     """``counts`` has each shard's longest n-grams as a block, and ``sums`` what it needs to know of the other shards.
 
-    Every task gets ``head``, which makes a ``Ranking``, and the sums of the ranked words. ``discounts`` go by length
-    and count. ``floor`` is the probability of an unseen word by its shape, ``n_pairs`` the number of different word
-    pairs, and ``loads`` the number of tokens that each shard saw.
+    Every task gets ``head``, which makes a ``Ranking``, and ``ranked``: each ranked word's probability above the floor,
+    and the sums of the split pivots. ``loads`` is the number of tokens that each shard saw.
     """
 
     order: int
     counts: DataFrame
     sums: DataFrame
     head: Broadcast
-    ranked_sums: Broadcast
-    discounts: dict[int, np.ndarray]
-    floor: np.ndarray
-    n_pairs: int
+    ranked: Broadcast
+    base: Smoothing
     loads: np.ndarray
 
 
@@ -168,7 +176,6 @@ def train_language_model(trusted: DataFrame, order: int = 3, head_size: int = 1_
     totals = partial.groupBy("key", "home", "shape").agg(*(F.sum(name).alias(name) for name in SUM_FIELDS[1:]))
     totals = work_table(totals, f"{work}/totals")
     is_ranked = F.col("key") < len(ranked_tokens)
-    ranked_sums = np.vstack([own.to_numpy() for own in totals.where(is_ranked).select(SUM_FIELDS).toArrow().columns])
     visitors = partial.where(~is_ranked).select("key", "shard").join(totals.where(~is_ranked), "key")
     sums = work_table(
         visitors.where(F.col("shard") != F.col("home"))
@@ -190,13 +197,18 @@ def train_language_model(trusted: DataFrame, order: int = 3, head_size: int = 1_
     backoff = n_words.sum(axis=0) @ discounts[1].take(range(6), mode="clip") / n_pairs if n_pairs else 1.0
     shares = n_words.sum(axis=1) + 1
     floor = backoff * shares / shares[END:].sum() / (n_words.sum() + 1)
-    ranked_sums = spark.sparkContext.broadcast(ranked_sums)
+    base = Smoothing(discounts, floor, max(n_pairs, 1))
+
+    ranked_sums = np.vstack([own.to_numpy() for own in totals.where(is_ranked).select(SUM_FIELDS).toArrow().columns])
+    ranked_shares = np.zeros(len(ranked_tokens), np.float32)
+    ranked_shares[ranked_sums[0]] = base.discounted(ranked_sums[1], 1) / base.n_pairs
+    ranked = spark.sparkContext.broadcast((ranked_shares, ranked_sums[:, ranked_sums[2] > 0]))
 
     # The model no longer needs these two of the tables that were written above.
     files, folder = hadoop_file(spark, work)
     for table in "words", "totals":
         files.delete(folder.suffix(f"/{table}"), True)
-    return LanguageModel(order, counts, sums, head, ranked_sums, discounts, floor, max(n_pairs, 1), loads)
+    return LanguageModel(order, counts, sums, head, ranked, base, loads)
 
 
 def kneser_ney_discounts(times: Sequence[int]) -> list[float]:
@@ -219,7 +231,7 @@ def perplexities(texts: DataFrame, model: LanguageModel, waves: int = 3) -> Data
     them streams its share. The texts go in ``waves``, each of which frees its shuffle before the next one starts: more
     waves need less scratch space and read the input more often. Rows that share a key must share their text.
     """
-    order, counts, sums, head, ranked_sums, discounts, floor, n_pairs, loads = model
+    order, counts, sums, head, ranked, base, loads = model
     spark = texts.sparkSession
     work = f"{ensure_checkpoint_dir(spark)}/perplexities-{uuid4()}"
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -236,7 +248,7 @@ def perplexities(texts: DataFrame, model: LanguageModel, waves: int = 3) -> Data
 
             predicted = grams[-1] != START
             text_of, shapes = chunk.text_of[predicted], ranking.shapes(grams[-1, predicted])
-            totals = [chunk.keys, np.bincount(text_of), np.bincount(text_of, np.log(floor)[shapes])]
+            totals = [chunk.keys, np.bincount(text_of), np.bincount(text_of, np.log(base.floor)[shapes])]
             name = _keys(np.vstack([np.arange(len(chunk.keys)), chunk.keys, chunk.keys])).sum()
             tasks = np.append(first_task[shards] + name % copies[shards], name % n_tasks)
             kinds, blocks = [LOOKUPS] * len(shards) + [TOTALS], [*blocks, np.rec.fromarrays(totals, TOTAL).tobytes()]
@@ -244,16 +256,17 @@ def perplexities(texts: DataFrame, model: LanguageModel, waves: int = 3) -> Data
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranking = Ranking(*head.value)
+        shares, split_sums = ranked.value
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
         for _, of_task in groupby(rows, itemgetter("task")):
-            known = {SUMS: ranked_sums.value[:, :0], COUNTS: np.zeros((order + 1, 0), np.int64)}
+            known = {SUMS: split_sums[:, :0], COUNTS: np.zeros((order + 1, 0), np.int64)}
             for kind, of_kind in groupby(of_task, itemgetter("kind")):
                 if kind in known:
                     known[kind] = unpack_block(next(of_kind)["block"])
                     continue
                 if kind == LOOKUPS:
-                    shared = np.hstack([ranked_sums.value, known[SUMS]])
-                    shard = Shard(known[COUNTS], shared, ranking, discounts, floor, n_pairs)
+                    shard = Shard(known.pop(COUNTS), np.hstack([split_sums, known.pop(SUMS)]), ranking, shares, base)
+                    _release_memory()
                     of_kind = (row | {"block": shard.score(row["block"]).tobytes()} for row in of_kind)
                 while some := list(islice(of_kind, ANSWERS_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(some).select(["chunk", "kind", "block"])
@@ -290,25 +303,17 @@ def perplexities(texts: DataFrame, model: LanguageModel, waves: int = 3) -> Data
 class Shard:
     """One shard of the model, from its ``counted`` n-grams and the sums that it has ``shared`` with the others."""
 
-    def __init__(
-        self,
-        counted: np.ndarray,
-        shared: np.ndarray,
-        ranking: Ranking,
-        discounts: dict[int, np.ndarray],
-        floor: np.ndarray,
-        n_pairs: int,
-    ):
-        self.ranking, self.floor = ranking, floor
+    def __init__(self, counted: np.ndarray, shared: np.ndarray, ranking: Ranking, ranked: np.ndarray, base: Smoothing):
+        self.ranking, self.floor = ranking, base.floor
         words, n = shared[:2, shared[1] > 0]
-        self.words = Lookup(words, (n - discounts[1].take(n, mode="clip")) / n_pairs, missing=0)
+        self.words = Lookup(words, base.discounted(n, 1) / base.n_pairs, missing=0, ranked=[ranked])
         self.grams, contexts = {}, [shared[:, shared[2] > 0]]
-        for grams, n in islice(_levels(counted), len(discounts) - 1):
-            self.grams[len(grams)] = Lookup(_keys(grams), n - discounts[len(grams)].take(n, mode="clip"), missing=0)
+        for grams, n in islice(_levels(counted), len(base.discounts) - 1):
+            self.grams[len(grams)] = Lookup(_keys(grams), base.discounted(n, len(grams)), missing=0)
             is_whole = ~ranking.is_split(grams[-2])
-            contexts.append(_context_sums(grams[:, is_whole], n[is_whole], discounts)[1])
+            contexts.append(_context_sums(grams[:, is_whole], n[is_whole], base.discounts)[1])
         keys, _, total, freed = np.hstack(contexts)
-        self.contexts = Lookup(keys, total, freed * FREED_UNIT, missing=1)
+        self.contexts = Lookup(keys.copy(), total, freed * FREED_UNIT, missing=1)
 
     def score(self, block: bytes) -> np.ndarray:
         """The ``GAIN`` of each text that has lookups in ``block``."""
@@ -336,14 +341,18 @@ class Shard:
 
 
 class Lookup:
-    """A hash table from ``keys`` to ``columns`` that looks up whole arrays."""
+    """A hash table from ``keys`` to ``columns`` that looks up whole arrays. Ranks index ``ranked`` columns."""
 
-    def __init__(self, keys: np.ndarray, *columns: np.ndarray, missing: float):
-        self.index, self.columns = pd.Index(keys), [np.append(column, missing) for column in columns]
+    def __init__(self, keys: np.ndarray, *columns: np.ndarray, missing: float, ranked: Sequence[np.ndarray] = ()):
+        self.index, self.ranked = pd.Index(keys), ranked
+        self.columns = [np.append(column, missing).astype(np.float32) for column in columns]
 
     def __call__(self, keys: np.ndarray) -> list[np.ndarray]:
         places = self.index.get_indexer(keys)
-        return [column[places] for column in self.columns]
+        found = [column[places] for column in self.columns]
+        for values, column in zip(found, self.ranked):
+            np.copyto(values, column.take(keys, mode="clip"), where=keys < len(column))
+        return found
 
 
 class Chunk(NamedTuple):
@@ -383,8 +392,13 @@ def _chunks(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Chunk]:
             entries[np.cumsum(n_words + order) - order] = END
             keys, tokens = batch["key"].to_numpy()[start + rows], np.append([START, END, STUTTER], tokens)
             yield Chunk(keys, np.repeat(texts, n_words + order), tokens, entries)
-        # Python workers outlive this job, so they should not keep the memory of its largest step.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Python workers outlive a task, so they should not keep the memory of its largest step."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
 
 
 def _word_shapes(words: pa.Array) -> np.ndarray:
