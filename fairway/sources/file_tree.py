@@ -7,8 +7,10 @@ drop the files that it knows, and read only the rest.
 
 import math
 import os
+import re
 from collections.abc import Iterator, Sequence
 from itertools import islice
+from typing import BinaryIO
 from uuid import uuid4
 
 import pyarrow as pa
@@ -62,8 +64,8 @@ def read_files(listed: DataFrame, folder: str) -> DataFrame:
         if (file["n_bytes"] or 0) > MAX_FILE_BYTES:
             return file | {"problem": "too_large"}
         try:
-            with files.open_input_stream(f"{root}/{file['name']}", compression=None) as stream:
-                content = stream.readall()
+            with _open(files, f"{root}/{file['name']}") as stream:
+                content = stream.read()
         except OSError:
             return file | {"problem": "unreadable"}
         return file | {"n_bytes": len(content)} | ({"content": content} if content else {"problem": "empty"})
@@ -82,6 +84,13 @@ def read_files(listed: DataFrame, folder: str) -> DataFrame:
     return listed.select(LISTING.names).repartition(n_tasks, "name").mapInArrow(read_all, from_arrow_schema(schema))
 
 
+def _open(files: FileSystem, path: str) -> BinaryIO:
+    """A local name need not be UTF-8. The listing spells its other bytes as escapes, which are undone here."""
+    if isinstance(files, LocalFileSystem):
+        return open(re.sub(r"\\u(dc[89a-f][0-9a-f])", lambda escape: chr(int(escape[1], 16)), path), "rb")
+    return files.open_input_stream(path, compression=None)
+
+
 class FileTree(DataSource):
     """The source ``file_tree``. It takes a folder's URI, ``suffixes`` joined by "/", and the number of ``tasks``."""
 

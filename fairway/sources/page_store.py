@@ -67,21 +67,25 @@ class PageStore:
     def refresh(self, fetches: DataFrame) -> Refresh:
         """Take in the usable pages among ``fetches``, parsing only the contents that the store lacks.
 
-        Pages may come in any order and any number of times. Only digests are compared, so no known markup is shuffled.
+        Pages may come in any order and in any number of refreshes; a ``page_id`` keeps the content that it first had.
+        Only digests are compared, so no known markup is shuffled.
         """
         number = self._last_number() + 1
         pages = fetches.where(IS_USABLE)
-        offered = pages.select(*FETCH_KEYS, F.unhex(F.sha2("html", 256)).alias("digest")).checkpoint()
+        digest = F.unhex(F.sha2("html", 256)).alias("digest")
+        known = self.fetches().select("page_id", F.lit(True).alias("is_known"))
+        offered = pages.select(*FETCH_KEYS, digest).join(known, "page_id", "left").checkpoint()
         met = (
             offered.groupBy("digest")
-            .agg(F.min("page_id").alias("page_id"))
+            .agg(F.min(F.when(F.isnull("is_known"), F.col("page_id"))).alias("page_id"))
             .join(self.contents().select("digest", "content_id"), "digest", "left")
             .withColumns({"new": F.isnull("content_id"), "content_id": F.coalesce("content_id", "page_id")})
             .drop("page_id")
+            .dropna()
             .checkpoint()
         )
         n_met, n_new = met.agg(F.count("*"), F.count_if("new")).first()
-        added = offered.join(self.fetches(), "page_id", "left_anti").join(met, "digest")
+        added = offered.where(F.isnull("is_known")).join(met, "digest")
         added = added.select(*FETCH_KEYS, "content_id").checkpoint()
         counts = Refresh(number, added.count(), n_new, n_met - n_new)
 
@@ -92,9 +96,8 @@ class PageStore:
             unparsed = likely_among(pages, new_ids, "page_id").join(new_ids, "page_id", "left_semi")
         if fetches.rdd.getNumPartitions() < (cores := self.spark.sparkContext.defaultParallelism):
             unparsed = unparsed.repartition(cores, "page_id")
-        outlines = outline_pages(
-            unparsed.withColumn("digest", F.unhex(F.sha2("html", 256))), *FETCH_KEYS, "digest", with_badges=True
-        ).withColumns({"content_id": F.col("page_id"), "parsed_in": F.lit(number)})
+        outlines = outline_pages(unparsed.select(*FETCH_KEYS, "html", digest), *FETCH_KEYS, "digest", with_badges=True)
+        outlines = outlines.withColumns({"content_id": F.col("page_id"), "parsed_in": F.lit(number)})
 
         name = self._refresh_name(number)
         with replacing(self.spark, f"{self.folder}/{name}") as draft:

@@ -6,18 +6,18 @@ finished file then takes the place of the earlier one.
 """
 
 import os
+from bisect import bisect_left, bisect_right
 from contextlib import closing
 from itertools import accumulate
 from uuid import uuid4
 
-import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairway.sources.storage import ensure_checkpoint_dir, hadoop_file, replacing, work_table, write_small_file
 
-BYTES_AT_ONCE = 2**23
+STRETCH_BYTES = 2**24
 
 # A JSON text holds no line break, so only an object of the array starts like this.
 INDENT = "    "
@@ -35,7 +35,7 @@ def write_one_file(
     Returns the number of texts. Without any, the file holds ``if_empty``, or is not written. An earlier file at
     ``path`` is replaced whole and kept beside the new one; a run that fails leaves it as it was.
 
-    On a shared disk, the tasks copy their parts into the file side by side, and HDFS links their blocks. A store that
+    On a shared disk, tasks copy the parts into the file side by side, and HDFS links their blocks. A store that
     can do neither, as object stores cannot, has the parts streamed through the application's JVM.
     """
     spark = texts.sparkSession
@@ -116,24 +116,27 @@ def _join(spark: SparkSession, files: JavaObject, pieces: list[Piece], whole: Ja
 
 
 def _copy_side_by_side(spark: SparkSession, pieces: list[Piece], whole: JavaObject) -> None:
-    """Two attempts at one piece write the same bytes to the same place, so either may be lost."""
-    target, sizes = whole.toUri().getPath(), [n_bytes for _, n_bytes in pieces]
-    *offsets, total = accumulate(sizes, initial=0)
+    """Tasks fill whole stretches of the file, so no two machines share a disk page, and a retry writes the same."""
+    target, paths = whole.toUri().getPath(), [path.toUri().getPath() for path, _ in pieces]
+    offsets = list(accumulate((n_bytes for _, n_bytes in pieces), initial=0))
     with open(target, "xb") as file:
-        file.truncate(total)
-
-    def copy(piece: Row) -> None:
-        with open(piece.path, "rb") as source, open(target, "r+b") as file:
-            file.seek(piece.offset)
-            for done in range(0, piece.n_bytes, BYTES_AT_ONCE):
-                file.write(source.read(min(BYTES_AT_ONCE, piece.n_bytes - done)))
-            if file.tell() != piece.offset + piece.n_bytes:
-                raise OSError(f"{piece.path} is shorter than when it was written")
+        file.truncate(offsets[-1])
+
+    def fill(stretch: Row) -> None:
+        start, stop = stretch.id, stretch.id + STRETCH_BYTES
+        with open(target, "r+b") as file:
+            file.seek(start)
+            for at in range(bisect_right(offsets, start) - 1, bisect_left(offsets, stop, hi=len(paths))):
+                n_bytes = min(stop, offsets[at + 1]) - file.tell()
+                with open(paths[at], "rb") as source:
+                    source.seek(file.tell() - offsets[at])
+                    if file.write(source.read(n_bytes)) < n_bytes:
+                        raise OSError(f"{paths[at]} is shorter than when it was written")
             file.flush()
             os.fsync(file)
 
-    paths = [path.toUri().getPath() for path, _ in pieces]
-    spark.createDataFrame(pa.table({"path": paths, "offset": offsets, "n_bytes": sizes})).foreach(copy)
+    n_tasks = min(offsets[-1] // STRETCH_BYTES + 1, spark.sparkContext.defaultParallelism)
+    spark.range(0, offsets[-1], STRETCH_BYTES, n_tasks).foreach(fill)
 
 
 def _link_blocks(spark: SparkSession, files: JavaObject, pieces: list[Piece], whole: JavaObject) -> None:

@@ -77,10 +77,11 @@ def test_a_second_intake_opens_only_new_and_refused_files(spark, tmp_path, monke
         return file_tree.read_files(listed, folder)
 
     monkeypatch.setattr(intake, "read_files", note_and_read)
-    outcomes = intake_report_files(spark, save(tmp_path / "raw", {"b.csv": b"A", "mended.csv": b"B"}), str(tmp_path))
+    news = {os.fsdecode(b"caf\xe9.csv"): b"A", "mended.csv": b"B"}
+    outcomes = intake_report_files(spark, save(tmp_path / "raw", news), str(tmp_path))
 
     landed = spark.read.parquet(f"{tmp_path}/csv_files.parquet").orderBy("file_id").collect()
-    assert opened == {"b.csv", "mended.csv"}
+    assert opened == {r"caf\udce9.csv", "mended.csv"}
     assert landed[0] == first and len({row.file_id for row in landed}) == len(landed) == 3
     assert {row.outcome for row in outcomes.collect()} == {"landed"}
 
