@@ -180,4 +180,4 @@ def classify_by_perplexity(
 
 def document_key() -> Column:
     """What a perplexity belongs to: a ``doc_id`` with its text, since different texts may share an id."""
-    return F.xxhash64("doc_id", "text")
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
