@@ -19,7 +19,7 @@ def pack_block(table: np.ndarray) -> bytes:
             goes_on = numbers > 127
             pieces.append(coder.compress(numbers.astype(np.uint8) | goes_on.view(np.uint8) << 7))
             pieces.append(coder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-            numbers = numbers[goes_on] >> 7
+            numbers = numbers.compress(goes_on) >> 7
     return b"".join([*pieces, coder.flush()])
 
 
@@ -27,15 +27,15 @@ def unpack_block(block: bytes) -> np.ndarray:
     """The table that ``pack_block`` was given."""
     table = np.zeros(np.frombuffer(block, "<u4", 2), np.int64)
     digits = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(block[8:]), np.uint8)
-    records = np.arange(table.shape[1])
     for numbers in table:
-        unfinished, shift = records, 0
+        own, digits = digits[: len(numbers)], digits[len(numbers) :]
+        numbers[:], unfinished, shift = own & 127, np.flatnonzero(own > 127), 7
         while len(unfinished):
             own, digits = digits[: len(unfinished)], digits[len(unfinished) :]
             numbers[unfinished] |= (own & 127).astype(np.int64) << shift
-            unfinished, shift = unfinished[own > 127], shift + 7
+            unfinished, shift = unfinished.compress(own > 127), shift + 7
 
-    reached = np.cumsum(table[1])
+    records, reached = np.arange(table.shape[1]), np.cumsum(table[1])
     table[1] = reached - (reached - table[1])[np.maximum.accumulate(np.where(table[0], records, 0))]
     table[0] = np.cumsum(table[0])
     return table

@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
+from string import ascii_letters, digits
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -22,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ START, END, STUTTER, FIRST_SHAPE = range(4)
 N_SHAPES, SHAPE_MASK, WORD_BIT, KEY_MASK = 1000, 2**10 - 1, 2**62, 2**63 - 1
 # In a word's shape, each run of capitals, of other letters or of digits is one sign.
 SHAPE_SIGNS = {"A": r"\p{Lu}+", "a": r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}\p{M}]+", "0": r"\p{N}+"}
+ASCII_SIGNS = np.frombuffer(bytes.maketrans((ascii_letters + digits).encode(), b"a" * 26 + b"A" * 26 + b"0" * 10), "u1")
 # An n-gram model finds a common word likely however often it has just come, so this repeat and later ones are STUTTER.
 STUTTER_FROM = 5
 
@@ -61,24 +63,28 @@ class Ranking:
     """
 
     def __init__(self, tokens: np.ndarray, counts: np.ndarray, n_shards: int):
-        self.tokens, self.n_shards, self.length = pd.Index(tokens), n_shards, int(counts.sum())
-        self.starts = np.cumsum(counts) - counts
-        self.spreads = np.where(2 * n_shards * counts > self.length, counts, 1)
+        self.tokens, self.n_shards, self.shard_length = pd.Index(tokens), n_shards, math.ceil(counts.sum() / n_shards)
+        self.counts, self.starts = counts, np.cumsum(counts) - counts
+        # Any id that is no rank is clipped to the last of these.
+        self.splits = np.append(2 * counts > self.shard_length, False)
 
     def ids(self, tokens: np.ndarray) -> np.ndarray:
         ranks = self.tokens.get_indexer(tokens)
         return np.where(ranks < 0, tokens, ranks)
 
+    def is_split(self, ids: np.ndarray) -> np.ndarray:
+        return self.splits.take(ids, mode="clip")
+
     def shapes(self, ids: np.ndarray) -> np.ndarray:
         return np.where(ids < WORD_BIT, self.tokens.to_numpy().take(ids, mode="clip"), ids) & SHAPE_MASK
 
-    def is_split(self, ids: np.ndarray) -> np.ndarray:
-        return (ids < WORD_BIT) & (self.spreads.take(ids, mode="clip") > 1)
-
     def shards(self, pivots: np.ndarray, followers: np.ndarray) -> np.ndarray:
-        places = self.starts.take(pivots, mode="clip") + _mix(followers) % self.spreads.take(pivots, mode="clip")
-        on_line = places // math.ceil(self.length / self.n_shards)
-        return np.where(pivots < WORD_BIT, on_line, pivots // (SHAPE_MASK + 1) % self.n_shards)
+        split, unranked = np.flatnonzero(self.is_split(pivots)), np.flatnonzero(pivots >= WORD_BIT)
+        places = self.starts.take(pivots, mode="clip")
+        places[split] += _mix(followers[split]) % self.counts[pivots[split]]
+        shards = places // self.shard_length
+        shards[unranked] = pivots[unranked] // (SHAPE_MASK + 1) % self.n_shards
+        return shards
 
 
 class Smoothing(NamedTuple):
@@ -125,7 +131,7 @@ def train_language_model(trusted: DataFrame, order: int = 3, head_size: int = 1_
         ranking = Ranking(*head.value)
         for chunk in _chunks(batches, order):
             grams = chunk.grams(ranking, order)
-            grams = grams[:, grams[-1] != START]
+            grams = grams.compress(grams[-1] != START, axis=1)
             counted = _merge_counts([np.vstack([np.roll(grams, 2, axis=0), np.ones_like(grams[:1])])])
             yield pa.record_batch(_deal(counted, ranking.shards(counted[0], counted[1])), ["shard", "block"])
 
@@ -162,7 +168,7 @@ def train_language_model(trusted: DataFrame, order: int = 3, head_size: int = 1_
                     table = np.vstack([grams[0], n, np.zeros((2, len(n)), np.int64)])
                 else:
                     spans_shards = ranking.is_split(grams[-2])
-                    grams, table = _context_sums(grams[:, spans_shards], n[spans_shards], discounts)
+                    grams, table = _context_sums(grams.compress(spans_shards, axis=1), n[spans_shards], discounts)
                 # A word is at home where it is the pivot, and a context where it is looked up as an n-gram.
                 places = [pa.repeat(shard, table.shape[1]), ranking.shards(grams[-2:][0], grams[-1])]
                 yield pa.record_batch([*table, *places, ranking.shapes(grams[-1])], partial_columns)
@@ -240,16 +246,13 @@ def perplexities(texts: DataFrame, model: LanguageModel, waves: int = 3) -> Data
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranking = Ranking(*head.value)
-        for chunk in _chunks(batches, order):
-            grams = chunk.grams(ranking, order)
-            lookups = np.insert(np.roll(grams, 2, axis=0), 1, chunk.text_of, axis=0)
-            lookups = lookups[:, np.argsort(lookups[0], kind="stable")]
+        for number, chunk in enumerate(_chunks(batches, order), start=TaskContext.get().partitionId() << 32):
+            lookups = chunk.lookups(ranking, order)
             shards, blocks = _deal(lookups, ranking.shards(lookups[0], lookups[2]))
 
-            predicted = grams[-1] != START
-            text_of, shapes = chunk.text_of[predicted], ranking.shapes(grams[-1, predicted])
-            totals = [chunk.keys, np.bincount(text_of), np.bincount(text_of, np.log(base.floor)[shapes])]
-            name = _keys(np.vstack([np.arange(len(chunk.keys)), chunk.keys, chunk.keys])).sum()
+            floors = np.append(0, np.log(base.floor[END:]))[chunk.tokens & SHAPE_MASK][chunk.entries]
+            totals = [chunk.keys, np.bincount(chunk.text_of) - order + 1, np.bincount(chunk.text_of, floors)]
+            (name,) = _mix(np.array([number]))
             tasks = np.append(first_task[shards] + name % copies[shards], name % n_tasks)
             kinds, blocks = [LOOKUPS] * len(shards) + [TOTALS], [*blocks, np.rec.fromarrays(totals, TOTAL).tobytes()]
             yield pa.record_batch([tasks, kinds, [name] * len(tasks), blocks], ["task", "kind", "chunk", "block"])
@@ -304,55 +307,63 @@ class Shard:
     """One shard of the model, from its ``counted`` n-grams and the sums that it has ``shared`` with the others."""
 
     def __init__(self, counted: np.ndarray, shared: np.ndarray, ranking: Ranking, ranked: np.ndarray, base: Smoothing):
-        self.ranking, self.floor = ranking, base.floor
+        self.ranking, self.ranked, self.floor = ranking, ranked, base.floor
         words, n = shared[:2, shared[1] > 0]
-        self.words = Lookup(words, base.discounted(n, 1) / base.n_pairs, missing=0, ranked=[ranked])
+        self.words = Lookup(words, base.discounted(n, 1) / base.n_pairs, missing=0)
         self.grams, contexts = {}, [shared[:, shared[2] > 0]]
         for grams, n in islice(_levels(counted), len(base.discounts) - 1):
-            self.grams[len(grams)] = Lookup(_keys(grams), base.discounted(n, len(grams)), missing=0)
+            self.grams[len(grams)] = Lookup(_keys(grams), base.discounted(n, len(grams)), missing=-1)
             is_whole = ~ranking.is_split(grams[-2])
-            contexts.append(_context_sums(grams[:, is_whole], n[is_whole], base.discounts)[1])
+            contexts.append(_context_sums(grams.compress(is_whole, axis=1), n[is_whole], base.discounts)[1])
         keys, _, total, freed = np.hstack(contexts)
         self.contexts = Lookup(keys.copy(), total, freed * FREED_UNIT, missing=1)
 
     def score(self, block: bytes) -> np.ndarray:
         """The ``GAIN`` of each text that has lookups in ``block``."""
-        lookups = unpack_block(block)
-        text_of, grams = lookups[1], np.roll(np.delete(lookups, 1, axis=0), -2, axis=0)
-        pivot, last = grams[-2:]
-        predicted = last != START
-        # A word's own probability is settled where it is the pivot. As the last word it matters only after a pivot
-        # that it has followed, and then this shard knows it too.
-        gains = np.log1p(self.words(pivot)[0] / self.floor[self.ranking.shapes(pivot)])
-        probability = self.words(last)[0] + self.floor[self.ranking.shapes(last)]
+        pivot, text_of, last, *earlier = unpack_block(block)
+        grams, predicted = np.vstack([*earlier, pivot, last]), last != START
+        # A word's own probability is settled where it is the pivot.
+        gains = np.log(1 + self._above_floor(pivot) / self.floor[self.ranking.shapes(pivot)])
+
         # Not every shard of a split pivot knows all its contexts, so backing off from those is paid one token early.
         pays_now = predicted & ~self.ranking.is_split(pivot)
         pays_ahead = np.flatnonzero(self.ranking.is_split(last) & (predicted | (grams[1:] == START).all(axis=0)))
+        seen = np.flatnonzero(predicted)
+        probability = (self._above_floor(last) + self.floor[self.ranking.shapes(last)])[seen]
         for length in range(2, len(grams) + 1):
-            (kept,) = self.grams[length](_keys(grams[-length:]))
-            total, freed = self.contexts(_keys(grams[-length:-1]))
-            mass = kept + freed * probability
-            gains += np.log(mass / (probability * np.where(pays_now, total, freed)))
-            probability = mass / total
-            total, freed = self.contexts(_keys(grams[1 - length :, pays_ahead]))
+            total, freed = self.contexts(_keys(grams[1 - length :].take(pays_ahead, axis=1)))
             gains[pays_ahead] += np.log(freed / total)
+            contexts = _keys(grams[-length:-1])
+            total, freed = self.contexts(contexts)
+            gains += pays_now * np.log(freed / total)
+
+            # An n-gram that was seen gains over backing off. It can only have been seen if its suffix was, and then
+            # this shard knows its last word and its context too.
+            (kept,) = self.grams[length](_keys([contexts[seen], last[seen]]))
+            found = np.flatnonzero(kept >= 0)
+            seen, kept = seen[found], kept[found]
+            backed_off = freed[seen] * probability[found]
+            gains[seen] += np.log(1 + kept / backed_off)
+            probability = (kept + backed_off) / total[seen]
         texts = np.flatnonzero(np.bincount(text_of))
         return np.rec.fromarrays([texts, np.bincount(text_of, gains)[texts]], GAIN)
 
+    def _above_floor(self, ids: np.ndarray) -> np.ndarray:
+        shares, unranked = self.ranked.take(ids, mode="clip"), np.flatnonzero(ids >= WORD_BIT)
+        (shares[unranked],) = self.words(ids[unranked])
+        return shares
+
 
 class Lookup:
-    """A hash table from ``keys`` to ``columns`` that looks up whole arrays. Ranks index ``ranked`` columns."""
+    """A hash table from ``keys`` to ``columns`` that looks up whole arrays."""
 
-    def __init__(self, keys: np.ndarray, *columns: np.ndarray, missing: float, ranked: Sequence[np.ndarray] = ()):
-        self.index, self.ranked = pd.Index(keys), ranked
+    def __init__(self, keys: np.ndarray, *columns: np.ndarray, missing: float):
+        self.index = pd.Index(keys)
         self.columns = [np.append(column, missing).astype(np.float32) for column in columns]
 
     def __call__(self, keys: np.ndarray) -> list[np.ndarray]:
         places = self.index.get_indexer(keys)
-        found = [column[places] for column in self.columns]
-        for values, column in zip(found, self.ranked):
-            np.copyto(values, column.take(keys, mode="clip"), where=keys < len(column))
-        return found
+        return [column[places] for column in self.columns]
 
 
 class Chunk(NamedTuple):
@@ -368,6 +379,17 @@ class Chunk(NamedTuple):
         ids = ranking.ids(self.tokens)[self.entries]
         return np.vstack([np.roll(ids, distance) for distance in reversed(range(order))])
 
+    def lookups(self, ranking: Ranking, order: int) -> np.ndarray:
+        """The same n-grams with the rows pivot, text, last word and earlier words, sorted by the first two."""
+        ids = ranking.ids(self.tokens)
+        ordinals = np.empty_like(ids)
+        ordinals[np.argsort(ids)] = np.arange(len(ids))
+        # Sorting numbers that carry their places is several times faster than asking for the order.
+        places = np.sort(np.roll(ordinals[self.entries], 1) << 32 | np.arange(len(self.entries))) & (2**32 - 1)
+        ring = ids[self.entries]
+        words = [ring.take(places - distance, mode="wrap") for distance in (1, 0, *range(order - 1, 1, -1))]
+        return np.vstack([words[0], self.text_of[places], *words[1:]])
+
 
 def _chunks(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Chunk]:
     """The texts that have a word, a few megabytes at a time."""
@@ -376,13 +398,12 @@ def _chunks(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Chunk]:
         for start, end in pairwise([*np.unique(chunk_of, return_index=True)[1], len(batch)]):
             split = pc.ascii_split_whitespace(batch["text"][start:end])
             is_word = pc.not_equal(split.flatten(), "")
-            rows, n_words = np.unique(split.value_parent_indices().filter(is_word), return_counts=True)
+            n_words = np.bincount(split.value_parent_indices().filter(is_word))
+            rows, n_words = np.flatnonzero(n_words), n_words[n_words > 0]
             if not len(rows):
                 continue
             words = split.flatten().filter(is_word).dictionary_encode()
             numbers, texts = words.indices.to_numpy(), np.arange(len(rows))
-            hashes = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-            tokens = hashes.view(np.int64) % WORD_BIT & ~SHAPE_MASK | WORD_BIT | _word_shapes(words.dictionary)
 
             places = np.arange(len(numbers)) + np.repeat(texts * order, n_words)
             starts_run = (numbers != np.roll(numbers, 1)) | (places != np.roll(places, 1) + 1)
@@ -390,8 +411,8 @@ def _chunks(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Chunk]:
             entries = np.full(len(numbers) + len(rows) * order, START)
             entries[places] = np.where(stutters, STUTTER, FIRST_SHAPE + numbers)
             entries[np.cumsum(n_words + order) - order] = END
-            keys, tokens = batch["key"].to_numpy()[start + rows], np.append([START, END, STUTTER], tokens)
-            yield Chunk(keys, np.repeat(texts, n_words + order), tokens, entries)
+            tokens = np.append([START, END, STUTTER], _word_tokens(words.dictionary.cast(pa.string())))
+            yield Chunk(batch["key"].to_numpy()[start + rows], np.repeat(texts, n_words + order), tokens, entries)
         _release_memory()
 
 
@@ -401,15 +422,27 @@ def _release_memory() -> None:
         pool.release_unused()
 
 
-def _word_shapes(words: pa.Array) -> np.ndarray:
-    """The number of each word's shape."""
-    is_plain = pc.and_(pc.utf8_is_alpha(words), pc.utf8_is_lower(words))
-    shapes = pc.if_else(is_plain, None, words)
+def _word_tokens(words: pa.StringArray) -> np.ndarray:
+    """Each word's token. Its hash adds up a random number for each of its bytes at its place."""
+    _, bounds, data = words.buffers()
+    bounds = np.frombuffer(bounds, np.int32, len(words) + 1)
+    data, starts = np.frombuffer(data, np.uint8, bounds[-1]), bounds[:-1]
+    places = np.arange(len(data)) - np.repeat(starts, np.diff(bounds))
+    hashes = np.add.reduceat(_mix(places << 8 | data), starts)
+
+    # With their ASCII runs reduced to signs, few words still differ, and only those need the rules for all of Unicode.
+    signs = ASCII_SIGNS[data]
+    stays = (signs != np.roll(signs, 1)) | (signs > 127)
+    stays[starts] = True
+    bounds = np.append(0, np.cumsum(stays)[bounds[1:] - 1]).astype(np.int32)
+    drafts = pa.StringArray.from_buffers(len(words), *map(pa.py_buffer, (bounds, signs[stays]))).dictionary_encode()
+    shapes = drafts.dictionary
     for sign, run in SHAPE_SIGNS.items():
         shapes = pc.replace_substring_regex(shapes, run, sign)
-    shapes = shapes.fill_null("a").dictionary_encode()
-    hashes = [zlib.crc32(re.sub(r"(.)\1+", r"\1", shape).encode()) for shape in shapes.dictionary.to_pylist()]
-    return FIRST_SHAPE + np.array(hashes)[shapes.indices.to_numpy()] % N_SHAPES
+    shapes = shapes.dictionary_encode()
+    checksums = [zlib.crc32(re.sub(r"(.)\1+", r"\1", shape).encode()) for shape in shapes.dictionary.to_pylist()]
+    numbers = FIRST_SHAPE + np.take(checksums, shapes.indices.take(drafts.indices)) % N_SHAPES
+    return hashes % WORD_BIT & ~SHAPE_MASK | WORD_BIT | numbers
 
 
 def _rank_words(texts: DataFrame, order: int, head_size: int, path: str) -> tuple[np.ndarray, np.ndarray, int]:
@@ -447,10 +480,10 @@ def _keys(grams: np.ndarray) -> np.ndarray:
 
 def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different columns of ``grams``, and which of them each column is."""
-    group_of, keys = pd.factorize(_keys(grams))
+    group_of, keys = pd.factorize(_keys(grams), size_hint=grams.shape[1])
     examples = np.empty(len(keys), np.intp)
     examples[group_of] = np.arange(len(group_of))
-    return grams[:, examples], group_of
+    return grams.take(examples, axis=1), group_of
 
 
 def _merge_counts(blocks: list[np.ndarray]) -> np.ndarray:
@@ -458,7 +491,7 @@ def _merge_counts(blocks: list[np.ndarray]) -> np.ndarray:
     counted = np.hstack(blocks)
     grams, group_of = _distinct(counted[:-1])
     merged = np.vstack([grams, np.bincount(group_of, counted[-1]).astype(np.int64)])
-    return merged[:, np.lexsort([merged[1], merged[0]])]
+    return merged.take(np.lexsort([merged[1], merged[0]]), axis=1)
 
 
 def _levels(counted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -482,4 +515,4 @@ def _deal(columns: np.ndarray, shards: np.ndarray) -> list:
     """The shards that get any of ``columns``, and a block for each that keeps their order."""
     by_shard = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
     starts = np.flatnonzero(np.diff(shards[by_shard], prepend=-1))
-    return [shards[by_shard[starts]], [pack_block(columns[:, own]) for own in np.split(by_shard, starts[1:])]]
+    return [shards[by_shard[starts]], [pack_block(columns.take(own, axis=1)) for own in np.split(by_shard, starts[1:])]]
