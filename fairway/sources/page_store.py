@@ -40,7 +40,10 @@ class Table(NamedTuple):
     schema: str
 
 
-FETCHES = Table("fetches", "nomor_pkk", "nomor_pkk string, page_id bigint, fetched_at timestamp, content_id bigint")
+PAGE_COLUMNS = [*FETCH_KEYS, "port_code"]
+FETCHES = Table(
+    "fetches", "nomor_pkk", "nomor_pkk string, page_id long, fetched_at timestamp, port_code string, content_id long"
+)
 CONTENTS = Table("contents", "content_id", f"{FETCHES.schema}, digest binary, parsed_in int, {OUTLINE}, {BADGES}")
 
 
@@ -74,7 +77,7 @@ class PageStore:
         pages = fetches.where(IS_USABLE)
         digest = F.unhex(F.sha2("html", 256)).alias("digest")
         known = self.fetches().select("page_id", F.lit(True).alias("is_known"))
-        offered = pages.select(*FETCH_KEYS, digest).join(known, "page_id", "left").checkpoint()
+        offered = pages.select(*PAGE_COLUMNS, digest).join(known, "page_id", "left").checkpoint()
         met = (
             offered.groupBy("digest")
             .agg(F.min(F.when(F.isnull("is_known"), F.col("page_id"))).alias("page_id"))
@@ -86,7 +89,7 @@ class PageStore:
         )
         n_met, n_new = met.agg(F.count("*"), F.count_if("new")).first()
         added = offered.where(F.isnull("is_known")).join(met, "digest")
-        added = added.select(*FETCH_KEYS, "content_id").checkpoint()
+        added = added.select(*PAGE_COLUMNS, "content_id").checkpoint()
         counts = Refresh(number, added.count(), n_new, n_met - n_new)
 
         new_ids = met.where(F.col("new")).select(F.col("content_id").alias("page_id"))
@@ -96,7 +99,7 @@ class PageStore:
             unparsed = likely_among(pages, new_ids, "page_id").join(new_ids, "page_id", "left_semi")
         if fetches.rdd.getNumPartitions() < (cores := self.spark.sparkContext.defaultParallelism):
             unparsed = unparsed.repartition(cores, "page_id")
-        outlines = outline_pages(unparsed.select(*FETCH_KEYS, "html", digest), *FETCH_KEYS, "digest", with_badges=True)
+        outlines = outline_pages(unparsed.withColumn("digest", digest), *PAGE_COLUMNS, "digest", with_badges=True)
         outlines = outlines.withColumns({"content_id": F.col("page_id"), "parsed_in": F.lit(number)})
 
         name = self._refresh_name(number)
@@ -129,16 +132,16 @@ class PageStore:
         return self._read(CONTENTS)
 
     def outlines(self) -> DataFrame:
-        """Every page's ``FETCH_KEYS`` and outline. Only contents that several pages share take part in a join."""
+        """Every page's ``PAGE_COLUMNS`` and outline. Only contents that several pages share take part in a join."""
         contents = self.contents().drop("digest", "parsed_in")
         repeats = self.fetches().where(F.col("page_id") != F.col("content_id"))
-        shared = likely_among(contents.drop(*FETCH_KEYS), repeats, "content_id")
+        shared = likely_among(contents.drop(*PAGE_COLUMNS), repeats, "content_id")
         return contents.unionByName(repeats.join(shared, "content_id")).drop("content_id")
 
     def current_outlines(self, calls: DataFrame) -> DataFrame:
-        """The ``FETCH_KEYS`` and outline of the newest page of each ``nomor_pkk`` in ``calls`` that has a page."""
+        """The ``PAGE_COLUMNS`` and outline of the newest page of each ``nomor_pkk`` in ``calls`` that has a page."""
         current = newest_per_call(self._look_up(FETCHES, calls).join(calls, "nomor_pkk", "left_semi")).checkpoint()
-        contents = self._look_up(CONTENTS, current).drop(*FETCH_KEYS, "digest", "parsed_in")
+        contents = self._look_up(CONTENTS, current).drop(*PAGE_COLUMNS, "digest", "parsed_in")
         return current.join(contents, "content_id").drop("content_id")
 
     def _look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
@@ -182,8 +185,8 @@ def open_store(spark: SparkSession, folder: str) -> PageStore:
 def read_outlines(
     spark: SparkSession, data_dir: str, store: str | None, *keep: str, with_badges: bool = False
 ) -> DataFrame:
-    """The ``FETCH_KEYS`` in ``keep`` and the outline of every usable page: from ``store``, or else parsed anew."""
+    """The ``PAGE_COLUMNS`` in ``keep`` and the outline of every usable page: from ``store``, or else parsed anew."""
     if store:
-        return open_store(spark, store).outlines().drop(*(name for name in FETCH_KEYS if name not in keep))
+        return open_store(spark, store).outlines().drop(*(name for name in PAGE_COLUMNS if name not in keep))
     fetches = spark.read.schema(DETAIL_PAGES).parquet(f"{data_dir}/detail_pages.parquet")
     return outline_pages(usable_pages(fetches), *keep, with_badges=with_badges)
