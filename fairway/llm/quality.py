@@ -154,12 +154,14 @@ def classify_by_perplexity(
     held_out = F.pmod(F.xxhash64("text"), 4) == 0
     model = train_language_model(trusted.where(~held_out))
 
-    texts = (
-        documents.select("doc_id", "lang", "text", F.lit(False).alias("is_yardstick"))
-        .unionByName(trusted.where(held_out).withColumn("is_yardstick", F.lit(True)))
-        .withColumn("key", F.when(F.col("is_yardstick"), F.xxhash64(document_key())).otherwise(document_key()))
+    judged, yardsticks = (
+        rows.select("doc_id", "lang", "text", document_key().alias("key"), F.lit(is_yardstick).alias("is_yardstick"))
+        for rows, is_yardstick in [(documents, False), (trusted.where(held_out), True)]
     )
-    scored = texts.drop("text").join(perplexities(texts, model).hint("rebalance"), "key", "left").checkpoint()
+    texts = judged.unionByName(yardsticks)
+    # A corpus that is judged itself has its held-out texts scored anyway.
+    scores = perplexities(judged if documents.sameSemantics(corpus) else texts, model)
+    scored = texts.drop("text").join(scores.hint("rebalance"), "key", "left").checkpoint()
 
     # Each task counts its own bins, so a hot language costs one more histogram to merge and nothing else.
     upper_edge = F.floor(F.log("perplexity") * BINS_PER_NAT) + 1

@@ -233,10 +233,12 @@ def test_thresholds_are_the_exact_quantiles_and_rows_that_share_an_id_are_judged
     corpus = spark.createDataFrame(trusted, DOCUMENTS)
     namesakes = [Document(1, text, lang) for text in (trusted[1].text, trusted[1].text.upper(), None) for lang in "xy"]
 
-    verdicts = classify_by_perplexity(
-        spark.createDataFrame(namesakes, DOCUMENTS), corpus, corpus.withColumn("quality", F.lit(1)), 0.8, margin=2
-    ).collect()
+    verdicts, of_corpus = (
+        classify_by_perplexity(documents, corpus, corpus.withColumn("quality", F.lit(1)), 0.8, margin=2).collect()
+        for documents in (spark.createDataFrame(namesakes, DOCUMENTS), corpus)
+    )
 
+    assert {row.lang: row.threshold for row in of_corpus} == {row.lang: row.threshold for row in verdicts}
     held_out = {row.doc_id for row in corpus.where(F.pmod(F.xxhash64("text"), 4) == 0).collect()}
     slow = SlowModel([row.text for row in trusted if row.doc_id not in held_out], 3)
     for lang in "xy":
