@@ -9,7 +9,7 @@ import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import product
+from itertools import cycle, product
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -30,14 +30,15 @@ CACHED_FINGERPRINTS = 100_000
 
 @dataclass(frozen=True)
 class Turns:
-    """One turn for each object at the path ``each``, by default the record itself. ``[]`` in a path enters a list.
+    """One turn for each value at the path ``each``, by default the record itself. ``[]`` in a path enters a list.
 
     The turn's text is whatever stands at the ``text`` paths, a blank line apart. Its role is the value at ``role_at``,
-    renamed by ``aliases``, or else ``role``. An ``optional`` turn is left out if its text is empty.
+    renamed by ``aliases``, or else ``role``; several roles speak in turn. The empty path stands for the value itself.
+    An ``optional`` turn is left out if its text is empty.
     """
 
     text: Sequence[str]
-    role: str = ""
+    role: str | tuple[str, ...] = ""
     role_at: str | None = None
     each: str = ""
     aliases: Mapping[str, str] = field(default_factory=dict)
@@ -52,9 +53,11 @@ class Layout(NamedTuple):
     turns: Sequence[Turns]
 
 
-PREAMBLE = Turns(["system", "system_prompt"], SYSTEM, optional=True)
+PREAMBLE = Turns(["system", "system[].text", "system_prompt", "system_instruction.parts[].text"], SYSTEM, optional=True)
+# Earlier exchanges, as pairs of a request and its answer.
+HISTORY = Turns([""], (USER, ASSISTANT), each="history[][]")
 CONTENT = ["content", "content[]", "content[].text", "text", "parts[].text"]
-SPEAKERS = {"human": USER, "gpt": ASSISTANT, "bot": ASSISTANT}
+SPEAKERS = {"human": USER, "gpt": ASSISTANT, "bot": ASSISTANT, "model": ASSISTANT}
 # Of the layouts that fit a record, the one that requires most is taken, or else the first.
 LAYOUTS = (
     Layout("messages", {"messages[].role"}, [PREAMBLE, Turns(CONTENT, role_at="role", each="messages[]")]),
@@ -63,12 +66,26 @@ LAYOUTS = (
         {"conversations[].from", "conversations[].value"},
         [PREAMBLE, Turns(["value"], role_at="from", each="conversations[]", aliases=SPEAKERS)],
     ),
+    Layout(
+        "conversation",
+        {"conversations[].role"},
+        [PREAMBLE, Turns(CONTENT, role_at="role", each="conversations[]", aliases=SPEAKERS)],
+    ),
+    Layout(
+        "contents",
+        {"contents[].role", "contents[].parts"},
+        [PREAMBLE, Turns(CONTENT, role_at="role", each="contents[]", aliases=SPEAKERS)],
+    ),
     Layout(
         "instruction",
         {"instruction"},
-        [PREAMBLE, Turns(["instruction", "input", "context"], USER), Turns(["output", "response"], ASSISTANT)],
+        [PREAMBLE, HISTORY, Turns(["instruction", "input", "context"], USER), Turns(["output", "response"], ASSISTANT)],
+    ),
+    Layout(
+        "prompt",
+        {"prompt"},
+        [PREAMBLE, HISTORY, Turns(["prompt"], USER), Turns(["completion", "response", "chosen"], ASSISTANT)],
     ),
-    Layout("prompt", {"prompt"}, [PREAMBLE, Turns(["prompt"], USER), Turns(["completion", "response"], ASSISTANT)]),
     Layout(
         "prompt messages",
         {"prompt[].role", "completion[].role"},
@@ -306,8 +323,9 @@ def _apply(rule: Turns, record: dict) -> Iterator[tuple[bytes, bytes]]:
         found = (one for path in paths for one in _values_at(value, path) if isinstance(one, (str, bool)))
         return [one if isinstance(one, str) else json.dumps(one) for one in found if one != ""]
 
-    for value in _values_at(record, rule.each):
-        role = "".join(texts_at(value, rule.role_at)) if rule.role_at else rule.role
+    speakers = cycle([rule.role] if isinstance(rule.role, str) else rule.role)
+    for value, speaker in zip(_values_at(record, rule.each), speakers):
+        role = "".join(texts_at(value, rule.role_at)) if rule.role_at else speaker
         text = "\n\n".join(texts_at(value, *rule.text))
         if text or not rule.optional:
             yield rule.aliases.get(role, role).encode(errors="replace"), text.encode(errors="replace")

@@ -48,6 +48,21 @@ def test_each_layout_is_chosen_by_its_fields_and_gives_the_same_turns(spark):
     assert [(row.layout, list(map(tuple, row.turns))) for row in found] == [case[1:] for case in cases]
 
 
+def test_earlier_exchanges_and_system_texts_in_parts_are_not_lost(spark):
+    contents = [{"role": "user", "parts": [{"text": "Q"}]}, {"role": "model", "parts": [{"text": "A"}]}]
+    earlier = [("user", "q1"), ("assistant", ""), ("user", "q2"), ("assistant", "a2")]
+    cases = [
+        ({"instruction": "Q", "output": "A", "history": [["q1", None], ["q2", "a2"]]}, [*earlier, *EXCHANGE]),
+        ({"prompt": "Q", "chosen": "A", "rejected": "B", "history": []}, EXCHANGE),
+        ({"contents": contents, "system_instruction": {"parts": [{"text": "S"}]}}, [("system", "S"), *EXCHANGE]),
+        ({"conversations": contents, "system": [{"type": "text", "text": "S"}]}, [("system", "S"), *EXCHANGE]),
+    ]
+
+    found = readings(spark, [record for record, _ in cases])
+
+    assert [list(map(tuple, row.turns)) for row in found] == [turns for _, turns in cases]
+
+
 def test_a_fingerprint_follows_the_nested_paths_and_not_the_values_or_their_order(spark):
     alike = [{"a": [{"b": 1}], "c": 2}, {"c": None, "a": [{"b": "x"}, {"b": "y"}]}]
     unlike = [{"a": {"b": 1}, "c": 2}, {"a": [{"c": 1}], "b": 2}, {"a": [{"b": 1}]}]
