@@ -17,6 +17,7 @@ from fairway.plans import (
     identity,
     intake,
     listings,
+    lookups,
     market,
     models,
     pages,
@@ -41,6 +42,7 @@ JOB_MODULES = [
     listings,
     pages,
     parsed_pages,
+    lookups,
     boards,
     services,
     archive,

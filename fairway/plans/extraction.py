@@ -34,6 +34,7 @@ from fairway.schema import (
     VERIFIER_LISTS,
     WHOLE_YEAR,
 )
+from fairway.sources.buckets import read_buckets
 from fairway.sources.csv_files import CSV_WRITE_OPTIONS, is_file_name, write_csv
 from fairway.sources.markup import usable_pages
 from fairway.sources.page_store import PageStore, open_store
@@ -277,18 +278,22 @@ def single_call_report(
     """Write the report row of ``call_number``, or of every call that a stored run looks up, to a folder named for it.
 
     The call need not be listed anywhere. For a call without a row, a warning is logged and nothing is written. An
-    ``output`` that ends in ".csv" is one file for all. With a ``store``, only the calls' buckets are read.
+    ``output`` that ends in ".csv" is one file for all. Of a ``store``, or of landed pages that are in buckets, only the
+    calls' own buckets are read.
     """
     shared = ensure_checkpoint_dir(spark)
     output = output or f"{shared}/call-reports-{uuid4()}"
-    pages = _pages(spark, data_dir, store)
     verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
     if call_number:
         lookups = spark.range(1, numPartitions=1).select("id", F.lit(call_number)).toDF("run_id", "nomor_pkk")
-        pages = pages if store else pages.where(F.col("nomor_pkk") == call_number)
     else:
         runs = spark.read.schema(CRAWL_RUNS).parquet(f"{data_dir}/crawl_runs.parquet")
         lookups = runs.where(F.col("lookup_pkk") != "").select("run_id", F.col("lookup_pkk").alias("nomor_pkk"))
+    if store:
+        pages = open_store(spark, store)
+    else:
+        pages = read_buckets(f"{data_dir}/detail_pages.parquet", DETAIL_PAGES, lookups, "nomor_pkk")
+        pages = pages.where(F.col("nomor_pkk") == call_number) if call_number else pages
 
     found = (
         _current_rows(pages, lookups, verifier_lists)
