@@ -3,6 +3,7 @@
 Vectors are cut into parts, and each part position gets a codebook by Lloyd's algorithm. The parts reside with the
 entry that they belong to: they are partitioned by position, entry and a salt that spreads a crowded entry. The owner
 of such a group sums its members where they lie, and after an update only the parts that change their entry migrate.
+The last assignment updates nothing, so it codes the vectors where they lie instead of gathering their parts again.
 """
 
 import hashlib
@@ -13,17 +14,13 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from fairway.sources.storage import ensure_checkpoint_dir, work_table
 
 log = logging.getLogger(__name__)
 
-# The columns that do not pass through a compression.
-REPLACED = ["embedding", "code", "error"]
-
 
 class Compression(NamedTuple):
     """The coded ``vectors``, the ``codebooks`` by position, entry and component, and the parts ``moved`` each round."""
@@ -37,6 +34,7 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finite vector's code in hexadecimal, its error and that of its whole label, and the codebooks' digest."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     coded, codebooks, _ = compress_vectors(embeddings.select("vec_id", "label", "embedding"))
+    coded = work_table(coded, f"{ensure_checkpoint_dir(spark)}/coded-vectors-{uuid4()}")
 
     by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
     digest = hashlib.sha256(",".join(map(str, codebooks.flat)).encode()).hexdigest()
@@ -67,37 +65,30 @@ def compress_vectors(
     spark = embeddings.sparkSession
     work = f"{ensure_checkpoint_dir(spark)}/vector-codes-{uuid4()}"
 
-    finite = embeddings.where(F.forall("embedding", lambda x: F.abs(x) < math.inf))
-    length = F.size("embedding")
+    finite, length = _finite(embeddings), F.size("embedding")
     usual = finite.where((length > 0) & (length % n_parts == 0)).agg(F.mode(length, deterministic=True))
     width = usual.first()[0] or n_parts
-    part_width, largest = width // n_parts, (math.isqrt(2**63 // width) // 2 - 1) / scale
-    fits = (length == width) & F.forall("embedding", lambda x: F.abs(x) <= largest)
-    components = F.when(fits, F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int")))
-    passing = finite.drop(*REPLACED).schema
-    by_place = StructType([StructField(f"column_{at}", column.dataType) for at, column in enumerate(passing)])
-    others = F.struct("*").dropFields(*REPLACED).cast(by_place)
-    # Once they are written, the numbers that tell the rows apart stay the same whichever task is lost.
-    vectors = finite.select(F.monotonically_increasing_id(), "vec_id", others, components)
-    vectors = work_table(vectors.toDF("row", "vec_id", "others", "components"), f"{work}/vectors")
-
-    usable = vectors.where(F.col("components").isNotNull())
+    part_width = width // n_parts
+    usable = finite.where(_fits(width, scale)).select("vec_id", _components(scale).alias("components"))
+
     seeds = usable.orderBy(F.asc_nulls_last("vec_id"), "components").select("components").take(n_entries)
     codebooks = np.array(seeds, np.int64).reshape(-1, n_parts, part_width).swapaxes(0, 1).copy()
 
-    parts = F.array(*(F.slice("components", start + 1, part_width) for start in range(0, width, part_width)))
-    residents = usable.select("row", F.posexplode(parts).alias("position", "part"))
     # Even an entry with all the parts of its position then has no group larger than an even share of the shuffle.
     n_salts = math.ceil(4 * int(spark.conf.get("spark.sql.shuffle.partitions")) / n_parts)
+    # Its partition spreads the copies of a row. Unlike its place in there, that is the same when a task runs again.
+    first_salt = F.pmod(F.hash("vec_id", F.spark_partition_id()), n_salts)
+    parts = F.array(*(F.slice("components", start + 1, part_width) for start in range(0, width, part_width)))
+    residents = usable.withColumn("salt", first_salt).select("salt", F.posexplode(parts).alias("position", "part"))
     moved = []
     for number in range(n_rounds):
         assigned = _with_nearest(residents, codebooks)
-        stays = F.col("entry") == F.col("nearest.entry") if number else F.lit(False)
+        stays = F.col("entry") == F.col("nearest") if number else F.lit(False)
         # Arrivals get salts of their own, so every group has one owner and those that are settled need not move.
-        salt = number * n_salts + F.pmod(F.xxhash64("row"), n_salts)
+        salt = number * n_salts + F.col("salt") % n_salts
         migrants = (
             assigned.where(~stays)
-            .select("row", "position", "part", "nearest.entry", salt.cast("int").alias("salt"))
+            .select("position", "part", F.col("nearest").alias("entry"), salt.alias("salt"))
             .repartition("position", "entry", "salt")
         )
         settled = assigned.where(stays).drop("nearest").unionByName(migrants) if number else migrants
@@ -112,17 +103,31 @@ def compress_vectors(
         moved.append(sum(n_arrived for *_, n_arrived in entries))
         log.info("%d parts moved in round %d", moved[-1], number + 1)
 
-    in_order = F.sort_array(F.collect_list(F.struct("position", "nearest.entry")))["entry"]
-    code = F.unhex(F.array_join(F.transform(in_order, lambda entry: F.lpad(F.hex(entry), 2, "0")), ""))
-    codes = (
-        _with_nearest(residents, codebooks)
-        .repartition("row")
-        .groupBy("row")
-        .agg(code.alias("code"), F.sum("nearest.distance").alias("error"))
-    )
-    coded = work_table(vectors.join(codes, "row", "left").select("others", "code", "error"), f"{work}/codes")
-    named = coded.select("others.*", "code", "error").toDF(*passing.names, "code", "error")
-    return Compression(named, codebooks, moved)
+    return Compression(encode_vectors(embeddings, codebooks, scale), codebooks, moved)
+
+
+def encode_vectors(embeddings: DataFrame, codebooks: np.ndarray, scale: int = 256) -> DataFrame:
+    """Replace each ``embedding`` by its ``code`` and ``error`` under finished ``codebooks``, without a shuffle.
+
+    This is the last assignment of ``compress_vectors``, with the same rules. It also codes vectors that arrive later.
+    """
+    n_parts, n_entries, part_width = codebooks.shape
+
+    @F.arrow_udf("code binary, error long")
+    def encode(vectors: pa.Array) -> pa.Array:
+        parts = vectors.flatten().to_numpy().reshape(-1, n_parts, part_width)
+        entries, errors = np.zeros((len(parts), n_parts), np.uint8), np.zeros(len(parts), np.int64)
+        for position in range(n_parts if len(parts) else 0):
+            entries[:, position], distances = _nearest(parts[:, position], codebooks[position])
+            errors += distances
+        is_coded = vectors.is_valid().to_numpy(zero_copy_only=False)
+        places = pa.array(np.cumsum(is_coded) - 1, mask=~is_coded)
+        columns = pa.array(map(bytes, entries), pa.binary()), pa.array(errors)
+        return pa.StructArray.from_arrays([column.take(places) for column in columns], ["code", "error"])
+
+    components = F.when(_fits(n_parts * part_width, scale) & F.lit(n_entries > 0), _components(scale))
+    coded = _finite(embeddings).drop("code", "error").withColumn("embedding", encode(components))
+    return coded.select("*", "embedding.*").drop("embedding")
 
 
 def decompress_vectors(coded: DataFrame, codebooks: np.ndarray, scale: int = 256) -> DataFrame:
@@ -139,20 +144,41 @@ def decompress_vectors(coded: DataFrame, codebooks: np.ndarray, scale: int = 256
     return coded.withColumn("embedding", decode("code"))
 
 
+def _finite(embeddings: DataFrame) -> DataFrame:
+    return embeddings.where(F.forall("embedding", lambda x: F.abs(x) < math.inf))
+
+
+def _fits(width: int, scale: int) -> Column:
+    """Whether a finite vector has ``width`` components, all so small that no squared distance overflows."""
+    largest = (math.isqrt(2**63 // width) // 2 - 1) / scale
+    return (F.size("embedding") == width) & (F.greatest(F.array_max("embedding"), -F.array_min("embedding")) <= largest)
+
+
+def _components(scale: int) -> Column:
+    return F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int"))
+
+
+def _nearest(parts: np.ndarray, codebook: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each part's closest entry, the lower one of a tie, and their squared distance."""
+    parts = parts.astype(np.int64)
+    largest = int(max(np.abs(parts).max(), np.abs(codebook).max()))
+    # Doubles multiply much faster, and are exact as long as no sum reaches 2**53.
+    book = codebook.astype(np.float64) if 3 * largest**2 * parts.shape[1] < 2**53 else codebook
+    entries = (np.square(book).sum(axis=1) - parts.astype(book.dtype) @ (2 * book.T)).argmin(axis=1)
+    return entries, np.square(parts - codebook[entries]).sum(axis=1)
+
+
 def _with_nearest(parts: DataFrame, codebooks: np.ndarray) -> DataFrame:
-    """Add ``nearest``: each part's closest ``entry`` in its position's codebook, and their squared ``distance``."""
+    """Add ``nearest``: each part's closest entry in its position's codebook."""
 
-    @F.arrow_udf("entry int, distance long")
+    @F.arrow_udf("int")
     def nearest(positions: pa.Array, values: pa.Array) -> pa.Array:
-        position_of = positions.to_numpy()
-        points = values.flatten().to_numpy().astype(np.int64).reshape(-1, codebooks.shape[2])
-        entries, distances = np.zeros(len(points), np.int32), np.square(points).sum(axis=1)
+        position_of, points = positions.to_numpy(), values.flatten().to_numpy().reshape(-1, codebooks.shape[2])
+        entries = np.zeros(len(points), np.int32)
         for position in np.unique(position_of):
-            own, book = position_of == position, codebooks[position]
-            excess = np.square(book).sum(axis=1) - 2 * points[own] @ book.T
-            entries[own] = excess.argmin(axis=1)
-            distances[own] += excess.min(axis=1)
-        return pa.StructArray.from_arrays([entries, distances], ["entry", "distance"])
+            own = position_of == position
+            entries[own], _ = _nearest(points[own], codebooks[position])
+        return pa.array(entries)
 
     # Marked like this, the search runs once even though a filter on its result follows.
     return parts.withColumn("nearest", nearest.asNondeterministic()("position", "part"))

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairway.llm import vector_codes
-from fairway.llm.vector_codes import compress_vectors, decompress_vectors
+from fairway.llm.vector_codes import compress_vectors, decompress_vectors, encode_vectors
 from fairway.statements import statement
 from tests.llm.conftest import with_clashing_columns
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, executed_plan
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
@@ -99,3 +99,23 @@ def test_fewer_vectors_than_entries_come_back_from_their_codes_without_loss(spar
 
     restored = decompress_vectors(coded, books).select("vec_id", "embedding", "error")
     assert_same_rows(restored, [*rows[:2], (3, None, None)])
+
+
+def test_later_vectors_are_coded_without_a_shuffle_and_exactly_where_doubles_would_round(spark):
+    far = 2**29
+    books = np.array([[[far + 3, far], [far + 1, far], [far - 1, far]]])
+    rows = [(1, [float(far), float(far)]), (2, [far + 2.0, float(far)]), (3, [far - 1.0, far + 1.0]), (4, [1.0])]
+
+    coded = encode_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), books, scale=1)
+
+    assert_same_rows(coded, [(1, b"\1", 1), (2, b"\0", 1), (3, b"\2", 1), (4, None, None)])
+    assert "Exchange" not in executed_plan(coded)
+
+
+def test_an_empty_table_gives_empty_codebooks_which_code_nothing(spark):
+    vectors = spark.createDataFrame([(1, [0.5] * 16, 0)], EMBEDDINGS)
+
+    coded, books, moved = compress_vectors(vectors.limit(0))
+
+    assert (coded.collect(), books.size, moved) == ([], 0, [0, 0])
+    assert encode_vectors(vectors, books).collect() == [(1, 0, None, None)]
