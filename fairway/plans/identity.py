@@ -127,8 +127,10 @@ def company_master_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     # bigrams ordered rarest first, the first that two linked names have in common lies in a prefix of both.
     letters, length = F.split("plain", ""), F.col("length")
     padded = F.zip_with(F.array_prepend(letters, "^"), F.array_append(letters, "$"), lambda a, b: F.concat(a, b))
-    bigrams = names.select(
-        "node", "n_rows", F.length("plain").alias("length"), F.explode(F.array_distinct(padded)).alias("bigram")
+    bigrams = (
+        names.withColumn("bigrams", F.array_distinct(padded))
+        .withColumns({"length": F.length("plain"), "n_bigrams": F.size("bigrams")})
+        .select("node", "n_rows", "length", "n_bigrams", F.explode("bigrams").alias("bigram"))
     )
     frequencies = bigrams.groupBy("bigram").agg(F.count("*").alias("n_names"))
     prefixes = (
@@ -142,7 +144,7 @@ def company_master_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         traits.where(F.col("trait") == "ship")
         .select("node", F.col("value").alias("ship"))
         .join(prefixes.hint("rebalance"), "node")
-        .select("ship", "bigram", F.struct("n_rows", "node", "length").alias("name"))
+        .select("ship", "bigram", F.struct("n_rows", "node", "length", "n_bigrams", "place").alias("name"))
         .checkpoint()
     )
     block_counts = (
@@ -168,9 +170,13 @@ def company_master_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rarer, commoner = F.col("rarer"), F.col("commoner")
     max_gap = F.round(MAX_EDIT_SHARE * F.greatest(rarer["length"], commoner["length"]), 6)
+    # Behind their first common bigram, both names must have enough others left for all that they need to share.
+    can_share = 1 + F.least(*(name["n_bigrams"] - name["place"] for name in (rarer, commoner)))
+    must_share = F.greatest(rarer["n_bigrams"], commoner["n_bigrams"]) - 2 * F.floor(max_gap)
     candidates = (
         rarer_names.join(commoner_names, block)
         .where((rarer < commoner) & (F.abs(rarer["length"] - commoner["length"]) <= max_gap))
+        .where(can_share >= must_share)
         .select(rarer["node"].alias("source"), commoner["node"].alias("target"), rarer["n_rows"].alias("source_rows"))
         .distinct()
     )
