@@ -10,10 +10,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairway.functions.values import CALL_NUMBER
 from fairway.plans.pages import first_table_records
-from fairway.plans.report_files import relabel_csv
+from fairway.plans.report_files import relabel_csv, relabel_folder
 from fairway.schema import REPORT, REPORT_COLUMNS, REPORT_HEADERS, REPORT_ROWS, TABLE_PAGES
-from fairway.sources.csv_files import csv_lines, read_csv_fields, write_csv_lines
+from fairway.sources.csv_files import (
+    BYTE_ORDER_MARK,
+    csv_line,
+    csv_lines,
+    read_csv_fields,
+    split_fields,
+    write_csv_lines,
+)
+from fairway.sources.csv_records import cut_into_spans, read_span_records
+from fairway.sources.file_tree import list_files
+from fairway.sources.many_files import join_parts, new_folder, spool_parts
 from fairway.sources.single_file import read_json_array, write_json_array
 from fairway.sources.storage import ensure_checkpoint_dir
 
@@ -22,6 +33,8 @@ log = logging.getLogger(__name__)
 READ_BACK = "file_name string, position bigint, field_names string, field_values string"
 # The header is record 1 of a CSV file.
 FIRST_RECORD = 2
+# The file for the rows whose call number names no port.
+NO_PORT = "no-port"
 
 
 def publish_report(spark: SparkSession, data_dir: str, path: str) -> int:
@@ -80,3 +93,52 @@ def report_file_relabel(spark: SparkSession, data_dir: str, report_file: str | N
     records, _ = read_csv_fields(spark, report_file)
     columns = (F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(REPORT_COLUMNS))
     return records.select((F.col("number") - FIRST_RECORD).alias("position"), *columns)
+
+
+def publish_port_reports(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Publish the archive as one CSV file for each port, such as ``IDJKT.csv``, in the new folder ``output``.
+
+    Each file is like that of ``publish_report``. Rows without a well-formed call number go to ``no-port.csv``.
+    Returns each ``file_name`` with its ``n_records``.
+    """
+    archive = spark.read.schema(REPORT_ROWS).parquet(f"{data_dir}/report_rows.parquet")
+    port = F.when(F.col("no_pkk").rlike(CALL_NUMBER), F.substring("no_pkk", 8, 5)).otherwise(NO_PORT)
+    line = F.concat(csv_line(archive.select(REPORT_COLUMNS)), F.lit("\n"))
+
+    # Sorting by range cuts a busy port into as many parts as its rows call for.
+    lines = (
+        archive.withColumn("name", F.concat(port, F.lit(".csv")))
+        .orderBy("name", "row_id")
+        .select("name", F.spark_partition_id().alias("part"), line.alias("text"), F.lit(1).alias("n_records"))
+    )
+    with new_folder(spark, output) as draft:
+        parts = spool_parts(lines, draft)
+        join_parts(parts, draft, opening=BYTE_ORDER_MARK + ",".join(REPORT_HEADERS) + "\n")
+    log.info("Saved each port's report to %s", output)
+    return parts.groupBy(F.col("name").alias("file_name")).agg(F.sum("n_records").alias("n_records"))
+
+
+def port_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish one file for each port, and read their records back with the file's name and their positions in it."""
+    output = output or f"{ensure_checkpoint_dir(spark)}/port-reports-{uuid4()}"
+    publish_port_reports(spark, data_dir, output)
+    return _read_reports(spark, output)
+
+
+def port_files_relabel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish one file for each port, relabel that folder into ``output``, and read the new files' records back."""
+    work = f"{ensure_checkpoint_dir(spark)}/port-reports-{uuid4()}"
+    output = output or f"{work}/relabelled"
+    publish_port_reports(spark, data_dir, f"{work}/published")
+    relabel_folder(spark, f"{work}/published", output, data_dir)
+    return _read_reports(spark, output)
+
+
+def _read_reports(spark: SparkSession, folder: str) -> DataFrame:
+    records = read_span_records(cut_into_spans(list_files(spark, folder, [".csv"]), folder), folder)
+    columns = (F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(REPORT_COLUMNS))
+    return (
+        records.where(F.col("number") >= FIRST_RECORD)
+        .withColumn("fields", split_fields(F.col("text")))
+        .select(F.col("name").alias("file_name"), (F.col("number") - FIRST_RECORD).alias("position"), *columns)
+    )

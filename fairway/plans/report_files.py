@@ -33,11 +33,14 @@ from fairway.sources.csv_files import (
     parse_csv_files,
     quote_field,
     read_text_csv,
+    split_fields,
     write_csv,
     write_csv_lines,
 )
-from fairway.sources.file_tree import list_files, read_files
-from fairway.sources.storage import ensure_checkpoint_dir, hadoop_file, replacing, write_as_files
+from fairway.sources.csv_records import cut_into_spans, read_span_records
+from fairway.sources.file_tree import list_files
+from fairway.sources.many_files import join_parts, new_folder, spool_parts
+from fairway.sources.storage import ensure_checkpoint_dir, hadoop_file, replacing, work_table, write_as_files
 
 log = logging.getLogger(__name__)
 
@@ -94,17 +97,14 @@ def relabel_csv(spark: SparkSession, path: str, data_dir: str | None = None) ->
         if header not in headers:
             raise MissingColumnError(f"The report has no column {header!r}")
     verifier, service, label = (report.columns[headers.index(header)] for header in REQUIRED_HEADERS)
-    # As part of the plan, the list cannot upset the order of the rows, which a join could.
-    spellings = _verifier_lists(spark, data_dir).where(F.col("list_name") == RELABEL_LIST).take(MAX_SPELLINGS + 1)
-    if len(spellings) > MAX_SPELLINGS:
-        raise ValueError(f"The list of the operator's spellings has more than {MAX_SPELLINGS:,} entries")
+    spellings = _listed_spellings(spark, data_dir)
 
     before, after = Observation(), Observation()
     relabelled = (
         report.observe(before, F.count("*").alias("rows_before"))
         .where(F.col(service) == PILOTAGE)
         .withColumns({name: null_if_missing(F.col(name)) for name in report.columns})
-        .withColumn(label, F.when(F.col(verifier).isin([row.verifier for row in spellings]), LISTED).otherwise(RIVAL))
+        .withColumn(label, F.when(F.col(verifier).isin(spellings), LISTED).otherwise(RIVAL))
         .observe(
             after,
             F.count("*").alias("rows_after"),
@@ -152,29 +152,105 @@ def csv_folder_relabel(
 def relabel_folder(spark: SparkSession, folder: str, output: str, data_dir: str | None = None) -> DataFrame:
     """Relabel the ``.csv`` files below a folder, whatever their names, into ``output``, each under its own header.
 
-    Each keeps its path below the folder, and its id is the hash of that. A file is read whole, so this is for many
-    small ones; ``relabel_csv`` takes a large one. The list of the operator's spellings is the one in ``data_dir``, or
+    Files may have any number and size: a large one is read, relabelled and written by many tasks, and stays one file
+    with its rows in order. Each keeps its path below the folder, and its id is the hash of that. The new folder
+    ``output`` appears only once it is complete. The list of the operator's spellings is the one in ``data_dir``, or
     else the built-in one.
+
+    Returns every file's row counts and outcome: ``rewritten``, or else the first that applies of ``unreadable``,
+    ``not_utf8``, ``empty``, ``malformed`` and ``missing_column``. Nothing of a refused file is written.
     """
-    found = read_files(list_files(spark, folder, [".csv"]), folder)
+    spellings = _listed_spellings(spark, data_dir)
+    verifier_at, service_at, label_at = (F.array_position("names", name).cast("int") - 1 for name in REQUIRED_HEADERS)
+    layout = {
+        "missing_column": F.get(F.array_except(F.lit(REQUIRED_HEADERS), "names"), 0),
+        "width": F.size("names"),
+        "verifier_at": verifier_at,
+        "service_at": service_at,
+        "label_at": label_at,
+    }
+
+    def new_field(at: Column) -> Column:
+        return F.when(at == F.col("label_at"), F.col("label")).otherwise(null_if_missing(F.get("fields", at)))
 
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    refusal = F.coalesce("problem", F.when(text.isNull(), "not_utf8"))
-    files = found.select(F.xxhash64("name"), "name", text, refusal).toDF("file_id", "file_name", "csv_text", "problem")
-    return relabel_files(files, _verifier_lists(spark, data_dir), output, F.col("file_name"))
+    def as_line(fields: Column) -> Column:
+        return F.concat(F.array_join(F.transform(fields, quote_field), ",", null_replacement=""), F.lit("\n"))
+
+    is_header, label = F.col("number") == 1, F.col("label")
+    is_pilotage = ~is_header & F.isnull("missing_column") & (F.get("fields", "service_at") == PILOTAGE)
+    category = F.when(null_if_missing(F.get("fields", "verifier_at")).isin(spellings), LISTED).otherwise(RIVAL)
+    header_line = F.concat(F.lit(BYTE_ORDER_MARK), as_line(F.col("fields")))
+    record_line = as_line(F.transform(F.sequence(F.lit(0), F.col("width") - 1), new_field))
+    counted = {
+        "rows_before": ~is_header,
+        "rows_after": label.isNotNull(),
+        "n_pelindo": label == LISTED,
+        "n_non_pelindo": label == RIVAL,
+    }
 
+    with new_folder(spark, output) as draft:
+        spans = cut_into_spans(list_files(spark, folder, [".csv"]), folder)
+        spans = spans.withColumn("names", split_fields(F.col("header"))).withColumns(layout).drop("names")
+        lines = (
+            read_span_records(spans, folder)
+            .withColumn("fields", split_fields(F.col("text")))
+            .withColumn("label", F.when(is_pilotage, category))
+            .select(
+                "name",
+                F.col("start").alias("part"),
+                F.when(is_header, header_line).when(label.isNotNull(), record_line).alias("text"),
+                (F.size("fields") > F.col("width")).alias("n_too_long"),
+                *(condition.alias(name) for name, condition in counted.items()),
+            )
+        )
+        parts = spool_parts(lines, draft)
+
+        # A record that is too long may turn up in any part, so a file's outcome is known only now.
+        totals = parts.groupBy("name").agg(*(F.sum(name).alias(name) for name in ["n_too_long", *counted]))
+        refusal = F.when(F.col("n_too_long") > 0, "malformed").when(~F.isnull("missing_column"), "missing_column")
+        is_rewritten = F.col("outcome") == "rewritten"
+        outcomes = work_table(
+            spans.select("name", "problem", "missing_column")
+            .distinct()
+            .join(totals, "name", "left")
+            .withColumn("outcome", F.coalesce("problem", refusal, F.lit("rewritten")))
+            .select(
+                F.xxhash64("name").alias("file_id"),
+                F.col("name").alias("file_name"),
+                "outcome",
+                F.when(F.col("outcome") == "missing_column", F.col("missing_column")).alias("missing_column"),
+                *(F.when(is_rewritten, F.col(name)).alias(name) for name in counted),
+            ),
+            f"{ensure_checkpoint_dir(spark)}/relabel-outcomes-{uuid4()}",
+        )
+        join_parts(parts.join(outcomes.where(is_rewritten), F.col("name") == F.col("file_name"), "left_semi"), draft)
 
-def _verifier_lists(spark: SparkSession, data_dir: str | None) -> DataFrame:
-    if data_dir:
-        return spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
-    return F.broadcast(spark.createDataFrame(BUILT_IN_VERIFIERS, VERIFIER_LISTS))
+    _log_refusals(outcomes, output)
+    return outcomes
+
+
+def _listed_spellings(spark: SparkSession, data_dir: str | None) -> list[str]:
+    """The relabel list as plain values. As part of a plan it cannot upset the order of rows, which a join could."""
+    if not data_dir:
+        return [verifier for verifier, list_name in BUILT_IN_VERIFIERS if list_name == RELABEL_LIST]
+    verifier_lists = spark.read.schema(VERIFIER_LISTS).parquet(f"{data_dir}/verifier_lists.parquet")
+    listed = verifier_lists.where(F.col("list_name") == RELABEL_LIST).take(MAX_SPELLINGS + 1)
+    if len(listed) > MAX_SPELLINGS:
+        raise ValueError(f"The list of the operator's spellings has more than {MAX_SPELLINGS:,} entries")
+    return [row.verifier for row in listed]
+
+
+def _log_refusals(outcomes: DataFrame, output: str) -> None:
+    log.info("Saved the relabelled files to %s", output)
+    for refused in outcomes.where(F.col("outcome") != "rewritten").select("file_name", "outcome").take(NAMED_IN_LOG):
+        log.warning("Refused %s: %s", refused.file_name, refused.outcome)
 
 
 def relabel_files(files: DataFrame, verifier_lists: DataFrame, output: str, new_name: Column | None) -> DataFrame:
     """Write each of ``files`` that can be relabelled to ``output``, and return every file's outcome and row counts.
 
-    The outcome is ``rewritten``, or else why the file is refused: ``empty``, ``malformed``, ``missing_column`` or the
-    ``problem`` that it came with. A file is stored under its ``new_name``; without one, all go into one Parquet table.
+    The outcome is ``rewritten``, or else why the file is refused: ``empty``, ``malformed`` or ``missing_column``. A
+    file is stored under its ``new_name``; without one, all go into one Parquet table.
     """
 
     def new_field(at: Column) -> Column:
@@ -232,9 +308,7 @@ def relabel_files(files: DataFrame, verifier_lists: DataFrame, output: str, new_
         rewritten.select("file_id", "file_name", "csv_text").write.parquet(output)
     else:
         write_as_files(rewritten.select(new_name.alias("name"), F.col("csv_text").alias("text")), output)
-    log.info("Saved the relabelled files to %s", output)
-    for refused in outcomes.where(~is_rewritten).select("file_name", "outcome").take(NAMED_IN_LOG):
-        log.warning("Refused %s: %s", refused.file_name, refused.outcome)
+    _log_refusals(outcomes, output)
     return outcomes.drop("csv_text")
 
 

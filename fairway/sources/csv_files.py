@@ -67,7 +67,7 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
     A leading byte-order mark and empty lines are dropped. The problem is ``empty`` for a file without a header,
     ``malformed`` for one with an unclosed quote or a record longer than its header, and null for a readable one. Only
-    a readable file has records. A file that comes with a ``problem`` keeps that.
+    a readable file has records.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < cores:
@@ -79,8 +79,6 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     unclosed = F.try_element_at("lines", F.lit(-1)).rlike(UNCLOSED_RECORD)
     too_long = F.exists("fields", lambda record: F.size(record) > F.size(header))
     problem = F.when(header.isNull(), "empty").when(unclosed | too_long, "malformed")
-    if "problem" in files.columns:
-        problem = F.coalesce("problem", problem)
     records = F.when(F.col("problem").isNull(), F.slice("fields", 2, F.size("fields")))
     # The problem passes through a generator, or Spark would split the text again inside every later filter.
     return (
@@ -132,7 +130,7 @@ def quote_field(text: Column) -> Column:
 
 def csv_lines(rows: DataFrame) -> DataFrame:
     """Each row as one CSV ``line``, with a blank for null."""
-    return rows.select(_joined_fields(rows).alias("line"))
+    return rows.select(csv_line(rows).alias("line"))
 
 
 def sparse_csv_lines(rows: DataFrame, ordered_keys: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -161,7 +159,7 @@ def sparse_csv_lines(rows: DataFrame, ordered_keys: DataFrame) -> tuple[DataFram
     n_left = len(keys) - 1 - F.coalesce(F.try_element_at("placed", F.lit(-1))["place"], F.lit(-1))
     added = F.concat(F.array_join(F.transform("placed", after_its_commas), ""), F.repeat(F.lit(","), n_left))
     line = F.concat("own", added) if own.columns else F.substr(added, F.lit(2))
-    lines = rows.select(_joined_fields(own).alias("own"), placed.alias("placed")).select(line.alias("line"))
+    lines = rows.select(csv_line(own).alias("own"), placed.alias("placed")).select(line.alias("line"))
     return lines, keys.to_pylist()
 
 
@@ -206,7 +204,9 @@ def is_file_name(output: str) -> bool:
     return output.lower().endswith(".csv")
 
 
-def _joined_fields(rows: DataFrame) -> Column:
+def csv_line(rows: DataFrame) -> Column:
+    """The columns of ``rows`` as the fields of one line."""
+
     def as_text(column: Column, kind: str) -> Column:
         is_time = kind == "timestamp"
         return F.date_format(column, CSV_WRITE_OPTIONS["timestampFormat"]) if is_time else column.cast("string")

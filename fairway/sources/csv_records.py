@@ -5,22 +5,25 @@ them. So a first pass reads every split both ways, and checks its UTF-8. One sma
 its first record really starts, and a second pass reads from there to the same point of the next split.
 """
 
-import io
 import math
+import os
 import re
 from codecs import BOM_UTF8
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fairway.sources.storage import DRAFT, PREVIOUS, task_file
+from fairway.sources.file_tree import open_file, tasks_for
+from fairway.sources.storage import DRAFT, PREVIOUS, ensure_checkpoint_dir, task_file, work_table
 
 BYTES_AT_ONCE = 2**22
 
@@ -31,11 +34,18 @@ EMPTY_LINES = (b"", b"\r")
 # What lies in a folder of parts without being one: markers, checksums, drafts and files that were replaced.
 NOT_A_PART = re.compile(rf"/(?:{DRAFT}|{PREVIOUS}|_temporary/)|/[_.][^/]*\Z(?<!\.[cC][sS][vV])")
 
+SUMMARY = "start long, bad_offset long, first_start array<long>, n_ended array<long>, ends_inside array<boolean>"
+SPANS = "name string, size long, problem string, header string, start long, stop long, n_before long"
+
 
 class MalformedCsvError(ValueError):
     """A file is not UTF-8, or ends inside quotes."""
 
 
+class NotUtf8Error(MalformedCsvError):
+    """A file is not UTF-8."""
+
+
 class Span(NamedTuple):
     """The lines of a file of ``size`` bytes that begin from ``start`` up to ``stop``, after ``n_before`` records."""
 
@@ -59,9 +69,7 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, str | None]
         listed = (entry for entry in files.get_file_info(FileSelector(root, recursive=True)) if entry.is_file)
         sizes = {entry.path: entry.size for entry in listed if not NOT_A_PART.search(entry.path, len(root))}
 
-    # Like Spark's own readers: a split for every core if there is enough to read, but none above the usual limit.
-    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    step = min(limit, max(math.ceil(sum(sizes.values()) / spark.sparkContext.defaultParallelism), BYTES_AT_ONCE))
+    step = _split_bytes(spark, sum(sizes.values()))
     splits = [Span(name, size, at, at + step) for name, size in sorted(sizes.items()) for at in range(0, size, step)]
     n_tasks = max(math.ceil(sum(sizes.values()) / step), min(len(splits), spark.sparkContext.defaultParallelism), 1)
 
@@ -75,33 +83,115 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, str | None]
 
         return spark.range(len(spans), numPartitions=n_tasks).mapInArrow(read_spans, schema)
 
-    summary = "bad_offset long, first_start array<long>, n_ended array<long>, ends_inside array<boolean>"
-    summaries, spans = in_tasks(splits, _summarise, summary).collect(), []
+    summaries, spans = in_tasks(splits, _summarise, SUMMARY).collect(), []
     for name, of_file in groupby(zip(splits, summaries), lambda pair: pair[0].path):
-        starts, n_records, inside = [], 0, False
-        for split, (bad_offset, first_start, n_ended, ends_inside) in of_file:
-            if bad_offset is not None:
-                raise MalformedCsvError(f"{name} is not UTF-8 from byte {bad_offset} on")
-            if first_start[inside] is not None:
-                starts.append((first_start[inside], n_records + inside))
-            n_records, inside = n_records + n_ended[inside], ends_inside[inside]
-        if inside:
-            raise MalformedCsvError(f"Record {n_records + 1} of {name} has a quote that is never closed")
-        for (start, n_before), (stop, n_through) in zip(starts, [*starts[1:], (sizes[name], n_records)]):
-            if n_through > n_before:
-                spans.append(Span(name, sizes[name], start, stop, n_before))
-
-    first = next((text.decode() for span in spans[:1] for some in _records(files, span) for text in some["text"]), None)
-    return in_tasks(spans, _records, "file string, number long, text string"), first
+        spans += _settle(name, sizes[name], (summary.asDict() for _, summary in of_file))
+    return in_tasks(spans, _records, "file string, number long, text string"), _first_record(files, spans)
+
+
+def cut_into_spans(listed: DataFrame, folder: str) -> DataFrame:
+    """Check each file that ``list_files`` found below ``folder``, and cut it into spans of whole records.
+
+    This is for files that are not one table: each has its own ``header``, its first record, and a bad one stops no
+    other. That has a single row with its ``problem``: ``unreadable``, ``not_utf8``, ``malformed`` for an unclosed
+    quote, or ``empty`` without any record. All of it happens in tasks, so the files may have any number and size.
+    """
+    spark = listed.sparkSession
+    files, root = task_file(spark, folder)
+    step = _split_bytes(spark, listed.agg(F.sum("n_bytes")).first()[0] or 0)
+    n_tasks = tasks_for(listed, F.col("n_bytes"))
+
+    def summarise(split: dict) -> list[dict]:
+        span = Span(f"{root}/{split['name']}", split["size"], split["start"], split["start"] + step)
+        try:
+            return [split | {name: value for name, (value,) in next(_summarise(files, span)).items()}]
+        except OSError:
+            return [split]
+
+    def settle(file: dict) -> list[dict]:
+        summaries = sorted(file.pop("summaries"), key=lambda summary: summary["start"])
+        if not all(summary["n_ended"] for summary in summaries):
+            return [file | {"problem": "unreadable"}]
+        try:
+            spans = _settle(f"{root}/{file['name']}", file["size"], summaries)
+        except MalformedCsvError as error:
+            return [file | {"problem": "not_utf8" if isinstance(error, NotUtf8Error) else "malformed"}]
+        header = _first_record(files, spans)
+        return [file | span._asdict() | {"header": header} for span in spans] or [file | {"problem": "empty"}]
+
+    def row_by_row(rows: DataFrame, work: Callable[[dict], list[dict]], columns: str) -> DataFrame:
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+
+        def work_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist([made for row in batch.to_pylist() for made in work(row)], schema)
+
+        return rows.mapInArrow(work_on, columns)
+
+    starts = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(step))
+    splits = listed.select("name", F.col("n_bytes").alias("size"), F.explode(starts).alias("start"))
+    summaries = row_by_row(splits.repartition(n_tasks), summarise, f"name string, size long, {SUMMARY}")
+    # A terabyte has some eight thousand splits, and a summary is a few numbers.
+    of_file = F.collect_list(F.struct(summaries.columns[2:])).alias("summaries")
+    spans = row_by_row(summaries.repartition(n_tasks, "name").groupBy("name", "size").agg(of_file), settle, SPANS)
+    return work_table(spans, f"{ensure_checkpoint_dir(spark)}/spans-{uuid4()}")
+
+
+def read_span_records(spans: DataFrame, folder: str) -> DataFrame:
+    """The records of the spans that ``cut_into_spans`` found, each with its ``number`` in its file and its ``text``.
+
+    A span's records follow each other in one partition, in order. They carry its ``name``, its ``start`` and any column
+    that was added to it. No text is shuffled. A file whose size has changed since it was cut fails the job.
+    """
+    files, root = task_file(spans.sparkSession, folder)
+    readable = spans.where(F.col("problem").isNull()).drop("problem", "header")
+    carried = readable.drop("size", "stop", "n_before").schema
+    columns = StructType([*carried, *StructType.fromDDL("number long, text string")])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = to_arrow_schema(columns)
+        for batch in batches:
+            for at, row in enumerate(batch.to_pylist()):
+                span = Span(f"{root}/{row['name']}", row["size"], row["start"], row["stop"], row["n_before"])
+                for some in _records(files, span):
+                    own = batch.select(carried.names).take(np.full(len(some["text"]), at))
+                    yield pa.record_batch([*own.columns, some["number"], some["text"]], schema=schema)
+
+    return readable.repartition(tasks_for(readable, F.col("stop") - F.col("start"))).mapInArrow(read, columns)
+
+
+def _split_bytes(spark: SparkSession, n_bytes: int) -> int:
+    """Like Spark's own readers: a split for every core if there is enough to read, but none above the usual limit."""
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return min(limit, max(math.ceil(n_bytes / spark.sparkContext.defaultParallelism), BYTES_AT_ONCE))
+
+
+def _settle(path: str, size: int, summaries: Iterable[dict]) -> list[Span]:
+    """Follow the quotes through the summaries of a file's splits, in order, to the spans that hold whole records."""
+    starts, n_records, inside = [], 0, False
+    for summary in summaries:
+        if summary["bad_offset"] is not None:
+            raise NotUtf8Error(f"{path} is not UTF-8 from byte {summary['bad_offset']} on")
+        if summary["first_start"][inside] is not None:
+            starts.append((summary["first_start"][inside], n_records + inside))
+        n_records, inside = n_records + summary["n_ended"][inside], summary["ends_inside"][inside]
+    if inside:
+        raise MalformedCsvError(f"Record {n_records + 1} of {path} has a quote that is never closed")
+    bounds = zip(starts, [*starts[1:], (size, n_records)])
+    return [Span(path, size, start, stop, before) for (start, before), (stop, through) in bounds if through > before]
+
+
+def _first_record(files: FileSystem, spans: list[Span]) -> str | None:
+    return next((text.decode() for span in spans[:1] for some in _records(files, span) for text in some["text"]), None)
 
 
 def _blocks(files: FileSystem, span: Span) -> Iterator[tuple[int, bytes]]:
     """A span's lines, a few megabytes at a time and each with a line end, and where in the file they start."""
-    with io.BufferedReader(files.open_input_file(span.path)) as file:
-        if file.raw.size() != span.size:
+    with open_file(files, span.path) as file:
+        if file.seek(0, os.SEEK_END) != span.size:
             raise OSError(f"{span.path} changed while it was read")
+        file.seek(max(span.start - 1, 0))
         if span.start:
-            file.seek(span.start - 1)
             file.readline(span.stop - span.start + 1)
         while (offset := file.tell()) < min(span.stop, span.size):
             block = file.read(min(BYTES_AT_ONCE, span.stop - offset) - 1) + file.readline()
@@ -136,7 +226,8 @@ def _summarise(files: FileSystem, split: Span) -> Iterator[dict]:
                 first_start[way] = offset + len(records[0])
             n_ended[way] += len(records) - sum(map(records.count, EMPTY_LINES))
             inside[way] = bool(rest)
-    yield {"bad_offset": [bad_offset], "first_start": [first_start], "n_ended": [n_ended], "ends_inside": [inside]}
+    readings = {"first_start": [first_start], "n_ended": [n_ended], "ends_inside": [inside]}
+    yield {"start": [split.start], "bad_offset": [bad_offset]} | readings
 
 
 def _records(files: FileSystem, span: Span) -> Iterator[dict]:

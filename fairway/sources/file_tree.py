@@ -5,6 +5,7 @@ open a file before a join could rule it out. Here tasks walk the subfolders, and
 drop the files that it knows, and read only the rest.
 """
 
+import io
 import math
 import os
 import re
@@ -15,7 +16,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -54,17 +55,15 @@ def read_files(listed: DataFrame, folder: str) -> DataFrame:
 
     The names are first dealt to as many tasks as the files' sizes call for. No content is shuffled.
     """
-    spark = listed.sparkSession
-    files, root = task_file(spark, folder)
-    effort = listed.agg(F.sum(F.col("n_bytes") + OPENING_BYTES)).first()[0] or 0
-    n_tasks = max(math.ceil(effort / BYTES_PER_TASK), min(effort // 2**22 + 1, spark.sparkContext.defaultParallelism))
+    files, root = task_file(listed.sparkSession, folder)
+    n_tasks = tasks_for(listed, F.col("n_bytes"))
     schema = LISTING.append(pa.field("content", pa.binary())).append(pa.field("problem", pa.string()))
 
     def read_file(file: dict) -> dict:
         if (file["n_bytes"] or 0) > MAX_FILE_BYTES:
             return file | {"problem": "too_large"}
         try:
-            with _open(files, f"{root}/{file['name']}") as stream:
+            with open_file(files, f"{root}/{file['name']}") as stream:
                 content = stream.read()
         except OSError:
             return file | {"problem": "unreadable"}
@@ -84,11 +83,18 @@ def read_files(listed: DataFrame, folder: str) -> DataFrame:
     return listed.select(LISTING.names).repartition(n_tasks, "name").mapInArrow(read_all, from_arrow_schema(schema))
 
 
-def _open(files: FileSystem, path: str) -> BinaryIO:
+def tasks_for(reads: DataFrame, n_bytes: Column) -> int:
+    """How many tasks should share the rows of ``reads``, each of which opens a file for ``n_bytes`` of it."""
+    effort = reads.agg(F.sum(n_bytes + OPENING_BYTES)).first()[0] or 0
+    cores = reads.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(effort / BYTES_PER_TASK), min(effort // 2**22 + 1, cores))
+
+
+def open_file(files: FileSystem, path: str) -> BinaryIO:
     """A local name need not be UTF-8. The listing spells its other bytes as escapes, which are undone here."""
     if isinstance(files, LocalFileSystem):
         return open(re.sub(r"\\u(dc[89a-f][0-9a-f])", lambda escape: chr(int(escape[1], 16)), path), "rb")
-    return files.open_input_stream(path, compression=None)
+    return io.BufferedReader(files.open_input_file(path))
 
 
 class FileTree(DataSource):
