@@ -231,15 +231,14 @@ def format_chats(
             closing = F.when(turn.role == role, own_closing).otherwise(closing)
         return F.struct(turn.role.alias("role"), F.array(opening, escaped(turn.text), closing).alias("pieces"))
 
-    def add_span(so_far: Column, turn: Column) -> Column:
-        opening, text, closing = (F.length(turn.pieces[at]) for at in range(3))
-        span = F.struct((so_far.end + opening).alias("start"), text.alias("length"))
-        spans = F.when(turn.role == ASSISTANT, F.array_append(so_far.spans, span)).otherwise(so_far.spans)
-        return F.struct((so_far.end + opening + text + closing).alias("end"), spans.alias("spans"))
+    def span(turn: Column, end: Column) -> Column:
+        text, closing = F.length(turn.pieces[1]), F.length(turn.pieces[2])
+        start = F.length(begin) + end - closing - text
+        return F.when(turn.role == ASSISTANT, F.struct(start.alias("start"), text.alias("length")))
 
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("position"), "position", "turns")))["turns"]
     begin = F.when(F.col("part") == 0, template.begin).otherwise("")
-    no_spans = F.array().cast("array<struct<start: int, length: int>>").alias("spans")
+    ends = _running_sums(F.transform("turns", lambda turn: sum(F.length(turn.pieces[at]) for at in range(3))))
     return (
         rows.groupBy("conv_id", "part", "is_whole")
         .agg(
@@ -252,7 +251,7 @@ def format_chats(
             "part",
             "is_whole",
             F.concat(begin, F.array_join(F.flatten("turns.pieces"), "")).alias("text"),
-            F.aggregate("turns", F.struct(F.length(begin).alias("end"), no_spans), add_span).spans.alias("loss_spans"),
+            F.array_compact(F.zip_with("turns", ends, span)).alias("loss_spans"),
             "layouts",
             "n_unread",
         )
@@ -295,6 +294,21 @@ def parse_chats(formatted: DataFrame, template: Template = INSTRUCT) -> DataFram
     return parsed.withColumns({name: F.col("turns")[name] for name in reading.names})
 
 
+def _running_sums(numbers: Column) -> Column:
+    """Each number plus all before it. The reach doubles with every pass; appending sum by sum would be quadratic."""
+
+    def reach_further(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+
+    def summed(sums: Column) -> Column:
+        last_step = F.length(F.bin(F.greatest(F.size(sums) - 1, F.lit(0)))) - 1
+        return F.aggregate(F.sequence(F.lit(0), last_step), sums, reach_further)
+
+    # As the argument of a function, the numbers are worked out once.
+    return F.transform(F.array(numbers), summed)[0]
+
+
 def _field_paths(value: Any, path: str = "") -> Iterator[str]:
     """The path of every field and list element inside ``value``."""
     if isinstance(value, dict):

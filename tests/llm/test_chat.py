@@ -129,3 +129,19 @@ def test_the_sample_is_formatted_with_one_shuffle_of_its_texts(spark, sample_dir
 
     assert len(re.findall(r"\bExchange", executed_plan(formatted))) == 1
     assert formatted.agg(F.count("*"), F.sum("n_unread")).first() == (100, 0)
+
+
+def test_the_mask_is_right_for_any_number_of_turns_in_one_record(spark):
+    def turns(count):
+        return [(("assistant", "user", "assistant")[at % 3], "é" * (at % 4)) for at in range(count)]
+
+    counts = [*range(19), 2**16 + 1]
+    messages = ([{"role": role, "text": text} for role, text in turns(count)] for count in counts)
+    records = [(len(some), 0, json.dumps({"messages": some})) for some in messages]
+
+    rows = format_chats(spark.createDataFrame(records, RECORDS), part_bytes=10**7).orderBy("conv_id").toArrow()
+
+    for count, row in zip(counts, rows.to_pylist(), strict=True):
+        replies = list(re.finditer(r"\[REPLY\](é*)</s>", row["text"]))
+        assert [reply[1] for reply in replies] == [text for role, text in turns(count) if role == "assistant"]
+        assert row["loss_spans"] == [{"start": reply.start(1), "length": len(reply[1])} for reply in replies]
