@@ -20,6 +20,8 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 MAX_HAMMING = 2
 MAX_BROADCAST_SIGNATURES = 1_000_000
+# Spark's edit distance takes quadratic time even with a threshold, so longer words are verified in another way.
+SHORT_WORD = 200
 
 
 def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +144,15 @@ def near_words(words: DataFrame, n_groups: int = 1, n_parts: int = 7, block_size
     # A word's sketch has a bit flipped for each two neighbouring letters, and an edit changes at most four of those.
     # That tells most anagrams apart before the edit distance is worked out.
     may_be_near = F.bit_count(F.col("a_sketch").bitwiseXOR(F.col("b_sketch"))) <= 4
-    distance = F.when(may_be_near & (F.col("a.word") < F.col("b.word")), F.levenshtein("a.word", "b.word", 1))
+    a, b = F.col("a.word"), F.col("b.word")
+    is_near = F.when(may_be_near & (a < b), _one_edit_apart(a, b))
     candidates = tiled.toDF("key", "a", "a_sketch").join(tiled.toDF("key", "b", "b_sketch").hint("merge"), "key")
-    return work_table(candidates.where(distance == 1).select("a", "b").distinct(), f"{work}/pairs")
+    return work_table(candidates.where(is_near).select("a", "b").distinct(), f"{work}/pairs")
+
+
+def _one_edit_apart(a: Column, b: Column) -> Column:
+    """Two different words are one edit apart if, after an edit where they first differ, all that follows is equal."""
+    alike = F.zip_with(F.split(a, ""), F.split(b, ""), lambda own, other: own.eqNullSafe(other))
+    n_behind = (F.greatest(F.length(a), F.length(b)) - F.array_position(alike, False)).cast("int")
+    long_ones = (F.abs(F.length(a) - F.length(b)) <= 1) & (F.right(a, n_behind) == F.right(b, n_behind))
+    return F.when(F.octet_length(a) <= SHORT_WORD, F.levenshtein(a, b, 1) == 1).otherwise(long_ones)

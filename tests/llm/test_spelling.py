@@ -8,7 +8,7 @@ from os.path import commonprefix
 import pyarrow as pa
 import pytest
 
-from fairway.llm.spelling import group_spellings, letter_runs, near_words
+from fairway.llm.spelling import SHORT_WORD, group_spellings, letter_runs, near_words
 from tests.llm.conftest import with_clashing_columns
 from tests.support import assert_same_rows, executed_plan
 
@@ -54,6 +54,19 @@ def test_the_signatures_find_exactly_the_pairs_that_comparing_all_words_finds(
     assert not re.search("Cartesian|NestedLoop|Python", executed_plan(pairs))
 
 
+def test_long_words_are_near_exactly_if_one_edit_lies_between_them(spark, chance):
+    ends = {"".join(chance.choices("ab🚢", k=chance.randrange(5))) for _ in range(200)}
+    stem, endless = "ab" * (SHORT_WORD // 2 - 1), "".join(chance.choices("acgt", k=150_000))
+    words = {word for end in ends for word in (stem + end, end + stem, stem + end + stem)}
+    words = sorted(words | {endless, endless[:9] + "é" + endless[9:], endless[:-1] + "é", endless[1:-1]})
+
+    pairs = near_words(spark.createDataFrame(pa.table({"word": words})))
+
+    assert sorted((a.word, b.word) for a, b in pairs.collect()) == [
+        pair for pair in combinations(words, 2) if one_edit_apart(*pair)
+    ]
+
+
 def test_forms_follow_the_counts_and_roots_follow_the_forms(spark):
     chain = {"x" * (5 + step): 3 * 2**step for step in range(11)}
     tie = {"house": 3, "mouse": 6, "louse": 6}
