@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairway.sources.storage import ensure_checkpoint_dir, work_table
+from fairway.sources.storage import ensure_checkpoint_dir, hadoop_file, work_table
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +64,7 @@ def compress_vectors(
         raise ValueError("n_entries must be between 1 and 256, so that an entry's number fits a byte")
     spark = embeddings.sparkSession
     work = f"{ensure_checkpoint_dir(spark)}/vector-codes-{uuid4()}"
+    files, own_folder = hadoop_file(spark, work)
 
     finite, length = _finite(embeddings), F.size("embedding")
     usual = finite.where((length > 0) & (length % n_parts == 0)).agg(F.mode(length, deterministic=True))
@@ -93,6 +94,9 @@ def compress_vectors(
         )
         settled = assigned.where(stays).drop("nearest").unionByName(migrants) if number else migrants
         residents = work_table(settled, f"{work}/residents-{number}")
+        # The new table stands on its own, so the shared folder holds two copies of the parts however many rounds run.
+        if number:
+            files.delete(own_folder.suffix(f"/residents-{number - 1}"), True)
 
         sums = F.array(*(F.sum(F.col("part")[at]) for at in range(part_width)))
         arrived = F.count_if(F.col("salt") >= number * n_salts)
@@ -103,6 +107,7 @@ def compress_vectors(
         moved.append(sum(n_arrived for *_, n_arrived in entries))
         log.info("%d parts moved in round %d", moved[-1], number + 1)
 
+    files.delete(own_folder, True)
     return Compression(encode_vectors(embeddings, codebooks, scale), codebooks, moved)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fairway.llm import vector_codes
 from fairway.llm.vector_codes import compress_vectors, decompress_vectors, encode_vectors
+from fairway.sources.storage import work_table
 from fairway.statements import statement
 from tests.llm.conftest import with_clashing_columns
 from tests.support import assert_same_rows, configured, executed_plan
@@ -119,3 +120,21 @@ def test_an_empty_table_gives_empty_codebooks_which_code_nothing(spark):
 
     assert (coded.collect(), books.size, moved) == ([], 0, [0, 0])
     assert encode_vectors(vectors, books).collect() == [(1, 0, None, None)]
+
+
+def test_the_parts_are_stored_at_most_twice_however_many_rounds_run(spark, chance, tmp_path, monkeypatch):
+    vectors, n_stored = [[chance.randrange(-9, 9) / 8 for _ in range(4)] for _ in range(60)], []
+
+    def store_and_count(rows, path):
+        stored = work_table(rows, path)
+        n_stored.append(len(list(tmp_path.glob("*/residents-*"))))
+        return stored
+
+    monkeypatch.setattr(vector_codes, "ensure_checkpoint_dir", lambda _: str(tmp_path))
+    monkeypatch.setattr(vector_codes, "work_table", store_and_count)
+    table = spark.createDataFrame([(at, vector, 0) for at, vector in enumerate(vectors)], EMBEDDINGS).coalesce(2)
+    coded, _, moved = compress_vectors(table, n_parts=2, n_entries=4, n_rounds=4)
+
+    codes, errors, _, changes = slow_lloyd(vectors, 2, 4, 4)
+    assert (n_stored, list(tmp_path.iterdir()), moved) == ([1, 2, 2, 2], [], changes)
+    assert coded.orderBy("vec_id").select("code", "error").collect() == list(zip(codes, errors))
