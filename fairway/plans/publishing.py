@@ -1,7 +1,7 @@
 """Jobs that publish plain named files, which open in a spreadsheet or an editor however many tasks wrote them.
 
 The same rows always give the same bytes. A file replaces its earlier one whole, which is kept beside it, and a run that
-fails leaves the earlier one as it was. Without records no file is written.
+fails leaves the earlier one as it was. Without records no file is written. The ports' files go into a new folder.
 """
 
 import logging
