@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from fairway.sources.markup import PAGES_PER_CHUNK, build_outlines
+from fairway.sources.markup import build_outlines, limit_batches, page_chunks
 
 PLACE = "table_index int, row_index int"
 CELL = "cell_index int, is_header boolean, cell_text string"
@@ -39,12 +39,13 @@ ALL_CELLS = f"""
 
 def register_html_functions(spark: SparkSession) -> None:
     """Make the four table functions known to this session."""
+    limit_batches(spark)
 
     @F.arrow_udf(f"array<struct<{ROW}>>")
     def html_table_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for markup in batches:
-            for offset in range(0, len(markup), PAGES_PER_CHUNK):
-                copies = markup.slice(offset, PAGES_PER_CHUNK).fill_null(b"").dictionary_encode()
+            for chunk in page_chunks(markup):
+                copies = markup[chunk].fill_null(b"").dictionary_encode()
                 pages = [page.decode(errors="replace") for page in copies.dictionary.to_pylist()]
                 yield _table_rows(build_outlines(pages, with_badges=False)).take(copies.indices)
 
