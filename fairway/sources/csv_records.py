@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 from fairway.sources.file_tree import open_file, tasks_for
 from fairway.sources.storage import DRAFT, PREVIOUS, ensure_checkpoint_dir, task_file, work_table
 
-BYTES_AT_ONCE = 2**22
+# Cut into records, a block takes many times its own size, so it is far smaller than a split.
+BYTES_AT_ONCE, MIN_SPLIT_BYTES = 2**18, 2**22
 
 # A quote opens a quoted text only at the start of a field. The last group is a record whose quote is still open.
 RECORD_OR_REST = re.compile(rb'((?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+)\n|(.+)', re.DOTALL)
@@ -163,7 +164,7 @@ def read_span_records(spans: DataFrame, folder: str) -> DataFrame:
 def _split_bytes(spark: SparkSession, n_bytes: int) -> int:
     """Like Spark's own readers: a split for every core if there is enough to read, but none above the usual limit."""
     limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return min(limit, max(math.ceil(n_bytes / spark.sparkContext.defaultParallelism), BYTES_AT_ONCE))
+    return min(limit, max(math.ceil(n_bytes / spark.sparkContext.defaultParallelism), MIN_SPLIT_BYTES))
 
 
 def _settle(path: str, size: int, summaries: Iterable[dict]) -> list[Span]:
@@ -186,7 +187,7 @@ def _first_record(files: FileSystem, spans: list[Span]) -> str | None:
 
 
 def _blocks(files: FileSystem, span: Span) -> Iterator[tuple[int, bytes]]:
-    """A span's lines, a few megabytes at a time and each with a line end, and where in the file they start."""
+    """A span's lines, a small block at a time and each with a line end, and where in the file they start."""
     with open_file(files, span.path) as file:
         if file.seek(0, os.SEEK_END) != span.size:
             raise OSError(f"{span.path} changed while it was read")
@@ -231,9 +232,16 @@ def _summarise(files: FileSystem, split: Span) -> Iterator[dict]:
 
 
 def _records(files: FileSystem, span: Span) -> Iterator[dict]:
-    n_before, rest = span.n_before, b""
+    n_before, unfinished = span.n_before, []
     for _, block in _blocks(files, span):
-        records, rest = _cut(rest + block)
+        # A quote in front stands in for an unfinished record, so one that fills many blocks is still cut only once.
+        records, rest = _cut(b'"' * bool(unfinished) + block)
+        if not records:
+            unfinished.append(block)
+            continue
+        if unfinished:
+            records[0] = b"".join([*unfinished, records[0][1:]])
+        unfinished = [rest] if rest else []
         texts = [record.removesuffix(b"\r") for record in records if record not in EMPTY_LINES]
         yield {"file": pa.repeat(span.path, len(texts)), "number": np.arange(len(texts)) + n_before + 1, "text": texts}
         n_before += len(texts)

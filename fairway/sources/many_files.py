@@ -15,7 +15,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -83,11 +83,11 @@ def join_parts(parts: DataFrame, draft: str, opening: str = "") -> None:
     def stretch_of(offset: Column) -> Column:
         return F.call_function("div", offset, F.lit(stretch_bytes))
 
-    def fill(stretch: Row) -> None:
-        start, stop = stretch.number * stretch_bytes, (stretch.number + 1) * stretch_bytes
-        with _writing_from(files, folder, stretch.name, start) as file:
+    def fill(name: str, number: int, pieces: list[dict]) -> None:
+        start, stop = number * stretch_bytes, (number + 1) * stretch_bytes
+        with _writing_from(files, folder, name, start) as file:
             file.write(head[start:stop])
-            for offset, n_bytes, spool, spool_offset in stretch.pieces:
+            for offset, n_bytes, spool, spool_offset in map(dict.values, pieces):
                 end = min(stop, offset + n_bytes)
                 with files.open_input_file(spool) as source:
                     for at in range(max(start, offset), end, BYTES_AT_ONCE):
@@ -95,6 +95,13 @@ def join_parts(parts: DataFrame, draft: str, opening: str = "") -> None:
                         if file.write(source.read_at(n_wanted, spool_offset + at - offset)) < n_wanted:
                             raise OSError(f"{spool} is shorter than when it was written")
 
+    # Unlike ``foreach``, this runs in the Python workers of the other steps instead of starting a second set.
+    def fill_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for stretch in batch.to_struct_array():
+                fill(**stretch.as_py())
+            yield batch.select(["number"])
+
     # A file has one part for each task or split that wrote to it, so even the largest one's window is short.
     n_before = F.sum("n_bytes").over(Window.partitionBy("name").orderBy("part")) - F.col("n_bytes")
     offset = F.col("offset")
@@ -106,7 +113,8 @@ def join_parts(parts: DataFrame, draft: str, opening: str = "") -> None:
         .repartition(tasks_for(parts, F.col("n_bytes")), "name", "number")
         .groupBy("name", "number")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "n_bytes", "spool", "spool_offset"))).alias("pieces"))
-        .foreach(fill)
+        .mapInArrow(fill_all, "number long")
+        .write.save(format="noop", mode="append")
     )
 
 

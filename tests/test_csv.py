@@ -3,9 +3,11 @@
 import csv
 import random
 import re
+import tracemalloc
 from pathlib import Path
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from fairway.plans import pages, report_files, ships
 from fairway.plans.report_files import MissingColumnError
@@ -195,6 +197,33 @@ def test_splits_may_fall_anywhere_and_no_text_is_shuffled(spark, tmp_path, monke
     assert not re.search("Exchange|Sort|Window", executed_plan(records))
 
 
+@pytest.mark.parametrize("read", [csv_records._summarise, csv_records._records])
+def test_a_split_is_read_in_a_fraction_of_its_size(tmp_path, read):
+    size = (tmp_path / "in.csv").write_bytes((b'"a,b",' + b"c" * 93 + b"\n") * 100_000)
+
+    tracemalloc.start()
+    try:
+        assert all(read(LocalFileSystem(), csv_records.Span(f"{tmp_path}/in.csv", size, 100, size)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert peak < size / 2
+
+
+def test_a_record_that_fills_many_blocks_is_whole_and_cut_only_once(tmp_path, monkeypatch):
+    texts = [b"a", b'b,"' + b'""c\n\n' * 2_000 + b'",d', b'"' + b"\n" * 500 + b'"', b"e"]
+    size = (tmp_path / "in.csv").write_bytes(b"\r\n".join(texts))
+    blocks, cut = [], csv_records._cut
+    monkeypatch.setattr(csv_records, "BYTES_AT_ONCE", 64)
+    monkeypatch.setattr(csv_records, "_cut", lambda lines: blocks.append(lines) or cut(lines))
+
+    found = csv_records._records(LocalFileSystem(), csv_records.Span(f"{tmp_path}/in.csv", size, 0, size))
+
+    assert [text for some in found for text in some["text"]] == texts
+    assert sum(map(len, blocks)) < 2 * size
+
+
 @pytest.mark.parametrize(
     ("line", "message"), [(b"Jos\xe9,SPK PANDU,\n", "not UTF-8 from byte 13036"), (b'a,"b\n', "Record 1002 .* never")]
 )

@@ -5,6 +5,7 @@ import io
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark import TaskContext
@@ -63,6 +64,24 @@ def test_every_file_is_whole_and_in_order_although_every_task_fails_once(spark,
     assert parts.where("name = 'hot.txt'").agg(F.count("*"), F.sum("n_even")).first() == (5, 2_000)
 
 
+def test_joining_starts_no_second_set_of_python_workers(spark, tmp_path, monkeypatch):
+    writing_from = many_files._writing_from
+
+    def parent_as_text(batches):
+        return (pa.record_batch({"name": ["a"], "part": batch["id"], "text": [str(os.getppid())]}) for batch in batches)
+
+    def note_parent(*arguments):
+        (tmp_path / "parent").write_text(str(os.getppid()))
+        return writing_from(*arguments)
+
+    monkeypatch.setattr(many_files, "_writing_from", note_parent)
+    texts = spark.range(1, numPartitions=1).mapInArrow(parent_as_text, "name string, part long, text string")
+    with new_folder(spark, f"{tmp_path}/out") as draft:
+        join_parts(spool_parts(texts, draft), draft)
+
+    assert (tmp_path / "out/a").read_text() == (tmp_path / "parent").read_text()
+
+
 @pytest.mark.parametrize("name", ["../outside.csv", "/absolute.csv", None])
 def test_a_name_that_leaves_the_folder_fails_the_run_and_leaves_nothing(spark, tmp_path, name):
     rows = spark.range(1, numPartitions=1).select(F.lit(name).cast("string"), "id", F.lit("x"))
